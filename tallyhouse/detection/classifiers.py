@@ -82,7 +82,7 @@ def select_model(payments: DataFrame, model_path: str, folds: int = 3) -> DataFr
     first_day, last_day = payments.agg(F.min("sim_day"), F.max("sim_day")).first()
     period = F.floor((F.col("sim_day") - F.lit(first_day)) * (folds + 1) / (F.lit(last_day) - F.lit(first_day) + 1))
     cells = training_cells(payments, ALL_SIGNALS, period.alias("period")).frame
-    first_seen = cells.selectExpr(*(f"min(if(label = {label}, period, NULL))" for label in (0, 1))).first()
+    first_seen = list(cells.selectExpr(*(f"min(if(label = {label}, period, NULL))" for label in (0, 1))).first())
     testable = [] if None in first_seen else range(max(first_seen) + 1, folds + 1)
 
     def fit(training: DataFrame, family: str, fraud_weight: float) -> Transformer:

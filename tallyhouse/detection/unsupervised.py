@@ -67,7 +67,7 @@ def sender_segments(payments: DataFrame, segments: int = 5) -> DataFrame:
         .agg(F.count("*").alias("senders"), *(F.avg(name).alias(name) for name in SENDER_FEATURES))
         .select(features, "senders")
     )
-    if not cells.rows:
+    if cells.rows < 2:
         return senders.withColumn("segment", F.lit(0))
     attempts = (KMeans(k=segments, weightCol="senders", seed=seed, maxIter=100, tol=0.01) for seed in range(RESTARTS))
     models = run_together(payments.sparkSession, *(partial(attempt.fit, cells.frame) for attempt in attempts))

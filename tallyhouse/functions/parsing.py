@@ -4,7 +4,7 @@ Spark's casts accept text that is not data, such as ``NaN``, ``1d``, ``0x1p3`` o
 so each conversion checks the spelling first and gives null for anything else.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def convert(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return text
     value = text.try_cast(data_type)
-    readable = text.rlike(_SPELLING[data_type])
     if data_type == DoubleType():
-        readable &= F.abs(value) <= sys.float_info.max
-    return F.when(readable, value)
+        # Modulo infinity, a finite number stays and an overflow such as 1e999 turns NaN, with one parse.
+        value = F.nanvl(value % math.inf, F.lit(None))
+    return F.when(text.rlike(_SPELLING[data_type]), value)

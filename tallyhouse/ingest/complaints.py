@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tallyhouse.ingest import deliveries
 from tallyhouse.schemas import COMPLAINTS, KEPT_PRODUCTS
@@ -31,8 +32,13 @@ def stage_complaints(
     """
     checked_files = deliveries.inspect_files(records, REQUIRED_HEADER, strict)
     parsed = deliveries.bind_fields(records, checked_files, REQUIRED_HEADER).drop("extra_fields")
-    staged = deliveries.readable(parsed).where(F.col("Product").isin(*products))
-    return deliveries.write_ingest(lake, "complaints", checked_files, staged, deliveries.rejected(parsed))
+    wanted = parsed.where(F.col("Product").isin(*products) | F.isnotnull("reject_reason"))
+    return deliveries.write_ingest(lake, "complaints", checked_files, wanted)
+
+
+def read_staged_complaints(lake: Lake) -> DataFrame:
+    """The complaints that the last :func:`stage_complaints` left in ``lake``."""
+    return deliveries.read_staged(lake, "complaints", (StructField(name, StringType()) for name in REQUIRED_HEADER))
 
 
 def with_warehouse_names(staged: DataFrame) -> DataFrame:

@@ -7,24 +7,24 @@ the headers are joined to them, so a file of any size is parsed by as many tasks
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import IngestionError
 from tallyhouse.functions.parsing import field_text, split_fields, unquote
-from tallyhouse.functions.reshape import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize
+from tallyhouse.schemas import CSV_RECORDS
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
 FILE_REPORT_COLUMNS = ("file_name", "accepted", "first_missing", "extra_columns", "data_records")
-QUARANTINE_COLUMNS = ("file_name", "record_no", "record_text", "reject_reason")
 
 
 @dataclass(frozen=True)
@@ -99,47 +99,62 @@ def bind_fields(records: DataFrame, checked_files: Measured, columns: Sequence[s
         "CASE WHEN NOT accepted THEN 'refused_file' WHEN size(fields) <> layout.width THEN 'field_count' END"
     )
     extra_fields = F.transform_values(extras, lambda _, position: field_text(F.get(fields, position)))
+    # Filters are not pushed through a generator. Through a projection, each would split the record again.
+    split_once = F.explode(F.array(split_fields(F.col("record_text"))))
     return (
         lookup(records.where(_is_data()), checked_files, ["file_name"])
-        .withColumn("fields", split_fields(F.col("record_text")))
+        .withColumn("fields", split_once)
         .select(
             *records.columns,
             reject_reason.alias("reject_reason"),
-            *(F.expr(f"get(fields, layout.positions[{i}])").alias(column) for i, column in enumerate(columns)),
+            *(F.expr(f"get(fields, layout.positions[{i}]) AS `{column}`") for i, column in enumerate(columns)),
             F.when(F.size(extras) > 0, extra_fields).alias("extra_fields"),
         )
         .withColumns({column: field_text(F.col(f"`{column}`")) for column in columns})
     )
 
 
-def evaluated_once(parsed: DataFrame) -> DataFrame:
-    """Keep later filters above the parsing. Pushed below it, they would repeat it for every column they use."""
-    return parsed.select(stack(parsed.columns, [[F.col(f"`{column}`") for column in parsed.columns]]))
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each record, ``staged`` or ``quarantined``. Only the latter keep their raw text.
+
+    Written as the two partitions of one table, both come from a single parse and are committed together.
+    """
+    return parsed.withColumns(
+        {
+            "record_text": F.expr("if(reject_reason IS NULL, NULL, record_text)"),
+            "outcome": F.expr("if(reject_reason IS NULL, 'staged', 'quarantined')"),
+        }
+    )
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The records to quarantine, with their place, their text and the reason."""
-    return evaluated_once(parsed.select(*QUARANTINE_COLUMNS)).where("reject_reason IS NOT NULL")
+def staged_rows(ingested: DataFrame) -> DataFrame:
+    """The staged partition of an ingested table."""
+    return ingested.where("outcome = 'staged'").drop("outcome", "record_text", "reject_reason")
 
 
-def readable(parsed: DataFrame) -> DataFrame:
-    """The records that were not rejected, without their raw text."""
-    return evaluated_once(parsed.drop("record_text")).where("reject_reason IS NULL").drop("reject_reason")
+def quarantined_records(ingested: DataFrame) -> DataFrame:
+    """The quarantined partition of an ingested table: each record's place, its text and the reason."""
+    return ingested.where("outcome = 'quarantined'").select("file_name", "record_no", "record_text", "reject_reason")
 
 
-def write_ingest(lake: Lake, source: str, checked_files: Measured, staged: DataFrame, quarantine: DataFrame) -> Ingested:
-    """Replace the tables ``staged_<source>``, ``quarantined_<source>`` and ``<source>_files``."""
-    written, _, _ = run_together(
+def write_ingest(lake: Lake, source: str, checked_files: Measured, parsed: DataFrame) -> Ingested:
+    """Replace the table ``ingested_<source>`` and the report on its files, ``<source>_files``."""
+    ingested, _ = run_together(
         lake.spark,
-        lambda: lake.replace(f"staged_{source}", staged),
-        lambda: lake.replace(f"quarantined_{source}", quarantine),
+        lambda: lake.replace(f"ingested_{source}", with_outcome(parsed), partition_by="outcome"),
         lambda: lake.replace(f"{source}_files", checked_files.frame.select(*FILE_REPORT_COLUMNS)),
     )
-    found = checked_files.metrics
-    result = Ingested(written, found["refused"], found["readable_records"], written.count())
+    staged, found = staged_rows(ingested), checked_files.metrics
+    result = Ingested(staged, found["refused"], found["readable_records"], staged.count())
     logger.info("%s: %d rows read, %d rows kept", source, result.rows_read, result.rows_kept)
     return result
 
 
+def read_staged(lake: Lake, source: str, values: Iterable[StructField]) -> DataFrame:
+    """Read the place and the ``values`` of the rows that :func:`write_ingest` staged."""
+    schema = StructType([*CSV_RECORDS, *values, StructField("outcome", StringType())])
+    return staged_rows(lake.read(f"ingested_{source}", schema))
+
+
 def _is_data() -> Column:
     return F.expr("record_no <> 1 AND record_text <> ''")

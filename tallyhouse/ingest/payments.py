@@ -45,6 +45,9 @@ def parse_payments(records: DataFrame, checked_files: Measured) -> DataFrame:
 def stage_payments(records: DataFrame, lake: Lake, strict: bool = False) -> deliveries.Ingested:
     """Replace the staged payments, their quarantine and their file report. ``strict`` fails on a refused file."""
     checked_files = deliveries.inspect_files(records, REQUIRED_HEADER, strict)
-    parsed = parse_payments(records, checked_files)
-    staged, quarantine = deliveries.readable(parsed), deliveries.rejected(parsed)
-    return deliveries.write_ingest(lake, "payments", checked_files, staged, quarantine)
+    return deliveries.write_ingest(lake, "payments", checked_files, parse_payments(records, checked_files))
+
+
+def read_staged_payments(lake: Lake) -> DataFrame:
+    """The payments that the last :func:`stage_payments` left in ``lake``, without their extra fields."""
+    return deliveries.read_staged(lake, "payments", PAYMENT_VALUES)

@@ -31,7 +31,9 @@ def lookup(
     """
     if table.is_small:
         return _equi_join(rows, F.broadcast(table.frame), on, how, null_safe)
-    return salted_join(rows, table.frame, on, how, null_safe, hot)
+    # Where each task can hold its share of the table, hashing it spares sorting the rows.
+    other = table.frame.hint("shuffle_hash") if table.fits_in(parallelism(rows.sparkSession)) else table.frame
+    return salted_join(rows, other, on, how, null_safe, hot)
 
 
 def salted_join(

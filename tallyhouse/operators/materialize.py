@@ -31,7 +31,11 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether its uncompressed bytes allow a broadcast or a single output file."""
-        return self.size <= int(self.frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+        return self.fits_in(1)
+
+    def fits_in(self, tasks: int) -> bool:
+        """Whether an equal share for each of ``tasks`` would be small."""
+        return self.size <= tasks * int(self.frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
     def renamed(self, **names: str) -> Measured:
         """The same table with columns renamed as ``old="new"``."""

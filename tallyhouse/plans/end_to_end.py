@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.fraud import fraud_rates
+from tallyhouse.ingest.complaints import read_staged_complaints
+from tallyhouse.ingest.payments import read_staged_payments
 from tallyhouse.plans import complaints, fraud, ingest, macro, transactions
 from tallyhouse.plans._folders import output_lake
 from tallyhouse.plans._sql import IS_VALID, STAGED_PAYMENTS
@@ -73,7 +75,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         run_together(spark, *(partial(job, spark, data_dir, lake.root) for job in jobs))
 
     def load_tables() -> None:
-        typed, rejected = conform(lake.read("staged_complaints"))
+        typed, rejected = conform(read_staged_complaints(lake))
         lake.replace("rejected_complaints", rejected)
         load(lake, lake.read("transformed_payments"), typed, reload)
 
@@ -98,7 +100,7 @@ UNION ALL SELECT 'complaints', count(*) FROM ({LOAD_COMPLAINTS_SQL})
 
 
 def _transform(lake: Lake) -> None:
-    lake.replace("transformed_payments", transform(with_payment_ids(lake.read("staged_payments"))))
+    lake.replace("transformed_payments", transform(with_payment_ids(read_staged_payments(lake))))
 
 
 def _resume(lake: Lake, run: list, stages: Mapping[str, Callable[[], object]]) -> None:

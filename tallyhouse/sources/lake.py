@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Whatever the session says, a write leaves its completion marker and replaces all partitions.
+_PARQUET_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -53,9 +56,9 @@ class Lake:
         """Read a table. Passing its schema saves a look at the files."""
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the content of ``table`` and return them as written."""
-        _write_parquet(rows, self.path(table))
+        _write_parquet(rows, self.path(table), partition_by)
         return self.read(table, rows.schema)
 
     def batches(self, table: str, before: int | None = None) -> list[int]:
@@ -64,11 +67,13 @@ class Lake:
         numbers = sorted(int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
-    def write_batch(self, table: str, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def write_batch(
+        self, table: str, rows: DataFrame, number: int | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Write ``rows`` as batch ``number``, by default the next one, and return them as written."""
         if number is None:
             number = max(self.batches(table), default=-1) + 1
-        _write_parquet(rows, self._batch_path(table, number))
+        _write_parquet(rows, self._batch_path(table, number), partition_by)
         return self._read_batches(table, rows.schema, [number])
 
     def read_all_batches(self, table: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -116,8 +121,9 @@ class Lake:
     def _read_batches(self, table: str, schema: StructType, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(self._batch_path(table, number) for number in numbers))
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*(self._batch_path(table, number) for number in numbers)).drop("batch")
 
 
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def _write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.ingest import deliveries
 from tallyhouse.ingest.payments import REQUIRED_HEADER, parse_payments
-from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner
@@ -19,19 +18,15 @@ AUDIT_SCHEMA = "file_name string, accepted boolean, rows_staged bigint, rows_rej
 def stage_payment_files(landed: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Check and stage each landed file once, and return the audit with a row per file.
 
-    ``landed`` streams whole files, either as records or as the lines of plain CSV files. Rows are
-    appended to ``staged_payments``, ``quarantined_payments`` and ``payment_file_audit``.
+    ``landed`` streams whole files, either as records or as the lines of plain CSV files. Staged and
+    quarantined records are appended to ``ingested_payments``, and the audit to ``payment_file_audit``.
     """
 
     def stage(batch: DataFrame, number: int) -> None:
         records = batch if "record_no" in batch.columns else csv_files.lines_to_records(batch)
         checked_files = deliveries.inspect_files(records, REQUIRED_HEADER)
-        parsed = parse_payments(records, checked_files)
-        staged, _ = run_together(
-            lake.spark,
-            lambda: lake.write_batch("staged_payments", deliveries.readable(parsed), number),
-            lambda: lake.write_batch("quarantined_payments", deliveries.rejected(parsed), number),
-        )
+        parsed = deliveries.with_outcome(parse_payments(records, checked_files))
+        staged = deliveries.staged_rows(lake.write_batch("ingested_payments", parsed, number, partition_by="outcome"))
         lake.write_batch("payment_file_audit", _audit(checked_files.frame, staged), number)
 
     runner.run(landed.writeStream.foreachBatch(stage), lake, "stage_payment_files", every)

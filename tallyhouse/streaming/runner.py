@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.session import run_together
@@ -20,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def run(writer: DataStreamWriter, lake: Lake, name: str, every: str | None = None) -> None:
     """Run a query with its checkpoint in ``lake``, carrying on from where the last run there stopped.
@@ -27,16 +31,9 @@ def run(writer: DataStreamWriter, lake: Lake, name: str, every: str | None = Non
     It ends once all input that is there has been processed. With ``every``, such as ``"1 minute"``,
     it instead keeps looking for more at that interval.
     """
-    conf = lake.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    try:
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
+    with _state_settings(lake.spark):
         query = writer.option("checkpointLocation", f"{lake.root}/_progress/{name}").start()
-    finally:
-        for key in unset:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -52,3 +49,17 @@ def append_to_table(rows: DataFrame, lake: Lake, table: str, every: str | None =
 def write_batches(lake: Lake, tables: Mapping[str, DataFrame], number: int) -> None:
     """Write one micro-batch to several tables. A replayed micro-batch has the same number and replaces itself."""
     run_together(lake.spark, *(partial(lake.write_batch, table, rows, number) for table, rows in tables.items()))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STATE_SETTINGS`` just while a query starts, which is when it takes its own copy of all settings."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,12 +1,15 @@
 """Comparing a job's result with an expected table, regardless of row order."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.plans._sql import VALID
 from tallyhouse.sources.inputs import SCHEMAS
 
 
@@ -21,6 +24,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def valid_payments(data_dir: str) -> pd.DataFrame:
+    """The valid payments with ``fraud``, ``sim_day``, ``drain`` and ``log_amount``, for brute-force checks."""
+    return run_sql(data_dir, f"WITH {VALID} SELECT * FROM valid").to_pandas()
+
+
+def read_report(out_dir, name: str) -> list[dict[str, str]]:
+    """The rows of a report that must be a single CSV file, in the order written."""
+    (path,) = Path(out_dir, "reports", name).glob("*.csv")
+    with path.open(newline="", encoding="utf-8") as lines:
+        return list(csv.DictReader(lines))
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     """Assert that two collections of tuples are equal as multisets, with some tolerance for floats."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

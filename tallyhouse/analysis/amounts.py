@@ -70,7 +70,8 @@ def daily_quantiles(payments: DataFrame) -> DataFrame:
 def drift_between_periods(payments: DataFrame, last_early_day: int = LAST_BUSY_DAY) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each type's early and late amounts."""
     is_early = F.col("sim_day") <= last_early_day
-    cumulative = running_sums(payments, "amount", {"early": F.count_if(is_early), "late": F.count_if(~is_early)}, BY_TYPE)
+    counts = {"early": F.count_if(is_early), "late": F.count_if(~is_early)}
+    cumulative = running_sums(payments, "amount", counts, BY_TYPE)
     return cumulative.groupBy("type_name").agg(
         F.max("early").alias("early_count"),
         F.max("late").alias("late_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ledger, stats
 from tallyhouse.operators.distributions import histogram
-from tallyhouse.operators.quantiles import exact_quantiles, overall_quantile
+from tallyhouse.operators.quantiles import exact_quantiles, overall_quantiles
 
 HALF_A_CENT = 0.005
 
@@ -20,15 +20,11 @@ def drain_histogram(payments: DataFrame, bins: int = 100, trim: float = 0.01) ->
 
     Every row also carries :func:`inconsistent_share`. Without any drain there are no rows.
     """
-    drain = F.col("balance_drain")
-    cutoff = F.lit(overall_quantile(payments, "balance_drain", trim))
-    low, high, inconsistent = payments.agg(F.min(F.when(drain >= cutoff, drain)), F.max(drain), _pct_inconsistent()).first()
-    return (
-        histogram(payments, "balance_drain", low or 0.0, high or 0.0, bins)
-        .where(F.lit(low is not None))
-        .withColumnRenamed("count", "transaction_count")
-        .withColumn("pct_inconsistent", F.lit(inconsistent).cast("double"))
-    )
+    measure, ends = {"drain": F.col("balance_drain")}, {"low": trim, "high": 1.0}
+    low, high = overall_quantiles(payments, measure, ends, interpolate=False)["drain"].values()
+    shares = {"pct_inconsistent": ~ledger.is_consistent()}
+    counted = histogram(payments, "balance_drain", low or 0.0, high or 0.0, bins, shares)
+    return counted.where(F.lit(low is not None)).withColumnRenamed("count", "transaction_count")
 
 
 def diagnostics_by_type(payments: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ company, however many complaints it has.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from tallyhouse.functions import stats
 from tallyhouse.functions.calendar import month_index
 from tallyhouse.functions.reshape import each_integer
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.materialize import checkpoint, materialize
+from tallyhouse.operators.materialize import Measured, checkpoint, materialize
 from tallyhouse.schemas import INDICATOR_SERIES
+from tallyhouse.session import run_together
 
 BASELINE_MONTHS = 6
 SPIKE_DEVIATIONS = 2
@@ -31,14 +34,15 @@ def count_by(complaints: DataFrame, *keys: Column | str) -> DataFrame:
 
 def monthly_counts(complaints: DataFrame, *keys: str) -> DataFrame:
     """:func:`count_by` ``keys`` and the ``month`` of receipt. Undated complaints and empty months are absent."""
-    return count_by(complaints.where("date_received IS NOT NULL"), *keys, F.trunc("date_received", "month").alias("month"))
+    dated = complaints.where("date_received IS NOT NULL")
+    return count_by(dated, *keys, F.trunc("date_received", "month").alias("month"))
 
 
 def top_issues(complaints: DataFrame, ranks: int = 5) -> DataFrame:
     """Each product's most frequent issues. Tied issues share a rank and all stay."""
     rank = F.rank().over(Window.partitionBy("product").orderBy(F.desc("complaint_count")))
-    ranked = count_by(complaints, "product", "issue").select("product", rank.alias("issue_rank"), "issue", "complaint_count")
-    return ranked.where(F.col("issue_rank") <= ranks)
+    ranked = count_by(complaints, "product", "issue").withColumn("issue_rank", rank)
+    return ranked.where(F.col("issue_rank") <= ranks).select("product", "issue_rank", "issue", "complaint_count")
 
 
 def spike_months(counts: DataFrame, include_current: bool = True) -> DataFrame:
@@ -60,7 +64,7 @@ def with_indicators(months: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def seasonal_spikes(complaints: DataFrame) -> DataFrame:
-    """Every month of every product, judged against the six months before it after seasonal adjustment."""
+    """Every month of every product, compared with the six months before it after seasonal adjustment."""
     product = Window.partitionBy("product")
     season = product.orderBy(F.month("month")).rangeBetween(0, 0)
     baseline = product.orderBy("month").rowsBetween(-BASELINE_MONTHS, -1)
@@ -95,18 +99,20 @@ def company_spikes(complaints: DataFrame) -> DataFrame:
 
 def resolution_shares(complaints: DataFrame) -> DataFrame:
     """How each company resolves the complaints about a product, beside how all companies do."""
+    counts = checkpoint(count_by(complaints, "company", "product", "resolution"))
+    groupings = {"of_company": ["company", "product"], "alike": ["product", "resolution"], "of_all": ["product"]}
 
-    def share_of(*keys: str) -> Column:
-        return stats.percent(F.col("complaint_count"), F.sum("complaint_count").over(Window.partitionBy(*keys)))
+    def total(name: str) -> Measured:
+        return materialize(counts.groupBy(*groupings[name]).agg(F.sum("complaint_count").alias(name)))
 
-    counts = checkpoint(count_by(complaints, "company", "product", "resolution"))
-    market = materialize(
-        counts.groupBy("product", "resolution")
-        .agg(F.sum("complaint_count").alias("complaint_count"))
-        .select("product", "resolution", share_of("product").alias("market_pct"))
-    )
-    return lookup(counts, market, ["product", "resolution"], null_safe=True).select(
-        *counts.columns, share_of("company", "product").alias("company_pct"), "market_pct"
+    totals = run_together(complaints.sparkSession, *(partial(total, name) for name in groupings))
+    shares = counts
+    for keys, table in zip(groupings.values(), totals, strict=True):
+        shares = lookup(shares, table, keys, null_safe=True)
+    return shares.select(
+        *counts.columns,
+        stats.percent(F.col("complaint_count"), F.col("of_company")).alias("company_pct"),
+        stats.percent(F.col("alike"), F.col("of_all")).alias("market_pct"),
     )
 
 
@@ -180,7 +186,8 @@ def _with_spike_test(counts: DataFrame, baseline: WindowSpec) -> DataFrame:
     total = F.coalesce(F.sum(count).over(baseline), F.lit(0))
     squares = F.coalesce(F.sum(count * count).over(baseline), F.lit(0))
     excess, spread = F.col("excess"), F.col("spread")
-    return counts.withColumns({"total": total, "excess": n * count - total, "spread": n * squares - total * total}).select(
+    sums = {"total": total, "excess": n * count - total, "spread": n * squares - total * total}
+    return counts.withColumns(sums).select(
         *counts.columns,
         (F.col("total").cast("double") / n + k * F.sqrt(spread.cast("double") / (n * (n - 1)))).alias("threshold"),
         ((excess > 0) & (excess * excess * (n - 1) > spread * (k * k * n))).alias("is_spike"),

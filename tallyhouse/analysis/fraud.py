@@ -42,7 +42,11 @@ def amount_ratios(payments: DataFrame) -> DataFrame:
     """Each of :func:`amount_statistics` for both groups side by side, and their ratio."""
     statistics, groups = ("mean", *AMOUNT_QUANTILES), ("fraud", "non_fraud")
     side_by_side = amount_statistics(payments).selectExpr(
-        *(f"max(if(group_name = '{group}', {name}_amount, NULL)) AS {group}_{name}" for group in groups for name in statistics)
+        *(
+            f"max(if(group_name = '{group}', {name}_amount, NULL)) AS {group}_{name}"
+            for group in groups
+            for name in statistics
+        )
     )
     rows = [(name, *(F.col(f"{group}_{name}") for group in groups)) for name in statistics]
     return side_by_side.select(stack(["statistic", *groups], rows)).withColumn("ratio", F.try_divide(*groups))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import LAST_BUSY_DAY
-from tallyhouse.functions.reshape import stack
+from tallyhouse.functions.reshape import constant_rows, stack
 from tallyhouse.operators.constraints import require_same_count
 from tallyhouse.operators.correlation import correlate_series
 from tallyhouse.operators.joins import lookup
@@ -55,10 +55,11 @@ def indicators_by_date(observations: DataFrame) -> DataFrame:
 
 def dataset(payments: DataFrame, observations: DataFrame) -> DataFrame:
     """:func:`monthly_volumes` with prices and unemployment. Fails rather than lose a month that lacks one."""
-    joined = monthly_volumes(payments).join(indicators_by_date(observations), "month", "left")
+    volumes = monthly_volumes(payments)
+    joined = volumes.join(indicators_by_date(observations), "month", "left")
     months = materialize(joined, matched=F.count_if("has_both"))
     require_same_count("Joining the indicators to the months", months.rows, months.metrics["matched"])
-    return months.frame.select("month_number", "month", "transfer_count", "cash_out_count", "total_count", "cpi", "unrate")
+    return months.frame.select(*volumes.columns, "cpi", "unrate")
 
 
 def volume_correlations(months: DataFrame) -> DataFrame:
@@ -75,10 +76,11 @@ def early_correlations(payments: DataFrame, observations: DataFrame, last_day: i
 def inflation_regression(payments: DataFrame, observations: DataFrame) -> DataFrame:
     """Regress transfer and cash-out volume on the percent change of prices since the month before."""
     prices = observations.where(F.col("series_id") == CPI)
+    month_before = prices.where("day(obs_date) = 1").selectExpr("add_months(obs_date, 1) AS month", "obs_value AS old")
     inflation = (
-        prices.selectExpr("obs_date AS month", "obs_value AS now")
-        .join(prices.where("day(obs_date) = 1").selectExpr("add_months(obs_date, 1) AS month", "obs_value AS before"), "month")
-        .selectExpr("month", "try_divide(now - before, before) * 100 AS inflation")
+        prices.selectExpr("obs_date AS month", "obs_value AS new")
+        .join(month_before, "month")
+        .selectExpr("month", "try_divide(new - old, old) * 100 AS inflation")
     )
     months = monthly_volumes(payments).join(inflation, "month", "left")
     pairs = {TRANSFER: ("inflation", "transfer_count"), CASH_OUT: ("inflation", "cash_out_count")}
@@ -121,6 +123,6 @@ def _indicator_correlations(months: DataFrame, prices_label: str, unemployment_l
 def _correlate(months: DataFrame, label_column: str, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     rows = [(label, F.col(x), F.col(y)) for label, (x, y) in pairs.items()]
     # An empty pair per label keeps its row in the result when there are no months at all.
-    placeholders = months.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(pairs))).alias(label_column))
+    placeholders = constant_rows(months.sparkSession, [label_column], zip(pairs))
     stacked = months.select(stack([label_column, "x", "y"], rows)).unionByName(placeholders, allowMissingColumns=True)
     return correlate_series(stacked, [label_column])

@@ -6,24 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.fraud import DRAIN_LEVELS
-from tallyhouse.functions.reshape import stack
+from tallyhouse.functions.reshape import constant_rows, stack
+from tallyhouse.operators.sketching import in_merge_groups, merged_quantiles
 
-# Ranks are off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size has a standard error of about 0.00014 in rank.
+KLL_PRECISION = 8192
 # 2^15 registers count distinct values with a standard error of 0.6%.
 HLL_PRECISION = 15
-# Sketches of single tasks are merged in this many groups first, so no task receives them all.
-MERGE_GROUPS = 64
 
 
 def drain_cutoffs(payments: DataFrame) -> DataFrame:
     """Approximate percentile cutoffs of the absolute drain per type, and overall under a null type."""
-    cutoffs = F.percentile_approx(F.abs("balance_drain"), list(DRAIN_LEVELS.values()), QUANTILE_ACCURACY)
     rows = [(level, F.col("n"), F.col("cutoffs")[index]) for index, level in enumerate(DRAIN_LEVELS)]
     return (
-        payments.where("balance_drain IS NOT NULL")
+        in_merge_groups(payments.where("balance_drain IS NOT NULL"), "type_name")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(F.abs("balance_drain"), KLL_PRECISION).alias("sketch"))
         .rollup("type_name")
-        .agg(F.count("*").alias("n"), cutoffs.alias("cutoffs"))
+        .agg(F.sum("n").alias("n"), merged_quantiles("sketch", KLL_PRECISION, DRAIN_LEVELS.values()).alias("cutoffs"))
         .select("type_name", stack(["level_name", "n", "cutoff"], rows))
     )
 
@@ -40,11 +39,10 @@ def active_accounts(payments: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg("accounts").over(days))
 
     return (
-        payments.groupBy("sim_day")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.hll_union(sketch("name_orig"), sketch("name_dest")).alias("accounts"),
-        )
+        in_merge_groups(payments, "sim_day")
+        .agg(F.count("*").alias("n"), F.hll_union(sketch("name_orig"), sketch("name_dest")).alias("accounts"))
+        .groupBy("sim_day")
+        .agg(F.sum("n").alias("transaction_count"), F.hll_union_agg("accounts").alias("accounts"))
         .select(
             "sim_day",
             "transaction_count",
@@ -63,11 +61,9 @@ def heavy_receivers(staged: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tracked = math.ceil(14 / share)
     # One nameless row guarantees a sketch to combine, which Spark needs even when there are no payments.
-    nameless = staged.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS name_dest")
+    nameless = constant_rows(staged.sparkSession, ["name_dest"], [(None,)])
     return (
-        staged.select("name_dest")
-        .unionByName(nameless)
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        in_merge_groups(staged.select("name_dest").unionByName(nameless))
         .agg(F.count("name_dest").alias("n"), F.expr(f"approx_top_k_accumulate(name_dest, {tracked}) AS sketch"))
         .agg(F.sum("n").alias("total_count"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_count")

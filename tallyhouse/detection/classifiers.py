@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detection.features import ALL_SIGNALS, BASIC_SIGNALS, training_cells, with_signals
 from tallyhouse.functions import stats
-from tallyhouse.functions.reshape import each_integer, stack
+from tallyhouse.functions.reshape import constant_rows, each_integer
 from tallyhouse.operators.materialize import checkpoint
 from tallyhouse.session import run_together
 
@@ -24,7 +24,7 @@ THRESHOLD_STEPS = 100
 UNINFORMED_SCORE = 0.0
 
 FAMILIES: dict[str, Callable[..., Predictor]] = {
-    "logistic_regression": partial(LogisticRegression, regParam=1e-5, maxIter=100, tol=1e-5),
+    "logistic_regression": partial(LogisticRegression, regParam=L2_PENALTY, maxIter=25),
     "decision_tree": partial(DecisionTreeClassifier, maxDepth=5, maxBins=64, seed=0),
 }
 FRAUD_WEIGHTS = (1.0, 10.0)
@@ -41,7 +41,7 @@ def logistic_weights(payments: DataFrame) -> DataFrame:
     ).fit(cells.frame)
     terms = ("intercept", "log_amount", *BASIC_SIGNALS)
     weights = (model.intercept, *model.coefficients.toArray().tolist())
-    return spark.range(1, numPartitions=1).select(stack(["term", "weight"], zip(terms, weights, strict=True)))
+    return constant_rows(spark, ["term", "weight"], zip(terms, weights, strict=True))
 
 
 def train_scorer(payments: DataFrame, model_path: str) -> LogisticRegressionModel | None:
@@ -99,9 +99,8 @@ def select_model(payments: DataFrame, model_path: str, folds: int = 3) -> DataFr
     nothing = cells.limit(0).selectExpr("'' AS family", "0D AS fraud_weight", "0D AS score", "label", "payments")
     predictions = reduce(DataFrame.unionByName, run_together(payments.sparkSession, *trials), nothing)
     place = F.row_number().over(Window.orderBy(F.desc("f1"), "family", "fraud_weight", "threshold"))
-    ranking = checkpoint(
-        _quality_by_threshold(predictions, ["family", "fraud_weight"]).withColumns({"place": place, "is_selected": place == 1})
-    )
+    candidates = _quality_by_threshold(predictions, ["family", "fraud_weight"])
+    ranking = checkpoint(candidates.withColumns({"place": place, "is_selected": place == 1}))
     if best := ranking.where("is_selected").first():
         model = fit(cells, best.family, best.fraud_weight).setThresholds([1 - best.threshold, best.threshold])
         PipelineModel([model]).write().overwrite().save(model_path)
@@ -118,20 +117,19 @@ def _with_score(rows: DataFrame, model: Transformer) -> DataFrame:
 
 
 def _quality_by_threshold(scored_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    judged = (
+    predicted = (
         scored_cells.withColumn("step_no", each_integer(1, THRESHOLD_STEPS - 1))
         .withColumn("threshold", F.col("step_no") / THRESHOLD_STEPS)
         .withColumn("predicted_fraud", F.expr("score >= threshold"))
     )
-    return _quality(judged, [*by, "threshold"])
+    return _quality(predicted, [*by, "threshold"])
 
 
-def _quality(judged_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _quality(predicted_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     outcomes = {
         "tp": "predicted_fraud AND label = 1",
         "fp": "predicted_fraud AND label = 0",
         "fn": "NOT predicted_fraud AND label = 1",
     }
     counts = (F.expr(f"coalesce(sum(if({test}, payments, 0)), 0) AS {name}") for name, test in outcomes.items())
-    scores = stats.classification_scores(*map(F.col, outcomes))
-    return judged_cells.groupBy(*by).agg(*counts).withColumns(dict(zip(("precision", "recall", "f1"), scores, strict=True)))
+    return predicted_cells.groupBy(*by).agg(*counts).withColumns(stats.classification_scores())

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import HOURS_PER_DAY
 from tallyhouse.functions.reshape import each_integer, stack
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import SAMPLE_FRACTION, hot_keys, lookup, salted_join
+from tallyhouse.operators.materialize import materialize
 from tallyhouse.schemas import CASH_OUT, TRANSFER
 
+BUSY_SENDER_PAYMENTS = 5000
+
 
 def transfer_cash_out_pairs(payments: DataFrame, max_steps: int = HOURS_PER_DAY) -> DataFrame:
     """Pair each transfer with the first cash-out of the same amount by its receiver within ``max_steps``.
@@ -22,7 +25,8 @@ def transfer_cash_out_pairs(payments: DataFrame, max_steps: int = HOURS_PER_DAY)
     sent_step = F.col("sent_step")
     transfers = (
         payments.where(F.col("type_name") == TRANSFER)
-        .selectExpr("payment_id AS transfer_id", "name_dest AS account", "amount", "bigint(step) AS sent_step", "is_fraud")
+        .withColumn("sent_step", F.col("step").cast("long"))
+        .selectExpr("payment_id AS transfer_id", "name_dest AS account", "amount", "sent_step", "is_fraud")
         .withColumn("block", each_integer(block(sent_step), block(sent_step + max_steps)))
     )
     cash_outs = (
@@ -44,27 +48,39 @@ def transfer_cash_out_pairs(payments: DataFrame, max_steps: int = HOURS_PER_DAY)
     )
 
 
-def sender_velocity(payments: DataFrame) -> DataFrame:
+def sender_velocity(payments: DataFrame, busy_from: int = BUSY_SENDER_PAYMENTS) -> DataFrame:
     """Each payment with what its sender paid in the 24 steps before, and how long ago they last paid.
 
-    The window runs over a sender's hourly totals, so even the busiest sender gives it one row per hour.
+    Ordinary senders need one window over their payments. Busy ones, found from a sample, would overload
+    a task, so their window runs over hourly totals and their payments look the result up.
     """
-    by_hour = Window.partitionBy("name_orig").orderBy(F.col("step").cast("long"))
+    as_totals = ("1L AS payments", "amount AS paid", "amount AS largest")
+    sent = payments.selectExpr("payment_id", "name_orig", "step", *as_totals)
+    sampled = sent.sample(SAMPLE_FRACTION, seed=0).groupBy("name_orig").count()
+    busy = materialize(sampled.where(F.col("count") >= busy_from * SAMPLE_FRACTION).select("name_orig"))
+    if not busy.rows:
+        return _activity_before(sent, "payment_id")
+    hot = () if busy.is_small else hot_keys(sent, ["name_orig"])
+    by_ordinary, by_busy = (lookup(sent, busy, ["name_orig"], how, hot=hot) for how in ("left_anti", "left_semi"))
+    hour = ["name_orig", "step"]
+    hourly = by_busy.groupBy(*hour).agg(
+        F.sum("payments").alias("payments"), F.sum("paid").alias("paid"), F.max("largest").alias("largest")
+    )
+    looked_up = lookup(by_busy.select("payment_id", *hour), materialize(_activity_before(hourly, *hour)), hour)
+    return _activity_before(by_ordinary, "payment_id").unionByName(looked_up.drop(*hour))
+
+
+def _activity_before(sent: DataFrame, *keep: str) -> DataFrame:
+    by_hour = Window.partitionBy("name_orig").orderBy("hour")
     day_before = by_hour.rangeBetween(-HOURS_PER_DAY, -1)
-    history = (
-        payments.groupBy("name_orig", "step")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"), F.max("amount").alias("largest"))
-        .select(
-            "name_orig",
-            "step",
-            F.coalesce(F.sum("payments").over(day_before), F.lit(0)).alias("count_24h"),
-            F.coalesce(F.sum("paid").over(day_before), F.lit(0.0)).alias("amount_24h"),
-            F.max("largest").over(day_before).alias("max_amount_24h"),
-            (F.col("step") - F.lag("step").over(by_hour)).alias("steps_since_last"),
-        )
+    last_step = F.max("step").over(by_hour.rangeBetween(Window.unboundedPreceding, -1))
+    return sent.withColumn("hour", F.col("step").cast("long")).select(
+        *keep,
+        F.coalesce(F.sum("payments").over(day_before), F.lit(0)).alias("count_24h"),
+        F.coalesce(F.sum("paid").over(day_before), F.lit(0.0)).alias("amount_24h"),
+        F.max("largest").over(day_before).alias("max_amount_24h"),
+        (F.col("step") - last_step).alias("steps_since_last"),
     )
-    keys = ["name_orig", "step"]
-    return salted_join(payments.select("payment_id", *keys), history, keys).drop(*keys)
 
 
 def account_profiles(payments: DataFrame) -> DataFrame:
@@ -73,11 +89,14 @@ def account_profiles(payments: DataFrame) -> DataFrame:
     Payments are first totalled per pair of accounts, which spreads a busy account over all tasks and
     turns the count of distinct counterparties into a plain count.
     """
-    forward = F.col("name_orig") <= F.col("name_dest")
-    backward = F.col("name_orig") >= F.col("name_dest")
-    pairs = payments.groupBy(F.least("name_orig", "name_dest").alias("a"), F.greatest("name_orig", "name_dest").alias("b")).agg(
-        F.struct(F.count_if(forward).alias("count"), F.sum(F.when(forward, F.col("amount"))).alias("amount")).alias("ab"),
-        F.struct(F.count_if(backward).alias("count"), F.sum(F.when(backward, F.col("amount"))).alias("amount")).alias("ba"),
+
+    def flow(direction: str) -> Column:
+        return F.expr(f"struct(count_if({direction}) AS count, sum(if({direction}, amount, 0)) AS amount)")
+
+    ends = F.expr("least(name_orig, name_dest) AS a"), F.expr("greatest(name_orig, name_dest) AS b")
+    pairs = payments.groupBy(*ends).agg(
+        flow("name_orig <= name_dest").alias("ab"),
+        flow("name_orig >= name_dest").alias("ba"),
         F.count_if("is_fraud").alias("fraud_count"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
@@ -90,9 +109,9 @@ def account_profiles(payments: DataFrame) -> DataFrame:
         .groupBy("account")
         .agg(
             F.sum("sent.count").alias("sent_count"),
-            F.coalesce(F.sum("sent.amount"), F.lit(0.0)).alias("sent_amount"),
+            F.sum("sent.amount").alias("sent_amount"),
             F.sum("received.count").alias("received_count"),
-            F.coalesce(F.sum("received.amount"), F.lit(0.0)).alias("received_amount"),
+            F.sum("received.amount").alias("received_amount"),
             F.count_if(a != b).alias("counterparties"),
             F.sum("fraud_count").alias("fraud_count"),
             F.min("first_step").alias("first_step"),

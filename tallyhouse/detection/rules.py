@@ -81,11 +81,11 @@ def evaluate(flagged: DataFrame) -> DataFrame:
         *(f"count_if({column} AND NOT is_fraud) AS {name}_fp" for name, column in detectors.items()),
     )
     rows = [(name, F.col(f"{name}_tp"), F.col(f"{name}_fp")) for name in detectors]
-    scores = stats.classification_scores(F.col("tp"), F.col("fp"), F.col("fn"))
     return (
         counts.select(stack(["rule_name", "tp", "fp"], rows), "fraud", "other")
         .selectExpr("rule_name", "tp", "fp", "fraud - tp AS fn", "other - fp AS tn")
-        .withColumns(dict(zip(("rule_precision", "rule_recall", "f1"), scores, strict=True)))
+        .withColumns(stats.classification_scores())
+        .withColumnsRenamed({"precision": "rule_precision", "recall": "rule_recall"})
     )
 
 

@@ -72,8 +72,8 @@ def sender_segments(payments: DataFrame, segments: int = 5) -> DataFrame:
     attempts = (KMeans(k=segments, weightCol="senders", seed=seed, maxIter=100, tol=0.01) for seed in range(RESTARTS))
     models = run_together(payments.sparkSession, *(partial(attempt.fit, cells.frame) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = best.clusterCenters()
-    by_amount = sorted(range(len(centres)), key=lambda cluster: centres[cluster][SENDER_FEATURES.index("mean_log_amount")])
+    amounts = [centre[SENDER_FEATURES.index("mean_log_amount")] for centre in best.clusterCenters()]
+    by_amount = sorted(range(len(amounts)), key=lambda cluster: amounts[cluster])
     segment = (F.array_position(F.lit(by_amount), F.col("prediction")) - 1).cast("int")
     return best.transform(senders.select("*", features)).select(*senders.columns, segment.alias("segment"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,11 @@ def stack(names: Sequence[str], rows: Iterable[Sequence]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of constants. Unlike ``createDataFrame``, this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(stack(names, rows))
+
+
 def each_integer(first: Column | int, last: Column | int) -> Column:
     """Generator that emits the integers from ``first`` to ``last``, both included."""
     return F.explode(F.sequence(F.lit(first), F.lit(last)))

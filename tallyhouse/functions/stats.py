@@ -100,6 +100,10 @@ def magnitude_cell(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)
 
 
-def classification_scores(tp: Column, fp: Column, fn: Column) -> tuple[Column, Column, Column]:
-    """Precision, recall and F1 from confusion counts, each null on a zero denominator."""
-    return F.try_divide(tp, tp + fp), F.try_divide(tp, tp + fn), F.try_divide(tp * 2, tp * 2 + fp + fn)
+def classification_scores() -> dict[str, Column]:
+    """``precision``, ``recall`` and ``f1`` from the counts ``tp``, ``fp`` and ``fn``, null on a zero denominator."""
+    return {
+        "precision": F.expr("try_divide(tp, tp + fp)"),
+        "recall": F.expr("try_divide(tp, tp + fn)"),
+        "f1": F.expr("try_divide(2 * tp, 2 * tp + fp + fn)"),
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import IngestionError
-from tallyhouse.functions.reshape import stack
+from tallyhouse.functions.reshape import constant_rows
 from tallyhouse.ingest.complaints import stage_complaints
 from tallyhouse.ingest.indicators import stage_indicators
 from tallyhouse.ingest.payments import stage_payments
@@ -56,4 +56,4 @@ def ingest_sources(read: Callable[[str], DataFrame], lake: Lake, stop_on_failure
         for source, counts in zip(SOURCES, outcomes, strict=True)
     ]
     columns = ["source", "status", "failed_inputs", "rows_read", "rows_kept"]
-    return lake.replace("ingest_audit", lake.spark.range(1, numPartitions=1).select(stack(columns, rows)))
+    return lake.replace("ingest_audit", constant_rows(lake.spark, columns, rows))

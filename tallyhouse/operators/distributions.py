@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import stats
@@ -19,6 +18,8 @@ KDE_BINS_PER_BANDWIDTH = 32
 # Ten bandwidths away, a Gaussian kernel has fallen to 2e-22 of its peak.
 KDE_REACH = 10
 WHISKER_REACH = 1.5
+# Values within this share of the clipping distance from the mean are pooled.
+CORE_SHARE = 2 / 3
 
 
 def moments(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -79,12 +80,13 @@ def kernel_density(
         return F.least(F.greatest(nearest, F.lit(0)), F.lit(points - 1)).cast("int")
 
     reach = KDE_REACH * bandwidth
+    kernel = F.col("weight") * stats.normal_density(x, centre, bandwidth)
     contributions = (
         lookup(rows.select(*by, value).dropna(subset=value), grids, by)
         .groupBy(*grids.frame.columns, F.floor((F.col(value) - low) / bandwidth * KDE_BINS_PER_BANDWIDTH))
         .agg((F.count("*") / F.col("n")).alias("weight"), F.avg(value).alias("centre"))
         .withColumn("point_no", each_integer(grid_point(centre - reach), grid_point(centre + reach)))
-        .select(*by, "point_no", x.alias("x"), (F.col("weight") * stats.normal_density(x, centre, bandwidth)).alias("y"))
+        .select(*by, "point_no", x.alias("x"), kernel.alias("y"))
     )
     every_point = grids.frame.withColumn("point_no", each_integer(0, points - 1)).select(
         *by, "point_no", x.alias("x"), F.lit(0.0).alias("y")
@@ -92,32 +94,46 @@ def kernel_density(
     return contributions.unionByName(every_point).groupBy(*by, "point_no", "x").agg(F.sum("y").alias("density"))
 
 
-def histogram(rows: DataFrame, value: str, low: float, high: float, bins: int) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, low: float, high: float, bins: int, shares: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Count the values from ``low`` to ``high`` in equal bins: ``bin_no``, both edges and ``count``.
 
-    Empty bins stay. A bin holds its lower edge, and the last one its upper edge too. A range of
-    no width is first widened by 0.5 each way.
+    Empty bins stay. A bin holds its lower edge, and the last one its upper edge too. A range of no
+    width is first widened by 0.5 each way. For each condition in ``shares``, the same scan adds a
+    column with the percent of all rows, binned or not, that meet it.
     """
-    if low == high:
-        low, high = low - 0.5, high + 0.5
+    shares = shares or {}
+    x, guess, bin_no = F.col(value), F.col("guess"), F.col("bin_no")
+    margin = 0.5 if low == high else 0.0
+    first_edge, last_edge = F.lit(low - margin), F.lit(high + margin)
 
     def edge(index: Column) -> Column:
-        return stats.evenly_spaced(F.lit(low), F.lit(high), index, bins)
+        return stats.evenly_spaced(first_edge, last_edge, index, bins)
+
+    def total(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy())
 
     # Division can miss by one bin next to an edge, so the guess is checked against the edges themselves.
-    x, guess, bin_no = F.col(value), F.col("guess"), F.col("bin_no")
     corrected = guess + (x >= edge(guess)).cast("int") - (x < edge(guess - 1)).cast("int")
-    counted = (
-        rows.where(x.between(low, high))
-        .withColumn("guess", F.width_bucket(x, F.lit(low), F.lit(high), F.lit(bins)))
-        .select(F.least(corrected, F.lit(bins)).alias("bin_no"), F.lit(1).alias("count"))
+    binned = rows.withColumn("guess", F.width_bucket(x, first_edge, last_edge, F.lit(bins))).select(
+        F.when(x.between(low, high), F.least(corrected, F.lit(bins))).alias("bin_no"),
+        F.lit(True).alias("count"),
+        *(condition.alias(name) for name, condition in shares.items()),
     )
-    every_bin = rows.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("id AS bin_no", "0 AS count")
+    every_bin = rows.sparkSession.range(1, bins + 1, numPartitions=1).toDF("bin_no")
     return (
-        counted.unionByName(every_bin)
+        binned.unionByName(every_bin, allowMissingColumns=True)
         .groupBy(bin_no.cast("int").alias("bin_no"))
-        .agg(F.sum("count").alias("count"))
-        .select("bin_no", edge(bin_no - 1).alias("lower_edge"), edge(bin_no).alias("upper_edge"), "count")
+        .agg(*(F.count_if(name).alias(name) for name in ("count", *shares)))
+        .select(
+            "bin_no",
+            edge(bin_no - 1).alias("lower_edge"),
+            edge(bin_no).alias("upper_edge"),
+            "count",
+            *(stats.percent(total(name), total("count")).alias(name) for name in shares),
+        )
+        .where("bin_no IS NOT NULL")
     )
 
 
@@ -140,41 +156,58 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def sigma_clipped_moments(rows: DataFrame, value: str, by: Sequence[str], deviations: float) -> DataFrame:
     """Drop each group's outliers again and again until it has none: ``passes``, ``n``, ``mean``, ``sd``.
 
-    The input is read once into counts per distinct value, and each pass reads only those. A group's
-    extremes show whether another pass would drop anything, so settled groups leave the loop.
+    Only the tails can be dropped, so each group's core is pooled into one row and the passes read just
+    that and the tails. The input is read again only if the limits move into a core. A group's extremes
+    show whether another pass would drop anything, so settled groups leave the loop.
     """
-    counts = checkpoint(rows.dropna(subset=value).groupBy(*by, F.col(value).alias("x")).agg(F.count("*").alias("w")))
+    values = rows.select(*by, F.col(value).alias("x")).dropna(subset="x")
 
-    def is_outlier(column: str) -> Column:
-        return F.coalesce(F.abs(F.col(column) - F.col("mean")) > F.col("sd") * deviations, F.lit(False))
+    def is_outlier(x: str) -> Column:
+        return F.expr(f"coalesce(abs({x} - mean) > {deviations}D * sd, false)")
 
     unsettled = is_outlier("low") | is_outlier("high")
-    centres = materialize(counts.groupBy(*by).agg(F.expr("sum(w * x) / sum(w) AS mean"), F.lit(0).alias("passes")))
-    groups = _weighted_moments(lookup(counts, centres, by), by)
-    while (state := materialize(groups, unsettled=F.count_if(unsettled))).metrics["unsettled"]:
-        open_groups = replace(state, frame=state.frame.where(unsettled))
-        kept = lookup(counts, open_groups, by).where(F.expr("x BETWEEN low AND high") & ~is_outlier("x"))
-        clipped = _weighted_moments(kept.withColumn("passes", F.col("passes") + 1), by)
-        groups = state.frame.where(~unsettled).unionByName(clipped)
-    return state.frame.drop("low", "high")
-
-
-def _weighted_moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Moments of ``x`` with weights ``w``, summed around the earlier ``mean`` so that no precision is lost."""
-    sums = counts.groupBy(*by, "passes", F.col("mean").alias("centre")).agg(
-        F.expr("sum(w) AS n"),
-        F.expr("sum(w * (x - mean)) AS offsets"),
-        F.expr("sum(w * (x - mean) * (x - mean)) AS squares"),
-        F.expr("min(x) AS low"),
-        F.expr("max(x) AS high"),
+    cuts_core = unsettled & (is_outlier("greatest(low, core_low)") | is_outlier("least(high, core_high)"))
+    core_reach = F.col("sd") * (deviations * CORE_SHARE)
+    new_core = {"core_low": F.col("mean") - core_reach, "core_high": F.col("mean") + core_reach}
+    groups = moments(values, "x", by).drop("skew").withColumns({"passes": F.lit(0), **new_core})
+    pools = None
+    while True:
+        state = materialize(groups, unsettled=F.bool_or(unsettled), cuts_core=F.bool_or(cuts_core))
+        if not state.metrics["unsettled"]:
+            return state.frame.select(*by, "passes", "n", "mean", "sd")
+        open_groups = state.derive(state.frame.where(unsettled))
+        if pools is None or state.metrics["cuts_core"]:
+            open_groups = state.derive(open_groups.frame.withColumns(new_core))
+            pools = checkpoint(_pool_cores(lookup(values, open_groups, by), by))
+        kept = lookup(pools, open_groups, by).where(F.expr("least BETWEEN low AND high") & ~is_outlier("least"))
+        groups = state.frame.where(~unsettled).unionByName(_pooled_moments(kept, by))
+
+
+def _pool_cores(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row for each group's core and one for each distinct value outside it."""
+    return values.groupBy(*by, F.expr("if(x BETWEEN core_low AND core_high, NULL, x) AS tail_value")).agg(
+        F.count("*").alias("weight"),
+        F.avg("x").alias("centre"),
+        F.var_pop("x").alias("variance"),
+        F.min("x").alias("least"),
+        F.max("x").alias("most"),
     )
-    return sums.selectExpr(
-        *by,
-        "passes",
-        "n",
-        "if(low < high, centre + offsets / n, low) AS mean",
-        "CASE WHEN low < high THEN sqrt(greatest(squares - offsets * offsets / n, 0) / (n - 1))"
-        " WHEN n > 1 THEN 0D END AS sd",
-        "low",
-        "high",
+
+
+def _pooled_moments(pools: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups after one more pass. Sums are taken around the earlier ``mean``, so no precision is lost."""
+    sums = pools.groupBy(*by, "passes", "core_low", "core_high", "mean").agg(
+        F.expr("sum(weight) AS n"),
+        F.expr("sum(weight * (centre - mean)) AS offsets"),
+        F.expr("sum(weight * (variance + (centre - mean) * (centre - mean))) AS squares"),
+        F.expr("min(least) AS low"),
+        F.expr("max(most) AS high"),
     )
+    spread = F.expr("sqrt(greatest(squares - offsets * offsets / n, 0) / (n - 1))")
+    return sums.withColumns(
+        {
+            "passes": F.col("passes") + 1,
+            "mean": F.expr("if(low < high, mean + offsets / n, low)"),
+            "sd": F.when(F.expr("low < high"), spread).when(F.col("n") > 1, 0.0),
+        }
+    ).drop("offsets", "squares")

@@ -7,8 +7,8 @@ between iterations. The loops run until their answer is final, not for a fixed n
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
+import math
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import hot_keys, lookup, salted_join
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
-from tallyhouse.operators.ordering import number_sorted
 
 HOPS_BEFORE_SHORTCUTS = 8
-MAX_PUSHES_PER_JOB = 8
+MAX_PUSHES_PER_JOB = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each iteration merges nodes into a neighbour chosen by a random priority, which shrinks even a
     single long chain by a constant factor, so the number of iterations is logarithmic.
     """
-    nodes = number_sorted(_nodes(edges), ["node"], "label")
-    ends = edges.select("src", "dst")
-    remaining = store(_relabel(ends, nodes))
+    # Sorting makes a retried task hand out the same labels.
+    nodes = materialize(_nodes(edges).sortWithinPartitions("node").withColumn("label", F.monotonically_increasing_id()))
+    remaining = store(_relabel(edges.select("src", "dst"), nodes))
     merges = []
     while remaining.rows:
         merges.append(_merge_targets(remaining.frame))
@@ -63,7 +62,7 @@ def _merge_targets(edges: DataFrame) -> Measured:
 def _follow(first: Measured, then: Measured) -> Measured:
     """Compose two labellings. A label that ``then`` does not mention stays."""
     joined = lookup(first.frame, then.renamed(label="next_label").renamed(node="label"), ["label"], "left")
-    return replace(first, frame=joined.select("node", F.coalesce("next_label", "label").alias("label")))
+    return first.derive(joined.select("node", F.coalesce("next_label", "label").alias("label")))
 
 
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> Measured:
@@ -83,12 +82,12 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> Measured:
         )
         reached = store(best, improved=F.count_if("improved"))
         if not reached.metrics["improved"]:
-            return replace(reached, frame=reached.frame.drop("improved"))
+            return reached.derive(reached.frame.drop("improved"))
         if hops >= HOPS_BEFORE_SHORTCUTS and (shortcuts is None or shortcuts.rows):
             shortcuts = _doubled(shortcuts or _earliest_inbound(routes))
             routes = routes.unionByName(shortcuts.frame)
         improved = reached.frame.where("improved").selectExpr("node AS src", "arrival AS ready")
-        frontier = replace(reached, frame=improved) if reached.is_small else materialize(improved)
+        frontier = reached.derive(improved) if reached.is_small else materialize(improved)
         offers = (
             lookup(routes, frontier, ["src"])
             .where("ready <= departure")
@@ -122,38 +121,37 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     weights = checkpoint(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     sent = materialize(weights.groupBy("src").agg(F.sum("weight").alias("sent")))
     shares = lookup(weights, sent, ["src"]).select("src", "dst", (F.expr("weight / sent") * damping).alias("share"))
-    received = [_nodes(weights).withColumn("received", F.lit(1.0))]
-    loaded = shares.withColumn("pending", F.lit(1.0))
-    pushes = 1
-    while ((active := materialize(loaded, most=F.max("pending"))).metrics["most"] or 0) > tolerance:
-        state = store(_push(active, pushes))
-        received.append(state.frame.select("node", "received"))
-        pending = replace(state, frame=state.frame.where("pending > 0").selectExpr("node AS src", "pending"))
-        loaded = lookup(active.frame.drop("pending"), pending, ["src"])
-        pushes = min(2 * pushes, MAX_PUSHES_PER_JOB)
-    totals = reduce(DataFrame.unionByName, received).groupBy("node").agg(F.sum("received").alias("received"))
+    senders = sent.frame.selectExpr("src AS node", "0D AS share")
+    first_hop = shares.selectExpr("dst AS node", "share").unionByName(senders)
+    state = store(first_hop.groupBy("node").agg(F.expr("1 + sum(share) AS received"), F.expr("sum(share) AS pending")))
+    states = [state.frame]
+    while True:
+        pending = state.derive(state.frame.where("pending > 0").selectExpr("node AS src", "pending"))
+        active = materialize(lookup(shares, pending, ["src"]), most=F.max("pending"))
+        if (active.metrics["most"] or 0) <= tolerance:
+            break
+        # Few pushes per job while the edges still thin out fast, and no more than damping alone would need.
+        needed = math.ceil(math.log(tolerance / active.metrics["most"], damping))
+        state = store(_push(active, min(needed, 4 ** len(states), MAX_PUSHES_PER_JOB)))
+        states.append(state.frame)
+        shares = active.frame.drop("pending")
+    totals = reduce(DataFrame.unionByName, states).groupBy("node").agg(F.sum("received").alias("received"))
     ranked = materialize(totals, overall=F.sum("received"))
     return ranked.frame.select("node", (F.col("received") / F.lit(ranked.metrics["overall"] or 1.0)).alias("score"))
 
 
 def _push(active: Measured, pushes: int) -> DataFrame:
     """Move what is pending ``pushes`` edges on: what each node ``received`` on the way, and what is now ``pending``."""
-    first_hop = active.frame.selectExpr("dst AS node", "share * pending AS received")
-    shares = active.frame.selectExpr("src AS node", "dst", "share")
-    hot = [] if active.is_small or pushes == 1 else hot_keys(shares, ["node"])
-
-    def spread_along(senders: DataFrame) -> DataFrame:
-        if active.is_small:
-            return senders.join(F.broadcast(shares), "node")
-        return salted_join(shares, senders, ["node"], hot=hot)
-
-    def total(flows: DataFrame) -> DataFrame:
-        return flows.groupBy("node").agg(F.expr("sum(received) AS received"), F.expr("sum(pending) AS pending"))
-
-    state = total(first_hop.withColumn("pending", F.col("received")))
+    # Besides its edges, each node has a link to itself that carries along what it has received.
+    own_links = active.frame.selectExpr("dst AS node", "dst", "0D AS share", "1 AS keep").distinct()
+    links = active.frame.selectExpr("src AS node", "dst", "share", "0 AS keep").unionByName(own_links)
+    if active.is_small:
+        follow_links = partial(F.broadcast(links).join, on="node")
+    else:
+        follow_links = partial(salted_join, links, on=["node"], hot=hot_keys(active.frame, ["src"]))
+    arriving = F.expr("sum(share * pending) AS pending")
+    received = F.expr("sum(keep * received + share * pending) AS received")
+    flows = active.frame.selectExpr("*", "0 AS keep", "0D AS received")
     for _ in range(pushes - 1):
-        passed_on = spread_along(state).selectExpr(
-            "dst AS node", "share * received AS received", "share * pending AS pending"
-        )
-        state = total(passed_on.unionByName(first_hop.withColumn("pending", F.lit(0.0))))
-    return state
+        flows = follow_links(flows.groupBy(F.col("dst").alias("node")).agg(received, arriving))
+    return flows.groupBy(F.col("dst").alias("node")).agg(received, arriving)

@@ -37,9 +37,13 @@ class Measured:
         """Whether an equal share for each of ``tasks`` would be small."""
         return self.size <= tasks * int(self.frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
+    def derive(self, frame: DataFrame) -> Measured:
+        """Carry the size over to a ``frame`` with at most this table's rows, and about their width."""
+        return replace(self, frame=frame)
+
     def renamed(self, **names: str) -> Measured:
         """The same table with columns renamed as ``old="new"``."""
-        return replace(self, frame=self.frame.withColumnsRenamed(names))
+        return self.derive(self.frame.withColumnsRenamed(names))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

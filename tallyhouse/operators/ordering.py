@@ -9,8 +9,8 @@ number is set by the shuffle parallelism, not by the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize
-from tallyhouse.session import parallelism
+from tallyhouse.operators.sketching import in_merge_groups, merged_quantiles
+from tallyhouse.session import parallelism, run_together
 
 RANGES_PER_TASK = 8
 MAX_RANGES = 30_000
@@ -33,9 +34,8 @@ def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataF
     The rows are shuffled once and never stored, which suits the largest tables.
     """
     ranged = _with_ranges(rows, {order: "_range"})
-    offsets = _with_offsets(ranged.groupBy("_range").agg(F.count("*").alias("_rows")), ["_rows"])
     position = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    numbered = ranged.withColumn("_position", position).join(offsets, "_range")
+    numbered = ranged.withColumn("_position", position).join(_row_offsets(ranged), "_range")
     return numbered.select((F.col("_rows_before") + F.col("_position") + after).alias(name), *rows.columns)
 
 
@@ -45,11 +45,14 @@ def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int =
     Spark samples its sort ranges anew on every run, so the sorted rows are checkpointed before
     they are counted.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    ranged = placed.frame.withColumn("_range", F.shiftright("_place", _POSITION_BITS))
-    offsets = materialize(_with_offsets(ranged.groupBy("_range").agg(F.count("*").alias("_rows")), ["_rows"]))
+    in_order = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(in_order.withColumn("_range", F.spark_partition_id()), last_range=F.max("_range"))
+    if placed.metrics["last_range"]:
+        ranged = lookup(placed.frame, materialize(_row_offsets(placed.frame)), ["_range"])
+    else:
+        ranged = placed.frame.withColumn("_rows_before", F.lit(0))
     number = F.col("_rows_before") + F.col("_place").bitwiseAND(2**_POSITION_BITS - 1) + (after + 1)
-    return replace(placed, frame=lookup(ranged, offsets, ["_range"]).select(number.alias(name), *rows.columns))
+    return placed.derive(ranged.select(number.alias(name), *rows.columns))
 
 
 def running_sums(
@@ -64,13 +67,10 @@ def running_sums(
     names = list(sums)
     cell = [*by, "_range"]
     direction = F.desc if descending else F.asc
-    per_value = (
-        _with_ranges(rows, {order: "_range"})
-        .groupBy(*cell, order)
-        .agg(*(aggregate.alias(name) for name, aggregate in sums.items()))
-    )
-    per_range = per_value.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in names))
-    offsets = _with_offsets(per_range, names, by, descending).drop(*names)
+    aggregates = [aggregate.alias(name) for name, aggregate in sums.items()]
+    ranged = _with_ranges(rows, {order: "_range"})
+    per_value = ranged.groupBy(*cell, order).agg(*aggregates)
+    offsets = _with_offsets(ranged.groupBy(*cell).agg(*aggregates), names, by, descending).drop(*names)
     so_far = Window.partitionBy(*cell).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
     within_range = per_value.withColumns({name: F.sum(name).over(so_far) for name in names})
     return within_range.join(offsets, cell).select(
@@ -90,10 +90,12 @@ def average_ranks(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     ranged = _with_ranges(rows, {column: f"_{column}_range" for column in columns})
     any_task = F.spark_partition_id() % parallelism(rows.sparkSession)
     salt = F.when(_holds_one_value(F.col("_range")), any_task).otherwise(0)
+    counters = (
+        partial(materialize, _row_offsets(ranged.withColumnRenamed(f"_{column}_range", "_range"), by))
+        for column in columns
+    )
     ranked = ranged
-    for column in columns:
-        counts = ranged.groupBy(*by, F.col(f"_{column}_range").alias("_range")).agg(F.count("*").alias("_rows"))
-        offsets = materialize(_with_offsets(counts, ["_rows"], by).drop("_rows_total"))
+    for column, offsets in zip(columns, run_together(rows.sparkSession, *counters), strict=True):
         in_range = Window.partitionBy("_range", "_salt", *by).orderBy(column)
         ranked = (
             ranked.withColumnRenamed(f"_{column}_range", "_range")
@@ -114,34 +116,44 @@ def _with_ranges(rows: DataFrame, range_columns: Mapping[str, str]) -> DataFrame
     """Number the ranges of about equal weight that each numeric column falls into.
 
     The boundaries come from one pass with a quantile sketch and are then constants of the plan, so a
-    retried task assigns the same ranges. Each boundary value gets an odd-numbered range of its own.
+    retried task assigns the same ranges. Any very frequent value is among the boundaries.
     """
     ranges = min(parallelism(rows.sparkSession) * RANGES_PER_TASK, MAX_RANGES)
-    precision = max(2 * ranges, 1024)
-    ranks = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
-    sketched = rows.selectExpr(
-        *(
-            f"if(count(`{column}`) = 0, array(0D), kll_sketch_get_quantile_double("
-            f"kll_sketch_agg_double(double(`{column}`), {precision}), array({ranks}))) AS `{column}`"
-            for column in range_columns
-        )
+    precision = max(ranges, 1024)
+    cuts = [index / ranges for index in range(1, ranges)]
+    sketches = in_merge_groups(rows).agg(
+        *(F.kll_sketch_agg_double(F.col(column).cast("double"), precision).alias(column) for column in range_columns)
+    )
+    boundaries = sketches.agg(
+        *(F.when(F.count("*") > 0, merged_quantiles(column, precision, cuts)).alias(column) for column in range_columns)
     ).first()
     for column, range_column in range_columns.items():
-        splits = [-math.inf]
-        for boundary in sorted(set(filter(math.isfinite, sketched[column]))) or [0.0]:
-            if splits[-1] < boundary and math.nextafter(boundary, math.inf) < math.inf:
-                splits += [boundary + 0.0, math.nextafter(boundary, math.inf) + 0.0]
-        bucketizer = Bucketizer(splits=[*splits, math.inf], inputCol="_value", outputCol="_bucket")
+        bucketizer = Bucketizer(splits=_splits(boundaries[column] or []), inputCol="_value", outputCol="_bucket")
         # Adding zero turns -0.0 into 0.0; the bucket search would tell them apart.
         bucketed = bucketizer.transform(rows.withColumn("_value", F.col(column).cast("double") + 0.0))
         rows = bucketed.withColumn(range_column, F.col("_bucket").cast("int")).drop("_value", "_bucket")
     return rows
 
 
+def _splits(boundaries: Iterable[float]) -> list[float]:
+    """Bucket edges that give each boundary, and zero in any case, an odd-numbered bucket of its own."""
+    splits = [-math.inf]
+    for boundary in sorted({0.0, *boundaries}):
+        just_above = math.nextafter(boundary, math.inf) + 0.0
+        if splits[-1] < boundary and just_above < math.inf:
+            splits += [boundary, just_above]
+    return [*splits, math.inf]
+
+
 def _holds_one_value(range_number: Column) -> Column:
     return range_number.bitwiseAND(1) == 1
 
 
+def _row_offsets(ranged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    counts = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_rows"))
+    return _with_offsets(counts, ["_rows"], by).drop("_rows_total")
+
+
 def _with_offsets(
     per_range: DataFrame, names: Sequence[str], by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.reshape import stack
 from tallyhouse.functions.stats import magnitude_cell
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import materialize
@@ -28,11 +27,13 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str],
     max_sorted: int = MAX_SORTED_VALUES,
+    interpolate: bool = True,
 ) -> DataFrame:
     """One row per group: the number ``n`` of its non-null values, and a column per probability.
 
-    Quantile p lies at position (n - 1) p of the sorted values, and is null if there are none. A null
-    key is a group like any other. No cell with more than ``max_sorted`` distinct values is sorted.
+    Quantile p lies at position (n - 1) p of the sorted values, and is null if there are none. Between
+    two values it is interpolated, or without ``interpolate`` it is the higher one. A null key is a group
+    like any other. No cell with more than ``max_sorted`` distinct values is sorted.
     """
     wanted = probabilities.values()
     cell = [*by, "_cell"]
@@ -50,22 +51,21 @@ def exact_quantiles(
         inside = lookup(values, found, cell, null_safe=True).where("_low < _high AND _value BETWEEN _low AND _high")
         parts = _count_spans(inside, [*cell, "n", "_before", part.alias("_part")]).drop("_part")
         spans = _spans_holding(wanted, parts, [*by, "_before"]).unionByName(found.frame.where("_low <=> _high"))
-    return spans.groupBy(*by, "n").agg(*(_interpolate(p).alias(name) for name, p in probabilities.items()))
+    return spans.groupBy(*by, "n").agg(*(_quantile(p, interpolate).alias(name) for name, p in probabilities.items()))
 
 
 def overall_quantiles(
-    rows: DataFrame, measures: Mapping[str, Column], probabilities: Mapping[str, float]
+    rows: DataFrame, measures: Mapping[str, Column], probabilities: Mapping[str, float], interpolate: bool = True
 ) -> dict[str, dict[str, float | None]]:
     """Exact quantiles of several expressions over all rows, from the same scans, as plain numbers.
 
     The result is indexed by measure, then by probability name; a measure without values gives None.
     """
-    stacked = rows.select(stack(["measure", "value"], enumerate(measures.values())))
-    found = {row.measure: row for row in exact_quantiles(stacked, "value", probabilities, ["measure"]).collect()}
-    return {
-        measure: {name: found[index][name] if index in found else None for name in probabilities}
-        for index, measure in enumerate(measures)
-    }
+    named = rows.select(*(measure.cast("double").alias(name) for name, measure in measures.items()))
+    stacked = named.unpivot([], list(measures), "measure", "value").where("value IS NOT NULL")
+    per_measure = exact_quantiles(stacked, "value", probabilities, ["measure"], interpolate=interpolate)
+    found = {row.measure: row.asDict() for row in per_measure.collect()}
+    return {measure: {name: found.get(measure, {}).get(name) for name in probabilities} for measure in measures}
 
 
 def overall_quantile(rows: DataFrame, value: str, probability: float) -> float | None:
@@ -87,11 +87,11 @@ def _spans_holding(probabilities: Collection[float], spans: DataFrame, parent: S
     return placed.where(" OR ".join(["n = 0", *touches]))
 
 
-def _interpolate(probability: float) -> Column:
+def _quantile(probability: float, interpolate: bool) -> Column:
     position = _position(probability)
     below = F.expr(f"max(if(_before <= floor({position}), _low, NULL))")
     above = F.expr(f"max(if(_before <= ceil({position}), _low, NULL))")
-    return below + (above - below) * F.expr(f"{position} - floor({position})")
+    return below + (above - below) * F.expr(f"{position} - floor({position})") if interpolate else above
 
 
 def _position(probability: float) -> str:

@@ -20,7 +20,20 @@ from tallyhouse.plans import (
     warehouse,
 )
 
-AREAS = (end_to_end, ingest, warehouse, quality, feed, transactions, fraud, macro, complaints, detection, models, streams)
+AREAS = (
+    end_to_end,
+    ingest,
+    warehouse,
+    quality,
+    feed,
+    transactions,
+    fraud,
+    macro,
+    complaints,
+    detection,
+    models,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

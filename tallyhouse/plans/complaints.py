@@ -57,7 +57,7 @@ FROM tested WHERE complaint_count > threshold + 1e-9
 
 
 def seasonal_complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each month against a seasonally adjusted baseline, so that a normal January is no spike."""
+    """Compare each month with a seasonally adjusted baseline, so that a normal January is no spike."""
     return complaints.seasonal_spikes(kept_complaints(spark, data_dir))
 
 

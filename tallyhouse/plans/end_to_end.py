@@ -82,7 +82,12 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     def write_reports() -> None:
         run_together(spark, *(partial(job, spark, lake.root, f"{lake.root}/analysis") for job in _REPORTS))
 
-    stages = {"ingest": ingest_sources, "transform": lambda: _transform(lake), "load": load_tables, "report": write_reports}
+    stages = {
+        "ingest": ingest_sources,
+        "transform": lambda: _transform(lake),
+        "load": load_tables,
+        "report": write_reports,
+    }
     inputs = fingerprint(spark, data_dir, ["payment_csv", "complaint_csv", "macro_observations"])
     _resume(lake, ["full_refresh", inputs, reload], stages)
     return Warehouse.open(lake).row_counts()

@@ -144,10 +144,10 @@ def bayes_rule_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BAYES_RULE_POSTERIOR_SQL = f"""
-WITH {VALID}, judged AS (SELECT fraud, coalesce({_R01}, false) AS fired FROM valid)
+WITH {VALID}, screened AS (SELECT fraud, coalesce({_R01}, false) AS fired FROM valid)
 SELECT 100 * avg(fraud::INT) AS p_fraud, 100 * avg(fired::INT) FILTER (fraud) AS p_r01_given_fraud,
        100 * avg(fired::INT) AS p_r01, 100 * avg(fraud::INT) FILTER (fired) AS p_fraud_given_r01
-FROM judged
+FROM screened
 """
 
 

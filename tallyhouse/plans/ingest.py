@@ -36,7 +36,8 @@ FROM (SELECT 'transactions' AS source, * FROM payment_files UNION ALL SELECT 'co
 def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the delivered payment files as typed rows, quarantining refused files and unreadable records."""
     lake = output_lake(spark, data_dir, out_dir)
-    return payments.stage_payments(read_table(spark, data_dir, "payment_csv"), lake).staged.select(*PAYMENT_VALUES.names)
+    staged = payments.stage_payments(read_table(spark, data_dir, "payment_csv"), lake).staged
+    return staged.select(*PAYMENT_VALUES.names)
 
 
 INGEST_TRANSACTIONS_SQL = f"WITH {STAGED_PAYMENTS} SELECT * EXCLUDE (file_name) FROM staged_payments"

@@ -18,7 +18,9 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.daily_volume(volumes.daily_totals(valid_payments(spark, data_dir)))
 
 
-DAILY_VOLUME_SQL = f"WITH {VALID} SELECT sim_day, type AS type_name, count(*) AS transaction_count FROM valid GROUP BY ALL"
+DAILY_VOLUME_SQL = f"""
+WITH {VALID} SELECT sim_day, type AS type_name, count(*) AS transaction_count FROM valid GROUP BY ALL
+"""
 
 
 def daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

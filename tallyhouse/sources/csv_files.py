@@ -57,8 +57,7 @@ def lines_to_records(lines: DataFrame) -> DataFrame:
     if multi_line:
         text = F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n").alias("record_text")
         records = records.unionByName(numbered.where("NOT is_whole").groupBy("file_name", "record_no").agg(text))
-    text = F.col("record_text")
-    return records.withColumn("record_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    return records.withColumn("record_text", F.rtrim("record_text", F.lit("\r")))
 
 
 def _with_parity(lines: DataFrame) -> DataFrame:

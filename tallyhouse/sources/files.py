@@ -13,7 +13,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
-    one, other = (file_system.makeQualified(path) for file_system, path in (_locate(spark, first), _locate(spark, second)))
+    located = (_locate(spark, first), _locate(spark, second))
+    one, other = (file_system.makeQualified(location) for file_system, location in located)
     return one.equals(other)
 
 

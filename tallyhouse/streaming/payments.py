@@ -90,4 +90,5 @@ def probe_then_drain(staged: DataFrame) -> DataFrame:
         .dropDuplicates()
         .withColumn("salt", each_integer(0, DRAIN_SALTS - 1))
     )
-    return outflows.join(probed_hours, ["name_orig", "hour", "salt"]).select("payment_id", "name_orig", "step", "amount")
+    alerts = outflows.join(probed_hours, ["name_orig", "hour", "salt"])
+    return alerts.select("payment_id", "name_orig", "step", "amount")

@@ -76,11 +76,11 @@ def enforce_gate(report: DataFrame) -> None:
 
 def quarantine_offenders(star: Star, lake: Lake) -> DataFrame:
     """Split the facts into ``clean_facts`` and ``quarantined_facts``, and return the latter with their ``reasons``."""
-    judged = with_broken_rules(vars(star), "facts", GATE, "reasons")
+    checked = with_broken_rules(vars(star), "facts", GATE, "reasons")
     quarantined, clean, source_rows = run_together(
         lake.spark,
-        lambda: lake.replace("quarantined_facts", judged.where("reasons <> ''")),
-        lambda: lake.replace("clean_facts", judged.where("reasons = ''").drop("reasons")),
+        lambda: lake.replace("quarantined_facts", checked.where("reasons <> ''")),
+        lambda: lake.replace("clean_facts", checked.where("reasons = ''").drop("reasons")),
         star.facts.count,
     )
     require_same_count("Splitting the facts", source_rows, quarantined.drop("reasons").unionByName(clean).count())

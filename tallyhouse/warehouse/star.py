@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -70,7 +70,7 @@ def account_names(payments: DataFrame) -> DataFrame:
 def type_dimension(payments: DataFrame) -> Measured:
     """Every type once, with an ``id`` from 1 in name order."""
     numbered = number_sorted(type_names(payments), ["type_name"], "id")
-    return replace(numbered, frame=numbered.frame.withColumn("id", F.col("id").cast("int")))
+    return numbered.derive(numbered.frame.withColumn("id", F.col("id").cast("int")))
 
 
 def account_dimension(payments: DataFrame) -> Measured:

@@ -25,6 +25,8 @@ ODD_NUMBERS = [
     *("", "N/A", "None", " N/A", " 7 ", "+7", "-0", "7.", ".5", "1.0", "1e3", "1E-2", "1e999", "2147483648"),
     *("NaN", "Infinity", "7d", "0x1p3", "1_000", "1,5", "\t7", "7\n", " ", ".", "٧"),
 ]
+ODD_DATES = ["2020-02-30", "2020-2-3", "2020", "03/04/2020", "2020-01-01T10", " 2020-01-01", "N/A"]
+DATES_WITH_A_GAP = [date(2019, 1, 1) + timedelta(day) for day in range(1100) if not 450 <= day < 500]
 
 
 def frame(spark, rows, schema):
@@ -143,9 +145,8 @@ def _payments(chance):
 
 
 def _complaint(chance, complaint_id):
-    received = _skewed(chance, date(2021, 3, 9), [date(2019, 1, 1) + timedelta(day) for day in range(1100) if day // 50 != 9])
     values = (
-        received,
+        _skewed(chance, date(2021, 3, 9), DATES_WITH_A_GAP),
         chance.choice([*KEPT_PRODUCTS * 3, "credit card", "Credit card ", "Mortgage"]),
         chance.choice(["Basic", ""]),
         chance.choice(["Fees, other", 'The "rate"', " Padded ", "", "Late", "Lost", "late", "Line\nbreak"]),
@@ -165,7 +166,7 @@ def _complaint_fields(chance):
     if chance.random() < 0.1:
         fields[0] = chance.choice([*ODD_NUMBERS, "9223372036854775807", "9223372036854775808"])
     if chance.random() < 0.1:
-        fields[1] = chance.choice(["2020-02-30", "2020-2-3", "2020", "03/04/2020", "2020-01-01T10", " 2020-01-01", "N/A"])
+        fields[1] = chance.choice(ODD_DATES)
     return fields
 
 
@@ -210,6 +211,6 @@ def _stored_warehouse(chance):
     return {
         "wh_facts": [fact(number) for number in range(4000)],
         "wh_accounts": accounts + accounts[:5] + [(None, "C350"), (None, None), (900, None), (800, "C1"), (7, "")],
-        "wh_types": [(1, "TRANSFER"), (1, "TRANSFER"), (2, "CASH_OUT"), (3, "CASH_OUT"), (3, ""), (None, "PAYMENT"), (5, None)],
+        "wh_types": [(1, "TRANSFER")] * 2 + [(2, "CASH_OUT"), (3, "CASH_OUT"), (3, ""), (None, "PAYMENT"), (5, None)],
         "wh_steps": [(step,) for step in [*range(1, 51), 3, None]],
     }

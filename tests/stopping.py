@@ -8,6 +8,8 @@ import pytest
 
 from tallyhouse.sources import lake
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @contextmanager
 def stops_while_writing(table, committed=False):
@@ -20,9 +22,9 @@ def stops_while_writing(table, committed=False):
         if committed:
             write(rows, path, partition_by)
         else:
-            unmarked = rows.sample(0.5, seed=0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            unmarked = rows.sample(0.5, seed=0).write.option(MARK_SUCCESS, "false")
             unmarked.parquet(path, mode="overwrite", partitionBy=partition_by)
         raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(lake, "_write_parquet", stopping_write), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(lake, "_write_parquet", stopping_write), pytest.raises(Exception, match="on purpose"):
         yield

@@ -42,7 +42,7 @@ def test_a_constant_has_no_density(spark):
     assert distributions.kernel_density(one_group(spark, [0.1] * 30), "v", ["g"], 100).isEmpty()
 
 
-@pytest.mark.parametrize("values", [[0, 10], [3, 3], [step / 10 for step in range(31)]], ids=["ends", "constant", "edges"])
+@pytest.mark.parametrize("values", [[0, 10], [3, 3], [step / 10 for step in range(31)]])
 def test_histogram_matches_numpy(spark, values):
     bins = distributions.histogram(one_group(spark, values), "v", float(min(values)), float(max(values)), 30)
     counts, edges = (array.tolist() for array in np.histogram(values, 30))

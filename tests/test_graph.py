@@ -81,7 +81,8 @@ def test_a_longer_but_earlier_route_opens_further_edges(spark):
 def test_flow_rank_is_within_tolerance_of_power_iteration(spark, sample_dir):
     flows = valid_payments(sample_dir).query(f"type in {OUTFLOW_TYPES} and amount > 0")
     scores = dict(detection.account_flow_rank(spark, sample_dir).collect())
-    assert scores == pytest.approx(exact_page_rank(list(zip(flows.name_orig, flows.name_dest, flows.amount))), rel=0.0051)
+    exact = exact_page_rank(list(zip(flows.name_orig, flows.name_dest, flows.amount)))
+    assert scores == pytest.approx(exact, rel=0.0051)
     assert sum(scores.values()) == pytest.approx(1)
 
 

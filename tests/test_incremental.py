@@ -18,17 +18,19 @@ def test_merging_accounts_again_adds_nothing(spark, odd_dir, tmp_path):
 def test_an_append_survives_a_stop(spark, odd_dir, tmp_path, committed):
     tables = made_up.odd_tables()
     lake = Lake(spark, str(tmp_path / "out"))
-    warehouse.fact_incremental_append(spark, made_up.write_tables(tmp_path / "in", {**tables, "payments": []}), lake.root)
+    nothing_new = made_up.write_tables(tmp_path / "in", {**tables, "payments": []})
+    warehouse.fact_incremental_append(spark, nothing_new, lake.root)
     with stops_while_writing("wh_facts", committed):
         warehouse.fact_incremental_append(spark, odd_dir, lake.root)
     appended = warehouse.fact_incremental_append(spark, odd_dir, lake.root)
 
     assert_matches_sql(appended, odd_dir, warehouse.FACT_INCREMENTAL_APPEND_SQL)
     valid = valid_payments(odd_dir)
-    assert_same_rows(lake.read("wh_facts").where("payment_id IS NULL").select(*schemas.STORED_FACTS.names).collect(), tables["wh_facts"])
+    old_facts = lake.read("wh_facts").where("payment_id IS NULL").select(*schemas.STORED_FACTS.names)
+    assert_same_rows(old_facts.collect(), tables["wh_facts"])
     assert lake.read("rejected_transactions").count() == len(tables["payments"]) - len(valid)
     new_steps = {(step,) for step in valid.step.tolist()} - set(tables["wh_steps"])
-    assert_same_rows(lake.read_all_batches("wh_steps", schemas.STORED_STEPS).collect(), [*tables["wh_steps"], *new_steps])
+    assert_same_rows(lake.read("wh_steps").select("step").collect(), [*tables["wh_steps"], *new_steps])
 
 
 def test_complaint_updates_may_come_in_any_batches_and_order(spark, odd_dir, tmp_path):
@@ -36,5 +38,6 @@ def test_complaint_updates_may_come_in_any_batches_and_order(spark, odd_dir, tmp
     newest_first = sorted(tables["complaint_updates"], key=lambda update: (update[1], update[0]), reverse=True)
     for number, updates in enumerate([newest_first[:150], newest_first[150:], newest_first[100:200]]):
         inputs = {"complaints": tables["complaints"], "complaint_updates": updates}
-        merged = warehouse.complaints_upsert(spark, made_up.write_tables(tmp_path / str(number), inputs), str(tmp_path / "out"))
+        data_dir = made_up.write_tables(tmp_path / str(number), inputs)
+        merged = warehouse.complaints_upsert(spark, data_dir, str(tmp_path / "out"))
     assert_matches_sql(merged, odd_dir, warehouse.COMPLAINTS_UPSERT_SQL)

@@ -30,7 +30,8 @@ def test_staging_keeps_extras_and_accounts_for_every_record(spark, delivered, tm
     for _ in range(2):
         ingest.ingest_transactions(spark, delivered, lake.root)
     ingested = lake.read("ingested_payments")
-    assert_same_rows(deliveries.staged_rows(ingested).select("amount", "extra_fields").collect(), [(5.5, {"memo": "x, y"})])
+    staged = deliveries.staged_rows(ingested).select("amount", "extra_fields")
+    assert_same_rows(staged.collect(), [(5.5, {"memo": "x, y"})])
     assert_same_rows(
         deliveries.quarantined_records(ingested).collect(),
         [
@@ -39,7 +40,8 @@ def test_staging_keeps_extras_and_accounts_for_every_record(spark, delivered, tm
             ("b.csv", 2, RECORD, "refused_file"),
         ],
     )
-    assert_same_rows(lake.read("payments_files").collect(), [("a.csv", True, None, 1, 3), ("b.csv", False, "amount", 2, 1)])
+    files = lake.read("payments_files").collect()
+    assert_same_rows(files, [("a.csv", True, None, 1, 3), ("b.csv", False, "amount", 2, 1)])
     assert "b.csv is refused: its header lacks the column amount" in caplog.text
 
 

@@ -39,7 +39,8 @@ def test_logistic_weights_match_newtons_method_on_the_single_payments(case):
     weights, penalty = np.zeros(7), np.diag([0] + [1e-4] * 6)
     for _ in range(40):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
+        gradient = x.T @ (p - y) / len(y) + penalty @ weights
+        weights -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(y) + penalty, gradient)
     assert dict(models.fraud_logistic_weights(*case).collect()) == pytest.approx(dict(zip(terms, weights)), rel=1e-3)
 
 
@@ -57,7 +58,10 @@ def test_the_classifier_finds_later_fraud(spark, sample_dir, tmp_path):
 
 
 def test_later_labels_and_the_sources_alarm_do_not_reach_the_classifier(spark, odd_dir, tmp_path):
-    changes = {"is_fraud": F.expr("if(step > 432, int(is_fraud = 0), is_fraud)"), "is_flagged_fraud": F.expr("1 - is_flagged_fraud")}
+    changes = {
+        "is_fraud": F.expr("if(step > 432, int(is_fraud = 0), is_fraud)"),
+        "is_flagged_fraud": F.expr("1 - is_flagged_fraud"),
+    }
     read_table(spark, odd_dir, "payments").withColumns(changes).write.parquet(str(tmp_path / "payments.parquet"))
     original, changed = (models.fraud_classifier_scores(spark, str(folder)).collect() for folder in (odd_dir, tmp_path))
     assert_same_rows(changed, original, tolerance=1e-6)
@@ -78,7 +82,8 @@ def test_model_selection_validates_on_later_days_and_saves_the_winner(spark, sam
     assert set(ranking.tp + ranking.fn) == {valid_payments(sample_dir).query("sim_day > 8").fraud.sum()}
     payments = features.with_signals(for_analysis(read_table(spark, sample_dir, "payments")))
     vectors = payments.withColumn("features", features.feature_vector(features.ALL_SIGNALS))
-    predicted = PipelineModel.load(f"{tmp_path}/models/selected").transform(vectors).select("prediction", "is_fraud").toPandas()
+    winner = PipelineModel.load(f"{tmp_path}/models/selected")
+    predicted = winner.transform(vectors).select("prediction", "is_fraud").toPandas()
     assert f1(predicted.prediction == 1, predicted.is_fraud) > 0.6
 
 
@@ -107,7 +112,8 @@ def test_segments_are_tight_and_stable(spark, sample_dir, tmp_path):
     points = senders[list(unsupervised.SENDER_FEATURES)]
     distances = ((points.to_numpy()[:, None] - points.groupby(senders.segment).mean().to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == senders.segment).mean() > 0.97
-    assert distances[np.arange(len(senders)), senders.segment].sum() < 0.27 * ((points - points.mean()) ** 2).sum().sum()
+    total_spread = ((points - points.mean()) ** 2).sum().sum()
+    assert distances[np.arange(len(senders)), senders.segment].sum() < 0.27 * total_spread
     sizes = {int(row["segment"]): int(row["senders"]) for row in read_report(tmp_path, "sender_segments")}
     assert sizes == senders.segment.value_counts().to_dict()
     assert set(sizes) == set(range(5))

@@ -1,4 +1,6 @@
+import math
 import random
+import sys
 
 import pandas as pd
 import pytest
@@ -19,7 +21,7 @@ def tied_values():
     chance = random.Random(3)
 
     def value():
-        return chance.choice([0.0, -0.0, 5e-324, float(chance.randint(-5, 5)), chance.gauss(0, 1e6), 1.7976931348623157e308])
+        return chance.choice([0.0, -0.0, 5e-324, chance.randint(-5, 5) / 1, chance.gauss(0, 1e6), sys.float_info.max])
 
     return [(number, chance.choice("aab"), value(), value()) for number in range(3000)]
 
@@ -43,8 +45,8 @@ def test_running_sums_match_brute_force(many_tasks, descending):
     table = frame(many_tasks, rows, "id long, g string, x double, y double")
     found = running_sums(table, "x", {"ids": F.sum("id")}, ["g"], descending).collect()
 
-    def total(group, bound=None):
-        return sum(i for i, g, x, _ in rows if g == group and (bound is None or (x >= bound if descending else x <= bound)))
+    def total(group, bound=-math.inf if descending else math.inf):
+        return sum(i for i, g, x, _ in rows if g == group and (x >= bound if descending else x <= bound))
 
     assert set(map(tuple, found)) == {(g, x, total(g, x), total(g)) for g, x in {row[1:3] for row in rows}}
     assert len(found) == len({row[1:3] for row in rows})

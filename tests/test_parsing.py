@@ -40,14 +40,22 @@ def test_null_tokens_must_match_exactly(spark):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        (IntegerType(), {" +7 ": 7, "-2147483648": -(2**31), "007": 7}, ["1.0", "1e3", "2147483648", "\t1", "1\n", "٧"]),
+        (
+            IntegerType(),
+            {" +7 ": 7, "-2147483648": -(2**31), "007": 7},
+            ["1.0", "1e3", "2147483648", "\t1", "1\n", "٧"],
+        ),
         (LongType(), {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "#1"]),
         (
             DoubleType(),
             {"1.5E3": 1500.0, " -.5": -0.5, "7.": 7.0, "1e308": 1e308, "0.1": 0.1},
             ["NaN", "Infinity", "1e999", "-1e999", "7d", "0x1p3", "1,5", ".", "1e"],
         ),
-        (DateType(), {"2020-02-29": date(2020, 2, 29)}, ["2021-02-29", "2020", "2020-2-3", "2020-01-01 x", "0000-01-01"]),
+        (
+            DateType(),
+            {"2020-02-29": date(2020, 2, 29)},
+            ["2021-02-29", "2020", "2020-2-3", "2020-01-01 x", "0000-01-01"],
+        ),
     ],
 )
 def test_conversions_are_strict(spark, data_type, readable, unreadable):

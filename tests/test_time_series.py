@@ -31,13 +31,15 @@ def complaints_from(spark, rows):
 )
 def test_spikes_need_six_months_and_must_exceed_the_threshold(spark, counts, include_current, thresholds):
     rows = [("card", date(2020 + index, 1, 1), count) for index, count in enumerate(counts)]
-    spikes = complaints.spike_months(frame(spark, rows, "product string, month date, complaint_count long"), include_current)
+    monthly = frame(spark, rows, "product string, month date, complaint_count long")
+    spikes = complaints.spike_months(monthly, include_current)
     assert [row.threshold for row in spikes.collect()] == pytest.approx(thresholds)
 
 
 def test_tied_issues_all_stay(spark):
     rows = [{"product": "card", "issue": str(issue)} for issue, n in enumerate([9, 8, 7, 6, 5, 5, 4]) for _ in range(n)]
-    assert sorted(row.issue_rank for row in complaints.top_issues(complaints_from(spark, rows)).collect()) == [1, 2, 3, 4, 5, 5]
+    issues = complaints.top_issues(complaints_from(spark, rows))
+    assert sorted(row.issue_rank for row in issues.collect()) == [1, 2, 3, 4, 5, 5]
 
 
 def test_forecast_matches_least_squares(case):

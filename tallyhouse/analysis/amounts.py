@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import stats
-from tallyhouse.functions.calendar import LAST_BUSY_DAY
+from tallyhouse.functions.calendar import LAST_BUSY_DAY, up_to_day
 from tallyhouse.operators import distributions
 from tallyhouse.operators.correlation import correlate_rows
 from tallyhouse.operators.ordering import running_sums
@@ -69,7 +69,7 @@ def daily_quantiles(payments: DataFrame) -> DataFrame:
 
 def drift_between_periods(payments: DataFrame, last_early_day: int = LAST_BUSY_DAY) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each type's early and late amounts."""
-    is_early = F.col("sim_day") <= last_early_day
+    is_early = up_to_day(last_early_day)
     counts = {"early": F.count_if(is_early), "late": F.count_if(~is_early)}
     cumulative = running_sums(payments, "amount", counts, BY_TYPE)
     return cumulative.groupBy("type_name").agg(

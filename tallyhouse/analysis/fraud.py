@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detection.rules import emptied_by_large_amount
 from tallyhouse.functions import ledger, stats
-from tallyhouse.functions.calendar import LAST_BUSY_DAY
+from tallyhouse.functions.calendar import LAST_BUSY_DAY, up_to_day
 from tallyhouse.functions.reshape import stack
 from tallyhouse.operators import distributions
 from tallyhouse.operators.materialize import checkpoint
@@ -27,7 +27,7 @@ def fraud_rates(payments: DataFrame, *by: Column | str) -> DataFrame:
 
 def fraud_rate_by_period(payments: DataFrame, last_early_day: int = LAST_BUSY_DAY) -> DataFrame:
     """:func:`fraud_rates` of the ``early`` and the ``late`` days."""
-    return fraud_rates(payments, F.when(F.col("sim_day") <= last_early_day, "early").otherwise("late").alias("period"))
+    return fraud_rates(payments, F.when(up_to_day(last_early_day), "early").otherwise("late").alias("period"))
 
 
 def amount_statistics(payments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import LAST_BUSY_DAY
+from tallyhouse.functions.calendar import LAST_BUSY_DAY, up_to_day
 from tallyhouse.functions.reshape import constant_rows, stack
 from tallyhouse.operators.constraints import require_same_count
 from tallyhouse.operators.correlation import correlate_series
@@ -69,7 +69,7 @@ def volume_correlations(months: DataFrame) -> DataFrame:
 
 def early_correlations(payments: DataFrame, observations: DataFrame, last_day: int = LAST_BUSY_DAY) -> DataFrame:
     """:func:`volume_correlations` without the collapse in volume, which any trending series correlates with."""
-    months = dataset(payments.where(F.col("sim_day") <= last_day), observations)
+    months = dataset(payments.where(up_to_day(last_day)), observations)
     return _indicator_correlations(months, f"D1 (months 1-{last_day})", f"D2 (months 1-{last_day})")
 
 

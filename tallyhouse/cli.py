@@ -8,16 +8,28 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import build_session
+from tallyhouse.sources.lake import Lake
+from tallyhouse.warehouse.load import Warehouse
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Run one Spark SQL statement over the tables and views of a loaded warehouse."""
+    return Warehouse.open(Lake(spark, data_dir)).sql(statement)
+
+
+COMMANDS = {**JOBS, "sql": sql}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Payment and complaint analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of input tables, delivered files or a loaded warehouse")
@@ -40,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = COMMANDS[name](spark, **options)
     except TallyhouseError as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1

@@ -17,6 +17,7 @@ from tallyhouse.functions import stats
 from tallyhouse.functions.reshape import constant_rows, each_integer
 from tallyhouse.operators.materialize import checkpoint
 from tallyhouse.session import run_together
+from tallyhouse.sources.lake import Lake
 
 # Spark's penalty is half this times the sum of the squared weights.
 L2_PENALTY = 1e-4
@@ -44,7 +45,7 @@ def logistic_weights(payments: DataFrame) -> DataFrame:
     return constant_rows(spark, ["term", "weight"], zip(terms, weights, strict=True))
 
 
-def train_scorer(payments: DataFrame, model_path: str) -> LogisticRegressionModel | None:
+def train_scorer(payments: DataFrame, lake: Lake) -> LogisticRegressionModel | None:
     """Fit a model, set its threshold for the best training F1, save it and return it as reloaded.
 
     Returns None if the payments lack either class.
@@ -54,8 +55,7 @@ def train_scorer(payments: DataFrame, model_path: str) -> LogisticRegressionMode
         return None
     model = FAMILIES["logistic_regression"](weightCol="payments").fit(cells.frame)
     best = _quality_by_threshold(_with_score(cells.frame, model)).orderBy(F.desc("f1"), "threshold").first()
-    model.setThreshold(best.threshold).write().overwrite().save(model_path)
-    return LogisticRegressionModel.load(model_path)
+    return lake.save_model("fraud_scorer", model.setThreshold(best.threshold))
 
 
 def score_payments(payments: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -71,7 +71,7 @@ def prediction_quality(scored: DataFrame) -> DataFrame:
     return _quality(scored.selectExpr("predicted_fraud", "double(is_fraud) AS label", "1L AS payments"))
 
 
-def select_model(payments: DataFrame, model_path: str, folds: int = 3) -> DataFrame:
+def select_model(payments: DataFrame, lake: Lake, folds: int = 3) -> DataFrame:
     """Rank every model family, fraud weight and threshold by its F1 on days later than its training days.
 
     The days are cut into ``folds + 1`` consecutive periods. Each period after the first is predicted
@@ -103,7 +103,7 @@ def select_model(payments: DataFrame, model_path: str, folds: int = 3) -> DataFr
     ranking = checkpoint(candidates.withColumns({"place": place, "is_selected": place == 1}))
     if best := ranking.where("is_selected").first():
         model = fit(cells, best.family, best.fraud_weight).setThresholds([1 - best.threshold, best.threshold])
-        PipelineModel([model]).write().overwrite().save(model_path)
+        lake.save_model("selected", PipelineModel([model]))
     return ranking
 
 

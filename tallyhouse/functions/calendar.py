@@ -35,6 +35,11 @@ def sim_month() -> Column:
     return F.expr(f"int(floor((sim_day - 1) / {DAYS_PER_MONTH}) + 1)")
 
 
+def up_to_day(day: int) -> Column:
+    """Whether a payment falls on or before a day from 1 on. As a test on ``step``, it reaches the Parquet scan."""
+    return F.col("step") <= day * HOURS_PER_DAY
+
+
 def month_index(date: Column | str) -> Column:
     """Count calendar months, so that consecutive months differ by one."""
     return F.year(date) * 12 + F.month(date)

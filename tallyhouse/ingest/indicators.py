@@ -27,7 +27,5 @@ def stage_indicators(
         if strict:
             raise IngestionError(problem)
         logger.warning(problem)
-    path = f"{lake.root}/macro_observations"
-    series_files.write_series(observations.where(series_id.isin(*series)), path)
-    staged = series_files.read_series(lake.spark, path)
+    staged = series_files.write_series(observations.where(series_id.isin(*series)), lake)
     return Ingested(staged, len(missing), rows_read, staged.count())

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.detection import classifiers, unsupervised
-from tallyhouse.functions.calendar import LAST_BUSY_DAY
+from tallyhouse.functions.calendar import LAST_BUSY_DAY, up_to_day
 from tallyhouse.plans._folders import output_lake, valid_payments
 
 
@@ -16,11 +15,12 @@ def fraud_classifier_scores(
     """Train and save a fraud model on the busy first days, score all later payments, and report how it did."""
     lake = output_lake(spark, data_dir, out_dir)
     payments = valid_payments(spark, data_dir)
-    is_training = F.col("sim_day") <= last_training_day
-    model = classifiers.train_scorer(payments.where(is_training), f"{lake.root}/models/fraud_scorer")
-    scored = classifiers.score_payments(payments.where(~is_training), model)
+    is_training = up_to_day(last_training_day)
+    model = classifiers.train_scorer(payments.where(is_training), lake)
+    later = classifiers.score_payments(payments.where(~is_training), model)
+    scored = lake.replace("fraud_scores", later.select("payment_id", "score", "predicted_fraud", "is_fraud"))
     lake.write_report("fraud_scorer_quality", classifiers.prediction_quality(scored), ["f1"])
-    return scored.select("payment_id", "score", "predicted_fraud")
+    return scored.drop("is_fraud")
 
 
 def fraud_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def fraud_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:
     """Compare model families, class weights and thresholds on later days, and save the one with the best F1."""
     lake = output_lake(spark, data_dir, out_dir)
-    ranking = classifiers.select_model(valid_payments(spark, data_dir), f"{lake.root}/models/selected", folds)
+    ranking = classifiers.select_model(valid_payments(spark, data_dir), lake, folds)
     return lake.write_report("model_selection", ranking, ["place"])
 
 

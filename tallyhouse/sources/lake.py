@@ -1,4 +1,4 @@
-"""The folder that a job writes to: Parquet tables, CSV reports and small progress notes."""
+"""The folder that a job writes to: Parquet tables, CSV reports, models and small progress notes."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +16,9 @@ from tallyhouse.operators.materialize import materialize
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources import files
 
+# Holds progress notes and stream checkpoints, and marks its parent as an output folder.
+OWN_FOLDER = "_tallyhouse"
+
 # RFC 4180 quoting, with spaces kept as they are.
 CSV_OPTIONS = {
     "header": "true",
@@ -41,8 +45,19 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> Lake:
-        """Open ``out_dir``, or a new folder in the cluster's shared folder if there is none."""
-        return cls(spark, out_dir or fresh_dir(spark, "output"))
+        """Open ``out_dir`` for writing, or a new folder in the cluster's shared folder if there is none.
+
+        Jobs replace their own earlier output. So that they never replace anything else, ``out_dir``
+        must be new, empty, or marked by an earlier job.
+        """
+        if not out_dir:
+            return cls(spark, fresh_dir(spark, "output"))
+        lake = cls(spark, out_dir)
+        if not files.exists(spark, f"{out_dir}/{OWN_FOLDER}"):
+            if files.glob(spark, f"{out_dir}/*"):
+                raise ValueError(f"{out_dir} holds files that no job wrote; choose a new or empty folder")
+            lake.write_note("output", {})
+        return lake
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
@@ -101,6 +116,16 @@ class Lake:
         ordered.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(self.report_path(report))
         return frame.select(*columns)
 
+    def save_model(self, name: str, model: MLWritable) -> MLWritable:
+        """Store a fitted model and return it as loaded again."""
+        path = f"{self.root}/models/{name}"
+        model.write().overwrite().save(path)
+        return type(model).load(path)
+
+    def stream_checkpoint(self, query: str) -> str:
+        """Where a streaming query keeps its offsets and state."""
+        return f"{self.root}/{OWN_FOLDER}/{query}"
+
     def read_note(self, note: str) -> dict:
         """Read a progress note. One that is missing, or was cut off while being written, is empty."""
         try:
@@ -113,7 +138,7 @@ class Lake:
         files.write_text(self.spark, self._note_path(note), json.dumps(content))
 
     def _note_path(self, note: str) -> str:
-        return f"{self.root}/_progress/{note}.json"
+        return f"{self.root}/{OWN_FOLDER}/{note}.json"
 
     def _batch_path(self, table: str, number: int) -> str:
         return f"{self.path(table)}/batch={number}"

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.lake import CSV_OPTIONS
+from tallyhouse.sources.lake import CSV_OPTIONS, Lake
 
 # A series is named by its folder, series_id=UNRATE/part-0.csv, or else by its file, UNRATE.csv.
 _FOLDER_NAME = r"/series_id=([^/]+)/[^/]+$"
 _FILE_NAME = r"([^/]+)\.csv$"
 
 
-def write_series(observations: DataFrame, path: str) -> None:
-    """Replace the stored series with ``observations``. A series has one row per date, so fits one file."""
+def write_series(observations: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the stored series and return them as written. A series has one row per date, so fits one file."""
+    path = f"{lake.root}/macro_observations"
     (
         observations.select("series_id", "obs_date", "obs_value")
         .repartition("series_id")
@@ -21,6 +22,7 @@ def write_series(observations: DataFrame, path: str) -> None:
         .partitionBy("series_id")
         .csv(path)
     )
+    return read_series(lake.spark, path)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ def run(writer: DataStreamWriter, lake: Lake, name: str, every: str | None = Non
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_settings(lake.spark):
-        query = writer.option("checkpointLocation", f"{lake.root}/_progress/{name}").start()
+        query = writer.option("checkpointLocation", lake.stream_checkpoint(name)).start()
     try:
         query.awaitTermination()
     finally:

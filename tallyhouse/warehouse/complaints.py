@@ -60,28 +60,29 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per complaint in its newest version, with the ``outcome`` relative to the first stored table.
 
     The newest version has the latest ``updated_at``, then the largest ``update_id``. Both stay in the
-    table, so updates may be applied repeatedly and in any order.
+    table, so updates may be applied repeatedly and in any order. ``current`` has one row per complaint,
+    and unless the updates are large, the rows that they leave alone are not shuffled.
     """
     values = [name for name in COMPLAINTS.names if name != "complaint_id"]
-    stored = current.withColumn("was_stored", F.col("outcome") != "inserted").drop("outcome")
-    return (
-        stored.unionByName(updates.withColumn("was_stored", F.lit(False)))
+    updated_ids = materialize(updates.select("complaint_id").distinct())
+    touched, untouched = (
+        lookup(current, updated_ids, ["complaint_id"], how, hot=()) for how in ("left_semi", "left_anti")
+    )
+    merged = (
+        touched.unionByName(updates.withColumn("outcome", F.lit("inserted")))
         .groupBy("complaint_id")
-        .agg(F.max(F.struct(*VERSION_ORDER, *values)).alias("newest"), F.bool_or("was_stored").alias("was_stored"))
-        .selectExpr(
-            "complaint_id",
-            *(f"newest.{name}" for name in (*values, *VERSION_ORDER)),
-            """CASE WHEN NOT was_stored THEN 'inserted'
-                    WHEN newest.update_id IS NULL THEN 'kept'
-                    ELSE 'replaced' END AS outcome""",
+        .agg(
+            F.max(F.struct(*VERSION_ORDER, *values)).alias("newest"),
+            F.expr("if(every(outcome = 'inserted'), 'inserted', 'replaced') AS outcome"),
         )
     )
+    return untouched.unionByName(merged.select("complaint_id", "newest.*", "outcome"))
 
 
 def upsert(complaints: DataFrame, updates: DataFrame, lake: Lake) -> DataFrame:
     """Write the next version of the table ``merged_complaints``, which starts as a copy of ``complaints``."""
     table = "merged_complaints"
-    first = as_first_versions(complaints).withColumn("outcome", F.lit("kept"))
+    first = as_first_versions(complaints.distinct()).withColumn("outcome", F.lit("kept"))
     if not lake.batches(table):
         lake.write_batch(table, first)
     return lake.write_batch(table, merge_updates(lake.read_latest_batch(table, first.schema), updates))

@@ -63,6 +63,13 @@ class Warehouse:
         """Offer the warehouse's views to this session's SQL."""
         views.publish_all(self.payments(), self.tables.get(COMPLAINTS))
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the warehouse's tables and views."""
+        self.publish_views()
+        for name, rows in self.tables.items():
+            rows.createOrReplaceTempView(name)
+        return self.tables[FACTS].sparkSession.sql(statement)
+
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every stored table."""
         counts = (

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.errors import IngestionError
 from tallyhouse.ingest import complaints, deliveries, payments
 from tallyhouse.plans import ingest, warehouse
-from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.lake import OWN_FOLDER, Lake
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -55,7 +55,7 @@ def test_the_audit_carries_on_after_any_failure(spark, delivered, caplog):
 def test_the_audit_can_stop_at_the_first_failure(spark, delivered, tmp_path):
     with pytest.raises(IngestionError, match="b.csv"):
         ingest.ingest_all_sources(spark, delivered, str(tmp_path / "out"), stop_on_failure=True)
-    assert not (tmp_path / "out").exists()
+    assert [path.name for path in (tmp_path / "out").iterdir()] == [OWN_FOLDER]
 
 
 def test_complaints_are_rejected_with_a_reason(spark, tmp_path, caplog):
@@ -95,3 +95,8 @@ def test_series_are_read_from_plain_files_and_replace_earlier_ones(spark, odd_di
 def test_a_job_refuses_to_write_into_its_input(spark, delivered):
     with pytest.raises(ValueError, match="must differ"):
         ingest.ingest_transactions(spark, delivered, f"file:{delivered}/")
+
+
+def test_a_job_refuses_to_replace_files_that_no_job_wrote(spark, odd_dir, delivered):
+    with pytest.raises(ValueError, match="no job wrote"):
+        ingest.ingest_transactions(spark, odd_dir, delivered)

@@ -1,9 +1,10 @@
 import pytest
 
+from tallyhouse import cli
 from tallyhouse.errors import DataQualityError, RowCountMismatch, WarehouseError
 from tallyhouse.plans import detection, fraud, quality, warehouse
 from tallyhouse.schemas import PAYMENTS
-from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.lake import OWN_FOLDER, Lake
 from tallyhouse.warehouse import load
 from tallyhouse.warehouse.transform import transform
 from tests import made_up
@@ -50,6 +51,12 @@ def test_the_views_answer_sql(loaded, odd_dir):
         assert_matches_sql(loaded.spark.sql(f"SELECT * FROM {view}"), odd_dir, sql)
 
 
+def test_the_command_line_runs_sql_over_tables_and_views(loaded, capsys):
+    statement = "SELECT sum(total_count) = (SELECT count(*) FROM fact_transactions) AS agree FROM v_fraud_by_type"
+    assert cli.main(["sql", loaded.root, "--statement", statement]) == 0
+    assert "true" in capsys.readouterr().out
+
+
 def test_jobs_read_a_warehouse_as_they_read_staged_tables(spark, loaded, odd_dir):
     assert_matches_sql(fraud.fraud_summary_report(spark, loaded.root), odd_dir, fraud.FRAUD_SUMMARY_REPORT_SQL)
     assert_matches_sql(detection.account_flow_profile(spark, loaded.root), odd_dir, detection.ACCOUNT_FLOW_PROFILE_SQL)
@@ -96,7 +103,7 @@ def test_enforced_checks_fail_on_a_damaged_warehouse(spark, odd_dir, tmp_path):
         quality.dq_row_reconciliation(spark, odd_dir, enforce=True)
     with pytest.raises(DataQualityError, match="wh_steps.step unique: 1"):
         quality.dq_table_constraints(spark, odd_dir, str(tmp_path), enforce=True)
-    assert not list(tmp_path.iterdir())
+    assert [path.name for path in tmp_path.iterdir()] == [OWN_FOLDER]
 
 
 def test_clean_and_quarantined_facts_add_up(spark, odd_dir, tmp_path):

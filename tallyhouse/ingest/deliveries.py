@@ -43,20 +43,20 @@ def check_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
     A file is accepted if its header holds every required name exactly. One without a header lacks all.
     """
     names, wanted = F.col("names"), F.lit(list(required))
-    headers = records.where("record_no = 1").select(
-        "file_name", F.transform(split_fields(F.col("record_text")), unquote).alias("names")
-    )
+    header = F.expr("if(record_no = 1, record_text, NULL) AS header")
     first_missing = F.get(F.array_except(wanted, names), 0)
     extras = F.array_except(names, wanted)
 
     def positions(of: Column) -> Column:
         return F.transform(of, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
+    # As a grouping key first, the header is found by hashing; taking its max() at once would sort all records.
     return (
-        records.groupBy("file_name")
+        records.groupBy("file_name", header)
         .agg(F.count_if(_is_data()).alias("data_records"))
-        .join(headers, "file_name", "left")
-        .withColumn("names", F.coalesce(names, F.array()))
+        .groupBy("file_name")
+        .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
+        .withColumn("names", F.coalesce(F.transform(split_fields(F.col("header")), unquote), F.array()))
         .select(
             "file_name",
             first_missing.isNull().alias("accepted"),

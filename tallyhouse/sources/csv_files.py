@@ -8,7 +8,12 @@ are put together in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,6 +24,8 @@ from tallyhouse.operators.materialize import checkpoint, materialize
 MAX_RECORD_BYTES = 16 * 1024 * 1024
 
 _BLOCK = ["file_name", "block"]
+_PIECES = """file_name string, block long, position long, text string,
+    ended_in_block long, ends_record boolean, is_whole boolean"""
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -36,57 +43,85 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def lines_to_records(lines: DataFrame) -> DataFrame:
     """Number the records of whole files, given their lines straight from :func:`read_lines`.
 
-    Files without line breaks in their fields are not shuffled at all. A file whose quotes do not
-    pair up is read a record per line, so that only its damaged records are rejected later.
+    Only records that straddle two blocks or batches are shuffled. A file whose quotes do not pair up
+    is read a record per line, so that only its damaged records are rejected later.
     """
     flips = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
+    # Blocks depend on how many executors there are when a scan is planned, so there is only one scan.
     scanned = materialize(
-        lines.withColumns({"position": F.monotonically_increasing_id(), "flips": flips}), flipping=F.sum("flips")
-    )
-    multi_line = bool(scanned.metrics["flipping"])
-    lines = _with_parity(scanned.frame) if multi_line else scanned.frame.selectExpr("*", "0 AS odd", "0 AS odd_before")
-    numbered = lookup(lines, materialize(_block_starts(lines)), _BLOCK).selectExpr(
-        "file_name",
-        """records_before + 1 + CASE WHEN damaged THEN position - first_position
-                                     WHEN starts_quoted = 1 THEN odd_before
-                                     ELSE position - first_position - odd_before END AS record_no""",
-        "damaged OR (flips = 0 AND odd = starts_quoted) AS is_whole",
-        "struct(block, position, line) AS piece",
+        lines.withColumns({"position": F.monotonically_increasing_id(), "flips": flips}), flips=F.sum("flips")
     )
-    records = numbered.where("is_whole").selectExpr("file_name", "record_no", "piece.line AS record_text")
-    if multi_line:
-        text = F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n").alias("record_text")
-        records = records.unionByName(numbered.where("NOT is_whole").groupBy("file_name", "record_no").agg(text))
+    if not scanned.metrics["flips"]:
+        numbered = _with_block_offsets(scanned.frame.withColumn("ends_record", F.lit(True)))
+        record_no = "records_before + position - first_position + 1 AS record_no"
+        records = numbered.selectExpr("file_name", record_no, "line AS record_text")
+    else:
+        pieces = checkpoint(_join_within_blocks(scanned.frame))
+        numbered = _with_block_offsets(pieces).withColumn("record_no", F.expr("records_before + ended_in_block + 1"))
+        glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"], "\n")
+        straddling = numbered.where("NOT is_whole").groupBy("file_name", "record_no").agg(glued.alias("record_text"))
+        records = numbered.where("is_whole").selectExpr("file_name", "record_no", "text AS record_text")
+        records = records.unionByName(checkpoint(straddling))
     return records.withColumn("record_text", F.rtrim("record_text", F.lit("\r")))
 
 
-def _with_parity(lines: DataFrame) -> DataFrame:
-    """Mark the lines that end after an odd number of their block's quotes, and count the earlier ones."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return checkpoint(
-        lines.withColumn("odd", F.sum("flips").over(so_far) % 2).withColumn(
-            "odd_before", F.sum("odd").over(so_far) - F.col("odd")
-        )
+def _with_block_offsets(pieces: DataFrame) -> DataFrame:
+    """Add each block's ``first_position``, and how many records of its file end before it."""
+    blocks = pieces.groupBy(*_BLOCK).agg(
+        F.min("position").alias("first_position"), F.count_if("ends_record").alias("ends")
     )
+    return lookup(pieces, materialize(blocks.withColumn("records_before", _in_earlier_blocks("ends"))), _BLOCK)
+
+
+def _in_earlier_blocks(count: str) -> Column:
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside quotes, and how many records end before it."""
+    """For each block: its first position, whether its file's quotes are sound, and whether it starts inside them."""
     in_file = Window.partitionBy("file_name")
-    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    endless = (F.col("ends") == 0) & (F.col("bytes") > MAX_RECORD_BYTES)
+    all_quoted = F.col("starts_quoted") & (F.col("flips") == 0) & (F.col("bytes") > MAX_RECORD_BYTES)
     return (
         lines.groupBy(*_BLOCK)
         .agg(
             F.min("position").alias("first_position"),
-            F.count("*").alias("lines"),
-            F.sum("odd").alias("odd_lines"),
             F.sum("flips").alias("flips"),
             F.sum(F.octet_length("line")).alias("bytes"),
         )
-        .withColumn("starts_quoted", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
-        .withColumn("ends", F.expr("if(starts_quoted = 1, odd_lines, lines - odd_lines)"))
-        .withColumn("damaged", (F.sum("flips").over(in_file) % 2 == 1) | F.bool_or(endless).over(in_file))
-        .withColumn("records_before", F.coalesce(F.sum(F.expr("if(damaged, lines, ends)")).over(earlier), F.lit(0)))
-        .select(*_BLOCK, "first_position", "starts_quoted", "damaged", "records_before")
+        .withColumn("starts_quoted", _in_earlier_blocks("flips") % 2 == 1)
+        .withColumn("is_sound", (F.sum("flips").over(in_file) % 2 == 0) & ~F.bool_or(all_quoted).over(in_file))
+        .selectExpr("first_position", "is_sound", "starts_quoted AND is_sound AS starts_quoted")
     )
+
+
+def _join_within_blocks(lines: DataFrame) -> DataFrame:
+    """Join the consecutive lines of each record, as far as they lie in one block and one Arrow batch."""
+    # Ten bytes per input split, of which Spark's own file listing already holds far more.
+    starts = _block_starts(lines).toArrow().sort_by("first_position")
+    first_positions, is_sound, starts_quoted = (column.to_numpy() for column in starts.columns)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_block = None
+        for batch in batches:
+            blocks = np.searchsorted(first_positions, batch["position"], side="right") - 1
+            for block, offset, length in zip(*np.unique(blocks, return_index=True, return_counts=True), strict=True):
+                if block != current_block:
+                    current_block, quoted, ended = block, starts_quoted[block], 0
+                part = batch.slice(offset, length)
+                # Whether the text is inside quotes before each line, and after the last.
+                inside = np.cumsum(np.r_[quoted, part["flips"].to_numpy() * is_sound[block]]) % 2 == 1
+                cuts = np.unique(np.r_[0, np.flatnonzero(~inside), length]).astype(np.int32)
+                begins_record, ends_record = ~inside[cuts[:-1]], ~inside[cuts[1:]]
+                yield pa.record_batch(
+                    {
+                        **{name: part[name].take(cuts[:-1]) for name in ("file_name", "block", "position")},
+                        "text": pc.binary_join(pa.ListArray.from_arrays(cuts, part["line"].cast(pa.string())), "\n"),
+                        "ended_in_block": ended + np.arange(len(ends_record)),
+                        "ends_record": ends_record,
+                        "is_whole": begins_record & ends_record,
+                    }
+                )
+                quoted, ended = inside[-1], ended + ends_record.sum()
+
+    return lines.mapInArrow(join, _PIECES)

@@ -10,7 +10,12 @@ from tests.made_up import csv_line, records
 
 @pytest.fixture
 def small_blocks(spark):
-    return new_session(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    return new_session(spark, settings)
 
 
 def read(spark, folder):

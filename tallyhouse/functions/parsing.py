@@ -13,8 +13,9 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongT
 # Field contents that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "None")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a quoted field is.
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Captures what is inside a field's quotes, or else all up to the comma. The atomic and possessive
+# groups keep matching linear and off the stack, however long a quoted field is.
+_FIELD_AND_COMMA = r'"?+((?<=")(?>[^"]*)(?:""[^"]*)*+(?=")|(?>[^,]*))"?,'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _SPELLING = {
     IntegerType(): _INTEGER,
@@ -25,7 +26,7 @@ _SPELLING = {
 
 
 def split_fields(record: Column) -> Column:
-    """Split a CSV record of any width into an array of fields, each still in its quotes.
+    """Split a CSV record of any width into an array of unquoted fields, their inner quotes still doubled.
 
     ``from_csv`` would need one column order for all rows, but every delivered file brings its own.
     """
@@ -33,23 +34,25 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """Remove a field's surrounding quotes and undo the doubling of inner ones."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """Undo the doubling of a field's inner quotes."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def is_missing(field: Column) -> Column:
+    """Whether a field stands for a missing value."""
+    return field.isin(*NULL_TOKENS)
 
 
 def field_text(field: Column) -> Column:
-    """A field's text as written, or null if it stands for a missing value."""
-    spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    """A field's text as written, or null if it is missing."""
+    return F.when(~is_missing(field), unescape(field))
 
 
 def convert(text: Column, data_type: DataType) -> Column:
-    """Convert text to a string, integer, finite double or yyyy-MM-dd date; null if it is not one."""
+    """Convert a field to a string, integer, finite double or yyyy-MM-dd date; null if it is missing or not one."""
     if data_type == StringType():
-        return text
+        return field_text(text)
     value = text.try_cast(data_type)
     if data_type == DoubleType():
         # Modulo infinity, a finite number stays and an overflow such as 1e999 turns NaN, with one parse.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.ingest import deliveries
 from tallyhouse.schemas import COMPLAINTS, KEPT_PRODUCTS
@@ -22,6 +22,8 @@ REQUIRED_HEADER = (
     "Company response to consumer",
 )
 
+STAGED_VALUES = StructType([StructField(name, StringType()) for name in REQUIRED_HEADER])
+
 
 def stage_complaints(
     records: DataFrame, lake: Lake, strict: bool = False, products: Sequence[str] = KEPT_PRODUCTS
@@ -31,14 +33,14 @@ def stage_complaints(
     Also replaces their quarantine and their file report. ``strict`` fails on a refused file.
     """
     checked_files = deliveries.inspect_files(records, REQUIRED_HEADER, strict)
-    parsed = deliveries.bind_fields(records, checked_files, REQUIRED_HEADER).drop("extra_fields")
+    parsed = deliveries.parse_records(records, checked_files, STAGED_VALUES).drop("extra_fields")
     wanted = parsed.where(F.col("Product").isin(*products) | F.isnotnull("reject_reason"))
     return deliveries.write_ingest(lake, "complaints", checked_files, wanted)
 
 
 def read_staged_complaints(lake: Lake) -> DataFrame:
     """The complaints that the last :func:`stage_complaints` left in ``lake``."""
-    return deliveries.read_staged(lake, "complaints", (StructField(name, StringType()) for name in REQUIRED_HEADER))
+    return deliveries.read_staged(lake, "complaints", STAGED_VALUES)
 
 
 def with_warehouse_names(staged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ the headers are joined to them, so a file of any size is parsed by as many tasks
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import IngestionError
-from tallyhouse.functions.parsing import field_text, split_fields, unquote
+from tallyhouse.functions.parsing import convert, field_text, is_missing, split_fields, unescape
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize
 from tallyhouse.schemas import CSV_RECORDS
@@ -38,7 +38,7 @@ class Ingested:
 
 
 def check_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row per file: the ``FILE_REPORT_COLUMNS``, and the ``layout`` that :func:`bind_fields` needs.
+    """One row per file: the ``FILE_REPORT_COLUMNS``, and the ``layout`` that :func:`parse_records` needs.
 
     A file is accepted if its header holds every required name exactly. One without a header lacks all.
     """
@@ -56,7 +56,7 @@ def check_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
         .agg(F.count_if(_is_data()).alias("data_records"))
         .groupBy("file_name")
         .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
-        .withColumn("names", F.coalesce(F.transform(split_fields(F.col("header")), unquote), F.array()))
+        .withColumn("names", F.coalesce(F.transform(split_fields(F.col("header")), unescape), F.array()))
         .select(
             "file_name",
             first_missing.isNull().alias("accepted"),
@@ -88,29 +88,37 @@ def inspect_files(records: DataFrame, required: Sequence[str], strict: bool = Fa
     return checked
 
 
-def bind_fields(records: DataFrame, checked_files: Measured, columns: Sequence[str]) -> DataFrame:
-    """Give each non-empty data record its required fields as the text ``columns``, in the required order.
+def parse_records(records: DataFrame, checked_files: Measured, schema: StructType) -> DataFrame:
+    """Read each non-empty data record into ``schema``, whose columns are the required fields in order.
 
-    Other fields go into the map ``extra_fields``. ``reject_reason`` is ``refused_file``,
-    ``field_count`` if the record is not as wide as its header, and otherwise null.
+    Other fields go into the map ``extra_fields``. ``reject_reason`` is ``refused_file``, ``field_count``
+    if the record is not as wide as its header, ``unreadable_number``, or else null.
     """
-    fields, extras = F.col("fields"), F.col("layout.extras")
-    reject_reason = F.expr(
-        "CASE WHEN NOT accepted THEN 'refused_file' WHEN size(fields) <> layout.width THEN 'field_count' END"
-    )
-    extra_fields = F.transform_values(extras, lambda _, position: field_text(F.get(fields, position)))
-    # Filters are not pushed through a generator. Through a projection, each would split the record again.
-    split_once = F.explode(F.array(split_fields(F.col("record_text"))))
-    return (
+    misshapen = "CASE WHEN NOT accepted THEN 'refused_file' WHEN size(fields) <> layout.width THEN 'field_count' END"
+    picks = ", ".join(f"get(fields, layout.positions[{index}]) AS field_{index}" for index in range(len(schema)))
+    # A generator computes its columns once. Projections would be merged with the steps and filters after
+    # them, which would then split the record anew for each use and outgrow what the JVM compiles.
+    bound = (
         lookup(records.where(_is_data()), checked_files, ["file_name"])
-        .withColumn("fields", split_once)
-        .select(
+        .withColumn("fields", split_fields(F.col("record_text")))
+        .selectExpr(
             *records.columns,
-            reject_reason.alias("reject_reason"),
-            *(F.expr(f"get(fields, layout.positions[{i}]) AS `{column}`") for i, column in enumerate(columns)),
-            F.when(F.size(extras) > 0, extra_fields).alias("extra_fields"),
+            "if(extra_columns > 0, struct(fields, layout.extras AS positions), NULL) AS extras",
+            f"inline(array(struct({misshapen} AS reject_reason, {picks})))",
         )
-        .withColumns({column: field_text(F.col(f"`{column}`")) for column in columns})
+    )
+    fields = {column: F.col(f"field_{index}") for index, column in enumerate(schema)}
+    extra_fields = F.transform_values("extras.positions", lambda _, index: field_text(F.get("extras.fields", index)))
+    unreadable = (
+        F.when(F.isnull(column.name) & ~is_missing(field), "unreadable_number")
+        for column, field in fields.items()
+        if column.dataType != StringType()
+    )
+    return (
+        bound.withColumns({column.name: convert(field, column.dataType) for column, field in fields.items()})
+        .withColumn("extra_fields", extra_fields)
+        .withColumn("reject_reason", F.coalesce("reject_reason", *unreadable))
+        .select(*records.columns, "reject_reason", *schema.names, "extra_fields")
     )
 
 
@@ -150,7 +158,7 @@ def write_ingest(lake: Lake, source: str, checked_files: Measured, parsed: DataF
     return result
 
 
-def read_staged(lake: Lake, source: str, values: Iterable[StructField]) -> DataFrame:
+def read_staged(lake: Lake, source: str, values: StructType) -> DataFrame:
     """Read the place and the ``values`` of the rows that :func:`write_ingest` staged."""
     schema = StructType([*CSV_RECORDS, *values, StructField("outcome", StringType())])
     return staged_rows(lake.read(f"ingested_{source}", schema))

@@ -1,15 +1,8 @@
 """Staging delivered payment files."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tallyhouse.functions.parsing import convert
 from tallyhouse.ingest import deliveries
-from tallyhouse.operators.materialize import Measured
 from tallyhouse.schemas import PAYMENT_VALUES
 from tallyhouse.sources.lake import Lake
 
@@ -29,23 +22,11 @@ REQUIRED_HEADER = (
 )
 
 
-def parse_payments(records: DataFrame, checked_files: Measured) -> DataFrame:
-    """Rename and type every data record. A number that cannot be read rejects it as ``unreadable_number``."""
-    numbers = {column.name: column.dataType for column in PAYMENT_VALUES if column.dataType != StringType()}
-    unreadable = reduce(or_, (F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in numbers))
-    text = deliveries.bind_fields(records, checked_files, PAYMENT_VALUES.names)
-    return (
-        text.withColumnsRenamed({name: f"{name}_text" for name in numbers})
-        .withColumns({name: convert(F.col(f"{name}_text"), data_type) for name, data_type in numbers.items()})
-        .withColumn("reject_reason", F.coalesce("reject_reason", F.when(unreadable, "unreadable_number")))
-        .select(*text.columns)
-    )
-
-
 def stage_payments(records: DataFrame, lake: Lake, strict: bool = False) -> deliveries.Ingested:
     """Replace the staged payments, their quarantine and their file report. ``strict`` fails on a refused file."""
     checked_files = deliveries.inspect_files(records, REQUIRED_HEADER, strict)
-    return deliveries.write_ingest(lake, "payments", checked_files, parse_payments(records, checked_files))
+    parsed = deliveries.parse_records(records, checked_files, PAYMENT_VALUES)
+    return deliveries.write_ingest(lake, "payments", checked_files, parsed)
 
 
 def read_staged_payments(lake: Lake) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.ingest import deliveries
-from tallyhouse.ingest.payments import REQUIRED_HEADER, parse_payments
+from tallyhouse.ingest.payments import REQUIRED_HEADER
+from tallyhouse.schemas import PAYMENT_VALUES
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner
@@ -25,7 +26,7 @@ def stage_payment_files(landed: DataFrame, lake: Lake, every: str | None = None)
     def stage(batch: DataFrame, number: int) -> None:
         records = batch if "record_no" in batch.columns else csv_files.lines_to_records(batch)
         checked_files = deliveries.inspect_files(records, REQUIRED_HEADER)
-        parsed = deliveries.with_outcome(parse_payments(records, checked_files))
+        parsed = deliveries.with_outcome(deliveries.parse_records(records, checked_files, PAYMENT_VALUES))
         staged = deliveries.staged_rows(lake.write_batch("ingested_payments", parsed, number, partition_by="outcome"))
         lake.write_batch("payment_file_audit", _audit(checked_files.frame, staged), number)
 

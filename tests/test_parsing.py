@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
-from tallyhouse.functions.parsing import convert, field_text, split_fields, unquote
+from tallyhouse.functions.parsing import convert, field_text, split_fields, unescape
 from tests.made_up import csv_line, frame
 
 
@@ -15,7 +15,7 @@ def apply(spark, expression, texts):
 
 
 def fields(record):
-    return F.transform(split_fields(record), unquote)
+    return F.transform(split_fields(record), unescape)
 
 
 def test_fields_survive_a_trip_through_the_csv_module(spark):
@@ -34,7 +34,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_null_tokens_must_match_exactly(spark):
     texts = ["", '""', "N/A", '"None"', "none", " N/A", '" "']
-    assert apply(spark, field_text, texts) == [None, None, None, None, "none", " N/A", " "]
+    found = apply(spark, lambda record: field_text(split_fields(record)[0]), texts)
+    assert found == [None, None, None, None, "none", " N/A", " "]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from tallyhouse.analysis.macro import indicators_by_date
 from tallyhouse.functions import stats
 from tallyhouse.functions.calendar import month_index
 from tallyhouse.functions.reshape import each_integer
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize
 from tallyhouse.schemas import INDICATOR_SERIES
 from tallyhouse.session import run_together
@@ -106,10 +106,7 @@ def resolution_shares(complaints: DataFrame) -> DataFrame:
         return materialize(counts.groupBy(*groupings[name]).agg(F.sum("complaint_count").alias(name)))
 
     totals = run_together(complaints.sparkSession, *(partial(total, name) for name in groupings))
-    shares = counts
-    for keys, table in zip(groupings.values(), totals, strict=True):
-        shares = lookup(shares, table, keys, null_safe=True)
-    return shares.select(
+    return lookup_each(counts, list(zip(totals, groupings.values(), strict=True)), null_safe=True).select(
         *counts.columns,
         stats.percent(F.col("complaint_count"), F.col("of_company")).alias("company_pct"),
         stats.percent(F.col("alike"), F.col("of_all")).alias("market_pct"),

@@ -35,8 +35,9 @@ def transfer_cash_out_pairs(payments: DataFrame, max_steps: int = HOURS_PER_DAY)
         .agg(F.min("payment_id").alias("cash_out_id"), F.min_by("is_fraud", "payment_id").alias("cash_out_fraud"))
         .withColumn("block", block(F.col("step")))
     )
+    keys = ["account", "amount", "block"]
     return (
-        salted_join(transfers, cash_outs, ["account", "amount", "block"])
+        salted_join(transfers, cash_outs, keys, hot_keys(transfers, keys))
         .where(F.col("step").between(sent_step, sent_step + max_steps))
         .groupBy("transfer_id", "account", "amount")
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import RowCountMismatch
 from tallyhouse.functions.reshape import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.materialize import Measured, materialize
 from tallyhouse.session import run_together
 
@@ -110,9 +110,8 @@ def with_broken_rules(tables: Tables, table: str, rules: Mapping[str, Rule], nam
         return materialize(rule.broken_keys(tables).select(F.col("key").alias(rule.column), F.lit(True).alias(flag)))
 
     found = run_together(rows.sparkSession, *(partial(offenders, *item) for item in key_rules.items()))
-    flagged = rows
-    for rule, keys in zip(key_rules.values(), found):
-        flagged = lookup(flagged, keys, [rule.column], "left", null_safe=True)
+    by_column = [(keys, [rule.column]) for keys, rule in zip(found, key_rules.values(), strict=True)]
+    flagged = lookup_each(rows, by_column, "left", null_safe=True)
     broken = (
         F.when(F.col(f"_breaks_{label}") if _is_key_rule(rule) else rule.broken(), label)
         for label, rule in rules.items()

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_keys, lookup, salted_join
+from tallyhouse.operators.joins import hot_keys, lookup, lookup_each, salted_join
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
 
 HOPS_BEFORE_SHORTCUTS = 8
@@ -43,9 +43,8 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 def _relabel(edges: DataFrame, labels: Measured) -> DataFrame:
     """The distinct undirected edges between the labels of both ends."""
-    edges = lookup(edges, labels.renamed(node="src", label="a"), ["src"])
-    edges = lookup(edges, labels.renamed(node="dst", label="b"), ["dst"])
-    return edges.where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
+    ends = [(labels.renamed(node="src", label="a"), ["src"]), (labels.renamed(node="dst", label="b"), ["dst"])]
+    return lookup_each(edges, ends).where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
 
 
 def _merge_targets(edges: DataFrame) -> Measured:
@@ -148,7 +147,7 @@ def _push(active: Measured, pushes: int) -> DataFrame:
     if active.is_small:
         follow_links = partial(F.broadcast(links).join, on="node")
     else:
-        follow_links = partial(salted_join, links, on=["node"], hot=hot_keys(active.frame, ["src"]))
+        follow_links = partial(salted_join, links, on=["node"], hot_left=hot_keys(active.frame, ["src"]))
     arriving = F.expr("sum(share * pending) AS pending")
     received = F.expr("sum(keep * received + share * pending) AS received")
     flows = active.frame.selectExpr("*", "0 AS keep", "0D AS received")

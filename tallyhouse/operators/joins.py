@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.reshape import each_integer
 from tallyhouse.operators.materialize import Measured
@@ -27,48 +28,73 @@ def lookup(
     """Join ``table`` to ``rows``: by broadcast if it is small, else by a shuffle that splits hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null matches null.
-    ``hot`` is as for :func:`salted_join`.
+    To save the search for the hot keys of ``rows``, pass as ``hot`` the result of an earlier
+    :func:`hot_keys` call, or ``()`` if its keys are unique.
     """
     if table.is_small:
         return _equi_join(rows, F.broadcast(table.frame), on, how, null_safe)
+    hot = hot_keys(rows, on) if hot is None else hot
+    hot_in_table = [] if table.has_unique_keys else hot_keys(table.frame, on)
     # Where each task can hold its share of the table, hashing it spares sorting the rows.
-    other = table.frame.hint("shuffle_hash") if table.fits_in(parallelism(rows.sparkSession)) else table.frame
-    return salted_join(rows, other, on, how, null_safe, hot)
+    hashable = not hot_in_table and table.fits_in(parallelism(rows.sparkSession))
+    other = table.frame.hint("shuffle_hash") if hashable else table.frame
+    return salted_join(rows, other, on, hot, hot_in_table if how == "inner" else (), how, null_safe)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Sequence[tuple[Measured, Sequence[str]]], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """:func:`lookup` several tables, each on its own columns, without one's hot-key search repeating earlier joins."""
+    joined = rows
+    for table, on in tables:
+        joined = lookup(joined, table, on, how, null_safe, hot=() if table.is_small else hot_keys(rows, on))
+    return joined
 
 
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     on: Sequence[str],
+    hot_left: Sequence[int],
+    hot_right: Sequence[int] = (),
     how: str = "inner",
     null_safe: bool = False,
-    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Shuffle join that spreads each hot key of ``rows`` over all tasks.
+    """Shuffle join that spreads the :func:`hot_keys` of either side over all tasks.
 
-    Rows of a hot key stay divided as their input partitions were, and the matching rows of ``other``
-    are copied to each part. All other keys join as usual. To save the search for hot keys, pass as
-    ``hot`` the result of an earlier :func:`hot_keys` call, or nothing, ``()``, if the keys of ``rows``
-    are unique. It affects the balance of the tasks, never the result.
+    The rows of a hot key stay divided as their input partitions were, and the other side's matching
+    rows are copied to each part. All other keys join as usual, so the choice of keys affects the
+    balance of the tasks and never the result. Only an inner join may have ``hot_right``.
     """
-    hot = hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return _equi_join(rows, other, on, how, null_safe)
-    salts = parallelism(rows.sparkSession)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).isin(*hot)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = other.withColumn("_salt", each_integer(0, F.when(is_hot, salts - 1).otherwise(0)))
-    return _equi_join(spread, copied, [*on, "_salt"], how, null_safe).drop("_salt")
+    if not hot_left and not hot_right:
+        return _equi_join(left, right, on, how, null_safe)
+    salts = parallelism(left.sparkSession)
+    key = _key_hash(left, on)
+
+    def salted(side: DataFrame, spread: Sequence[int], copied: Sequence[int]) -> DataFrame:
+        side = side.withColumn("_salt", F.when(key.isin(*spread), F.spark_partition_id() % salts).otherwise(0))
+        last_salt = F.when(key.isin(*copied), salts - 1).otherwise(F.col("_salt"))
+        return side.withColumn("_salt", each_integer(F.col("_salt"), last_salt)) if copied else side
+
+    hot_right = sorted(set(hot_right) - set(hot_left))
+    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return _equi_join(*sides, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold at least one in ``MAX_HOT_KEYS`` rows of a sample, so at most that many."""
-    counts = rows.select(F.xxhash64(*on).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    counts = rows.select(_key_hash(rows, on).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
     sampled = counts.agg(F.sum("count")).scalar()
     frequent = counts.where(F.col("count") >= F.greatest(sampled / MAX_HOT_KEYS, F.lit(MIN_SAMPLED_ROWS)))
     return [row.key for row in frequent.collect()]
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Hash integers as longs, so that equal keys of different widths hash alike."""
+    is_integer = {key: isinstance(rows.schema[key].dataType, IntegralType) for key in on}
+    return F.xxhash64(*(F.col(key).cast("long") if is_integer[key] else key for key in on))
+
+
 def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return left.join(right, list(on), how)

@@ -27,6 +27,8 @@ class Measured:
     rows: int
     size: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    # False for a table from outside, in which one join key may be very frequent.
+    has_unique_keys: bool = True
 
     @property
     def is_small(self) -> bool:
@@ -53,8 +55,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def measure(table: DataFrame, **metrics: Column) -> Measured:
-    """Find the size, and any aggregate ``metrics``, of a table that is already stored."""
-    return _measured(table, table.agg(*_aggregates(table, metrics)).first().asDict())
+    """Find the size, and any aggregate ``metrics``, of a table that is already stored and may repeat its keys."""
+    found = table.agg(*_aggregates(table, metrics)).first()
+    return replace(_measured(table, found.asDict()), has_unique_keys=False)
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Measured:

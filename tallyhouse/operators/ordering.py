@@ -35,7 +35,8 @@ def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataF
     """
     ranged = _with_ranges(rows, {order: "_range"})
     position = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    numbered = ranged.withColumn("_position", position).join(_row_offsets(ranged), "_range")
+    # Every range has an offset. As a left join, it drops out of any plan that does not use the number.
+    numbered = ranged.withColumn("_position", position).join(_row_offsets(ranged), "_range", "left")
     return numbered.select((F.col("_rows_before") + F.col("_position") + after).alias(name), *rows.columns)
 
 

@@ -20,7 +20,7 @@ from tallyhouse.operators.constraints import (
     require_same_count,
     with_broken_rules,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.schemas import STORED_FACTS
 from tallyhouse.session import run_together
@@ -146,10 +146,11 @@ def _star_join_counts(star: Star) -> DataFrame:
         *(partial(materialize, vars(star)[dimension].groupBy(column).count()) for dimension, column in targets),
     )
     matches = dict(zip(targets, counted, strict=True))
-    facts = star.facts.select(*FACT_KEYS)
-    for key, (dimension, column) in FACT_KEYS.items():
-        per_key = matches[dimension, column].renamed(**{column: key, "count": f"{key}_matches"})
-        facts = lookup(facts, per_key, [key], "left")
+    per_key = [
+        (matches[dimension, column].renamed(**{column: key, "count": f"{key}_matches"}), [key])
+        for key, (dimension, column) in FACT_KEYS.items()
+    ]
+    facts = lookup_each(star.facts, per_key, "left")
     product = " * ".join(f"{key}_matches" for key in FACT_KEYS)
     return facts.selectExpr("count(*) AS source_rows", f"coalesce(sum({product}), 0) AS output_rows")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.materialize import Measured, measure
 from tallyhouse.operators.ordering import number_sorted
 from tallyhouse.session import run_together
@@ -80,14 +80,12 @@ def account_dimension(payments: DataFrame) -> Measured:
 
 def with_dimension_keys(payments: DataFrame, types: Measured, accounts: Measured) -> DataFrame:
     """Replace type, sender and receiver by their ids, and name the balances after those roles."""
-    keyed = payments.withColumnsRenamed(BALANCE_NAMES)
-    for name, dimension in {
-        "type": types.renamed(id="transaction_type_id", type_name="type"),
-        "name_orig": accounts.renamed(id="sender_account_id", name="name_orig"),
-        "name_dest": accounts.renamed(id="receiver_account_id", name="name_dest"),
-    }.items():
-        keyed = lookup(keyed, dimension, [name]).drop(name)
-    return keyed
+    dimensions = [
+        (types.renamed(id="transaction_type_id", type_name="type"), ["type"]),
+        (accounts.renamed(id="sender_account_id", name="name_orig"), ["name_orig"]),
+        (accounts.renamed(id="receiver_account_id", name="name_dest"), ["name_dest"]),
+    ]
+    return lookup_each(payments, dimensions).drop("type", "name_orig", "name_dest").withColumnsRenamed(BALANCE_NAMES)
 
 
 def join_dimensions(star: Star) -> DataFrame:
@@ -96,15 +94,13 @@ def join_dimensions(star: Star) -> DataFrame:
         star.facts.sparkSession,
         *(partial(measure, dimension) for dimension in (star.steps.select("step"), star.types, star.accounts)),
     )
-    joined = star.facts
-    for key, dimension in {
-        "sender_account_id": accounts.renamed(id="sender_account_id", name="sender_name"),
-        "receiver_account_id": accounts.renamed(id="receiver_account_id", name="receiver_name"),
-        "transaction_type_id": types.renamed(id="transaction_type_id"),
-        "step": steps,
-    }.items():
-        joined = lookup(joined, dimension, [key])
-    return joined.withColumn("sim_day", calendar.sim_day())
+    dimensions = [
+        (accounts.renamed(id="sender_account_id", name="sender_name"), ["sender_account_id"]),
+        (accounts.renamed(id="receiver_account_id", name="receiver_name"), ["receiver_account_id"]),
+        (types.renamed(id="transaction_type_id"), ["transaction_type_id"]),
+        (steps, ["step"]),
+    ]
+    return lookup_each(star.facts, dimensions).withColumn("sim_day", calendar.sim_day())
 
 
 def facts_for_analysis(star: Star, with_names: bool = False) -> DataFrame:

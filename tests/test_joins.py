@@ -14,7 +14,8 @@ def skewed(spark):
 
 
 def table(spark):
-    return measure(spark.range(2000).selectExpr("nullif(id div 2, 0) AS key", "id AS value"))
+    """Two rows for each key, null too, and thousands for key 8, which is rare in the skewed rows."""
+    return measure(spark.range(9000).selectExpr("if(id < 2000, nullif(id div 2, 0), 8) AS key", "id AS value"))
 
 
 def digest(rows):
@@ -36,6 +37,12 @@ def test_hot_keys_are_spread_over_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < ROWS / 3
 
 
+def test_a_hot_key_of_the_table_is_spread_too(spark):
+    session = new_session(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    matches = lookup(skewed(session), table(session), ["key"]).where("key = 8")
+    assert matches.select(F.spark_partition_id()).distinct().count() > 3
+
+
 @pytest.mark.parametrize("compute", [measure, materialize, store])
 def test_long_text_counts_against_the_broadcast_limit(spark, compute):
     session = new_session(spark, {SMALL_TABLE_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.fraud import DRAIN_LEVELS
-from tallyhouse.functions.reshape import constant_rows, stack
+from tallyhouse.functions.reshape import stack
 from tallyhouse.operators.sketching import in_merge_groups, merged_quantiles
 
 # A KLL sketch of this size has a standard error of about 0.00014 in rank.
@@ -60,13 +60,13 @@ def heavy_receivers(staged: DataFrame, share: float = 0.001) -> DataFrame:
     tracks) of all payments, which is kept below a quarter of ``share``.
     """
     tracked = math.ceil(14 / share)
-    # One nameless row guarantees a sketch to combine, which Spark needs even when there are no payments.
-    nameless = constant_rows(staged.sparkSession, ["name_dest"], [(None,)])
+    # The constant key keeps tasks without rows from emitting an empty combination, on which Spark fails.
     return (
-        in_merge_groups(staged.select("name_dest").unionByName(nameless))
-        .agg(F.count("name_dest").alias("n"), F.expr(f"approx_top_k_accumulate(name_dest, {tracked}) AS sketch"))
+        in_merge_groups(staged.where("name_dest IS NOT NULL"))
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(name_dest, {tracked}) AS sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("total_count"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_count")
-        .where(F.isnotnull("item") & (F.col("count") >= F.col("total_count") * (0.75 * share)))
+        .where(F.col("count") >= F.col("total_count") * (0.75 * share))
         .selectExpr("item AS name_dest", "count AS estimated_count", "total_count")
     )

@@ -67,11 +67,12 @@ def sender_segments(payments: DataFrame, segments: int = 5) -> DataFrame:
         .agg(F.count("*").alias("senders"), *(F.avg(name).alias(name) for name in SENDER_FEATURES))
         .select(features, "senders")
     )
-    if cells.rows < 2:
+    if not cells.rows:
         return senders.withColumn("segment", F.lit(0))
-    attempts = (KMeans(k=segments, weightCol="senders", seed=seed, maxIter=100, tol=0.01) for seed in range(RESTARTS))
-    models = run_together(payments.sparkSession, *(partial(attempt.fit, cells.frame) for attempt in attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    # Only the row solver copes with fewer distinct cells than segments.
+    k_means = partial(KMeans, k=segments, weightCol="senders", maxIter=100, tol=0.01, solver="row")
+    attempts = (partial(k_means(seed=seed).fit, cells.frame) for seed in range(RESTARTS))
+    best = min(run_together(payments.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
     amounts = [centre[SENDER_FEATURES.index("mean_log_amount")] for centre in best.clusterCenters()]
     by_amount = sorted(range(len(amounts)), key=lambda cluster: amounts[cluster])
     segment = (F.array_position(F.lit(by_amount), F.col("prediction")) - 1).cast("int")

@@ -74,7 +74,7 @@ def running_sums(
     offsets = _with_offsets(ranged.groupBy(*cell).agg(*aggregates), names, by, descending).drop(*names)
     so_far = Window.partitionBy(*cell).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
     within_range = per_value.withColumns({name: F.sum(name).over(so_far) for name in names})
-    return within_range.join(offsets, cell).select(
+    return within_range.join(offsets, cell, "left").select(
         *by,
         order,
         *((F.col(f"{name}_before") + F.col(name)).alias(name) for name in names),

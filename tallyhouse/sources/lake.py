@@ -52,12 +52,11 @@ class Lake:
         """
         if not out_dir:
             return cls(spark, fresh_dir(spark, "output"))
-        lake = cls(spark, out_dir)
-        if not files.exists(spark, f"{out_dir}/{OWN_FOLDER}"):
-            if files.glob(spark, f"{out_dir}/*"):
-                raise ValueError(f"{out_dir} holds files that no job wrote; choose a new or empty folder")
-            lake.write_note("output", {})
-        return lake
+        marker = f"{out_dir}/{OWN_FOLDER}"
+        if files.glob(spark, f"{out_dir}/*") and not files.exists(spark, marker):
+            raise ValueError(f"{out_dir} holds files that no job wrote; choose a new or empty folder")
+        files.make_folder(spark, marker)
+        return cls(spark, out_dir)
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""

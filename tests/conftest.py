@@ -9,6 +9,7 @@ from tallyhouse.session import build_session
 from tests import made_up
 
 NO_BROADCAST = {SMALL_TABLE_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 Case = namedtuple("Case", ["spark", "data_dir"])
 
@@ -36,8 +37,8 @@ def spark():
 
 @pytest.fixture
 def large_data_spark(spark):
-    """A session that finds no table small, and so takes the paths meant for very large inputs."""
-    return new_session(spark, NO_BROADCAST)
+    """A session that finds no table or shuffle small, and so takes the paths meant for very large inputs."""
+    return new_session(spark, {**NO_BROADCAST, **NO_COALESCING})
 
 
 @pytest.fixture(params=["spark", "large_data_spark"])

@@ -119,6 +119,8 @@ def test_segments_are_tight_and_stable(spark, sample_dir, tmp_path):
     assert set(sizes) == set(range(5))
 
 
-def test_fewer_senders_than_segments(spark):
-    payments = made_up.analysed(spark, [made_up.payment(1), made_up.payment(2, name_orig="")])
-    assert [row.segment for row in unsupervised.sender_segments(payments).collect()] == [0, 0]
+@pytest.mark.parametrize(("amounts", "segments"), [([5.0, 5.0], [0, 0]), ([900.0, 5.0, 5.0], [1, 0, 0])])
+def test_fewer_distinct_senders_than_segments(spark, amounts, segments):
+    rows = [made_up.payment(number, name_orig=str(number), amount=amount) for number, amount in enumerate(amounts)]
+    senders = unsupervised.sender_segments(made_up.analysed(spark, rows))
+    assert [row.segment for row in sorted(senders.collect())] == segments

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import average_ranks, number_rows, number_sorted, running_sums
 from tests.compare import assert_same_rows
-from tests.conftest import NO_BROADCAST, new_session
 from tests.made_up import ODD_NAMES, frame
 
 
-@pytest.fixture
-def many_tasks(spark):
-    return new_session(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
 def tied_values():
     chance = random.Random(3)
 
@@ -26,23 +20,23 @@ def tied_values():
     return [(number, chance.choice("aab"), value(), value()) for number in range(3000)]
 
 
-def test_rows_are_numbered_even_where_ids_collide_as_doubles(many_tasks):
+def test_rows_are_numbered_even_where_ids_collide_as_doubles(large_data_spark):
     ids = random.Random(4).sample(range(-5000, 5000), 2000) + [2**62 + offset for offset in range(500)]
-    numbered = number_rows(frame(many_tasks, zip(ids), "id long").repartition(5), "id", "place", after=10)
+    numbered = number_rows(frame(large_data_spark, zip(ids), "id long").repartition(5), "id", "place", after=10)
     assert sorted(map(tuple, numbered.collect())) == list(enumerate(sorted(ids), start=11))
 
 
-def test_names_are_numbered_in_code_point_order(many_tasks):
+def test_names_are_numbered_in_code_point_order(large_data_spark):
     names = ODD_NAMES + [f"C{number}" for number in range(500)]
-    numbered = number_sorted(frame(many_tasks, zip(names), "name string").repartition(5), ["name"], "id")
+    numbered = number_sorted(frame(large_data_spark, zip(names), "name string").repartition(5), ["name"], "id")
     assert sorted(map(tuple, numbered.frame.collect())) == list(enumerate(sorted(names), start=1))
     assert numbered.rows == len(names)
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_sums_match_brute_force(many_tasks, descending):
+def test_running_sums_match_brute_force(large_data_spark, descending):
     rows = tied_values()
-    table = frame(many_tasks, rows, "id long, g string, x double, y double")
+    table = frame(large_data_spark, rows, "id long, g string, x double, y double")
     found = running_sums(table, "x", {"ids": F.sum("id")}, ["g"], descending).collect()
 
     def total(group, bound=-math.inf if descending else math.inf):
@@ -52,15 +46,15 @@ def test_running_sums_match_brute_force(many_tasks, descending):
     assert len(found) == len({row[1:3] for row in rows})
 
 
-def test_average_ranks_match_pandas(many_tasks):
+def test_average_ranks_match_pandas(large_data_spark):
     rows = tied_values()
     expected = pd.DataFrame(rows, columns=["id", "g", "x", "y"]).groupby("g")[["x", "y"]].rank()
-    table = frame(many_tasks, rows, "id long, g string, x double, y double")
+    table = frame(large_data_spark, rows, "id long, g string, x double, y double")
     found = average_ranks(table, ["x", "y"], ["g"]).select("id", "x_rank", "y_rank").collect()
     assert_same_rows(found, expected.itertuples())
 
 
-def test_a_value_that_fills_half_the_rows_is_ranked_by_many_tasks(many_tasks):
-    rows = many_tasks.range(80_000, numPartitions=8).selectExpr("double(if(id % 2 = 0, 0, id)) AS x")
+def test_a_value_that_fills_half_the_rows_is_ranked_by_many_tasks(large_data_spark):
+    rows = large_data_spark.range(80_000, numPartitions=8).selectExpr("double(if(id % 2 = 0, 0, id)) AS x")
     per_task = average_ranks(rows, ["x"]).groupBy(F.spark_partition_id()).agg(F.count("x_rank").alias("n"))
     assert per_task.agg(F.max("n")).first()[0] < 80_000 / 3

@@ -1,19 +1,23 @@
 """What jobs find in their input folder, and where they write.
 
-An input folder holds either staged tables or a warehouse that ``load_warehouse`` built.
+An input folder holds the input tables themselves, or is the output folder of an earlier job: an
+ingest, a load, an append or an upsert. So jobs can be chained by their folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.ingest.complaints import read_staged_complaints
+from tallyhouse.ingest.payments import read_staged_payments
+from tallyhouse.schemas import COMPLAINTS, PAYMENTS
 from tallyhouse.sources import files
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.lake import Lake
-from tallyhouse.warehouse.complaints import about_kept_products
+from tallyhouse.warehouse.complaints import MERGED, about_kept_products, conform
 from tallyhouse.warehouse.load import Warehouse
 from tallyhouse.warehouse.star import Star
-from tallyhouse.warehouse.transform import for_analysis
+from tallyhouse.warehouse.transform import for_analysis, with_payment_ids
 
 
 def output_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
@@ -23,17 +27,35 @@ def output_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake
     return Lake.at(spark, out_dir)
 
 
+def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All staged payments, valid or not."""
+    lake = Lake(spark, data_dir)
+    if lake.has("ingested_payments"):
+        return with_payment_ids(read_staged_payments(lake)).select(*PAYMENTS.names)
+    return read_table(spark, data_dir, "payments")
+
+
 def valid_payments(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:
     """The valid payments, ready for analysis. From a warehouse, accounts are ids unless ``with_names``."""
     lake = Lake(spark, data_dir)
     if Warehouse.exists(lake):
         return Warehouse.open(lake).payments(with_names)
-    return for_analysis(read_table(spark, data_dir, "payments"))
+    return for_analysis(staged_payments(spark, data_dir))
+
+
+def all_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed complaints of every product that the folder has."""
+    lake = Lake(spark, data_dir)
+    if lake.is_batched(MERGED):
+        return lake.read_latest_batch(MERGED, COMPLAINTS)
+    if lake.has("ingested_complaints") and not lake.has("complaints"):
+        return conform(read_staged_complaints(lake))[0]
+    return read_table(spark, data_dir, "complaints")
 
 
 def kept_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints about payment accounts and credit cards."""
-    return about_kept_products(read_table(spark, data_dir, "complaints"))
+    return about_kept_products(all_complaints(spark, data_dir))
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import complaints
-from tallyhouse.plans._folders import kept_complaints, observations, output_lake
+from tallyhouse.plans._folders import all_complaints, kept_complaints, observations, output_lake
 from tallyhouse.plans._sql import KEPT_COMPLAINTS, MONTHLY_COMPLAINTS
-from tallyhouse.sources.inputs import read_table
 
 
 def monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ FROM adjusted WINDOW six AS (PARTITION BY product ORDER BY month ROWS BETWEEN 6
 
 def company_complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find companies whose complaints jump against their own previous half year, and the issue behind it."""
-    return complaints.company_spikes(read_table(spark, data_dir, "complaints"))
+    return complaints.company_spikes(all_complaints(spark, data_dir))
 
 
 COMPANY_COMPLAINT_SPIKES_SQL = """
@@ -106,7 +105,7 @@ WHERE complaint_count >= 5 AND complaint_count > threshold + 1e-9
 
 def company_resolution_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how each company resolves complaints about a product with how all companies do."""
-    return complaints.resolution_shares(read_table(spark, data_dir, "complaints"))
+    return complaints.resolution_shares(all_complaints(spark, data_dir))
 
 
 COMPANY_RESOLUTION_SHARES_SQL = """

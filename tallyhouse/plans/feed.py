@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import feed, sketches
-from tallyhouse.plans._folders import output_lake
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.plans._folders import output_lake, staged_payments
 
 
 def total_amount_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the amounts per type."""
-    return feed.total_amount_by_type(read_table(spark, data_dir, "payments"))
+    return feed.total_amount_by_type(staged_payments(spark, data_dir))
 
 
 TOTAL_AMOUNT_BY_TYPE_SQL = "SELECT type, sum(amount) AS total_amount FROM payments GROUP BY type"
@@ -19,7 +18,7 @@ TOTAL_AMOUNT_BY_TYPE_SQL = "SELECT type, sum(amount) AS total_amount FROM paymen
 
 def p90_amount_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact 90th percentile of the amounts per type."""
-    return feed.p90_amount_by_type(read_table(spark, data_dir, "payments"))
+    return feed.p90_amount_by_type(staged_payments(spark, data_dir))
 
 
 P90_AMOUNT_BY_TYPE_SQL = "SELECT type, quantile_cont(amount, 0.9) AS p90_amount FROM payments GROUP BY type"
@@ -27,7 +26,7 @@ P90_AMOUNT_BY_TYPE_SQL = "SELECT type, quantile_cont(amount, 0.9) AS p90_amount
 
 def frequent_senders(spark: SparkSession, data_dir: str, more_than: int = 3) -> DataFrame:
     """List the senders of more than three payments."""
-    return feed.frequent_senders(read_table(spark, data_dir, "payments"), more_than)
+    return feed.frequent_senders(staged_payments(spark, data_dir), more_than)
 
 
 FREQUENT_SENDERS_SQL = "SELECT name_orig, count(*) AS transaction_count FROM payments GROUP BY ALL HAVING count(*) > 3"
@@ -35,7 +34,7 @@ FREQUENT_SENDERS_SQL = "SELECT name_orig, count(*) AS transaction_count FROM pay
 
 def running_transfer_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show beside each transfer the amount transferred up to and including its step."""
-    return feed.running_transfer_total(read_table(spark, data_dir, "payments"))
+    return feed.running_transfer_total(staged_payments(spark, data_dir))
 
 
 RUNNING_TRANSFER_TOTAL_SQL = """
@@ -47,7 +46,7 @@ FROM payments WHERE type = 'TRANSFER'
 
 def emptied_account_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of fraud among payments that emptied a funded account."""
-    return feed.emptied_account_fraud(read_table(spark, data_dir, "payments"))
+    return feed.emptied_account_fraud(staged_payments(spark, data_dir))
 
 
 EMPTIED_ACCOUNT_FRAUD_SQL = """
@@ -59,7 +58,7 @@ FROM payments WHERE old_balance_org > 0 AND new_balance_org = 0
 
 def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments that were delivered more than once under different ids."""
-    return feed.repeated_payments(read_table(spark, data_dir, "payments"))
+    return feed.repeated_payments(staged_payments(spark, data_dir))
 
 
 REPEATED_PAYMENTS_SQL = """
@@ -79,7 +78,7 @@ def id_range_extract(
     last_id: int = 5_000_602_497,
 ) -> DataFrame:
     """Copy the payments of an id range, both ends included, into the table ``payment_extract``."""
-    extract = feed.id_range(read_table(spark, data_dir, "payments"), first_id, last_id)
+    extract = feed.id_range(staged_payments(spark, data_dir), first_id, last_id)
     return output_lake(spark, data_dir, out_dir).replace("payment_extract", extract)
 
 
@@ -88,4 +87,4 @@ ID_RANGE_EXTRACT_SQL = "SELECT * FROM payments WHERE payment_id BETWEEN 50001024
 
 def approx_heavy_receivers(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the receivers of a large share of all payments, without counting every account."""
-    return sketches.heavy_receivers(read_table(spark, data_dir, "payments"), share)
+    return sketches.heavy_receivers(staged_payments(spark, data_dir), share)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.materialize import checkpoint
-from tallyhouse.plans._folders import observations, output_lake, stored_star
+from tallyhouse.plans._folders import all_complaints, observations, output_lake, staged_payments, stored_star
 from tallyhouse.plans.warehouse import STAR_JOIN_SQL
-from tallyhouse.sources.inputs import read_table
 from tallyhouse.warehouse import quality
 
 _CHECKED_FACTS = """checked AS (
@@ -72,7 +71,7 @@ def dq_table_constraints(
     With ``enforce``, the tables are written to ``out_dir``, but only if they break no rule.
     """
     tables = {f"wh_{name}": rows for name, rows in vars(stored_star(spark, data_dir)).items()}
-    tables["complaints"] = read_table(spark, data_dir, "complaints")
+    tables["complaints"] = all_complaints(spark, data_dir)
     report = quality.constraint_report(tables)
     if enforce:
         report = checkpoint(report)
@@ -127,7 +126,7 @@ GROUP BY table_name, column_name, rule_name
 
 def dq_row_reconciliation(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """Compare the row counts before and after the fact load, the star join and the indicator join."""
-    payments = read_table(spark, data_dir, "payments")
+    payments = staged_payments(spark, data_dir)
     report = quality.reconciliation_report(payments, stored_star(spark, data_dir), observations(spark, data_dir))
     if enforce:
         report = checkpoint(report)

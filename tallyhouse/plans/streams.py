@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.detection import rules
-from tallyhouse.plans._folders import output_lake
+from tallyhouse.plans._folders import all_complaints, output_lake
 from tallyhouse.plans._sql import CURRENT_COMPLAINTS, STAGED_PAYMENTS, VALID
 from tallyhouse.sources.inputs import read_table, stream_table
 from tallyhouse.streaming import complaints, deliveries, payments, runner
@@ -132,7 +132,7 @@ def stream_complaint_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0, every: str | None = None
 ) -> DataFrame:
     """Keep complaint counts per product, month and resolution right while updates arrive."""
-    stored = read_table(spark, data_dir, "complaints")
+    stored = all_complaints(spark, data_dir)
     updates = stream_table(spark, data_dir, "complaint_updates", files_per_batch)
     return complaints.keep_counts(stored, updates, output_lake(spark, data_dir, out_dir), every)
 

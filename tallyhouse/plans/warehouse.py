@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions import ledger
 from tallyhouse.ingest.complaints import stage_complaints
 from tallyhouse.operators.constraints import require_same_count
-from tallyhouse.plans._folders import kept_complaints, output_lake, stored_star, valid_payments
+from tallyhouse.plans._folders import (
+    all_complaints,
+    kept_complaints,
+    output_lake,
+    staged_payments,
+    stored_star,
+    valid_payments,
+)
 from tallyhouse.plans._sql import CURRENT_COMPLAINTS, KEPT_COMPLAINTS, STAGED_COMPLAINTS, VALID
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import read_table
@@ -16,13 +23,13 @@ from tallyhouse.warehouse.transform import transform
 
 
 def _valid_staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "payments").where(ledger.is_valid())
+    return staged_payments(spark, data_dir).where(ledger.is_valid())
 
 
 def transform_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number all staged payments in feed order and add boolean labels, balance drain and log amount."""
     lake = output_lake(spark, data_dir, out_dir)
-    return lake.replace("transformed_payments", transform(read_table(spark, data_dir, "payments")))
+    return lake.replace("transformed_payments", transform(staged_payments(spark, data_dir)))
 
 
 TRANSFORM_TRANSACTIONS_SQL = """
@@ -73,7 +80,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     valid = _valid_staged_payments(spark, data_dir)
     transformed, types, accounts, valid_rows = run_together(
         spark,
-        lambda: transform(read_table(spark, data_dir, "payments")),
+        lambda: transform(staged_payments(spark, data_dir)),
         lambda: star.type_dimension(valid),
         lambda: star.account_dimension(valid),
         valid.count,
@@ -126,7 +133,7 @@ SELECT * FROM typed QUALIFY count(*) OVER (PARTITION BY complaint_id) = 1
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None, reload: bool = False) -> DataFrame:
     """Rebuild the whole warehouse from staged payments and complaints, and count the rows of each table."""
     lake = output_lake(spark, data_dir, out_dir)
-    payments = read_table(spark, data_dir, "payments")
+    payments = staged_payments(spark, data_dir)
     return load.load(lake, payments, kept_complaints(spark, data_dir).distinct(), reload).row_counts()
 
 
@@ -212,7 +219,7 @@ FROM valid WHERE NOT fraud AND abs(drain) > 0.1
 def account_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the accounts of new payments to a copy of the stored dimension, keeping every stored id."""
     lake = output_lake(spark, data_dir, out_dir)
-    accounts, payments = read_table(spark, data_dir, "wh_accounts"), read_table(spark, data_dir, "payments")
+    accounts, payments = read_table(spark, data_dir, "wh_accounts"), staged_payments(spark, data_dir)
     return incremental.upsert_accounts(lake, accounts, payments)
 
 
@@ -231,7 +238,7 @@ SELECT (SELECT coalesce(max(id), 0) FROM wh_accounts) + row_number() OVER (ORDER
 def fact_incremental_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append new payments to a copy of the stored warehouse, reusing its keys, and return the appended facts."""
     lake = output_lake(spark, data_dir, out_dir)
-    appended = incremental.append_payments(lake, stored_star(spark, data_dir), read_table(spark, data_dir, "payments"))
+    appended = incremental.append_payments(lake, stored_star(spark, data_dir), staged_payments(spark, data_dir))
     return appended.select(
         "transaction_id",
         "payment_id",
@@ -267,7 +274,7 @@ JOIN accounts receiver ON name_dest = receiver.name
 
 def complaints_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later versions of complaints into a copy of the stored table; the newest version always wins."""
-    stored, updates = read_table(spark, data_dir, "complaints"), read_table(spark, data_dir, "complaint_updates")
+    stored, updates = all_complaints(spark, data_dir), read_table(spark, data_dir, "complaint_updates")
     return complaints.upsert(stored, updates, output_lake(spark, data_dir, out_dir)).drop("update_id")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.sources import csv_files, files, series_files
+from tallyhouse.sources.lake import Lake
 
 SCHEMAS = {
     "payments": schemas.PAYMENTS,
@@ -34,11 +35,13 @@ _PLAIN_FILE_READERS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
-    path = f"{data_dir}/{name}.parquet"
-    if name in _PLAIN_FILE_READERS and not files.exists(spark, path):
+    """Read one input table. Of a table that another job wrote in batches, only the complete ones count."""
+    folder = Lake(spark, data_dir)
+    if name in _PLAIN_FILE_READERS and not files.exists(spark, folder.path(name)):
         return _PLAIN_FILE_READERS[name](spark, f"{data_dir}/{name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if folder.is_batched(name):
+        return folder.read_all_batches(name, SCHEMAS[name])
+    return folder.read(name, SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

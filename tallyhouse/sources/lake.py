@@ -75,6 +75,10 @@ class Lake:
         _write_parquet(rows, self.path(table), partition_by)
         return self.read(table, rows.schema)
 
+    def is_batched(self, table: str) -> bool:
+        """Whether ``table`` is written in batches. Unlike :meth:`batches`, this does not list its folder."""
+        return files.exists(self.spark, self._batch_path(table, 0))
+
     def batches(self, table: str, before: int | None = None) -> list[int]:
         """The numbers of a table's complete batches in order, optionally only those below ``before``."""
         markers = files.glob(self.spark, f"{self.path(table)}/batch=*/_SUCCESS")

@@ -77,17 +77,18 @@ def probe_then_drain(staged: DataFrame) -> DataFrame:
     """The large outflows whose sender made a petty purchase in the same step or the one before.
 
     Either may arrive first. Probes are reduced to one per sender and step they vouch for, so an
-    outflow matches at most once, and a sender's outflows are spread over several state partitions.
+    outflow matches at most once. A salt spreads one sender's rows over several state partitions.
     """
-    payments = staged.where("step IS NOT NULL AND name_orig IS NOT NULL").withColumn("hour", F.col("step").cast("long"))
     amount, hour = F.col("amount"), F.col("hour")
-    outflows = payments.where(F.col("type").isin(*OUTFLOW_TYPES) & (amount > DRAIN_ABOVE)).select(
-        "payment_id", "name_orig", "step", "amount", "hour", F.pmod(F.hash("payment_id"), DRAIN_SALTS).alias("salt")
+    payments = staged.where("step IS NOT NULL AND name_orig IS NOT NULL").withColumns(
+        {"hour": F.col("step").cast("long"), "salt": F.pmod(F.hash("payment_id"), DRAIN_SALTS)}
     )
+    outflows = payments.where(F.col("type").isin(*OUTFLOW_TYPES) & (amount > DRAIN_ABOVE))
     probed_hours = (
         payments.where((F.col("type") == PAYMENT) & (amount > 0) & (amount < PROBE_BELOW))
-        .select("name_orig", each_integer(hour, hour + 1).alias("hour"))
+        .select("name_orig", each_integer(hour, hour + 1).alias("hour"), "salt")
         .dropDuplicates()
+        .dropDuplicates(["name_orig", "hour"])
         .withColumn("salt", each_integer(0, DRAIN_SALTS - 1))
     )
     alerts = outflows.join(probed_hours, ["name_orig", "hour", "salt"])

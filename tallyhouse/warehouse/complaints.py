@@ -15,6 +15,7 @@ from tallyhouse.operators.materialize import checkpoint, materialize
 from tallyhouse.schemas import COMPLAINTS, KEPT_PRODUCTS
 from tallyhouse.sources.lake import Lake
 
+MERGED = "merged_complaints"
 VERSION_ORDER = ("updated_at", "update_id")
 
 
@@ -81,8 +82,7 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert(complaints: DataFrame, updates: DataFrame, lake: Lake) -> DataFrame:
     """Write the next version of the table ``merged_complaints``, which starts as a copy of ``complaints``."""
-    table = "merged_complaints"
     first = as_first_versions(complaints.distinct()).withColumn("outcome", F.lit("kept"))
-    if not lake.batches(table):
-        lake.write_batch(table, first)
-    return lake.write_batch(table, merge_updates(lake.read_latest_batch(table, first.schema), updates))
+    if not lake.batches(MERGED):
+        lake.write_batch(MERGED, first)
+    return lake.write_batch(MERGED, merge_updates(lake.read_latest_batch(MERGED, first.schema), updates))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import WarehouseError
 from tallyhouse.functions import ledger
 from tallyhouse.operators.constraints import require_same_count
-from tallyhouse.operators.materialize import Measured, materialize
+from tallyhouse.operators.materialize import Measured, checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import quality, star, views
@@ -87,47 +87,42 @@ def load(lake: Lake, payments: DataFrame, complaints: DataFrame | None = None, r
     all names, so the tables are only ever rebuilt together, and count as loaded once all checks pass.
     After a stop at any point, calling this again is all that is needed.
     """
-    lake.write_note(_LOAD_NOTE, {"finished": False})
-    tables = {}
-
-    def write(name: str, rows: DataFrame) -> None:
+    tables = build_tables(payments) | ({} if complaints is None else {COMPLAINTS: complaints})
+    for name, rows in tables.items():
         if not reload and lake.has(name) and lake.read(name).dtypes != rows.dtypes:
             raise WarehouseError(f"The stored table {name} has other columns; reload to recreate it")
-        tables[name] = lake.replace(name, rows)
 
+    lake.write_note(_LOAD_NOTE, {"finished": False})
+    written = run_together(lake.spark, *(partial(lake.replace, name, rows) for name, rows in tables.items()))
+    warehouse = Warehouse(dict(zip(tables, written, strict=True)))
+    _verify(warehouse, payments)
+    schemas = {name: rows.schema.jsonValue() for name, rows in warehouse.tables.items()}
+    lake.write_note(_LOAD_NOTE, {"finished": True, "tables": schemas})
+    warehouse.publish_views()
+    return warehouse
+
+
+def build_tables(payments: DataFrame) -> dict[str, DataFrame]:
+    """The fact table, its dimensions and the rejected payments, by name and not yet written."""
     valid = payments.where(ledger.is_valid())
 
-    def small_dimensions() -> Measured:
-        observed = materialize(valid.select("type", "step").distinct()).frame
-        write(STEPS, star.time_dimension(observed))
-        return star.type_dimension(observed)
+    def small_dimensions() -> tuple[Measured, DataFrame]:
+        observed = checkpoint(valid.select("type", "step").distinct())
+        return star.type_dimension(observed), star.time_dimension(observed)
 
-    types, accounts, transformed, source_rows, _ = run_together(
-        lake.spark,
+    (types, steps), accounts, transformed = run_together(
+        payments.sparkSession,
         small_dimensions,
         lambda: star.account_dimension(valid),
         lambda: payments if "transaction_id" in payments.columns else transform(payments),
-        payments.count,
-        lambda: write(REJECTED, invalid_payments(payments)),
     )
-    remaining = {FACTS: build_facts(transformed, types, accounts), TYPES: types.frame, ACCOUNTS: accounts.frame}
-    if complaints is not None:
-        remaining[COMPLAINTS] = complaints
-    run_together(lake.spark, *(partial(write, name, rows) for name, rows in remaining.items()))
-
-    warehouse = Warehouse(dict(sorted(tables.items())))
-    loaded, rejected, _ = run_together(
-        lake.spark,
-        tables[FACTS].count,
-        tables[REJECTED].count,
-        lambda: quality.enforce_gate(quality.gate_report(warehouse.star)),
-    )
-    require_same_count("The fact load", source_rows, loaded + rejected)
-    schemas = {name: rows.schema.jsonValue() for name, rows in warehouse.tables.items()}
-    lake.write_note(_LOAD_NOTE, {"finished": True, "tables": schemas})
-    logger.info("Loaded %d payments and rejected %d", loaded, rejected)
-    warehouse.publish_views()
-    return warehouse
+    return {
+        FACTS: build_facts(transformed, types, accounts),
+        REJECTED: invalid_payments(payments),
+        TYPES: types.frame,
+        ACCOUNTS: accounts.frame,
+        STEPS: steps,
+    }
 
 
 def build_facts(transformed: DataFrame, types: Measured, accounts: Measured) -> DataFrame:
@@ -138,3 +133,15 @@ def build_facts(transformed: DataFrame, types: Measured, accounts: Measured) ->
 def invalid_payments(payments: DataFrame) -> DataFrame:
     """The payments that may not enter the warehouse, each with its ``reject_reason``."""
     return payments.withColumn("reject_reason", ledger.reject_reason()).where("reject_reason IS NOT NULL")
+
+
+def _verify(warehouse: Warehouse, payments: DataFrame) -> None:
+    source_rows, loaded, rejected, _ = run_together(
+        payments.sparkSession,
+        payments.count,
+        warehouse.tables[FACTS].count,
+        warehouse.tables[REJECTED].count,
+        lambda: quality.enforce_gate(quality.gate_report(warehouse.star)),
+    )
+    require_same_count("The fact load", source_rows, loaded + rejected)
+    logger.info("Loaded %d payments and rejected %d", loaded, rejected)

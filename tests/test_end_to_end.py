@@ -2,7 +2,7 @@ import logging
 
 from tallyhouse import cli
 from tallyhouse.analysis.fraud import SUMMARY_SECTIONS
-from tallyhouse.plans import complaints, end_to_end, fraud
+from tallyhouse.plans import complaints, end_to_end, fraud, ingest, quality, warehouse
 from tallyhouse.plans.catalog import JOBS
 from tests import made_up
 from tests.compare import assert_matches_sql, read_report
@@ -30,6 +30,18 @@ def test_a_run_resumes_after_its_last_finished_stage_until_the_input_changes(spa
     assert rates == sorted(rates, reverse=True)
 
 
+def test_jobs_can_be_chained_by_their_folders(spark, odd_dir, tmp_path):
+    ingested, loaded = str(tmp_path / "ingested"), str(tmp_path / "loaded")
+    ingest.ingest_all_sources(spark, odd_dir, ingested)
+    assert_matches_sql(warehouse.load_warehouse(spark, ingested, loaded), odd_dir, end_to_end.FULL_REFRESH_SQL)
+
+    made_up.write_file(loaded, "payments", [made_up.payment(1, step=9999, type="NEW", name_dest="new")], 0)
+    assert warehouse.fact_incremental_append(spark, loaded, str(tmp_path / "extended")).count() == 1
+    quality.quality_gate(spark, str(tmp_path / "extended"), enforce=True)
+    newest = warehouse.star_join(spark, str(tmp_path / "extended")).orderBy("transaction_id", ascending=False).first()
+    assert (newest.step, newest.type_name, newest.sender_name, newest.receiver_name) == (9999, "NEW", "C1", "new")
+
+
 def test_a_full_refresh_writes_every_report(spark, sample_dir, tmp_path):
     assert cli.main(["full_refresh", sample_dir, "--out-dir", str(tmp_path), "--reload"]) == 0
     assert {path.parent.name for path in (tmp_path / "analysis" / "reports").glob("*/*.csv")} == {

@@ -2,6 +2,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans import warehouse
+from tallyhouse.plans._folders import all_complaints
 from tallyhouse.sources.lake import Lake
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, valid_payments
@@ -41,3 +42,4 @@ def test_complaint_updates_may_come_in_any_batches_and_order(spark, odd_dir, tmp
         data_dir = made_up.write_tables(tmp_path / str(number), inputs)
         merged = warehouse.complaints_upsert(spark, data_dir, str(tmp_path / "out"))
     assert_matches_sql(merged, odd_dir, warehouse.COMPLAINTS_UPSERT_SQL)
+    assert all_complaints(spark, str(tmp_path / "out")).count() == merged.count()

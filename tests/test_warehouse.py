@@ -81,6 +81,12 @@ def test_only_a_reload_may_change_a_tables_columns(spark, two_payments, tmp_path
     assert load.load(lake, two_payments, reload=True).tables[load.STEPS].first()[:] == (1, 1, 1, 0)
 
 
+def test_a_load_that_cannot_read_its_input_leaves_the_warehouse_usable(spark, loaded, two_payments):
+    with pytest.raises(Exception, match="unreadable"):
+        load.load(loaded, two_payments.repartition(2).where("raise_error(concat('unreadable ', payment_id)) IS NULL"))
+    assert load.Warehouse.open(loaded).tables[load.FACTS].count() > 2
+
+
 def test_a_load_that_loses_a_row_fails(spark, two_payments, tmp_path, monkeypatch):
     build_facts = load.build_facts
     monkeypatch.setattr(load, "build_facts", lambda *arguments: build_facts(*arguments).limit(1))

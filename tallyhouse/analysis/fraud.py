@@ -71,13 +71,15 @@ def z_score_boxes(payments: DataFrame) -> DataFrame:
 
 def conditional_probabilities(payments: DataFrame) -> DataFrame:
     """The fraud rate above each percentile cutoff of the absolute drain that any payment exceeds."""
-    cutoffs = overall_quantiles(payments, {"drain": _absolute_drain()}, DRAIN_LEVELS)["drain"]
+    found = overall_quantiles(payments, {"drain": _absolute_drain()}, DRAIN_LEVELS)["drain"]
+    cutoffs = {level: _number(cutoff) for level, cutoff in found.items()}
+    by_level = F.map_from_arrays(F.lit(list(cutoffs)), F.array(*cutoffs.values()))
     return (
-        _fraud_given(payments, {level: _absolute_drain() > _number(cutoff) for level, cutoff in cutoffs.items()})
+        _fraud_given(payments, {level: _absolute_drain() > cutoff for level, cutoff in cutoffs.items()})
         .where("matching > 0")
         .select(
             F.col("condition_name").alias("level_name"),
-            F.coalesce(*(F.when(F.col("condition_name") == k, _number(v)) for k, v in cutoffs.items())).alias("cutoff"),
+            by_level[F.col("condition_name")].alias("cutoff"),
             F.col("matching").alias("transactions_above"),
             F.col("matching_fraud").alias("fraud_above"),
             "fraud_probability",
@@ -112,6 +114,23 @@ def summary(payments: DataFrame) -> DataFrame:
 
     Every percentile comes from the same two scans, and every other figure from two aggregations.
     """
+    figures = [(section, *figure) for section, named in _overall_figures(payments).items() for figure in named.items()]
+    totals = payments.agg(F.array(*(value.cast("double") for _, _, value in figures)).alias("values"))
+    rows = [(section, metric, totals["values"][i], float(i)) for i, (section, metric, _) in enumerate(figures)]
+    by_type = fraud_rates(payments, "type_name").selectExpr(
+        "'fraud_by_type' AS section", "type_name AS metric", "fraud_rate AS value", "-fraud_rate AS position"
+    )
+    section_no = F.array_position(F.lit(list(SUMMARY_SECTIONS)), F.col("section"))
+    return (
+        totals.select(stack(by_type.columns, rows))
+        .where("value IS NOT NULL OR section NOT IN ('amount', 'conditional')")
+        .unionByName(by_type)
+        .withColumn("position", F.struct(section_no, "position", "metric"))
+    )
+
+
+def _overall_figures(payments: DataFrame) -> dict[str, dict[str, Column]]:
+    """The aggregates of the summary that describe all payments, by section and metric."""
     amount, is_fraud = F.col("amount"), F.col("is_fraud")
     amounts = {"fraud": F.when(is_fraud, amount), "non_fraud": F.when(~is_fraud, amount)}
     measures = {**amounts, "all": amount, "drain": _absolute_drain()}
@@ -121,7 +140,7 @@ def summary(payments: DataFrame) -> DataFrame:
     for group, values in amounts.items():
         amount_section[f"{group}_mean"] = F.avg(values)
         amount_section |= {f"{group}_{name}": _number(quantiles[group][name]) for name in AMOUNT_QUANTILES}
-    sections = {
+    return {
         "overall": {
             "fraud_rate_pct": prevalence["fraud_rate"],
             "fraud_transactions": prevalence["fraud_transactions"],
@@ -135,19 +154,6 @@ def summary(payments: DataFrame) -> DataFrame:
         },
         "bayes": _bayes_terms(emptied_by_large_amount(quantiles["all"]["median"])),
     }
-    figures = [(section, *figure) for section, metrics in sections.items() for figure in metrics.items()]
-    values = payments.agg(F.array(*(value.cast("double") for _, _, value in figures)).alias("values"))
-    rows = [(section, metric, values["values"][i], float(i)) for i, (section, metric, _) in enumerate(figures)]
-    by_type = fraud_rates(payments, "type_name").selectExpr(
-        "'fraud_by_type' AS section", "type_name AS metric", "fraud_rate AS value", "-fraud_rate AS position"
-    )
-    section_no = F.array_position(F.lit(list(SUMMARY_SECTIONS)), F.col("section"))
-    return (
-        values.select(stack(by_type.columns, rows))
-        .where("value IS NOT NULL OR section NOT IN ('amount', 'conditional')")
-        .unionByName(by_type)
-        .withColumn("position", F.struct(section_no, "position", "metric"))
-    )
 
 
 def _prevalence() -> dict[str, Column]:

@@ -3,7 +3,10 @@
 Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here one scan
 counts the values in narrow cells, which tells the few cells that hold the wanted ranks, and a second
 scan sorts only those. A cell that is still too full is split again first. What is shuffled are
-counts, so a dominant group or value costs nothing extra.
+counts, so a dominant group or value never burdens one task.
+
+A *span* is a run of neighbouring values of one group: ``_rows`` of them from ``_low`` to ``_high``,
+with ``_before`` smaller ones. Spans start as cells and are narrowed until each is a single value.
 """
 
 from __future__ import annotations
@@ -33,23 +36,24 @@ def exact_quantiles(
 
     Quantile p lies at position (n - 1) p of the sorted values, and is null if there are none. Between
     two values it is interpolated, or without ``interpolate`` it is the higher one. A null key is a group
-    like any other. No cell with more than ``max_sorted`` distinct values is sorted.
+    like any other. No task sorts much more than ``max_sorted`` distinct values of one group.
     """
     wanted = probabilities.values()
     cell = [*by, "_cell"]
     values = rows.select(*by, F.col(value).cast("double").alias("_value"))
     values = values.withColumn("_cell", magnitude_cell(F.col("_value")))
     cells = _count_spans(values, cell).withColumns(
-        {"n": F.sum("_rows").over(Window.partitionBy(*by)), "_before": F.lit(0)}
+        {"n": F.sum("_rows").over(Window.partitionBy(*by)), "_before": F.lit(0), "_distinct": F.col("_rows")}
     )
     spans = _spans_holding(wanted, cells, by)
+    distinct = F.approx_count_distinct("_value", rsd=0.2).alias("_distinct")
     single_values = False
     while not single_values:
-        found = materialize(spans, fullest=F.expr("max(if(_low < _high, _rows, 0))"))
+        found = materialize(spans, fullest=F.expr("max(if(_low < _high, _distinct, 0))"))
         single_values = (found.metrics["fullest"] or 0) <= max_sorted
         part = F.expr("_value" if single_values else f"width_bucket(_value, _low, _high, {SPLIT_PARTS})")
         inside = lookup(values, found, cell, null_safe=True).where("_low < _high AND _value BETWEEN _low AND _high")
-        parts = _count_spans(inside, [*cell, "n", "_before", part.alias("_part")]).drop("_part")
+        parts = _count_spans(inside, [*cell, "n", "_before", part.alias("_part")], distinct).drop("_part")
         spans = _spans_holding(wanted, parts, [*by, "_before"]).unionByName(found.frame.where("_low <=> _high"))
     return spans.groupBy(*by, "n").agg(*(_quantile(p, interpolate).alias(name) for name, p in probabilities.items()))
 
@@ -73,9 +77,9 @@ def overall_quantile(rows: DataFrame, value: str, probability: float) -> float |
     return overall_quantiles(rows, {value: F.col(value)}, {"quantile": probability})[value]["quantile"]
 
 
-def _count_spans(values: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def _count_spans(values: DataFrame, keys: Sequence[Column | str], *also: Column) -> DataFrame:
     return values.groupBy(*keys).agg(
-        F.count("_value").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.count("_value").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high"), *also
     )
 
 

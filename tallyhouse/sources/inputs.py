@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.session import parallelism
 from tallyhouse.sources import csv_files, files, series_files
 from tallyhouse.sources.lake import Lake
 
@@ -27,6 +28,8 @@ SCHEMAS = {
     "wh_steps": schemas.STORED_STEPS,
 }
 
+BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
+
 _PLAIN_FILE_READERS = {
     "payment_csv": csv_files.read_records,
     "complaint_csv": csv_files.read_records,
@@ -44,15 +47,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return folder.read(name, SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0) -> DataFrame:
     """Read one input table as a stream that picks up each of its files once.
 
-    Plain CSV files are streamed as lines, which ``csv_files.lines_to_records`` turns into records.
+    Without ``files_per_batch``, a backlog is worked off in batches sized to the cluster. A table of
+    CSV records is the exception: it is taken at once, as one delivered file may span several of its
+    files. Plain CSV files are streamed as lines, for ``csv_files.lines_to_records``.
     """
+    is_csv = SCHEMAS[name] == schemas.CSV_RECORDS
+    is_plain_csv = is_csv and not files.exists(spark, f"{data_dir}/{name}.parquet")
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if SCHEMAS[name] == schemas.CSV_RECORDS and not files.exists(spark, f"{data_dir}/{name}.parquet"):
+    elif is_plain_csv or not is_csv:
+        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * BATCH_BYTES_PER_TASK)
+    if is_plain_csv:
         return csv_files.read_lines(reader, f"{data_dir}/{name}")
     # As a glob, the path may be a single file as well as a folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

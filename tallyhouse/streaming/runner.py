@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.session import run_together
+from tallyhouse.session import is_local, run_together
 from tallyhouse.sources.lake import Lake
 
 # State that is never evicted must live on disk, not on the heap. A session's own choices take precedence.
@@ -54,11 +54,15 @@ def write_batches(lake: Lake, tables: Mapping[str, DataFrame], number: int) -> N
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_SETTINGS`` just while a query starts, which is when it takes its own copy of all settings."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark's default of 200 partitions would open a thousand state stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
+                spark.conf.set(key, settings[key])
             yield
         finally:
             for key in unset:

@@ -126,8 +126,9 @@ def build_tables(payments: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_facts(transformed: DataFrame, types: Measured, accounts: Measured) -> DataFrame:
-    """The fact rows of the valid transformed payments."""
-    return star.with_dimension_keys(transformed.where(ledger.is_valid()), types, accounts).select(*star.FACT_COLUMNS)
+    """The fact rows of the valid transformed payments, each file in time order so that scans can skip by step."""
+    facts = star.with_dimension_keys(transformed.where(ledger.is_valid()), types, accounts)
+    return facts.select(*star.FACT_COLUMNS).sortWithinPartitions("step")
 
 
 def invalid_payments(payments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import stats
 from tallyhouse.functions.reshape import each_integer
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.materialize import checkpoint, materialize
+from tallyhouse.operators.materialize import materialize, store
 from tallyhouse.operators.quantiles import exact_quantiles
 
 CURVE_POINTS = 200
@@ -178,7 +178,7 @@ def sigma_clipped_moments(rows: DataFrame, value: str, by: Sequence[str], deviat
         open_groups = state.derive(state.frame.where(unsettled))
         if pools is None or state.metrics["cuts_core"]:
             open_groups = state.derive(open_groups.frame.withColumns(new_core))
-            pools = checkpoint(_pool_cores(lookup(values, open_groups, by), by))
+            pools = store(_pool_cores(lookup(values, open_groups, by), by)).frame
         kept = lookup(pools, open_groups, by).where(F.expr("least BETWEEN low AND high") & ~is_outlier("least"))
         groups = state.frame.where(~unsettled).unionByName(_pooled_moments(kept, by))
 

@@ -12,9 +12,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -56,7 +56,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """
     is_csv = SCHEMAS[name] == schemas.CSV_RECORDS
     is_plain_csv = is_csv and not files.exists(spark, f"{data_dir}/{name}.parquet")
-    reader = spark.readStream
+    # By default Spark ignores a file that lands with a change time over a week before the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     elif is_plain_csv or not is_csv:

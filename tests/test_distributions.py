@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyhouse.analysis.amounts import plot_sample
@@ -56,17 +57,30 @@ def test_whiskers_stop_at_the_data_but_never_inside_the_box(spark, values, expec
     assert distributions.box_stats(one_group(spark, values), "v", ["g"]).first()[1:] == expected
 
 
+def clipped(values):
+    passes = 0
+    while values.nunique() > 1 and (outlying := (values - values.mean()).abs() > 3 * values.std()).any():
+        values, passes = values[~outlying], passes + 1
+    return values, passes
+
+
 def test_clipped_thresholds_match_a_plain_loop(case):
     expected = []
-    for type_name, values in valid_payments(case.data_dir).groupby("type").log_amount:
-        passes = 0
-        while values.nunique() > 1 and (outlying := (values - values.mean()).abs() > 3 * values.std()).any():
-            values, passes = values[~outlying], passes + 1
+    for type_name, log_amounts in valid_payments(case.data_dir).groupby("type").log_amount:
+        values, passes = clipped(log_amounts)
         spread = (values.std(), np.expm1(values.mean() + 3 * values.std())) if len(values) > 1 else (None, None)
         expected.append((type_name, passes, len(values), values.mean(), *spread))
     assert_same_rows(transactions.clipped_amount_thresholds(*case).collect(), expected)
 
 
+def test_clipping_peels_off_outliers_that_each_hide_the_next(spark):
+    values = [0.0] * 20 + [(-0.4) ** power for power in range(26)]
+    kept, passes = clipped(pd.Series(values))
+    found = distributions.sigma_clipped_moments(one_group(spark, values), "v", ["g"], 3)
+    assert found.first()[1:] == (passes, len(kept), 0.0, 0.0)
+    assert passes > 20
+
+
 def test_samples_are_exact_repeatable_and_unbiased(spark, sample_dir):
     payments = for_analysis(read_table(spark, sample_dir, "payments"))
     population = valid_payments(sample_dir).query(f"type in {OUTFLOW_TYPES}")

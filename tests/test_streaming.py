@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tallyhouse.plans import streams
@@ -51,6 +53,15 @@ def test_a_probe_may_arrive_after_its_outflow(spark, tmp_path):
     assert alerted == [[], [10, 11], [10, 11]]
 
 
+def test_a_file_that_lands_with_an_old_change_time_is_not_skipped(spark, tmp_path):
+    for part in range(3):
+        made_up.write_file(tmp_path / "in", "payments", [made_up.payment(part)], part)
+        if part:
+            os.utime(tmp_path / "in" / "payments.parquet" / f"part-{part}.parquet", (part, part))
+        loaded = streams.stream_load_transactions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(row.payment_id for row in loaded.collect()) == [0, 1, 2]
+
+
 def test_plain_csv_files_are_picked_up_as_they_land(spark, odd_dir, tmp_path):
     for files in made_up.split("payment_csv", made_up.odd_tables()["payment_csv"], 2):
         made_up.write_plain_files(tmp_path / "in" / "payment_csv", files)

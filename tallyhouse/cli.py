@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code: 1 if the data made it fail."""
+    """Run one job and return the exit code: 1 if it stopped on purpose."""
     options = vars(build_parser().parse_args(arguments))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -96,7 +96,7 @@ def select_model(payments: DataFrame, lake: Lake, folds: int = 3) -> DataFrame:
         )
 
     trials = (partial(validate, *trial) for trial in product(FAMILIES, FRAUD_WEIGHTS, testable))
-    nothing = cells.limit(0).selectExpr("'' AS family", "0D AS fraud_weight", "0D AS score", "label", "payments")
+    nothing = cells.where("false").selectExpr("'' AS family", "0D AS fraud_weight", "0D AS score", "label", "payments")
     predictions = reduce(DataFrame.unionByName, run_together(payments.sparkSession, *trials), nothing)
     place = F.row_number().over(Window.orderBy(F.desc("f1"), "family", "fraud_weight", "threshold"))
     candidates = _quality_by_threshold(predictions, ["family", "fraud_weight"])

@@ -2,7 +2,7 @@
 
 
 class TallyhouseError(Exception):
-    """Base of every error the library raises because of the data it was given."""
+    """Base of every error the library raises because of the data or folders it was given."""
 
 
 class IngestionError(TallyhouseError):
@@ -19,3 +19,7 @@ class RowCountMismatch(DataQualityError):
 
 class WarehouseError(TallyhouseError):
     """The stored warehouse is half loaded or has an outdated layout."""
+
+
+class OutputError(TallyhouseError):
+    """Writing to the chosen folder would destroy something that the job did not write."""

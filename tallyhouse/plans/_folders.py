@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import OutputError
 from tallyhouse.ingest.complaints import read_staged_complaints
 from tallyhouse.ingest.payments import read_staged_payments
 from tallyhouse.schemas import COMPLAINTS, PAYMENTS
@@ -23,7 +24,7 @@ from tallyhouse.warehouse.transform import for_analysis, with_payment_ids
 def output_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
     """Open a job's output folder, which must not be its input folder, as tables there would be replaced."""
     if out_dir and files.is_same_path(spark, data_dir, out_dir):
-        raise ValueError(f"The output folder must differ from the input folder {data_dir}")
+        raise OutputError(f"The output folder must differ from the input folder {data_dir}")
     return Lake.at(spark, out_dir)
 
 

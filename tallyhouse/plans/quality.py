@@ -150,3 +150,16 @@ counts(stage, source_rows, output_rows) AS (
 )
 SELECT *, source_rows = output_rows AS counts_match FROM counts
 """
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the stored facts per week and type through all dimensions, to compare one load with another."""
+    return quality.control_totals(stored_star(spark, data_dir))
+
+
+CONTROL_TOTALS_SQL = f"""
+SELECT (step - 1) // 168 + 1 AS sim_week, type_name, count(*) AS transaction_count,
+       count(DISTINCT transaction_id) AS distinct_ids, count(DISTINCT sender_name) AS senders,
+       count(DISTINCT receiver_name) AS receivers, sum(amount) AS total_amount
+FROM ({STAR_JOIN_SQL}) GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import OutputError
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources import files
@@ -54,7 +55,7 @@ class Lake:
             return cls(spark, fresh_dir(spark, "output"))
         marker = f"{out_dir}/{OWN_FOLDER}"
         if files.glob(spark, f"{out_dir}/*") and not files.exists(spark, marker):
-            raise ValueError(f"{out_dir} holds files that no job wrote; choose a new or empty folder")
+            raise OutputError(f"{out_dir} holds files that no job wrote; choose a new or empty folder")
         files.make_folder(spark, marker)
         return cls(spark, out_dir)
 
@@ -72,6 +73,8 @@ class Lake:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the content of ``table`` and return them as written."""
+        if self.is_batched(table):
+            raise OutputError(f"{self.path(table)} accumulates the batches of another job and cannot be replaced")
         _write_parquet(rows, self.path(table), partition_by)
         return self.read(table, rows.schema)
 
@@ -89,6 +92,8 @@ class Lake:
         self, table: str, rows: DataFrame, number: int | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Write ``rows`` as batch ``number``, by default the next one, and return them as written."""
+        if self.has(table):
+            raise OutputError(f"{self.path(table)} is replaced whole by another job and cannot take batches")
         if number is None:
             number = max(self.batches(table), default=-1) + 1
         _write_parquet(rows, self._batch_path(table, number), partition_by)

@@ -1,4 +1,5 @@
 import logging
+from pathlib import Path
 
 from tallyhouse import cli
 from tallyhouse.analysis.fraud import SUMMARY_SECTIONS
@@ -84,5 +85,7 @@ def test_a_failed_check_is_a_failed_command(spark, odd_dir, capsys):
     assert "duplicate_ids" in capsys.readouterr().err
 
 
-def test_the_help_lists_every_job():
+def test_the_help_and_the_manual_list_every_job():
+    manual = Path(__file__).parents[1] / "docs" / "jobs.md"
+    assert set(JOBS) <= set(manual.read_text().split("`"))
     assert set(JOBS) <= set(cli.build_parser().format_help().split())

@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.errors import IngestionError
+from tallyhouse.errors import IngestionError, OutputError
 from tallyhouse.ingest import complaints, deliveries, payments
 from tallyhouse.plans import ingest, warehouse
 from tallyhouse.sources.lake import OWN_FOLDER, Lake
@@ -93,10 +93,10 @@ def test_series_are_read_from_plain_files_and_replace_earlier_ones(spark, odd_di
 
 
 def test_a_job_refuses_to_write_into_its_input(spark, delivered):
-    with pytest.raises(ValueError, match="must differ"):
+    with pytest.raises(OutputError, match="must differ"):
         ingest.ingest_transactions(spark, delivered, f"file:{delivered}/")
 
 
 def test_a_job_refuses_to_replace_files_that_no_job_wrote(spark, odd_dir, delivered):
-    with pytest.raises(ValueError, match="no job wrote"):
+    with pytest.raises(OutputError, match="no job wrote"):
         ingest.ingest_transactions(spark, odd_dir, delivered)

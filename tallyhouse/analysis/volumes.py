@@ -1,67 +1,78 @@
-"""Payment volume over time."""
+"""Payment volume over time.
 
-from pyspark.sql import DataFrame
+Everything here works on *totals*: rows with a ``step``, a ``type_name`` and the additive ``MEASURES``.
+They may be single payments or the hourly sums that a warehouse stores, with the same result.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar, stats
 
+MEASURES = {"transaction_count": "1L", "total_amount": "amount", "fraud_count": "bigint(is_fraud)"}
+
+
+def as_totals(payments: DataFrame) -> DataFrame:
+    """Each payment as a total of its own."""
+    return payments.selectExpr("step", "type_name", *(f"{value} AS {name}" for name, value in MEASURES.items()))
 
-def daily_totals(payments: DataFrame) -> DataFrame:
-    """Count, mean amount and fraud count per day and type: the one scan behind all three daily series."""
-    return payments.groupBy("sim_day", "type_name").agg(
-        F.count("*").alias("transaction_count"),
-        F.avg("amount").alias("mean_amount"),
-        F.count_if("is_fraud").alias("fraud_count"),
-    )
 
+def add_up(totals: DataFrame, *by: Column | str) -> DataFrame:
+    """Sum totals into coarser groups."""
+    return totals.groupBy(*by).agg(*_sums())
+
+
+def hourly_totals(totals: DataFrame) -> DataFrame:
+    """Count, amount and fraud count per step and type, of a table or of a stream."""
+    return add_up(totals, "step", "type_name")
 
-def daily_volume(totals: DataFrame) -> DataFrame:
+
+def daily_totals(totals: DataFrame) -> DataFrame:
+    """Count, amount and fraud count per day and type: the one scan behind all three daily series."""
+    return add_up(totals, calendar.sim_day().alias("sim_day"), "type_name")
+
+
+def daily_volume(daily: DataFrame) -> DataFrame:
     """From :func:`daily_totals`, the number of payments per day and type."""
-    return totals.select("sim_day", "type_name", "transaction_count")
+    return daily.select("sim_day", "type_name", "transaction_count")
 
 
-def daily_mean_amount(totals: DataFrame) -> DataFrame:
+def daily_mean_amount(daily: DataFrame) -> DataFrame:
     """From :func:`daily_totals`, the mean amount per day and type."""
-    return totals.select("sim_day", "type_name", "mean_amount")
+    return daily.selectExpr("sim_day", "type_name", "total_amount / transaction_count AS mean_amount")
 
 
-def daily_fraud(totals: DataFrame) -> DataFrame:
-    """From :func:`daily_totals`, the number of fraudulent payments of each day that has any."""
-    return totals.where("fraud_count > 0").groupBy("sim_day").agg(F.sum("fraud_count").alias("fraud_count"))
+def daily_fraud(daily: DataFrame) -> DataFrame:
+    """From any totals with a ``sim_day``, the number of fraudulent payments of each day that has any."""
+    return add_up(daily.where("fraud_count > 0"), "sim_day").select("sim_day", "fraud_count")
 
 
-def stacked_daily_series(totals: DataFrame) -> DataFrame:
+def stacked_daily_series(daily: DataFrame) -> DataFrame:
     """The three daily series in one long table, told apart by ``series_name``."""
 
     def series(name: str, rows: DataFrame, type_name: str, value: str) -> DataFrame:
         return rows.selectExpr(f"'{name}' AS series_name", "sim_day", type_name, f"double({value}) AS value")
 
     return (
-        series("volume", daily_volume(totals), "type_name", "transaction_count")
-        .unionByName(series("mean_amount", daily_mean_amount(totals), "type_name", "mean_amount"))
-        .unionByName(series("fraud", daily_fraud(totals), "string(NULL) AS type_name", "fraud_count"))
+        series("volume", daily_volume(daily), "type_name", "transaction_count")
+        .unionByName(series("mean_amount", daily_mean_amount(daily), "type_name", "mean_amount"))
+        .unionByName(series("fraud", daily_fraud(daily), "string(NULL) AS type_name", "fraud_count"))
     )
 
 
-def calendar_cube(payments: DataFrame) -> DataFrame:
+def calendar_cube(totals: DataFrame) -> DataFrame:
     """Volume and fraud by week, hour of day and type, with every subtotal; null stands for all.
 
     The cube is taken over hourly totals, so it multiplies those by eight and not the payments.
     """
-    hourly = hourly_totals(payments).withColumns(
-        {"sim_week": calendar.sim_week(), "hour_of_day": calendar.hour_of_day()}
-    )
     return (
-        hourly.cube("sim_week", "hour_of_day", "type_name")
-        .agg(*(F.sum(name).alias(name) for name in ("transaction_count", "total_amount", "fraud_count")))
+        hourly_totals(totals)
+        .withColumns({"sim_week": calendar.sim_week(), "hour_of_day": calendar.hour_of_day()})
+        .cube("sim_week", "hour_of_day", "type_name")
+        .agg(*_sums())
         .withColumn("fraud_rate", stats.percent(F.col("fraud_count"), F.col("transaction_count")))
     )
 
 
-def hourly_totals(payments: DataFrame) -> DataFrame:
-    """Count, amount and fraud count per step and type, of a table or of a stream."""
-    return payments.groupBy("step", "type_name").agg(
-        F.count("*").alias("transaction_count"),
-        F.sum("amount").alias("total_amount"),
-        F.count_if("is_fraud").alias("fraud_count"),
-    )
+def _sums() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in MEASURES]

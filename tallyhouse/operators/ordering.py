@@ -21,8 +21,9 @@ from tallyhouse.operators.materialize import Measured, materialize
 from tallyhouse.operators.sketching import in_merge_groups, merged_quantiles
 from tallyhouse.session import parallelism, run_together
 
-RANGES_PER_TASK = 8
-MAX_RANGES = 30_000
+# Ranges are hashed to tasks, so each task needs many for the loads to even out.
+RANGES_PER_TASK = 16
+MAX_RANGES = 60_000
 
 # monotonically_increasing_id() keeps the position within the partition in its low 33 bits.
 _POSITION_BITS = 33

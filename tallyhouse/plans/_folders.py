@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analysis.volumes import as_totals
 from tallyhouse.errors import OutputError
 from tallyhouse.ingest.complaints import read_staged_complaints
 from tallyhouse.ingest.payments import read_staged_payments
@@ -44,11 +45,21 @@ def valid_payments(spark: SparkSession, data_dir: str, with_names: bool = False)
     return for_analysis(staged_payments(spark, data_dir))
 
 
+def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the valid payments by step and type: a warehouse's stored ones, or else one per payment."""
+    lake = Lake(spark, data_dir)
+    if Warehouse.exists(lake):
+        return Warehouse.open(lake).hourly_totals()
+    return as_totals(for_analysis(staged_payments(spark, data_dir)))
+
+
 def all_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed complaints of every product that the folder has."""
     lake = Lake(spark, data_dir)
     if lake.is_batched(MERGED):
         return lake.read_latest_batch(MERGED, COMPLAINTS)
+    if Warehouse.exists(lake) and "complaints" in (loaded := Warehouse.open(lake).tables):
+        return loaded["complaints"]
     if lake.has("ingested_complaints") and not lake.has("complaints"):
         return conform(read_staged_complaints(lake))[0]
     return read_table(spark, data_dir, "complaints")

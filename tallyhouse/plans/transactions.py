@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import amounts, balances, sketches, volumes
+from tallyhouse.functions.calendar import sim_day
 from tallyhouse.operators.materialize import checkpoint
-from tallyhouse.plans._folders import output_lake, valid_payments
+from tallyhouse.plans._folders import output_lake, payment_totals, valid_payments
 from tallyhouse.plans._sql import VALID
 from tallyhouse.session import run_together
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payments of each day and type."""
-    return volumes.daily_volume(volumes.daily_totals(valid_payments(spark, data_dir)))
+    return volumes.daily_volume(volumes.daily_totals(payment_totals(spark, data_dir)))
 
 
 DAILY_VOLUME_SQL = f"""
@@ -25,7 +26,7 @@ WITH {VALID} SELECT sim_day, type AS type_name, count(*) AS transaction_count FR
 
 def daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fraudulent payments of each day that has any."""
-    return volumes.daily_fraud(volumes.daily_totals(valid_payments(spark, data_dir).where("is_fraud")))
+    return volumes.daily_fraud(payment_totals(spark, data_dir).withColumn("sim_day", sim_day()))
 
 
 DAILY_FRAUD_SQL = f"WITH {VALID} SELECT sim_day, count(*) AS fraud_count FROM valid WHERE fraud GROUP BY ALL"
@@ -33,7 +34,7 @@ DAILY_FRAUD_SQL = f"WITH {VALID} SELECT sim_day, count(*) AS fraud_count FROM va
 
 def daily_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the amounts of each day and type."""
-    return volumes.daily_mean_amount(volumes.daily_totals(valid_payments(spark, data_dir)))
+    return volumes.daily_mean_amount(volumes.daily_totals(payment_totals(spark, data_dir)))
 
 
 DAILY_MEAN_AMOUNT_SQL = f"""
@@ -44,14 +45,14 @@ WITH {VALID} SELECT sim_day, type AS type_name, avg(amount) AS mean_amount FROM
 def daily_series_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write daily volume, fraud count and mean amount as chart data from one scan, and return them stacked."""
     write = output_lake(spark, data_dir, out_dir).write_report
-    totals = checkpoint(volumes.daily_totals(valid_payments(spark, data_dir)))
+    daily = checkpoint(volumes.daily_totals(payment_totals(spark, data_dir)))
     run_together(
         spark,
-        partial(write, "daily_volume", volumes.daily_volume(totals), ["sim_day", "type_name"]),
-        partial(write, "daily_fraud", volumes.daily_fraud(totals), ["sim_day"]),
-        partial(write, "daily_mean_amount", volumes.daily_mean_amount(totals), ["sim_day", "type_name"]),
+        partial(write, "daily_volume", volumes.daily_volume(daily), ["sim_day", "type_name"]),
+        partial(write, "daily_fraud", volumes.daily_fraud(daily), ["sim_day"]),
+        partial(write, "daily_mean_amount", volumes.daily_mean_amount(daily), ["sim_day", "type_name"]),
     )
-    return volumes.stacked_daily_series(totals)
+    return volumes.stacked_daily_series(daily)
 
 
 DAILY_SERIES_REPORT_SQL = f"""
@@ -64,7 +65,7 @@ UNION ALL SELECT 'fraud', sim_day, NULL, count(*) FROM valid WHERE fraud GROUP B
 
 def fraud_calendar_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give volume and fraud rate by week, hour of day and type, with every subtotal."""
-    return volumes.calendar_cube(valid_payments(spark, data_dir))
+    return volumes.calendar_cube(payment_totals(spark, data_dir))
 
 
 FRAUD_CALENDAR_CUBE_SQL = f"""

@@ -11,6 +11,7 @@ from tallyhouse.plans._folders import (
     all_complaints,
     kept_complaints,
     output_lake,
+    payment_totals,
     staged_payments,
     stored_star,
     valid_payments,
@@ -168,7 +169,7 @@ JOIN wh_accounts receiver ON receiver_account_id = receiver.id
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve ``v_monthly_volume``: payment count and amount per 30-day month and type."""
-    return views.publish("v_monthly_volume", views.monthly_volume(valid_payments(spark, data_dir)))
+    return views.publish("v_monthly_volume", views.monthly_volume(payment_totals(spark, data_dir)))
 
 
 MONTHLY_VOLUME_SQL = f"""
@@ -181,7 +182,7 @@ FROM valid GROUP BY ALL
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve ``v_fraud_by_type``: fraud count and fraud fraction per type."""
-    return views.publish("v_fraud_by_type", views.fraud_by_type(valid_payments(spark, data_dir)))
+    return views.publish("v_fraud_by_type", views.fraud_by_type(payment_totals(spark, data_dir)))
 
 
 FRAUD_BY_TYPE_SQL = f"""

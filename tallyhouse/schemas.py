@@ -66,6 +66,14 @@ COMPLAINT_UPDATES = StructType([*_columns(update_id=LongType(), updated_at=Times
 
 OBSERVATIONS = _columns(series_id=StringType(), obs_date=DateType(), obs_value=DoubleType())
 
+TOTALS = _columns(
+    step=IntegerType(),
+    type_name=StringType(),
+    transaction_count=LongType(),
+    total_amount=DoubleType(),
+    fraud_count=LongType(),
+)
+
 STORED_FACTS = _columns(
     transaction_id=LongType(),
     step=IntegerType(),

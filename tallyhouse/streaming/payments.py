@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analysis.volumes import hourly_totals
+from tallyhouse.analysis.volumes import as_totals, hourly_totals
 from tallyhouse.detection import rules
 from tallyhouse.functions.reshape import each_integer
 from tallyhouse.schemas import OUTFLOW_TYPES, PAYMENT, PAYMENT_VALUES
@@ -38,7 +38,7 @@ def load(staged: DataFrame, lake: Lake, every: str | None = None) -> tuple[DataF
 def keep_hourly_totals(staged: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Write a new version of ``hourly_volume`` after each batch. The state is one row per hour and type."""
     table = "hourly_volume"
-    totals = hourly_totals(for_analysis(staged))
+    totals = hourly_totals(as_totals(for_analysis(staged)))
 
     def write(batch: DataFrame, number: int) -> None:
         lake.write_batch(table, batch, number)

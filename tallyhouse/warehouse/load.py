@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.analysis import volumes
 from tallyhouse.errors import WarehouseError
 from tallyhouse.functions import ledger
 from tallyhouse.operators.constraints import require_same_count
 from tallyhouse.operators.materialize import Measured, checkpoint
+from tallyhouse.schemas import TOTALS
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import quality, star, views
@@ -27,15 +29,17 @@ TYPES = "dim_transaction_type"
 ACCOUNTS = "dim_account"
 STEPS = "dim_time"
 COMPLAINTS = "complaints"
+HOURLY_TOTALS = "hourly_totals"
 
 _LOAD_NOTE = "warehouse"
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The stored tables of one finished load, by name."""
+    """The stored tables of one load, and the hourly totals that spare volume queries a scan of the facts."""
 
-    tables: dict[str, DataFrame]
+    def __init__(self, lake: Lake, schemas: Mapping[str, StructType]):
+        self._lake = lake
+        self._schemas = schemas
 
     @staticmethod
     def exists(lake: Lake) -> bool:
@@ -48,7 +52,12 @@ class Warehouse:
         note = lake.read_note(_LOAD_NOTE)
         if not note.get("finished"):
             raise WarehouseError(f"{lake.root} holds no finished load; run the load again")
-        return cls({name: lake.read(name, StructType.fromJson(schema)) for name, schema in note["tables"].items()})
+        return cls(lake, {name: StructType.fromJson(schema) for name, schema in note["tables"].items()})
+
+    @cached_property
+    def tables(self) -> dict[str, DataFrame]:
+        """The loaded tables by name."""
+        return {name: self._lake.read(name, schema) for name, schema in self._schemas.items()}
 
     @property
     def star(self) -> star.Star:
@@ -59,19 +68,23 @@ class Warehouse:
         """The facts in the shape that the analyses read."""
         return star.facts_for_analysis(self.star, with_names)
 
+    def hourly_totals(self) -> DataFrame:
+        """The facts summed per step and type."""
+        return self._lake.read(HOURLY_TOTALS, TOTALS)
+
     def publish_views(self) -> None:
         """Offer the warehouse's views to this session's SQL."""
-        views.publish_all(self.payments(), self.tables.get(COMPLAINTS))
+        views.publish_all(self.tables[FACTS], self.hourly_totals(), self.tables.get(COMPLAINTS))
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the warehouse's tables and views."""
         self.publish_views()
         for name, rows in self.tables.items():
             rows.createOrReplaceTempView(name)
-        return self.tables[FACTS].sparkSession.sql(statement)
+        return self._lake.spark.sql(statement)
 
     def row_counts(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of every stored table."""
+        """``table_name`` and ``row_count`` of every loaded table."""
         counts = (
             rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
             for name, rows in self.tables.items()
@@ -93,10 +106,11 @@ def load(lake: Lake, payments: DataFrame, complaints: DataFrame | None = None, r
             raise WarehouseError(f"The stored table {name} has other columns; reload to recreate it")
 
     lake.write_note(_LOAD_NOTE, {"finished": False})
-    written = run_together(lake.spark, *(partial(lake.replace, name, rows) for name, rows in tables.items()))
-    warehouse = Warehouse(dict(zip(tables, written, strict=True)))
-    _verify(warehouse, payments)
-    schemas = {name: rows.schema.jsonValue() for name, rows in warehouse.tables.items()}
+    run_together(lake.spark, *(partial(lake.replace, name, rows) for name, rows in tables.items()))
+    warehouse = Warehouse(lake, {name: rows.schema for name, rows in tables.items()})
+    totals = _hourly_totals(warehouse.star)
+    run_together(lake.spark, lambda: _verify(warehouse, payments), lambda: lake.replace(HOURLY_TOTALS, totals))
+    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
     lake.write_note(_LOAD_NOTE, {"finished": True, "tables": schemas})
     warehouse.publish_views()
     return warehouse
@@ -136,6 +150,12 @@ def invalid_payments(payments: DataFrame) -> DataFrame:
     return payments.withColumn("reject_reason", ledger.reject_reason()).where("reject_reason IS NOT NULL")
 
 
+def _hourly_totals(stored: star.Star) -> DataFrame:
+    """Sum the facts by type id first, so that only the sums are joined to the type names."""
+    by_id = volumes.hourly_totals(volumes.as_totals(stored.facts.withColumnRenamed("transaction_type_id", "type_name")))
+    return by_id.withColumnRenamed("type_name", "id").join(stored.types, "id").select(*TOTALS.names)
+
+
 def _verify(warehouse: Warehouse, payments: DataFrame) -> None:
     source_rows, loaded, rejected, _ = run_together(
         payments.sparkSession,

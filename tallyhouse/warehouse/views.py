@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analysis.volumes import add_up
 from tallyhouse.functions import calendar
 
 ANOMALY_TOLERANCE = 0.1
 
 
-def monthly_volume(payments: DataFrame) -> DataFrame:
+def monthly_volume(totals: DataFrame) -> DataFrame:
     """``v_monthly_volume``: payment count and total amount per 30-day month and type."""
-    return payments.groupBy(calendar.sim_month().alias("sim_month"), F.col("type_name").alias("transaction_type")).agg(
-        F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount")
-    )
+    dated = totals.withColumn("sim_day", calendar.sim_day())
+    monthly = add_up(dated, calendar.sim_month().alias("sim_month"), F.col("type_name").alias("transaction_type"))
+    return monthly.drop("fraud_count")
 
 
-def fraud_by_type(payments: DataFrame) -> DataFrame:
+def fraud_by_type(totals: DataFrame) -> DataFrame:
     """``v_fraud_by_type``: fraud count and fraud rate, as a fraction, per type."""
-    return (
-        payments.groupBy(F.col("type_name").alias("transaction_type"))
-        .agg(F.count_if("is_fraud").alias("fraud_count"), F.count("*").alias("total_count"))
-        .withColumn("fraud_rate", F.col("fraud_count") / F.col("total_count"))
+    return add_up(totals, "type_name").selectExpr(
+        "type_name AS transaction_type",
+        "fraud_count",
+        "transaction_count AS total_count",
+        "fraud_count / transaction_count AS fraud_rate",
     )
 
 
@@ -32,10 +34,10 @@ def monthly_complaints(complaints: DataFrame) -> DataFrame:
     return complaints.groupBy("product", year, month).agg(F.count_distinct("complaint_id").alias("complaint_count"))
 
 
-def balance_anomalies(payments: DataFrame, tolerance: float = ANOMALY_TOLERANCE) -> DataFrame:
+def balance_anomalies(payments: DataFrame, key: str = "payment_id", tolerance: float = ANOMALY_TOLERANCE) -> DataFrame:
     """``v_balance_anomalies``: payments not labelled fraud whose sender balance did not move by the amount."""
     anomalies = payments.where(~F.col("is_fraud") & (F.abs("balance_drain") > tolerance))
-    return anomalies.select("payment_id", "step", "amount", "balance_drain", "is_fraud")
+    return anomalies.select(key, "step", "amount", "balance_drain", "is_fraud")
 
 
 def publish(name: str, view: DataFrame) -> DataFrame:
@@ -44,10 +46,10 @@ def publish(name: str, view: DataFrame) -> DataFrame:
     return view.sparkSession.table(name)
 
 
-def publish_all(payments: DataFrame, complaints: DataFrame | None) -> None:
-    """Offer every view over a warehouse's payments and, if it has any, its complaints."""
-    publish("v_monthly_volume", monthly_volume(payments))
-    publish("v_fraud_by_type", fraud_by_type(payments))
-    publish("v_balance_anomalies", balance_anomalies(payments).withColumnRenamed("payment_id", "transaction_id"))
+def publish_all(facts: DataFrame, totals: DataFrame, complaints: DataFrame | None) -> None:
+    """Offer every view over a warehouse's facts, their hourly totals and, if it has any, its complaints."""
+    publish("v_monthly_volume", monthly_volume(totals))
+    publish("v_fraud_by_type", fraud_by_type(totals))
+    publish("v_balance_anomalies", balance_anomalies(facts, key="transaction_id"))
     if complaints is not None:
         publish("v_monthly_complaints", monthly_complaints(complaints))

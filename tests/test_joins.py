@@ -43,6 +43,12 @@ def test_a_hot_key_of_the_table_is_spread_too(spark):
     assert matches.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_a_hot_negative_zero_still_matches_zero(large_data_spark):
+    rows = large_data_spark.range(ROWS, numPartitions=8).selectExpr("-double(id div 1000000) AS key")
+    zero = measure(large_data_spark.range(1).selectExpr("double(id) AS key"))
+    assert lookup(rows, zero, ["key"]).count() == ROWS
+
+
 @pytest.mark.parametrize("compute", [measure, materialize, store])
 def test_long_text_counts_against_the_broadcast_limit(spark, compute):
     session = new_session(spark, {SMALL_TABLE_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -2,7 +2,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.errors import DataQualityError, RowCountMismatch, WarehouseError
-from tallyhouse.plans import detection, fraud, quality, warehouse
+from tallyhouse.plans import detection, fraud, quality, transactions, warehouse
 from tallyhouse.schemas import PAYMENTS
 from tallyhouse.sources.lake import OWN_FOLDER, Lake
 from tallyhouse.warehouse import load
@@ -20,8 +20,9 @@ def loaded(spark, odd_dir, sample_dir, tmp_path_factory):
     warehouse.load_warehouse(lake.spark, sample_dir, lake.root)
     with stops_while_writing(load.FACTS):
         warehouse.load_warehouse(lake.spark, odd_dir, lake.root)
-    with pytest.raises(WarehouseError, match="no finished load"):
-        fraud.overall_fraud_rate(lake.spark, lake.root)
+    for job in (fraud.overall_fraud_rate, transactions.daily_volume, warehouse.complaints_by_year_month):
+        with pytest.raises(WarehouseError, match="no finished load"):
+            job(lake.spark, lake.root)
     warehouse.load_warehouse(lake.spark, odd_dir, lake.root)
     return lake
 
@@ -62,6 +63,16 @@ def test_jobs_read_a_warehouse_as_they_read_staged_tables(spark, loaded, odd_dir
     assert_matches_sql(detection.account_flow_profile(spark, loaded.root), odd_dir, detection.ACCOUNT_FLOW_PROFILE_SQL)
 
 
+def test_volume_queries_read_the_stored_totals_and_not_the_facts(spark, loaded, odd_dir):
+    for job, sql in [
+        (transactions.daily_series_report, transactions.DAILY_SERIES_REPORT_SQL),
+        (transactions.fraud_calendar_cube, transactions.FRAUD_CALENDAR_CUBE_SQL),
+    ]:
+        assert_matches_sql(job(spark, loaded.root), odd_dir, sql)
+    read = transactions.daily_volume(spark, loaded.root).inputFiles()
+    assert {path.split("/")[-2] for path in read} == {f"{load.HOURLY_TOTALS}.parquet"}
+
+
 def test_a_loaded_warehouse_passes_every_check(spark, loaded, tmp_path):
     assert quality.quality_gate(spark, loaded.root, enforce=True).where("violations > 0 OR stops_run").isEmpty()
     quality.dq_table_constraints(spark, loaded.root, str(tmp_path), enforce=True)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources import files
+
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs several JVM calls each.
@@ -21,6 +28,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_shipped_to = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: dict[str, str] | None = None
@@ -55,6 +65,23 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, on executors where it is not installed."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came as an archive with the job, and the executors have it already.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{fresh_dir(spark, package.name)}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.uri(spark, path))
+        _shipped_to.add(spark.sparkContext)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks a shuffle is spread over."""
     adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -168,14 +168,14 @@ class PieceTransducer:
         BPE segments a prefix in one way only, so one state per character is enough for the filter.
         """
         levels = np.minimum(depths[arcs[0]], _VECTORISED_DEPTH + 1).astype(np.uint8)
-        order = np.argsort(levels, kind="stable")
+        order, vectorised = np.argsort(levels, kind="stable"), np.count_nonzero(levels <= _VECTORISED_DEPTH)
+        order[vectorised:] = order[vectorised:][np.argsort(arcs[0][order[vectorised:]], kind="stable")]
         ends, spans, pieces = (column[order] for column in arcs)
         # Every word starts from the extra state at index -1.
         sources = np.where(spans < depths[ends], ends - spans, -1)
         costs = np.append(np.full(len(depths), np.inf), 0)
         last_piece, last_span = np.full(len(costs), _NO_PIECE, np.int32), np.zeros(len(costs), np.int16)
 
-        vectorised = np.count_nonzero(levels <= _VECTORISED_DEPTH)
         for first, count in zip(*runs(levels[order[:vectorised]])):
             source, end, span, piece = (column[first : first + count] for column in (sources, ends, spans, pieces))
             offers = costs[source] + self._costs[piece]

@@ -8,6 +8,7 @@ and others, 2013) on their shards of the examples, and their states are averaged
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,16 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import _arrays as arrays
-from tallyhouse.llm._tasks import annotate, map_groups, text_of
+from tallyhouse.llm._tasks import annotate, map_groups, map_slices, slices, text_of
 from tallyhouse.llm._words import Words, byte_classes
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import checkpoint, materialize
 
 FEATURE_BITS = 18
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 6 << 20
 
 _FEATURES = 1 << FEATURE_BITS
 _FEATURE = np.dtype([("index", "<i4"), ("value", "<f4")])
+_SHARD = "labels array<boolean>, sizes array<int>, features binary"
 # A shard with fewer examples is passed over several times in an epoch.
 _MIN_UPDATES = 2000
 
@@ -56,32 +58,32 @@ def labelled_examples(
 ) -> DataFrame:
     """``text`` and ``label`` for at most ``max_examples`` distinct rows of ``labels``, chosen by a hash of their id.
 
-    Labels without id or value are left out, and a text counts once under each id and label.
+    Labels without id or value are left out, and a text counts once under each label.
     """
     usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna().distinct()
     chosen = materialize(usable.orderBy(F.xxhash64("id"), "label").limit(max_examples))
     texts = docs.select(F.col(id_col).alias("id"), "text")
-    return lookup(texts, chosen, ["id"]).distinct().drop("id")
+    return lookup(texts, chosen, ["id"]).drop("id").distinct()
 
 
 def fit_classifier(
     examples: DataFrame, text_col: str = "text", label_col: str = "label", settings: Ftrl = Ftrl()
 ) -> np.ndarray:
-    """Learn one weight per hashed feature from all ``examples``.
+    """Learn one weight per hashed feature from all distinct ``examples``.
 
     Any label but 0 is positive, and rows without one are left out. With no examples, all weights are 0.
     The result does not depend on the order or partitioning of the rows.
     """
     spark, text = examples.sparkSession, text_of(text_col)
     labelled = examples.select(text.alias("text"), (F.col(label_col).cast("double") != 0).alias("label")).dropna()
-    featured = annotate(labelled, F.col("text"), "features binary", lambda texts: [arrays.binary_rows(*_features(texts))])
-    stored = materialize(featured.select(F.xxhash64("text", "label").alias("draw"), "label", "features"))
-    sharded = stored.frame.withColumn("shard", F.pmod("draw", F.lit(math.ceil(stored.size / SHARD_BYTES))))
+    stored = materialize(labelled.distinct().withColumn("draw", F.xxhash64("text", "label")))
+    shard = F.pmod("draw", F.lit(max(1, math.ceil(stored.size / SHARD_BYTES))))
+    shards = checkpoint(map_groups(stored.frame.withColumn("shard", shard), ["shard"], _SHARD, _pack_shard))
 
     state = np.zeros((2, _FEATURES))
     for epoch in range(settings.epochs if stored.rows else 0):
-        kernel = partial(_train_shard, settings, spark.sparkContext.broadcast(state), epoch)
-        changes = map_groups(sharded, ["shard"], "index int, leader double, squares double", kernel)
+        kernel = partial(_train_shards, settings, spark.sparkContext.broadcast(state), epoch)
+        changes = map_slices(shards, "index int, leader double, squares double", kernel)
         index, *sums = changes.groupBy("index").sum("leader", "squares").toArrow().columns
         state[:, index.to_numpy()] += np.array([column.to_numpy() for column in sums]) / stored.rows
     return settings.weights(*state)
@@ -128,23 +130,34 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _train_shard(settings: Ftrl, start: Broadcast, epoch: int, shard: pa.Table) -> list:
+def _pack_shard(examples: pa.Table) -> list:
+    """One row with the labels and the sparse vectors of a shard, so that no epoch has to shuffle them."""
+    examples = examples.sort_by("draw")
+    features, offsets = zip(*map(_features, slices(examples["text"].chunks)))
+    sizes, features = np.concatenate(list(map(np.diff, offsets))), np.concatenate(features)
+    return [[examples["label"].to_numpy()], [sizes], arrays.binary_rows(features, np.array([0, len(features)]))]
+
+
+def _train_shards(settings: Ftrl, start: Broadcast, epoch: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for shard in batch.to_pylist():
+            vectors = np.split(np.frombuffer(shard["features"], _FEATURE), np.cumsum(shard["sizes"])[:-1])
+            yield _train(settings, start.value, epoch, vectors, shard["labels"])
+
+
+def _train(settings: Ftrl, start: np.ndarray, epoch: int, vectors: list[np.ndarray], labels: list[bool]) -> list:
     """Update the state example by example. Returns its change, weighted by the number of examples."""
-    shard = shard.sort_by("draw")
-    content, offsets = arrays.flat_bytes(shard["features"])
-    vectors = np.split(content.view(_FEATURE), offsets[1:-1] // _FEATURE.itemsize)
-    labels = shard["label"].to_numpy()
-    leader, squares = state = start.value.copy()
+    leader, squares = state = start.copy()
     shuffle = np.random.default_rng(epoch).permutation
-    for _ in range(math.ceil(_MIN_UPDATES / len(shard))):
-        for example in shuffle(len(shard)):
+    for _ in range(math.ceil(_MIN_UPDATES / len(labels))):
+        for example in shuffle(len(labels)):
             index, values = vectors[example]["index"].astype(np.intp), vectors[example]["value"].astype(np.float64)
             own_leader, own_squares = leader[index], squares[index]
             weights = settings.weights(own_leader, own_squares)
             gradient = (_sigmoid(weights @ values) - labels[example]) * values
             squares[index] = grown = own_squares + gradient**2
             leader[index] = own_leader + gradient - (np.sqrt(grown) - np.sqrt(own_squares)) / settings.alpha * weights
-    change = (state - start.value) * len(shard)
+    change = (state - start) * len(labels)
     touched = np.flatnonzero(change.any(axis=0))
     return [touched, *change[:, touched]]
 

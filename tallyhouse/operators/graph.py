@@ -11,13 +11,14 @@ import math
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import hot_keys, lookup, lookup_each, salted_join
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
 
-HOPS_BEFORE_SHORTCUTS = 8
+HOPS_BEFORE_SHORTCUTS = 6
+HOPS_PER_CLEAN_UP = 16
 MAX_PUSHES_PER_JOB = 16
 
 
@@ -33,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining.rows:
         merges.append(_merge_targets(remaining.frame))
-        remaining = store(_relabel(remaining.frame, merges[-1]))
+        superseded, remaining = remaining, store(_relabel(remaining.frame, merges[-1]))
+        superseded.release()
+    remaining.release()
     return reduce(lambda later, earlier: _follow(earlier, later), reversed([nodes, *merges])).frame
 
 
@@ -68,45 +71,73 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> Measured:
     """Find the earliest ``arrival`` at every ``node`` reachable from ``seeds`` along edges in time order.
 
     ``edges`` has a ``time`` column and ``seeds`` the columns ``node`` and ``arrival``. An edge can be
-    taken if its source was reached at that time or before. Each iteration extends only the nodes
-    that just improved. If chains turn out long, shortcuts of doubling length are added to the edges.
+    taken if its source was reached at that time or before. Each iteration extends, and writes, only the
+    nodes that just improved. If chains turn out long, the edges that can improve nothing are dropped,
+    and shortcuts of doubling length are added to the others.
     """
     routes = edges.selectExpr("src", "dst", "time AS departure", "time AS arrival")
-    shortcuts = None
-    offers = seeds.selectExpr("node", "arrival", "false AS known")
-    for hops in count():
-        best = offers.groupBy("node").agg(
-            F.min("arrival").alias("arrival"),
-            F.expr("min(arrival) IS DISTINCT FROM min(if(known, arrival, NULL)) AS improved"),
-        )
-        reached = store(best, improved=F.count_if("improved"))
-        if not reached.metrics["improved"]:
-            return reached.derive(reached.frame.drop("improved"))
-        if hops >= HOPS_BEFORE_SHORTCUTS and (shortcuts is None or shortcuts.rows):
-            shortcuts = _doubled(shortcuts or _earliest_inbound(routes))
-            routes = routes.unionByName(shortcuts.frame)
-        improved = reached.frame.where("improved").selectExpr("node AS src", "arrival AS ready")
-        frontier = reached.derive(improved) if reached.is_small else materialize(improved)
-        offers = (
-            lookup(routes, frontier, ["src"])
-            .where("ready <= departure")
-            .selectExpr("dst AS node", "arrival", "false AS known")
-            .unionByName(reached.frame.selectExpr("node", "arrival", "true AS known"))
-        )
-
-
-def _earliest_inbound(routes: DataFrame) -> Measured:
-    """Keep one route into each node, so that joining routes end to end never multiplies them."""
-    first = F.min(F.struct("arrival", "departure", "src")).alias("route")
-    return materialize(routes.where("src <> dst").groupBy("dst").agg(first).select("dst", "route.*"))
+    states = [frontier := store(_earliest(seeds))]
+    reached, shortcuts = frontier.frame, None
+    for hops in count(1):
+        if not frontier.rows:
+            break
+        if hops % HOPS_PER_CLEAN_UP == HOPS_BEFORE_SHORTCUTS:
+            states += [known := store(_earliest(reached)), useful := store(_useful(routes, known.frame))]
+            reached, routes = known.frame, useful.frame
+            shortcuts = shortcuts or _last_legs(routes)
+        if shortcuts and shortcuts.rows:
+            states.append(shortcuts := _doubled(shortcuts))
+            routes = routes.unionByName(shortcuts.frame.drop("ready"))
+        taken = lookup(routes, frontier.renamed(node="src", arrival="ready"), ["src"]).where("ready <= departure")
+        offers = _with_known(taken, reached).where("arrival IS DISTINCT FROM known")
+        states.append(frontier := store(offers.drop("known")))
+        reached = reached.unionByName(frontier.frame)
+    arrivals = materialize(_earliest(reached))
+    for state in states:
+        state.release()
+    return arrivals
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("node").agg(F.min("arrival").alias("arrival"))
+
+
+def _with_known(routes: DataFrame, reached: DataFrame) -> DataFrame:
+    """For each ``node``, its ``known`` arrival, and its earliest ``arrival`` if all ``routes`` can be taken."""
+    offers = routes.selectExpr("dst AS node", "arrival", "NULL AS known")
+    both = offers.unionByName(reached.withColumn("known", F.col("arrival")))
+    return both.groupBy("node").agg(F.min("arrival").alias("arrival"), F.min("known").alias("known"))
+
+
+def _useful(routes: DataFrame, reached: DataFrame) -> DataFrame:
+    """The routes whose start might be reached in time, and whose end is not yet reached as early."""
+    bounds = materialize(_with_known(routes, reached))
+    ends = [
+        (bounds.derive(bounds.frame.selectExpr("node AS src", "arrival AS at_best")), ["src"]),
+        (bounds.derive(bounds.frame.selectExpr("node AS dst", "known")), ["dst"]),
+    ]
+    is_useful = "src <> dst AND at_best <= departure AND (known IS NULL OR arrival < known)"
+    return lookup_each(routes, ends).where(is_useful).select(*routes.columns)
+
+
+def _last_legs(routes: DataFrame) -> Measured:
+    """One route for each node and time of arrival, so that joining routes end to end never multiplies them.
+
+    ``ready`` is the latest arrival at its start that is still in time, and so names the route before it.
+    """
+    legs = routes.groupBy("dst", "arrival").agg(F.max(F.struct("departure", "src")).alias("leg"))
+    legs = checkpoint(legs.select("dst", "arrival", "leg.*"))
+    events = legs.selectExpr("stack(2, src, departure, NULL, dst, arrival, arrival) AS (src, departure, ready)")
+    latest = F.max(F.max("ready")).over(Window.partitionBy("src").orderBy("departure"))
+    moments = materialize(events.groupBy("src", "departure").agg(latest.alias("ready")))
+    return materialize(lookup(legs, moments, ["src", "departure"]))
 
 
 def _doubled(routes: Measured) -> Measured:
-    """Prefix each route with the one that leads to its start in time."""
-    second_legs = routes.frame.selectExpr("src AS via", "dst", "departure AS leaves_via", "arrival")
-    joined = lookup(second_legs, routes.renamed(dst="via", arrival="reaches_via"), ["via"])
-    new_routes = joined.where("reaches_via <= leaves_via AND src <> dst")
-    return store(new_routes.select("src", "dst", "departure", "arrival"))
+    """Prefix each route with the one before it."""
+    second_legs = routes.frame.selectExpr("src AS via", "ready AS reaches_via", "dst", "arrival")
+    joined = lookup(second_legs, routes.renamed(dst="via", arrival="reaches_via"), ["via", "reaches_via"])
+    return store(joined.where("src <> dst").select("src", "dst", "departure", "arrival", "ready"))
 
 
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -123,7 +154,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     senders = sent.frame.selectExpr("src AS node", "0D AS share")
     first_hop = shares.selectExpr("dst AS node", "share").unionByName(senders)
     state = store(first_hop.groupBy("node").agg(F.expr("1 + sum(share) AS received"), F.expr("sum(share) AS pending")))
-    states = [state.frame]
+    states = [state]
     while True:
         pending = state.derive(state.frame.where("pending > 0").selectExpr("node AS src", "pending"))
         active = materialize(lookup(shares, pending, ["src"]), most=F.max("pending"))
@@ -132,10 +163,12 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         # Few pushes per job while the edges still thin out fast, and no more than damping alone would need.
         needed = math.ceil(math.log(tolerance / active.metrics["most"], damping))
         state = store(_push(active, min(needed, 4 ** len(states), MAX_PUSHES_PER_JOB)))
-        states.append(state.frame)
+        states.append(state)
         shares = active.frame.drop("pending")
-    totals = reduce(DataFrame.unionByName, states).groupBy("node").agg(F.sum("received").alias("received"))
-    ranked = materialize(totals, overall=F.sum("received"))
+    received = reduce(DataFrame.unionByName, (state.frame for state in states))
+    ranked = materialize(received.groupBy("node").agg(F.sum("received").alias("received")), overall=F.sum("received"))
+    for state in states:
+        state.release()
     return ranked.frame.select("node", (F.col("received") / F.lit(ranked.metrics["overall"] or 1.0)).alias("score"))
 
 

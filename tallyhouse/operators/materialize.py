@@ -5,8 +5,9 @@ Results go to the cluster's shared folder, so losing an executor never loses the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallyhouse.session import fresh_dir, shared_dir
+from tallyhouse.sources import files
 
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
@@ -29,6 +31,8 @@ class Measured:
     metrics: Mapping[str, Any] = field(default_factory=dict)
     # False for a table from outside, in which one join key may be very frequent.
     has_unique_keys: bool = True
+    # Frees the storage of a loop's state that nothing reads any more.
+    release: Callable[[], None] = field(default=lambda: None, repr=False)
 
     @property
     def is_small(self) -> bool:
@@ -77,7 +81,8 @@ def store(frame: DataFrame, **metrics: Column) -> Measured:
     observation = Observation()
     path = fresh_dir(spark, "state")
     frame.observe(observation, *_aggregates(frame, metrics)).write.parquet(path)
-    return _measured(spark.read.schema(frame.schema).parquet(path), observation.get)
+    stored = _measured(spark.read.schema(frame.schema).parquet(path), observation.get)
+    return replace(stored, release=partial(files.remove_folder, spark, path))
 
 
 def _aggregates(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:

@@ -36,6 +36,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made, with all that is in it."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, None if there is no such file."""
     file_system, location = _locate(spark, path)

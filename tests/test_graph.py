@@ -7,6 +7,8 @@ import pytest
 from tallyhouse.operators import graph
 from tallyhouse.plans import detection
 from tallyhouse.schemas import OUTFLOW_TYPES
+from tallyhouse.session import shared_dir
+from tallyhouse.sources import files
 from tests.compare import assert_same_rows, valid_payments
 from tests.made_up import frame
 
@@ -70,6 +72,20 @@ def test_arrivals_follow_a_long_chain_in_few_iterations(spark, stored_states):
     assert len(stored_states) < 50
 
 
+def test_innocent_transfers_do_not_slow_a_long_chain(spark, monkeypatch):
+    iterations = []
+    monkeypatch.setattr(graph, "count", lambda start: (iterations.append(1) or hop for hop in range(start, 1000)))
+    chain = [(node, node + 1, 10 * node + 10) for node in range(200)]
+    before_the_taint = [(500, 501, 0), (501, 500, 0)] + [(500, node, 1) for node in range(1, 201)]
+    after_the_taint = [(600 + node, node, 10 * node + 5) for node in range(1, 201)]
+    edges = frame(spark, chain + before_the_taint + after_the_taint, "src long, dst long, time int")
+    left_before = files.glob(spark, f"{shared_dir(spark)}/state-*")
+    reached = graph.earliest_arrivals(edges, frame(spark, [(0, 0)], "node long, arrival int"))
+    assert dict(reached.frame.collect()) == {node: 10 * node for node in range(201)}
+    assert len(iterations) < 25
+    assert sorted(files.glob(spark, f"{shared_dir(spark)}/state-*")) == sorted(left_before)
+
+
 def test_a_longer_but_earlier_route_opens_further_edges(spark):
     edges = [("a", "d", 9), ("a", "b", 1), ("b", "c", 2), ("c", "d", 3), ("d", "e", 4)]
     reached = graph.earliest_arrivals(

@@ -9,6 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.errors import RowCountMismatch
 from tallyhouse.functions.reshape import stack
@@ -81,23 +82,47 @@ Rule = NotNull | NotNegative | Unique | ForeignKey
 def count_violations(tables: Tables, rules: Mapping[tuple, Rule], label_columns: Sequence[str]) -> DataFrame:
     """One row per rule: its key in ``rules``, under ``label_columns``, and its ``violations``.
 
-    The rules that look at single rows share one scan per table.
+    The rules that look at single rows share one scan per table, and so do its foreign keys of one kind.
     """
-    columns = [*label_columns, "violations"]
-    row_tests = defaultdict(dict)
-    reports = []
+    scans = defaultdict(dict)
     for label, rule in rules.items():
-        if _is_key_rule(rule):
-            total = rule.broken_keys(tables).selectExpr("coalesce(sum(violations), 0) AS total")
-            reports.append(total.select(stack(columns, [(*label, F.col("total"))])))
+        if isinstance(rule, ForeignKey):
+            key_type = tables[rule.table].schema[rule.column].dataType
+            scans[_count_orphans, rule.table, isinstance(key_type, IntegralType) or key_type][label] = rule
         else:
-            row_tests[rule.table][label] = F.count_if(rule.broken())
-    for table, tests in row_tests.items():
-        totals = tables[table].agg(F.array(*tests.values()).alias("totals"))
-        reports.append(totals.select(stack(columns, [(*label, totals.totals[i]) for i, label in enumerate(tests)])))
+            scans[(_count_repeats, label) if isinstance(rule, Unique) else (_count_rows, rule.table)][label] = rule
+    reports = []
+    for (count, *_), shared in scans.items():
+        totals = count(tables, list(shared.values())).toDF("totals")
+        rows = [(*label, totals.totals[number]) for number, label in enumerate(shared)]
+        reports.append(totals.select(stack([*label_columns, "violations"], rows)))
     return reduce(DataFrame.unionByName, reports)
 
 
+def _count_rows(tables: Tables, rules: Sequence[NotNull | NotNegative]) -> DataFrame:
+    return tables[rules[0].table].agg(F.array(*(F.count_if(rule.broken()) for rule in rules)))
+
+
+def _count_repeats(tables: Tables, rules: Sequence[Unique]) -> DataFrame:
+    return rules[0].broken_keys(tables).agg(F.array(F.count("*")))
+
+
+def _count_orphans(tables: Tables, rules: Sequence[ForeignKey]) -> DataFrame:
+    """Tally the uses of every key beside the parents' rows, each parent read once however many rules point to it."""
+    parents = list(dict.fromkeys((rule.parent, rule.parent_column) for rule in rules))
+    uses = [(parents.index((rule.parent, rule.parent_column)), F.col(rule.column), n) for n, rule in enumerate(rules)]
+    entries = [tables[rules[0].table].select(stack(["parent", "key", "rule"], uses))]
+    for number, (table, column) in enumerate(parents):
+        entries.append(tables[table].where(F.isnotnull(column)).select(F.lit(number), column, F.lit(-1)))
+    counted = (
+        F.count_if((F.col("rule") == number) & (F.isnotnull("key") | F.lit(rule.include_nulls)))
+        for number, rule in enumerate(rules)
+    )
+    tallied = reduce(DataFrame.union, entries).groupBy("parent", "key")
+    orphans = tallied.agg(F.array(*counted).alias("uses"), F.expr("min(rule) < 0 AS is_known")).where("NOT is_known")
+    return orphans.agg(F.array(*(F.zeroifnull(F.sum(orphans.uses[number])) for number in range(len(rules)))))
+
+
 def with_broken_rules(tables: Tables, table: str, rules: Mapping[str, Rule], name: str) -> DataFrame:
     """Add to ``table`` the comma-separated names of the ``rules`` each row breaks, empty if it breaks none.
 

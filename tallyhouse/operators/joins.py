@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,7 +14,6 @@ from tallyhouse.operators.materialize import Measured
 from tallyhouse.session import parallelism
 
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
 MIN_SAMPLED_ROWS = 10
 
 
@@ -42,12 +42,19 @@ def lookup(
 
 
 def lookup_each(
-    rows: DataFrame, tables: Sequence[tuple[Measured, Sequence[str]]], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    tables: Sequence[tuple[Measured, Sequence[str]]],
+    how: str = "inner",
+    null_safe: bool = False,
+    find_hot: Callable[[Sequence[str]], Sequence[int]] | None = None,
 ) -> DataFrame:
-    """:func:`lookup` several tables, each on its own columns, without one's hot-key search repeating earlier joins."""
-    joined = rows
+    """:func:`lookup` several tables, each on its own columns, without one's hot-key search repeating earlier joins.
+
+    ``find_hot`` may give the hot keys of some columns in a cheaper way than by sampling ``rows``.
+    """
+    joined, find_hot = rows, find_hot or partial(hot_keys, rows)
     for table, on in tables:
-        joined = lookup(joined, table, on, how, null_safe, hot=() if table.is_small else hot_keys(rows, on))
+        joined = lookup(joined, table, on, how, null_safe, hot=() if table.is_small else find_hot(on))
     return joined
 
 
@@ -82,11 +89,21 @@ def salted_join(
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold at least one in ``MAX_HOT_KEYS`` rows of a sample, so at most that many."""
+    """Hashes of the keys that would overload a task, judged by a sample. See :func:`max_hot_keys`."""
     counts = rows.select(_key_hash(rows, on).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    frequent = counts.where(F.col("count") >= F.greatest(sampled / MAX_HOT_KEYS, F.lit(MIN_SAMPLED_ROWS)))
-    return [row.key for row in frequent.collect()]
+    share = counts.agg(F.sum("count")).scalar() / max_hot_keys(rows.sparkSession)
+    return [row.key for row in counts.where(F.col("count") >= F.greatest(share, F.lit(MIN_SAMPLED_ROWS))).collect()]
+
+
+def counted_hot_keys(counts: DataFrame, on: Sequence[str], count: str, total: int) -> list[int]:
+    """:func:`hot_keys` without a scan, where the ``count`` of each key among ``total`` rows is known."""
+    least = max(total / max_hot_keys(counts.sparkSession), MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
+    return [key for (key,) in counts.where(F.col(count) >= least).select(_key_hash(counts, on)).collect()]
+
+
+def max_hot_keys(spark: SparkSession) -> int:
+    """A key is hot if it has one in so many rows, which is a quarter of a task's share or less."""
+    return max(1000, 4 * parallelism(spark))
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:

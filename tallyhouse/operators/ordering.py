@@ -24,11 +24,19 @@ from tallyhouse.session import parallelism, run_together
 # Ranges are hashed to tasks, so each task needs many for the loads to even out.
 RANGES_PER_TASK = 16
 MAX_RANGES = 60_000
+# Small tables get fewer, since every range is a constant of the plan.
+MIN_RANGES = 128
+MIN_ROWS_PER_RANGE = 10_000
 
 # monotonically_increasing_id() keeps the position within the partition in its low 33 bits.
 _POSITION_BITS = 33
 
 
+def sorted_summary(summary: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a result with a row per day, type or the like. One task does that, without sampling ranges first."""
+    return summary.repartition(1).sortWithinPartitions(*order)
+
+
 def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
     """Add ``name``, running from ``after + 1`` without gaps in the order of a unique numeric column.
 
@@ -124,13 +132,17 @@ def _with_ranges(rows: DataFrame, range_columns: Mapping[str, str]) -> DataFrame
     precision = max(ranges, 1024)
     cuts = [index / ranges for index in range(1, ranges)]
     sketches = in_merge_groups(rows).agg(
-        *(F.kll_sketch_agg_double(F.col(column).cast("double"), precision).alias(column) for column in range_columns)
+        F.count("*").alias("_rows"),
+        *(F.kll_sketch_agg_double(F.col(column).cast("double"), precision).alias(column) for column in range_columns),
     )
     boundaries = sketches.agg(
-        *(F.when(F.count("*") > 0, merged_quantiles(column, precision, cuts)).alias(column) for column in range_columns)
+        F.zeroifnull(F.sum("_rows")).alias("_rows"),
+        *(F.when(F.count("*") > 0, merged_quantiles(name, precision, cuts)).alias(name) for name in range_columns),
     ).first()
+    stride = math.ceil(ranges / max(MIN_RANGES, boundaries["_rows"] // MIN_ROWS_PER_RANGE))
     for column, range_column in range_columns.items():
-        bucketizer = Bucketizer(splits=_splits(boundaries[column] or []), inputCol="_value", outputCol="_bucket")
+        splits = _splits((boundaries[column] or [])[stride - 1 :: stride])
+        bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
         # Adding zero turns -0.0 into 0.0; the bucket search would tell them apart.
         bucketed = bucketizer.transform(rows.withColumn("_value", F.col(column).cast("double") + 0.0))
         rows = bucketed.withColumn(range_column, F.col("_bucket").cast("int")).drop("_value", "_bucket")

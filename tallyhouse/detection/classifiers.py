@@ -21,11 +21,13 @@ from tallyhouse.sources.lake import Lake
 
 # Spark's penalty is half this times the sum of the squared weights.
 L2_PENALTY = 1e-4
+# A guard only: the fits converge long before.
+MAX_ITERATIONS = 1000
 THRESHOLD_STEPS = 100
 UNINFORMED_SCORE = 0.0
 
 FAMILIES: dict[str, Callable[..., Predictor]] = {
-    "logistic_regression": partial(LogisticRegression, regParam=L2_PENALTY, maxIter=25),
+    "logistic_regression": partial(LogisticRegression, regParam=L2_PENALTY, maxIter=MAX_ITERATIONS),
     "decision_tree": partial(DecisionTreeClassifier, maxDepth=5, maxBins=64, seed=0),
 }
 FRAUD_WEIGHTS = (1.0, 10.0)
@@ -38,7 +40,7 @@ def logistic_weights(payments: DataFrame) -> DataFrame:
     if not cells.metrics["has_both_classes"]:
         return spark.range(0).selectExpr("string(NULL) AS term", "double(NULL) AS weight")
     model = LogisticRegression(
-        weightCol="payments", regParam=L2_PENALTY, standardization=False, maxIter=1000, tol=1e-12
+        weightCol="payments", regParam=L2_PENALTY, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-12
     ).fit(cells.frame)
     terms = ("intercept", "log_amount", *BASIC_SIGNALS)
     weights = (model.intercept, *model.coefficients.toArray().tolist())

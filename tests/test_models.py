@@ -44,6 +44,13 @@ def test_logistic_weights_match_newtons_method_on_the_single_payments(case):
     assert dict(models.fraud_logistic_weights(*case).collect()) == pytest.approx(dict(zip(terms, weights)), rel=1e-3)
 
 
+def test_the_scoring_model_is_fitted_until_it_converges(spark, sample_dir):
+    cells = features.training_cells(for_analysis(read_table(spark, sample_dir, "payments")), features.ALL_SIGNALS)
+    summary = classifiers.FAMILIES["logistic_regression"](weightCol="payments").fit(cells.frame).summary
+    assert summary.totalIterations < classifiers.FAMILIES["logistic_regression"]().getMaxIter()
+    assert summary.objectiveHistory[-1] == pytest.approx(summary.objectiveHistory[-2], rel=1e-5)
+
+
 def test_the_classifier_finds_later_fraud(spark, sample_dir, tmp_path):
     scores = models.fraud_classifier_scores(spark, sample_dir, str(tmp_path)).toPandas()
     later = valid_payments(sample_dir).query("sim_day > 18")

@@ -12,7 +12,7 @@ from tallyhouse.functions import ledger, stats
 from tallyhouse.functions.calendar import LAST_BUSY_DAY, up_to_day
 from tallyhouse.functions.reshape import stack
 from tallyhouse.operators import distributions
-from tallyhouse.operators.materialize import checkpoint
+from tallyhouse.operators.materialize import checkpoint, materialize
 from tallyhouse.operators.quantiles import exact_quantiles, overall_quantile, overall_quantiles
 
 DRAIN_LEVELS = {"75th": 0.75, "90th": 0.9, "95th": 0.95, "99th": 0.99}
@@ -112,12 +112,15 @@ def lift(payments: DataFrame) -> DataFrame:
 def summary(payments: DataFrame) -> DataFrame:
     """All of the fraud analysis as ``section``, ``metric`` and ``value``, with a ``position`` to sort by.
 
-    Every percentile comes from the same two scans, and every other figure from two aggregations.
+    Every percentile comes from the same two scans, and every other figure from a third.
     """
     figures = [(section, *figure) for section, named in _overall_figures(payments).items() for figure in named.items()]
-    totals = payments.agg(F.array(*(value.cast("double") for _, _, value in figures)).alias("values"))
+    values = F.array(*(value.cast("double") for _, _, value in figures)).alias("values")
+    groups = materialize(payments.rollup("type_name").agg(values, _prevalence()["fraud_rate"].alias("fraud_rate")))
+    # Over no rows, a rollup lacks the grand total.
+    totals = groups.frame.where("type_name IS NULL") if groups.rows else payments.limit(0).agg(values)
     rows = [(section, metric, totals["values"][i], float(i)) for i, (section, metric, _) in enumerate(figures)]
-    by_type = fraud_rates(payments, "type_name").selectExpr(
+    by_type = groups.frame.where("type_name IS NOT NULL").selectExpr(
         "'fraud_by_type' AS section", "type_name AS metric", "fraud_rate AS value", "-fraud_rate AS position"
     )
     section_no = F.array_position(F.lit(list(SUMMARY_SECTIONS)), F.col("section"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.functions.reshape import constant_rows
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources.lake import Lake
@@ -22,7 +23,12 @@ def sql(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> Da
     return Warehouse.open(Lake(spark, data_dir)).sql(statement)
 
 
-COMMANDS = {**JOBS, "sql": sql}
+def compact(spark: SparkSession, data_dir: str, table: str = "wh_facts") -> DataFrame:
+    """Merge the batches of a table in an output folder into well-sized files."""
+    return constant_rows(spark, ["table_name", "batches"], [(table, len(Lake.at(spark, data_dir).compact(table)))])
+
+
+COMMANDS = {**JOBS, "sql": sql, "compact": compact}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -13,12 +13,24 @@ class DataQualityError(TallyhouseError):
     """A table breaks a rule that later jobs rely on."""
 
 
+class GateFailure(DataQualityError):
+    """The facts fail the check ``check_name`` of the quality gate."""
+
+    def __init__(self, check_name: str, violations: int):
+        super().__init__(f"The check {check_name} found {violations} violations")
+        self.check_name = check_name
+
+
+class EmptyLoad(DataQualityError):
+    """A load has no facts, and was not allowed to be empty."""
+
+
 class RowCountMismatch(DataQualityError):
     """A step that must keep every row lost or multiplied some."""
 
 
 class WarehouseError(TallyhouseError):
-    """The stored warehouse is half loaded or has an outdated layout."""
+    """The stored warehouse has no finished load, or an outdated layout."""
 
 
 class OutputError(TallyhouseError):

@@ -16,6 +16,8 @@ NULL_TOKENS = ("", "N/A", "None")
 # Captures what is inside a field's quotes, or else all up to the comma. The atomic and possessive
 # groups keep matching linear and off the stack, however long a quoted field is.
 _FIELD_AND_COMMA = r'"?+((?<=")(?>[^"]*)(?:""[^"]*)*+(?=")|(?>[^,]*))"?,'
+# Runs from the record's start, or from its own last match, up to the next quote within an unquoted field.
+_UP_TO_BARE_QUOTE = r'\G(?:(?!\A)[^",]*+"|(?:\A|[^",]*+,)(?:"(?>[^"]*)(?:""[^"]*)*+",|[^",]*+,)*+[^",]++")'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _SPELLING = {
     IntegerType(): _INTEGER,
@@ -28,9 +30,11 @@ _SPELLING = {
 def split_fields(record: Column) -> Column:
     """Split a CSV record of any width into an array of unquoted fields, their inner quotes still doubled.
 
+    Quotes within a field that is not quoted are text, and are doubled here where needed to stay as written.
     ``from_csv`` would need one column order for all rows, but every delivered file brings its own.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    escaped = F.when(record.contains('""'), F.regexp_replace(record, _UP_TO_BARE_QUOTE, '$0"')).otherwise(record)
+    quoted_fields = F.regexp_extract_all(F.concat(escaped, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -17,19 +16,20 @@ from tallyhouse.ingest.complaints import stage_complaints
 from tallyhouse.ingest.indicators import stage_indicators
 from tallyhouse.ingest.payments import stage_payments
 from tallyhouse.session import run_together
+from tallyhouse.sources.inputs import read_delivery, read_table
 from tallyhouse.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
 SOURCES = {
-    "transactions": ("payment_csv", stage_payments),
-    "complaints": ("complaint_csv", stage_complaints),
-    "macro": ("macro_observations", stage_indicators),
+    "transactions": ("payment_csv", read_delivery, stage_payments),
+    "complaints": ("complaint_csv", read_delivery, stage_complaints),
+    "macro": ("macro_observations", read_table, stage_indicators),
 }
 
 
-def ingest_sources(read: Callable[[str], DataFrame], lake: Lake, stop_on_failure: bool = False) -> DataFrame:
-    """Stage every source, reading its input table through ``read``, and write the table ``ingest_audit``.
+def ingest_sources(data_dir: str, lake: Lake, stop_on_failure: bool = False) -> DataFrame:
+    """Stage every source of the input folder, and write the table ``ingest_audit``.
 
     By default the sources run side by side, and a refused file, an empty series or an unreadable
     source is logged and counted. With ``stop_on_failure`` they run in turn and the first failure
@@ -37,9 +37,9 @@ def ingest_sources(read: Callable[[str], DataFrame], lake: Lake, stop_on_failure
     """
 
     def ingest(source: str) -> tuple[int, int, int]:
-        table, stage = SOURCES[source]
+        table, read, stage = SOURCES[source]
         try:
-            result = stage(read(table), lake, stop_on_failure)
+            result = stage(read(lake.spark, data_dir, table), lake, stop_on_failure)
         except (PySparkException, Py4JJavaError) as error:
             if stop_on_failure:
                 raise IngestionError(f"The source {source} could not be ingested") from error

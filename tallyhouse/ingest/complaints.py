@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.ingest import deliveries
 from tallyhouse.schemas import COMPLAINTS, KEPT_PRODUCTS
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 
 # Header names of a complaint file, in the order of the warehouse columns they become.
@@ -26,14 +27,14 @@ STAGED_VALUES = StructType([StructField(name, StringType()) for name in REQUIRED
 
 
 def stage_complaints(
-    records: DataFrame, lake: Lake, strict: bool = False, products: Sequence[str] = KEPT_PRODUCTS
+    files: CsvFiles, lake: Lake, strict: bool = False, products: Sequence[str] = KEPT_PRODUCTS
 ) -> deliveries.Ingested:
     """Replace the staged complaints with those about ``products``, as text under the source's column names.
 
     Also replaces their quarantine and their file report. ``strict`` fails on a refused file.
     """
-    checked_files = deliveries.inspect_files(records, REQUIRED_HEADER, strict)
-    parsed = deliveries.parse_records(records, checked_files, STAGED_VALUES).drop("extra_fields")
+    checked_files = deliveries.inspect_files(files.summaries, REQUIRED_HEADER, strict)
+    parsed = deliveries.parse_records(files.records, checked_files, STAGED_VALUES).drop("extra_fields")
     wanted = parsed.where(F.col("Product").isin(*products) | F.isnotnull("reject_reason"))
     return deliveries.write_ingest(lake, "complaints", checked_files, wanted)
 

@@ -20,11 +20,13 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize
 from tallyhouse.schemas import CSV_RECORDS
 from tallyhouse.session import run_together
+from tallyhouse.sources.csv_files import IS_DATA_RECORD
 from tallyhouse.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
 FILE_REPORT_COLUMNS = ("file_name", "accepted", "first_missing", "extra_columns", "data_records")
+MAX_LOGGED_FILES = 100
 
 
 @dataclass(frozen=True)
@@ -37,32 +39,25 @@ class Ingested:
     rows_kept: int
 
 
-def check_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row per file: the ``FILE_REPORT_COLUMNS``, and the ``layout`` that :func:`parse_records` needs.
+def check_files(summaries: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Complete the ``summaries`` of files to the ``FILE_REPORT_COLUMNS`` and the ``layout`` of their records.
 
     A file is accepted if its header holds every required name exactly. One without a header lacks all.
     """
     names, wanted = F.col("names"), F.lit(list(required))
-    header = F.expr("if(record_no = 1, record_text, NULL) AS header")
     first_missing = F.get(F.array_except(wanted, names), 0)
     extras = F.array_except(names, wanted)
 
     def positions(of: Column) -> Column:
         return F.transform(of, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
-    # As a grouping key first, the header is found by hashing; taking its max() at once would sort all records.
     return (
-        records.groupBy("file_name", header)
-        .agg(F.count_if(_is_data()).alias("data_records"))
-        .groupBy("file_name")
-        .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
-        .withColumn("names", F.coalesce(F.transform(split_fields(F.col("header")), unescape), F.array()))
+        summaries.withColumn("names", F.coalesce(F.transform(split_fields(F.col("header")), unescape), F.array()))
         .select(
-            "file_name",
+            *summaries.drop("header").columns,
             first_missing.isNull().alias("accepted"),
             first_missing.alias("first_missing"),
             F.size(extras).alias("extra_columns"),
-            "data_records",
             F.struct(
                 F.size(names).alias("width"),
                 positions(wanted).alias("positions"),
@@ -72,37 +67,42 @@ def check_files(records: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def inspect_files(records: DataFrame, required: Sequence[str], strict: bool = False) -> Measured:
-    """Run :func:`check_files` and log each refused file; with ``strict``, fail on the first instead."""
+def inspect_files(summaries: DataFrame, required: Sequence[str], strict: bool = False) -> Measured:
+    """Run :func:`check_files` and log the first refused files; with ``strict``, fail on the first instead."""
     checked = materialize(
-        check_files(records, required),
+        check_files(summaries, required),
         refused=F.count_if(~F.col("accepted")),
         readable_records=F.expr("coalesce(sum(if(accepted, data_records, 0)), 0)"),
     )
     if checked.metrics["refused"]:
-        for file in checked.frame.where("NOT accepted").select("file_name", "first_missing").toLocalIterator():
+        for file in checked.frame.where("NOT accepted").drop("layout").orderBy("file_name").take(MAX_LOGGED_FILES):
             problem = f"{file.file_name} is refused: its header lacks the column {file.first_missing}"
             if strict:
                 raise IngestionError(problem)
             logger.warning(problem)
+        logger.warning("%d files are refused in all", checked.metrics["refused"])
     return checked
 
 
-def parse_records(records: DataFrame, checked_files: Measured, schema: StructType) -> DataFrame:
+def parse_records(
+    records: DataFrame, checked_files: Measured, schema: StructType, from_file: Sequence[str] = ()
+) -> DataFrame:
     """Read each non-empty data record into ``schema``, whose columns are the required fields in order.
 
     Other fields go into the map ``extra_fields``. ``reject_reason`` is ``refused_file``, ``field_count``
-    if the record is not as wide as its header, ``unreadable_number``, or else null.
+    if the record is not as wide as its header, ``unreadable_number``, or else null. The columns
+    ``from_file`` are copied from ``checked_files``.
     """
     misshapen = "CASE WHEN NOT accepted THEN 'refused_file' WHEN size(fields) <> layout.width THEN 'field_count' END"
     picks = ", ".join(f"get(fields, layout.positions[{index}]) AS field_{index}" for index in range(len(schema)))
     # A generator computes its columns once. Projections would be merged with the steps and filters after
     # them, which would then split the record anew for each use and outgrow what the JVM compiles.
     bound = (
-        lookup(records.where(_is_data()), checked_files, ["file_name"])
+        lookup(records.where(IS_DATA_RECORD), checked_files, ["file_name"])
         .withColumn("fields", split_fields(F.col("record_text")))
         .selectExpr(
             *records.columns,
+            *from_file,
             "if(extra_columns > 0, struct(fields, layout.extras AS positions), NULL) AS extras",
             f"inline(array(struct({misshapen} AS reject_reason, {picks})))",
         )
@@ -118,7 +118,7 @@ def parse_records(records: DataFrame, checked_files: Measured, schema: StructTyp
         bound.withColumns({column.name: convert(field, column.dataType) for column, field in fields.items()})
         .withColumn("extra_fields", extra_fields)
         .withColumn("reject_reason", F.coalesce("reject_reason", *unreadable))
-        .select(*records.columns, "reject_reason", *schema.names, "extra_fields")
+        .select(*records.columns, *from_file, "reject_reason", *schema.names, "extra_fields")
     )
 
 
@@ -158,11 +158,14 @@ def write_ingest(lake: Lake, source: str, checked_files: Measured, parsed: DataF
     return result
 
 
-def read_staged(lake: Lake, source: str, values: StructType) -> DataFrame:
-    """Read the place and the ``values`` of the rows that :func:`write_ingest` staged."""
-    schema = StructType([*CSV_RECORDS, *values, StructField("outcome", StringType())])
-    return staged_rows(lake.read(f"ingested_{source}", schema))
+def is_staged(lake: Lake, source: str) -> bool:
+    """Whether ``lake`` holds an ingest of ``source``, written at once or in batches."""
+    return lake.has(f"ingested_{source}") or lake.is_batched(f"ingested_{source}")
 
 
-def _is_data() -> Column:
-    return F.expr("record_no <> 1 AND record_text <> ''")
+def read_staged(lake: Lake, source: str, values: StructType, batch: int | None = None) -> DataFrame:
+    """Read the place and the ``values`` of all staged rows, or of those of one ``batch``."""
+    table, schema = f"ingested_{source}", StructType([*CSV_RECORDS, *values, StructField("outcome", StringType())])
+    if not lake.is_batched(table):
+        return staged_rows(lake.read(table, schema))
+    return staged_rows(lake.read_batches(table, schema, lake.batches(table) if batch is None else [batch]))

@@ -1,9 +1,14 @@
 """Staging delivered payment files."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.ingest import deliveries
-from tallyhouse.schemas import PAYMENT_VALUES
+from tallyhouse.ingest import deliveries, register
+from tallyhouse.operators.materialize import Measured
+from tallyhouse.schemas import PAYMENT_VALUES, PAYMENTS
+from tallyhouse.session import run_together
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 
 # Header names of a payment file, in the order of the staged columns they become.
@@ -22,13 +27,40 @@ REQUIRED_HEADER = (
 )
 
 
-def stage_payments(records: DataFrame, lake: Lake, strict: bool = False) -> deliveries.Ingested:
-    """Replace the staged payments, their quarantine and their file report. ``strict`` fails on a refused file."""
-    checked_files = deliveries.inspect_files(records, REQUIRED_HEADER, strict)
-    parsed = deliveries.parse_records(records, checked_files, PAYMENT_VALUES)
-    return deliveries.write_ingest(lake, "payments", checked_files, parsed)
+def stage_payments(files: CsvFiles, lake: Lake, strict: bool = False) -> deliveries.Ingested:
+    """Replace the staged payments, their quarantine and their file report. ``strict`` fails on a refused file.
+
+    The file register is only added to, so a file that is staged again keeps the ids of its payments.
+    """
+    numbered = register.with_file_numbers(files.summaries, register.read_register(lake))
+    checked_files = deliveries.inspect_files(numbered, REQUIRED_HEADER, strict)
+    ingested, _ = run_together(
+        lake.spark,
+        lambda: deliveries.write_ingest(lake, "payments", checked_files, _parse(files, checked_files)),
+        lambda: register.add_new_files(lake, checked_files.frame),
+    )
+    return ingested
+
+
+def inspect_new_files(files: CsvFiles, lake: Lake, batch: int, strict: bool = False) -> Measured:
+    """Number and check the files that no batch before ``batch`` has seen."""
+    numbered = register.with_file_numbers(files.summaries, register.read_register(lake, before=batch))
+    return deliveries.inspect_files(numbered.where("is_new"), REQUIRED_HEADER, strict)
+
+
+def stage_batch(files: CsvFiles, checked_files: Measured, lake: Lake, batch: int) -> DataFrame:
+    """Add the records of ``checked_files`` as one batch, then enter the files in the register. Returns those staged."""
+    parsed = deliveries.with_outcome(_parse(files, checked_files))
+    written = lake.write_batch("ingested_payments", parsed, batch, partition_by="outcome")
+    register.add_new_files(lake, checked_files.frame, batch)
+    return deliveries.staged_rows(written)
+
+
+def read_staged_payments(lake: Lake, batch: int | None = None) -> DataFrame:
+    """The staged payments in ``lake`` with their ids and places, but without their extra fields."""
+    return deliveries.read_staged(lake, "payments", PAYMENTS, batch)
 
 
-def read_staged_payments(lake: Lake) -> DataFrame:
-    """The payments that the last :func:`stage_payments` left in ``lake``, without their extra fields."""
-    return deliveries.read_staged(lake, "payments", PAYMENT_VALUES)
+def _parse(files: CsvFiles, checked_files: Measured) -> DataFrame:
+    parsed = deliveries.parse_records(files.records, checked_files, PAYMENT_VALUES, ["file_no"])
+    return parsed.withColumn("payment_id", register.payment_id()).drop("file_no")

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis.volumes import as_totals
 from tallyhouse.errors import OutputError
 from tallyhouse.ingest.complaints import read_staged_complaints
+from tallyhouse.ingest.deliveries import is_staged
 from tallyhouse.ingest.payments import read_staged_payments
-from tallyhouse.schemas import COMPLAINTS, PAYMENTS
+from tallyhouse.ingest.register import REGISTER, read_register
+from tallyhouse.operators.ordering import sorted_summary
+from tallyhouse.schemas import COMPLAINTS, PAYMENTS, TRACED_FACTS
 from tallyhouse.sources import files
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse.complaints import MERGED, about_kept_products, conform
 from tallyhouse.warehouse.load import Warehouse
 from tallyhouse.warehouse.star import Star
-from tallyhouse.warehouse.transform import for_analysis, with_payment_ids
+from tallyhouse.warehouse.transform import for_analysis
 
 
 def output_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
@@ -29,14 +32,31 @@ def output_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake
     return Lake.at(spark, out_dir)
 
 
+def optional_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None, report: str, summary: DataFrame, order: list[str]
+) -> DataFrame:
+    """``summary`` in ``order``, also written as a report if the job was given an output folder."""
+    if out_dir:
+        summary = output_lake(spark, data_dir, out_dir).write_report(report, summary, order)
+    return sorted_summary(summary, *order)
+
+
 def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged payments, valid or not."""
     lake = Lake(spark, data_dir)
-    if lake.has("ingested_payments"):
-        return with_payment_ids(read_staged_payments(lake)).select(*PAYMENTS.names)
+    if is_staged(lake, "payments"):
+        return read_staged_payments(lake).select(*PAYMENTS.names)
     return read_table(spark, data_dir, "payments")
 
 
+def file_register(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The register of the files that the folder's payments came from, if they came from files."""
+    lake = Lake(spark, data_dir)
+    if Warehouse.exists(lake):
+        return Warehouse.open(lake).file_register()
+    return read_register(lake) if lake.is_batched(REGISTER) else None
+
+
 def valid_payments(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:
     """The valid payments, ready for analysis. From a warehouse, accounts are ids unless ``with_names``."""
     lake = Lake(spark, data_dir)
@@ -75,9 +95,18 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "macro_observations")
 
 
-def stored_star(spark: SparkSession, data_dir: str) -> Star:
+def stored_table(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
+    """One part of :func:`stored_star`, such as ``accounts``. The others need not be there."""
+    lake = Lake(spark, data_dir)
+    if Warehouse.exists(lake):
+        return getattr(Warehouse.open(lake).star, part)
+    return read_table(spark, data_dir, f"wh_{part}")
+
+
+def stored_star(spark: SparkSession, data_dir: str, with_payment_ids: bool = False) -> Star:
     """The star schema of a loaded warehouse, or else the unchecked ``wh_*`` tables."""
     lake = Lake(spark, data_dir)
     if Warehouse.exists(lake):
         return Warehouse.open(lake).star
-    return Star(*(read_table(spark, data_dir, name) for name in ("wh_facts", "wh_types", "wh_accounts", "wh_steps")))
+    facts = read_table(spark, data_dir, "wh_facts", TRACED_FACTS if with_payment_ids else None)
+    return Star(facts, *(read_table(spark, data_dir, name) for name in ("wh_types", "wh_accounts", "wh_steps")))

@@ -47,8 +47,8 @@ def _delivered(source: str, required: str) -> str:
           FROM {source}_split GROUP BY file_name)
 ),
 {source}_records AS (
-    SELECT file_name, [nullif(nullif(nullif(fields[list_position(header, x)], ''), 'N/A'), 'None')
-                       FOR x IN {required}] AS f
+    SELECT file_name, record_no,
+           [nullif(nullif(nullif(fields[list_position(header, x)], ''), 'N/A'), 'None') FOR x IN {required}] AS f
     FROM {source}_split JOIN {source}_files USING (file_name)
     WHERE first_missing IS NULL AND record_no <> 1 AND record_text <> '' AND len(fields) = len(header)
 )"""
@@ -56,7 +56,7 @@ def _delivered(source: str, required: str) -> str:
 
 STAGED_PAYMENTS = f"""{_delivered("payment", _PAYMENT_HEADER)},
 staged_payments AS (
-    SELECT file_name, TRY_CAST(f[1] AS INT) AS step, f[2] AS type, TRY_CAST(f[3] AS DOUBLE) AS amount,
+    SELECT file_name, record_no, TRY_CAST(f[1] AS INT) AS step, f[2] AS type, TRY_CAST(f[3] AS DOUBLE) AS amount,
            f[4] AS name_orig, TRY_CAST(f[5] AS DOUBLE) AS old_balance_org, TRY_CAST(f[6] AS DOUBLE) AS new_balance_org,
            f[7] AS name_dest, TRY_CAST(f[8] AS DOUBLE) AS old_balance_dest,
            TRY_CAST(f[9] AS DOUBLE) AS new_balance_dest,
@@ -80,3 +80,20 @@ CURRENT_COMPLAINTS = """current_complaints AS (
     SELECT * FROM (FROM complaints UNION ALL BY NAME FROM complaint_updates)
     QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY updated_at DESC NULLS LAST, update_id DESC) = 1
 )"""
+
+
+def delivered_facts(delivery_no: str) -> str:
+    """The facts of a warehouse that got each row of ``payment_files`` in the delivery with that number."""
+    return f"""
+WITH {STAGED_PAYMENTS},
+deliveries AS (SELECT file_name, ({delivery_no})::INT AS delivery_no FROM payment_files),
+facts AS (FROM staged_payments JOIN deliveries USING (file_name) WHERE {IS_VALID}),
+accounts AS (
+    SELECT name, row_number() OVER (ORDER BY min(delivery_no), name) AS id
+    FROM (SELECT unnest([name_orig, name_dest]) AS name, delivery_no FROM facts) GROUP BY name
+)
+SELECT row_number() OVER (ORDER BY file_name, record_no) AS transaction_id, delivery_no, file_name, record_no, step,
+       type AS type_name, amount, sender.id AS sender_account_id, name_orig AS sender_name,
+       receiver.id AS receiver_account_id, name_dest AS receiver_name, is_fraud <> 0 AS is_fraud
+FROM facts JOIN accounts sender ON name_orig = sender.name JOIN accounts receiver ON name_dest = receiver.name
+"""

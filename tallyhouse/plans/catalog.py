@@ -15,6 +15,7 @@ from tallyhouse.plans import (
     macro,
     models,
     quality,
+    recovery,
     streams,
     transactions,
     warehouse,
@@ -25,6 +26,7 @@ AREAS = (
     ingest,
     warehouse,
     quality,
+    recovery,
     feed,
     transactions,
     fraud,

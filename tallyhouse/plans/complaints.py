@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analysis import complaints
+from tallyhouse.operators.ordering import sorted_summary
 from tallyhouse.plans._folders import all_complaints, kept_complaints, observations, output_lake
 from tallyhouse.plans._sql import KEPT_COMPLAINTS, MONTHLY_COMPLAINTS
 
 
 def monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the complaints of each kept product and month."""
-    return complaints.monthly_counts(kept_complaints(spark, data_dir), "product")
+    counts = complaints.monthly_counts(kept_complaints(spark, data_dir), "product")
+    return sorted_summary(counts, F.asc_nulls_last("month"), "product")
 
 
 MONTHLY_COMPLAINTS_SQL = f"WITH {MONTHLY_COMPLAINTS} SELECT * FROM monthly"
@@ -37,7 +40,8 @@ def complaint_spike_report(
 ) -> DataFrame:
     """Write the months in which a product's complaints spike, with prices and unemployment, and all monthly counts."""
     lake = output_lake(spark, data_dir, out_dir)
-    counts = lake.write_report("monthly_complaints", monthly_complaints(spark, data_dir), ["month", "product"])
+    counts = complaints.monthly_counts(kept_complaints(spark, data_dir), "product")
+    counts = lake.write_report("monthly_complaints", counts, [F.asc_nulls_last("month"), "product"])
     spikes = complaints.with_indicators(complaints.spike_months(counts, include_current), observations(spark, data_dir))
     return lake.write_report("complaint_spikes", spikes, ["product", "month"])
 

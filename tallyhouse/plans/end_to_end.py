@@ -2,6 +2,9 @@
 
 Each stage writes its tables and the next reads them. A run that is started again in the same
 ``out_dir`` carries on after the last finished stage, unless the input files have changed.
+
+With ``strict``, a refused file stops the run. A delivery without any valid payment does not replace a
+filled warehouse unless ``allow_empty``.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analysis.fraud import fraud_rates
 from tallyhouse.ingest.complaints import read_staged_complaints
 from tallyhouse.ingest.payments import read_staged_payments
+from tallyhouse.ingest.register import read_register
 from tallyhouse.plans import complaints, fraud, ingest, macro, transactions
 from tallyhouse.plans._folders import output_lake
 from tallyhouse.plans._sql import IS_VALID, STAGED_PAYMENTS
@@ -25,14 +29,16 @@ from tallyhouse.sources.inputs import fingerprint
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse.complaints import conform
 from tallyhouse.warehouse.load import Warehouse, load
-from tallyhouse.warehouse.transform import transform, with_payment_ids
+from tallyhouse.warehouse.transform import transform
 
 logger = logging.getLogger(__name__)
 
 _REPORTS = (
     transactions.daily_series_report,
     transactions.amount_distribution_report,
+    transactions.kde_curve,
     transactions.balance_drain_report,
+    fraud.z_score_box_stats,
     fraud.fraud_summary_report,
     macro.macro_correlation_report,
     complaints.complaint_top_issues_report,
@@ -40,7 +46,9 @@ _REPORTS = (
 )
 
 
-def raw_files_to_fraud_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_files_to_fraud_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, allow_empty: bool = False
+) -> DataFrame:
     """Ingest, transform and load the delivered payment files, then report the fraud rate of each type."""
     lake = output_lake(spark, data_dir, out_dir)
 
@@ -49,12 +57,12 @@ def raw_files_to_fraud_rates(spark: SparkSession, data_dir: str, out_dir: str |
         lake.write_report("fraud_rates", rates, [F.desc("fraud_rate"), "type_name"])
 
     stages = {
-        "ingest": lambda: ingest.ingest_transactions(spark, data_dir, lake.root),
+        "ingest": lambda: ingest.ingest_transactions(spark, data_dir, lake.root, strict),
         "transform": lambda: _transform(lake),
-        "load": lambda: load(lake, lake.read("transformed_payments")),
+        "load": lambda: _load(lake, None, False, allow_empty),
         "report": report,
     }
-    _resume(lake, ["fraud_rates", fingerprint(spark, data_dir, ["payment_csv"])], stages)
+    _resume(lake, ["fraud_rates", fingerprint(spark, data_dir, ["payment_csv"]), strict], stages)
     return lake.read("fraud_rates")
 
 
@@ -66,18 +74,29 @@ FROM staged_payments WHERE {IS_VALID} GROUP BY type
 """
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, reload: bool = False) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reload: bool = False,
+    strict: bool = False,
+    allow_empty: bool = False,
+) -> DataFrame:
     """Ingest all three sources, rebuild the warehouse, write every standard report, and count the tables' rows."""
     lake = output_lake(spark, data_dir, out_dir)
 
     def ingest_sources() -> None:
-        jobs = (ingest.ingest_transactions, ingest.ingest_complaints, ingest.ingest_macro_series)
-        run_together(spark, *(partial(job, spark, data_dir, lake.root) for job in jobs))
+        run_together(
+            spark,
+            lambda: ingest.ingest_transactions(spark, data_dir, lake.root, strict),
+            lambda: ingest.ingest_complaints(spark, data_dir, lake.root, strict),
+            lambda: ingest.ingest_macro_series(spark, data_dir, lake.root),
+        )
 
     def load_tables() -> None:
         typed, rejected = conform(read_staged_complaints(lake))
         lake.replace("rejected_complaints", rejected)
-        load(lake, lake.read("transformed_payments"), typed, reload)
+        _load(lake, typed, reload, allow_empty)
 
     def write_reports() -> None:
         run_together(spark, *(partial(job, spark, lake.root, f"{lake.root}/analysis") for job in _REPORTS))
@@ -89,7 +108,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         "report": write_reports,
     }
     inputs = fingerprint(spark, data_dir, ["payment_csv", "complaint_csv", "macro_observations"])
-    _resume(lake, ["full_refresh", inputs, reload], stages)
+    _resume(lake, ["full_refresh", inputs, reload, strict], stages)
     return Warehouse.open(lake).row_counts()
 
 
@@ -105,7 +124,11 @@ UNION ALL SELECT 'complaints', count(*) FROM ({LOAD_COMPLAINTS_SQL})
 
 
 def _transform(lake: Lake) -> None:
-    lake.replace("transformed_payments", transform(with_payment_ids(read_staged_payments(lake))))
+    lake.replace("transformed_payments", transform(read_staged_payments(lake)))
+
+
+def _load(lake: Lake, typed_complaints: DataFrame | None, reload: bool, allow_empty: bool) -> None:
+    load(lake, lake.read("transformed_payments"), typed_complaints, reload, allow_empty or None, read_register(lake))
 
 
 def _resume(lake: Lake, run: list, stages: Mapping[str, Callable[[], object]]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analysis import feed, sketches
 from tallyhouse.plans._folders import output_lake, staged_payments
@@ -32,9 +33,10 @@ def frequent_senders(spark: SparkSession, data_dir: str, more_than: int = 3) ->
 FREQUENT_SENDERS_SQL = "SELECT name_orig, count(*) AS transaction_count FROM payments GROUP BY ALL HAVING count(*) > 3"
 
 
-def running_transfer_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_transfer_total(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
     """Show beside each transfer the amount transferred up to and including its step."""
-    return feed.running_transfer_total(staged_payments(spark, data_dir))
+    totals = feed.running_transfer_total(staged_payments(spark, data_dir))
+    return totals.orderBy(F.asc_nulls_last("step"), "payment_id") if in_order else totals
 
 
 RUNNING_TRANSFER_TOTAL_SQL = """

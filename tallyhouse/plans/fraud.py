@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis import fraud
-from tallyhouse.plans._folders import output_lake, valid_payments
+from tallyhouse.operators.ordering import sorted_summary
+from tallyhouse.plans._folders import optional_report, output_lake, valid_payments
 from tallyhouse.plans._sql import TYPE_MOMENTS, VALID
 
 _FRAUD_RATES = """count(*) AS total_transactions, count(*) FILTER (fraud) AS fraud_transactions,
@@ -31,7 +32,8 @@ OVERALL_FRAUD_RATE_SQL = f"WITH {VALID} SELECT {_FRAUD_RATES} FROM valid"
 
 def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which transaction types carry the fraud, highest percent first."""
-    return fraud.fraud_rates(valid_payments(spark, data_dir), "type_name").orderBy(F.desc("fraud_rate"), "type_name")
+    rates = fraud.fraud_rates(valid_payments(spark, data_dir), "type_name")
+    return sorted_summary(rates, F.desc("fraud_rate"), "type_name")
 
 
 FRAUD_RATE_BY_TYPE_SQL = f"WITH {VALID} SELECT type AS type_name, {_FRAUD_RATES} FROM valid GROUP BY type"
@@ -49,7 +51,7 @@ WITH {VALID} SELECT if(sim_day <= 18, 'early', 'late') AS period, {_FRAUD_RATES}
 
 def amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean, median and 95th percentile of fraudulent and of other amounts."""
-    return fraud.amount_statistics(valid_payments(spark, data_dir))
+    return sorted_summary(fraud.amount_statistics(valid_payments(spark, data_dir)), "group_name")
 
 
 AMOUNT_STATISTICS_SQL = f"""
@@ -103,9 +105,10 @@ FROM valid JOIN type_moments USING (type) WHERE fraud
 """
 
 
-def z_score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def z_score_box_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the numbers of a box plot of the fraudulent z-scores per type."""
-    return fraud.z_score_boxes(valid_payments(spark, data_dir))
+    boxes = fraud.z_score_boxes(valid_payments(spark, data_dir))
+    return optional_report(spark, data_dir, out_dir, "z_score_boxes", boxes, ["type_name"])
 
 
 Z_SCORE_BOX_STATS_SQL = f"""
@@ -127,7 +130,7 @@ FROM boxes JOIN scores USING (type_name) GROUP BY ALL
 
 def conditional_fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find four exact percentile cutoffs of the absolute drain, and the fraud rate above each."""
-    return fraud.conditional_probabilities(valid_payments(spark, data_dir))
+    return sorted_summary(fraud.conditional_probabilities(valid_payments(spark, data_dir)), "cutoff", "level_name")
 
 
 CONDITIONAL_FRAUD_PROBABILITY_SQL = f"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +9,14 @@ from tallyhouse.ingest import audit, complaints, deliveries, indicators, payment
 from tallyhouse.plans._folders import observations, output_lake
 from tallyhouse.plans._sql import STAGED_COMPLAINTS, STAGED_PAYMENTS
 from tallyhouse.schemas import COMPLAINTS, PAYMENT_VALUES
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.inputs import read_delivery
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of every delivered file before anything is loaded."""
 
     def check(source: str, table: str, required: tuple[str, ...]) -> DataFrame:
-        files = deliveries.check_files(read_table(spark, data_dir, table), required)
+        files = deliveries.check_files(read_delivery(spark, data_dir, table).summaries, required)
         return files.select(F.lit(source).alias("source"), *deliveries.FILE_REPORT_COLUMNS)
 
     return check("transactions", "payment_csv", payments.REQUIRED_HEADER).unionByName(
@@ -33,20 +31,24 @@ FROM (SELECT 'transactions' AS source, * FROM payment_files UNION ALL SELECT 'co
 """
 
 
-def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Stage the delivered payment files as typed rows, quarantining refused files and unreadable records."""
     lake = output_lake(spark, data_dir, out_dir)
-    staged = payments.stage_payments(read_table(spark, data_dir, "payment_csv"), lake).staged
+    staged = payments.stage_payments(read_delivery(spark, data_dir, "payment_csv"), lake, strict).staged
     return staged.select(*PAYMENT_VALUES.names)
 
 
-INGEST_TRANSACTIONS_SQL = f"WITH {STAGED_PAYMENTS} SELECT * EXCLUDE (file_name) FROM staged_payments"
+INGEST_TRANSACTIONS_SQL = f"WITH {STAGED_PAYMENTS} SELECT * EXCLUDE (file_name, record_no) FROM staged_payments"
 
 
-def ingest_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_complaints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Stage eight columns of the delivered complaints about payment accounts and credit cards, as text."""
     lake = output_lake(spark, data_dir, out_dir)
-    staged = complaints.stage_complaints(read_table(spark, data_dir, "complaint_csv"), lake).staged
+    staged = complaints.stage_complaints(read_delivery(spark, data_dir, "complaint_csv"), lake, strict).staged
     return complaints.with_warehouse_names(staged).select(*COMPLAINTS.names)
 
 
@@ -66,7 +68,7 @@ def ingest_all_sources(
 ) -> DataFrame:
     """Stage payments, complaints and indicators in one run, and audit each source."""
     lake = output_lake(spark, data_dir, out_dir)
-    return audit.ingest_sources(partial(read_table, spark, data_dir), lake, stop_on_failure)
+    return audit.ingest_sources(data_dir, lake, stop_on_failure)
 
 
 INGEST_ALL_SOURCES_SQL = f"""

@@ -2,7 +2,8 @@
 
 Each processes the input files that have arrived since its last run in the same ``out_dir``, at most
 ``files_per_batch`` at a time, and then returns its result so far. Given ``every``, such as
-``"1 minute"``, it keeps running instead.
+``"1 minute"``, it keeps running instead. A table of CSV records is never cut into batches, since a
+delivered file may span several of its files.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.detection import rules
-from tallyhouse.plans._folders import all_complaints, output_lake
+from tallyhouse.plans._folders import all_complaints, output_lake, stored_table
 from tallyhouse.plans._sql import CURRENT_COMPLAINTS, STAGED_PAYMENTS, VALID
-from tallyhouse.sources.inputs import read_table, stream_table
+from tallyhouse.sources.inputs import stream_table
 from tallyhouse.streaming import complaints, deliveries, payments, runner
 
 
@@ -83,11 +84,16 @@ STREAM_DISTINCT_PAYMENTS_SQL = "SELECT DISTINCT * EXCLUDE (payment_id) FROM paym
 
 
 def stream_rule_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 0,
+    every: str | None = None,
+    payments_dir: str | None = None,
 ) -> DataFrame:
     """Screen arriving payments against limits learned from the stored warehouse, and alert when two rules fire."""
-    facts, types = read_table(spark, data_dir, "wh_facts"), read_table(spark, data_dir, "wh_types")
-    arriving = stream_table(spark, data_dir, "payments", files_per_batch)
+    facts, types = (stored_table(spark, data_dir, part) for part in ("facts", "types"))
+    arriving = stream_table(spark, payments_dir or data_dir, "payments", files_per_batch)
     alerts = payments.rule_alerts(arriving, rules.learn_limits_from_facts(facts, types))
     return runner.append_to_table(alerts, output_lake(spark, data_dir, out_dir), "rule_alerts", every)
 
@@ -114,8 +120,9 @@ def stream_probe_then_drain(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0, every: str | None = None
 ) -> DataFrame:
     """Alert on a petty test purchase followed at once by a large outflow from the same account."""
-    alerts = payments.probe_then_drain(stream_table(spark, data_dir, "payments", files_per_batch))
-    return runner.append_to_table(alerts, output_lake(spark, data_dir, out_dir), "probe_alerts", every)
+    lake, arriving = output_lake(spark, data_dir, out_dir), stream_table(spark, data_dir, "payments", files_per_batch)
+    alerts = payments.probe_then_drain(arriving, runner.state_partitions(lake, "probe_alerts"))
+    return runner.append_to_table(alerts, lake, "probe_alerts", every)
 
 
 STREAM_PROBE_THEN_DRAIN_SQL = """

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis import amounts, balances, sketches, volumes
 from tallyhouse.functions.calendar import sim_day
 from tallyhouse.operators.materialize import checkpoint
-from tallyhouse.plans._folders import output_lake, payment_totals, valid_payments
+from tallyhouse.operators.ordering import sorted_summary
+from tallyhouse.plans._folders import optional_report, output_lake, payment_totals, valid_payments
 from tallyhouse.plans._sql import VALID
 from tallyhouse.session import run_together
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payments of each day and type."""
-    return volumes.daily_volume(volumes.daily_totals(payment_totals(spark, data_dir)))
+    daily = volumes.daily_totals(payment_totals(spark, data_dir))
+    return sorted_summary(volumes.daily_volume(daily), "sim_day", "type_name")
 
 
 DAILY_VOLUME_SQL = f"""
@@ -26,7 +28,8 @@ WITH {VALID} SELECT sim_day, type AS type_name, count(*) AS transaction_count FR
 
 def daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fraudulent payments of each day that has any."""
-    return volumes.daily_fraud(payment_totals(spark, data_dir).withColumn("sim_day", sim_day()))
+    dated = payment_totals(spark, data_dir).withColumn("sim_day", sim_day())
+    return sorted_summary(volumes.daily_fraud(dated), "sim_day")
 
 
 DAILY_FRAUD_SQL = f"WITH {VALID} SELECT sim_day, count(*) AS fraud_count FROM valid WHERE fraud GROUP BY ALL"
@@ -34,7 +37,8 @@ DAILY_FRAUD_SQL = f"WITH {VALID} SELECT sim_day, count(*) AS fraud_count FROM va
 
 def daily_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the amounts of each day and type."""
-    return volumes.daily_mean_amount(volumes.daily_totals(payment_totals(spark, data_dir)))
+    daily = volumes.daily_totals(payment_totals(spark, data_dir))
+    return sorted_summary(volumes.daily_mean_amount(daily), "sim_day", "type_name")
 
 
 DAILY_MEAN_AMOUNT_SQL = f"""
@@ -115,9 +119,10 @@ FROM (SELECT *, unnest(range(200)) AS point_no FROM ({LOG_AMOUNT_MOMENTS_SQL}))
 """
 
 
-def kde_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def kde_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the density of the log amounts of transfers and cash-outs, to set beside the normal curves."""
-    return amounts.density_estimate(valid_payments(spark, data_dir))
+    curves = amounts.density_estimate(valid_payments(spark, data_dir))
+    return optional_report(spark, data_dir, out_dir, "amount_density", curves, ["type_name", "point_no"])
 
 
 def sample_per_type(

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import ledger
 from tallyhouse.ingest.complaints import stage_complaints
+from tallyhouse.ingest.deliveries import is_staged
+from tallyhouse.ingest.register import REGISTER
 from tallyhouse.operators.constraints import require_same_count
 from tallyhouse.plans._folders import (
     all_complaints,
+    file_register,
     kept_complaints,
     output_lake,
     payment_totals,
     staged_payments,
     stored_star,
+    stored_table,
     valid_payments,
 )
-from tallyhouse.plans._sql import CURRENT_COMPLAINTS, KEPT_COMPLAINTS, STAGED_COMPLAINTS, VALID
+from tallyhouse.plans._sql import CURRENT_COMPLAINTS, KEPT_COMPLAINTS, STAGED_COMPLAINTS, VALID, delivered_facts
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.inputs import read_delivery, read_table
+from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import complaints, incremental, load, star, views
 from tallyhouse.warehouse.transform import transform
 
@@ -88,7 +93,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     facts = output_lake(spark, data_dir, out_dir).replace(load.FACTS, load.build_facts(transformed, types, accounts))
     require_same_count("The fact load", valid_rows, facts.count())
-    return facts
+    return facts.drop("payment_id")
 
 
 FACT_TRANSACTIONS_SQL = f"""
@@ -110,7 +115,7 @@ JOIN accounts receiver ON name_dest = receiver.name
 def load_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered complaint files into the typed table, quarantining unreadable and conflicting records."""
     lake = output_lake(spark, data_dir, out_dir)
-    typed, rejected = complaints.conform(stage_complaints(read_table(spark, data_dir, "complaint_csv"), lake).staged)
+    typed, rejected = complaints.conform(stage_complaints(read_delivery(spark, data_dir, "complaint_csv"), lake).staged)
     loaded, _ = run_together(
         spark, lambda: lake.replace(load.COMPLAINTS, typed), lambda: lake.replace("rejected_complaints", rejected)
     )
@@ -131,11 +136,13 @@ SELECT * FROM typed QUALIFY count(*) OVER (PARTITION BY complaint_id) = 1
 """
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None, reload: bool = False) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reload: bool = False, allow_empty: bool = False
+) -> DataFrame:
     """Rebuild the whole warehouse from staged payments and complaints, and count the rows of each table."""
     lake = output_lake(spark, data_dir, out_dir)
-    payments = staged_payments(spark, data_dir)
-    return load.load(lake, payments, kept_complaints(spark, data_dir).distinct(), reload).row_counts()
+    payments, kept = staged_payments(spark, data_dir), kept_complaints(spark, data_dir).distinct()
+    return load.load(lake, payments, kept, reload, allow_empty or None, file_register(spark, data_dir)).row_counts()
 
 
 LOAD_WAREHOUSE_SQL = f"""
@@ -217,10 +224,12 @@ FROM valid WHERE NOT fraud AND abs(drain) > 0.1
 """
 
 
-def account_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def account_dimension_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, payments_dir: str | None = None
+) -> DataFrame:
     """Add the accounts of new payments to a copy of the stored dimension, keeping every stored id."""
     lake = output_lake(spark, data_dir, out_dir)
-    accounts, payments = read_table(spark, data_dir, "wh_accounts"), staged_payments(spark, data_dir)
+    accounts, payments = stored_table(spark, data_dir, "accounts"), staged_payments(spark, payments_dir or data_dir)
     return incremental.upsert_accounts(lake, accounts, payments)
 
 
@@ -236,10 +245,18 @@ SELECT (SELECT coalesce(max(id), 0) FROM wh_accounts) + row_number() OVER (ORDER
 """
 
 
-def fact_incremental_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fact_incremental_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, payments_dir: str | None = None
+) -> DataFrame:
     """Append new payments to a copy of the stored warehouse, reusing its keys, and return the appended facts."""
-    lake = output_lake(spark, data_dir, out_dir)
-    appended = incremental.append_payments(lake, stored_star(spark, data_dir), staged_payments(spark, data_dir))
+    lake, source = output_lake(spark, data_dir, out_dir), Lake(spark, payments_dir or data_dir)
+    if (known_files := file_register(spark, data_dir)) is not None:
+        incremental.working_copy(lake, REGISTER, known_files)
+    if is_staged(source, "payments"):
+        payments = incremental.with_registered_ids(lake, source)
+    else:
+        payments = staged_payments(spark, source.root)
+    appended = incremental.append_payments(lake, stored_star(spark, data_dir, with_payment_ids=True), payments)
     return appended.select(
         "transaction_id",
         "payment_id",
@@ -273,6 +290,16 @@ JOIN accounts receiver ON name_dest = receiver.name
 """
 
 
+def append_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Add the delivered payment files that are new to a growing warehouse, and list its facts with their sources."""
+    lake = output_lake(spark, data_dir, out_dir)
+    incremental.append_delivery(lake, read_delivery(spark, data_dir, "payment_csv"), strict)
+    return incremental.delivered_facts(lake)
+
+
+APPEND_DELIVERY_SQL = delivered_facts("1")
+
+
 def complaints_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later versions of complaints into a copy of the stored table; the newest version always wins."""
     stored, updates = all_complaints(spark, data_dir), read_table(spark, data_dir, "complaint_updates")

@@ -35,6 +35,8 @@ def _columns(**types: DataType) -> StructType:
 
 CSV_RECORDS = _columns(file_name=StringType(), record_no=LongType(), record_text=StringType())
 
+FILE_REGISTER = _columns(file_name=StringType(), file_no=LongType(), delivery_no=IntegerType())
+
 PAYMENT_VALUES = _columns(
     step=IntegerType(),
     type=StringType(),
@@ -88,6 +90,8 @@ STORED_FACTS = _columns(
     old_balance_receiver=DoubleType(),
     new_balance_receiver=DoubleType(),
 )
+# Appended facts also say which payment they are. Older facts read as null there.
+TRACED_FACTS = StructType([*STORED_FACTS, *_columns(payment_id=LongType())])
 STORED_ACCOUNTS = _columns(id=LongType(), name=StringType())
 STORED_TYPES = _columns(id=LongType(), type_name=StringType())
 STORED_STEPS = _columns(step=IntegerType())

@@ -1,36 +1,84 @@
 """Reading a folder of CSV files into records: ``file_name``, ``record_no`` from 1, and ``record_text``.
 
-Spark's own multi-line CSV reader gives each file to a single task. Here files are read as lines,
-split into blocks like any text. A line break ends a record exactly when an even number of quotes
-precedes it, so counting quotes per block tells every block how it starts, and all blocks of a file
-are put together in parallel.
+Spark's own multi-line CSV reader gives each file to a single task. Here files are read as lines, split
+into blocks like any text. A first pass sums up each block for both ways it may start, outside quotes
+or inside, and chaining the summaries tells which is true. Then all blocks are put together in parallel.
+Only the headers and the records that straddle two blocks are shuffled and stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import checkpoint, materialize
+from tallyhouse.session import ship_library
+from tallyhouse.sources import csv_quoting
 
-# A stretch this long without the end of a record means a stray quote, not a long field.
-MAX_RECORD_BYTES = 16 * 1024 * 1024
+IS_DATA_RECORD = "record_no <> 1 AND record_text <> ''"
 
-_BLOCK = ["file_name", "block"]
-_PIECES = """file_name string, block long, position long, text string,
-    ended_in_block long, ends_record boolean, is_whole boolean"""
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The ``records`` of some files, and their ``summaries``: ``file_name``, ``header`` and ``data_records``."""
+
+    records: DataFrame
+    summaries: DataFrame
+
+    @classmethod
+    def of_records(cls, records: DataFrame) -> CsvFiles:
+        """Files that are already a table of records."""
+        # As a grouping key first, the header is found by hashing; taking its max() at once would sort all records.
+        summaries = (
+            records.groupBy("file_name", F.expr("if(record_no = 1, record_text, NULL) AS header"))
+            .agg(F.count_if(F.expr(IS_DATA_RECORD)).alias("data_records"))
+            .groupBy("file_name")
+            .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
+        )
+        return cls(records, summaries)
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> CsvFiles:
+        """Whole files, given their lines straight from :func:`read_lines`.
+
+        If a quoted field is still open at the end of a file, each line from its record on counts as a
+        record, so that only the damaged one is rejected later.
+        """
+        ship_library(lines.sparkSession)
+        lines = lines.withColumns({"file": F.xxhash64("file_name"), "position": F.monotonically_increasing_id()})
+        blocks = materialize(_lay_out(_summarise(lines)), joins_lines=F.bool_or("joins_lines"))
+        index = "position - first_position"
+        placed = lookup(lines, blocks, ["file", "block"], "left", hot=()).withColumn(
+            "index", F.expr(f"if({index} BETWEEN 0 AND lines - 1, {index}, raise_error('The file splits have changed'))")
+        )
+        outer, inner = checkpoint(_outer_records(placed)), _inner_records(placed, blocks.metrics["joins_lines"])
+        summaries = outer.where("record_no = 1").selectExpr(
+            "file_name", "record_text AS header", "filled_records - int(record_text <> '') AS data_records"
+        )
+        return cls(inner.unionByName(outer.drop("filled_records")), summaries)
+
+
+def read_files(spark: SparkSession, path: str) -> CsvFiles:
+    """Read the CSV files at ``path``. ``file_name`` is a file's full path.
+
+    All passes must see the same blocks, but Spark sizes them by the executors it has at that moment. So,
+    unless the session has chosen one, its minimum number of splits is fixed at today's default.
+    """
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    return CsvFiles.of_lines(read_lines(spark.read, path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV files at ``path``. ``file_name`` is a file's full path."""
-    return lines_to_records(read_lines(spark.read, path))
+    """The records of :func:`read_files`."""
+    return read_files(spark, path).records
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -40,88 +88,46 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def lines_to_records(lines: DataFrame) -> DataFrame:
-    """Number the records of whole files, given their lines straight from :func:`read_lines`.
+def _summarise(lines: DataFrame) -> DataFrame:
+    telling = """binary(CASE WHEN contains(line, '"') THEN line WHEN trim(TRAILING '\\r' FROM line) = '' THEN '' END)"""
+    needed = lines.selectExpr("file", "block", "position", f"{telling} AS line")
+    return needed.mapInArrow(csv_quoting.summarise_blocks, from_arrow_schema(csv_quoting.BLOCK_SUMMARY))
 
-    Only records that straddle two blocks or batches are shuffled. A file whose quotes do not pair up
-    is read a record per line, so that only its damaged records are rejected later.
-    """
-    flips = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
-    # Blocks depend on how many executors there are when a scan is planned, so there is only one scan.
-    scanned = materialize(
-        lines.withColumns({"position": F.monotonically_increasing_id(), "flips": flips}), flips=F.sum("flips")
-    )
-    if not scanned.metrics["flips"]:
-        numbered = _with_block_offsets(scanned.frame.withColumn("ends_record", F.lit(True)))
-        record_no = "records_before + position - first_position + 1 AS record_no"
-        records = numbered.selectExpr("file_name", record_no, "line AS record_text")
-    else:
-        pieces = checkpoint(_join_within_blocks(scanned.frame))
-        numbered = _with_block_offsets(pieces).withColumn("record_no", F.expr("records_before + ended_in_block + 1"))
-        glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"], "\n")
-        straddling = numbered.where("NOT is_whole").groupBy("file_name", "record_no").agg(glued.alias("record_text"))
-        records = numbered.where("is_whole").selectExpr("file_name", "record_no", "text AS record_text")
-        records = records.unionByName(checkpoint(straddling))
-    return records.withColumn("record_text", F.rtrim("record_text", F.lit("\r")))
-
-
-def _with_block_offsets(pieces: DataFrame) -> DataFrame:
-    """Add each block's ``first_position``, and how many records of its file end before it."""
-    blocks = pieces.groupBy(*_BLOCK).agg(
-        F.min("position").alias("first_position"), F.count_if("ends_record").alias("ends")
-    )
-    return lookup(pieces, materialize(blocks.withColumn("records_before", _in_earlier_blocks("ends"))), _BLOCK)
-
-
-def _in_earlier_blocks(count: str) -> Column:
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block: its first position, whether its file's quotes are sound, and whether it starts inside them."""
-    in_file = Window.partitionBy("file_name")
-    all_quoted = F.col("starts_quoted") & (F.col("flips") == 0) & (F.col("bytes") > MAX_RECORD_BYTES)
+def _lay_out(summaries: DataFrame) -> DataFrame:
+    """Choose each block's true reading. Its ``head`` and ``tail`` become the lines of its outer records."""
+    in_file = Window.partitionBy("file")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = (F.col("readings")[start]["tail"] > 0 for start in (0, 1))
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    head = "CASE WHEN loose = lines THEN int(records_before = 0) WHEN start = 1 OR records_before = 0 THEN head ELSE 0 END"
     return (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.min("position").alias("first_position"),
-            F.sum("flips").alias("flips"),
-            F.sum(F.octet_length("line")).alias("bytes"),
-        )
-        .withColumn("starts_quoted", _in_earlier_blocks("flips") % 2 == 1)
-        .withColumn("is_sound", (F.sum("flips").over(in_file) % 2 == 0) & ~F.bool_or(all_quoted).over(in_file))
-        .selectExpr("first_position", "is_sound", "starts_quoted AND is_sound AS starts_quoted")
+        summaries.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
+        .withColumn("start", (F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + F.col("flips")) % 2)
+        .withColumn("reading", F.expr("readings[int(start)]"))
+        .select("file", "block", "first_position", "lines", "start", "reading.*")
+        .withColumn("is_last", F.sum("ends").over(in_file.orderBy("block")) == F.sum("ends").over(in_file))
+        .withColumn("loose", F.expr("if(is_last, tail, 0)"))
+        .withColumn("records_before", F.zeroifnull(F.sum(F.expr("ends + loose")).over(earlier)))
+        .withColumn("filled_records", F.sum(F.expr("ends - blanks + if(is_last, tail - tail_blanks, 0)")).over(in_file))
+        .withColumns({"head": F.expr(head), "tail": F.expr("tail - loose"), "joins_lines": F.expr("ends + loose < lines")})
     )
 
 
-def _join_within_blocks(lines: DataFrame) -> DataFrame:
-    """Join the consecutive lines of each record, as far as they lie in one block and one Arrow batch."""
-    # Ten bytes per input split, of which Spark's own file listing already holds far more.
-    starts = _block_starts(lines).toArrow().sort_by("first_position")
-    first_positions, is_sound, starts_quoted = (column.to_numpy() for column in starts.columns)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_block = None
-        for batch in batches:
-            blocks = np.searchsorted(first_positions, batch["position"], side="right") - 1
-            for block, offset, length in zip(*np.unique(blocks, return_index=True, return_counts=True), strict=True):
-                if block != current_block:
-                    current_block, quoted, ended = block, starts_quoted[block], 0
-                part = batch.slice(offset, length)
-                # Whether the text is inside quotes before each line, and after the last.
-                inside = np.cumsum(np.r_[quoted, part["flips"].to_numpy() * is_sound[block]]) % 2 == 1
-                cuts = np.unique(np.r_[0, np.flatnonzero(~inside), length]).astype(np.int32)
-                begins_record, ends_record = ~inside[cuts[:-1]], ~inside[cuts[1:]]
-                yield pa.record_batch(
-                    {
-                        **{name: part[name].take(cuts[:-1]) for name in ("file_name", "block", "position")},
-                        "text": pc.binary_join(pa.ListArray.from_arrays(cuts, part["line"].cast(pa.string())), "\n"),
-                        "ended_in_block": ended + np.arange(len(ends_record)),
-                        "ends_record": ends_record,
-                        "is_whole": begins_record & ends_record,
-                    }
-                )
-                quoted, ended = inside[-1], ended + ends_record.sum()
-
-    return lines.mapInArrow(join, _PIECES)
+def _outer_records(placed: DataFrame) -> DataFrame:
+    """The headers, and the records with lines in more than one block."""
+    record_no = F.expr("records_before + if(index < head, 0, ends) + 1 AS record_no")
+    glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "index", "line")))["line"], "\n")
+    outer = placed.where("index < head OR index >= lines - tail").groupBy("file_name", record_no, "filled_records")
+    return outer.agg(F.rtrim(glued, F.lit("\r")).alias("record_text"))
+
+
+def _inner_records(placed: DataFrame, joins_lines: bool) -> DataFrame:
+    inner = placed.where("index >= head AND index < lines - tail")
+    if joins_lines:
+        numbering = "records_before + int(head > 0) + 1 AS first_no", "index >= lines - loose AS is_loose"
+        needed = inner.selectExpr("file_name", "file", "block", "binary(line) AS line", *numbering)
+        records = needed.mapInArrow(csv_quoting.join_lines, "file_name string, record_no long, record_text binary")
+    else:
+        records = inner.selectExpr("file_name", "records_before + index + 1 AS record_no", "line AS record_text")
+    return records.withColumn("record_text", F.rtrim(F.col("record_text").cast("string"), F.lit("\r")))

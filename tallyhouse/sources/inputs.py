@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.session import parallelism
@@ -37,30 +38,38 @@ _PLAIN_FILE_READERS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one input table. Of a table that another job wrote in batches, only the complete ones count."""
-    folder = Lake(spark, data_dir)
+    folder, schema = Lake(spark, data_dir), schema or SCHEMAS[name]
     if name in _PLAIN_FILE_READERS and not files.exists(spark, folder.path(name)):
         return _PLAIN_FILE_READERS[name](spark, f"{data_dir}/{name}")
     if folder.is_batched(name):
-        return folder.read_all_batches(name, SCHEMAS[name])
-    return folder.read(name, SCHEMAS[name])
+        return folder.read_all_batches(name, schema)
+    return folder.read(name, schema)
+
+
+def read_delivery(spark: SparkSession, data_dir: str, name: str) -> csv_files.CsvFiles:
+    """Read delivered CSV files, from their table of records or as plain files."""
+    if files.exists(spark, Lake(spark, data_dir).path(name)):
+        return csv_files.CsvFiles.of_records(read_table(spark, data_dir, name))
+    return csv_files.read_files(spark, f"{data_dir}/{name}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0) -> DataFrame:
     """Read one input table as a stream that picks up each of its files once.
 
     Without ``files_per_batch``, a backlog is worked off in batches sized to the cluster. A table of
-    CSV records is the exception: it is taken at once, as one delivered file may span several of its
-    files. Plain CSV files are streamed as lines, for ``csv_files.lines_to_records``.
+    CSV records is always taken at once, as one delivered file may span several of its files. Plain
+    CSV files are streamed as lines, for ``CsvFiles.of_lines``.
     """
     is_csv = SCHEMAS[name] == schemas.CSV_RECORDS
     is_plain_csv = is_csv and not files.exists(spark, f"{data_dir}/{name}.parquet")
     # By default Spark ignores a file that lands with a change time over a week before the newest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
+    may_be_cut = is_plain_csv or not is_csv
+    if may_be_cut and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif is_plain_csv or not is_csv:
+    elif may_be_cut:
         reader = reader.option("maxBytesPerTrigger", parallelism(spark) * BATCH_BYTES_PER_TASK)
     if is_plain_csv:
         return csv_files.read_lines(reader, f"{data_dir}/{name}")

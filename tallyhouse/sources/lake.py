@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import OutputError
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import checkpoint
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources import files
 
@@ -59,6 +61,10 @@ class Lake:
         files.make_folder(spark, marker)
         return cls(spark, out_dir)
 
+    def within(self, folder: str) -> Lake:
+        """A folder inside this one."""
+        return type(self)(self.spark, f"{self.root}/{folder}")
+
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
         return f"{self.root}/{table}.parquet"
@@ -80,13 +86,16 @@ class Lake:
 
     def is_batched(self, table: str) -> bool:
         """Whether ``table`` is written in batches. Unlike :meth:`batches`, this does not list its folder."""
-        return files.exists(self.spark, self._batch_path(table, 0))
+        return files.exists(self.spark, self._batch_path(table, 0)) or files.exists(
+            self.spark, self._note_path(f"{table}-compacted-0")
+        )
 
     def batches(self, table: str, before: int | None = None) -> list[int]:
         """The numbers of a table's complete batches in order, optionally only those below ``before``."""
         markers = files.glob(self.spark, f"{self.path(table)}/batch=*/_SUCCESS")
-        numbers = sorted(int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        numbers = {int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
+        numbers.update(range(self.latest_note(f"{table}-compacted").get("last", -1) + 1))
+        return [number for number in sorted(numbers) if before is None or number < before]
 
     def write_batch(
         self, table: str, rows: DataFrame, number: int | None = None, partition_by: str | None = None
@@ -97,15 +106,32 @@ class Lake:
         if number is None:
             number = max(self.batches(table), default=-1) + 1
         _write_parquet(rows, self._batch_path(table, number), partition_by)
-        return self._read_batches(table, rows.schema, [number])
+        return self.read_batches(table, rows.schema, [number])
+
+    def read_batches(self, table: str, schema: StructType, numbers: Sequence[int]) -> DataFrame:
+        """Read some consecutive, complete batches."""
+        if not numbers:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+        return self._read_folders(table, schema, numbers).drop("batch")
+
+    def compact(self, table: str) -> list[int]:
+        """Rewrite a table's batches as well-sized files, which reads use from then on, and return their numbers.
+
+        Their folders are no longer needed. The latest batch is left out, as a stream may still replay it.
+        """
+        if numbers := self.batches(table)[:-1]:
+            folder = f"compacted/{uuid.uuid4().hex}"
+            self.within(folder).replace(table, self._read_folders(table, None, numbers).hint("rebalance", "batch"))
+            self.append_note(f"{table}-compacted", {"folder": folder, "last": numbers[-1]})
+        return numbers
 
     def read_all_batches(self, table: str, schema: StructType, before: int | None = None) -> DataFrame:
         """Read a table whose batches each add rows."""
-        return self._read_batches(table, schema, self.batches(table, before))
+        return self.read_batches(table, schema, self.batches(table, before))
 
     def read_latest_batch(self, table: str, schema: StructType, before: int | None = None) -> DataFrame:
         """Read a table whose batches are each a whole new version."""
-        return self._read_batches(table, schema, self.batches(table, before)[-1:])
+        return self.read_batches(table, schema, self.batches(table, before)[-1:])
 
     def report_path(self, report: str) -> str:
         """The folder of a CSV report."""
@@ -114,13 +140,12 @@ class Lake:
     def write_report(
         self, report: str, rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str] = ("*",)
     ) -> DataFrame:
-        """Write ``columns`` of ``rows`` as sorted, headed CSV and return them without computing them again.
+        """Write ``columns`` of ``rows`` as one sorted, headed CSV file and return them without computing them again.
 
-        A report is one file unless it is too large for one task, when its files continue each other.
+        A report is a summary for people to read. Results that grow with the rows belong in tables.
         """
-        computed = materialize(rows)
-        frame = computed.frame
-        ordered = frame.coalesce(1).sortWithinPartitions(*order) if computed.is_small else frame.orderBy(*order)
+        frame = checkpoint(rows)
+        ordered = frame.coalesce(1).sortWithinPartitions(*order)
         ordered.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(self.report_path(report))
         return frame.select(*columns)
 
@@ -145,17 +170,38 @@ class Lake:
         """Record a job's progress for its next run."""
         files.write_text(self.spark, self._note_path(note), json.dumps(content))
 
+    def append_note(self, note: str, content: dict) -> None:
+        """Record a new version of a note. Until it is written to its end, :meth:`latest_note` gives the one before."""
+        self.write_note(f"{note}-{max(self._note_versions(note), default=-1) + 1}", content)
+
+    def latest_note(self, note: str) -> dict:
+        """The last complete version of a note, empty if there is none."""
+        versions = (self.read_note(f"{note}-{number}") for number in sorted(self._note_versions(note), reverse=True))
+        return next(filter(None, versions), {})
+
+    def _note_versions(self, note: str) -> list[int]:
+        paths = files.glob(self.spark, self._note_path(f"{note}-[0-9]*"))
+        return [int(re.search(r"(\d+)\.json$", path)[1]) for path in paths]
+
     def _note_path(self, note: str) -> str:
         return f"{self.root}/{OWN_FOLDER}/{note}.json"
 
     def _batch_path(self, table: str, number: int) -> str:
         return f"{self.path(table)}/batch={number}"
 
-    def _read_batches(self, table: str, schema: StructType, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.parquet(*(self._batch_path(table, number) for number in numbers)).drop("batch")
+    def _read_folders(self, table: str, schema: StructType | None, numbers: Sequence[int]) -> DataFrame:
+        """The rows of consecutive batches, each with the number of its ``batch``."""
+        compacted = self.latest_note(f"{table}-compacted")
+        separate = [self._batch_path(table, number) for number in numbers if number > compacted.get("last", -1)]
+        parts = []
+        if separate:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            parts.append(reader.option("basePath", self.path(table)).parquet(*separate))
+        if len(separate) < len(numbers):
+            merged = self.within(compacted["folder"]).read(table)
+            merged = merged.select(*schema.names, "batch") if schema else merged
+            parts.append(merged.where(F.col("batch").between(numbers[0], numbers[-1])))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def _write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:

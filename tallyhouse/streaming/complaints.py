@@ -2,64 +2,79 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tallyhouse.analysis.complaints import count_by
-from tallyhouse.functions.reshape import stack
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.session import ship_library
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner
 from tallyhouse.warehouse.complaints import VERSION_ORDER, as_first_versions
 
 COUNTS = "complaint_counts"
-VERSIONS = "complaint_versions"
-GROUP = ("product", "month", "resolution")
+SEED = "first_complaint_versions"
 
-# Micro-batches are numbered from 0; the counts of the stored complaints come before them.
-INITIAL_BATCH = -1
+_GROUP = "product string, month date, resolution string"
+# One entry of the state holds the complaints whose ids agree but for so many bits.
+_ID_BITS = 14
+_BEFORE_ANY_UPDATE = -(2**63)
 
 
 def keep_counts(complaints: DataFrame, updates: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Maintain ``complaint_counts`` per product, month and resolution, and return its latest version.
 
-    A streaming aggregation cannot take a row back out of a group. So each batch looks up the current
-    version of just the complaints it updates, and moves those for which it brings a newer one. A batch
-    reads only what earlier batches wrote, which makes replaying it harmless.
+    A streaming aggregation cannot take a row back out of a group. So the stream's state keeps the current
+    version of each complaint, and emits a move when a newer one arrives. The stored complaints enter it
+    once, as the oldest versions. After that, a batch touches only the ranges of ids that it updates.
     """
-    stored = _versions(as_first_versions(complaints))
-    initial = count_by(stored.select("complaint_id", "version.*"), *GROUP)
-    if not lake.batches(COUNTS):
-        lake.write_batch(COUNTS, initial, INITIAL_BATCH)
+    ship_library(lake.spark)
+    stored, schema = _versions(as_first_versions(complaints)), StructType.fromDDL(f"{_GROUP}, complaint_count long")
+    if not lake.has(SEED):
+        lake.replace(SEED, stored)
+    arriving = lake.spark.readStream.schema(stored.schema).parquet(lake.path(SEED)).unionByName(_versions(updates))
+    # Each task passes on only its newest version of a complaint, however many it has read.
+    by_range = arriving.mapInPandas(lambda batches: map(_newest, batches), stored.schema).groupBy("id_range")
+    moves = by_range.applyInPandasWithState(
+        _move, "place string, change long", "versions binary", "append", GroupStateTimeout.NoTimeout
+    )
 
     def apply(batch: DataFrame, number: int) -> None:
-        incoming = materialize(_versions(batch).groupBy("complaint_id").agg(F.max("version").alias("version")))
-        history = stored.unionByName(lake.read_all_batches(VERSIONS, stored.schema, before=number))
-        current = lookup(history, incoming, ["complaint_id"], "left_semi").groupBy("complaint_id").agg(
-            F.max("version").alias("current")
-        )
-        moves = (
-            incoming.frame.join(current, "complaint_id", "left")
-            .where("current IS NULL OR version > current")
-            .select(stack(["place", "complaint_count"], [(F.col("version"), 1), (F.col("current"), -1)]))
-            .where("place IS NOT NULL")
-            .select(*(f"place.{key}" for key in GROUP), "complaint_count")
-        )
-        counts = (
-            lake.read_latest_batch(COUNTS, initial.schema, before=number)
-            .unionByName(moves)
-            .groupBy(*GROUP)
-            .agg(F.sum("complaint_count").alias("complaint_count"))
-            .where("complaint_count > 0")
-        )
-        runner.write_batches(lake, {VERSIONS: incoming.frame, COUNTS: counts}, number)
-
-    runner.run(updates.writeStream.foreachBatch(apply), lake, COUNTS, every)
-    return lake.read_latest_batch(COUNTS, initial.schema)
+        changes = batch.select(F.from_json("place", _GROUP).alias("place"), "change").select("place.*", "change")
+        both = lake.read_latest_batch(COUNTS, schema, before=number).union(changes)
+        counts = both.groupBy(*schema.names[:-1]).agg(F.sum("complaint_count").alias("complaint_count"))
+        lake.write_batch(COUNTS, counts.where("complaint_count > 0"), number)
+
+    runner.run(moves.writeStream.foreachBatch(apply), lake, COUNTS, every)
+    return lake.read_latest_batch(COUNTS, schema)
 
 
 def _versions(complaints: DataFrame) -> DataFrame:
-    """Each row's group, in a struct that sorts from the oldest version to the newest."""
-    dated = complaints.withColumn("month", F.trunc("date_received", "month"))
-    return dated.select("complaint_id", F.struct(*VERSION_ORDER, *GROUP).alias("version"))
+    """Each row's age and its group as ``place``, all without nulls."""
+    microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', updated_at)")
+    return complaints.select(
+        F.shiftright("complaint_id", _ID_BITS).alias("id_range"),
+        "complaint_id",
+        F.coalesce(microseconds, F.lit(_BEFORE_ANY_UPDATE)).alias("updated_at"),
+        F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE)).alias("update_id"),
+        F.to_json(F.struct("product", F.trunc("date_received", "month").alias("month"), "resolution")).alias("place"),
+    )
+
+
+def _newest(versions: pd.DataFrame) -> pd.DataFrame:
+    return versions.sort_values(list(VERSION_ORDER)).drop_duplicates("complaint_id", keep="last")
+
+
+def _move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring one range of ids up to date, and give the ``change`` in the count of each ``place``."""
+    current = pd.read_parquet(io.BytesIO(state.get[0])) if state.exists else None
+    before = pd.Series(dtype="int64") if current is None else current["place"].value_counts()
+    for batch in batches:
+        current = _newest(pd.concat([current, batch]))
+    state.update((current.to_parquet(index=False),))
+    changes = current["place"].value_counts().sub(before, fill_value=0).astype("int64")
+    yield pd.DataFrame({"place": changes.index, "change": changes.to_numpy()})[changes.to_numpy() != 0]

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.ingest import deliveries
-from tallyhouse.ingest.payments import REQUIRED_HEADER
-from tallyhouse.schemas import PAYMENT_VALUES
-from tallyhouse.sources import csv_files
+from tallyhouse.ingest import deliveries, payments, register
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner
 
@@ -24,10 +22,10 @@ def stage_payment_files(landed: DataFrame, lake: Lake, every: str | None = None)
     """
 
     def stage(batch: DataFrame, number: int) -> None:
-        records = batch if "record_no" in batch.columns else csv_files.lines_to_records(batch)
-        checked_files = deliveries.inspect_files(records, REQUIRED_HEADER)
-        parsed = deliveries.with_outcome(deliveries.parse_records(records, checked_files, PAYMENT_VALUES))
-        staged = deliveries.staged_rows(lake.write_batch("ingested_payments", parsed, number, partition_by="outcome"))
+        files = CsvFiles.of_records(batch) if "record_no" in batch.columns else CsvFiles.of_lines(batch)
+        numbered = register.with_file_numbers(files.summaries, register.read_register(lake, before=number))
+        checked_files = deliveries.inspect_files(numbered, payments.REQUIRED_HEADER)
+        staged = payments.stage_batch(files, checked_files, lake, number)
         lake.write_batch("payment_file_audit", _audit(checked_files.frame, staged), number)
 
     runner.run(landed.writeStream.foreachBatch(stage), lake, "stage_payment_files", every)

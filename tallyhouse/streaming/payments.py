@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tallyhouse.analysis.volumes import as_totals, hourly_totals
 from tallyhouse.detection import rules
@@ -16,8 +19,6 @@ from tallyhouse.warehouse.transform import for_analysis
 
 PROBE_BELOW = 10
 DRAIN_ABOVE = 100_000
-# Part of the stored join state: changing it needs a new checkpoint.
-DRAIN_SALTS = 16
 
 
 def load(staged: DataFrame, lake: Lake, every: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -50,20 +51,19 @@ def keep_hourly_totals(staged: DataFrame, lake: Lake, every: str | None = None)
 def keep_distinct(staged: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Append to ``distinct_payments`` the first of all payments that differ only in their id.
 
-    ``dropDuplicates`` would send all copies of a payment to one task. An aggregation merges them
-    before the shuffle, and a payment is new if its first and its latest batch are the same.
+    One ``dropDuplicates`` would send all copies of a payment to one task, so a salted one thins them out first.
     """
     table = "distinct_payments"
-    first_seen = (
-        staged.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*PAYMENT_VALUES.names)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    # The state compares bytes. Adding zero turns -0.0 into 0.0.
+    numbers = {column.name: F.col(column.name) + 0.0 for column in PAYMENT_VALUES if column.dataType == DoubleType()}
+    salt = F.pmod(F.hash("payment_id"), F.lit(runner.state_partitions(lake, table)))
+    salted = staged.withColumns(numbers).select(*PAYMENT_VALUES.names, salt.alias("salt"))
+    first_seen = salted.dropDuplicates().dropDuplicates(PAYMENT_VALUES.names).drop("salt")
 
     def write(batch: DataFrame, number: int) -> None:
-        lake.write_batch(table, batch.where("is_new").drop("is_new"), number)
+        lake.write_batch(table, batch, number)
 
-    runner.run(first_seen.writeStream.outputMode("update").foreachBatch(write), lake, table, every)
+    runner.run(first_seen.writeStream.foreachBatch(write), lake, table, every)
     return lake.read_all_batches(table, PAYMENT_VALUES)
 
 
@@ -73,15 +73,17 @@ def rule_alerts(staged: DataFrame, limits: rules.Limits) -> DataFrame:
     return flagged.where("is_alert").select("payment_id", *rules.RULES, "flag_count")
 
 
-def probe_then_drain(staged: DataFrame) -> DataFrame:
+def probe_then_drain(staged: DataFrame, state_partitions: int) -> DataFrame:
     """The large outflows whose sender made a petty purchase in the same step or the one before.
 
     Either may arrive first. Probes are reduced to one per sender and step they vouch for, so an
-    outflow matches at most once. A salt spreads one sender's rows over several state partitions.
+    outflow matches at most once. A salt spreads one sender's rows over several state partitions. More
+    salts split a busy sender further but copy every probe more often; the root of their number balances the two.
     """
+    salts = min(state_partitions, math.ceil(4 * math.sqrt(state_partitions)))
     amount, hour = F.col("amount"), F.col("hour")
     payments = staged.where("step IS NOT NULL AND name_orig IS NOT NULL").withColumns(
-        {"hour": F.col("step").cast("long"), "salt": F.pmod(F.hash("payment_id"), DRAIN_SALTS)}
+        {"hour": F.col("step").cast("long"), "salt": F.pmod(F.hash("payment_id"), salts)}
     )
     outflows = payments.where(F.col("type").isin(*OUTFLOW_TYPES) & (amount > DRAIN_ABOVE))
     probed_hours = (
@@ -89,7 +91,7 @@ def probe_then_drain(staged: DataFrame) -> DataFrame:
         .select("name_orig", each_integer(hour, hour + 1).alias("hour"), "salt")
         .dropDuplicates()
         .dropDuplicates(["name_orig", "hour"])
-        .withColumn("salt", each_integer(0, DRAIN_SALTS - 1))
+        .withColumn("salt", each_integer(0, salts - 1))
     )
     alerts = outflows.join(probed_hours, ["name_orig", "hour", "salt"])
     return alerts.select("payment_id", "name_orig", "step", "amount")

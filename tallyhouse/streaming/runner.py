@@ -51,6 +51,16 @@ def write_batches(lake: Lake, tables: Mapping[str, DataFrame], number: int) -> N
     run_together(lake.spark, *(partial(lake.write_batch, table, rows, number) for table, rows in tables.items()))
 
 
+def state_partitions(lake: Lake, name: str) -> int:
+    """How many partitions a query's state has. Like the state itself, this is fixed when the query first starts."""
+    note = lake.read_note(f"{name}-state")
+    if not note:
+        with _state_settings(lake.spark):
+            note = {"partitions": int(lake.spark.conf.get("spark.sql.shuffle.partitions"))}
+        lake.write_note(f"{name}-state", note)
+    return note["partitions"]
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_SETTINGS`` just while a query starts, which is when it takes its own copy of all settings."""

@@ -7,22 +7,35 @@ with the same tables.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
 from tallyhouse.functions import ledger
+from tallyhouse.ingest import register
+from tallyhouse.ingest.payments import inspect_new_files, read_staged_payments, stage_batch
+from tallyhouse.operators.constraints import require_same_count
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize, measure
 from tallyhouse.operators.ordering import number_rows, number_sorted
 from tallyhouse.session import run_together
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.load import invalid_payments
 from tallyhouse.warehouse.transform import with_features
 
+TABLES = {
+    "wh_facts": schemas.TRACED_FACTS,
+    "wh_types": schemas.STORED_TYPES,
+    "wh_accounts": schemas.STORED_ACCOUNTS,
+    "wh_steps": schemas.STORED_STEPS,
+}
+
+_DELIVERY_NOTE = "deliveries"
+
 
 def working_copy(lake: Lake, table: str, original: DataFrame) -> DataFrame:
     """Read ``table`` with all it has gained so far. On first use it starts as a copy of ``original``."""
@@ -56,26 +69,31 @@ def upsert_accounts(lake: Lake, accounts: DataFrame, payments: DataFrame) -> Dat
 def append_payments(lake: Lake, original: star.Star, payments: DataFrame) -> DataFrame:
     """Append staged ``payments`` to a working copy of the warehouse, and return all facts appended so far.
 
-    Appended facts keep their ``payment_id``, which is how a repeated payment is recognised. Invalid
-    payments go to ``rejected_transactions``.
+    Facts keep their ``payment_id``, which is how a payment is recognised that the warehouse already has.
+    Invalid payments go to ``rejected_transactions``, and so does one whose id is stored with another
+    step or amount, as a ``conflicting_id``.
     """
-    original = replace(original, facts=original.facts.withColumn("payment_id", F.lit(None).cast("long")))
     copies = (partial(working_copy, lake, f"wh_{table}", rows) for table, rows in vars(original).items())
     stored = star.Star(*run_together(lake.spark, *copies))
     valid = payments.where(ledger.is_valid())
+    in_range = F.col("payment_id").between(*payments.agg(F.min("payment_id"), F.max("payment_id")).first())
+    seen = measure(stored.facts.where(in_range).selectExpr("payment_id", "step AS old_step", "amount AS old_amount"))
 
     def add_steps() -> None:
         steps = star.time_dimension(valid).join(stored.steps.select("step").distinct(), "step", "left_anti")
         lake.write_batch("wh_steps", steps.select(*stored.steps.columns))
 
     def quarantine() -> None:
-        invalid = invalid_payments(payments)
-        earlier = lake.read_all_batches("rejected_transactions", invalid.schema)
-        lake.write_batch("rejected_transactions", _not_yet_in(earlier, invalid))
+        rejected = invalid_payments(payments)
+        if seen.rows:
+            differing = lookup(valid, seen, ["payment_id"], hot=()).where("step <> old_step OR amount <> old_amount")
+            rejected = rejected.union(differing.select(*payments.columns, F.lit("conflicting_id")))
+        earlier = lake.read_all_batches("rejected_transactions", rejected.schema).where(in_range)
+        lake.write_batch("rejected_transactions", _not_yet_in(measure(earlier.select("payment_id")), rejected))
 
     def number_new_payments() -> DataFrame:
         (largest,) = stored.facts.agg(F.max("transaction_id")).first()
-        return number_rows(_not_yet_in(stored.facts, valid), "payment_id", "transaction_id", after=largest or 0)
+        return number_rows(_not_yet_in(seen, valid), "payment_id", "transaction_id", after=largest or 0)
 
     (_, types), (_, accounts), numbered, _, _ = run_together(
         lake.spark,
@@ -87,9 +105,57 @@ def append_payments(lake: Lake, original: star.Star, payments: DataFrame) -> Dat
     )
     facts = star.with_dimension_keys(with_features(numbered), types, accounts)
     lake.write_batch("wh_facts", facts.select(*stored.facts.columns))
-    return lake.read_all_batches("wh_facts", stored.facts.schema).where("payment_id IS NOT NULL")
+    return lake.read_batches("wh_facts", stored.facts.schema, lake.batches("wh_facts")[1:])
+
+
+def with_registered_ids(lake: Lake, ingest: Lake) -> DataFrame:
+    """The payments staged in ``ingest``, with ids from the warehouse's register, which gains their files.
+
+    These are the ids they were staged with, as long as all deliveries pass through one ingest folder.
+    Separate ingests each number their files from 1, and are told apart here.
+    """
+    files = register.read_register(ingest).selectExpr("file_name", "file_no AS staged_no")
+    numbered = materialize(register.with_file_numbers(files, register.read_register(lake), order="staged_no"))
+    register.add_new_files(lake, numbered.frame)
+    placed = lookup(read_staged_payments(ingest), numbered, ["file_name"])
+    return placed.withColumn("payment_id", register.payment_id()).select(*schemas.PAYMENTS.names)
+
+
+def append_delivery(lake: Lake, files: CsvFiles, strict: bool = False) -> None:
+    """Ingest the payment files whose names are new to the warehouse in ``lake``, and append their payments.
+
+    A delivery that an earlier run staged but did not finish is finished first.
+    """
+    _append_staged_deliveries(lake)
+    batch = len(lake.batches(register.REGISTER))
+    checked_files = inspect_new_files(files, lake, batch, strict)
+    if checked_files.rows:
+        stage_batch(files, checked_files, lake, batch)
+        _append_staged_deliveries(lake)
+
+
+def delivered_facts(lake: Lake) -> DataFrame:
+    """All facts that :func:`append_delivery` has stored, with their names and their source records."""
+    facts = star.join_dimensions(_read_star(lake)).withColumns(register.source_of_payment())
+    return lookup(facts, measure(register.read_register(lake)), ["file_no"]).select(
+        *("transaction_id", "delivery_no", "file_name", "record_no", "step", "type_name", "amount"),
+        *("sender_account_id", "sender_name", "receiver_account_id", "receiver_name", "is_fraud"),
+    )
+
+
+def _append_staged_deliveries(lake: Lake) -> None:
+    for batch in lake.batches(register.REGISTER)[lake.read_note(_DELIVERY_NOTE).get("appended", 0) :]:
+        payments = read_staged_payments(lake, batch).select(*schemas.PAYMENTS.names)
+        totals = F.count_if(ledger.is_valid()), F.min("payment_id"), F.max("payment_id")
+        valid_rows, *id_range = payments.agg(*totals).first()
+        appended = append_payments(lake, _read_star(lake), payments).where(F.col("payment_id").between(*id_range))
+        require_same_count(f"Delivery {batch + 1}", valid_rows, appended.count())
+        lake.write_note(_DELIVERY_NOTE, {"appended": batch + 1})
+
+
+def _read_star(lake: Lake) -> star.Star:
+    return star.Star(*(lake.read_all_batches(table, schema) for table, schema in TABLES.items()))
 
 
-def _not_yet_in(stored: DataFrame, payments: DataFrame) -> DataFrame:
-    seen = measure(stored.select("payment_id").where("payment_id IS NOT NULL"))
+def _not_yet_in(seen: Measured, payments: DataFrame) -> DataFrame:
     return lookup(payments, seen, ["payment_id"], "left_anti", hot=()) if seen.rows else payments

@@ -1,9 +1,14 @@
-"""The full load of the warehouse, and opening a loaded one."""
+"""The full load of the warehouse, and opening a loaded one.
+
+Every load writes its tables to a folder of its own and is checked there. Only then does a note make it
+the live one. So readers always see one whole load, and a failure or a stop leaves them the last good one.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,12 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.analysis import volumes
-from tallyhouse.errors import WarehouseError
+from tallyhouse.errors import EmptyLoad, WarehouseError
 from tallyhouse.functions import ledger
+from tallyhouse.functions.reshape import stack
+from tallyhouse.ingest.register import REGISTER, read_register
 from tallyhouse.operators.constraints import require_same_count
-from tallyhouse.operators.materialize import Measured, checkpoint
+from tallyhouse.operators.joins import counted_hot_keys
+from tallyhouse.operators.materialize import Measured, store
 from tallyhouse.schemas import TOTALS
 from tallyhouse.session import run_together
+from tallyhouse.sources import files
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import quality, star, views
 from tallyhouse.warehouse.transform import transform
@@ -31,28 +40,34 @@ STEPS = "dim_time"
 COMPLAINTS = "complaints"
 HOURLY_TOTALS = "hourly_totals"
 
+_LOADS = "loads"
 _LOAD_NOTE = "warehouse"
 
 
 class Warehouse:
     """The stored tables of one load, and the hourly totals that spare volume queries a scan of the facts."""
 
-    def __init__(self, lake: Lake, schemas: Mapping[str, StructType]):
-        self._lake = lake
-        self._schemas = schemas
+    def __init__(self, lake: Lake, note: Mapping):
+        self._lake = lake.within(note["folder"])
+        self._schemas = {name: StructType.fromJson(schema) for name, schema in note["tables"].items()}
 
     @staticmethod
     def exists(lake: Lake) -> bool:
         """Whether a load was ever started in ``lake``."""
-        return bool(lake.read_note(_LOAD_NOTE))
+        return files.exists(lake.spark, lake.within(_LOADS).root)
+
+    @classmethod
+    def live(cls, lake: Lake) -> Warehouse | None:
+        """The last load that passed its checks, if there is one."""
+        note = lake.latest_note(_LOAD_NOTE)
+        return cls(lake, note) if note else None
 
     @classmethod
     def open(cls, lake: Lake) -> Warehouse:
-        """Open a warehouse, unless its last load stopped early and may have left tables of two loads."""
-        note = lake.read_note(_LOAD_NOTE)
-        if not note.get("finished"):
-            raise WarehouseError(f"{lake.root} holds no finished load; run the load again")
-        return cls(lake, {name: StructType.fromJson(schema) for name, schema in note["tables"].items()})
+        """The :meth:`live` load, which must exist."""
+        if warehouse := cls.live(lake):
+            return warehouse
+        raise WarehouseError(f"{lake.root} holds no finished load; run the load again")
 
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
@@ -72,6 +87,10 @@ class Warehouse:
         """The facts summed per step and type."""
         return self._lake.read(HOURLY_TOTALS, TOTALS)
 
+    def file_register(self) -> DataFrame:
+        """The delivered files behind the payment ids; none if the payments came as a staged table."""
+        return read_register(self._lake)
+
     def publish_views(self) -> None:
         """Offer the warehouse's views to this session's SQL."""
         views.publish_all(self.tables[FACTS], self.hourly_totals(), self.tables.get(COMPLAINTS))
@@ -92,56 +111,55 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
 
-def load(lake: Lake, payments: DataFrame, complaints: DataFrame | None = None, reload: bool = False) -> Warehouse:
-    """Replace every row of the warehouse, reconcile the counts, pass the quality gate and offer the views.
-
-    ``payments`` are staged or already transformed, and ``complaints`` have one row per id. Existing
-    tables must keep their columns unless ``reload`` allows recreating them. Dimension ids depend on
-    all names, so the tables are only ever rebuilt together, and count as loaded once all checks pass.
-    After a stop at any point, calling this again is all that is needed.
+def load(
+    lake: Lake,
+    payments: DataFrame,
+    complaints: DataFrame | None = None,
+    reload: bool = False,
+    allow_empty: bool | None = None,
+    file_register: DataFrame | None = None,
+) -> Warehouse:
+    """Build the whole warehouse anew, reconcile the counts, pass the quality gate, make it live and offer the views.
+
+    ``payments`` are staged or already transformed, and ``complaints`` have one row per id. The live
+    tables must keep their columns unless ``reload`` allows others. A load without facts fails unless
+    ``allow_empty``; by default it fails only if it would replace some. Dimension ids depend on all
+    names, so the tables are only ever rebuilt together. After a stop, just call this again.
     """
-    tables = build_tables(payments) | ({} if complaints is None else {COMPLAINTS: complaints})
-    for name, rows in tables.items():
-        if not reload and lake.has(name) and lake.read(name).dtypes != rows.dtypes:
-            raise WarehouseError(f"The stored table {name} has other columns; reload to recreate it")
-
-    lake.write_note(_LOAD_NOTE, {"finished": False})
-    run_together(lake.spark, *(partial(lake.replace, name, rows) for name, rows in tables.items()))
-    warehouse = Warehouse(lake, {name: rows.schema for name, rows in tables.items()})
-    totals = _hourly_totals(warehouse.star)
-    run_together(lake.spark, lambda: _verify(warehouse, payments), lambda: lake.replace(HOURLY_TOTALS, totals))
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    lake.write_note(_LOAD_NOTE, {"finished": True, "tables": schemas})
-    warehouse.publish_views()
+    tally, transformed = run_together(
+        lake.spark,
+        lambda: _tally(payments),
+        lambda: payments if "transaction_id" in payments.columns else transform(payments),
+    )
+    if not tally.metrics["valid_rows"]:
+        _refuse_empty(lake, allow_empty)
+    tables = _build_tables(payments, transformed, tally) | ({} if complaints is None else {COMPLAINTS: complaints})
+    if not reload and (live := Warehouse.live(lake)):
+        for name, rows in tables.items():
+            if name in live.tables and live.tables[name].dtypes != rows.dtypes:
+                raise WarehouseError(f"The stored table {name} has other columns; reload to recreate it")
+    warehouse = _publish(lake, tables, tally.metrics["source_rows"], file_register)
+    tally.release()
     return warehouse
 
 
-def build_tables(payments: DataFrame) -> dict[str, DataFrame]:
-    """The fact table, its dimensions and the rejected payments, by name and not yet written."""
-    valid = payments.where(ledger.is_valid())
-
-    def small_dimensions() -> tuple[Measured, DataFrame]:
-        observed = checkpoint(valid.select("type", "step").distinct())
-        return star.type_dimension(observed), star.time_dimension(observed)
-
-    (types, steps), accounts, transformed = run_together(
-        payments.sparkSession,
-        small_dimensions,
-        lambda: star.account_dimension(valid),
-        lambda: payments if "transaction_id" in payments.columns else transform(payments),
-    )
-    return {
-        FACTS: build_facts(transformed, types, accounts),
-        REJECTED: invalid_payments(payments),
-        TYPES: types.frame,
-        ACCOUNTS: accounts.frame,
-        STEPS: steps,
-    }
+def adopt(lake: Lake, stored: star.Star, allow_empty: bool | None = None) -> Warehouse:
+    """Make a star schema that was built elsewhere the live warehouse, on the same terms as a :func:`load`."""
+    source_rows = stored.facts.count()
+    if not source_rows:
+        _refuse_empty(lake, allow_empty)
+    as_staged = stored.facts.withColumnsRenamed({name: staged for staged, name in star.BALANCE_NAMES.items()})
+    derived = as_staged.withColumns({"log_amount": ledger.log_amount(), "balance_drain": ledger.balance_drain()})
+    facts = derived.withColumnsRenamed(star.BALANCE_NAMES).select(*star.FACT_COLUMNS)
+    tables = {FACTS: facts, TYPES: stored.types, ACCOUNTS: stored.accounts, STEPS: star.time_dimension(stored.steps)}
+    return _publish(lake, tables, source_rows)
 
 
-def build_facts(transformed: DataFrame, types: Measured, accounts: Measured) -> DataFrame:
+def build_facts(
+    transformed: DataFrame, types: Measured, accounts: Measured, find_hot: Callable | None = None
+) -> DataFrame:
     """The fact rows of the valid transformed payments, each file in time order so that scans can skip by step."""
-    facts = star.with_dimension_keys(transformed.where(ledger.is_valid()), types, accounts)
+    facts = star.with_dimension_keys(transformed.where(ledger.is_valid()), types, accounts, find_hot)
     return facts.select(*star.FACT_COLUMNS).sortWithinPartitions("step")
 
 
@@ -156,13 +174,77 @@ def _hourly_totals(stored: star.Star) -> DataFrame:
     return by_id.withColumnRenamed("type_name", "id").join(stored.types, "id").select(*TOTALS.names)
 
 
-def _verify(warehouse: Warehouse, payments: DataFrame) -> None:
-    source_rows, loaded, rejected, _ = run_together(
+def _tally(payments: DataFrame) -> Measured:
+    """All that the dimensions, the hot keys and the reconciliation need, from one scan.
+
+    A row with a ``step`` counts the payments of the type ``name`` in that step. A row without one counts
+    the account ``name`` in both roles. Invalid payments are counted under no name.
+    """
+    roles = ["name_orig", "name_dest", "type"]
+    valid = payments.select(*(F.when(ledger.is_valid(), F.col(name)).alias(name) for name in (*roles, "step")))
+    uses = [
+        (F.col(role), F.when(F.lit(role == "type"), F.col("step")), *(role == counted for counted in roles))
+        for role in roles
+    ]
+    by_name = valid.select(stack(["name", "step", *roles], uses)).groupBy("name", "step")
+    return store(
+        by_name.agg(*(F.count_if(role).alias(role) for role in roles)),
+        source_rows=F.expr("coalesce(sum(type), 0)"),
+        valid_rows=F.expr("sum(if(name IS NULL, 0, type))"),
+    )
+
+
+def _build_tables(payments: DataFrame, transformed: DataFrame, tally: Measured) -> dict[str, DataFrame]:
+    """The fact table, its dimensions and the rejected payments, by name and not yet written."""
+    by_step, by_account = tally.frame.where("step IS NOT NULL"), tally.frame.where("step IS NULL AND name IS NOT NULL")
+
+    def find_hot(on: Sequence[str]) -> list[int]:
+        counts = by_step.groupBy("name").agg(F.sum("type").alias("type")) if on[0] == "type" else by_account
+        return counted_hot_keys(counts, ["name"], on[0], tally.metrics["source_rows"])
+
+    types, accounts = run_together(
         payments.sparkSession,
-        payments.count,
-        warehouse.tables[FACTS].count,
-        warehouse.tables[REJECTED].count,
-        lambda: quality.enforce_gate(quality.gate_report(warehouse.star)),
+        lambda: star.type_dimension(by_step.selectExpr("name AS type")),
+        lambda: star.number_accounts(by_account.select("name")),
+    )
+    return {
+        FACTS: build_facts(transformed, types, accounts, find_hot),
+        REJECTED: invalid_payments(payments),
+        TYPES: types.frame,
+        ACCOUNTS: accounts.frame,
+        STEPS: star.time_dimension(by_step),
+    }
+
+
+def _refuse_empty(lake: Lake, allow_empty: bool | None) -> None:
+    if allow_empty is None:
+        live = Warehouse.live(lake)
+        allow_empty = not live or live.tables[FACTS].isEmpty()
+    if not allow_empty:
+        raise EmptyLoad(f"The load has no facts, so the warehouse in {lake.root} stays as it is")
+
+
+def _publish(
+    lake: Lake, tables: Mapping[str, DataFrame], source_rows: int, file_register: DataFrame | None = None
+) -> Warehouse:
+    """Write ``tables`` beside the live ones, check what was written, and switch to it."""
+    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+    note = {"folder": f"{_LOADS}/{uuid.uuid4().hex}", "tables": schemas}
+    folder, candidate = lake.within(note["folder"]), Warehouse(lake, note)
+    writes = [partial(folder.replace, name, rows) for name, rows in tables.items()]
+    if file_register is not None:
+        writes.append(partial(folder.write_batch, REGISTER, file_register))
+    run_together(lake.spark, *writes)
+
+    loaded, rejected, _, _ = run_together(
+        lake.spark,
+        candidate.tables[FACTS].count,
+        lambda: candidate.tables[REJECTED].count() if REJECTED in tables else 0,
+        lambda: quality.enforce_gate(quality.gate_report(candidate.star)),
+        lambda: folder.replace(HOURLY_TOTALS, _hourly_totals(candidate.star)),
     )
     require_same_count("The fact load", source_rows, loaded + rejected)
+    lake.append_note(_LOAD_NOTE, note)
     logger.info("Loaded %d payments and rejected %d", loaded, rejected)
+    candidate.publish_views()
+    return candidate

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis import macro
-from tallyhouse.errors import DataQualityError
+from tallyhouse.errors import DataQualityError, GateFailure
 from tallyhouse.functions import calendar
 from tallyhouse.operators.constraints import (
     ForeignKey,
@@ -52,9 +52,11 @@ _CANDIDATE_KEYS = (
     ("complaints", "complaint_id"),
 )
 
+MANDATORY_FACT_COLUMNS = tuple(column for column in STORED_FACTS.names if column not in BALANCE_NAMES.values())
+
 CONSTRAINTS = (
     *(rule(*key) for key in _CANDIDATE_KEYS for rule in (NotNull, Unique)),
-    *(NotNull("wh_facts", column) for column in STORED_FACTS.names if column not in BALANCE_NAMES.values()),
+    *(NotNull("wh_facts", column) for column in MANDATORY_FACT_COLUMNS),
     Unique("wh_facts", "transaction_id"),
     *(ForeignKey("wh_facts", key, f"wh_{dimension}", column) for key, (dimension, column) in FACT_KEYS.items()),
 )
@@ -71,7 +73,7 @@ def gate_report(star: Star) -> DataFrame:
 def enforce_gate(report: DataFrame) -> None:
     """Fail with the first failed check of a :func:`gate_report` and its count."""
     if failure := report.where("stops_run").first():
-        raise DataQualityError(f"The check {failure.check_name} found {failure.violations} violations")
+        raise GateFailure(failure.check_name, failure.violations)
 
 
 def quarantine_offenders(star: Star, lake: Lake) -> DataFrame:
@@ -88,16 +90,21 @@ def quarantine_offenders(star: Star, lake: Lake) -> DataFrame:
 
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``violations`` of every declared constraint, by table, column and rule."""
-    labelled = {(rule.table, rule.column, rule.kind): rule for rule in CONSTRAINTS}
+    """The ``violations`` of every constraint declared for ``tables``, by table, column and rule."""
+    labelled = {(rule.table, rule.column, rule.kind): rule for rule in CONSTRAINTS if rule.table in tables}
     return count_violations(tables, labelled, ["table_name", "column_name", "rule_name"])
 
 
-def write_if_sound(tables: Mapping[str, DataFrame], report: DataFrame, lake: Lake) -> None:
-    """Write ``tables`` if their :func:`constraint_report` is clean; otherwise write none and fail."""
+def enforce_constraints(report: DataFrame) -> None:
+    """Fail with every broken rule of a :func:`constraint_report` and its count."""
     if broken := report.where("violations > 0").collect():
         details = "; ".join(f"{r.table_name}.{r.column_name} {r.rule_name}: {r.violations}" for r in sorted(broken))
-        raise DataQualityError(f"Refusing to write tables that break their constraints: {details}")
+        raise DataQualityError(f"The tables break their constraints: {details}")
+
+
+def write_if_sound(tables: Mapping[str, DataFrame], report: DataFrame, lake: Lake) -> None:
+    """Write ``tables`` if their :func:`constraint_report` is clean; otherwise write none and fail."""
+    enforce_constraints(report)
     run_together(lake.spark, *(partial(lake.replace, name, rows) for name, rows in tables.items()))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,6 +34,7 @@ FACT_COLUMNS = (
     "is_fraud",
     "is_flagged_fraud",
     *BALANCE_NAMES.values(),
+    "payment_id",
 )
 
 
@@ -75,17 +77,25 @@ def type_dimension(payments: DataFrame) -> Measured:
 
 def account_dimension(payments: DataFrame) -> Measured:
     """Every account once, with an ``id`` from 1 in name order. It can be larger than the fact table."""
-    return number_sorted(account_names(payments), ["name"], "id")
+    return number_accounts(account_names(payments))
 
 
-def with_dimension_keys(payments: DataFrame, types: Measured, accounts: Measured) -> DataFrame:
+def number_accounts(names: DataFrame) -> Measured:
+    """The :func:`account_dimension` of distinct ``name`` values."""
+    return number_sorted(names, ["name"], "id")
+
+
+def with_dimension_keys(
+    payments: DataFrame, types: Measured, accounts: Measured, find_hot: Callable | None = None
+) -> DataFrame:
     """Replace type, sender and receiver by their ids, and name the balances after those roles."""
     dimensions = [
         (types.renamed(id="transaction_type_id", type_name="type"), ["type"]),
         (accounts.renamed(id="sender_account_id", name="name_orig"), ["name_orig"]),
         (accounts.renamed(id="receiver_account_id", name="name_dest"), ["name_dest"]),
     ]
-    return lookup_each(payments, dimensions).drop("type", "name_orig", "name_dest").withColumnsRenamed(BALANCE_NAMES)
+    keyed = lookup_each(payments, dimensions, find_hot=find_hot)
+    return keyed.drop("type", "name_orig", "name_dest").withColumnsRenamed(BALANCE_NAMES)
 
 
 def join_dimensions(star: Star) -> DataFrame:
@@ -114,5 +124,5 @@ def facts_for_analysis(star: Star, with_names: bool = False) -> DataFrame:
         types = measure(star.types).renamed(id="transaction_type_id")
         facts = lookup(star.facts, types, ["transaction_type_id"]).withColumn("sim_day", calendar.sim_day())
         sender, receiver = "sender_account_id", "receiver_account_id"
-    names = {"transaction_id": "payment_id", sender: "name_orig", receiver: "name_dest"}
+    names = {sender: "name_orig", receiver: "name_dest"}
     return facts.withColumnsRenamed(names | {stored: staged for staged, stored in BALANCE_NAMES.items()})

@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar, ledger
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows, number_sorted
-
-# A feed position is the file's number followed by this many bits for the record within it.
-RECORD_BITS = 36
+from tallyhouse.operators.ordering import number_rows
 
 
 def with_features(payments: DataFrame) -> DataFrame:
@@ -23,13 +19,6 @@ def with_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_payment_ids(staged: DataFrame) -> DataFrame:
-    """Give payments staged from files a ``payment_id`` that rises with file name and record number."""
-    files = number_sorted(staged.select("file_name").distinct(), ["file_name"], "file_no")
-    payment_id = F.col("file_no") * 2**RECORD_BITS + F.col("record_no")
-    return lookup(staged, files, ["file_name"]).select(payment_id.alias("payment_id"), *staged.columns)
-
-
 def transform(payments: DataFrame) -> DataFrame:
     """Add the features and a ``transaction_id`` that runs from 1 without gaps in ``payment_id`` order."""
     return with_features(number_rows(payments, "payment_id", "transaction_id"))

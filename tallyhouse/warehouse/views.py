@@ -53,3 +53,5 @@ def publish_all(facts: DataFrame, totals: DataFrame, complaints: DataFrame | Non
     publish("v_balance_anomalies", balance_anomalies(facts, key="transaction_id"))
     if complaints is not None:
         publish("v_monthly_complaints", monthly_complaints(complaints))
+    else:
+        facts.sparkSession.catalog.dropTempView("v_monthly_complaints")

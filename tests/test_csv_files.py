@@ -1,9 +1,12 @@
+import csv
+import io
 import random
 
 import pytest
 
-from tallyhouse.sources import csv_files
-from tallyhouse.sources.csv_files import read_records
+from tallyhouse.ingest.complaints import REQUIRED_HEADER
+from tallyhouse.plans.ingest import ingest_complaints
+from tallyhouse.sources.csv_files import read_files, read_records
 from tests.conftest import new_session
 from tests.made_up import csv_line, records
 
@@ -35,6 +38,8 @@ def test_records_are_restored_across_blocks(small_blocks, tmp_path, alphabet):
         (tmp_path / name).write_bytes((line_end.join(lines) + tail).encode())
         expected += records(name, lines)
     assert read(small_blocks, tmp_path) == expected
+    summaries = read_files(small_blocks, str(tmp_path)).summaries.orderBy("file_name").collect()
+    assert [row[1:] for row in summaries] == [(expected[0][2], 118), (expected[120][2], 118)]
 
 
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
@@ -50,9 +55,40 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_its_file(spark, tmp_path):
     assert read(spark, tmp_path) == records("damaged.csv", damaged) + records("sound.csv", sound)
 
 
-def test_two_stray_quotes_far_apart_do_not_make_one_huge_record(small_blocks, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 400)
+def test_two_stray_quotes_far_apart_do_not_make_one_huge_record(small_blocks, tmp_path):
     # The damage is made up for the test.
     lines = ["x,y", '1,12" pipe', *["2,plain text"] * 300, '3,14" pipe']
     (tmp_path / "a.csv").write_text("\n".join(lines))
     assert read(small_blocks, tmp_path) == records("a.csv", lines)
+
+
+def test_records_end_where_the_csv_module_ends_them(small_blocks, tmp_path):
+    # Random text, made up to have quotes in every possible place.
+    lines = "".join(random.Random(3).choices('aa,,"\n', k=6000)).splitlines() + ['a"', 'a"']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    reader = csv.reader(io.StringIO("\n".join(lines)))
+    ends = [reader.line_num for _ in reader]
+    assert read(small_blocks, tmp_path) == records("a.csv", ["\n".join(lines[a:b]) for a, b in zip([0, *ends], ends)])
+
+
+def test_a_field_that_never_closes_costs_only_its_own_record(small_blocks, tmp_path):
+    # The damage is made up for the test.
+    late, first = ["x,y", '0,"two\nlines"', '1,"open', "", *["2,plain text"] * 200], ['"x,y', *["2,plain text"] * 99]
+    for name, lines in {"first.csv": first, "late.csv": late}.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    assert read(small_blocks, tmp_path) == records("first.csv", first) + records("late.csv", late)
+
+
+@pytest.mark.parametrize(
+    ("narrative", "count", "split_size"),
+    [('"One,\ntwo"', 1000, "128m"), ('"One,\ntwo"', 1000, "4k"), ("One", 1000, "4k"), ('"One,\ntwo"', 400_000, "128m")],
+    ids=["multi-line", "multi-line in small blocks", "single-line in small blocks", "large"],
+)
+def test_an_inch_mark_costs_no_complaint(spark, tmp_path, narrative, count, split_size):
+    # The complaints are made up for the test.
+    narratives = {1: 'a 12" pipe', 802: 'a 14"" pipe"'}
+    lines = (f"{n},2020-01-01,Credit card,,Fees,Bank,CA,Closed,{narratives.get(n, narrative)}" for n in range(count))
+    (tmp_path / "complaint_csv").mkdir()
+    (tmp_path / "complaint_csv" / "a.csv").write_text("\n".join([csv_line([*REQUIRED_HEADER, "Narrative"]), *lines]))
+    staged = ingest_complaints(new_session(spark, {"spark.sql.files.maxPartitionBytes": split_size}), str(tmp_path))
+    assert staged.selectExpr("count(*)", "count(DISTINCT complaint_id)").first()[:] == (count, count)

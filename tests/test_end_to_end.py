@@ -1,6 +1,8 @@
 import logging
 from pathlib import Path
 
+import pytest
+
 from tallyhouse import cli
 from tallyhouse.analysis.fraud import SUMMARY_SECTIONS
 from tallyhouse.plans import complaints, end_to_end, fraud, ingest, quality, warehouse
@@ -48,11 +50,28 @@ def test_a_full_refresh_writes_every_report(spark, sample_dir, tmp_path):
     assert {path.parent.name for path in (tmp_path / "analysis" / "reports").glob("*/*.csv")} == {
         *("daily_volume", "daily_fraud", "daily_mean_amount", "amount_distribution", "balance_drain", "fraud_summary"),
         *("macro_correlations", "macro_series", "monthly_complaints", "complaint_top_issues", "complaint_spikes"),
+        *("amount_density", "z_score_boxes"),
     }
     days = [int(row["sim_day"]) for row in read_report(tmp_path / "analysis", "daily_volume")]
     assert days == sorted(days)
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "options"),
+    [
+        *((name, "sim_day", {}) for name in ("daily_volume", "daily_fraud", "daily_mean_amount")),
+        ("amount_statistics", "group_name", {}),
+        ("z_score_box_stats", "type_name", {}),
+        ("conditional_fraud_probability", "cutoff", {}),
+        ("monthly_complaints", "month", {}),
+        ("running_transfer_total", "step", {"in_order": True}),
+    ],
+)
+def test_results_for_reading_come_sorted_with_nulls_last(spark, sample_dir, name, column, options):
+    values = [row[column] for row in JOBS[name](spark, sample_dir, **options).collect()]
+    assert values == sorted(values, key=lambda value: (value is None, value))
+
+
 def test_the_fraud_summary_is_written_in_reading_order(spark, sample_dir, tmp_path):
     fraud.fraud_summary_report(spark, sample_dir, str(tmp_path))
     rows = read_report(tmp_path, "fraud_summary")

@@ -37,11 +37,23 @@ def test_replaced_and_batched_tables_do_not_mix(spark, lake):
         lake.write_batch("whole", spark.range(1))
 
 
-def test_a_report_too_large_for_one_task_is_sorted_across_its_files(large_data_spark, tmp_path):
+def test_compacted_batches_read_the_same_without_their_folders(spark, lake):
+    for number in range(4):
+        schema = lake.write_batch("numbers", spark.range(number, number + 1)).schema
+    assert lake.compact("numbers") == [0, 1, 2]
+    lake.write_batch("numbers", spark.range(4, 5))
+    assert lake.compact("numbers") == [0, 1, 2, 3]
+    everything = lake.read_all_batches("numbers", schema)
+    assert ids(everything) == lake.batches("numbers") == [0, 1, 2, 3, 4]
+    assert ids(lake.read_batches("numbers", schema, [1, 2])) == [1, 2]
+    assert all("compacted" in path or "batch=4" in path for path in everything.inputFiles())
+
+
+def test_a_report_is_one_sorted_file_whatever_counts_as_small(large_data_spark, tmp_path):
     lake = Lake.at(large_data_spark, str(tmp_path))
     lake.write_report("numbers", large_data_spark.range(500).repartition(3), ["id"])
     parts = sorted(Path(lake.report_path("numbers")).glob("*.csv"))
-    assert len(parts) > 1
+    assert len(parts) == 1
     assert [int(line) for part in parts for line in part.read_text().split()[1:]] == list(range(500))
 
 

@@ -27,6 +27,11 @@ def test_fields_survive_a_trip_through_the_csv_module(spark):
     assert apply(spark, fields, [csv_line(row, chance.random() < 0.3) for row in rows]) == rows
 
 
+def test_quotes_in_an_unquoted_field_stay_as_written(spark):
+    found = apply(spark, fields, ['a""b,"c""d",e"f"",,"g,""",h"', '12" pipe,"a"', '"",x""'])
+    assert found == [['a""b', 'c"d', 'e"f""', "", 'g,"', 'h"'], ['12" pipe', "a"], ["", 'x""']]
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     row = ["1", 'said "no", twice\n' * 100_000, "3"]
     assert apply(spark, fields, [csv_line(row)]) == [row]

@@ -3,8 +3,10 @@ import os
 import pytest
 
 from tallyhouse.plans import streams
+from tallyhouse.sources.lake import Lake
+from tallyhouse.streaming.runner import state_partitions
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.conftest import new_session
 from tests.stopping import stops_while_writing
 
@@ -68,3 +70,30 @@ def test_plain_csv_files_are_picked_up_as_they_land(spark, odd_dir, tmp_path):
         audit = streams.stream_ingest_transactions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     expected = f"SELECT * EXCLUDE (file_name) FROM ({streams.STREAM_INGEST_TRANSACTIONS_SQL})"
     assert_matches_sql(audit.drop("file_name"), odd_dir, expected)
+
+
+def test_a_file_stored_in_two_parts_is_staged_whole(spark, tmp_path):
+    delivered = made_up.payment_file("a.csv", 100)
+    for part, rows in enumerate([delivered[:51], delivered[51:]]):
+        made_up.write_file(tmp_path, "payment_csv", rows, part)
+    audit = streams.stream_ingest_transactions(spark, str(tmp_path), files_per_batch=1).collect()
+    assert [row[:4] for row in audit] == [("a.csv", True, 100, 0)]
+
+
+def test_later_batches_do_not_read_the_stored_complaints(spark, tmp_path):
+    tables = made_up.odd_tables()
+    early, late = made_up.split("complaint_updates", tables["complaint_updates"], 2)
+    data_dir = made_up.write_tables(tmp_path / "in", {"complaints": tables["complaints"], "complaint_updates": early})
+    streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))
+    made_up.write_file(data_dir, "complaint_updates", late, 1)
+    expected = run_sql(data_dir, streams.STREAM_COMPLAINT_COUNTS_SQL).to_pylist()
+    for stored in [*tmp_path.glob("in/complaints.parquet/*"), *tmp_path.glob("out/first_complaint_versions.parquet/part*")]:
+        # Made-up damage that any scan would fail on.
+        stored.write_bytes(b"unreadable")
+    counts = streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(counts.collect(), [row.values() for row in expected])
+
+
+def test_salts_stay_as_they_were_at_the_first_start(spark, tmp_path):
+    sessions = (new_session(spark, {"spark.sql.shuffle.partitions": count}) for count in ("500", "7"))
+    assert [state_partitions(Lake(session, str(tmp_path)), "alerts") for session in sessions] == [500, 500]

@@ -1,12 +1,18 @@
+from dataclasses import replace
+
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.analysis.fraud import summary
 from tallyhouse.errors import DataQualityError, RowCountMismatch, WarehouseError
 from tallyhouse.plans import detection, fraud, quality, transactions, warehouse
+from tallyhouse.plans._folders import stored_star
 from tallyhouse.schemas import PAYMENTS
+from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.lake import OWN_FOLDER, Lake
 from tallyhouse.warehouse import load
-from tallyhouse.warehouse.transform import transform
+from tallyhouse.warehouse.quality import gate_report
+from tallyhouse.warehouse.transform import for_analysis, transform
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import new_session
@@ -20,9 +26,12 @@ def loaded(spark, odd_dir, sample_dir, tmp_path_factory):
     warehouse.load_warehouse(lake.spark, sample_dir, lake.root)
     with stops_while_writing(load.FACTS):
         warehouse.load_warehouse(lake.spark, odd_dir, lake.root)
-    for job in (fraud.overall_fraud_rate, transactions.daily_volume, warehouse.complaints_by_year_month):
-        with pytest.raises(WarehouseError, match="no finished load"):
-            job(lake.spark, lake.root)
+    for job, sql in [
+        (fraud.overall_fraud_rate, fraud.OVERALL_FRAUD_RATE_SQL),
+        (transactions.daily_volume, transactions.DAILY_VOLUME_SQL),
+        (warehouse.complaints_by_year_month, warehouse.COMPLAINTS_BY_YEAR_MONTH_SQL),
+    ]:
+        assert_matches_sql(job(lake.spark, lake.root), sample_dir, sql)
     warehouse.load_warehouse(lake.spark, odd_dir, lake.root)
     return lake
 
@@ -38,7 +47,7 @@ def loaded(spark, odd_dir, sample_dir, tmp_path_factory):
     ids=["facts", "accounts", "types", "steps"],
 )
 def test_a_repeated_load_equals_an_undisturbed_one(loaded, odd_dir, table, sql):
-    assert_matches_sql(loaded.read(table), odd_dir, sql)
+    assert_matches_sql(load.Warehouse.open(loaded).tables[table].drop("payment_id"), odd_dir, sql)
 
 
 def test_the_views_answer_sql(loaded, odd_dir):
@@ -63,6 +72,12 @@ def test_jobs_read_a_warehouse_as_they_read_staged_tables(spark, loaded, odd_dir
     assert_matches_sql(detection.account_flow_profile(spark, loaded.root), odd_dir, detection.ACCOUNT_FLOW_PROFILE_SQL)
 
 
+def test_a_warehouse_reports_the_ids_that_the_payments_were_staged_with(spark, loaded, odd_dir):
+    assert_matches_sql(fraud.fraud_z_scores(spark, loaded.root), odd_dir, fraud.FRAUD_Z_SCORES_SQL)
+    assert_matches_sql(warehouse.balance_anomalies(spark, loaded.root), odd_dir, warehouse.BALANCE_ANOMALIES_SQL)
+    assert_matches_sql(detection.fraud_rule_flags(spark, loaded.root), odd_dir, detection.FRAUD_RULE_FLAGS_SQL)
+
+
 def test_volume_queries_read_the_stored_totals_and_not_the_facts(spark, loaded, odd_dir):
     for job, sql in [
         (transactions.daily_series_report, transactions.DAILY_SERIES_REPORT_SQL),
@@ -76,7 +91,7 @@ def test_volume_queries_read_the_stored_totals_and_not_the_facts(spark, loaded,
 def test_a_loaded_warehouse_passes_every_check(spark, loaded, tmp_path):
     assert quality.quality_gate(spark, loaded.root, enforce=True).where("violations > 0 OR stops_run").isEmpty()
     quality.dq_table_constraints(spark, loaded.root, str(tmp_path), enforce=True)
-    assert Lake(spark, str(tmp_path)).read("wh_facts").count() == loaded.read(load.FACTS).count()
+    assert Lake(spark, str(tmp_path)).read("wh_facts").count() == load.Warehouse.open(loaded).star.facts.count()
 
 
 @pytest.fixture
@@ -86,10 +101,12 @@ def two_payments(spark):
 
 def test_only_a_reload_may_change_a_tables_columns(spark, two_payments, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    lake.replace(load.STEPS, spark.range(1))
-    with pytest.raises(WarehouseError, match="dim_time has other columns"):
-        load.load(lake, two_payments)
-    assert load.load(lake, two_payments, reload=True).tables[load.STEPS].first()[:] == (1, 1, 1, 0)
+    load.load(lake, two_payments, spark.range(1))
+    other_columns = spark.range(1).toDF("complaint_id")
+    with pytest.raises(WarehouseError, match="complaints has other columns"):
+        load.load(lake, two_payments, other_columns)
+    reloaded = load.load(lake, two_payments, other_columns, reload=True).tables
+    assert reloaded[load.COMPLAINTS].columns == ["complaint_id"] and reloaded[load.STEPS].first()[:] == (1, 1, 1, 0)
 
 
 def test_a_load_that_cannot_read_its_input_leaves_the_warehouse_usable(spark, loaded, two_payments):
@@ -113,6 +130,24 @@ def test_a_load_that_fails_the_gate_cannot_be_opened(spark, two_payments, tmp_pa
         load.Warehouse.open(lake)
 
 
+def test_a_load_that_fails_the_gate_leaves_the_earlier_one_live(loaded, two_payments):
+    with pytest.raises(DataQualityError, match="duplicate_ids found 2"):
+        load.load(loaded, transform(two_payments).union(transform(two_payments)))
+    assert load.Warehouse.open(loaded).tables[load.FACTS].count() > 2
+
+
+def test_the_load_the_gate_and_the_summary_scan_their_input_few_times(large_data_spark, odd_dir, tmp_path):
+    def scans(table, job):
+        seen = large_data_spark.sparkContext.accumulator(0)
+        job(table.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), table.schema))
+        return seen.value / table.count()
+
+    payments, star = read_table(large_data_spark, odd_dir, "payments"), stored_star(large_data_spark, odd_dir)
+    assert scans(payments, lambda rows: load.load(Lake(large_data_spark, str(tmp_path)), rows)) <= 5
+    assert scans(star.facts, lambda rows: gate_report(replace(star, facts=rows)).collect()) <= 3
+    assert scans(payments, lambda rows: summary(for_analysis(rows)).collect()) <= 3
+
+
 def test_enforced_checks_fail_on_a_damaged_warehouse(spark, odd_dir, tmp_path):
     with pytest.raises(DataQualityError, match="duplicate_ids found"):
         quality.quality_gate(spark, odd_dir, enforce=True)

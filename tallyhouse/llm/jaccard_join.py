@@ -14,7 +14,8 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
 from tallyhouse.llm._records import PACKED, bucket_count, crowded_hashes, map_buckets, pack, pack_all
-from tallyhouse.llm._tasks import map_slices, map_small_groups
+from tallyhouse.llm._tasks import annotate, map_slices, map_small_groups
 from tallyhouse.llm._words import Words, byte_classes
-from tallyhouse.llm.set_trie import spanning_links
+from tallyhouse.llm.set_trie import all_links, spanning_links
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
@@ -46,6 +47,33 @@ _SIZE_TOKEN = 0
 _MIN_SET_COST = 256
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Documents link from a similarity of ``threshold`` on, measured on shingles of ``shingle_words``.
+
+    The other two only shape the tasks: a block holds about ``block_shingles``, and a shingle of ``crowd``
+    documents is not gathered in one place.
+    """
+
+    threshold: float = 0.75
+    shingle_words: int = 5
+    block_shingles: int = 1 << 18
+    crowd: int = 1 << 15
+
+    def __post_init__(self):
+        if not 0 < self.fraction <= 1 or self.shingle_words < 1:
+            raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
+
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    def blocks(self, among: str = "true") -> Column:
+        """Aggregate: how many blocks some sets fill."""
+        return F.expr(f"int(ceil(sum(if({among}, greatest(size, {_MIN_SET_COST}), 0)) / {self.block_shingles}))")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float
 ) -> DataFrame:
@@ -54,10 +82,10 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than
     a shingle is one shingle. A null or blank text has none and is similar to nothing. Every row is a
     document of its own, also if its id repeats; ``component_id`` is null only if the whole group has
-    null ids. ``settings`` are those of :func:`group_keys`.
+    null ids. For the ``settings``, see :class:`Settings`.
     """
-    corpus = Corpus.of(docs, id_col, text_col)
-    groups = group_keys(corpus, **settings).selectExpr("key", "size AS n_shingles", "label AS component_id")
+    options, corpus = Settings(**settings), Corpus.of(docs, id_col, text_col)
+    groups = _group_keys(corpus, options).selectExpr("key", "size AS n_shingles", "label AS component_id")
     return corpus.with_results(corpus.keys_to_ids(groups, "component_id"))
 
 
@@ -65,36 +93,46 @@ def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float
 ) -> DataFrame:
     """Keep one row, with the smallest id, of each of the :func:`near_duplicate_groups`."""
-    corpus = Corpus.of(docs, id_col, text_col)
-    return corpus.without(group_keys(corpus, **settings).where("key <> label"))
+    options, corpus = Settings(**settings), Corpus.of(docs, id_col, text_col)
+    return corpus.without(_group_keys(corpus, options).where("key <> label"))
 
 
-def group_keys(
-    corpus: Corpus, threshold: float = 0.75, shingle_words: int = 5, block_shingles: int = 1 << 18, crowd: int = 1 << 15
-) -> DataFrame:
-    """For each ``key``, the ``size`` of its set and the smallest key of its group as ``label``.
+def similar_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float) -> DataFrame:
+    """Every link behind the :func:`near_duplicate_groups`, as ``first_id``, ``second_id`` and ``similarity``.
 
-    Documents link from a similarity of ``threshold`` on. The last two settings only shape the tasks:
-    a block holds about ``block_shingles``, and a shingle of ``crowd`` documents is not gathered.
+    Of documents with equal sets, the first stands for all, and the others are paired only with it. Among
+    different near copies the links can still be as many as their pairs, so prefer the groups where they do.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
-    least = Fraction(threshold).limit_denominator(10_000)
-    sets = store(_ordered_sets(corpus, shingle_words, least, crowd)).frame
+    options, corpus = Settings(**settings), Corpus.of(docs, id_col, text_col)
+    sets = store(_ordered_sets(corpus, options)).frame
+    sharing = annotate(sets.where("length(tokens) > 0"), F.col("weights"), "shared long", _shared_shingles)
+    content = F.expr("if(shared = size, sha2(tokens, 256), string(key)) AS content")
+    named = checkpoint(sharing.select("key", "size", "prefix", content))
+    labelled = lookup(named, materialize(named.groupBy("content").agg(F.min("key").alias("label"))), ["content"])
+    prefixes = labelled.where("key = label").select("key", "size", "label", F.explode("prefix").alias("token"))
+    tiles = _remaining_tiles(checkpoint(_homes(prefixes)), options)
+    schema = "first_id long, second_id long, similarity double"
+    links = _search(tiles, sets, schema, partial(all_links, threshold=options.fraction)).distinct()
+    pairs = links.union(labelled.where("key <> label").selectExpr("label", "key", "1D"))
+    return corpus.keys_to_ids(corpus.keys_to_ids(pairs, "first_id"), "second_id")
+
+
+def _group_keys(corpus: Corpus, options: Settings) -> DataFrame:
+    """For each ``key``, the ``size`` of its set and the smallest key of its group as ``label``."""
+    sets = store(_ordered_sets(corpus, options)).frame
     prefixes = sets.select("key", "size", F.explode("prefix").alias("token"))
-    blocks = partial(_block_count, block_shingles)
 
     members = checkpoint(_homes(prefixes.withColumn("label", F.col("key"))))
-    large_homes = materialize(members.groupBy("home").agg(blocks().alias("blocks")).where("blocks > 1"))
+    large_homes = materialize(members.groupBy("home").agg(options.blocks().alias("blocks")).where("blocks > 1"))
     members = lookup(members, large_homes, ["home"], "left")
-    labels = _link_up(_overlapping_tiles(members), sets, least)
+    labels = _link_up(_overlapping_tiles(members), sets, options)
     groups = _relabel(sets.select("key", "size", F.col("key").alias("label")), labels)
     if not large_homes.rows:
         return groups
 
     unfinished = _relabel(members.where("blocks > 1").select("key", "label").distinct(), labels)
     members = checkpoint(_homes(checkpoint(prefixes.join(unfinished, "key"))))
-    return _relabel(groups, _link_up(_remaining_tiles(members, blocks), sets, least))
+    return _relabel(groups, _link_up(_remaining_tiles(members, options), sets, options))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,21 +146,23 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[distinct], hashes[distinct]
 
 
-def _ordered_sets(corpus: Corpus, shingle_words: int, threshold: Fraction, crowd: int) -> DataFrame:
+def _ordered_sets(corpus: Corpus, options: Settings) -> DataFrame:
     spark = corpus.rows.sparkSession
     buckets = bucket_count(spark, corpus.text_bytes / _BYTES_PER_WORD)
-    crowded = spark.sparkContext.broadcast(crowded_hashes(corpus.texts, partial(shingle_sets, size=shingle_words), crowd))
-    postings = map_slices(corpus.texts, PACKED, partial(_post_shingles, shingle_words, crowded, buckets))
+    shingles_of = partial(shingle_sets, size=options.shingle_words)
+    crowded = spark.sparkContext.broadcast(crowded_hashes(corpus.texts, shingles_of, options.crowd))
+    postings = map_slices(corpus.texts, PACKED, partial(_post_shingles, options.shingle_words, crowded, buckets))
     tokens = map_buckets(postings, PACKED, partial(_count_shingles, buckets))
     schema = "key long, size long, tokens binary, weights binary, prefix array<long>"
-    return map_buckets(tokens, schema, partial(_gather_sets, threshold))
+    return map_buckets(tokens, schema, partial(_gather_sets, options.fraction))
 
 
 def _post_shingles(size: int, crowded: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Records of key, value and weight.
 
-    Without weight, the value is a shingle to be counted. With one, it is a finished token: the size of
-    the set, or a crowded shingle, which takes the last place in the order and stays with its document.
+    Without weight, the value is a shingle to be counted. With one, it is a finished token: either the
+    size token, which weighs one more than the set has shingles, or a crowded shingle, which takes the
+    last place in the order and stays with its document.
     """
     finished = []
 
@@ -190,6 +230,11 @@ def _gather_sets(threshold: Fraction, keys: np.ndarray, tokens: np.ndarray, weig
     return [documents, sizes, *contents, arrays.list_rows(tokens[in_prefix], prefix_lengths)]
 
 
+def _shared_shingles(weights: pa.Array) -> list:
+    content, offsets = arrays.flat_bytes(weights)
+    return [np.diff(arrays.offsets_of(content.view(np.int32))[offsets // 4])]
+
+
 def _homes(prefixes: DataFrame) -> DataFrame:
     """The homes of each set. A token whose sets all have one label can connect nothing, and has none."""
     tokens = prefixes.groupBy("token").agg(F.min("label").alias("home"), F.max("label").alias("last"))
@@ -197,10 +242,6 @@ def _homes(prefixes: DataFrame) -> DataFrame:
     return lookup(prefixes, homes, ["token"]).select("home", "key", "size", "label").distinct()
 
 
-def _block_count(block_shingles: int, among: str = "true") -> Column:
-    return F.expr(f"int(ceil(sum(if({among}, greatest(size, {_MIN_SET_COST}), 0)) / {block_shingles}))")
-
-
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
     """A tile for each small home. In the first of its large homes, a set joins two neighbours in a ring of tiles."""
     small = members.where("blocks IS NULL").selectExpr("xxhash64(home) AS tile", "key", "label")
@@ -209,7 +250,7 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     return small.union(twice.selectExpr("xxhash64(home, pmod(hash(key) + step, blocks))", "key", "label"))
 
 
-def _remaining_tiles(members: DataFrame, blocks: partial) -> DataFrame:
+def _remaining_tiles(members: DataFrame, options: Settings) -> DataFrame:
     """A tile for each pair of a home's blocks, except where both lie in its largest group.
 
     The sets outside that group fill the first ``loose`` blocks of the home.
@@ -217,7 +258,7 @@ def _remaining_tiles(members: DataFrame, blocks: partial) -> DataFrame:
     sizes = members.groupBy("home", "label").count()
     largest = materialize(sizes.groupBy("home").agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
     members = lookup(members, largest, ["home"])
-    counts = blocks("label <> largest").alias("loose"), blocks("label = largest").alias("joined")
+    counts = options.blocks("label <> largest").alias("loose"), options.blocks("label = largest").alias("joined")
     placed = lookup(members, materialize(members.groupBy("home").agg(*counts)), ["home"]).selectExpr(
         "home",
         "key",
@@ -228,10 +269,9 @@ def _remaining_tiles(members: DataFrame, blocks: partial) -> DataFrame:
     return placed.selectExpr("xxhash64(home, least(own, other), greatest(own, other)) AS tile", "key", "label")
 
 
-def _link_up(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> Measured | None:
+def _link_up(tiles: DataFrame, sets: DataFrame, options: Settings) -> Measured | None:
     """Search all tiles. Gives each ``label`` that was linked the ``smallest`` one it is now connected to."""
-    filled = tiles.join(sets.drop("prefix").where("length(tokens) > 0"), "key").drop("key")
-    links = store(map_small_groups(filled, "tile", "src long, dst long", partial(_search_tiles, threshold)))
+    links = store(_search(tiles, sets, "src long, dst long", partial(spanning_links, threshold=options.fraction)))
     if not links.rows:
         return None
     components = checkpoint(connected_components(links.frame))
@@ -246,18 +286,22 @@ def _relabel(rows: DataFrame, labels: Measured | None) -> DataFrame:
     return joined.withColumn("label", F.coalesce("smallest", "label")).drop("smallest")
 
 
-def _search_tiles(threshold: Fraction, rows: pa.Table) -> np.ndarray:
+def _search(tiles: DataFrame, sets: DataFrame, schema: str, find_links: Callable) -> DataFrame:
+    filled = tiles.join(sets.drop("prefix").where("length(tokens) > 0"), "key").drop("key")
+    no_links = [[] for _ in schema.split(",")]
+    return map_small_groups(filled, "tile", schema, lambda rows: [*zip(*_search_tiles(find_links, rows))] or no_links)
+
+
+def _search_tiles(find_links: Callable, rows: pa.Table) -> Iterator[tuple]:
     token_bytes, byte_offsets = arrays.flat_bytes(rows["tokens"])
     tokens, offsets = token_bytes.view(np.int64), byte_offsets // 8
     weights = arrays.flat_bytes(rows["weights"])[0].view(np.int32)
     sizes, labels = rows["size"].to_pylist(), rows["label"].to_pylist()
-    links = []
     for start, count in zip(*arrays.runs(rows["tile"].to_numpy())):
         tile, bounds = slice(start, start + count), offsets[start : start + count + 1]
         content = slice(bounds[0], bounds[-1])
         masks = _bit_masks(tokens[content], weights[content], bounds - bounds[0])
-        links += spanning_links(masks, sizes[tile], labels[tile], threshold)
-    return np.array(links, np.int64).reshape(-1, 2).T
+        yield from find_links(masks, sizes[tile], labels[tile])
 
 
 def _bit_masks(tokens: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> list[int]:

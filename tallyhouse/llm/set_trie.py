@@ -73,6 +73,18 @@ class SetTrie:
             node = node.parent
 
 
+def all_links(
+    masks: Sequence[int], sizes: Sequence[int], labels: Sequence[int], threshold: Fraction
+) -> Iterator[tuple[int, int, float]]:
+    """The labels of every similar pair, the smaller first, and its similarity."""
+    trie = SetTrie(masks, sizes)
+    for probe, label in enumerate(labels):
+        trie.remove(probe)
+        for other in trie.similar(probe, threshold):
+            overlap = (masks[probe] & masks[other]).bit_count()
+            yield *sorted([label, labels[other]]), overlap / (sizes[probe] + sizes[other] - overlap)
+
+
 def spanning_links(
     masks: Sequence[int], sizes: Sequence[int], labels: Sequence[int], threshold: Fraction
 ) -> Iterator[tuple[int, int]]:

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyhouse.llm.set_trie import SetTrie
 from tests.compare import assert_same_rows
 from tests.llm import made_up
@@ -62,6 +63,17 @@ def test_no_link_is_lost_when_families_exceed_a_block(large_data_spark):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    chance = random.Random(0)
+    sets = [frozenset(chance.sample("abcdefgh", 6) + [f"own{number}"] * (number % 2)) for number in range(70)]
+    firsts = [sets.index(words) for words in sets]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted({*firsts}), 2)]
+    copies = [(first, number, 1.0) for number, first in enumerate(firsts) if first != number]
+    docs = made_up.documents(spark, list(enumerate(map(" ".join, sets))))
+    found = similar_pairs(docs, threshold=0.625, shingle_words=1, block_shingles=4096).collect()
+    assert_same_rows(found, copies + [link for link in scored if link[2] >= 0.625])
+
+
 def test_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d"), (2, "A\tB\nc"), (3, "p q r s t"), (4, "p q r"), (5, "É"), (6, "é")]
     found = groups_of(made_up.documents(spark, rows), shingle_words=1)

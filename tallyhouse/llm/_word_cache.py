@@ -22,7 +22,7 @@ class WordCache:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some texts and their offsets. ``may_cut`` tells for each byte but the last if a word ends there."""
+        """The ids of some texts and their offsets. ``may_cut`` marks the gaps between bytes at which a word ends."""
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = may_cut
         is_bound[offsets] = True

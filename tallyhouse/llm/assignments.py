@@ -26,7 +26,9 @@ DESCRIPTIVE_WORDS = frozenset(
 )
 
 # A text without a match of this (in RE2 syntax) has no sensitive binding.
-MAY_BE_SENSITIVE = r"(?i)pass|pwd|secret|token|credential|auth|(api|private|access|signing|encryption|master|account)\S*key"
+MAY_BE_SENSITIVE = (
+    r"(?i)pass|pwd|secret|token|credential|auth|(api|private|access|signing|encryption|master|account)\S*key"
+)
 
 _NAME = r"[A-Za-z_][\w.-]{0,127}"
 _TARGET = re.compile(

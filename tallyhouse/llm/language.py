@@ -81,7 +81,9 @@ def identify_languages(
     return annotate(docs, text_of(text_col), schema, partial(_identify, shared, penalty))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.4) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.4
+) -> DataFrame:
     """Keep the rows that :func:`identify_languages` gives at least ``min_score``, with their columns unchanged.
 
     The default keeps a text that is half in one language and half in another. A model without languages

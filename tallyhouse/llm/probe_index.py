@@ -29,7 +29,7 @@ class ProbeIndex:
         self._bucket_keys = self.point_keys.ravel()[order[self._starts]]
 
     def probe_sequences(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, the keys of its own and nearby buckets in all tables, the likeliest to hold a neighbour first.
+        """For each query, the keys of its own and nearby buckets in all tables, the most promising first.
 
         The chance of a bucket falls with the squared distances to the slot edges that lie on the way to it.
         """
@@ -58,7 +58,7 @@ class ProbeIndex:
 
 @cache
 def _perturbations(hashes: int) -> np.ndarray:
-    """The sets of edges with the lowest expected cost, as columns of 0 and 1 over the edges from nearest to farthest."""
+    """The sets of edges with the lowest expected cost, as columns of 0 and 1 over the edges, nearest first."""
     edges = 2 * hashes
     expected = [(rank + 1) * (rank + 2) for rank in range(edges)]
     chosen, heap = [()], [(expected[0], (0,))]

@@ -96,8 +96,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that lie in ten words of a benchmark item, and those items."""
-    marked = decontamination.mark_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return marked.selectExpr(
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.mark_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(hit_words)) AS n_hit",

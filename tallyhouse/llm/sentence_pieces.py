@@ -71,7 +71,8 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(self._normalise(texts))
-        ids, offsets = self._words.encode(data, offsets, self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        ids, offsets = self._words.encode(data, offsets, self._may_cut.take(pairs))
         return list_rows(ids, np.diff(offsets))
 
     def _normalise(self, texts: pa.Array) -> pa.Array:

@@ -113,7 +113,8 @@ def _read_files(folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch])
                 part = reader.documents.slice(first, count)
                 starts, lengths = part["start"].to_numpy(), part["n_tokens"].to_numpy()
                 ids = reader.ids(starts[0], starts[-1] + lengths[-1])
-                rows = arrays.binary_rows(ids, arrays.offsets_of(lengths)) if as_bytes else arrays.list_rows(ids, lengths)
+                offsets = arrays.offsets_of(lengths)
+                rows = arrays.binary_rows(ids, offsets) if as_bytes else arrays.list_rows(ids, lengths)
                 yield [part["doc_id"].combine_chunks(), entry["first_token"] + starts, lengths, rows]
 
 

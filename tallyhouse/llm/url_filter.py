@@ -115,7 +115,7 @@ def _probe(index: UrlIndex, keys: pa.Array) -> tuple[np.ndarray, pa.Table]:
     for number, name in index.names.items():
         stored = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
         asked = np.flatnonzero(digests % index.file_count == number)
-        places, ends = (np.searchsorted(stored["digest"].to_numpy(), digests[asked], side) for side in ("left", "right"))
+        places, ends = (stored["digest"].to_numpy().searchsorted(digests[asked], side) for side in ("left", "right"))
         while len(going := np.flatnonzero(places < ends)):
             asked, places, ends = asked[going], places[going], ends[going]
             is_same = pc.equal(stored["rule"].take(places).cast(pa.binary()), keys.take(asked))

@@ -45,7 +45,8 @@ ODD_ROWS = [
 
 def documents(spark, rows):
     """``rows`` of ``doc_id`` and ``text`` in three partitions, with all ``CLASHING_COLUMNS``."""
-    table = pa.table([[row[0] for row in rows], [row[1] for row in rows]], schema=pa.schema({"doc_id": "int64", "text": "string"}))
+    schema = pa.schema({"doc_id": "int64", "text": "string"})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(3).withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("mine")))
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def test_suffixes_are_sorted_to_the_depth(content, depth):
     suffixes = suffix_array(data, depth)
     heads = [content[start : start + depth] for start in suffixes]
     assert sorted(suffixes) == list(range(len(content))) and heads == sorted(heads)
-    shared = [next((n for n in range(depth) if not a[n:] or a[: n + 1] != b[: n + 1]), depth) for a, b in zip([b""] + heads, heads)]
+    shared = [len(commonprefix(pair)) for pair in zip([b"", *heads], heads)]
     assert common_prefixes(data, suffixes, depth).tolist() == shared
 
 

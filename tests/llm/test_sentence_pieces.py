@@ -49,8 +49,8 @@ def test_odd_rows_match_the_library(spark, model, library):
 
 def test_other_normaliser_settings_match_the_library(spark, library, tmp_path):
     # In the file, these bytes say that a prefix is added and that spaces are not squeezed.
-    path = tmp_path / "squeezing.model"
-    path.write_bytes(MODEL_FILE.read_bytes().replace(b"identity\x12\x00\x18\x01\x20\x00", b"identity\x12\x00\x18\x00\x20\x01"))
+    switches, path = b"identity\x12\x00\x18\x01\x20\x00", tmp_path / "squeezing.model"
+    path.write_bytes(MODEL_FILE.read_bytes().replace(switches, switches[:-4] + b"\x18\x00\x20\x01"))
     changed, expected = PieceModel.load(path), SentencePieceProcessor(model_file=str(path))
     assert changed.squeezes_spaces and not changed.adds_prefix
     for row in encode_pieces(made_up.documents(spark, list(enumerate(tricky_texts(library, 300)))), changed).collect():
@@ -70,7 +70,8 @@ def test_a_unigram_model_takes_the_best_score(spark, model):
 
 def test_any_ids_decode(spark, model, library):
     hello = library.encode("Hello")
-    cases = [(None, ""), ([], ""), ([1, *hello, 2], "Hello"), ([None], " ⁇ "), ([-1, 10**9], " ⁇  ⁇ "), ([258], "\ufffd")]
+    cases = [(None, ""), ([], ""), ([1, *hello, 2], "Hello")]
+    cases += [([None], " ⁇ "), ([-1, 10**9], " ⁇  ⁇ "), ([258], "\ufffd")]
     rows = decode_pieces(spark.createDataFrame(cases, "ids array<int>, expected string"), model).collect()
     assert [row.decoded for row in rows] == [row.expected for row in rows]
 

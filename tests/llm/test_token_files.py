@@ -16,7 +16,8 @@ TOKENIZER = queries.tokenizer_path(queries.BYTE_TOKENIZER)
 
 
 def expected_ids(texts, tokenizer_file=TOKENIZER):
-    encoded = Tokenizer.from_file(str(tokenizer_file)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*one.ids, 0] for one in encoded]
 
 
@@ -61,7 +62,8 @@ def test_odd_rows_in_many_files(large_data_spark, tmp_path, name):
     bits = [*"ab1 .'\n\n\t\r<|é語\u00a0\u2028\u0085🙂", "  ", "'s", "'ll", "the", "<|endoftext|>"]
     mixed = [(100 + number, "".join(chance.choices(bits, k=30))) for number in range(3000)]
     rows = [*made_up.ODD_ROWS, *mixed, (5000, "unit\x1fseparator")]
-    manifest = write_token_files(made_up.documents(large_data_spark, rows), str(tmp_path), tokenizer_file, tokens_per_file=99)
+    docs = made_up.documents(large_data_spark, rows)
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file, tokens_per_file=99)
     # As a task would leave it that was lost half way.
     (tmp_path / "tokens-00000000-000000-lost.bin").write_bytes(b"half")
 

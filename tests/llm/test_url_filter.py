@@ -38,7 +38,8 @@ def test_odd_urls_and_colliding_digests(spark, digest_bits):
 
     rules = [(*place(), chance.choice(["allow", "block"])) for _ in range(200)]
     urls = ["https://" + "".join(place()) + chance.choice(["", "?a=/b", "#/a"]) for _ in range(500)]
-    urls += [None, "", "a/a", "://", "x://A.B/A", "x://É/", "x://a:80/a", "x://a?y://b/", "x://" + "a." * 200_000 + "b/\n"]
+    urls += [None, "", "a/a", "://", "x://A.B/A", "x://É/", "x://a:80/a", "x://a?y://b/"]
+    urls.append("x://" + "a." * 200_000 + "b/\n")
     index = index_rules(spark.createDataFrame(rules, RULES), file_bytes=4000, digest_bits=digest_bits)
     result = judge_urls(made_up.documents(spark, [(None, url) for url in urls * 2]), index, "text")
     made_up.assert_keeps_other_columns(result, "host", "path", "rule", "verdict")
@@ -49,11 +50,13 @@ def test_odd_urls_and_colliding_digests(spark, digest_bits):
 
 def test_nulls_in_rules_and_empty_tables(spark, no_docs):
     urls = made_up.documents(spark, [(1, "http://a.test/x"), (2, "http://b.test/x")])
-    index = index_rules(spark.createDataFrame([("A.test", None, "allow"), (None, "/", "allow"), ("b.test", "/", None)], RULES))
+    rules = [("A.test", None, "allow"), (None, "/", "allow"), ("b.test", "/", None)]
+    index = index_rules(spark.createDataFrame(rules, RULES))
     judged = judge_urls(urls, index, "text", default="block").select("doc_id", "rule", "verdict")
     assert_same_rows(judged.collect(), [(1, "a.test", "allow"), (2, None, "block")])
     assert judge_urls(no_docs, index, "text").collect() == []
-    assert {row.verdict for row in judge_urls(urls, index_rules(spark.createDataFrame([], RULES)), "text").collect()} == {"allow"}
+    no_rules = index_rules(spark.createDataFrame([], RULES))
+    assert {row.verdict for row in judge_urls(urls, no_rules, "text").collect()} == {"allow"}
 
 
 @pytest.mark.parametrize("rule", [("a", "/", "deny"), ("a/b", "", "block"), ("a", "b", "block")])

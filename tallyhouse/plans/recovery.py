@@ -65,7 +65,8 @@ def _failure_of(attempt: Callable[[], object], enforce: bool) -> str | None:
 def _live_figures(lake: Lake) -> tuple:
     facts = accounts = amount = 0
     if live := load.Warehouse.live(lake):
-        (facts, amount), accounts = live.star.facts.agg(F.count("*"), F.sum("amount")).first(), live.star.accounts.count()
+        facts, amount = live.star.facts.agg(F.count("*"), F.sum("amount")).first()
+        accounts = live.star.accounts.count()
     return F.lit(facts).cast("long"), F.lit(accounts).cast("long"), amount or 0.0
 
 

@@ -53,11 +53,10 @@ class CsvFiles:
         """
         ship_library(lines.sparkSession)
         lines = lines.withColumns({"file": F.xxhash64("file_name"), "position": F.monotonically_increasing_id()})
-        blocks = materialize(_lay_out(_summarise(lines)), joins_lines=F.bool_or("joins_lines"))
-        index = "position - first_position"
-        placed = lookup(lines, blocks, ["file", "block"], "left", hot=()).withColumn(
-            "index", F.expr(f"if({index} BETWEEN 0 AND lines - 1, {index}, raise_error('The file splits have changed'))")
-        )
+        blocks = materialize(_lay_out(_summarise(lines)), joins_lines=F.expr("bool_or(ends + loose < lines)"))
+        index, failure = F.expr("position - first_position"), F.raise_error("The file splits have changed")
+        placed = lookup(lines, blocks, ["file", "block"], "left", hot=())
+        placed = placed.withColumn("index", F.when(index.between(0, F.col("lines") - 1), index).otherwise(failure))
         outer, inner = checkpoint(_outer_records(placed)), _inner_records(placed, blocks.metrics["joins_lines"])
         summaries = outer.where("record_no = 1").selectExpr(
             "file_name", "record_text AS header", "filled_records - int(record_text <> '') AS data_records"
@@ -95,12 +94,15 @@ def _summarise(lines: DataFrame) -> DataFrame:
 
 
 def _lay_out(summaries: DataFrame) -> DataFrame:
-    """Choose each block's true reading. Its ``head`` and ``tail`` become the lines of its outer records."""
+    """Choose each block's true reading. Its ``head`` and ``tail`` become the lines of its outer records.
+
+    ``loose`` counts its lines after the last end of a record in the whole file.
+    """
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside = (F.col("readings")[start]["tail"] > 0 for start in (0, 1))
     settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
-    head = "CASE WHEN loose = lines THEN int(records_before = 0) WHEN start = 1 OR records_before = 0 THEN head ELSE 0 END"
+    head = "if(loose = lines, int(records_before = 0), if(start = 1 OR records_before = 0, head, 0))"
     return (
         summaries.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
         .withColumn("start", (F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + F.col("flips")) % 2)
@@ -110,7 +112,7 @@ def _lay_out(summaries: DataFrame) -> DataFrame:
         .withColumn("loose", F.expr("if(is_last, tail, 0)"))
         .withColumn("records_before", F.zeroifnull(F.sum(F.expr("ends + loose")).over(earlier)))
         .withColumn("filled_records", F.sum(F.expr("ends - blanks + if(is_last, tail - tail_blanks, 0)")).over(in_file))
-        .withColumns({"head": F.expr(head), "tail": F.expr("tail - loose"), "joins_lines": F.expr("ends + loose < lines")})
+        .withColumns({"head": F.expr(head), "tail": F.expr("tail - loose")})
     )
 
 

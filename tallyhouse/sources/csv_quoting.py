@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 _COUNTS = ("ends", "blanks", "head", "tail", "tail_blanks")
 _READINGS = pa.list_(pa.struct(dict.fromkeys(_COUNTS, pa.int64())))
-BLOCK_SUMMARY = pa.schema({**dict.fromkeys(["file", "block", "first_position", "lines"], "int64"), "readings": _READINGS})
+_PLACE = dict.fromkeys(["file", "block", "first_position", "lines"], pa.int64())
+BLOCK_SUMMARY = pa.schema({**_PLACE, "readings": _READINGS})
 
 _QUOTED_TEXT = r'(?:[^"]|"")*'
 _UNQUOTED_TEXT = r'(?:[^",][^,]*)?'

@@ -73,6 +73,7 @@ def append_payments(lake: Lake, original: star.Star, payments: DataFrame) -> Dat
     Invalid payments go to ``rejected_transactions``, and so does one whose id is stored with another
     step or amount, as a ``conflicting_id``.
     """
+    original = original.with_payment_ids()
     copies = (partial(working_copy, lake, f"wh_{table}", rows) for table, rows in vars(original).items())
     stored = star.Star(*run_together(lake.spark, *copies))
     valid = payments.where(ledger.is_valid())

@@ -148,7 +148,8 @@ def adopt(lake: Lake, stored: star.Star, allow_empty: bool | None = None) -> War
     source_rows = stored.facts.count()
     if not source_rows:
         _refuse_empty(lake, allow_empty)
-    as_staged = stored.facts.withColumnsRenamed({name: staged for staged, name in star.BALANCE_NAMES.items()})
+    staged_names = {name: staged for staged, name in star.BALANCE_NAMES.items()}
+    as_staged = stored.with_payment_ids().facts.withColumnsRenamed(staged_names)
     derived = as_staged.withColumns({"log_amount": ledger.log_amount(), "balance_drain": ledger.balance_drain()})
     facts = derived.withColumnsRenamed(star.BALANCE_NAMES).select(*star.FACT_COLUMNS)
     tables = {FACTS: facts, TYPES: stored.types, ACCOUNTS: stored.accounts, STEPS: star.time_dimension(stored.steps)}

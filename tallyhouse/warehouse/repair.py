@@ -32,7 +32,9 @@ def repair(damaged: Star, lake: Lake) -> Star:
     """
     spark = lake.spark
     types, accounts = run_together(
-        spark, lambda: _repair_dimension(damaged.types, "type_name"), lambda: _repair_dimension(damaged.accounts, "name")
+        spark,
+        lambda: _repair_dimension(damaged.types, "type_name"),
+        lambda: _repair_dimension(damaged.accounts, "name"),
     )
     judged = _judge_facts(damaged.facts, types.moves, accounts.moves)
     facts = judged.frame.where("reject_reason IS NULL").select(*damaged.facts.columns)
@@ -77,9 +79,9 @@ def _repair_dimension(rows: DataFrame, name: str) -> _RepairedDimension:
     return _RepairedDimension(kept.frame.selectExpr("repaired_id AS id", name), dropped, moves)
 
 
-def _judge_facts(facts: DataFrame, type_moves: Measured, account_moves: Measured) -> Measured:
+def _judge_facts(facts: DataFrame, types: Measured, accounts: Measured) -> Measured:
     """The distinct facts under their repaired ids, each with its number of ``copies`` and any ``reject_reason``."""
-    moves = {"transaction_type_id": type_moves, "sender_account_id": account_moves, "receiver_account_id": account_moves}
+    moves = {"transaction_type_id": types, "sender_account_id": accounts, "receiver_account_id": accounts}
     tables = [(table.renamed(id=key, repaired_id=f"new_{key}"), [key]) for key, table in moves.items()]
     moved = lookup_each(facts, tables, "left").withColumns({key: F.coalesce(f"new_{key}", key) for key in moves})
     reason = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,6 +47,12 @@ class Star:
     accounts: DataFrame
     steps: DataFrame
 
+    def with_payment_ids(self) -> Star:
+        """The same tables, with a null ``payment_id`` if the facts have none."""
+        if "payment_id" in self.facts.columns:
+            return self
+        return replace(self, facts=self.facts.withColumn("payment_id", F.lit(None).cast("long")))
+
 
 def time_dimension(payments: DataFrame) -> DataFrame:
     """Day, week and hour of every step that occurs."""

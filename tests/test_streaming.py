@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.plans import streams
 from tallyhouse.sources.lake import Lake
+from tallyhouse.streaming.complaints import SEED
 from tallyhouse.streaming.runner import state_partitions
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -87,7 +88,7 @@ def test_later_batches_do_not_read_the_stored_complaints(spark, tmp_path):
     streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))
     made_up.write_file(data_dir, "complaint_updates", late, 1)
     expected = run_sql(data_dir, streams.STREAM_COMPLAINT_COUNTS_SQL).to_pylist()
-    for stored in [*tmp_path.glob("in/complaints.parquet/*"), *tmp_path.glob("out/first_complaint_versions.parquet/part*")]:
+    for stored in [*tmp_path.glob("in/complaints.parquet/*"), *tmp_path.glob(f"out/{SEED}.parquet/part*")]:
         # Made-up damage that any scan would fail on.
         stored.write_bytes(b"unreadable")
     counts = streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))

@@ -7,7 +7,7 @@ from tallyhouse.analysis.fraud import summary
 from tallyhouse.errors import DataQualityError, RowCountMismatch, WarehouseError
 from tallyhouse.plans import detection, fraud, quality, transactions, warehouse
 from tallyhouse.plans._folders import stored_star
-from tallyhouse.schemas import PAYMENTS
+from tallyhouse.schemas import COMPLAINTS, PAYMENTS
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.lake import OWN_FOLDER, Lake
 from tallyhouse.warehouse import load
@@ -101,12 +101,12 @@ def two_payments(spark):
 
 def test_only_a_reload_may_change_a_tables_columns(spark, two_payments, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    load.load(lake, two_payments, spark.range(1))
-    other_columns = spark.range(1).toDF("complaint_id")
+    load.load(lake, two_payments, made_up.frame(spark, [], COMPLAINTS))
+    other_columns = made_up.frame(spark, [], COMPLAINTS).drop("state")
     with pytest.raises(WarehouseError, match="complaints has other columns"):
         load.load(lake, two_payments, other_columns)
     reloaded = load.load(lake, two_payments, other_columns, reload=True).tables
-    assert reloaded[load.COMPLAINTS].columns == ["complaint_id"] and reloaded[load.STEPS].first()[:] == (1, 1, 1, 0)
+    assert "state" not in reloaded[load.COMPLAINTS].columns and reloaded[load.STEPS].first()[:] == (1, 1, 1, 0)
 
 
 def test_a_load_that_cannot_read_its_input_leaves_the_warehouse_usable(spark, loaded, two_payments):
@@ -132,11 +132,11 @@ def test_a_load_that_fails_the_gate_cannot_be_opened(spark, two_payments, tmp_pa
 
 def test_a_load_that_fails_the_gate_leaves_the_earlier_one_live(loaded, two_payments):
     with pytest.raises(DataQualityError, match="duplicate_ids found 2"):
-        load.load(loaded, transform(two_payments).union(transform(two_payments)))
+        load.load(loaded, transform(two_payments).union(transform(two_payments)), reload=True)
     assert load.Warehouse.open(loaded).tables[load.FACTS].count() > 2
 
 
-def test_the_load_the_gate_and_the_summary_scan_their_input_few_times(large_data_spark, odd_dir, tmp_path):
+def test_the_load_the_gate_and_the_summary_scan_their_input_few_times(spark, large_data_spark, odd_dir, tmp_path):
     def scans(table, job):
         seen = large_data_spark.sparkContext.accumulator(0)
         job(table.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), table.schema))
@@ -145,7 +145,7 @@ def test_the_load_the_gate_and_the_summary_scan_their_input_few_times(large_data
     payments, star = read_table(large_data_spark, odd_dir, "payments"), stored_star(large_data_spark, odd_dir)
     assert scans(payments, lambda rows: load.load(Lake(large_data_spark, str(tmp_path)), rows)) <= 5
     assert scans(star.facts, lambda rows: gate_report(replace(star, facts=rows)).collect()) <= 3
-    assert scans(payments, lambda rows: summary(for_analysis(rows)).collect()) <= 3
+    assert scans(read_table(spark, odd_dir, "payments"), lambda rows: summary(for_analysis(rows)).collect()) <= 3
 
 
 def test_enforced_checks_fail_on_a_damaged_warehouse(spark, odd_dir, tmp_path):

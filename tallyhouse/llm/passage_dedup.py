@@ -78,8 +78,9 @@ def remove_repeated_passages(
         passages = judged.frame.where("text IS NOT NULL").selectExpr("key", "start AS origin", "text")
         size, anchor_bytes = judged.metrics["size"], min_bytes
 
-    repeats = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
-    marked = corpus.with_results(repeats)
+    repeats = reduce(DataFrame.union, found).groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS removed"))
+    # The spans grow with the corpus. Their files compress so well that Spark would take them for a small table.
+    marked = corpus.with_results(repeats.hint("shuffle_hash"))
     text_and_spans = F.struct(text_of(text_col).cast("binary").alias("text"), "removed")
     return annotate(marked, text_and_spans, "removed array<struct<start: int, end: int>>, kept binary", _cut_out)
 

@@ -29,7 +29,8 @@ from tallyhouse.operators.materialize import Measured, materialize
 
 CALIBRATION_QUERIES = 64
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 32
+_VALUES_AT_ONCE = 1 << 16
 # In a block, a vector counts as at least this many values, for its place in the tables.
 _MIN_VECTOR_COST = 64
 
@@ -104,45 +105,52 @@ def _search_tile(k: int, hashing: Hashing | None, tile: pa.Table) -> list:
         pc.list_flatten(side["vector"]).to_numpy().astype(np.float64).reshape(len(side), -1) for side in (stored, asked)
     )
     own_rows = pc.index_in(asked["id"], stored["id"]).fill_null(-1).to_numpy()
+    points, directions = _on_sphere(vectors, queries)
     every_row = np.arange(len(vectors))
     if hashing and len(vectors) > k + 1:
-        candidates = _probe(vectors, queries, own_rows, k, hashing)
+        candidates = _probe(points, directions, own_rows, k, hashing)
     else:
         candidates = [every_row] * len(queries)
 
+    rough_points, rough_directions = (side[:, :-1].astype(np.float32) for side in (points, directions))
     neighbours, scores = [], []
-    for query, own_row, rows in zip(queries, own_rows, candidates):
+    for query, direction, own_row, rows in zip(queries, rough_directions, own_rows, candidates):
         rows = rows if len(rows) > k else every_row
-        neighbours.append(_best(vectors, query, rows[rows != own_row], k))
+        rows = _contenders(rough_points, direction, rows[rows != own_row], k)
         # Adding from left to right gives the same digits on any machine.
-        scores.append(np.cumsum(vectors[neighbours[-1]] * query, axis=1)[:, -1] + 0.0)
+        exact = np.cumsum(vectors[rows] * query, axis=1)[:, -1] + 0.0
+        best = np.argsort(-exact, kind="stable")[:k]
+        neighbours.append(rows[best])
+        scores.append(exact[best])
     query_ids = asked["id"].combine_chunks().take(np.repeat(np.arange(len(asked)), list(map(len, scores))))
     return [query_ids, stored["id"].combine_chunks().take(np.concatenate(neighbours)), np.concatenate(scores)]
 
 
-def _best(vectors: np.ndarray, query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` of the ascending ``rows`` with the largest inner product, the first ones among equals."""
+def _on_sphere(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as unit vectors with one more coordinate, which leaves each query's order of inner products as it is."""
+    points = vectors / np.abs(vectors).max()
+    squares = np.einsum("ij,ij->i", points, points)
+    points = np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+    directions = queries / np.abs(queries).max(axis=1, keepdims=True)
+    return points, np.pad(directions / np.linalg.norm(directions, axis=1, keepdims=True), ((0, 0), (0, 1)))
+
+
+def _contenders(points: np.ndarray, direction: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """The ``rows`` that may be among the ``k`` best, going by single precision and its largest rounding error."""
     if len(rows) <= k:
         return rows
-    parts = np.array_split(rows, len(rows) * len(query) // (1 << 15) + 1)
-    scores = np.concatenate([np.einsum("ij,j->i", vectors.take(part, axis=0), query) for part in parts])
-    leading = np.flatnonzero(~(scores < np.partition(scores, -k)[-k]))
-    return rows[leading[np.argsort(-scores[leading], kind="stable")[:k]]]
+    step = _VALUES_AT_ONCE // len(direction) + 1
+    rough = np.concatenate([points.take(rows[at : at + step], axis=0) @ direction for at in range(0, len(rows), step)])
+    return rows[rough >= np.partition(rough, -k)[-k] - 2 * (len(direction) + 2) * np.finfo(np.float32).eps]
 
 
 def _probe(
-    vectors: np.ndarray, queries: np.ndarray, own_rows: np.ndarray, k: int, hashing: Hashing
+    points: np.ndarray, directions: np.ndarray, own_rows: np.ndarray, k: int, hashing: Hashing
 ) -> Iterator[np.ndarray]:
     """The candidate rows for each query."""
-    points = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", points, points)
-    points = np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-    directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-    directions = np.pad(directions / np.linalg.norm(directions, axis=1, keepdims=True), ((0, 0), (0, 1)))
-
-    sample = np.random.default_rng(0).permutation(len(queries))[:CALIBRATION_QUERIES]
+    sample = np.random.default_rng(0).permutation(len(directions))[:CALIBRATION_QUERIES]
     index, probes = _calibrate(points, directions[sample], own_rows[sample], k, hashing)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+    for start in range(0, len(directions), _QUERIES_AT_ONCE):
         for sequence in index.probe_sequences(directions[start : start + _QUERIES_AT_ONCE]):
             yield index.candidates(sequence[:probes])
 

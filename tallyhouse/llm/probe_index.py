@@ -24,7 +24,7 @@ class ProbeIndex:
         parts = np.array_split(points, len(points) // 2048 + 1)
         self.point_keys = np.concatenate([self._keys(self._project(part)) for part in parts])
         order = np.argsort(self.point_keys, axis=None)
-        self._members = (order // tables).astype(np.int32)
+        self._members = (order // tables).astype(np.min_scalar_type(len(points)))
         self._starts, self._sizes = runs(self.point_keys.ravel()[order])
         self._bucket_keys = self.point_keys.ravel()[order[self._starts]]
 
@@ -40,13 +40,15 @@ class ProbeIndex:
         crossings = _perturbations(positions.shape[2])
         costs = (np.take_along_axis(to_edges, nearest, axis=2) ** 2 @ crossings).reshape(len(queries), -1)
         keys = self._keys(positions)[:, :, None] + (steps.astype(np.float64) @ crossings).astype(np.int64)
-        return np.take_along_axis(keys.reshape(len(queries), -1), np.argsort(costs, axis=1), axis=1)
+        # Positive floats sort like their bits, and sorting these with the place attached is faster than argsort.
+        order = np.sort(costs.view(np.int64) >> 24 << 24 | np.arange(costs.shape[1]), axis=1) & 0xFFFFFF
+        return np.take_along_axis(keys.reshape(len(queries), -1), order, axis=1)
 
     def candidates(self, probes: np.ndarray) -> np.ndarray:
         """The numbers of the points in the buckets with these keys, each once and ascending."""
         buckets, exists = find_sorted(self._bucket_keys, np.sort(probes))
         buckets, is_found = buckets[exists], np.zeros(len(self.point_keys), bool)
-        is_found[self._members[ranges(self._starts[buckets], self._sizes[buckets])]] = True
+        is_found[self._members.take(ranges(self._starts[buckets], self._sizes[buckets])).astype(np.intp)] = True
         return np.flatnonzero(is_found)
 
     def _project(self, points: np.ndarray) -> np.ndarray:

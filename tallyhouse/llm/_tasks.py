@@ -46,12 +46,14 @@ def slices(batches: Iterable[pa.Array | pa.RecordBatch], size: int = SLICE_BYTES
             yield batch.slice(start, length)
 
 
-def annotate(rows: DataFrame, column: Column, schema: str, kernel: Callable[[pa.Array], Sequence]) -> DataFrame:
+def annotate(
+    rows: DataFrame, column: Column, schema: str, kernel: Callable[[pa.Array], Sequence], slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns that ``kernel`` computes from ``column``. All other columns stay in the JVM."""
     fields, conform = _prepare(rows, schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (conform(kernel(values)).to_struct_array() for values in slices(batches))
+        return (conform(kernel(values)).to_struct_array() for values in slices(batches, slice_bytes))
 
     # Otherwise a later filter would get a copy of the call, and run the kernel twice.
     result, name = F.arrow_udf(apply, fields).asNondeterministic()(column), unused_name("result")

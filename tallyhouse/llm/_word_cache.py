@@ -10,15 +10,14 @@ import pyarrow as pa
 
 from tallyhouse.llm._arrays import binary_rows, flat_bytes
 
-MAX_WORDS = 400_000
 MAX_WORD_BYTES = 48
 
 
 class WordCache:
-    """The ids of the words met so far. ``encode_words`` gives the 32-bit ids of new ones, and their offsets."""
+    """The ids of about ``capacity`` words. ``encode_words`` gives the 32-bit ids of new ones, and their offsets."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], capacity: int):
+        self._encode_words, self._capacity = encode_words, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,9 +37,9 @@ class WordCache:
         if len(new):
             encoded = binary_rows(*self._encode_words(distinct.take(new).cast(pa.large_string())))
             found[new] = encoded.to_numpy(zero_copy_only=False)
-            if len(self._known) > MAX_WORDS:
+            if len(self._known) > self._capacity:
                 # Frequent words are met first, so the later entries make room.
-                for word in list(islice(reversed(self._known), len(self._known) - MAX_WORDS * 3 // 4)):
+                for word in list(islice(reversed(self._known), len(self._known) - self._capacity * 3 // 4)):
                     del self._known[word]
             short = new[np.diff(flat_bytes(distinct)[1])[new] <= MAX_WORD_BYTES]
             self._known.update(zip(words[short], found[short]))

@@ -18,6 +18,10 @@ from tallyhouse.llm.piece_transducer import PieceTransducer
 
 UNKNOWN_TEXT = " \u2047 "
 
+_CACHED_WORDS = 240_000
+# A lattice takes some hundred bytes for each byte of a new word.
+_SLICE_BYTES = 1 << 19
+
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", verify: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of each row's whole text. A null or empty text has none.
@@ -32,7 +36,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ve
         ids = encoder.encode(texts)
         return [ids, pc.equal(decoder.decode(ids), texts)] if verify else [ids]
 
-    return annotate(docs, text_of(text_col), "ids array<int>" + ", round_trip boolean" * verify, kernel)
+    return annotate(docs, text_of(text_col), "ids array<int>" + ", round_trip boolean" * verify, kernel, _SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFrame:
@@ -67,7 +71,7 @@ class _Encoder:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._transducer.shortest_paths)
+        return WordCache(self._transducer.shortest_paths, _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(self._normalise(texts))

@@ -33,6 +33,7 @@ from tallyhouse.sources import files
 MANIFEST = "manifest"
 
 _MAX_DOCUMENTS_PER_FILE = 1 << 20
+_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 128
 _SEPARATOR = "\x1f"
 _ALPHANUMERIC, _PUNCTUATION, _PROTECTED, _BLANK = range(1, 5)
@@ -168,7 +169,7 @@ class _Encoder:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._encode_words, _CACHED_WORDS)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -48,6 +48,9 @@ def mark_contamination(
     Words are runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower
     case. A null text has no words. An item without id hits words but is not listed, and a repeated
     item is listed once. Each row is judged on its own, whatever its id.
+
+    An empty benchmark hits nothing. A text of any length is read whole, an empty table stays empty, and
+    input columns with the names of the added ones are replaced.
     """
     corpus = Corpus.of(docs, id_col, text_col)
     windows = _windows(benchmark, window_words)

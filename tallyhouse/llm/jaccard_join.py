@@ -83,6 +83,9 @@ def near_duplicate_groups(
     a shingle is one shingle. A null or blank text has none and is similar to nothing. Every row is a
     document of its own, also if its id repeats; ``component_id`` is null only if the whole group has
     null ids. For the ``settings``, see :class:`Settings`.
+
+    A similarity equal to the threshold links. A text of any length is read whole, an empty table stays
+    empty, and input columns with the names of the added ones are replaced.
     """
     options, corpus = Settings(**settings), Corpus.of(docs, id_col, text_col)
     groups = _group_keys(corpus, options).selectExpr("key", "size AS n_shingles", "label AS component_id")

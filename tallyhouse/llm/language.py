@@ -75,6 +75,9 @@ def identify_languages(
     the log likelihood by ``penalty`` times the logarithm of the text's length. A text that is null or
     has no letter, and any text under a model without languages, is ``und`` with score 0. Each row is
     judged on its own.
+
+    A text of any length is read whole, an empty table stays empty, and input columns with the names of
+    the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "languages array<struct<lang: string, share: double>>, lang_pred string, score double"

@@ -60,6 +60,8 @@ def nearest_neighbours(
     part if their id is null, or their vector is null, zero, or has a null or non-finite component.
     Only vectors of equal length are compared. Of rows that share an id, the smallest vector stands for
     all. Without ``hashing``, the search is exhaustive. A task holds two blocks of ``block_values``.
+
+    If either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

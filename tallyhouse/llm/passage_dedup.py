@@ -66,6 +66,9 @@ def remove_repeated_passages(
     so ``kept`` is binary. A null text is empty. Null ids come last. Rows that share an id are put in a
     fixed order, so of a repeated row one copy keeps its text. ``crowd`` only shapes the tasks: it is
     the number of occurrences from which an anchor is spread.
+
+    A text of any length is read whole, an empty table stays empty, and input columns with the names of
+    the added ones are replaced.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -139,8 +142,9 @@ def _anchors_of_block(
 
     # Periodic text brings the same anchor again and again. One record for every 128 windows is enough.
     firsts, counts = arrays.runs(fingerprints, owners, starts >> 7)
-    owners, kinds = owners[firsts], np.where(counts > 1, _PERIODIC, _PLAIN)
-    return _Anchors(owners, fingerprints[firsts], starts[firsts] - offsets[owners], np.add.reduceat(windows, firsts), kinds)
+    owners, windows = owners[firsts], np.add.reduceat(windows, firsts)
+    kinds = np.where(counts > 1, _PERIODIC, _PLAIN)
+    return _Anchors(owners, fingerprints[firsts], starts[firsts] - offsets[owners], windows, kinds)
 
 
 def _post(find_anchors: partial, crowded: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:

@@ -90,7 +90,11 @@ def fit_classifier(
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the probability of a positive label, from each row's whole text. A null text is empty."""
+    """Add ``score``, the probability of a positive label, from each row's whole text. A null text is empty.
+
+    Equal texts get equal scores, whatever their other columns hold. A text of any length is read whole,
+    an empty table stays empty, and input columns with the names of the added ones are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     return annotate(docs, text_of(text_col), "score double", partial(_score, shared))
 

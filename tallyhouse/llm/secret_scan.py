@@ -33,6 +33,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", min_score: float = 0.5
     Matches of one base kind are leftmost and do not overlap. A literal that the lexer scores with at
     least ``min_score`` has the sensitive ``name`` and the ``score``: as an ``assign`` finding if that has
     the same span, else as one of kind ``literal``. A null text is empty. Each row is scanned on its own.
+
+    A text of any length is read whole, an empty table stays empty, and input columns with the names of
+    the added ones are replaced.
     """
     schema = "secrets array<struct<kind: string, start: int, end: int, name: string, score: double>>"
     return annotate(docs, text_of(text_col), schema, lambda texts: [_scan(texts, min_score)])

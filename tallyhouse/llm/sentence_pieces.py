@@ -28,6 +28,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ve
 
     With ``verify``, the ids are decoded again, and ``round_trip`` tells whether that gave the text back.
     It does unless the model squeezes spaces or the text has U+2581, which SentencePiece takes for a space.
+
+    Of equally good merges the leftmost is made, and a repeated row is encoded again. A text of any length
+    is read whole, an empty table stays empty, and input columns with the names of the added ones are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((_Encoder(model), _Decoder(model)))
 

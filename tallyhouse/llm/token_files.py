@@ -54,6 +54,9 @@ def write_token_files(
     must be new or empty. A null text is empty. Null ids come last, rows that share an id are ordered by
     a hash of their text, and a repeated row is written again. Returns the manifest: each ``file`` with
     its ``first_token``, ``n_tokens`` and ``n_documents``.
+
+    A text of any length is written whole, an empty table gives an empty manifest, and other columns are
+    ignored.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if files.glob(spark, f"{path}/*"):

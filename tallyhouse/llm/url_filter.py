@@ -87,6 +87,9 @@ def judge_urls(rows: DataFrame, index: UrlIndex, url_col: str = "url", default:
     or ``#``. Both are empty for a URL that is null or has no ``://``. A rule fits its host and all
     subdomains if the path starts with its own. The longest rule wins, and of equally long ones that
     with the longer host. Without a rule, the verdict is ``default``. Each row is judged on its own.
+
+    A URL of any length is read whole, an empty table stays empty, and input columns with the names of the
+    added ones are replaced.
     """
     host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = rows.withColumns({"host": _lower_case(host), "path": path})

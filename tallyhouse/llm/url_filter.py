@@ -4,32 +4,37 @@ Spark sorts the rules by their 64-bit xxHash into index files. Each executor fet
 its workers map the same pages, so a list of many millions costs no heap and the URLs are not shuffled.
 A URL's host and parent domains are looked up first. Their entries tell which lengths of path have
 rules, and only those prefixes are looked up next. Every hit is confirmed on the stored string.
+
+An index too large for the executors' disks stays in the shared folder. The distinct look-ups are then
+shuffled to its files instead, so that a task holds only one of them at a time.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow.fs import LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm._arrays import excerpts, flat_bytes, owners_of, runs
-from tallyhouse.llm._tasks import annotate, locate, map_groups, text_of
-from tallyhouse.operators.materialize import materialize
-from tallyhouse.session import fresh_dir
+from tallyhouse.llm._tasks import annotate, locate, map_groups, map_slices, text_of
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.materialize import Measured, checkpoint, materialize
+from tallyhouse.session import fresh_dir, parallelism
 from tallyhouse.sources import files
 
 ALLOW, BLOCK = "allow", "block"
-MAX_INDEX_BYTES = 16 << 30
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # The seed of Spark's xxhash64.
@@ -38,20 +43,35 @@ _SEED = 42
 
 @dataclass(frozen=True)
 class UrlIndex:
-    """The names of the index files by number. A digest of ``digest_bits`` is in file ``digest % file_count``."""
+    """The index files in ``folder`` by number. A digest of ``digest_bits`` is in file ``digest % file_count``."""
 
+    folder: str
     names: dict[int, str]
     file_count: int
     digest_bits: int
     longest_rule: int
+    is_on_executors: bool
+
+    def entries(self, number: int) -> pa.RecordBatch:
+        """The content of one file, within a task. It is mapped unless it must come over the network."""
+        if self.is_on_executors:
+            source = pa.memory_map(SparkFiles.get(self.names[number]))
+        else:
+            file_system, path = locate(f"{self.folder}/{self.names[number]}")
+            is_mounted = isinstance(file_system, LocalFileSystem)
+            source = pa.memory_map(path) if is_mounted else file_system.open_input_file(path)
+        return pa.ipc.open_file(source).get_batch(0)
 
 
-def index_rules(rules: DataFrame, file_bytes: int = 64 << 20, digest_bits: int = 64) -> UrlIndex:
-    """Index ``rules`` with the columns ``host``, ``path`` and ``verdict``, and hand the files to the executors.
+def index_rules(
+    rules: DataFrame, file_bytes: int = 64 << 20, digest_bits: int = 64, executor_bytes: int = 4 << 30
+) -> UrlIndex:
+    """Index ``rules`` with the columns ``host``, ``path`` and ``verdict``.
 
+    Every executor gets a copy of an index of up to ``executor_bytes``; the verdicts do not depend on that.
     A null path is empty, and a rule without host or verdict is ignored. A rule that is given with both
     verdicts blocks. Fewer ``digest_bits`` only cause more collisions. Raises ``ValueError`` for an
-    unknown verdict, a rule that no URL can fit, or more than ``MAX_INDEX_BYTES`` for the executors' disks.
+    unknown verdict, or a rule that no URL can fit.
     """
     spark = rules.sparkSession
     given = rules.select(_lower_case(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict")
@@ -66,18 +86,18 @@ def index_rules(rules: DataFrame, file_bytes: int = 64 << 20, digest_bits: int =
     entries = materialize(merged, faulty=F.expr("min(if(faulty, rule, NULL))"), longest=F.max(F.octet_length("rule")))
     if entries.metrics["faulty"]:
         raise ValueError(f"A rule for {entries.metrics['faulty']} has an unknown verdict, or a malformed host or path")
-    if entries.size > MAX_INDEX_BYTES:
-        raise ValueError(f"The rules take {entries.size} bytes, more than the {MAX_INDEX_BYTES} an executor may fetch")
 
     file_count, folder = max(1, math.ceil(entries.size / file_bytes)), fresh_dir(spark, "url-index")
     files.make_folder(spark, folder)
     folder = files.uri(spark, folder)
-    digested = entries.frame.withColumn("digest", F.shiftright(F.xxhash64("rule"), 64 - digest_bits))
+    digested = entries.frame.withColumn("digest", _digest("rule", digest_bits))
     dealt = digested.withColumn("file", F.pmod("digest", F.lit(file_count)))
     names = dict(map_groups(dealt, ["file"], "file long, name string", partial(_write_file, folder)).collect())
-    for name in names.values():
-        spark.sparkContext.addFile(f"{folder}/{name}")
-    return UrlIndex(names, file_count, digest_bits, entries.metrics["longest"] or 0)
+    is_on_executors = entries.size <= executor_bytes
+    if is_on_executors:
+        for name in names.values():
+            spark.sparkContext.addFile(f"{folder}/{name}")
+    return UrlIndex(folder, names, file_count, digest_bits, entries.metrics["longest"] or 0, is_on_executors)
 
 
 def judge_urls(rows: DataFrame, index: UrlIndex, url_col: str = "url", default: str = ALLOW) -> DataFrame:
@@ -93,6 +113,8 @@ def judge_urls(rows: DataFrame, index: UrlIndex, url_col: str = "url", default:
     """
     host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = rows.withColumns({"host": _lower_case(host), "path": path})
+    if not index.is_on_executors:
+        return _judge_by_shuffle(parsed, index, default)
     return annotate(parsed, F.struct("host", "path"), "rule string, verdict string", partial(_judge, index, default))
 
 
@@ -100,6 +122,10 @@ def _lower_case(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _digest(column: str, bits: int) -> Column:
+    return F.shiftright(F.xxhash64(column), 64 - bits)
+
+
 def _write_file(folder: str, entries: pa.Table) -> list:
     file_system, root = locate(folder)
     name = f"rules-{uuid.uuid4().hex}.arrow"
@@ -109,15 +135,15 @@ def _write_file(folder: str, entries: pa.Table) -> list:
     return [entries["file"][:1].combine_chunks(), [name]]
 
 
-def _probe(index: UrlIndex, keys: pa.Array) -> tuple[np.ndarray, pa.Table]:
+def _probe(index: UrlIndex, keys: pa.Array, read: Callable[[int], pa.RecordBatch]) -> tuple[np.ndarray, pa.Table]:
     """The numbers of the ``keys`` that are in the index, and their entries."""
     hashed = map(xxhash.xxh64_intdigest, keys.to_numpy(zero_copy_only=False), repeat(_SEED))
     digests = np.fromiter(hashed, np.uint64, len(keys)).view(np.int64) >> 64 - index.digest_bits
     schema = pa.schema({"rule": pa.string(), "verdict": pa.string(), "lengths": pa.list_(pa.int32())})
     hits, entries = [np.zeros(0, np.int64)], [schema.empty_table()]
-    for number, name in index.names.items():
-        stored = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
-        asked = np.flatnonzero(digests % index.file_count == number)
+    numbers = digests % index.file_count
+    for number in index.names.keys() & np.unique(numbers).tolist():
+        stored, asked = read(number), np.flatnonzero(numbers == number)
         places, ends = (stored["digest"].to_numpy().searchsorted(digests[asked], side) for side in ("left", "right"))
         while len(going := np.flatnonzero(places < ends)):
             asked, places, ends = asked[going], places[going], ends[going]
@@ -141,12 +167,12 @@ def _judge(index: UrlIndex, default: str, urls: pa.StructArray) -> list:
     fits = host_ends[owners] - starts <= index.longest_rule
     starts, owners = starts[fits], owners[fits]
 
-    known, domains = _probe(index, excerpts(data, starts, host_ends[owners] - starts))
+    known, domains = _probe(index, excerpts(data, starts, host_ends[owners] - starts), index.entries)
     extended = known[owners_of(pc.list_value_length(domains["lengths"]).to_numpy())]
     ends = host_ends[owners[extended]] + pc.list_flatten(domains["lengths"]).to_numpy()
     fits = ends <= offsets[owners[extended] + 1]
     extended, ends = extended[fits], ends[fits]
-    found, prefixes = _probe(index, excerpts(data, starts[extended], ends - starts[extended]))
+    found, prefixes = _probe(index, excerpts(data, starts[extended], ends - starts[extended]), index.entries)
 
     entries, domain = pa.concat_tables([domains, prefixes]), np.concatenate([known, extended[found]])
     order = np.lexsort([starts[domain], -pc.utf8_length(entries["rule"]).to_numpy(), owners[domain]])
@@ -156,3 +182,38 @@ def _judge(index: UrlIndex, default: str, urls: pa.StructArray) -> list:
     winners[owners[domain[best]]] = best
     decided = entries.take(pa.array(winners, mask=winners < 0))
     return [decided["rule"].combine_chunks(), decided["verdict"].fill_null(default).combine_chunks()]
+
+
+def _judge_by_shuffle(parsed: DataFrame, index: UrlIndex, default: str) -> DataFrame:
+    """The two look-ups of :func:`_judge`, made once for each distinct key and joined back to the rows."""
+    ending = F.right(F.concat(F.lit("."), "host"), F.lit(index.longest_rule + 1))
+    after_each_dot = F.regexp_extract_all(ending, F.lit(r"(?s)\.(?=(.+))")).cast("array<binary>")
+    domains = checkpoint(parsed.select("host", "path").distinct()).withColumn("key", F.explode(after_each_dot))
+    prefixes = checkpoint(
+        lookup(domains, _find_entries(domains, index), ["key"])
+        .selectExpr("host", "path", "key", "explode(array_append(lengths, 0)) AS length")
+        .where("length <= octet_length(path)")
+        .selectExpr("host", "path", "length(key) AS host_length", "key || substring(binary(path), 1, length) AS key")
+    )
+    fitting = lookup(prefixes, _find_entries(prefixes, index), ["key"]).where("verdict IS NOT NULL")
+    longest = F.max(F.struct(F.length("rule"), "host_length", "rule", "verdict")).alias("best")
+    decided = fitting.groupBy("host", "path").agg(longest).select("host", "path", "best.rule", "best.verdict")
+    boxed = parsed.drop("rule", "verdict").select("host", "path", F.struct("*").alias("row"))
+    judged = lookup(boxed, materialize(decided), ["host", "path"], "left")
+    return judged.select("row.*", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+
+
+def _find_entries(asking: DataFrame, index: UrlIndex) -> Measured:
+    """Each ``key`` of ``asking`` that is in the index, with its entry."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        read = lru_cache(maxsize=1)(index.entries)
+        for batch in batches:
+            yield [column.combine_chunks() for column in _probe(index, batch["key"], read)[1].columns]
+
+    tasks_per_file = math.ceil(parallelism(asking.sparkSession) / index.file_count)
+    file = F.pmod(_digest("key", index.digest_bits), F.lit(index.file_count))
+    keys = asking.select("key").distinct().withColumn("file", file)
+    dealt = keys.repartition("file", F.pmod(F.hash("key"), F.lit(tasks_per_file))).sortWithinPartitions("file")
+    entries = map_slices(dealt, "rule string, verdict string, lengths array<int>", probe)
+    return materialize(entries.withColumn("key", F.col("rule").cast("binary")))

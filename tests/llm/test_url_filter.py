@@ -10,6 +10,8 @@ from tests.llm import made_up
 
 RULES = "host string, path string, verdict string"
 
+either_place = pytest.mark.parametrize("executor_bytes", [1 << 30, -1], ids=["on executors", "in shared folder"])
+
 
 def brute_force(url, rules):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
@@ -28,8 +30,9 @@ def test_sample_matches_brute_force(spark, sample_dir, sample_rows):
     assert_same_rows(queries.url_verdicts(spark, sample_dir).collect(), expected)
 
 
+@either_place
 @pytest.mark.parametrize("digest_bits", [64, 3])
-def test_odd_urls_and_colliding_digests(spark, digest_bits):
+def test_odd_urls_and_colliding_digests(spark, digest_bits, executor_bytes):
     chance = random.Random(0)
 
     def place():
@@ -40,22 +43,36 @@ def test_odd_urls_and_colliding_digests(spark, digest_bits):
     urls = ["https://" + "".join(place()) + chance.choice(["", "?a=/b", "#/a"]) for _ in range(500)]
     urls += [None, "", "a/a", "://", "x://A.B/A", "x://É/", "x://a:80/a", "x://a?y://b/"]
     urls.append("x://" + "a." * 200_000 + "b/\n")
-    index = index_rules(spark.createDataFrame(rules, RULES), file_bytes=4000, digest_bits=digest_bits)
+    index = index_rules(spark.createDataFrame(rules, RULES), 4000, digest_bits, executor_bytes)
     result = judge_urls(made_up.documents(spark, [(None, url) for url in urls * 2]), index, "text")
     made_up.assert_keeps_other_columns(result, "host", "path", "rule", "verdict")
     assert len(index.names) > 1
+    assert index.is_on_executors == (executor_bytes > 0)
     expected = [(url, *brute_force(url, rules)) for url in urls * 2]
     assert_same_rows(result.select("text", "host", "path", "rule", "verdict").collect(), expected)
 
 
-def test_nulls_in_rules_and_empty_tables(spark, no_docs):
+def test_a_hot_url_and_a_hot_host_against_a_large_index(large_data_spark):
+    rules = [("hot.test", f"/{number}", ["allow", "block"][number % 2]) for number in range(300)]
+    urls = ["https://www.hot.test/17"] * 3000 + [f"https://hot.test/{number}" for number in range(3000)]
+    urls += [f"https://{number}.test/1" for number in range(3000)]
+    index = index_rules(large_data_spark.createDataFrame(rules, RULES), file_bytes=4000, executor_bytes=8000)
+    result = judge_urls(made_up.documents(large_data_spark, enumerate(urls)), index, "text")
+    made_up.assert_keeps_other_columns(result, "host", "path", "rule", "verdict")
+    assert not index.is_on_executors
+    expected = [(number, *brute_force(url, rules)) for number, url in enumerate(urls)]
+    assert_same_rows(result.select("doc_id", "host", "path", "rule", "verdict").collect(), expected)
+
+
+@either_place
+def test_nulls_in_rules_and_empty_tables(spark, no_docs, executor_bytes):
     urls = made_up.documents(spark, [(1, "http://a.test/x"), (2, "http://b.test/x")])
     rules = [("A.test", None, "allow"), (None, "/", "allow"), ("b.test", "/", None)]
-    index = index_rules(spark.createDataFrame(rules, RULES))
+    index = index_rules(spark.createDataFrame(rules, RULES), executor_bytes=executor_bytes)
     judged = judge_urls(urls, index, "text", default="block").select("doc_id", "rule", "verdict")
     assert_same_rows(judged.collect(), [(1, "a.test", "allow"), (2, None, "block")])
     assert judge_urls(no_docs, index, "text").collect() == []
-    no_rules = index_rules(spark.createDataFrame([], RULES))
+    no_rules = index_rules(spark.createDataFrame([], RULES), executor_bytes=executor_bytes)
     assert {row.verdict for row in judge_urls(urls, no_rules, "text").collect()} == {"allow"}
 
 

@@ -19,7 +19,7 @@ from tallyhouse.schemas import COMPLAINTS, PAYMENTS, TRACED_FACTS
 from tallyhouse.sources import files
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.lake import Lake
-from tallyhouse.warehouse.complaints import MERGED, about_kept_products, conform
+from tallyhouse.warehouse.complaints import MERGED, about_kept_products, conform, read_merged
 from tallyhouse.warehouse.load import Warehouse
 from tallyhouse.warehouse.star import Star
 from tallyhouse.warehouse.transform import for_analysis
@@ -77,7 +77,7 @@ def all_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed complaints of every product that the folder has."""
     lake = Lake(spark, data_dir)
     if lake.is_batched(MERGED):
-        return lake.read_latest_batch(MERGED, COMPLAINTS)
+        return read_merged(lake).select(*COMPLAINTS.names)
     if Warehouse.exists(lake) and "complaints" in (loaded := Warehouse.open(lake).tables):
         return loaded["complaints"]
     if lake.has("ingested_complaints") and not lake.has("complaints"):

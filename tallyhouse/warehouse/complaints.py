@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.functions.parsing import convert
 from tallyhouse.ingest.complaints import with_warehouse_names
@@ -17,6 +17,14 @@ from tallyhouse.sources.lake import Lake
 
 MERGED = "merged_complaints"
 VERSION_ORDER = ("updated_at", "update_id")
+MERGED_COMPLAINTS = StructType(
+    [
+        *COMPLAINTS,
+        StructField("updated_at", TimestampNTZType()),
+        StructField("update_id", LongType()),
+        StructField("outcome", StringType()),
+    ]
+)
 
 
 def about_kept_products(complaints: DataFrame, products: Sequence[str] = KEPT_PRODUCTS) -> DataFrame:
@@ -64,25 +72,58 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     table, so updates may be applied repeatedly and in any order. ``current`` has one row per complaint,
     and unless the updates are large, the rows that they leave alone are not shuffled.
     """
-    values = [name for name in COMPLAINTS.names if name != "complaint_id"]
+    touched, untouched = _split(current, updates)
+    return untouched.unionByName(_newest(touched, updates).drop("is_stored"))
+
+
+def changes_made_by(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of :func:`merge_updates` that are not in ``current`` yet."""
+    touched, _ = _split(current, updates)
+    return _newest(touched, updates).where("NOT is_stored").drop("is_stored")
+
+
+def upsert(complaints: DataFrame, updates: DataFrame, lake: Lake) -> DataFrame:
+    """Apply ``updates`` to the table ``merged_complaints``, and return all its complaints.
+
+    The first batch is ``complaints`` with the first updates merged in. A later one holds only the rows
+    that it changes, so the table grows with the updates and not with the number of runs.
+    """
+    if lake.batches(MERGED):
+        rows = changes_made_by(read_merged(lake), updates)
+    else:
+        rows = merge_updates(as_first_versions(complaints.distinct()).withColumn("outcome", F.lit("kept")), updates)
+    lake.write_batch(MERGED, rows.to(MERGED_COMPLAINTS))
+    return read_merged(lake)
+
+
+def read_merged(lake: Lake) -> DataFrame:
+    """The newest version of each complaint that :func:`upsert` has stored in ``lake``."""
+    numbers = lake.batches(MERGED)
+    first = lake.read_batches(MERGED, MERGED_COMPLAINTS, numbers[:1])
+    if len(numbers) < 2:
+        return first
+    changes = lake.read_batches(MERGED, MERGED_COMPLAINTS, numbers[1:])
+    newest = changes.groupBy("complaint_id").agg(F.max_by(F.struct("*"), F.struct(*VERSION_ORDER)).alias("newest"))
+    _, unchanged = _split(first, changes)
+    return unchanged.unionByName(newest.select("newest.*"))
+
+
+def _split(current: DataFrame, updates: DataFrame) -> list[DataFrame]:
+    """The rows of ``current`` that have updates, and the others."""
     updated_ids = materialize(updates.select("complaint_id").distinct())
-    touched, untouched = (
-        lookup(current, updated_ids, ["complaint_id"], how, hot=()) for how in ("left_semi", "left_anti")
-    )
-    merged = (
-        touched.unionByName(updates.withColumn("outcome", F.lit("inserted")))
+    return [lookup(current, updated_ids, ["complaint_id"], how, hot=()) for how in ("left_semi", "left_anti")]
+
+
+def _newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The newest of each complaint's versions, and whether that ``is_stored`` already."""
+    values = [name for name in COMPLAINTS.names if name != "complaint_id"]
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(updates.withColumns({"outcome": F.lit("inserted"), "is_stored": F.lit(False)}))
         .groupBy("complaint_id")
         .agg(
-            F.max(F.struct(*VERSION_ORDER, *values)).alias("newest"),
+            F.max(F.struct(*VERSION_ORDER, "is_stored", *values)).alias("newest"),
             F.expr("if(every(outcome = 'inserted'), 'inserted', 'replaced') AS outcome"),
         )
+        .select("complaint_id", "newest.*", "outcome")
     )
-    return untouched.unionByName(merged.select("complaint_id", "newest.*", "outcome"))
-
-
-def upsert(complaints: DataFrame, updates: DataFrame, lake: Lake) -> DataFrame:
-    """Write the next version of the table ``merged_complaints``, which starts as a copy of ``complaints``."""
-    first = as_first_versions(complaints.distinct()).withColumn("outcome", F.lit("kept"))
-    if not lake.batches(MERGED):
-        lake.write_batch(MERGED, first)
-    return lake.write_batch(MERGED, merge_updates(lake.read_latest_batch(MERGED, first.schema), updates))

@@ -4,6 +4,7 @@ from tallyhouse import schemas
 from tallyhouse.plans import warehouse
 from tallyhouse.plans._folders import all_complaints
 from tallyhouse.sources.lake import Lake
+from tallyhouse.warehouse.complaints import MERGED, MERGED_COMPLAINTS, read_merged
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, valid_payments
 from tests.stopping import stops_while_writing
@@ -43,3 +44,21 @@ def test_complaint_updates_may_come_in_any_batches_and_order(spark, odd_dir, tmp
         merged = warehouse.complaints_upsert(spark, data_dir, str(tmp_path / "out"))
     assert_matches_sql(merged, odd_dir, warehouse.COMPLAINTS_UPSERT_SQL)
     assert all_complaints(spark, str(tmp_path / "out")).count() == merged.count()
+
+
+def test_a_later_upsert_writes_only_what_it_changes(large_data_spark, odd_dir, tmp_path):
+    tables, lake = made_up.odd_tables(), Lake(large_data_spark, str(tmp_path / "out"))
+    early = made_up.write_tables(tmp_path / "in", {**tables, "complaint_updates": tables["complaint_updates"][:100]})
+    before = set(warehouse.complaints_upsert(lake.spark, early, lake.root).collect())
+    stored = set(read_merged(lake).collect())
+    with stops_while_writing(MERGED, committed=False):
+        warehouse.complaints_upsert(lake.spark, odd_dir, lake.root)
+    assert set(read_merged(lake).drop("update_id").collect()) == before
+
+    for _ in range(2):
+        warehouse.complaints_upsert(lake.spark, odd_dir, lake.root)
+    changes, repeated = (lake.read_batches(MERGED, MERGED_COMPLAINTS, [number]).collect() for number in (1, 2))
+    assert changes and not repeated
+    assert_same_rows(changes, list(set(read_merged(lake).collect()) - stored))
+    lake.compact(MERGED)
+    assert_matches_sql(read_merged(lake).drop("update_id"), odd_dir, warehouse.COMPLAINTS_UPSERT_SQL)

@@ -10,7 +10,7 @@ from pathlib import Path
 SPACE_MARK = "\u2581"
 
 # Field numbers and enumeration values of the SentencePiece model format.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -26,29 +26,34 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    character_map: bytes = b""
 
     @classmethod
     def load(cls, path: str | Path) -> PieceModel:
-        """Read a BPE or unigram model with byte fallback. Any feature that would be ignored raises ``ValueError``."""
+        """Read a BPE or unigram model. Any feature that would be ignored raises ``ValueError``."""
         fields = list(_fields(Path(path).read_bytes()))
         entries = (dict(_fields(value)) for number, value in fields if number == _PIECES)
         pieces = tuple(
             (entry[_TEXT].decode(), struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0], entry.get(_KIND, NORMAL))
             for entry in entries
         )
-        trainer, normaliser = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+        trainer, normaliser = (
+            dict(_fields(b"".join(value for number, value in fields if number == part)))
+            for part in (_TRAINER, _NORMALISER)
+        )
         model_type, kinds = trainer.get(_MODEL_TYPE, _UNIGRAM), [kind for _, _, kind in pieces]
         unsupported = {
             "word or character segmentation": model_type not in (_UNIGRAM, _BPE),
-            "no byte fallback": kinds.count(BYTE) != 256,
+            "no piece for unknown characters": UNKNOWN not in kinds,
+            "an incomplete byte fallback": kinds.count(BYTE) not in (0, 256),
             "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
-            "a character map": normaliser.get(_CHARACTER_MAP),
+            "rules for decoding": dict(_fields(dict(fields).get(_DENORMALISER, b""))).get(_CHARACTER_MAP),
             "unmarked or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
         }
         if found := [feature for feature, is_used in unsupported.items() if is_used]:
             raise ValueError(f"{path} is not supported: it has {' and '.join(found)}")
         switches = (bool(normaliser.get(switch, 1)) for switch in (_DUMMY_PREFIX, _SQUEEZE_SPACES))
-        return cls(pieces, model_type == _BPE, *switches)
+        return cls(pieces, model_type == _BPE, *switches, normaliser.get(_CHARACTER_MAP, b""))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

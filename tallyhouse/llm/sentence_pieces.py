@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm._arrays import binary_rows, flat_bytes, list_rows, offsets_of
 from tallyhouse.llm._tasks import annotate, text_of
 from tallyhouse.llm._word_cache import WordCache
-from tallyhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
+from tallyhouse.llm.character_map import CharacterMap
+from tallyhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from tallyhouse.llm.piece_transducer import PieceTransducer
 
 UNKNOWN_TEXT = " \u2047 "
@@ -27,7 +28,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ve
     """Add ``ids``, the pieces of each row's whole text. A null or empty text has none.
 
     With ``verify``, the ids are decoded again, and ``round_trip`` tells whether that gave the text back.
-    It does unless the model squeezes spaces or the text has U+2581, which SentencePiece takes for a space.
+    It does unless the normaliser changes the text, as it does U+2581 into a space, or a model without byte
+    fallback meets characters that it has no pieces for. Each run of those becomes one unknown id.
 
     Of equally good merges the leftmost is made, and a repeated row is encoded again. A text of any length
     is read whole, an empty table stays empty, and input columns with the names of the added ones are
@@ -56,17 +58,20 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> D
 class _Encoder:
     """The normaliser in front of the transducer.
 
-    Its mapping of spaces to marks is compiled into the lexicon's labels. A text is then cut wherever no
-    piece has the two bytes side by side: every path passes there, so each word is solved on its own.
+    Its character map is deterministic, so composing with it is applying it first. Its mapping of spaces
+    to marks is compiled into the lexicon's labels. A text is then cut wherever no piece has the two
+    bytes side by side: every path passes there, so each word is solved on its own.
     """
 
     def __init__(self, model: PieceModel):
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         numbered = [(text, kind, piece) for piece, (text, _, kind) in enumerate(model.pieces) if " " not in text]
         ids = {text.replace(SPACE_MARK, " "): piece for text, kind, piece in numbered if kind == NORMAL}
-        byte_ids = np.array([piece for _, kind, piece in sorted(numbered) if kind == BYTE])
+        byte_ids = [piece for _, kind, piece in sorted(numbered) if kind == BYTE]
+        self._unknown = None if byte_ids else [kind for _, _, kind in model.pieces].index(UNKNOWN)
         scores = np.array([score for _, score, _ in model.pieces])
-        self._transducer = PieceTransducer(ids, scores, byte_ids, model.is_bpe)
+        self._transducer = PieceTransducer(ids, scores, np.array(byte_ids or [self._unknown] * 256), model.is_bpe)
         may_cut = np.ones((256, 256), bool)
         may_cut[:, 0x80:0xC0] = False
         for pair in {pair for spelled in map(str.encode, ids) for pair in zip(spelled, spelled[1:])}:
@@ -81,15 +86,23 @@ class _Encoder:
         data, offsets = flat_bytes(self._normalise(texts))
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         ids, offsets = self._words.encode(data, offsets, self._may_cut.take(pairs))
+        if self._unknown is not None:
+            is_kept = (ids != self._unknown) | (np.roll(ids, 1) != self._unknown)
+            is_kept[offsets[offsets < len(ids)]] = True
+            ids, offsets = ids[is_kept], offsets_of(is_kept)[offsets]
         return list_rows(ids, np.diff(offsets))
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
+        is_empty = pc.equal(texts, "")
+        if self._character_map:
+            texts = self._character_map.apply(texts)
         if self._squeezes_spaces:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
+            is_empty = pc.equal(texts, "")
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return texts
 
 

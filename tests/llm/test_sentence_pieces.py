@@ -1,9 +1,12 @@
 import random
+import re
 
+import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.character_map import CharacterMap
 from tallyhouse.llm.piece_model import PieceModel
 from tallyhouse.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm import made_up
@@ -29,6 +32,21 @@ def tricky_texts(library, count):
     return ["".join(chance.choice(chance.choice(pools)) for _ in range(chance.randrange(40))) for _ in range(count)]
 
 
+def unnormalised_texts(count):
+    """Made-up texts of ligatures, wide forms, control characters, and letters and marks that combine."""
+    chance = random.Random(0)
+    characters = "aeoAﬁ①ｶﾞＡ㍿ﷺ¨α🙂  \t\n\0\x01\u00a0\u200b\u2581\u3000\u0301\u0302\u0308\u0323\u0344\u1100\u1161\u11a8"
+    return ["".join(chance.choices(characters, k=chance.randrange(12))) for _ in range(count)]
+
+
+def assert_matches_the_library(spark, path, texts):
+    changed, expected = PieceModel.load(path), SentencePieceProcessor(model_file=str(path))
+    docs = made_up.documents(spark, enumerate([None, *texts]))
+    for row in decode_pieces(encode_pieces(docs, changed), changed).collect():
+        assert row.ids == expected.encode(row.text or "")
+        assert row.decoded == expected.decode(row.ids)
+
+
 def test_sample_matches_the_library(spark, sample_dir, sample_rows, library):
     expected = {row["doc_id"]: library.encode(row["text"]) for row in sample_rows("documents")}
     results = queries.piece_ids(spark, sample_dir).collect()
@@ -57,6 +75,36 @@ def test_other_normaliser_settings_match_the_library(spark, library, tmp_path):
         assert row.ids == expected.encode(row.text)
 
 
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_character_maps_match_the_library(tmp_path, rules):
+    only_the_map = dict.fromkeys(["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"], False)
+    normaliser, path = SentencePieceNormalizer(rule_name=rules, **only_the_map), tmp_path / "mapping.model"
+    path.write_bytes(MODEL_FILE.read_bytes() + SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    character_map = CharacterMap(PieceModel.load(path).character_map)
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for texts in ([], [""], ["plain"], ["e", "\u0301", every_character, *unnormalised_texts(5000)]):
+        assert character_map.apply(pa.array(texts, pa.string())).to_pylist() == list(map(normaliser.normalize, texts))
+
+
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+def test_a_model_with_a_character_map_matches_the_library(spark, library, tmp_path, squeezes_spaces):
+    # Settings at the end of a file override the earlier ones.
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    path = tmp_path / "mapping.model"
+    path.write_bytes(MODEL_FILE.read_bytes() + rules + b"\x1a\x02\x20" + bytes([squeezes_spaces]))
+    assert PieceModel.load(path).squeezes_spaces == squeezes_spaces
+    assert_matches_the_library(spark, path, ["\x01", *unnormalised_texts(2000), *tricky_texts(library, 300)])
+
+
+def test_a_model_without_byte_fallback_matches_the_library(spark, library, tmp_path):
+    # The byte pieces are turned into control pieces, and a last setting switches the fallback off.
+    content, changed = re.subn(rb"(?s)(<0x..>\x15....\x18)\x06", b"\\1\x03", MODEL_FILE.read_bytes())
+    path = tmp_path / "unknown.model"
+    path.write_bytes(content + b"\x12\x03\x98\x02\x00")
+    assert changed == 256
+    assert_matches_the_library(spark, path, ["𝔘𝔘", "", "𝔘", "𝔘 𝔘"] * 5 + tricky_texts(library, 500))
+
+
 def test_a_unigram_model_takes_the_best_score(spark, model):
     # A made-up vocabulary, in which the longest match is not the best.
     scores = {"a": -3.0, "b": -3.0, "c": -3.0, "ab": -1.0, "bc": -2.0, "abc": -9.0, "ca": -0.5}
@@ -80,7 +128,7 @@ def test_empty_table(no_docs, model):
     assert decode_pieces(encode_pieces(no_docs, model), model).collect() == []
 
 
-def test_a_model_without_byte_fallback_is_refused(tmp_path):
+def test_a_model_without_pieces_is_refused(tmp_path):
     (tmp_path / "empty.model").write_bytes(b"")
-    with pytest.raises(ValueError, match="no byte fallback"):
+    with pytest.raises(ValueError, match="no piece for unknown characters"):
         PieceModel.load(tmp_path / "empty.model")

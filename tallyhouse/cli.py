@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +31,11 @@ def compact(spark: SparkSession, data_dir: str, table: str = "wh_facts") -> Data
 COMMANDS = {**JOBS, "sql": sql, "compact": compact}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS, program: str = "tallyhouse") -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Payment and complaint analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of input tables, delivered files or a loaded warehouse")
@@ -50,15 +50,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code: 1 if it stopped on purpose."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, program: str = "tallyhouse"
+) -> int:
+    """Run one of ``jobs`` and return the exit code: 1 if it stopped on purpose."""
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    spark = build_session(f"tallyhouse {name}")
+    spark = build_session(f"{program} {name}")
     try:
-        result = COMMANDS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except TallyhouseError as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1

@@ -2,12 +2,14 @@
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each as
 ``<name>.parquet``. Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+Where DuckDB SQL can state a job's result, that definition follows the job.
 """
 
 from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,8 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+_TO_LOWER_CASE = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the input folder."""
@@ -68,6 +72,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS p FROM pages),
+urls AS (SELECT page_id, translate(p.host, {_TO_LOWER_CASE}) AS host, p.path AS path FROM parts)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(domain) DESC) = 1
+"""
+
+
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
@@ -107,6 +121,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS = rf"regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER_CASE}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+windows AS (
+    SELECT item, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS content
+    FROM items WHERE size > 0
+),
+texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+stretches AS (
+    SELECT doc_id, unnest(range(len(words) - size + 1)) AS start,
+        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS content
+    FROM texts JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
+),
+hits AS (SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM stretches JOIN windows USING (content)),
+found AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN found USING (doc_id)
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every 100 bytes that occurred before out of the documents, and sum up what went and what stays."""
     return passage_dedup.remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
@@ -146,8 +186,50 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_TO_LOWER_CASE}), '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sharing AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS (
+    SELECT one, other FROM sharing JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 75 * (a.size + b.size - shared)
+),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, origin FROM reached JOIN links ON one = doc_id WHERE origin < other
+)
+SELECT doc_id, size AS n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20, k: int = 20) -> DataFrame:
     """Find the ``k`` nearest of all embeddings for each one whose id is a multiple of ``query_every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     found = neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
     return found.selectExpr("bigint(query_id) AS query_id", "rank", "bigint(neighbour_id) AS vec_id", "score")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        document_languages,
+        quality_scores,
+        near_duplicates,
+        repeated_passages,
+        benchmark_overlap,
+        secret_spans,
+        piece_ids,
+        packed_tokens,
+        embedding_neighbours,
+    )
+}

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from itertools import islice
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm._arrays import binary_rows, flat_bytes
+from tallyhouse.llm._arrays import binary_rows, eight_bytes, flat_bytes, mix_pair, offsets_of
 
-MAX_WORD_BYTES = 48
+# A slot holds a word, its length in the last byte of the key, and its ids. Words that do not fit are not remembered.
+_KEY_BYTES, _SLOT_IDS = 32, 16
+_SLOTS_PER_BUCKET = 8
+_NO_ID = -1
+_FIRST_BYTES = np.uint64([(1 << 8 * count) - 1 for count in range(9)])
 
 
 class WordCache:
-    """The ids of about ``capacity`` words. ``encode_words`` gives the 32-bit ids of new ones, and their offsets."""
+    """A hash table of ``capacity`` slots. A new word replaces the least used one of its bucket.
+
+    ``encode_words`` gives the 32-bit ids of the words that are not there, and their offsets.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], capacity: int):
-        self._encode_words, self._capacity = encode_words, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._encode_words = encode_words
+        self._tags, self._uses = np.zeros((2, math.ceil(capacity / _SLOTS_PER_BUCKET), _SLOTS_PER_BUCKET), np.uint32)
+        self._slots = np.zeros(self._tags.size, [("key", "<u8", _KEY_BYTES // 8), ("ids", np.int32, _SLOT_IDS)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts and their offsets. ``may_cut`` marks the gaps between bytes at which a word ends."""
@@ -31,16 +40,40 @@ class WordCache:
         return ids.view(np.int32), id_offsets[np.searchsorted(bounds, offsets)] // 4
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(~found.astype(bool))
+        data, offsets = flat_bytes(distinct)
+        keys = _keys(data, offsets)
+        places, tags = self._places(keys)
+        slots = self._slots.take(places)
+        is_known = reduce(np.logical_and, (slots["key"] == keys).T)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        self._uses.put(places[known], self._uses.take(places[known]) + 1)
+        padded = slots["ids"][known]
+        is_id = padded != _NO_ID
+        found = [binary_rows(padded[is_id], offsets_of(np.count_nonzero(is_id, axis=1)))]
         if len(new):
-            encoded = binary_rows(*self._encode_words(distinct.take(new).cast(pa.large_string())))
-            found[new] = encoded.to_numpy(zero_copy_only=False)
-            if len(self._known) > self._capacity:
-                # Frequent words are met first, so the later entries make room.
-                for word in list(islice(reversed(self._known), len(self._known) - self._capacity * 3 // 4)):
-                    del self._known[word]
-            short = new[np.diff(flat_bytes(distinct)[1])[new] <= MAX_WORD_BYTES]
-            self._known.update(zip(words[short], found[short]))
-        return pa.array(found, pa.large_binary())
+            ids, id_offsets = self._encode_words(distinct.take(new).cast(pa.large_string()))
+            found.append(binary_rows(ids, id_offsets))
+            counts = np.diff(id_offsets)
+            fits = (np.diff(offsets)[new] < _KEY_BYTES) & (counts <= _SLOT_IDS)
+            filled = np.empty(np.count_nonzero(fits), self._slots.dtype)
+            filled["key"], filled["ids"] = keys[new[fits]], _NO_ID
+            filled["ids"][np.arange(_SLOT_IDS) < counts[fits, None]] = ids[np.repeat(fits, counts)]
+            for table, values in ((self._slots, filled), (self._tags, tags[new[fits]]), (self._uses, 1)):
+                table.put(places[new[fits]], values)
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new]), kind="stable"))
+
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each key, the slot of its bucket that has its tag or else is the least used; and that tag."""
+        hashes = reduce(mix_pair, keys.T)
+        buckets, tags = ((hashes >> 32) % len(self._tags)).astype(np.intp), hashes.astype(np.uint32)
+        is_other = self._tags.take(buckets, axis=0) != tags[:, None]
+        return buckets * _SLOTS_PER_BUCKET + ((self._uses.take(buckets, axis=0) + 1) * is_other).argmin(axis=1), tags
+
+
+def _keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of integers for each word. Only equal words, and those too long for a slot, can share one."""
+    lengths, skipped = np.diff(offsets), np.arange(0, _KEY_BYTES, 8)
+    keys = eight_bytes(data, _KEY_BYTES)[offsets[:-1, None] + skipped]
+    keys &= _FIRST_BYTES.take(lengths[:, None] - skipped, mode="clip")
+    keys.view(np.uint8)[:, -1] = np.minimum(lengths, _KEY_BYTES)
+    return keys

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.errors import OutputError
 from tallyhouse.llm import _arrays as arrays
@@ -33,9 +34,8 @@ from tallyhouse.sources import files
 MANIFEST = "manifest"
 
 _MAX_DOCUMENTS_PER_FILE = 1 << 20
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 700_000
 _WORDS_PER_CALL = 128
-_SEPARATOR = "\x1f"
 _ALPHANUMERIC, _PUNCTUATION, _PROTECTED, _BLANK = range(1, 5)
 
 
@@ -134,6 +134,7 @@ class _Encoder:
             (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
             and splitter.get("use_regex", True)
             and not settings["normalizer"]
+            and _spells_every_byte(settings["model"])
             and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
             and all("!" <= character <= "~" for character in added_text)
         )
@@ -161,35 +162,40 @@ class _Encoder:
         return cuts
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Many words go into one call, kept apart by an added token."""
-        texts = words.to_pylist()
-        if _SEPARATOR in "".join(texts):
-            return _encode_each(self._tokenizer, texts)
-        calls = (texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
-        ids, _ = _encode_each(self._separating, [_SEPARATOR.join([*call, ""]) for call in calls])
-        is_separator = ids == self._separating.token_to_id(_SEPARATOR)
-        return ids[~is_separator], np.append(0, np.flatnonzero(is_separator) - np.arange(len(texts)))
+        """Words that stay apart when written together go into one call. The tokens' lengths tell where each ends."""
+        data, offsets = arrays.flat_bytes(words)
+        is_bound = np.concatenate([[True], ~self._safe_cuts(data)[offsets[1:-1] - 1], [True]])
+        is_bound[::_WORDS_PER_CALL] = True
+        calls = arrays.binary_rows(data, offsets[is_bound]).cast(pa.large_string())
+        ids, _ = _encode_each(self._tokenizer, calls.to_pylist())
+        return ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets)
 
     @cached_property
     def _words(self) -> WordCache:
         return WordCache(self._encode_words, _CACHED_WORDS)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return self._load()
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token by id. A byte-level vocabulary spells each byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
 
     @cached_property
-    def _separating(self) -> Tokenizer:
-        return self._load(AddedToken(_SEPARATOR, normalized=False))
-
-    def _load(self, *added: AddedToken) -> Tokenizer:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.add_tokens(list(added))
         return tokenizer
 
 
+def _spells_every_byte(model: dict) -> bool:
+    """Whether the tokens that a model gives for a text always spell exactly that text."""
+    has_markers = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    return "merges" in model and not has_markers and model["vocab"].keys() >= set(ByteLevel.alphabet())
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     encoded = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
     offsets = arrays.offsets_of(np.fromiter(map(len, encoded), np.int64))

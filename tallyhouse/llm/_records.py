@@ -2,12 +2,19 @@
 
 A Spark row costs more than such a record. So a task packs all its records for one bucket into one
 value, each field in as few bytes as its spread needs, and Spark groups these rows by bucket.
+
+The buckets grow in number with the corpus, until a task would have a single record for each. From
+``FAN_OUT`` buckets on, records therefore travel by ranges of buckets first, and are packed anew where
+a range has come together. One such relay keeps the rows filled up to several hundred terabytes of text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +31,66 @@ PACKED = "bucket int, count int, widths binary, bases binary, records binary"
 RECORDS_PER_BUCKET = 1 << 19
 MAX_CROWDED_HASHES = 1 << 18
 
+FAN_OUT_SETTING = "spark.tallyhouse.recordFanOut"
+FAN_OUT = 1 << 14
+
 _SAMPLED_OCCURRENCES = 16
 _ALWAYS_SAMPLED_BYTES = 1 << 20
-
-
-def bucket_count(spark: SparkSession, records: float) -> int:
-    """How many buckets keep all tasks busy, and each one small enough for a task's memory."""
-    return max(parallelism(spark), math.ceil(records / RECORDS_PER_BUCKET))
-
-
-def pack(buckets: int, route: np.ndarray, *fields: np.ndarray) -> list:
-    """The ``PACKED`` columns for records with these ``fields``, dealt to ``buckets`` by the hashes ``route``."""
-    if not len(route):
+# Hashing fills the tasks of a relay evenly only if each gets several parts of ranges.
+_PARTS_PER_TASK = 8
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """``count`` buckets, which records reach in as many shuffles as it takes to split them ``fan_out`` ways in each."""
+
+    count: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+
+    @classmethod
+    def holding(cls, spark: SparkSession, records: float) -> Buckets:
+        """As many buckets as keep all tasks busy, and each one small enough for a task's memory."""
+        count = max(parallelism(spark), math.ceil(records / RECORDS_PER_BUCKET))
+        return cls(count, int(spark.conf.get(FAN_OUT_SETTING, str(FAN_OUT))))
+
+    @property
+    def spans(self) -> list[int]:
+        """For each shuffle, how many neighbouring buckets share their rows."""
+        shuffles = 1
+        while self.fan_out**shuffles < self.count:
+            shuffles += 1
+        ways = math.ceil(self.count ** (1 / shuffles))
+        return [ways**later for later in reversed(range(shuffles))]
+
+    def pack(self, route: np.ndarray, *fields: np.ndarray) -> list:
+        """The ``PACKED`` columns for records with these ``fields``, dealt to the buckets by the hashes ``route``."""
+        return _pack(self.spans[0], route % self.count, *fields)
+
+    def pack_all(self, parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list]:
+        """:meth:`pack` a stream of ``(route, *fields)``, gathering several parts at a time to make fewer rows."""
+        return starmap(self.pack, _gathered(parts))
+
+    def map(self, packed: DataFrame, schema: str, kernel: Callable[..., Sequence]) -> DataFrame:
+        """Pass the fields of each bucket's records, in no particular order, to ``kernel``."""
+        for span, next_span in pairwise(self.spans):
+            parts = math.ceil(_PARTS_PER_TASK * parallelism(packed.sparkSession) * span / self.count)
+            # A retried task may pack its records into other rows, so only its number may decide where they go.
+            dealt = packed.withColumn("part", F.spark_partition_id() % parts).repartition("bucket", "part")
+            packed = map_slices(dealt.sortWithinPartitions("bucket"), PACKED, partial(_relay, next_span))
+        return map_groups(packed, ["bucket"], schema, lambda rows: kernel(*_unpack(rows)))
+
+
+def _pack(span: int, bucket: np.ndarray, *fields: np.ndarray) -> list:
+    """One row for every ``span`` buckets. In a row of several, each record has its bucket as a first field."""
+    if not len(bucket):
         return [[]] * 5
-    bucket = (route % buckets).astype(np.min_scalar_type(buckets))
+    if span > 1:
+        bucket, fields = bucket // span, (bucket, *fields)
+    bucket = bucket.astype(np.min_scalar_type(bucket.max()))
     order = np.argsort(bucket, kind="stable")
     fields = [field.astype(np.int64, copy=False) for field in fields]
     bases = np.array([field.min() for field in fields])
@@ -52,25 +105,23 @@ def pack(buckets: int, route: np.ndarray, *fields: np.ndarray) -> list:
     return [bucket[order[starts]], counts, *layout, binary_rows(records, offsets_of(counts) * sum(widths))]
 
 
-def pack_all(buckets: int, parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list]:
-    """:func:`pack` a stream of ``(route, *fields)``, gathering several parts at a time to make fewer rows."""
+def _gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[Iterator[np.ndarray]]:
     waiting, records = [], 0
     for part in parts:
         waiting.append(part)
         records += len(part[0])
         if records >= RECORDS_PER_BUCKET:
-            yield pack(buckets, *map(np.concatenate, zip(*waiting)))
+            yield map(np.concatenate, zip(*waiting))
             waiting, records = [], 0
     if waiting:
-        yield pack(buckets, *map(np.concatenate, zip(*waiting)))
+        yield map(np.concatenate, zip(*waiting))
 
 
-def map_buckets(packed: DataFrame, schema: str, kernel: Callable[..., Sequence]) -> DataFrame:
-    """Pass the fields of each bucket's records, in no particular order, to ``kernel``."""
-    return map_groups(packed, ["bucket"], schema, lambda rows: kernel(*unpack(rows)))
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return starmap(partial(_pack, span), _gathered(map(_unpack, batches)))
 
 
-def unpack(rows: pa.Table) -> list[np.ndarray]:
+def _unpack(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     """The fields of the records in ``PACKED`` rows."""
     parts = []
     for widths in pc.unique(rows["widths"]).to_pylist():

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
-from tallyhouse.llm._records import PACKED, bucket_count, crowded_hashes, map_buckets, pack, pack_all
+from tallyhouse.llm._records import PACKED, Buckets, crowded_hashes
 from tallyhouse.llm._tasks import annotate, map_slices, map_small_groups
 from tallyhouse.llm._words import Words, byte_classes
 from tallyhouse.llm.set_trie import all_links, spanning_links
@@ -151,16 +151,18 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ordered_sets(corpus: Corpus, options: Settings) -> DataFrame:
     spark = corpus.rows.sparkSession
-    buckets = bucket_count(spark, corpus.text_bytes / _BYTES_PER_WORD)
+    buckets = Buckets.holding(spark, corpus.text_bytes / _BYTES_PER_WORD)
     shingles_of = partial(shingle_sets, size=options.shingle_words)
     crowded = spark.sparkContext.broadcast(crowded_hashes(corpus.texts, shingles_of, options.crowd))
     postings = map_slices(corpus.texts, PACKED, partial(_post_shingles, options.shingle_words, crowded, buckets))
-    tokens = map_buckets(postings, PACKED, partial(_count_shingles, buckets))
+    tokens = buckets.map(postings, PACKED, partial(_count_shingles, buckets))
     schema = "key long, size long, tokens binary, weights binary, prefix array<long>"
-    return map_buckets(tokens, schema, partial(_gather_sets, options.fraction))
+    return buckets.map(tokens, schema, partial(_gather_sets, options.fraction))
 
 
-def _post_shingles(size: int, crowded: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _post_shingles(
+    size: int, crowded: Broadcast, buckets: Buckets, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     """Records of key, value and weight.
 
     Without weight, the value is a shingle to be counted. With one, it is a finished token: either the
@@ -178,11 +180,11 @@ def _post_shingles(size: int, crowded: Broadcast, buckets: int, batches: Iterato
             tokens = np.concatenate([np.full(len(keys), _SIZE_TOKEN), _token(_TOP_LEVEL, shingles[is_crowded])])
             weights = np.ones(len(holders), np.int64)
             weights[: len(keys)] += np.bincount(owners, minlength=len(keys))
-            finished.append(pack(buckets, arrays.mix(holders), holders, tokens, weights))
+            finished.append(buckets.pack(arrays.mix(holders), holders, tokens, weights))
             shingles = shingles[~is_crowded]
             yield shingles, keys[owners[~is_crowded]], shingles.view(np.int64), np.zeros(len(shingles), np.int8)
 
-    for packed in pack_all(buckets, to_count()):
+    for packed in buckets.pack_all(to_count()):
         yield packed
         yield from finished
         finished.clear()
@@ -192,7 +194,7 @@ def _token(level: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _LEVEL_SHIFT)).view(np.int64) | np.int64(level) << _LEVEL_SHIFT
 
 
-def _count_shingles(buckets: int, keys: np.ndarray, values: np.ndarray, weights: np.ndarray) -> list:
+def _count_shingles(buckets: Buckets, keys: np.ndarray, values: np.ndarray, weights: np.ndarray) -> list:
     """Send each document a token for every shingle it shares, named after the documents that have it."""
     finished, order = np.flatnonzero(weights), np.flatnonzero(weights == 0)
     order = order[np.argsort(values[order])]
@@ -206,7 +208,7 @@ def _count_shingles(buckets: int, keys: np.ndarray, values: np.ndarray, weights:
         np.concatenate([shared, values[finished]]),
         np.concatenate([np.ones_like(shared), weights[finished]]),
     )
-    return pack(buckets, arrays.mix(keys), keys, tokens, weights)
+    return buckets.pack(arrays.mix(keys), keys, tokens, weights)
 
 
 def _sum_weights(keys: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:

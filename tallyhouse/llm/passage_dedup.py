@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
-from tallyhouse.llm._records import PACKED, bucket_count, crowded_hashes, map_buckets, pack, pack_all
+from tallyhouse.llm._records import PACKED, Buckets, crowded_hashes
 from tallyhouse.llm._tasks import annotate, map_groups, map_slices, text_of
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tallyhouse.operators.materialize import store
@@ -91,16 +91,16 @@ def remove_repeated_passages(
 def _judge_windows(passages: DataFrame, size: int, width: int, anchor_bytes: int, crowd: int) -> DataFrame:
     """Spans that are repeats, and, with their ``text``, spans of crowded windows that are still undecided."""
     spark = passages.sparkSession
-    buckets = bucket_count(spark, 2 * size / (width - anchor_bytes + 2))
+    buckets = Buckets.holding(spark, 2 * size / (width - anchor_bytes + 2))
     shards = max(parallelism(spark), math.ceil(size / SHARD_BYTES))
     find_anchors = partial(_find_anchors, width=width, anchor_bytes=anchor_bytes)
     fingerprints, counts = crowded_hashes(passages, lambda texts: find_anchors(texts)[:2], crowd)
     crowded = spark.sparkContext.broadcast((fingerprints, np.uint64(2 ** np.frexp(counts / max(crowd, 16))[1])))
 
-    anchors = map_slices(passages, PACKED, lambda batches: pack_all(buckets, _post(find_anchors, crowded, batches)))
-    routed = map_buckets(anchors, PACKED, partial(_choose_shards, buckets, shards))
+    anchors = map_slices(passages, PACKED, lambda batches: buckets.pack_all(_post(find_anchors, crowded, batches)))
+    routed = buckets.map(anchors, PACKED, partial(_choose_shards, buckets, shards))
     route_schema = "key long, origin int, runs array<struct<start: int, windows: int, shard: int, crowded: boolean>>"
-    routes = map_buckets(routed, route_schema, _join_runs)
+    routes = buckets.map(routed, route_schema, _join_runs)
     piece_schema = "shard int, key long, start int, crowded boolean, text binary"
     pieces = map_slices(passages.join(routes, ["key", "origin"]), piece_schema, partial(_cut_pieces, width))
     return map_groups(pieces, ["shard"], "key long, start int, end int, text binary", partial(_sort_shard, width))
@@ -160,7 +160,7 @@ def _post(find_anchors: partial, crowded: Broadcast, batches: Iterator[pa.Record
         yield fingerprints, fingerprints, keys, origins, starts, windows, kinds
 
 
-def _choose_shards(buckets: int, shards: int, fingerprints: np.ndarray, *fields: np.ndarray) -> list:
+def _choose_shards(buckets: Buckets, shards: int, fingerprints: np.ndarray, *fields: np.ndarray) -> list:
     """Send back the runs whose anchor occurs again, each with the shard of its first occurrence."""
     order = np.argsort(fingerprints)
     counts = arrays.runs(fingerprints[order])[1]
@@ -172,7 +172,7 @@ def _choose_shards(buckets: int, shards: int, fingerprints: np.ndarray, *fields:
     stretch_bits = np.maximum(_HOME_BITS - np.frexp(counts)[1], 0)
     stretch = np.minimum.reduceat(in_first_text, firsts) >> stretch_bits << stretch_bits
     shard = np.repeat(arrays.mix_pair(first_key, stretch) % shards, counts)
-    return pack(buckets, arrays.mix_pair(keys, origins), keys, origins, starts, windows, shard, kinds == _CROWDED)
+    return buckets.pack(arrays.mix_pair(keys, origins), keys, origins, starts, windows, shard, kinds == _CROWDED)
 
 
 def _join_runs(*fields: np.ndarray) -> list:

@@ -1,5 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library depends on this package. Unless it says otherwise, an operator returns
-its input rows with further columns, which replace any input columns of the same names.
+its input rows with further columns, which replace any input columns of the same names, and
+reads bytes that are not UTF-8 as U+FFFD.
 """

@@ -25,8 +25,13 @@ SLICE_BYTES = 1 << 20
 
 
 def text_of(column: str) -> Column:
-    """A text column with null as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null as the empty text, and U+FFFD for bytes that form no character."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
+def bytes_of(column: str) -> Column:
+    """The bytes of a text column as they are stored, with null as none."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
 def unused_name(label: str) -> str:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
 from tallyhouse.llm._records import PACKED, Buckets, crowded_hashes
-from tallyhouse.llm._tasks import annotate, map_groups, map_slices, text_of
+from tallyhouse.llm._tasks import annotate, bytes_of, map_groups, map_slices
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tallyhouse.operators.materialize import store
 from tallyhouse.session import parallelism
@@ -67,13 +67,15 @@ def remove_repeated_passages(
     fixed order, so of a repeated row one copy keeps its text. ``crowd`` only shapes the tasks: it is
     the number of occurrences from which an anchor is spread.
 
-    A text of any length is read whole, an empty table stays empty, and input columns with the names of
-    the added ones are replaced.
+    Bytes that form no character are compared as they are. A text of any length is read whole, an empty
+    table stays empty, and input columns with the names of the added ones are replaced.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     corpus = Corpus.of(docs, id_col, text_col)
-    passages = corpus.texts.selectExpr("key", "0 AS origin", "binary(text) AS text")
+    passages = corpus.rows.select(
+        F.col(corpus.key).alias("key"), F.lit(0).alias("origin"), bytes_of(corpus.text_col).alias("text")
+    )
     size, anchor_bytes, found = corpus.text_bytes, max(8, min_bytes // 2), []
     while size or not found:
         judged = store(_judge_windows(passages, size, min_bytes, anchor_bytes, crowd), size=F.sum(F.length("text")))
@@ -84,7 +86,7 @@ def remove_repeated_passages(
     repeats = reduce(DataFrame.union, found).groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS removed"))
     # The spans grow with the corpus. Their files compress so well that Spark would take them for a small table.
     marked = corpus.with_results(repeats.hint("shuffle_hash"))
-    text_and_spans = F.struct(text_of(text_col).cast("binary").alias("text"), "removed")
+    text_and_spans = F.struct(bytes_of(text_col).alias("text"), "removed")
     return annotate(marked, text_and_spans, "removed array<struct<start: int, end: int>>, kept binary", _cut_out)
 
 

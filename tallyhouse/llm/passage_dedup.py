@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
 from tallyhouse.llm._records import PACKED, Buckets, crowded_hashes
-from tallyhouse.llm._tasks import annotate, bytes_of, map_groups, map_slices
+from tallyhouse.llm._tasks import annotate, bytes_of, map_groups, map_slices, unused_name
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tallyhouse.operators.materialize import store
 from tallyhouse.session import parallelism
@@ -70,9 +70,29 @@ def remove_repeated_passages(
     Bytes that form no character are compared as they are. A text of any length is read whole, an empty
     table stays empty, and input columns with the names of the added ones are replaced.
     """
+    marked = _mark_repeats(Corpus.of(docs, id_col, text_col), min_bytes, crowd, "removed")
+    text_and_spans = F.struct(bytes_of(text_col).alias("text"), "removed")
+    return annotate(marked, text_and_spans, "removed array<struct<start: int, end: int>>, kept binary", _cut_out)
+
+
+def drop_repeated_passages(
+    docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id", text_col: str = "text", crowd: int = 1 << 13
+) -> DataFrame:
+    """Cut what :func:`remove_repeated_passages` finds out of the texts, and keep all rows and their columns.
+
+    A character of which only some bytes are repeated stays whole. A null text stays null.
+    """
+    spans, kept = unused_name("spans"), unused_name("kept")
+    marked = _mark_repeats(Corpus.of(docs, id_col, text_col), min_bytes, crowd, spans)
+    text_and_spans = F.struct(bytes_of(text_col).alias("text"), spans)
+    cut = annotate(marked, text_and_spans, f"{kept} binary", lambda rows: _cut_out(rows, whole_characters=True)[1:])
+    return cut.withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.col(kept).cast("string"))).drop(spans, kept)
+
+
+def _mark_repeats(corpus: Corpus, min_bytes: int, crowd: int, column: str) -> DataFrame:
+    """The documents with their repeated spans in ``column``. These may overlap, and are null if there are none."""
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    corpus = Corpus.of(docs, id_col, text_col)
     passages = corpus.rows.select(
         F.col(corpus.key).alias("key"), F.lit(0).alias("origin"), bytes_of(corpus.text_col).alias("text")
     )
@@ -83,11 +103,9 @@ def remove_repeated_passages(
         passages = judged.frame.where("text IS NOT NULL").selectExpr("key", "start AS origin", "text")
         size, anchor_bytes = judged.metrics["size"], min_bytes
 
-    repeats = reduce(DataFrame.union, found).groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS removed"))
+    repeats = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias(column))
     # The spans grow with the corpus. Their files compress so well that Spark would take them for a small table.
-    marked = corpus.with_results(repeats.hint("shuffle_hash"))
-    text_and_spans = F.struct(bytes_of(text_col).alias("text"), "removed")
-    return annotate(marked, text_and_spans, "removed array<struct<start: int, end: int>>, kept binary", _cut_out)
+    return corpus.with_results(repeats.hint("shuffle_hash"))
 
 
 def _judge_windows(passages: DataFrame, size: int, width: int, anchor_bytes: int, crowd: int) -> DataFrame:
@@ -220,7 +238,7 @@ def _sort_shard(width: int, pieces: pa.Table) -> list:
     return [pieces["key"].to_numpy()[owners], in_text, in_text + lengths, texts]
 
 
-def _cut_out(rows: pa.StructArray) -> list:
+def _cut_out(rows: pa.StructArray, whole_characters: bool = False) -> list:
     """Merge each text's spans where they touch or overlap, and leave their bytes out."""
     texts, spans = rows.flatten()
     data, offsets = arrays.flat_bytes(texts)
@@ -228,6 +246,11 @@ def _cut_out(rows: pa.StructArray) -> list:
     starts, ends = (np.sort(offsets[owners] + column.to_numpy()) for column in spans.flatten().flatten())
     firsts, counts = arrays.runs(owners, np.cumsum(starts > np.roll(ends, 1)))
     owners, starts, ends = owners[firsts], starts[firsts], ends[firsts + counts - 1]
+    if whole_characters:
+        splits_character = np.append(data & 0xC0 == 0x80, False)
+        splits_character[offsets] = False
+        for _ in range(3):
+            starts, ends = starts + splits_character[starts], ends - splits_character[ends]
 
     bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     kept = data[np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))]

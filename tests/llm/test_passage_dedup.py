@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.passage_dedup import remove_repeated_passages
+from tallyhouse.llm.passage_dedup import drop_repeated_passages, remove_repeated_passages
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tests.compare import assert_same_rows
 from tests.llm import made_up
@@ -70,5 +70,14 @@ def test_odd_rows(odd_docs):
     assert_same_rows(outcome(result), brute_force(made_up.ODD_ROWS))
 
 
+def test_cut_texts_keep_whole_characters(spark):
+    # The letters before the passage share their last byte, and the signs after it their first three.
+    passage = made_up.prose(1, 40)
+    texts = {1: f"aé{passage}🙂", 2: f"b©{passage}🙃", 3: passage, 4: None, 5: ""}
+    result = drop_repeated_passages(made_up.documents(spark, texts.items()))
+    made_up.assert_keeps_other_columns(result)
+    assert {row.doc_id: row.text for row in result.collect()} == {**texts, 2: "b©🙃", 3: ""}
+
+
 def test_empty_table(no_docs):
-    assert remove_repeated_passages(no_docs).collect() == []
+    assert remove_repeated_passages(no_docs).collect() == drop_repeated_passages(no_docs).collect() == []

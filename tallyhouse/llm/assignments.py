@@ -25,6 +25,10 @@ DESCRIPTIVE_WORDS = frozenset(
     "mode name path pattern policy prefix prompt provider regex required size timeout ttl type uri url user".split()
 )
 
+# Functions and tables that give a setting by its name, and functions that only change the form of a value.
+LOOK_UPS = frozenset("env environ fetch get getenv getenvironmentvariable getordefault getproperty".split())
+CONVERSIONS = frozenset("atob b64decode bytes decode from fromhex secretstr str string unhexlify".split())
+
 # A text without a match of this (in RE2 syntax) has no sensitive binding.
 MAY_BE_SENSITIVE = (
     r"(?i)pass|pwd|secret|token|credential|auth|(api|private|access|signing|encryption|master|account)\S*key"
@@ -36,6 +40,7 @@ _TARGET = re.compile(
       \b(?:name|key)=["'](?P<attribute>{_NAME})["'][ \t]+value=
     | \bname:[ \t]*["']?(?P<entry>{_NAME})["']?\s{{1,80}}value:
     | <(?P<element>{_NAME})>
+    | \b(?P<setter>(?:[sS]et|[wW]ith)[A-Z_]\w{{0,127}})\((?=[^,()\n]{{1,256}}\))
     | \([ \t]*["'](?P<argument>{_NAME})["'][ \t]*,
     | (?:\#define[ \t]+|\bENV[ \t]+|(?<!\S)--)(?P<directive>{_NAME})[ \t]+(?![=-])
     | (?<![\w.])(?<!\w-)(?P<variable>{_NAME})["']?\]?(?:[ \t]*:[ \t]+[&\w.\[\]]{{1,40}}(?=[ \t]+=[^=]))?
@@ -46,18 +51,22 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r"""
-    [ \t]*(?:\(\s*)?(?:
+    [ \t]*(?:(?:\(|\\\r?\n)\s*)?(?:
         [rbfuRBFU@]{0,2}(?:
             "{3}(?P<long_double>[\s\S]*?)"{3} | '{3}(?P<long_single>[\s\S]*?)'{3} | `(?P<template>[^`\n]*)`
           | "(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)" | '(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)'
         )
-      | (?:(?:Bearer|Basic)[ ])?(?P<bare>(?:\$\{[\w.]+\}|[^\s"'`,;&<>()\[\]{}])+)(?P<call>[(\[])?
+      | (?:(?:Bearer|Basic)[ ])?(?P<bare>(?:\$\{[\w.]+(?::[^{}\n]*)?\}|[^\s"'`,;&<>()\[\]{}])+)(?P<call>[(\[])?
     )
     """,
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""\s{0,80}(?:\+|\|\||\.\.?(?=[ \t]*["'$]))\s*|[ \t]+(?=["'])""")
-_REFERENCE = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)|%\((\w+)\)s")
+_REFERENCE = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)|%\((\w+)\)s|\$\{([\w.]+):(?![?+])[-=]?(?P<fallback>[^{}\n]*)\}")
+_BEFORE_FALLBACK = re.compile(r"""["'][\w.:-]{1,128}["'](?:,[ \t]*(?:default=)?|[)\]][ \t]*(?:or\b|\|\||\?[?:]))""")
+_EARLIER_NAMES = re.compile(rf"[ \t]*(?:(?:const|let|local|var)[ \t]+)?((?:{_NAME},[ \t]*)+)", re.ASCII)
+_BLOCK = re.compile(r"[ \t]+[|>][+-]?\r?\n(?P<indent>[ \t]+)\S.*(?:\n(?P=indent).*)*")
+_LINE_CONTENT = re.compile(r"\S[^\r\n]*")
 _PLACEHOLDER = re.compile(
     r"(?i)<.*>|\[.*\]|\$?\{.*\}|\$\w+|%\w+%|(.)\1*|(?:your|example|dummy|sample|replace|insert)[\W_].*"
     r"|change.?(?:me|it)|redacted|placeholder|undefined|password|secret|string|required|optional|example"
@@ -114,13 +123,17 @@ def bindings(text: str) -> Iterator[Binding]:
         if target["login"]:
             binding = Binding("url_password")
             _read_template(text, *target.span("login"), binding, known)
+        elif target.start() >= read_up_to and (parallel := _read_parallel(text, target, known)):
+            known.update((binding.name, binding) for binding in parallel)
+            yield from parallel
+            continue
         else:
             binding = Binding(target["variable"] or target[target.lastgroup])
             if target["operator"] == "+=" and binding.name in known:
                 binding.add_source(known[binding.name])
             # Within an unquoted value, such as a=b=c, only the first name counts.
             if target.start() >= read_up_to:
-                read_up_to = _read_value(text, target, binding, known)
+                read_up_to = _read_value(text, target, target.end(), binding, known)[1]
             known[binding.name] = binding
         yield binding
 
@@ -143,16 +156,38 @@ def value_score(value: str) -> float:
     return min(1.0, 0.3 + 0.1 * entropy + 0.08 * variety) * (0.45 if is_sentence else 1)
 
 
-def _read_value(text: str, target: re.Match, binding: Binding, known: dict[str, Binding]) -> int:
-    """Read the operands after ``target`` into ``binding``. Returns the end of the last unquoted one."""
-    at, unquoted_end = target.end(), 0
+def _read_parallel(text: str, target: re.Match, known: dict[str, Binding]) -> list[Binding]:
+    """The bindings of a line like ``a, b = 1, 2`` whose last name is ``target``. None unless every name has a value."""
+    earlier = target["operator"] in ("=", ":=") and _EARLIER_NAMES.fullmatch(_line_before(text, target))
+    if not earlier:
+        return []
+    parallel, at = [Binding(name.strip()) for name in (earlier[1] + target["variable"]).split(",")], target.end()
+    for binding in parallel[:-1]:
+        end = _read_value(text, target, at, binding, known)[0]
+        at = end + 1 + text.startswith(", ", end)
+        if not text.startswith(",", end) or _TARGET.match(text, at) or not _OPERAND.match(text, at):
+            return []
+    _read_value(text, target, at, parallel[-1], known)
+    return parallel
+
+
+def _read_value(text: str, target: re.Match, at: int, binding: Binding, known: dict[str, Binding]) -> tuple[int, int]:
+    """Read the operands from ``at`` on into ``binding``. Returns the ends of the last, and of the last unquoted one."""
+    # Any other block may be a script or a file of settings, whose own bindings are read in their turn.
+    if name_score(binding.name) and (block := _BLOCK.match(text, at)):
+        for line in _LINE_CONTENT.finditer(text, block.end("indent"), block.end()):
+            _read_template(text, *line.span(), binding, known)
+        return block.end(), block.end()
+    end, unquoted_end = at, 0
     while operand := _OPERAND.match(text, at):
-        bare = operand["bare"]
+        bare, end = operand["bare"], operand.end()
         if bare is None:
             _read_template(text, *operand.span(operand.lastgroup), binding, known)
         else:
             unquoted_end = operand.end()
             if operand["call"]:
+                if at := _constant_in_call(text, operand):
+                    continue
                 break
             if all(name in known for name in bare.rstrip("+").split("+")):
                 for name in bare.rstrip("+").split("+"):
@@ -163,23 +198,39 @@ def _read_value(text: str, target: re.Match, binding: Binding, known: dict[str,
         if not joiner or _TARGET.match(text, joiner.end()):
             break
         at = joiner.end()
-    return unquoted_end
+    return end, unquoted_end
+
+
+def _constant_in_call(text: str, call: re.Match) -> int | None:
+    """Where the value of a call goes on: at the argument of a conversion, or at the fallback of a look-up."""
+    function = re.split("[.:]", call["bare"])[-1].lower()
+    if function in LOOK_UPS and (fallback := _BEFORE_FALLBACK.match(text, call.end())):
+        return fallback.end()
+    return call.end() if function in CONVERSIONS else None
+
+
+def _line_before(text: str, target: re.Match) -> str:
+    return text[max(0, target.start() - 80) : target.start()].rpartition("\n")[2]
 
 
 def _takes_unquoted_words(text: str, target: re.Match, operand: re.Match) -> bool:
     """Whether a plain word is a value here, as in markup or a whole line of settings, and not a variable or prose."""
     if target["element"] or target["entry"]:
         return True
-    before = text[max(0, target.start() - 80) : target.start()].rpartition("\n")[2]
+    before = _line_before(text, target)
     is_whole_line = before.strip() in ("", "-", "export") and text[operand.end() : operand.end() + 1] in "\r\n"
     return is_whole_line and not target[0].endswith(" =") and not re.search(r"[._]", operand["bare"])
 
 
 def _read_template(text: str, start: int, end: int, binding: Binding, known: dict[str, Binding]) -> None:
-    """Read a literal in which references to known names are filled in."""
+    """Read a literal in which references are filled in: from known names, or else from their own fallbacks."""
     for reference in _REFERENCE.finditer(text, start, end):
-        if source := known.get(reference[reference.lastindex]):
+        source = known.get(next(filter(None, reference.groups())))
+        if source or reference["fallback"]:
             binding.add_literal(text, start, reference.start())
-            binding.add_source(source)
+            if source:
+                binding.add_source(source)
+            else:
+                binding.add_literal(text, *reference.span("fallback"))
             start = reference.end()
     binding.add_literal(text, start, end)

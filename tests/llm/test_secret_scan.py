@@ -45,6 +45,20 @@ def base_spans(text):
         ('#define WIFI_PASS "Zq81xW7k"\nrun --password Yp70wV6j', ["Zq81xW7k", "Yp70wV6j"]),
         ('url = "db://ann:Zq81xW7k@db.test/x"', ["Zq81xW7k"]),
         ("Authorization: Bearer Zq81xW7k", ["Zq81xW7k"]),
+        ('user, password = "administrator1", "Zq81xW7k"', ["Zq81xW7k"]),
+        ('pwd, user, port := "Zq81xW7k", "administrator1", 5432', ["Zq81xW7k"]),
+        ('a, b = "Zq81xW7k", "Yp70wV6j"\na, b = b, a\ntoken = a', ["Yp70wV6j"]),
+        ('connect(\n  host, pwd="Zq81xW7k", user="administrator1"\n)', ["Zq81xW7k"]),
+        ('connect(\n  host, pwd="Zq81xW7k",\n)', ["Zq81xW7k"]),
+        ('a = "Yp70wV6j"; db.setPassword("Zq81xW7k").withApiKey(a).setUser("Xo69vU5i")', ["Yp70wV6j", "Zq81xW7k"]),
+        ('System.setProperty("db.password", "Zq81xW7k")', ["Zq81xW7k"]),
+        ("private_key: |\r\n  Zq81xW7k\r\n  Yp70wV6j\r\nhost: Xo69vU5i", ["Zq81xW7k", "Yp70wV6j"]),
+        ("script: |\n  cd /srv/app1\n  export PASS=Zq81xW7k", ["Zq81xW7k"]),
+        ('token = base64.b64decode("Zq81xW7k"); let pwd = String::from("Yp70wV6j")', ["Zq81xW7k", "Yp70wV6j"]),
+        ('pwd = os.getenv("DB_1") or "Zq81xW7k"\ntoken = os.environ.get("T", "Yp70wV6j")', ["Zq81xW7k", "Yp70wV6j"]),
+        ('PASS=${GIVEN:-Zq81xW7k}\npassword: "${db.given:Yp70wV6j}"', ["Zq81xW7k", "Yp70wV6j"]),
+        ('pwd = \\\n    "Zq81xW7k"', ["Zq81xW7k"]),
+        ('pwd = vault.get("prod-db-2024")\ntoken = read("/run/Zq81xW7k")\nPASS=${GIVEN:?Missing1}', []),
         ('a = "Zq81xW7k"\na = read()\ntoken = a', []),
         ('password_file = "/etc/Zq81xW7k"; token_url = "https://a.test/1"; tokenizer = "Zq81xW7k"', []),
         ('password = os.environ["DB"]\npwd = user_input\nsecret = "<your secret>"\npass: ${UNSET}', []),
@@ -60,6 +74,8 @@ def test_hostile_texts_take_linear_time():
     assert [found[:3] for found in sensitive_literals(doubling, 0.5)] == [(5, 13, "token")]
     for text in ["token=" * 50_000, 'token="' * 50_000, "a-" * 200_000, "token" + " " * 300_000, "a:" * 100_000]:
         assert len(list(sensitive_literals(text, 0.5))) <= 50_000
+    for part in [" token: |\n", "str(", "${a:", "a, pwd = 1,\n", "setToken("]:
+        assert len(list(sensitive_literals("token = " + part * 50_000, 0.5))) <= 50_000
 
 
 def test_no_sensitive_word_is_set_aside():

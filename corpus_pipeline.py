@@ -7,12 +7,22 @@ columns they were given, whatever further columns these include. An empty table
 
 from __future__ import annotations
 
+import logging
+import sys
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import cli
 from tallyhouse.llm import decontamination, jaccard_join, language, queries, secret_scan, sentence_pieces
 from tallyhouse.llm.piece_model import PieceModel
-from tallyhouse.session import fresh_dir
+from tallyhouse.sources.inputs import fingerprint
+from tallyhouse.sources.lake import Lake
+
+PROGRESS_NOTE = "corpus"
+
+logger = logging.getLogger("tallyhouse.corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +67,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
-    docs, folder = queries.read_documents(spark, sf_dir), fresh_dir(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as a table and read by the next stage.
+
+    The tables go to ``out_dir``, or else to the shared folder. A run that is started again in the same
+    ``out_dir`` carries on after the last finished stage, unless the input files have changed. Every attempt
+    at a stage writes a new table, so nothing is replaced.
+    """
+    lake = Lake.at(spark, out_dir)
+    inputs = fingerprint(spark, sf_dir, ["documents", "benchmark"]) if out_dir else None
+    progress = lake.latest_note(PROGRESS_NOTE)
+    tables = progress["tables"] if progress and progress["inputs"] == inputs else {}
+    docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if name not in tables:
+            tables[name] = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(lake.path(tables[name]))
+            lake.append_note(PROGRESS_NOTE, {"inputs": inputs, "tables": tables})
+        docs = lake.read(tables[name])
+        logger.info("The stage %s left %d rows in %s", name, docs.count(), lake.path(tables[name]))
     return docs
+
+
+def prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the documents through all stages, and count the documents and tokens that come out."""
+    return run(spark, data_dir, out_dir).selectExpr("count(*) AS n_documents", "coalesce(sum(n_tokens), 0) AS n_tokens")
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs={"prepare": prepare}, program="corpus_pipeline"))

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.llm.secret_scan import MASK
@@ -48,3 +50,31 @@ def test_empty_tables(spark, sample_dir, tmp_path):
         queries.read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and "ids" in result.columns
+
+
+def test_a_stopped_run_carries_on_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    source, out_dir, started = tmp_path / "source", str(tmp_path / "out"), []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [1, 2]:
+                return docs.selectExpr("bigint(raise_error('stopped on purpose')) AS doc_id")
+            return docs.where(f"doc_id <> {doc_id}")
+
+        return stage
+
+    def deliver(name, first, end):
+        spark.range(first, end).toDF("doc_id").write.parquet(str(source / f"{name}.parquet"), mode="append")
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(source), out_dir).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(1)), ("second", without(2))])
+    deliver("documents", 0, 4)
+    deliver("benchmark", 0, 1)
+    with pytest.raises(Exception, match="on purpose"):
+        kept()
+    assert kept() == kept() == [0, 3] and started == [1, 2, 2]
+    deliver("documents", 4, 5)
+    assert kept() == [0, 3, 4] and started == [1, 2, 2, 1, 2]

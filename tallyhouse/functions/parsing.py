@@ -13,11 +13,9 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongT
 # Field contents that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "None")
 
-# Captures what is inside a field's quotes, or else all up to the comma. The atomic and possessive
-# groups keep matching linear and off the stack, however long a quoted field is.
-_FIELD_AND_COMMA = r'"?+((?<=")(?>[^"]*)(?:""[^"]*)*+(?=")|(?>[^,]*))"?,'
-# Runs from the record's start, or from its own last match, up to the next quote within an unquoted field.
-_UP_TO_BARE_QUOTE = r'\G(?:(?!\A)[^",]*+"|(?:\A|[^",]*+,)(?:"(?>[^"]*)(?:""[^"]*)*+",|[^",]*+,)*+[^",]++")'
+# Captures what is inside a field's quotes, after the opening one too if there are more inside, or else all up to the
+# comma. The atomic and possessive groups keep matching linear and off the stack, however long a quoted field is.
+_FIELD_AND_COMMA = r'(?:"(?=(?>[^"]*)",))?+((?<=")(?>[^"]*)|"(?>[^"]*)(?:""(?>[^"]*))++(?=",)|(?>[^,]*))"?,'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _SPELLING = {
     IntegerType(): _INTEGER,
@@ -28,19 +26,18 @@ _SPELLING = {
 
 
 def split_fields(record: Column) -> Column:
-    """Split a CSV record of any width into an array of unquoted fields, their inner quotes still doubled.
+    """Split a CSV record of any width into an array of unquoted fields.
 
-    Quotes within a field that is not quoted are text, and are doubled here where needed to stay as written.
+    A quoted field with quotes inside still has them doubled, and keeps its opening one as the sign of that.
     ``from_csv`` would need one column order for all rows, but every delivered file brings its own.
     """
-    escaped = F.when(record.contains('""'), F.regexp_replace(record, _UP_TO_BARE_QUOTE, '$0"')).otherwise(record)
-    quoted_fields = F.regexp_extract_all(F.concat(escaped, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
 def unescape(field: Column) -> Column:
-    """Undo the doubling of a field's inner quotes."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    """Undo the doubling of a quoted field's inner quotes. In any other field, quotes are text."""
+    return F.when(field.startswith('"'), F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def is_missing(field: Column) -> Column:

@@ -37,6 +37,21 @@ def sorted_summary(summary: DataFrame, *order: Column | str) -> DataFrame:
     return summary.repartition(1).sortWithinPartitions(*order)
 
 
+def count_before(condition: str, position: str = "position") -> Column:
+    """How many earlier rows of the same task meet ``condition``: a running count without a window or a shuffle.
+
+    The rows must still be those, in the order, that ``monotonically_increasing_id`` gave their ``position``.
+    """
+    # Each of the two counters advances only for the rows that take its branch.
+    met = f"monotonically_increasing_id() & {2**_POSITION_BITS - 1}"
+    return F.expr(f"if({condition}, {met}, {position} - monotonically_increasing_id())")
+
+
+def task_of(position: str) -> Column:
+    """The number of the task in which ``monotonically_increasing_id`` gave out a ``position``."""
+    return F.shiftright(position, _POSITION_BITS)
+
+
 def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
     """Add ``name``, running from ``after + 1`` without gaps in the order of a unique numeric column.
 
@@ -65,6 +80,14 @@ def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int =
     return placed.derive(ranged.select(number.alias(name), *rows.columns))
 
 
+def number_measured(rows: Measured, order: Sequence[str], name: str, after: int = 0) -> Measured:
+    """:func:`number_sorted` for rows of known size. One task numbers a small table, without any job in advance."""
+    if not rows.is_small:
+        return number_sorted(rows.frame, order, name, after)
+    number = F.row_number().over(Window.orderBy(*order)).cast("long") + after
+    return rows.derive(rows.frame.coalesce(1).select(number.alias(name), "*"))
+
+
 def running_sums(
     rows: DataFrame, order: str, sums: Mapping[str, Column], by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:

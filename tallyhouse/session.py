@@ -8,7 +8,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -40,6 +40,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark``, and with ``defaults`` where that has chosen none."""
+    session = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

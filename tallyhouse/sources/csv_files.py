@@ -3,46 +3,61 @@
 Spark's own multi-line CSV reader gives each file to a single task. Here files are read as lines, split
 into blocks like any text. A first pass sums up each block for both ways it may start, outside quotes
 or inside, and chaining the summaries tells which is true. Then all blocks are put together in parallel.
-Only the headers and the records that straddle two blocks are shuffled and stored.
+
+Quotes are followed in the JVM (:mod:`csv_quoting`). Only the lines of multi-line records pass through Python,
+to be joined without a shuffle. Only the headers and the records that straddle two blocks are stored.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import urlsplit
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.materialize import checkpoint, materialize
-from tallyhouse.session import ship_library
-from tallyhouse.sources import csv_quoting
+from tallyhouse.operators.materialize import Measured, checkpoint, materialize
+from tallyhouse.operators.ordering import count_before, task_of
+from tallyhouse.session import ship_library, with_defaults
+from tallyhouse.sources import csv_quoting, files
 
 IS_DATA_RECORD = "record_no <> 1 AND record_text <> ''"
 
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# A line without its carriage return. trim() would walk through every character to find it.
+_LINE_CONTENT = r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The ``records`` of some files, and their ``summaries``: ``file_name``, ``header`` and ``data_records``."""
+    """The ``records`` of some files, and their ``profiles``: ``file_name``, ``header``, ``data_records``, ``checksum``."""
 
     records: DataFrame
-    summaries: DataFrame
+    profiles: DataFrame
+
+    @property
+    def summaries(self) -> DataFrame:
+        """The profiles without their checksums."""
+        return self.profiles.drop("checksum")
 
     @classmethod
     def of_records(cls, records: DataFrame) -> CsvFiles:
         """Files that are already a table of records."""
         # As a grouping key first, the header is found by hashing; taking its max() at once would sort all records.
-        summaries = (
+        profiles = (
             records.groupBy("file_name", F.expr("if(record_no = 1, record_text, NULL) AS header"))
-            .agg(F.count_if(F.expr(IS_DATA_RECORD)).alias("data_records"))
+            .agg(F.expr(f"count_if({IS_DATA_RECORD}) AS records"), F.expr(_checksum("record_text")))
             .groupBy("file_name")
-            .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
+            .agg(*map(F.expr, ["max(header) AS header", "sum(records) AS data_records", "sum(checksum) AS checksum"]))
         )
-        return cls(records, summaries)
+        return cls(records, profiles)
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> CsvFiles:
@@ -51,28 +66,31 @@ class CsvFiles:
         If a quoted field is still open at the end of a file, each line from its record on counts as a
         record, so that only the damaged one is rejected later.
         """
-        ship_library(lines.sparkSession)
-        lines = lines.withColumns({"file": F.xxhash64("file_name"), "position": F.monotonically_increasing_id()})
-        blocks = materialize(_lay_out(_summarise(lines)), joins_lines=F.expr("bool_or(ends + loose < lines)"))
-        index, failure = F.expr("position - first_position"), F.raise_error("The file splits have changed")
-        placed = lookup(lines, blocks, ["file", "block"], "left", hot=())
-        placed = placed.withColumn("index", F.when(index.between(0, F.col("lines") - 1), index).otherwise(failure))
-        outer, inner = checkpoint(_outer_records(placed)), _inner_records(placed, blocks.metrics["joins_lines"])
-        summaries = outer.where("record_no = 1").selectExpr(
-            "file_name", "record_text AS header", "filled_records - int(record_text <> '') AS data_records"
+        lines = lines.selectExpr("*", "xxhash64(path) AS file", "monotonically_increasing_id() AS position")
+        lines = csv_quoting.with_quote_counts(lines)
+        blocks = _find_blocks(lines)
+        index = "position - first_position"
+        placed = lookup(lines, blocks, ["file", "block"], "left", hot=()).selectExpr(
+            "*", f"if({index} BETWEEN 0 AND lines - 1, {index}, raise_error('The file splits have changed')) AS index"
+        )
+        outer = checkpoint(_outer_records(placed))
+        profiles = outer.where("record_no = 1").selectExpr(
+            "file_name",
+            "record_text AS header",
+            "filled_records - int(record_text <> '') AS data_records",
+            "file_checksum AS checksum",
         )
-        return cls(inner.unionByName(outer.drop("filled_records")), summaries)
+        return cls(_inner_records(placed, blocks).unionByName(outer.drop("filled_records", "file_checksum")), profiles)
 
 
 def read_files(spark: SparkSession, path: str) -> CsvFiles:
-    """Read the CSV files at ``path``. ``file_name`` is a file's full path.
+    """Read the CSV files in the folder ``path``. ``file_name`` is a file's path below it, wherever the folder lies.
 
-    All passes must see the same blocks, but Spark sizes them by the executors it has at that moment. So,
-    unless the session has chosen one, its minimum number of splits is fixed at today's default.
+    All passes must see the same blocks, but Spark sizes them by the executors it has at that moment. So the files
+    are read in a copy of the session, whose minimum number of splits is fixed.
     """
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    return CsvFiles.of_lines(read_lines(spark.read, path))
+    steady = with_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    return CsvFiles.of_lines(read_lines(steady, steady.read, path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -80,56 +98,156 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path).records
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read text files, as a batch or a stream, noting the file and block that each line comes from."""
-    return reader.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
+def read_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Read text files, as a batch or a stream, noting the file and block that each line comes from.
+
+    If ``path`` is a pattern, the files' names begin with its first folder that has a wildcard.
+    """
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", path, flags=re.DOTALL)
+    depth = urlsplit(files.uri(spark, fixed or ".")).path.rstrip("/").count("/")
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", f"{depth} AS depth", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
-def _summarise(lines: DataFrame) -> DataFrame:
-    telling = """binary(CASE WHEN contains(line, '"') THEN line WHEN trim(TRAILING '\\r' FROM line) = '' THEN '' END)"""
-    needed = lines.selectExpr("file", "block", "position", f"{telling} AS line")
-    return needed.mapInArrow(csv_quoting.summarise_blocks, from_arrow_schema(csv_quoting.BLOCK_SUMMARY))
+def _checksum(text: str) -> str:
+    """An aggregate that adds up over parts of a file. With 26 bits per text, 2^37 of them do not overflow it."""
+    return f"sum(shiftright(crc32(binary({text})), 6)) AS checksum"
+
 
+def _find_blocks(lines: DataFrame) -> Measured:
+    """Lay the blocks out by counting quotes. Only files in which that proves wrong are followed line by line."""
+    flagged = csv_quoting.with_outcomes(lines).selectExpr("*", r"line IN ('', '\r') AS is_blank")
+    described = flagged.withColumn("blanks_before", count_before("is_blank"))
+    summaries = _summarise(described, csv_quoting.by_counting)
+    blocks = _lay_out(summaries)
+    if not blocks.metrics["irregular"]:
+        return blocks
+    doubtful = materialize(blocks.frame.where("NOT is_regular").select("file").distinct())
+    followed = _summarise(lookup(described, doubtful, ["file"], "left_semi"), csv_quoting.by_following)
+    return _lay_out(followed.unionByName(lookup(blocks.frame.select(summaries.columns), doubtful, ["file"], "left_anti")))
 
-def _lay_out(summaries: DataFrame) -> DataFrame:
-    """Choose each block's true reading. Its ``head`` and ``tail`` become the lines of its outer records.
 
-    ``loose`` counts its lines after the last end of a record in the whole file.
+def _summarise(lines: DataFrame, with_state: Callable) -> DataFrame:
+    """One row per block, with what it holds in each of its two ``readings``.
+
+    It has ``ends`` of records, of which ``blanks`` are empty. Its ``head`` is the lines up to the first
+    end, and its ``tail`` those after the last.
+    """
+
+    def reading(starts_quoted: str) -> str:
+        ends = f"NOT if({starts_quoted}, from_inside, from_outside)"
+        return f"""named_struct(
+            'ends', count_if({ends}),
+            'blanks', count_if(is_blank AND {ends}),
+            'head', coalesce(min(position) FILTER (WHERE {ends}) - min(position) + 1, count(*)),
+            'tail', coalesce(max(position) - max(position) FILTER (WHERE {ends}), count(*)),
+            'tail_blanks', min(blanks_before) + count_if(is_blank)
+                - coalesce(max(blanks_before + int(is_blank)) FILTER (WHERE {ends}), min(blanks_before)),
+            'is_regular', every(({starts_quoted} = ({ends})) = (quotes % 2 = 1)))"""
+
+    below_folder = "regexp_replace(path, '^[^/]*(//[^/]*)?(/[^/]+){0,' || depth || '}/', '')"
+    columns = [
+        f"url_decode(replace({below_folder}, '+', '%2B')) AS file_name",
+        "min(position) AS first_position",
+        "count(*) AS lines",
+        "int(min(odd_before) % 2) AS outside_reading",
+        f"array({reading('quoted_0')}, {reading('quoted_1')}) AS readings",
+        _checksum(_LINE_CONTENT),
+    ]
+    both_ways = with_state(with_state(lines, "quoted_0", 0), "quoted_1", 1)
+    return both_ways.groupBy("file", "block", "path", "depth").agg(*map(F.expr, columns)).drop("path", "depth")
+
+
+def _lay_out(summaries: DataFrame) -> Measured:
+    """Choose each block's true ``reading``. Its ``head`` and ``tail`` become the lines of its outer records.
+
+    ``loose`` counts its lines after the last end of a record in the whole file, and ``counted_before`` the records
+    in the regular blocks that its task reads first.
     """
-    in_file = Window.partitionBy("file")
-    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = (F.col("readings")[start]["tail"] > 0 for start in (0, 1))
-    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
-    head = "if(loose = lines, int(records_before = 0), if(start = 1 OR records_before = 0, head, 0))"
-    return (
-        summaries.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
-        .withColumn("start", (F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + F.col("flips")) % 2)
-        .withColumn("reading", F.expr("readings[int(start)]"))
-        .select("file", "block", "first_position", "lines", "start", "reading.*")
-        .withColumn("is_last", F.sum("ends").over(in_file.orderBy("block")) == F.sum("ends").over(in_file))
-        .withColumn("loose", F.expr("if(is_last, tail, 0)"))
-        .withColumn("records_before", F.zeroifnull(F.sum(F.expr("ends + loose")).over(earlier)))
-        .withColumn("filled_records", F.sum(F.expr("ends - blanks + if(is_last, tail - tail_blanks, 0)")).over(in_file))
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_task = Window.partitionBy(task_of("first_position")).orderBy("first_position")
+    sums = {
+        "records_before": F.expr("sum(ends + loose)").over(earlier),
+        "filled_records": F.expr("sum(ends - blanks + if(is_last, tail - tail_blanks, 0))").over(whole),
+        "file_checksum": F.sum("checksum").over(whole),
+        "counted_before": F.expr("sum(counted)").over(in_task) - F.col("counted"),
+    }
+    head = "if(loose = lines, int(records_before = 0), if(starts_inside OR records_before = 0, head, 0))"
+    outcomes = "readings[outside_reading].tail > 0 AS from_outside", "readings[1 - outside_reading].tail > 0 AS from_inside"
+    blocks = (
+        csv_quoting.chain(summaries.selectExpr("*", *outcomes), "starts_inside", in_file, F.lit(0))
+        .selectExpr(*summaries.columns, "starts_inside", "(outside_reading + int(starts_inside)) % 2 AS reading")
+        .selectExpr("*", "inline(array(readings[reading]))")
+        .withColumn("is_last", F.sum("ends").over(in_file) == F.sum("ends").over(whole))
+        .selectExpr("*", "if(is_last, tail, 0) AS loose", "if(is_regular, ends + loose, 0) AS counted")
+        .withColumns({name: F.zeroifnull(total) for name, total in sums.items()})
         .withColumns({"head": F.expr(head), "tail": F.expr("tail - loose")})
     )
+    return materialize(blocks, irregular=F.expr("any(NOT is_regular)"), joins_lines=F.expr("any(ends + loose < lines)"))
 
 
 def _outer_records(placed: DataFrame) -> DataFrame:
     """The headers, and the records with lines in more than one block."""
     record_no = F.expr("records_before + if(index < head, 0, ends) + 1 AS record_no")
     glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "index", "line")))["line"], "\n")
-    outer = placed.where("index < head OR index >= lines - tail").groupBy("file_name", record_no, "filled_records")
-    return outer.agg(F.rtrim(glued, F.lit("\r")).alias("record_text"))
-
-
-def _inner_records(placed: DataFrame, joins_lines: bool) -> DataFrame:
-    inner = placed.where("index >= head AND index < lines - tail")
-    if joins_lines:
-        numbering = "records_before + int(head > 0) + 1 AS first_no", "index >= lines - loose AS is_loose"
-        needed = inner.selectExpr("file_name", "file", "block", "binary(line) AS line", *numbering)
-        records = needed.mapInArrow(csv_quoting.join_lines, "file_name string, record_no long, record_text binary")
+    outer = placed.where("index < head OR index >= lines - tail")
+    by_record = outer.groupBy("file_name", record_no, "filled_records", "file_checksum")
+    return by_record.agg(glued.alias("line")).withColumn("record_text", F.expr(_LINE_CONTENT)).drop("line")
+
+
+def _inner_records(placed: DataFrame, blocks: Measured) -> DataFrame:
+    is_inner = "index >= head AND index < lines - tail"
+    if blocks.metrics["joins_lines"]:
+        ship_library(placed.sparkSession)
+        inner = _with_record_numbers(placed, blocks).where(is_inner)
+        first_only = (f"if(is_first, {name}, NULL) AS {name}" for name in ("file_name", "record_no"))
+        parted = inner.where("NOT (is_first AND is_final)").selectExpr(*first_only, "binary(line) AS line")
+        joined = parted.mapInArrow(_join_lines, parted.schema).withColumn("line", F.expr("string(line)"))
+        records = joined.union(inner.where("is_first AND is_final").select(joined.columns))
     else:
-        records = inner.selectExpr("file_name", "records_before + index + 1 AS record_no", "line AS record_text")
-    return records.withColumn("record_text", F.rtrim(F.col("record_text").cast("string"), F.lit("\r")))
+        records = placed.where(is_inner).selectExpr("*", "records_before + index + 1 AS record_no")
+    return records.selectExpr("file_name", "record_no", f"{_LINE_CONTENT} AS record_text")
+
+
+def _with_record_numbers(placed: DataFrame, blocks: Measured) -> DataFrame:
+    """Add each line's ``record_no``, and whether it ``is_first`` and ``is_final`` in its record."""
+
+    def marked(lines: DataFrame, ends_quoted: str) -> DataFrame:
+        is_loose = "index >= lines - loose"
+        marks = f"{is_loose} OR NOT is_quoted AS is_first", f"{is_loose} OR NOT {ends_quoted} AS is_final"
+        return lines.selectExpr(*placed.columns, *marks)
+
+    ways = []
+    # Counting needs the lines as they were read, and a join to a large table of blocks has shuffled them.
+    if blocks.is_small:
+        counted = marked(csv_quoting.by_counting(placed, "is_quoted", "reading"), "(is_quoted = (quotes % 2 = 0))")
+        number = count_before("is_regular AND is_final") + F.expr("records_before - counted_before + 1")
+        ways.append(counted.withColumn("record_no", number).where("is_regular"))
+    if blocks.metrics["irregular"] or not blocks.is_small:
+        others = csv_quoting.with_outcomes(placed.where("NOT is_regular") if blocks.is_small else placed)
+        followed = csv_quoting.by_following(others, "is_quoted", "reading")
+        number = F.count_if("is_final").over(csv_quoting.in_block()) + F.expr("records_before + int(NOT is_final)")
+        ways.append(marked(followed, "if(is_quoted, from_inside, from_outside)").withColumn("record_no", number))
+    return reduce(DataFrame.union, ways)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each line that has a ``record_no`` with the lines after it that have none."""
+
+    def joined(lines: pa.RecordBatch) -> pa.RecordBatch:
+        starts = np.flatnonzero(lines["record_no"].is_valid())
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), lines["line"]), b"\n")
+        return lines.drop_columns("line").take(starts).append_column("line", texts)
+
+    waiting = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["record_no"].is_valid())
+        if len(starts):
+            yield joined(pa.concat_batches([*waiting, batch[: starts[-1]]]))
+            waiting, batch = [], batch[starts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield joined(pa.concat_batches(waiting))

@@ -1,122 +1,66 @@
-"""Following the quotes of CSV lines, a batch at a time, within the blocks that Spark splits a file into.
+"""Which lines of a CSV file start inside a quoted field, worked out by Spark within the blocks of the file.
 
-A quote opens a field only at the field's start. Anywhere else in an unquoted field it is text.
+A quote opens a field only at the field's start. Anywhere else in an unquoted field it is text. In a *regular*
+block, no such stray quote upsets the count: a line starts inside quotes if an odd number came before it, which a
+task can tell as it reads. Any other block has its lines followed one by one, in a window.
+
+Lines come as ``line``, with their ``file``, ``block`` and ``position`` from ``monotonically_increasing_id``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.ordering import count_before
+
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_UNQUOTED_TEXT = r'(?:[^",](?>[^,]*))?+'
+_UP_TO_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}")?+{_UNQUOTED_TEXT},)*+"{_QUOTED_TEXT}'
+_OPENS_FIELD = rf"\A{_UP_TO_OPEN_FIELD}\z"
+_STAYS_IN_FIELD = rf'\A{_QUOTED_TEXT}(?:"{_UNQUOTED_TEXT},{_UP_TO_OPEN_FIELD})?\z'
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-_COUNTS = ("ends", "blanks", "head", "tail", "tail_blanks")
-_READINGS = pa.list_(pa.struct(dict.fromkeys(_COUNTS, pa.int64())))
-_PLACE = dict.fromkeys(["file", "block", "first_position", "lines"], pa.int64())
-BLOCK_SUMMARY = pa.schema({**_PLACE, "readings": _READINGS})
+def with_quote_counts(lines: DataFrame) -> DataFrame:
+    """Add each line's number of ``quotes``, and ``odd_before``: the earlier lines of its task with an odd number."""
+    quotes = """if(contains(line, '"'), octet_length(line) - octet_length(replace(line, '"')), 0) AS quotes"""
+    return lines.selectExpr("*", quotes).withColumn("odd_before", count_before("quotes % 2 = 1"))
 
-_QUOTED_TEXT = r'(?:[^"]|"")*'
-_UNQUOTED_TEXT = r'(?:[^",][^,]*)?'
-_UP_TO_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}")?{_UNQUOTED_TEXT},)*"{_QUOTED_TEXT}'
-# The lines that end inside quotes if they start outside them, and if they start inside.
-_ENDS_QUOTED = (rf"^{_UP_TO_OPEN_FIELD}$", rf'^{_QUOTED_TEXT}(?:"{_UNQUOTED_TEXT},{_UP_TO_OPEN_FIELD})?$')
 
+def with_outcomes(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes when it is entered ``from_outside`` them, and ``from_inside``."""
+    line, has_quotes = F.col("line"), F.expr("quotes > 0")
+    return lines.withColumns(
+        {"from_outside": has_quotes & line.rlike(_OPENS_FIELD), "from_inside": ~has_quotes | line.rlike(_STAYS_IN_FIELD)}
+    )
 
-@dataclass
-class _Reading:
-    """What a block holds, on one assumption about its start.
 
-    It has ``ends`` of records, of which ``blanks`` are empty. Its ``head`` is the lines up to the first
-    end, and its ``tail`` those after the last.
+def by_counting(lines: DataFrame, name: str, reading: int | str) -> DataFrame:
+    """Add as ``name`` whether each line of a regular block starts inside quotes.
+
+    A task cannot know the state that it starts in, so there are two ways to count. ``reading`` is 0 or 1.
     """
+    return lines.selectExpr("*", f"(odd_before + {reading}) % 2 = 1 AS {name}")
+
+
+def by_following(lines: DataFrame, name: str, reading: int | str) -> DataFrame:
+    """Like :func:`by_counting` for any block, at the cost of a shuffle. ``lines`` come :func:`with_outcomes`."""
+    at_first = F.first("odd_before").over(in_block()) + F.expr(str(reading))
+    return chain(lines, name, in_block(), at_first)
+
+
+def in_block() -> WindowSpec:
+    """The lines of a block in order."""
+    return Window.partitionBy("file", "block").orderBy("position")
+
+
+def chain(pieces: DataFrame, name: str, in_order: WindowSpec, at_first: Column) -> DataFrame:
+    """Add as ``name`` whether each of consecutive lines or blocks starts inside quotes. The first does if odd ``at_first``.
 
-    is_quoted: bool
-    ends: int = 0
-    blanks: int = 0
-    head: int = 0
-    tail: int = 0
-    tail_blanks: int = 0
-
-    def add(self, outcomes: list[np.ndarray], is_blank: np.ndarray) -> None:
-        quoted = _quoted_after(outcomes, self.is_quoted)
-        ends = np.flatnonzero(~quoted)
-        if not self.ends:
-            self.head += ends[0] + 1 if len(ends) else len(quoted)
-        if len(ends):
-            self.tail = self.tail_blanks = 0
-        after_last_end = is_blank[ends.max(initial=-1) + 1 :]
-        self.tail += len(after_last_end)
-        self.tail_blanks += after_last_end.sum()
-        self.ends += len(ends)
-        self.blanks += is_blank[ends].sum()
-        self.is_quoted = quoted[-1]
-
-
-def summarise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A ``BLOCK_SUMMARY`` of each block, with its readings from outside and from inside quotes.
-
-    A ``line`` may be null if it has text but no quote.
+    By its ``from_outside`` and ``from_inside``, a piece keeps the state, flips it, or settles it. So it is enough
+    to count the flips since the state was last settled.
     """
-    for (file, block), parts in _blocks(batches):
-        readings, lines = [_Reading(False), _Reading(True)], 0
-        for part in parts:
-            outcomes, is_blank = _outcomes(part["line"]), _flags(pc.equal(part["line"], b""), False)
-            for reading in readings:
-                reading.add(outcomes, is_blank)
-            first_position = part["position"][0].as_py() - lines
-            lines += len(part)
-        row = file, block, first_position, lines, [{name: getattr(one, name) for name in _COUNTS} for one in readings]
-        yield pa.RecordBatch.from_pylist([dict(zip(BLOCK_SUMMARY.names, row))], BLOCK_SUMMARY)
-
-
-def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the lines of whole records, numbered in each block from its ``first_no``. A loose line stands alone."""
-    for _, parts in _blocks(batches):
-        unfinished, done = [], 0
-        for part in parts:
-            lines = part["line"].cast(pa.binary())
-            quoted = _quoted_after(_outcomes(lines), bool(unfinished))
-            cuts = np.flatnonzero(~quoted | _flags(part["is_loose"], False)) + 1
-            if len(cuts):
-                offsets = np.append(0, cuts + sum(map(len, unfinished))).astype(np.int32)
-                records = pa.ListArray.from_arrays(offsets, pa.concat_arrays([*unfinished, lines]))
-                yield pa.record_batch(
-                    {
-                        "file_name": part["file_name"][: len(cuts)],
-                        "record_no": part["first_no"][0].as_py() + done + np.arange(len(cuts)),
-                        "record_text": pc.binary_join(records, b"\n"),
-                    }
-                )
-                unfinished, done, lines = [], done + len(cuts), lines[cuts[-1] :]
-            if len(lines):
-                unfinished.append(lines)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> groupby:
-    """The consecutive parts of ``batches`` by ``file`` and ``block``."""
-
-    def parts() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            changes = np.flatnonzero(np.diff(batch["file"].to_numpy()) | np.diff(batch["block"].to_numpy())) + 1
-            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
-
-    return groupby(parts(), lambda part: (part["file"][0].as_py(), part["block"][0].as_py()))
-
-
-def _flags(values: pa.Array, if_null: bool) -> np.ndarray:
-    return values.fill_null(if_null).to_numpy(zero_copy_only=False)
-
-
-def _outcomes(lines: pa.Array) -> list[np.ndarray]:
-    return [_flags(pc.match_substring_regex(lines, pattern), bool(start)) for start, pattern in enumerate(_ENDS_QUOTED)]
-
-
-def _quoted_after(outcomes: list[np.ndarray], starts_quoted: bool) -> np.ndarray:
-    """Each line keeps the state, flips it, or settles it. So count the flips since it was last settled."""
-    from_outside, from_inside = outcomes
-    flips = np.cumsum(from_outside & ~from_inside)
-    settled_at = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(flips)), -1))
-    return (np.append(from_outside + flips, starts_quoted)[settled_at] + flips) % 2 == 1
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = pieces.withColumn("flips", F.expr("count_if(from_outside AND NOT from_inside)").over(earlier))
+    settled = F.last(F.expr("if(from_outside = from_inside, int(from_outside) + flips, NULL)"), ignorenulls=True)
+    return flipped.withColumn(name, (F.coalesce(settled.over(earlier), at_first) + F.col("flips")) % 2 == 1).drop("flips")

@@ -72,7 +72,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     elif may_be_cut:
         reader = reader.option("maxBytesPerTrigger", parallelism(spark) * BATCH_BYTES_PER_TASK)
     if is_plain_csv:
-        return csv_files.read_lines(reader, f"{data_dir}/{name}")
+        return csv_files.read_lines(spark, reader, f"{data_dir}/{name}")
     # As a glob, the path may be a single file as well as a folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -12,23 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.reshape import constant_rows
+from tallyhouse.plans import maintenance
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources.lake import Lake
-from tallyhouse.warehouse.load import Warehouse
 
 
-def sql(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> DataFrame:
-    """Run one Spark SQL statement over the tables and views of a loaded warehouse."""
-    return Warehouse.open(Lake(spark, data_dir)).sql(statement)
-
-
-def compact(spark: SparkSession, data_dir: str, table: str = "wh_facts") -> DataFrame:
+def compact(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Merge the batches of a table in an output folder into well-sized files."""
     return constant_rows(spark, ["table_name", "batches"], [(table, len(Lake.at(spark, data_dir).compact(table)))])
 
 
-COMMANDS = {**JOBS, "sql": sql, "compact": compact}
+COMMANDS = {**JOBS, **maintenance.COMMANDS, "compact": compact}
 
 
 def build_parser(jobs: Mapping[str, Callable] = COMMANDS, program: str = "tallyhouse") -> argparse.ArgumentParser:
@@ -41,9 +36,11 @@ def build_parser(jobs: Mapping[str, Callable] = COMMANDS, program: str = "tallyh
         command.add_argument("data_dir", help="folder of input tables, delivered files or a loaded warehouse")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows of the result to print")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            if isinstance(default, bool):
+            if default is parameter.empty:
+                command.add_argument(option, type=parameter.annotation, required=True)
+            elif isinstance(default, bool):
                 command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
             else:
                 command.add_argument(option, type=str if default is None else type(default), default=default)

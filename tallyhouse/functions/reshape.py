@@ -1,9 +1,10 @@
-"""Turning one row into several."""
+"""Turning one row into several, and giving rows a declared shape."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(names: Sequence[str], rows: Iterable[Sequence]) -> Column:
@@ -17,6 +18,16 @@ def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequ
     return spark.range(1, numPartitions=1).select(stack(names, rows))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, by name and with its types."""
+    return rows.selectExpr(*(f"CAST(`{one.name}` AS {one.dataType.simpleString()}) AS `{one.name}`" for one in schema))
+
+
 def each_integer(first: Column | int, last: Column | int) -> Column:
     """Generator that emits the integers from ``first`` to ``last``, both included."""
     return F.explode(F.sequence(F.lit(first), F.lit(last)))

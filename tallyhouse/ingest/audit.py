@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import IngestionError
 from tallyhouse.functions.reshape import constant_rows
 from tallyhouse.ingest.complaints import stage_complaints
+from tallyhouse.ingest.deliveries import failing_as_ingest
 from tallyhouse.ingest.indicators import stage_indicators
 from tallyhouse.ingest.payments import stage_payments
 from tallyhouse.session import run_together
@@ -39,11 +38,12 @@ def ingest_sources(data_dir: str, lake: Lake, stop_on_failure: bool = False) ->
     def ingest(source: str) -> tuple[int, int, int]:
         table, read, stage = SOURCES[source]
         try:
-            result = stage(read(lake.spark, data_dir, table), lake, stop_on_failure)
-        except (PySparkException, Py4JJavaError) as error:
+            with failing_as_ingest(source):
+                result = stage(read(lake.spark, data_dir, table), lake, stop_on_failure)
+        except IngestionError as error:
             if stop_on_failure:
-                raise IngestionError(f"The source {source} could not be ingested") from error
-            logger.error("The source %s could not be ingested: %s", source, error)
+                raise
+            logger.error(error)
             return 1, 0, 0
         return result.failed_inputs, result.rows_read, result.rows_kept
 

@@ -7,9 +7,12 @@ the headers are joined to them, so a file of any size is parsed by as many tasks
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,6 +31,8 @@ logger = logging.getLogger(__name__)
 FILE_REPORT_COLUMNS = ("file_name", "accepted", "first_missing", "extra_columns", "data_records")
 MAX_LOGGED_FILES = 100
 
+_REFUSALS = {"refused_file": "its header lacks the column {}", "changed_file": "it came before with other content"}
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -67,16 +72,22 @@ def check_files(summaries: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def inspect_files(summaries: DataFrame, required: Sequence[str], strict: bool = False) -> Measured:
-    """Run :func:`check_files` and log the first refused files; with ``strict``, fail on the first instead."""
+def inspect_files(
+    summaries: DataFrame, required: Sequence[str], strict: bool = False, is_changed: str = "false"
+) -> Measured:
+    """Run :func:`check_files` and log the first refused files; with ``strict``, fail on the first instead.
+
+    A file is also refused if it meets the condition ``is_changed``. Its ``refusal`` tells the two cases apart.
+    """
+    refusal = f"CASE WHEN {is_changed} THEN 'changed_file' WHEN NOT accepted THEN 'refused_file' END AS refusal"
     checked = materialize(
-        check_files(summaries, required),
+        check_files(summaries, required).selectExpr("*", refusal).withColumn("accepted", F.isnull("refusal")),
         refused=F.count_if(~F.col("accepted")),
         readable_records=F.expr("coalesce(sum(if(accepted, data_records, 0)), 0)"),
     )
     if checked.metrics["refused"]:
         for file in checked.frame.where("NOT accepted").drop("layout").orderBy("file_name").take(MAX_LOGGED_FILES):
-            problem = f"{file.file_name} is refused: its header lacks the column {file.first_missing}"
+            problem = f"{file.file_name} is refused: {_REFUSALS[file.refusal].format(file.first_missing)}"
             if strict:
                 raise IngestionError(problem)
             logger.warning(problem)
@@ -84,16 +95,26 @@ def inspect_files(summaries: DataFrame, required: Sequence[str], strict: bool =
     return checked
 
 
+@contextmanager
+def failing_as_ingest(source: str) -> Iterator[None]:
+    """Raise whatever Spark fails with in the block as an :class:`IngestionError` with that cause."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        reason = str(getattr(error, "java_exception", error)).partition("\n")[0]
+        raise IngestionError(f"The source {source} could not be ingested: {reason}") from error
+
+
 def parse_records(
     records: DataFrame, checked_files: Measured, schema: StructType, from_file: Sequence[str] = ()
 ) -> DataFrame:
     """Read each non-empty data record into ``schema``, whose columns are the required fields in order.
 
-    Other fields go into the map ``extra_fields``. ``reject_reason`` is ``refused_file``, ``field_count``
+    Other fields go into the map ``extra_fields``. ``reject_reason`` is the file's refusal, ``field_count``
     if the record is not as wide as its header, ``unreadable_number``, or else null. The columns
     ``from_file`` are copied from ``checked_files``.
     """
-    misshapen = "CASE WHEN NOT accepted THEN 'refused_file' WHEN size(fields) <> layout.width THEN 'field_count' END"
+    misshapen = "CASE WHEN NOT accepted THEN refusal WHEN size(fields) <> layout.width THEN 'field_count' END"
     picks = ", ".join(f"get(fields, layout.positions[{index}]) AS field_{index}" for index in range(len(schema)))
     # A generator computes its columns once. Projections would be merged with the steps and filters after
     # them, which would then split the record anew for each use and outgrow what the JVM compiles.
@@ -163,9 +184,7 @@ def is_staged(lake: Lake, source: str) -> bool:
     return lake.has(f"ingested_{source}") or lake.is_batched(f"ingested_{source}")
 
 
-def read_staged(lake: Lake, source: str, values: StructType, batch: int | None = None) -> DataFrame:
-    """Read the place and the ``values`` of all staged rows, or of those of one ``batch``."""
+def read_staged(lake: Lake, source: str, values: StructType) -> DataFrame:
+    """Read the place and the ``values`` of all staged rows."""
     table, schema = f"ingested_{source}", StructType([*CSV_RECORDS, *values, StructField("outcome", StringType())])
-    if not lake.is_batched(table):
-        return staged_rows(lake.read(table, schema))
-    return staged_rows(lake.read_batches(table, schema, lake.batches(table) if batch is None else [batch]))
+    return staged_rows(lake.read_all_batches(table, schema) if lake.is_batched(table) else lake.read(table, schema))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.ingest import deliveries, register
 from tallyhouse.operators.materialize import Measured
-from tallyhouse.schemas import PAYMENT_VALUES, PAYMENTS
+from tallyhouse.schemas import FILE_REGISTER, PAYMENT_VALUES, PAYMENTS
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
@@ -26,41 +26,56 @@ REQUIRED_HEADER = (
     "isFlaggedFraud",
 )
 
+_STAGED_FILES = "staged_payment_files"
+
 
 def stage_payments(files: CsvFiles, lake: Lake, strict: bool = False) -> deliveries.Ingested:
     """Replace the staged payments, their quarantine and their file report. ``strict`` fails on a refused file.
 
-    The file register is only added to, so a file that is staged again keeps the ids of its payments.
+    The file register is only added to. So a file that is staged again, from any folder, keeps the ids of its
+    payments, and a corrected one gets new ids.
     """
-    numbered = register.with_file_numbers(files.summaries, register.read_register(lake))
-    checked_files = deliveries.inspect_files(numbered, REQUIRED_HEADER, strict)
-    ingested, _ = run_together(
+    checked_files = inspect_all_files(files, register.Register(register.read_register(lake)), strict)
+    ingested, _, _ = run_together(
         lake.spark,
-        lambda: deliveries.write_ingest(lake, "payments", checked_files, _parse(files, checked_files)),
-        lambda: register.add_new_files(lake, checked_files.frame),
+        lambda: deliveries.write_ingest(lake, "payments", checked_files, parse_payments(files, checked_files)),
+        lambda: lake.write_batch(register.REGISTER, register.new_entries(checked_files)),
+        lambda: lake.replace(_STAGED_FILES, checked_files.frame.select(*FILE_REGISTER.names)),
     )
     return ingested
 
 
-def inspect_new_files(files: CsvFiles, lake: Lake, batch: int, strict: bool = False) -> Measured:
-    """Number and check the files that no batch before ``batch`` has seen."""
-    numbered = register.with_file_numbers(files.summaries, register.read_register(lake, before=batch))
-    return deliveries.inspect_files(numbered.where("is_new"), REQUIRED_HEADER, strict)
+def inspect_all_files(files: CsvFiles, known: register.Register, strict: bool = False) -> Measured:
+    """Check and number all files, whether they are ``known``, new, or corrections of known ones."""
+    return known.number(deliveries.inspect_files(known.match(files.profiles), REQUIRED_HEADER, strict))
+
+
+def inspect_new_files(files: CsvFiles, known: register.Register, strict: bool = False) -> Measured:
+    """Check and number the files that are not ``known``. One that has a known name and other content is refused."""
+    new = known.match(files.profiles).where("is_new")
+    return known.number(deliveries.inspect_files(new, REQUIRED_HEADER, strict, is_changed="is_changed"))
 
 
 def stage_batch(files: CsvFiles, checked_files: Measured, lake: Lake, batch: int) -> DataFrame:
     """Add the records of ``checked_files`` as one batch, then enter the files in the register. Returns those staged."""
-    parsed = deliveries.with_outcome(_parse(files, checked_files))
+    parsed = deliveries.with_outcome(parse_payments(files, checked_files))
     written = lake.write_batch("ingested_payments", parsed, batch, partition_by="outcome")
-    register.add_new_files(lake, checked_files.frame, batch)
+    lake.write_batch(register.REGISTER, register.new_entries(checked_files), batch)
     return deliveries.staged_rows(written)
 
 
-def read_staged_payments(lake: Lake, batch: int | None = None) -> DataFrame:
+def parse_payments(files: CsvFiles, checked_files: Measured, quarantine_known: bool = True) -> DataFrame:
+    """The records of ``checked_files`` with their ids. The bad ones of known files need ``quarantine_known``."""
+    parsed = deliveries.parse_records(files.records, checked_files, PAYMENT_VALUES, ["file_no", "is_new"])
+    wanted = parsed if quarantine_known else parsed.where("is_new OR reject_reason IS NULL")
+    return wanted.withColumn("payment_id", register.payment_id()).drop("file_no", "is_new")
+
+
+def read_staged_payments(lake: Lake) -> DataFrame:
     """The staged payments in ``lake`` with their ids and places, but without their extra fields."""
-    return deliveries.read_staged(lake, "payments", PAYMENTS, batch)
+    return deliveries.read_staged(lake, "payments", PAYMENTS)
 
 
-def _parse(files: CsvFiles, checked_files: Measured) -> DataFrame:
-    parsed = deliveries.parse_records(files.records, checked_files, PAYMENT_VALUES, ["file_no"])
-    return parsed.withColumn("payment_id", register.payment_id()).drop("file_no")
+def read_staged_files(lake: Lake) -> DataFrame:
+    """The register entries of the files that :func:`read_staged_payments` came from."""
+    return lake.read(_STAGED_FILES, FILE_REGISTER) if lake.has(_STAGED_FILES) else register.read_register(lake)

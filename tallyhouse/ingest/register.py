@@ -1,14 +1,20 @@
 """The register of the payment files seen so far, which gives every payment an id that is never reused.
 
-A file gets the next number when it is first seen, in name order within its delivery. A payment's id is
+A file is known by its name below the delivery folder and by a checksum, so it is the same file wherever it
+lands. It gets the next number when it is first seen, in name order within its delivery. A payment's id is
 its file's number followed by ``RECORD_BITS`` for its record number, so ids rise in order of arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import IngestionError
+from tallyhouse.operators.materialize import Measured
+from tallyhouse.operators.ordering import number_measured
 from tallyhouse.schemas import FILE_REGISTER
 from tallyhouse.sources.lake import Lake
 
@@ -16,30 +22,51 @@ REGISTER = "payment_file_register"
 RECORD_BITS = 36
 
 
-def read_register(lake: Lake, before: int | None = None) -> DataFrame:
-    """The register that ``lake`` keeps, with a batch for each delivery. It is empty if there is none."""
-    return lake.read_all_batches(REGISTER, FILE_REGISTER, before)
+@dataclass(frozen=True)
+class Register:
+    """The ``entries`` of a register. ``last_payment_id`` keeps new ids above those that came from no file."""
+
+    entries: DataFrame
+    last_payment_id: int = 0
+
+    def match(self, files: DataFrame) -> DataFrame:
+        """Add to each ``file_name`` and ``checksum`` its registered numbers, and whether it ``is_new``.
 
+        A new file ``is_changed`` if its name is registered with other content.
+        """
+        names = self.entries.select("file_name", F.lit(True).alias("is_changed")).distinct()
+        matched = files.join(self.entries, ["file_name", "checksum"], "left").join(names, "file_name", "left")
+        return matched.withColumns(
+            {"is_new": F.isnull("file_no"), "is_changed": F.expr("file_no IS NULL AND is_changed IS NOT NULL")}
+        )
 
-def with_file_numbers(files: DataFrame, register: DataFrame, order: str = "file_name") -> DataFrame:
-    """Add to one row per ``file_name`` its ``file_no``, its ``delivery_no``, and whether it ``is_new``."""
-    everything, is_new = Window.partitionBy(), F.isnull("file_no")
+    def number(self, matched: Measured, order: str = "file_name") -> Measured:
+        """Give the new ones of ``matched`` files the next ``delivery_no``, and in ``order`` the next ``file_no``.
+
+        Of the register, only its two largest numbers are needed for that.
+        """
+        last_file, last_delivery = self.entries.selectExpr("max(file_no)", "max(delivery_no)").first()
+        last_file = max(last_file or 0, self.last_payment_id >> RECORD_BITS)
+        if matched.rows and last_file + matched.rows >= 2 ** (63 - RECORD_BITS):
+            raise IngestionError("No payment ids are left for further files")
+        new = matched.frame.where("is_new").drop("file_no").withColumn("delivery_no", F.lit((last_delivery or 0) + 1))
+        numbered = number_measured(matched.derive(new), [order], "file_no", after=last_file)
+        return matched.derive(matched.frame.where("NOT is_new").unionByName(numbered.frame))
+
+
+def read_register(lake: Lake, before: int | None = None) -> DataFrame:
+    """The entries that the ingests into ``lake`` have made, a batch for each. There may be none."""
+    return lake.read_all_batches(REGISTER, FILE_REGISTER, before)
 
-    def known_or_next(column: str, step: Column | int) -> Column:
-        return F.coalesce(column, F.zeroifnull(F.max(column).over(everything)) + step)
 
-    numbers = {
-        "is_new": is_new,
-        "file_no": known_or_next("file_no", F.count_if(is_new).over(everything.orderBy(order))),
-        "delivery_no": known_or_next("delivery_no", 1),
-    }
-    joined = files.withColumn("is_here", F.lit(True)).join(register, "file_name", "full")
-    return joined.withColumns(numbers).where("is_here").drop("is_here")
+def new_entries(numbered: Measured) -> DataFrame:
+    """What a result of :meth:`Register.number` adds to the register."""
+    return numbered.frame.where("is_new").select(*FILE_REGISTER.names)
 
 
-def add_new_files(lake: Lake, numbered: DataFrame, batch: int | None = None) -> None:
-    """Enter the new files of a :func:`with_file_numbers` result."""
-    lake.write_batch(REGISTER, numbered.where("is_new").select(*FILE_REGISTER.names), batch)
+def in_name_order(numbered: Measured) -> Measured:
+    """``file_name`` and ``is_new`` of some files, with a ``file_no`` that follows their names and not the register."""
+    return number_measured(numbered.derive(numbered.frame.select("file_name", "is_new")), ["file_name"], "file_no")
 
 
 def payment_id() -> Column:

@@ -6,13 +6,15 @@ ingest, a load, an append or an upsert. So jobs can be chained by their folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis.volumes import as_totals
 from tallyhouse.errors import OutputError
 from tallyhouse.ingest.complaints import read_staged_complaints
 from tallyhouse.ingest.deliveries import is_staged
-from tallyhouse.ingest.payments import read_staged_payments
+from tallyhouse.ingest.payments import read_staged_files, read_staged_payments
 from tallyhouse.ingest.register import REGISTER, read_register
 from tallyhouse.operators.ordering import sorted_summary
 from tallyhouse.schemas import COMPLAINTS, PAYMENTS, TRACED_FACTS
@@ -20,8 +22,8 @@ from tallyhouse.sources import files
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse.complaints import MERGED, about_kept_products, conform, read_merged
-from tallyhouse.warehouse.load import Warehouse
 from tallyhouse.warehouse.star import Star
+from tallyhouse.warehouse.stored import Warehouse
 from tallyhouse.warehouse.transform import for_analysis
 
 
@@ -42,15 +44,27 @@ def optional_report(
 
 
 def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All staged payments, valid or not."""
+    """All staged payments, valid or not: those of an ingest, else of a warehouse, else the table ``payments``."""
     lake = Lake(spark, data_dir)
-    if is_staged(lake, "payments"):
+    if holds_ingest(lake):
         return read_staged_payments(lake).select(*PAYMENTS.names)
-    return read_table(spark, data_dir, "payments")
+    live = Warehouse.live(lake)
+    return live.staged_payments() if live else read_table(spark, data_dir, "payments")
+
+
+def holds_ingest(lake: Lake) -> bool:
+    """Whether the folder has ingested payments, and no warehouse beside them that has gained others since."""
+    return is_staged(lake, "payments") and not ((live := Warehouse.live(lake)) and live.version.is_extended)
+
+
+def staged_files(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The register entries of the files that the :func:`staged_payments` came from, if they came from files."""
+    lake = Lake(spark, data_dir)
+    return read_staged_files(lake) if holds_ingest(lake) else file_register(spark, data_dir)
 
 
 def file_register(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The register of the files that the folder's payments came from, if they came from files."""
+    """The register of the files that the :func:`stored_star` came from, if it came from files."""
     lake = Lake(spark, data_dir)
     if Warehouse.exists(lake):
         return Warehouse.open(lake).file_register()
@@ -73,13 +87,19 @@ def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_totals(for_analysis(staged_payments(spark, data_dir)))
 
 
+def volume_series(spark: SparkSession, data_dir: str, series: Callable[[DataFrame], DataFrame], *order: str) -> DataFrame:
+    """A ``series`` of the :func:`payment_totals` in ``order``. Over a warehouse's totals, that is a single stage."""
+    summary = series(payment_totals(spark, data_dir))
+    return summary.orderBy(*order) if Warehouse.exists(Lake(spark, data_dir)) else sorted_summary(summary, *order)
+
+
 def all_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed complaints of every product that the folder has."""
     lake = Lake(spark, data_dir)
     if lake.is_batched(MERGED):
         return read_merged(lake).select(*COMPLAINTS.names)
-    if Warehouse.exists(lake) and "complaints" in (loaded := Warehouse.open(lake).tables):
-        return loaded["complaints"]
+    if Warehouse.exists(lake) and (warehouse := Warehouse.open(lake)).parts("complaints"):
+        return warehouse.table("complaints")
     if lake.has("ingested_complaints") and not lake.has("complaints"):
         return conform(read_staged_complaints(lake))[0]
     return read_table(spark, data_dir, "complaints")

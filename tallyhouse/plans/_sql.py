@@ -10,6 +10,10 @@ VALID = f"""valid AS (
     WHERE {IS_VALID}
 )"""
 
+NUMBERED_FACTS = f"""facts AS (
+    FROM (SELECT row_number() OVER (ORDER BY payment_id) AS transaction_id, * FROM payments) WHERE {IS_VALID}
+)"""
+
 IS_KEPT_PRODUCT = "product IN ('Checking or savings account', 'Credit card')"
 
 KEPT_COMPLAINTS = f"kept AS (SELECT DISTINCT * FROM complaints WHERE {IS_KEPT_PRODUCT})"

@@ -16,6 +16,7 @@ from tallyhouse.plans import (
     models,
     quality,
     recovery,
+    service,
     streams,
     transactions,
     warehouse,
@@ -27,6 +28,7 @@ AREAS = (
     warehouse,
     quality,
     recovery,
+    service,
     feed,
     transactions,
     fraud,

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analysis.fraud import fraud_rates
 from tallyhouse.ingest.complaints import read_staged_complaints
-from tallyhouse.ingest.payments import read_staged_payments
-from tallyhouse.ingest.register import read_register
+from tallyhouse.ingest.payments import read_staged_files, read_staged_payments
 from tallyhouse.plans import complaints, fraud, ingest, macro, transactions
 from tallyhouse.plans._folders import output_lake
 from tallyhouse.plans._sql import IS_VALID, STAGED_PAYMENTS
@@ -28,7 +27,8 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import fingerprint
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse.complaints import conform
-from tallyhouse.warehouse.load import Warehouse, load
+from tallyhouse.warehouse.load import load
+from tallyhouse.warehouse.stored import Warehouse
 from tallyhouse.warehouse.transform import transform
 
 logger = logging.getLogger(__name__)
@@ -128,7 +128,8 @@ def _transform(lake: Lake) -> None:
 
 
 def _load(lake: Lake, typed_complaints: DataFrame | None, reload: bool, allow_empty: bool) -> None:
-    load(lake, lake.read("transformed_payments"), typed_complaints, reload, allow_empty or None, read_register(lake))
+    payments = lake.read("transformed_payments")
+    load(lake, payments, typed_complaints, reload, allow_empty or None, read_staged_files(lake))
 
 
 def _resume(lake: Lake, run: list, stages: Mapping[str, Callable[[], object]]) -> None:

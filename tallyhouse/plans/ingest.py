@@ -36,7 +36,8 @@ def ingest_transactions(
 ) -> DataFrame:
     """Stage the delivered payment files as typed rows, quarantining refused files and unreadable records."""
     lake = output_lake(spark, data_dir, out_dir)
-    staged = payments.stage_payments(read_delivery(spark, data_dir, "payment_csv"), lake, strict).staged
+    with deliveries.failing_as_ingest("transactions"):
+        staged = payments.stage_payments(read_delivery(spark, data_dir, "payment_csv"), lake, strict).staged
     return staged.select(*PAYMENT_VALUES.names)
 
 
@@ -48,7 +49,8 @@ def ingest_complaints(
 ) -> DataFrame:
     """Stage eight columns of the delivered complaints about payment accounts and credit cards, as text."""
     lake = output_lake(spark, data_dir, out_dir)
-    staged = complaints.stage_complaints(read_delivery(spark, data_dir, "complaint_csv"), lake, strict).staged
+    with deliveries.failing_as_ingest("complaints"):
+        staged = complaints.stage_complaints(read_delivery(spark, data_dir, "complaint_csv"), lake, strict).staged
     return complaints.with_warehouse_names(staged).select(*COMPLAINTS.names)
 
 
@@ -57,7 +59,9 @@ INGEST_COMPLAINTS_SQL = f"WITH {STAGED_COMPLAINTS} SELECT * FROM staged_complain
 
 def ingest_macro_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the three indicator series as one CSV each and read them back."""
-    return indicators.stage_indicators(observations(spark, data_dir), output_lake(spark, data_dir, out_dir)).staged
+    lake = output_lake(spark, data_dir, out_dir)
+    with deliveries.failing_as_ingest("macro"):
+        return indicators.stage_indicators(observations(spark, data_dir), lake).staged
 
 
 INGEST_MACRO_SERIES_SQL = "SELECT * FROM macro_observations WHERE series_id IN ('CPIAUCSL', 'UNRATE', 'DEXUSEU')"

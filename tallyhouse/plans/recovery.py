@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptyLoad, GateFailure, IngestionError
 from tallyhouse.functions.reshape import constant_rows
-from tallyhouse.ingest.payments import stage_payments
-from tallyhouse.ingest.register import REGISTER, read_register
+from tallyhouse.ingest.payments import read_staged_files, stage_payments
+from tallyhouse.ingest.register import REGISTER
 from tallyhouse.plans._folders import file_register, output_lake, staged_payments, stored_star
 from tallyhouse.plans._sql import IS_VALID, STAGED_PAYMENTS
 from tallyhouse.plans.quality import QUALITY_GATE_SQL
@@ -35,7 +35,7 @@ def publish_checked_warehouse(
 
     def from_files(strict: bool) -> None:
         payments = stage_payments(delivery, lake, strict).staged.select(*PAYMENTS.names)
-        load.load(lake, payments, reload=True, allow_empty=False, file_register=read_register(lake))
+        load.load(lake, payments, reload=True, allow_empty=False, file_register=read_staged_files(lake))
 
     attempts = (
         lambda: load.load(lake, staged_payments(spark, data_dir), reload=True, allow_empty=False),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,18 @@ from tallyhouse.analysis import amounts, balances, sketches, volumes
 from tallyhouse.functions.calendar import sim_day
 from tallyhouse.operators.materialize import checkpoint
 from tallyhouse.operators.ordering import sorted_summary
-from tallyhouse.plans._folders import optional_report, output_lake, payment_totals, valid_payments
+from tallyhouse.plans._folders import optional_report, output_lake, payment_totals, valid_payments, volume_series
 from tallyhouse.plans._sql import VALID
 from tallyhouse.session import run_together
 
 
+def _daily_series(spark: SparkSession, data_dir: str, series: Callable[[DataFrame], DataFrame], *order: str) -> DataFrame:
+    return volume_series(spark, data_dir, lambda totals: series(volumes.daily_totals(totals)), *order)
+
+
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payments of each day and type."""
-    daily = volumes.daily_totals(payment_totals(spark, data_dir))
-    return sorted_summary(volumes.daily_volume(daily), "sim_day", "type_name")
+    return _daily_series(spark, data_dir, volumes.daily_volume, "sim_day", "type_name")
 
 
 DAILY_VOLUME_SQL = f"""
@@ -28,8 +32,9 @@ WITH {VALID} SELECT sim_day, type AS type_name, count(*) AS transaction_count FR
 
 def daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fraudulent payments of each day that has any."""
-    dated = payment_totals(spark, data_dir).withColumn("sim_day", sim_day())
-    return sorted_summary(volumes.daily_fraud(dated), "sim_day")
+    return volume_series(
+        spark, data_dir, lambda totals: volumes.daily_fraud(totals.withColumn("sim_day", sim_day())), "sim_day"
+    )
 
 
 DAILY_FRAUD_SQL = f"WITH {VALID} SELECT sim_day, count(*) AS fraud_count FROM valid WHERE fraud GROUP BY ALL"
@@ -37,8 +42,7 @@ DAILY_FRAUD_SQL = f"WITH {VALID} SELECT sim_day, count(*) AS fraud_count FROM va
 
 def daily_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the amounts of each day and type."""
-    daily = volumes.daily_totals(payment_totals(spark, data_dir))
-    return sorted_summary(volumes.daily_mean_amount(daily), "sim_day", "type_name")
+    return _daily_series(spark, data_dir, volumes.daily_mean_amount, "sim_day", "type_name")
 
 
 DAILY_MEAN_AMOUNT_SQL = f"""

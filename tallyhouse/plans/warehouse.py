@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import ledger
 from tallyhouse.ingest.complaints import stage_complaints
-from tallyhouse.ingest.deliveries import is_staged
-from tallyhouse.ingest.register import REGISTER
+from tallyhouse.ingest.deliveries import failing_as_ingest
 from tallyhouse.operators.constraints import require_same_count
 from tallyhouse.plans._folders import (
     all_complaints,
     file_register,
+    holds_ingest,
     kept_complaints,
     output_lake,
     payment_totals,
+    staged_files,
     staged_payments,
     stored_star,
     stored_table,
@@ -22,9 +23,11 @@ from tallyhouse.plans._folders import (
 )
 from tallyhouse.plans._sql import CURRENT_COMPLAINTS, KEPT_COMPLAINTS, STAGED_COMPLAINTS, VALID, delivered_facts
 from tallyhouse.session import run_together
+from tallyhouse.sources import files
 from tallyhouse.sources.inputs import read_delivery, read_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import complaints, incremental, load, star, views
+from tallyhouse.warehouse.stored import Warehouse
 from tallyhouse.warehouse.transform import transform
 
 
@@ -91,7 +94,8 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: star.account_dimension(valid),
         valid.count,
     )
-    facts = output_lake(spark, data_dir, out_dir).replace(load.FACTS, load.build_facts(transformed, types, accounts))
+    in_time_order = load.build_facts(transformed, types, accounts).sortWithinPartitions("step")
+    facts = output_lake(spark, data_dir, out_dir).replace(load.FACTS, in_time_order)
     require_same_count("The fact load", valid_rows, facts.count())
     return facts.drop("payment_id")
 
@@ -115,7 +119,9 @@ JOIN accounts receiver ON name_dest = receiver.name
 def load_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered complaint files into the typed table, quarantining unreadable and conflicting records."""
     lake = output_lake(spark, data_dir, out_dir)
-    typed, rejected = complaints.conform(stage_complaints(read_delivery(spark, data_dir, "complaint_csv"), lake).staged)
+    with failing_as_ingest("complaints"):
+        staged = stage_complaints(read_delivery(spark, data_dir, "complaint_csv"), lake).staged
+    typed, rejected = complaints.conform(staged)
     loaded, _ = run_together(
         spark, lambda: lake.replace(load.COMPLAINTS, typed), lambda: lake.replace("rejected_complaints", rejected)
     )
@@ -142,7 +148,7 @@ def load_warehouse(
     """Rebuild the whole warehouse from staged payments and complaints, and count the rows of each table."""
     lake = output_lake(spark, data_dir, out_dir)
     payments, kept = staged_payments(spark, data_dir), kept_complaints(spark, data_dir).distinct()
-    return load.load(lake, payments, kept, reload, allow_empty or None, file_register(spark, data_dir)).row_counts()
+    return load.load(lake, payments, kept, reload, allow_empty or None, staged_files(spark, data_dir)).row_counts()
 
 
 LOAD_WAREHOUSE_SQL = f"""
@@ -245,23 +251,31 @@ SELECT (SELECT coalesce(max(id), 0) FROM wh_accounts) + row_number() OVER (ORDER
 """
 
 
+def _copy_warehouse(data_dir: str, lake: Lake) -> Warehouse:
+    """Copy a loaded warehouse, or else the unchecked ``wh_*`` tables with any complaints that lie beside them."""
+    spark, source = lake.spark, Lake(lake.spark, data_dir)
+    if Warehouse.exists(source):
+        return load.copy(lake, Warehouse.open(source))
+    kept = kept_complaints(spark, data_dir).distinct() if files.exists(spark, source.path("complaints")) else None
+    stored = stored_star(spark, data_dir, with_payment_ids=True)
+    return load.adopt(lake, stored, gate=False, complaints=kept, file_register=file_register(spark, data_dir))
+
+
 def fact_incremental_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, payments_dir: str | None = None
 ) -> DataFrame:
     """Append new payments to a copy of the stored warehouse, reusing its keys, and return the appended facts."""
     lake, source = output_lake(spark, data_dir, out_dir), Lake(spark, payments_dir or data_dir)
-    if (known_files := file_register(spark, data_dir)) is not None:
-        incremental.working_copy(lake, REGISTER, known_files)
-    if is_staged(source, "payments"):
-        payments = incremental.with_registered_ids(lake, source)
+    live, payments = incremental.extendable(lake) or _copy_warehouse(data_dir, lake), staged_payments(spark, source.root)
+    if holds_ingest(source):
+        extended = incremental.append_ingested(live, payments, staged_files(spark, source.root))
     else:
-        payments = staged_payments(spark, source.root)
-    appended = incremental.append_payments(lake, stored_star(spark, data_dir, with_payment_ids=True), payments)
-    return appended.select(
+        extended = incremental.append_payments(live, payments)
+    return extended.later_facts().selectExpr(
         "transaction_id",
         "payment_id",
         "step",
-        "transaction_type_id",
+        "bigint(transaction_type_id) AS transaction_type_id",
         "amount",
         "sender_account_id",
         "receiver_account_id",
@@ -291,10 +305,11 @@ JOIN accounts receiver ON name_dest = receiver.name
 
 
 def append_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Add the delivered payment files that are new to a growing warehouse, and list its facts with their sources."""
+    """Add the new ones of the delivered payment files to the warehouse, and list its facts with their sources."""
     lake = output_lake(spark, data_dir, out_dir)
-    incremental.append_delivery(lake, read_delivery(spark, data_dir, "payment_csv"), strict)
-    return incremental.delivered_facts(lake)
+    with failing_as_ingest("transactions"):
+        delivery = read_delivery(spark, data_dir, "payment_csv")
+    return incremental.delivered_facts(incremental.append_delivery(lake, delivery, strict))
 
 
 APPEND_DELIVERY_SQL = delivered_facts("1")

@@ -35,7 +35,7 @@ def _columns(**types: DataType) -> StructType:
 
 CSV_RECORDS = _columns(file_name=StringType(), record_no=LongType(), record_text=StringType())
 
-FILE_REGISTER = _columns(file_name=StringType(), file_no=LongType(), delivery_no=IntegerType())
+FILE_REGISTER = _columns(file_name=StringType(), checksum=LongType(), file_no=LongType(), delivery_no=IntegerType())
 
 PAYMENT_VALUES = _columns(
     step=IntegerType(),
@@ -52,6 +52,7 @@ PAYMENT_VALUES = _columns(
 )
 
 PAYMENTS = StructType([*_columns(payment_id=LongType()), *PAYMENT_VALUES])
+REJECTED_PAYMENTS = StructType([*PAYMENTS, *_columns(reject_reason=StringType())])
 
 COMPLAINTS = _columns(
     complaint_id=LongType(),
@@ -95,3 +96,8 @@ TRACED_FACTS = StructType([*STORED_FACTS, *_columns(payment_id=LongType())])
 STORED_ACCOUNTS = _columns(id=LongType(), name=StringType())
 STORED_TYPES = _columns(id=LongType(), type_name=StringType())
 STORED_STEPS = _columns(step=IntegerType())
+
+# What a load makes of these tables, where it differs.
+FACTS = StructType([*TRACED_FACTS[:4], *_columns(log_amount=DoubleType(), balance_drain=DoubleType()), *TRACED_FACTS[4:]])
+TYPE_DIMENSION = _columns(id=IntegerType(), type_name=StringType())
+TIME_DIMENSION = _columns(step=IntegerType(), sim_day=IntegerType(), sim_week=IntegerType(), hour_of_day=IntegerType())

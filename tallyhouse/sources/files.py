@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+_own_folders: set[str] = set()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -24,6 +27,18 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Like :func:`uri`, but not percent-encoded, as Spark's readers and SQL take it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly within a folder."""
+    file_system, location = _locate(spark, path)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -36,6 +51,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet, and remember that this process made it."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+    _own_folders.add(qualified(spark, path))
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process has made it with :func:`make_own_folder`, or within such a one. Says if so."""
+    place = qualified(spark, path)
+    is_own = any(f"{place}/".startswith(f"{folder}/") for folder in tuple(_own_folders))
+    if is_own:
+        remove_folder(spark, place)
+    return is_own
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made, with all that is in it."""
     file_system, location = _locate(spark, path)
@@ -54,15 +86,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small text file."""
-    write_bytes(spark, path, text.encode())
+    write_bytes(spark, path, text.encode(), overwrite)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+    """Write a small file. Without ``overwrite``, this fails if another writer has made it first."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+    stream = file_system.create(location, overwrite)
     try:
         stream.write(content)
     finally:

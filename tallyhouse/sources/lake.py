@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import OutputError
+from tallyhouse.functions.reshape import no_rows
 from tallyhouse.operators.materialize import checkpoint
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources import files
@@ -53,8 +54,7 @@ class Lake:
         Jobs replace their own earlier output. So that they never replace anything else, ``out_dir``
         must be new, empty, or marked by an earlier job.
         """
-        if not out_dir:
-            return cls(spark, fresh_dir(spark, "output"))
+        out_dir = out_dir or fresh_dir(spark, "output")
         marker = f"{out_dir}/{OWN_FOLDER}"
         if files.glob(spark, f"{out_dir}/*") and not files.exists(spark, marker):
             raise OutputError(f"{out_dir} holds files that no job wrote; choose a new or empty folder")
@@ -111,7 +111,7 @@ class Lake:
     def read_batches(self, table: str, schema: StructType, numbers: Sequence[int]) -> DataFrame:
         """Read some consecutive, complete batches."""
         if not numbers:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return no_rows(self.spark, schema)
         return self._read_folders(table, schema, numbers).drop("batch")
 
     def compact(self, table: str) -> list[int]:
@@ -170,9 +170,23 @@ class Lake:
         """Record a job's progress for its next run."""
         files.write_text(self.spark, self._note_path(note), json.dumps(content))
 
-    def append_note(self, note: str, content: dict) -> None:
-        """Record a new version of a note. Until it is written to its end, :meth:`latest_note` gives the one before."""
-        self.write_note(f"{note}-{max(self._note_versions(note), default=-1) + 1}", content)
+    def append_note(self, note: str, content: dict, number: int | None = None) -> int:
+        """Record a new version of a note, and return its ``number``. Of two writers of one number, the later fails.
+
+        Until it is written to its end, :meth:`latest_note` gives the one before.
+        """
+        number = self.next_note_number(note) if number is None else number
+        files.write_text(self.spark, self._note_path(f"{note}-{number}"), json.dumps(content), overwrite=False)
+        return number
+
+    def next_note_number(self, note: str) -> int:
+        """The number that the next version of a note gets, from 0."""
+        return max(self._note_versions(note), default=-1) + 1
+
+    def notes(self, note: str) -> dict[int, dict]:
+        """All complete versions of a note by number, in order."""
+        versions = {number: self.read_note(f"{note}-{number}") for number in sorted(self._note_versions(note))}
+        return {number: content for number, content in versions.items() if content}
 
     def latest_note(self, note: str) -> dict:
         """The last complete version of a note, empty if there is none."""

@@ -23,8 +23,7 @@ def stage_payment_files(landed: DataFrame, lake: Lake, every: str | None = None)
 
     def stage(batch: DataFrame, number: int) -> None:
         files = CsvFiles.of_records(batch) if "record_no" in batch.columns else CsvFiles.of_lines(batch)
-        numbered = register.with_file_numbers(files.summaries, register.read_register(lake, before=number))
-        checked_files = deliveries.inspect_files(numbered, payments.REQUIRED_HEADER)
+        checked_files = payments.inspect_new_files(files, register.Register(register.read_register(lake, number)))
         staged = payments.stage_batch(files, checked_files, lake, number)
         lake.write_batch("payment_file_audit", _audit(checked_files.frame, staged), number)
 

@@ -1,162 +1,210 @@
-"""Extending a stored warehouse with new payments, without touching a stored row or id.
+"""Extending a warehouse with new payments, without touching a stored row or id.
 
-Every table grows by whole batches, and each batch holds only what its table still lacks. Dimensions
-are extended before the facts that use them. So a run may stop anywhere, or be repeated, and ends
-with the same tables.
+An append is a load like any other (:mod:`draft`), but its folder holds only what the tables gain. So a run
+may stop anywhere, or be repeated, and ends with the same tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.errors import WarehouseError
 from tallyhouse.functions import ledger
-from tallyhouse.ingest import register
-from tallyhouse.ingest.payments import inspect_new_files, read_staged_payments, stage_batch
-from tallyhouse.operators.constraints import require_same_count
+from tallyhouse.functions.reshape import cast_to
+from tallyhouse.ingest import deliveries, register
+from tallyhouse.ingest.payments import inspect_new_files, parse_payments
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize, measure
 from tallyhouse.operators.ordering import number_rows, number_sorted
 from tallyhouse.session import run_together
+from tallyhouse.sources import files as file_system
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import star
-from tallyhouse.warehouse.load import invalid_payments
+from tallyhouse.warehouse.draft import Draft, drafting
+from tallyhouse.warehouse.history import History, Load, Version
+from tallyhouse.warehouse.stored import ACCOUNTS, COMPLAINTS, EMPTY_TABLES, REJECTED, STEPS, TYPES, Warehouse
 from tallyhouse.warehouse.transform import with_features
 
-TABLES = {
-    "wh_facts": schemas.TRACED_FACTS,
-    "wh_types": schemas.STORED_TYPES,
-    "wh_accounts": schemas.STORED_ACCOUNTS,
-    "wh_steps": schemas.STORED_STEPS,
-}
+DELIVERED_RECORDS = "ingested_payments"
+DELIVERED_FILES = "payments_files"
 
-_DELIVERY_NOTE = "deliveries"
 
+def extendable(lake: Lake) -> Warehouse | None:
+    """The live warehouse in ``lake``, or None if one may be started there. Fails on one that cannot be extended."""
+    if live := Warehouse.live(lake):
+        for table, expected in EMPTY_TABLES.items():
+            if table != COMPLAINTS and set(live.schema(table).names) != set(expected.names):
+                raise WarehouseError(f"The stored table {table} has other columns and cannot be extended; reload first")
+        return live
+    if file_system.exists(lake.spark, lake.path("wh_facts")):
+        raise WarehouseError(f"{lake.root} holds a star schema that no load has published; append to a copy of it")
+    if Warehouse.exists(lake) and {load.kind for load in History(lake).loads().values()} != {"delivery"}:
+        raise WarehouseError(f"The load into {lake.root} was never finished; run it again before appending")
+    return None
 
-def working_copy(lake: Lake, table: str, original: DataFrame) -> DataFrame:
-    """Read ``table`` with all it has gained so far. On first use it starts as a copy of ``original``."""
-    if not lake.batches(table):
-        return lake.write_batch(table, original)
-    return lake.read_all_batches(table, original.schema)
 
+def register_of(warehouse: Warehouse) -> register.Register:
+    """The warehouse's own register, which also numbers the files of later deliveries."""
+    return register.Register(warehouse.file_register(), warehouse.version.last_payment_id)
 
-def extend_dimension(lake: Lake, table: str, stored: DataFrame, names: DataFrame) -> tuple[DataFrame, Measured]:
-    """Append the ``names`` that have no id yet, numbered after the largest id in name order.
-
-    Returns the added rows, and the id to use for every name: the smallest, where it has several.
-    """
-    (name,) = names.columns
-    ids = stored.dropna(subset="id").groupBy(name).agg(F.min("id").alias("id"), F.max("id").alias("largest"))
-    known = materialize(ids, largest=F.max("largest"))
-    unknown = lookup(names, known, [name], "left_anti", hot=())
-    numbered = number_sorted(unknown, [name], "id", after=known.metrics["largest"] or 0)
-    added = lake.write_batch(table, numbered.frame.to(stored.schema))
-    keys = known.frame.drop("largest").unionByName(added)
-    return added, Measured(keys, known.rows + numbered.rows, known.size + numbered.size)
 
+def append_delivery(lake: Lake, files: CsvFiles, strict: bool = False) -> Warehouse:
+    """Ingest the payment files that are new to the warehouse in ``lake``, and append their payments.
 
-def upsert_accounts(lake: Lake, accounts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add the new accounts of valid ``payments`` to ``wh_accounts``; ``is_new`` marks what this run added."""
-    stored = working_copy(lake, "wh_accounts", accounts)
-    added, _ = extend_dimension(lake, "wh_accounts", stored, star.account_names(payments.where(ledger.is_valid())))
-    return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    A known name adds no payment. If it comes with other content, its records are quarantined. A delivery
+    that an earlier run staged but did not finish is finished first.
+    """
+    live = _finish_stopped_delivery(lake, extendable(lake))
+    with deliveries.failing_as_ingest("transactions"):
+        checked_files = inspect_new_files(files, register_of(live or Warehouse(lake, Version(0))), strict)
+    if live and not checked_files.rows:
+        return live
+    with drafting(lake, "delivery", live, base=live) as draft:
+        stage(draft, files, checked_files)
+        History(lake).update(draft.load.load_no, staged=draft.load.load_no)
+        extend(draft, take_staged(draft, draft.load))
+    return Warehouse(lake, draft.version)
 
 
-def append_payments(lake: Lake, original: star.Star, payments: DataFrame) -> DataFrame:
-    """Append staged ``payments`` to a working copy of the warehouse, and return all facts appended so far.
+def append_payments(live: Warehouse, payments: DataFrame) -> Warehouse:
+    """Append staged ``payments``, each recognised by its ``payment_id`` if the warehouse has it already.
 
-    Facts keep their ``payment_id``, which is how a payment is recognised that the warehouse already has.
     Invalid payments go to ``rejected_transactions``, and so does one whose id is stored with another
     step or amount, as a ``conflicting_id``.
     """
-    original = original.with_payment_ids()
-    copies = (partial(working_copy, lake, f"wh_{table}", rows) for table, rows in vars(original).items())
-    stored = star.Star(*run_together(lake.spark, *copies))
-    valid = payments.where(ledger.is_valid())
     in_range = F.col("payment_id").between(*payments.agg(F.min("payment_id"), F.max("payment_id")).first())
-    seen = measure(stored.facts.where(in_range).selectExpr("payment_id", "step AS old_step", "amount AS old_amount"))
-
-    def add_steps() -> None:
-        steps = star.time_dimension(valid).join(stored.steps.select("step").distinct(), "step", "left_anti")
-        lake.write_batch("wh_steps", steps.select(*stored.steps.columns))
-
-    def quarantine() -> None:
-        rejected = invalid_payments(payments)
-        if seen.rows:
-            differing = lookup(valid, seen, ["payment_id"], hot=()).where("step <> old_step OR amount <> old_amount")
-            rejected = rejected.union(differing.select(*payments.columns, F.lit("conflicting_id")))
-        earlier = lake.read_all_batches("rejected_transactions", rejected.schema).where(in_range)
-        lake.write_batch("rejected_transactions", _not_yet_in(measure(earlier.select("payment_id")), rejected))
-
-    def number_new_payments() -> DataFrame:
-        (largest,) = stored.facts.agg(F.max("transaction_id")).first()
-        return number_rows(_not_yet_in(seen, valid), "payment_id", "transaction_id", after=largest or 0)
-
-    (_, types), (_, accounts), numbered, _, _ = run_together(
-        lake.spark,
-        lambda: extend_dimension(lake, "wh_types", stored.types, star.type_names(valid)),
-        lambda: extend_dimension(lake, "wh_accounts", stored.accounts, star.account_names(valid)),
-        number_new_payments,
-        add_steps,
-        quarantine,
+    known = live.star.facts.where(in_range).selectExpr("payment_id", "struct(step, amount) AS stored")
+    loaded, rejected = run_together(
+        live.lake.spark, lambda: measure(known), lambda: measure(live.table(REJECTED).where(in_range).select("payment_id"))
+    )
+    new = payments.withColumn("reject_reason", ledger.reject_reason())
+    if loaded.rows:
+        new = lookup(new, loaded, ["payment_id"], "left", hot=()).where("stored IS DISTINCT FROM struct(step, amount)")
+        new = new.withColumn("reject_reason", F.expr("coalesce(reject_reason, nvl2(stored, 'conflicting_id', NULL))"))
+    if rejected.rows:
+        new = lookup(new, rejected, ["payment_id"], "left_anti", hot=())
+    if new.isEmpty():
+        return live
+    with drafting(live.lake, "append", live, base=live) as draft:
+        extend(draft, new.drop("stored"))
+    return Warehouse(live.lake, draft.version)
+
+
+def append_ingested(live: Warehouse, payments: DataFrame, their_files: DataFrame) -> Warehouse:
+    """Like :func:`append_delivery`, for ``payments`` that were ingested elsewhere, with the entries of ``their_files``.
+
+    Separate ingests each number their files from 1, so the payments get new ids from the warehouse's register.
+    """
+    known = register_of(live)
+    offered = their_files.selectExpr("file_name", "checksum", "file_no AS staged_no")
+    new_files = known.number(materialize(known.match(offered).where("is_new")), order="staged_no")
+    if not new_files.rows:
+        return live
+    sourced = payments.withColumns(register.source_of_payment()).withColumnRenamed("file_no", "staged_no")
+    reason = F.when(F.col("is_changed"), "changed_file").otherwise(ledger.reject_reason())
+    new = lookup(sourced, new_files, ["staged_no"]).withColumns({"payment_id": register.payment_id(), "reject_reason": reason})
+    with drafting(live.lake, "append", live, base=live) as draft:
+        draft.add(register.REGISTER, register.new_entries(new_files))
+        extend(draft, new)
+    return Warehouse(live.lake, draft.version)
+
+
+def stage(draft: Draft, files: CsvFiles, checked_files: Measured) -> None:
+    """Write the records of ``checked_files``, the report on them and their register entries to the draft's folder."""
+    tables = {
+        DELIVERED_RECORDS: deliveries.with_outcome(parse_payments(files, checked_files, quarantine_known=False)),
+        DELIVERED_FILES: checked_files.frame.select(*deliveries.FILE_REPORT_COLUMNS),
+        register.REGISTER: register.new_entries(checked_files),
+    }
+    with deliveries.failing_as_ingest("transactions"):
+        run_together(draft.lake.spark, *(partial(draft.folder.replace, *table) for table in tables.items()))
+
+
+def take_staged(draft: Draft, stager: Load) -> DataFrame:
+    """Add to the draft what :func:`stage` wrote for a load, and return the staged payments."""
+    folder = draft.lake.within(stager.folder)
+    names = DELIVERED_RECORDS, DELIVERED_FILES, register.REGISTER
+    tables = run_together(draft.lake.spark, *(partial(folder.read, name) for name in names))
+    for name, rows in zip(names, tables, strict=True):
+        draft.include(name, rows, stager)
+    return deliveries.staged_rows(tables[0])
+
+
+def extend(draft: Draft, payments: DataFrame, order: str = "payment_id") -> None:
+    """Add ``payments`` to a draft: the valid ones as facts numbered in ``order``, with all that the dimensions lack.
+
+    They may bring their own ``reject_reason``.
+    """
+    if "reject_reason" not in payments.columns:
+        payments = payments.withColumn("reject_reason", ledger.reject_reason())
+    base, valid = draft.base, payments.where("reject_reason IS NULL")
+
+    def with_new(table: str, names: DataFrame) -> Measured:
+        return _extend_dimension(base.table(table), names, partial(draft.add, table))[1]
+
+    types, accounts, numbered, source_rows, _, _ = run_together(
+        draft.lake.spark,
+        lambda: with_new(TYPES, star.type_names(valid)),
+        lambda: with_new(ACCOUNTS, star.account_names(valid)),
+        lambda: number_rows(valid, order, "transaction_id", after=base.last_transaction_id),
+        payments.count,
+        lambda: draft.add(STEPS, star.time_dimension(valid).join(base.table(STEPS).select("step"), "step", "left_anti")),
+        lambda: draft.add(REJECTED, cast_to(payments.where("reject_reason IS NOT NULL"), schemas.REJECTED_PAYMENTS)),
     )
-    facts = star.with_dimension_keys(with_features(numbered), types, accounts)
-    lake.write_batch("wh_facts", facts.select(*stored.facts.columns))
-    return lake.read_batches("wh_facts", stored.facts.schema, lake.batches("wh_facts")[1:])
+    facts = star.with_dimension_keys(with_features(numbered), types, accounts).select(*star.FACT_COLUMNS)
+    draft.accept_facts(draft.write_facts(facts, source_rows), source_rows)
+    draft.version.is_extended = True
 
 
-def with_registered_ids(lake: Lake, ingest: Lake) -> DataFrame:
-    """The payments staged in ``ingest``, with ids from the warehouse's register, which gains their files.
+def upsert_accounts(lake: Lake, accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the new accounts of valid ``payments`` to ``wh_accounts``; ``is_new`` marks what this run added.
 
-    These are the ids they were staged with, as long as all deliveries pass through one ingest folder.
-    Separate ingests each number their files from 1, and are told apart here.
+    That table starts as a copy of ``accounts``, and gains a batch in each run.
     """
-    files = register.read_register(ingest).selectExpr("file_name", "file_no AS staged_no")
-    numbered = materialize(register.with_file_numbers(files, register.read_register(lake), order="staged_no"))
-    register.add_new_files(lake, numbered.frame)
-    placed = lookup(read_staged_payments(ingest), numbered, ["file_name"])
-    return placed.withColumn("payment_id", register.payment_id()).select(*schemas.PAYMENTS.names)
-
+    write = partial(lake.write_batch, "wh_accounts")
+    stored = lake.read_all_batches("wh_accounts", accounts.schema) if lake.batches("wh_accounts") else write(accounts)
+    added, _ = _extend_dimension(stored, star.account_names(payments.where(ledger.is_valid())), write)
+    return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
-def append_delivery(lake: Lake, files: CsvFiles, strict: bool = False) -> None:
-    """Ingest the payment files whose names are new to the warehouse in ``lake``, and append their payments.
 
-    A delivery that an earlier run staged but did not finish is finished first.
-    """
-    _append_staged_deliveries(lake)
-    batch = len(lake.batches(register.REGISTER))
-    checked_files = inspect_new_files(files, lake, batch, strict)
-    if checked_files.rows:
-        stage_batch(files, checked_files, lake, batch)
-        _append_staged_deliveries(lake)
-
-
-def delivered_facts(lake: Lake) -> DataFrame:
-    """All facts that :func:`append_delivery` has stored, with their names and their source records."""
-    facts = star.join_dimensions(_read_star(lake)).withColumns(register.source_of_payment())
-    return lookup(facts, measure(register.read_register(lake)), ["file_no"]).select(
+def delivered_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts that came from delivered files, with their names and their source records."""
+    facts = star.join_dimensions(warehouse.star).withColumns(register.source_of_payment())
+    return lookup(facts, measure(warehouse.file_register()), ["file_no"]).select(
         *("transaction_id", "delivery_no", "file_name", "record_no", "step", "type_name", "amount"),
         *("sender_account_id", "sender_name", "receiver_account_id", "receiver_name", "is_fraud"),
     )
 
 
-def _append_staged_deliveries(lake: Lake) -> None:
-    for batch in lake.batches(register.REGISTER)[lake.read_note(_DELIVERY_NOTE).get("appended", 0) :]:
-        payments = read_staged_payments(lake, batch).select(*schemas.PAYMENTS.names)
-        totals = F.count_if(ledger.is_valid()), F.min("payment_id"), F.max("payment_id")
-        valid_rows, *id_range = payments.agg(*totals).first()
-        appended = append_payments(lake, _read_star(lake), payments).where(F.col("payment_id").between(*id_range))
-        require_same_count(f"Delivery {batch + 1}", valid_rows, appended.count())
-        lake.write_note(_DELIVERY_NOTE, {"appended": batch + 1})
-
+def _extend_dimension(
+    stored: DataFrame, names: DataFrame, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Measured]:
+    """``write`` the ``names`` that have no id yet, numbered after the largest id in name order.
 
-def _read_star(lake: Lake) -> star.Star:
-    return star.Star(*(lake.read_all_batches(table, schema) for table, schema in TABLES.items()))
-
-
-def _not_yet_in(seen: Measured, payments: DataFrame) -> DataFrame:
-    return lookup(payments, seen, ["payment_id"], "left_anti", hot=()) if seen.rows else payments
+    Returns those rows, and the id to use for each of the names: the smallest, where it has several. Unless the
+    names are many, the stored dimension is only scanned.
+    """
+    (name,) = names.columns
+    wanted, (largest,) = run_together(names.sparkSession, lambda: materialize(names), stored.agg(F.max("id")).first)
+    matching = lookup(stored.dropna(subset="id"), wanted, [name], "left_semi")
+    known = materialize(matching.groupBy(name).agg(F.min("id").alias("id")))
+    numbered = number_sorted(lookup(wanted.frame, known, [name], "left_anti", hot=()), [name], "id", after=largest or 0)
+    added = write(numbered.frame.to(stored.schema))
+    return added, Measured(known.frame.unionByName(added), known.rows + numbered.rows, known.size + numbered.size)
+
+
+def _finish_stopped_delivery(lake: Lake, live: Warehouse | None) -> Warehouse | None:
+    loads = History(lake).loads()
+    later = (load for load in loads.values() if not live or load.load_no > live.version.load_no)
+    last = max((load for load in later if load.staged), key=lambda load: load.load_no, default=None)
+    if not last or last.outcome in ("refused", "expired"):
+        return live
+    with drafting(lake, "delivery", live, base=live, staged=last.staged) as draft:
+        extend(draft, take_staged(draft, loads[last.staged]))
+    return Warehouse(lake, draft.version)

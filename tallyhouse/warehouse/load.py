@@ -1,115 +1,27 @@
-"""The full load of the warehouse, and opening a loaded one.
-
-Every load writes its tables to a folder of its own and is checked there. Only then does a note make it
-the live one. So readers always see one whole load, and a failure or a stop leaves them the last good one.
-"""
+"""Whole loads of the warehouse, which replace every table."""
 
 from __future__ import annotations
 
-import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.analysis import volumes
 from tallyhouse.errors import EmptyLoad, WarehouseError
 from tallyhouse.functions import ledger
-from tallyhouse.functions.reshape import stack
-from tallyhouse.ingest.register import REGISTER, read_register
-from tallyhouse.operators.constraints import require_same_count
+from tallyhouse.functions.reshape import cast_to, stack
+from tallyhouse.ingest.register import REGISTER
 from tallyhouse.operators.joins import counted_hot_keys
 from tallyhouse.operators.materialize import Measured, store
-from tallyhouse.schemas import TOTALS
+from tallyhouse.schemas import REJECTED_PAYMENTS
 from tallyhouse.session import run_together
-from tallyhouse.sources import files
 from tallyhouse.sources.lake import Lake
-from tallyhouse.warehouse import quality, star, views
+from tallyhouse.warehouse import star
+from tallyhouse.warehouse.draft import Draft, drafting
+from tallyhouse.warehouse.stored import ACCOUNTS, COMPLAINTS, FACTS, HOURLY_TOTALS, REJECTED, STEPS, TYPES, Warehouse
 from tallyhouse.warehouse.transform import transform
 
-logger = logging.getLogger(__name__)
-
-FACTS = "fact_transactions"
-REJECTED = "rejected_transactions"
-TYPES = "dim_transaction_type"
-ACCOUNTS = "dim_account"
-STEPS = "dim_time"
-COMPLAINTS = "complaints"
-HOURLY_TOTALS = "hourly_totals"
-
-_LOADS = "loads"
-_LOAD_NOTE = "warehouse"
-
-
-class Warehouse:
-    """The stored tables of one load, and the hourly totals that spare volume queries a scan of the facts."""
-
-    def __init__(self, lake: Lake, note: Mapping):
-        self._lake = lake.within(note["folder"])
-        self._schemas = {name: StructType.fromJson(schema) for name, schema in note["tables"].items()}
-
-    @staticmethod
-    def exists(lake: Lake) -> bool:
-        """Whether a load was ever started in ``lake``."""
-        return files.exists(lake.spark, lake.within(_LOADS).root)
-
-    @classmethod
-    def live(cls, lake: Lake) -> Warehouse | None:
-        """The last load that passed its checks, if there is one."""
-        note = lake.latest_note(_LOAD_NOTE)
-        return cls(lake, note) if note else None
-
-    @classmethod
-    def open(cls, lake: Lake) -> Warehouse:
-        """The :meth:`live` load, which must exist."""
-        if warehouse := cls.live(lake):
-            return warehouse
-        raise WarehouseError(f"{lake.root} holds no finished load; run the load again")
-
-    @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        """The loaded tables by name."""
-        return {name: self._lake.read(name, schema) for name, schema in self._schemas.items()}
-
-    @property
-    def star(self) -> star.Star:
-        """The fact table and its dimensions."""
-        return star.Star(*(self.tables[name] for name in (FACTS, TYPES, ACCOUNTS, STEPS)))
-
-    def payments(self, with_names: bool = False) -> DataFrame:
-        """The facts in the shape that the analyses read."""
-        return star.facts_for_analysis(self.star, with_names)
-
-    def hourly_totals(self) -> DataFrame:
-        """The facts summed per step and type."""
-        return self._lake.read(HOURLY_TOTALS, TOTALS)
-
-    def file_register(self) -> DataFrame:
-        """The delivered files behind the payment ids; none if the payments came as a staged table."""
-        return read_register(self._lake)
-
-    def publish_views(self) -> None:
-        """Offer the warehouse's views to this session's SQL."""
-        views.publish_all(self.tables[FACTS], self.hourly_totals(), self.tables.get(COMPLAINTS))
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL over the warehouse's tables and views."""
-        self.publish_views()
-        for name, rows in self.tables.items():
-            rows.createOrReplaceTempView(name)
-        return self._lake.spark.sql(statement)
-
-    def row_counts(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of every loaded table."""
-        counts = (
-            rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name, rows in self.tables.items()
-        )
-        return reduce(DataFrame.unionByName, counts)
-
 
 def load(
     lake: Lake,
@@ -126,6 +38,7 @@ def load(
     ``allow_empty``; by default it fails only if it would replace some. Dimension ids depend on all
     names, so the tables are only ever rebuilt together. After a stop, just call this again.
     """
+    live = Warehouse.live(lake)
     tally, transformed = run_together(
         lake.spark,
         lambda: _tally(payments),
@@ -133,46 +46,72 @@ def load(
     )
     if not tally.metrics["valid_rows"]:
         _refuse_empty(lake, allow_empty)
-    tables = _build_tables(payments, transformed, tally) | ({} if complaints is None else {COMPLAINTS: complaints})
-    if not reload and (live := Warehouse.live(lake)):
+    tables = _build_tables(payments, transformed, tally) | _optional_tables(complaints, file_register)
+    if live and not reload:
         for name, rows in tables.items():
-            if name in live.tables and live.tables[name].dtypes != rows.dtypes:
+            if name in live.version.schemas and live.schema(name).simpleString() != rows.schema.simpleString():
                 raise WarehouseError(f"The stored table {name} has other columns; reload to recreate it")
-    warehouse = _publish(lake, tables, tally.metrics["source_rows"], file_register)
+    with drafting(lake, "full", live) as draft:
+        _write(draft, tables, tally.metrics["source_rows"])
     tally.release()
-    return warehouse
+    return Warehouse(lake, draft.version)
 
 
-def adopt(lake: Lake, stored: star.Star, allow_empty: bool | None = None) -> Warehouse:
-    """Make a star schema that was built elsewhere the live warehouse, on the same terms as a :func:`load`."""
-    source_rows = stored.facts.count()
+def adopt(
+    lake: Lake,
+    stored: star.Star,
+    allow_empty: bool | None = None,
+    gate: bool = True,
+    complaints: DataFrame | None = None,
+    file_register: DataFrame | None = None,
+) -> Warehouse:
+    """Make a star schema that was built elsewhere the live warehouse, on the same terms as a :func:`load`.
+
+    Without the ``gate`` it is taken as it is, and the analyses pass over its invalid facts.
+    """
+    live, source_rows = Warehouse.live(lake), stored.facts.count()
     if not source_rows:
         _refuse_empty(lake, allow_empty)
     staged_names = {name: staged for staged, name in star.BALANCE_NAMES.items()}
     as_staged = stored.with_payment_ids().facts.withColumnsRenamed(staged_names)
     derived = as_staged.withColumns({"log_amount": ledger.log_amount(), "balance_drain": ledger.balance_drain()})
     facts = derived.withColumnsRenamed(star.BALANCE_NAMES).select(*star.FACT_COLUMNS)
-    tables = {FACTS: facts, TYPES: stored.types, ACCOUNTS: stored.accounts, STEPS: star.time_dimension(stored.steps)}
-    return _publish(lake, tables, source_rows)
+    steps = star.time_dimension(stored.steps) if gate else star.with_calendar(stored.steps.select("step"))
+    tables = {FACTS: facts, TYPES: stored.types, ACCOUNTS: stored.accounts, STEPS: steps}
+    with drafting(lake, "copy", live) as draft:
+        _write(draft, tables | _optional_tables(complaints, file_register), source_rows, gate)
+    return Warehouse(lake, draft.version)
+
+
+def copy(lake: Lake, source: Warehouse) -> Warehouse:
+    """Write all tables of ``source`` as one load in ``lake``, with every row and id as it is.
+
+    Within its own lake, this compacts a warehouse that many appends have left in small files.
+    """
+    live = source if source.lake == lake else Warehouse.live(lake)
+    tables = {name: source.table(name) for name in source.version.schemas if name != HOURLY_TOTALS}
+    with drafting(lake, "copy", live) as draft:
+        _write(draft, tables, source.version.fact_rows + source.table(REJECTED).count(), source.version.is_checked)
+        draft.version.is_extended = source.version.is_extended
+    return Warehouse(lake, draft.version)
 
 
 def build_facts(
     transformed: DataFrame, types: Measured, accounts: Measured, find_hot: Callable | None = None
 ) -> DataFrame:
-    """The fact rows of the valid transformed payments, each file in time order so that scans can skip by step."""
+    """The fact rows of the valid transformed payments."""
     facts = star.with_dimension_keys(transformed.where(ledger.is_valid()), types, accounts, find_hot)
-    return facts.select(*star.FACT_COLUMNS).sortWithinPartitions("step")
+    return facts.select(*star.FACT_COLUMNS)
 
 
 def invalid_payments(payments: DataFrame) -> DataFrame:
     """The payments that may not enter the warehouse, each with its ``reject_reason``."""
-    return payments.withColumn("reject_reason", ledger.reject_reason()).where("reject_reason IS NOT NULL")
+    invalid = payments.withColumn("reject_reason", ledger.reject_reason()).where("reject_reason IS NOT NULL")
+    return cast_to(invalid, REJECTED_PAYMENTS)
 
 
-def _hourly_totals(stored: star.Star) -> DataFrame:
-    """Sum the facts by type id first, so that only the sums are joined to the type names."""
-    by_id = volumes.hourly_totals(volumes.as_totals(stored.facts.withColumnRenamed("transaction_type_id", "type_name")))
-    return by_id.withColumnRenamed("type_name", "id").join(stored.types, "id").select(*TOTALS.names)
+def _optional_tables(complaints: DataFrame | None, file_register: DataFrame | None) -> dict[str, DataFrame]:
+    return {name: rows for name, rows in {COMPLAINTS: complaints, REGISTER: file_register}.items() if rows is not None}
 
 
 def _tally(payments: DataFrame) -> Measured:
@@ -220,32 +159,12 @@ def _build_tables(payments: DataFrame, transformed: DataFrame, tally: Measured)
 def _refuse_empty(lake: Lake, allow_empty: bool | None) -> None:
     if allow_empty is None:
         live = Warehouse.live(lake)
-        allow_empty = not live or live.tables[FACTS].isEmpty()
+        allow_empty = not live or not live.parts(FACTS)
     if not allow_empty:
         raise EmptyLoad(f"The load has no facts, so the warehouse in {lake.root} stays as it is")
 
 
-def _publish(
-    lake: Lake, tables: Mapping[str, DataFrame], source_rows: int, file_register: DataFrame | None = None
-) -> Warehouse:
-    """Write ``tables`` beside the live ones, check what was written, and switch to it."""
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    note = {"folder": f"{_LOADS}/{uuid.uuid4().hex}", "tables": schemas}
-    folder, candidate = lake.within(note["folder"]), Warehouse(lake, note)
-    writes = [partial(folder.replace, name, rows) for name, rows in tables.items()]
-    if file_register is not None:
-        writes.append(partial(folder.write_batch, REGISTER, file_register))
-    run_together(lake.spark, *writes)
-
-    loaded, rejected, _, _ = run_together(
-        lake.spark,
-        candidate.tables[FACTS].count,
-        lambda: candidate.tables[REJECTED].count() if REJECTED in tables else 0,
-        lambda: quality.enforce_gate(quality.gate_report(candidate.star)),
-        lambda: folder.replace(HOURLY_TOTALS, _hourly_totals(candidate.star)),
-    )
-    require_same_count("The fact load", source_rows, loaded + rejected)
-    lake.append_note(_LOAD_NOTE, note)
-    logger.info("Loaded %d payments and rejected %d", loaded, rejected)
-    candidate.publish_views()
-    return candidate
+def _write(draft: Draft, tables: Mapping[str, DataFrame], source_rows: int, gate: bool = True) -> None:
+    others = (partial(draft.add, name, rows) for name, rows in tables.items() if name != FACTS)
+    facts, *_ = run_together(draft.lake.spark, lambda: draft.write_facts(tables[FACTS], source_rows), *others)
+    draft.accept_facts(facts, source_rows, gate)

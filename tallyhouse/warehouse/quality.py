@@ -76,6 +76,16 @@ def enforce_gate(report: DataFrame) -> None:
         raise GateFailure(failure.check_name, failure.violations)
 
 
+def usable_part(star: Star) -> Star:
+    """Of a star schema that has not been through the gate: the facts that would be valid payments, and each key once."""
+    return Star(
+        star.facts.dropna(subset=MANDATORY_FACT_COLUMNS).where("amount >= 0"),
+        star.types.groupBy("id").agg(F.min("type_name").alias("type_name")),
+        star.accounts.groupBy("id").agg(F.min("name").alias("name")),
+        star.steps.distinct(),
+    )
+
+
 def quarantine_offenders(star: Star, lake: Lake) -> DataFrame:
     """Split the facts into ``clean_facts`` and ``quarantined_facts``, and return the latter with their ``reasons``."""
     checked = with_broken_rules(vars(star), "facts", GATE, "reasons")

@@ -13,6 +13,7 @@ from tallyhouse.functions import calendar
 from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.materialize import Measured, measure
 from tallyhouse.operators.ordering import number_sorted
+from tallyhouse.schemas import FACTS
 from tallyhouse.session import run_together
 
 BALANCE_NAMES = {
@@ -22,20 +23,7 @@ BALANCE_NAMES = {
     "new_balance_dest": "new_balance_receiver",
 }
 
-FACT_COLUMNS = (
-    "transaction_id",
-    "step",
-    "transaction_type_id",
-    "amount",
-    "log_amount",
-    "balance_drain",
-    "sender_account_id",
-    "receiver_account_id",
-    "is_fraud",
-    "is_flagged_fraud",
-    *BALANCE_NAMES.values(),
-    "payment_id",
-)
+FACT_COLUMNS = tuple(FACTS.names)
 
 
 @dataclass(frozen=True)
@@ -56,12 +44,13 @@ class Star:
 
 def time_dimension(payments: DataFrame) -> DataFrame:
     """Day, week and hour of every step that occurs."""
-    return (
-        payments.select("step")
-        .distinct()
-        .withColumns(
-            {"sim_day": calendar.sim_day(), "sim_week": calendar.sim_week(), "hour_of_day": calendar.hour_of_day()}
-        )
+    return with_calendar(payments.select("step").distinct())
+
+
+def with_calendar(steps: DataFrame) -> DataFrame:
+    """Add the day, week and hour of each ``step``."""
+    return steps.withColumns(
+        {"sim_day": calendar.sim_day(), "sim_week": calendar.sim_week(), "hour_of_day": calendar.hour_of_day()}
     )
 
 

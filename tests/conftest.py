@@ -23,10 +23,11 @@ def new_session(spark, settings=None):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -46,6 +47,12 @@ def any_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def folder(tmp_path):
+    """Names a folder, and writes any given tables there."""
+    return lambda name, **tables: made_up.write_tables(tmp_path / name, tables) if tables else str(tmp_path / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

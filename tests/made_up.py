@@ -56,10 +56,12 @@ def records(file_name, lines, first=1):
     return [(file_name, number, line) for number, line in enumerate(lines, start=first)]
 
 
-def payment_file(file_name, count, amount=5.0, amount_header="amount"):
+def payment_file(file_name, count, amount=5.0, amount_header="amount", step=1):
     """The records of a file of valid payments, each between two accounts of its own."""
     header = [amount_header if name == "amount" else name for name in payment_files.REQUIRED_HEADER]
-    rows = ([1, "TRANSFER", amount, f"{file_name}{n}", 9, 0, f"{n}{file_name}", 0, 0, n % 2, 0] for n in range(count))
+    rows = (
+        [step, "TRANSFER", amount, f"{file_name}{n}", 9, 0, f"{n}{file_name}", 0, 0, n % 2, 0] for n in range(count)
+    )
     return records(file_name, map(csv_line, [header, *rows]))
 
 

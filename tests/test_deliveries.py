@@ -7,17 +7,12 @@ from tallyhouse.plans import end_to_end, fraud, ingest, quality, recovery, strea
 from tallyhouse.plans._folders import staged_payments
 from tallyhouse.plans._sql import delivered_facts
 from tallyhouse.sources.lake import Lake
+from tallyhouse.warehouse.stored import Warehouse
 from tests import made_up
 from tests.compare import assert_matches_sql
 from tests.stopping import stops_while_writing
 
 
-@pytest.fixture
-def folder(tmp_path):
-    """Names a folder, and writes any given tables there."""
-    return lambda name, **tables: made_up.write_tables(tmp_path / name, tables) if tables else str(tmp_path / name)
-
-
 def ids(rows):
     return sorted(row.payment_id for row in rows.collect())
 
@@ -41,23 +36,23 @@ def test_a_stored_id_on_another_payment_is_quarantined(spark, folder):
     warehouse.load_warehouse(spark, folder("old", payments=[made_up.payment(1)], complaints=[]), folder("loaded"))
     new = folder("new", payments=[made_up.payment(1, amount=77.0), made_up.payment(2)])
     assert ids(warehouse.fact_incremental_append(spark, folder("loaded"), folder("out"), new)) == [2]
-    (rejected,) = Lake(spark, folder("out")).read("rejected_transactions").collect()
+    (rejected,) = Warehouse.open(Lake(spark, folder("out"))).table("rejected_transactions").collect()
     assert (rejected.amount, rejected.reject_reason) == (77.0, "conflicting_id")
 
 
 def test_a_stopped_delivery_is_finished_by_the_next(spark, folder):
     first, refused = made_up.payment_file("a.csv", 20), made_up.payment_file("a2.csv", 3, amount_header="Amount")
     second = made_up.payment_file("b.csv", 30) + made_up.payment_file("c.csv", 2, amount=-1.0)
-    for table in ("payment_file_register", "wh_accounts"):
+    for table in ("payment_file_register", "dim_account"):
         with stops_while_writing(table):
             warehouse.append_delivery(spark, folder(table, payment_csv=first + refused), folder("out"))
     facts = warehouse.append_delivery(spark, folder("second", payment_csv=refused + second), folder("out"))
 
     assert_matches_sql(facts, folder("all", payment_csv=first + second), delivered_facts("if(file_name < 'b', 1, 2)"))
-    lake = Lake(spark, folder("out"))
-    assert lake.read("ingested_payments").where("outcome = 'quarantined'").count() == 3
-    assert lake.read("rejected_transactions").count() == 2
-    assert ids(lake.read("wh_facts").where("is_fraud")) == ids(fraud.fraud_z_scores(spark, lake.root))
+    live = Warehouse.open(Lake(spark, folder("out")))
+    assert live.table("ingested_payments").where("outcome = 'quarantined'").count() == 3
+    assert live.table("rejected_transactions").count() == 2
+    assert ids(live.star.facts.where("is_fraud")) == ids(fraud.fraud_z_scores(spark, folder("out")))
 
 
 def test_a_bad_delivery_does_not_wipe_the_warehouse(spark, folder):

@@ -5,6 +5,7 @@ from tallyhouse.plans import warehouse
 from tallyhouse.plans._folders import all_complaints
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse.complaints import MERGED, MERGED_COMPLAINTS, read_merged
+from tallyhouse.warehouse.stored import FACTS, Warehouse
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, valid_payments
 from tests.stopping import stops_while_writing
@@ -22,17 +23,17 @@ def test_an_append_survives_a_stop(spark, odd_dir, tmp_path, committed):
     lake = Lake(spark, str(tmp_path / "out"))
     nothing_new = made_up.write_tables(tmp_path / "in", {**tables, "payments": []})
     warehouse.fact_incremental_append(spark, nothing_new, lake.root)
-    with stops_while_writing("wh_facts", committed):
+    with stops_while_writing(FACTS, committed):
         warehouse.fact_incremental_append(spark, odd_dir, lake.root)
     appended = warehouse.fact_incremental_append(spark, odd_dir, lake.root)
 
     assert_matches_sql(appended, odd_dir, warehouse.FACT_INCREMENTAL_APPEND_SQL)
-    valid = valid_payments(odd_dir)
-    old_facts = lake.read("wh_facts").where("payment_id IS NULL").select(*schemas.STORED_FACTS.names)
+    valid, live = valid_payments(odd_dir), Warehouse.open(lake)
+    old_facts = live.star.facts.where("payment_id IS NULL").select(*schemas.STORED_FACTS.names)
     assert_same_rows(old_facts.collect(), tables["wh_facts"])
-    assert lake.read("rejected_transactions").count() == len(tables["payments"]) - len(valid)
+    assert live.table("rejected_transactions").count() == len(tables["payments"]) - len(valid)
     new_steps = {(step,) for step in valid.step.tolist()} - set(tables["wh_steps"])
-    assert_same_rows(lake.read("wh_steps").select("step").collect(), [*tables["wh_steps"], *new_steps])
+    assert_same_rows(live.star.steps.select("step").collect(), [*tables["wh_steps"], *new_steps])
 
 
 def test_complaint_updates_may_come_in_any_batches_and_order(spark, odd_dir, tmp_path):

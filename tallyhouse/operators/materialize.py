@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from tallyhouse.session import fresh_dir, shared_dir
 from tallyhouse.sources import files
@@ -90,6 +90,8 @@ def _aggregates(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]
     for column in frame.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
             row_bytes.append(f"coalesce(octet_length(`{column.name}`), 0)")
+        elif isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, NumericType):
+            row_bytes.append(f"8L * coalesce(array_size(`{column.name}`), 0)")
         elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
             row_bytes.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
     size = F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0) AS _size")

@@ -45,9 +45,10 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def slices(batches: Iterable[pa.Array | pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator:
-    """Cut batches into slices of whole rows with about ``size`` bytes."""
+    """Cut batches into slices of whole rows with about ``size`` bytes. A longer row is a slice of its own."""
     for batch in batches:
-        for start, length in zip(*runs(offsets_of(_row_bytes(batch))[:-1] // size)):
+        row_bytes = _row_bytes(batch)
+        for start, length in zip(*runs(offsets_of(row_bytes)[:-1] // size, row_bytes > size)):
             yield batch.slice(start, length)
 
 

@@ -1,7 +1,7 @@
 """Each operator applied to the tables of an input folder, with a compact result per row.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each as
-``<name>.parquet``. Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``, each
+as ``<name>.parquet``. Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
 Where DuckDB SQL can state a job's result, that definition follows the job.
 """
 
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    conversation_trie,
     decontamination,
+    embedding_dedup,
     jaccard_join,
     language,
     neighbours,
@@ -25,6 +27,7 @@ from tallyhouse.llm import (
     sentence_pieces,
     token_files,
     url_filter,
+    whitening,
 )
 from tallyhouse.llm.piece_model import PieceModel
 from tallyhouse.session import fresh_dir
@@ -218,6 +221,105 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
     return found.selectExpr("bigint(query_id) AS query_id", "rank", "bigint(neighbour_id) AS vec_id", "score")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.93 or more, and mark the one of each group that stays."""
+    groups = embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), by="label")
+    return groups.selectExpr("vec_id", "n_links", "bigint(component_id) AS component_id", "vec_id <=> component_id AS kept")
+
+
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(c), false) FOR c IN embedding]) AND list_bool_or([c <> 0 FOR c IN embedding])
+),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE CASE WHEN one <> other AND len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.93 END
+),
+reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links ON one = vec_id WHERE origin < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links, min(origin) AS component_id,
+    vec_id = component_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Give every embedding's whitened coordinate along each of the first principal components."""
+    return whitening_report(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components)
+
+
+def whitening_report(vectors: DataFrame, components: int, dimensions: int | None = None) -> DataFrame:
+    """Whiten the column ``embedding``, and put in its place one row per ``component``, from 1.
+
+    Each has the ``whitened`` coordinate, the share of variance ``explained``, and the result's ``identity_error``.
+    """
+    model = whitening.fit_whitening(vectors, components, dimensions=dimensions)
+    whitened = whitening.whiten(vectors, model).drop("embedding")
+    figures = {
+        "component": F.col("component") + 1,
+        "explained": F.lit(model.explained.tolist()).cast("array<double>")[F.col("component")],
+        "identity_error": F.lit(whitening.identity_error(whitened, len(model.variances))),
+    }
+    coordinates = F.posexplode("whitened").alias("component", "whitened")
+    return whitened.select(*whitened.drop("whitened").columns, coordinates).withColumns(figures)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every opening of a conversation, with how many share it and how much text its subtree repeats."""
+    return trie_report(conversation_trie.prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: conversation_trie.Trie) -> DataFrame:
+    """The figures of each node, which its smallest member and its depth identify."""
+    return conversation_trie.with_end_digests(trie).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
+
+
+TURN_LISTS = """
+SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+FROM (SELECT conv_id, turn, {'role': coalesce(role, ''), 'text': coalesce(text, '')} AS said FROM conversations)
+WHERE conv_id IS NOT NULL GROUP BY conv_id
+"""
+
+
+def trie_report_sql(turn_lists: str) -> str:
+    """The :func:`trie_report` of conversations that are given as ``conv_id`` and a list of ``turns``."""
+    return f"""
+WITH steps AS (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM ({turn_lists})),
+paths AS (
+    SELECT conv_id, depth, min(conv_id) OVER (PARTITION BY turns[:depth]) AS owner, depth = len(turns) AS is_last,
+        coalesce(length(turns[depth].text), 0) AS size
+    FROM steps
+),
+nodes AS (
+    SELECT own.owner, own.depth, above.owner AS parent, own.size, count(*) AS n_convs,
+        sha256(coalesce(string_agg(own.conv_id, ',' ORDER BY own.conv_id) FILTER (own.is_last), '')) AS ends_sha256,
+        (SELECT count(DISTINCT below.owner) FROM paths at_node JOIN paths below USING (conv_id)
+         WHERE (at_node.owner, at_node.depth, below.depth) = (own.owner, own.depth, own.depth + 1)) AS n_children
+    FROM paths own LEFT JOIN paths above ON above.conv_id = own.conv_id AND above.depth = own.depth - 1
+    GROUP BY own.owner, own.depth, parent, own.size
+),
+subtrees AS (
+    SELECT DISTINCT top.owner AS top_owner, top.depth AS top_depth, below.owner, below.depth
+    FROM paths top JOIN paths below ON below.conv_id = top.conv_id AND below.depth >= top.depth
+),
+totals AS (
+    SELECT top_owner AS owner, top_depth AS depth, count(*) FILTER (n_children = 0) AS n_leaves,
+        sum((n_convs - 1) * size)::BIGINT AS saved_tokens
+    FROM subtrees JOIN nodes USING (owner, depth) GROUP BY top_owner, top_depth
+)
+SELECT owner AS conv_id, depth, parent AS parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, ends_sha256
+FROM nodes JOIN totals USING (owner, depth)
+"""
+
+
+CONVERSATION_PREFIXES_SQL = trie_report_sql(TURN_LISTS)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -231,5 +333,8 @@ JOBS = {
         piece_ids,
         packed_tokens,
         embedding_neighbours,
+        embedding_duplicates,
+        whitened_embeddings,
+        conversation_prefixes,
     )
 }

@@ -1,5 +1,6 @@
-"""Documents that are made up for the tests."""
+"""Documents, vectors and conversations that are made up for the tests."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -25,6 +26,15 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def form_letters(count, words=200):
+    """Texts that differ only in every eighth word, which is one of four."""
+    chance, template = random.Random(0), prose(0, words).split(" ")
+    return [
+        " ".join(f"{word}{chance.randrange(4)}" if at % 8 == 4 else word for at, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
@@ -43,9 +53,26 @@ ODD_ROWS = [
 ]
 
 
+UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
+
+
+def embeddings(spark, rows):
+    """``rows`` of ``vec_id``, ``embedding`` and ``kind`` in three partitions, with all ``CLASHING_COLUMNS``."""
+    return _with_clashes(spark, rows, {"vec_id": "int64", "embedding": pa.list_(pa.float64()), "kind": "string"})
+
+
+def conversations(spark, rows):
+    """``rows`` of ``conv_id``, ``turn``, ``role`` and ``text`` in three partitions, with all ``CLASHING_COLUMNS``."""
+    return _with_clashes(spark, rows, {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
+
+
 def documents(spark, rows):
     """``rows`` of ``doc_id`` and ``text`` in three partitions, with all ``CLASHING_COLUMNS``."""
-    schema = pa.schema({"doc_id": "int64", "text": "string"})
+    return _with_clashes(spark, rows, {"doc_id": "int64", "text": "string"})
+
+
+def _with_clashes(spark, rows, columns):
+    schema = pa.schema(columns)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(3).withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("mine")))
 

@@ -1,18 +1,20 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-The vectors are dealt into shards of bounded size by a hash of their ids, so no dense region or crowd of
-copies overloads a task. Each shard is indexed (:mod:`probe_index`) and searched by each block of
-queries. Candidates are ranked by their exact score, and Spark merges the shards' best.
-
-One more coordinate puts all vectors of a shard on a sphere, where the largest inner product is the
-smallest distance. How many buckets must be probed depends on the data, so each task measures it: it
-searches ``CALIBRATION_QUERIES`` of its queries exhaustively, and probes as far as they need.
+One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest distance.
+One set of hash functions (:mod:`probe_index`) then serves the whole table. The buckets are dealt into *shards*.
+A vector travels to one shard for each hash table, and a query only to the shards of the buckets that it probes.
+A crowded shard is split by its vectors and by its queries. Candidates are ranked by their exact score, and
+Spark merges the shards' best.
+
+The hash functions and the number of probes depend on the data. They are chosen once, from the true neighbours
+of ``CALIBRATION_QUERIES`` queries and the buckets of ``CALIBRATION_VECTORS`` vectors, both picked by a hash of
+their ids. So the result depends neither on the cluster nor on the partitions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,28 +24,53 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm._arrays import find_sorted
-from tallyhouse.llm._tasks import map_groups
-from tallyhouse.llm.probe_index import ProbeIndex
-from tallyhouse.operators.materialize import Measured, materialize
+from tallyhouse.llm import _arrays as arrays
+from tallyhouse.llm._tasks import map_groups, map_slices
+from tallyhouse.llm._vectors import as_matrix, has_direction, unit_rows
+from tallyhouse.llm.probe_index import ProbeHashes, choose_hashes
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.materialize import materialize, store
+from tallyhouse.session import run_together
 
-CALIBRATION_QUERIES = 64
+CALIBRATION_QUERIES = 128
+CALIBRATION_VECTORS = 2048
 
-_QUERIES_AT_ONCE = 32
+_PAIRS_AT_ONCE = 1 << 19
 _VALUES_AT_ONCE = 1 << 16
-# In a block, a vector counts as at least this many values, for its place in the tables.
+# In a block, a vector counts as at least this many values, for its keys and its candidates.
 _MIN_VECTOR_COST = 64
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """The number of ``tables``, the ``hashes`` in each key, and the share of true neighbours to aim at."""
+    """The number of hash ``tables``, each of which takes a copy of the vectors, and the ``recall`` to aim at."""
 
-    tables: int = 32
-    hashes: int = 12
+    tables: int = 3
     recall: float = 0.96
 
 
+@dataclass(frozen=True)
+class _Router:
+    """Finds the buckets of the vectors of one length, none longer than ``radius``, and of the queries for them."""
+
+    radius: float
+    hashes: ProbeHashes
+    probes: int
+    shards_per_table: int
+
+    def routes(self, vectors: np.ndarray, is_query: bool) -> pa.Array:
+        """For each vector, its shards with the keys of its buckets there."""
+        points = _on_sphere(vectors, None if is_query else self.radius)
+        keys = self.hashes.probe_sequences(points)[:, : self.probes] if is_query else self.hashes.keys(points)
+        shards = keys % self.hashes.tables + self.hashes.tables * (arrays.mix(keys) % self.shards_per_table).astype(int)
+        order = np.argsort(shards, axis=1)
+        keys, shards = (np.take_along_axis(values, order, axis=1).ravel() for values in (keys, shards))
+        owners = np.repeat(np.arange(len(vectors)), order.shape[1])
+        starts, sizes = arrays.runs(owners, shards)
+        routes = pa.StructArray.from_arrays([shards[starts], arrays.list_rows(keys, sizes)], ["shard", "keys"])
+        return arrays.list_rows(routes, np.bincount(owners[starts]))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -56,30 +83,35 @@ def nearest_neighbours(
     """``query_id``, ``rank`` from 1, ``neighbour_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
     The score is the exact inner product in double precision; ties go to the smaller id. A query never
-    finds its own id, and gets fewer than ``k`` rows only if there are no more candidates. Rows take no
-    part if their id is null, or their vector is null, zero, or has a null or non-finite component.
-    Only vectors of equal length are compared. Of rows that share an id, the smallest vector stands for
-    all. Without ``hashing``, the search is exhaustive. A task holds two blocks of ``block_values``.
+    finds its own id. One whose buckets hold too few candidates is searched exhaustively, so it gets fewer than
+    ``k`` rows only if there are no more. Rows take no part if their id is null, or their vector is null, zero, or
+    has a null or non-finite component. Only vectors of equal length are compared. Of rows that share an id, the
+    smallest vector stands for all. Without ``hashing``, the whole search is exhaustive. A task holds two blocks of
+    about ``block_values``.
 
     If either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    stored, asked = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))
-    shards, blocks = (max(1, math.ceil((side.metrics["cost"] or 0) / block_values)) for side in (stored, asked))
-    to_fill_cluster = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards)
-    blocks = max(blocks, min(to_fill_cluster, asked.rows // (4 * CALIBRATION_QUERIES)))
-
-    def dealt(side: Measured, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        places = f"int(pmod(xxhash64(id), {own_count})) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}"
-        return side.frame.selectExpr("*", "size(vector) AS length", f"{side is asked} AS is_query", *places)
-
-    tiles = dealt(stored, "shard", shards, "block", blocks).unionByName(dealt(asked, "block", blocks, "shard", shards))
-    id_type = tiles.schema["id"].dataType.simpleString()
-    schema = f"query_id {id_type}, neighbour_id {id_type}, score double"
-    found = map_groups(tiles, ["length", "shard", "block"], schema, partial(_search_tile, k, hashing))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id"))
-    return found.select("query_id", rank.alias("rank"), "neighbour_id", "score").where(F.col("rank") <= k)
+    # Of equal vectors, only so many can ever be among a query's nearest.
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    distinct = _usable(vectors, id_col, vector_col, False).withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
+    sides = distinct.drop("copy_no"), _usable(queries, id_col, vector_col, True)
+    stored, asked = (side.frame for side in run_together(vectors.sparkSession, *(partial(store, one) for one in sides)))
+
+    def search_all(some: DataFrame) -> DataFrame:
+        return _search(stored.union(some).selectExpr("*", "0L AS shard", "array(0L) AS keys"), k, block_values)
+
+    if not hashing:
+        return search_all(asked)
+    routers, both = _calibrate(stored, asked, search_all, hashing, block_values), stored.union(asked)
+    schema = f"{both.schema.toDDL()}, routes array<struct<shard: long, keys: array<long>>>"
+    routed = store(map_slices(both, schema, partial(_route_slices, routers)))
+    found = store(_search(routed.frame.selectExpr(*both.columns, "inline(routes)"), k, block_values)).frame
+    routed.release()
+    answered = found.where(F.col("rank") == k).select("query_id")
+    starved = materialize(asked.join(answered.toDF("id"), "id", "left_anti"))
+    return found.join(answered, "query_id", "left_semi").union(search_all(starved.frame)) if starved.rows else found
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float | None:
@@ -89,89 +121,133 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
     return marked.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> Measured:
+def _usable(rows: DataFrame, id_col: str, vector_col: str, is_query: bool) -> DataFrame:
     named = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    # NaN is larger than any number, so the largest magnitude reveals it too.
-    magnitude = F.greatest(*(F.abs(extreme("vector").cast("double")) for extreme in (F.array_min, F.array_max)))
-    is_complete = F.expr("id IS NOT NULL AND size(array_compact(vector)) = size(vector)")
-    usable = named.where(is_complete & (magnitude > 0) & (magnitude < math.inf))
-    cost = F.sum(F.greatest(F.size("vector"), F.lit(_MIN_VECTOR_COST)))
-    return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")), cost=cost)
+    usable = named.where(F.isnotnull("id") & has_direction(F.col("vector")))
+    once = usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return once.selectExpr("*", "size(vector) AS length", f"{is_query} AS is_query")
 
 
-def _search_tile(k: int, hashing: Hashing | None, tile: pa.Table) -> list:
+def _on_sphere(vectors: np.ndarray, radius: float | None) -> np.ndarray:
+    """Unit vectors with one more coordinate, which keep each query's order of inner products. Queries have no radius."""
+    if radius is None:
+        return np.pad(unit_rows(vectors), ((0, 0), (0, 1)))
+    points = vectors / radius
+    return np.column_stack([points, np.sqrt(np.maximum(1 - np.vecdot(points, points), 0))])
+
+
+def _calibrate(
+    stored: DataFrame, asked: DataFrame, search_all: Callable, hashing: Hashing, block_values: int
+) -> dict[int, _Router]:
+    """A router for each length that a quarter of the sampled queries have. Others are left to the exhaustive search."""
+
+    def sample(rows: DataFrame, size: int) -> DataFrame:
+        return rows.orderBy(F.hash("id"), "id").limit(size)
+
+    probing = materialize(sample(asked, CALIBRATION_QUERIES))
+    questions = probing.frame.toArrow().sort_by("id")
+    lengths, counts = np.unique(questions["length"], return_counts=True)
+    common = stored.where(F.col("length").isin(*lengths[4 * counts >= len(questions)].tolist()))
+    norm = F.expr("aggregate(vector, 0D, (so_far, component) -> hypot(so_far, component))")
+    truth, others, extents = run_together(
+        stored.sparkSession,
+        lambda: lookup(common, materialize(search_all(probing.frame)).renamed(neighbour_id="id"), ["id"]).toArrow(),
+        sample(common, CALIBRATION_VECTORS).toArrow,
+        common.groupBy("length").agg(F.count("*"), F.max(norm)).collect,
+    )
+    routers, cores = {}, stored.sparkSession.sparkContext.defaultParallelism
+    for length, count, radius in extents:
+        own = [table.filter(pc.equal(table["length"], length)) for table in (questions, truth, others)]
+        if all(own):
+            points = (_on_sphere(as_matrix(rows["vector"]), r) for rows, r in zip(own, (None, radius, radius)))
+            owners = pc.index_in(own[1]["query_id"], own[0]["id"]).to_numpy()
+            hashes, probes = choose_hashes(*points, owners, count, hashing.tables, hashing.recall)
+            shards = max(2 * count * max(length, _MIN_VECTOR_COST) / block_values, cores / hashing.tables)
+            routers[length] = _Router(radius, hashes, probes, math.ceil(shards))
+    return routers
+
+
+def _route_slices(routers: dict[int, _Router], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for length, router in routers.items():
+            for is_query in (False, True):
+                if rows := batch.filter(pc.and_(pc.equal(batch["length"], length), pc.equal(batch["is_query"], is_query))):
+                    yield [*rows.columns, router.routes(as_matrix(rows["vector"]), is_query)]
+
+
+def _search(placed: DataFrame, k: int, block_values: int) -> DataFrame:
+    """Rank, for each query, the vectors that have one of its ``keys`` in any ``shard``."""
+    shard, cost = ["length", "shard"], f"greatest(length, {_MIN_VECTOR_COST}) / {block_values}"
+    blocks = {name: f"ceil(count_if({side}) * {cost})" for name, side in (("wide", "is_query"), ("high", "NOT is_query"))}
+    grids = placed.groupBy(shard).agg(*(F.expr(count).alias(name) for name, count in blocks.items()))
+    tiles = (
+        lookup(placed, materialize(grids.where("wide * high > 0")), shard)
+        .withColumn("own", F.expr("pmod(xxhash64(id), if(is_query, wide, high))"))
+        .withColumn("other", F.expr("explode(sequence(0, if(is_query, high, wide) - 1))"))
+        .selectExpr(*placed.columns, "if(is_query, own * high + other, other * high + own) AS tile")
+    )
+    id_type = placed.schema["id"].dataType.simpleString()
+    schema = f"query_id {id_type}, neighbour_id {id_type}, score double"
+    found = map_groups(tiles, [*shard, "tile"], schema, partial(_search_tile, k))
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id"))
+    return found.select("query_id", rank.alias("rank"), "neighbour_id", "score").where(F.col("rank") <= k).distinct()
+
+
+def _search_tile(k: int, tile: pa.Table) -> list:
     stored, asked = (tile.filter(pc.equal(tile["is_query"], wanted)).sort_by("id") for wanted in (False, True))
     if not len(stored) or not len(asked):
         return [[], [], []]
-    vectors, queries = (
-        pc.list_flatten(side["vector"]).to_numpy().astype(np.float64).reshape(len(side), -1) for side in (stored, asked)
-    )
+    vectors, queries = as_matrix(stored["vector"]), as_matrix(asked["vector"])
     own_rows = pc.index_in(asked["id"], stored["id"]).fill_null(-1).to_numpy()
-    points, directions = _on_sphere(vectors, queries)
-    every_row = np.arange(len(vectors))
-    if hashing and len(vectors) > k + 1:
-        candidates = _probe(points, directions, own_rows, k, hashing)
-    else:
-        candidates = [every_row] * len(queries)
-
-    rough_points, rough_directions = (side[:, :-1].astype(np.float32) for side in (points, directions))
-    neighbours, scores = [], []
-    for query, direction, own_row, rows in zip(queries, rough_directions, own_rows, candidates):
-        rows = rows if len(rows) > k else every_row
-        rows = _contenders(rough_points, direction, rows[rows != own_row], k)
-        # Adding from left to right gives the same digits on any machine.
-        exact = np.cumsum(vectors[rows] * query, axis=1)[:, -1] + 0.0
-        best = np.argsort(-exact, kind="stable")[:k]
-        neighbours.append(rows[best])
-        scores.append(exact[best])
-    query_ids = asked["id"].combine_chunks().take(np.repeat(np.arange(len(asked)), list(map(len, scores))))
-    return [query_ids, stored["id"].combine_chunks().take(np.concatenate(neighbours)), np.concatenate(scores)]
-
-
-def _on_sphere(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both as unit vectors with one more coordinate, which leaves each query's order of inner products as it is."""
+    best = partial(_best, queries, vectors, own_rows, k)
+    waiting, count = [np.zeros((2, 0), np.int64)], 0
+    for pairs in _contenders(queries, vectors, _probed_buckets(asked["keys"], stored["keys"]), k + 1):
+        waiting.append(pairs)
+        if (count := count + pairs.shape[1]) > _PAIRS_AT_ONCE:
+            waiting, count = [best(np.hstack(waiting))[0]], 0
+    pairs, scores = best(np.hstack(waiting))
+    return [*(side["id"].combine_chunks().take(rows) for side, rows in zip((asked, stored), pairs)), scores]
+
+
+def _probed_buckets(probes: pa.ChunkedArray, keys: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bucket, the rows of the queries that probe it, some at a time, and those of its vectors."""
+    askers, probes, keys = pc.list_parent_indices(probes).to_numpy(), *(pc.list_flatten(one).to_numpy() for one in (probes, keys))
+    by_probe, by_key = np.argsort(probes), np.argsort(keys)
+    starts, sizes = arrays.runs(keys[by_key])
+    firsts, ends = (np.searchsorted(probes[by_probe], keys[by_key[starts]], side) for side in ("left", "right"))
+    probed = np.flatnonzero(firsts < ends)
+    # The large buckets come first, as they rule out the most in the others.
+    for bucket in probed[np.argsort(-sizes[probed])]:
+        members, step = by_key[starts[bucket] :][: sizes[bucket]], _PAIRS_AT_ONCE // sizes[bucket] + 1
+        for first in range(firsts[bucket], ends[bucket], step):
+            yield askers[by_probe[first : min(first + step, ends[bucket])]], members
+
+
+def _contenders(queries: np.ndarray, vectors: np.ndarray, buckets: Iterator, k: int) -> Iterator[np.ndarray]:
+    """Pairs of query and vector that may be among its ``k`` best, going by single precision and its largest error."""
     points = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", points, points)
-    points = np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-    directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-    return points, np.pad(directions / np.linalg.norm(directions, axis=1, keepdims=True), ((0, 0), (0, 1)))
-
-
-def _contenders(points: np.ndarray, direction: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """The ``rows`` that may be among the ``k`` best, going by single precision and its largest rounding error."""
-    if len(rows) <= k:
-        return rows
-    step = _VALUES_AT_ONCE // len(direction) + 1
-    rough = np.concatenate([points.take(rows[at : at + step], axis=0) @ direction for at in range(0, len(rows), step)])
-    return rows[rough >= np.partition(rough, -k)[-k] - 2 * (len(direction) + 2) * np.finfo(np.float32).eps]
-
-
-def _probe(
-    points: np.ndarray, directions: np.ndarray, own_rows: np.ndarray, k: int, hashing: Hashing
-) -> Iterator[np.ndarray]:
-    """The candidate rows for each query."""
-    sample = np.random.default_rng(0).permutation(len(directions))[:CALIBRATION_QUERIES]
-    index, probes = _calibrate(points, directions[sample], own_rows[sample], k, hashing)
-    for start in range(0, len(directions), _QUERIES_AT_ONCE):
-        for sequence in index.probe_sequences(directions[start : start + _QUERIES_AT_ONCE]):
-            yield index.candidates(sequence[:probes])
-
-
-def _calibrate(
-    points: np.ndarray, sample: np.ndarray, own_rows: np.ndarray, k: int, hashing: Hashing
-) -> tuple[ProbeIndex, int]:
-    """An index, and the number of probes with which the ``sample`` of queries reaches the wanted recall in it."""
-    cosines = np.where(np.arange(len(points)) == own_rows[:, None], -np.inf, sample @ points.T)
-    nearest = np.argpartition(cosines, -k, axis=1)[:, -k:]
-    farthest = np.quantile(np.take_along_axis(cosines, nearest, axis=1), 0.05)
-    width = 2 * math.sqrt(max(2 - 2 * farthest, 1e-6))
-    while True:
-        index, needed = ProbeIndex(points, hashing.tables, hashing.hashes, width), []
-        for sequence, rows in zip(index.probe_sequences(sample), nearest):
-            order = np.argsort(sequence)
-            places, is_probed = find_sorted(sequence[order], index.point_keys[rows])
-            needed.extend(np.where(is_probed, order[places] + 1, np.inf).min(axis=1))
-        probes = sorted(needed)[math.ceil(hashing.recall * len(needed)) - 1]
-        if probes < np.inf:
-            return index, max(int(probes), hashing.tables)
-        width *= 1.25
+    points = (points / np.linalg.norm(points, axis=1).max()).astype(np.float32)
+    directions, slack = unit_rows(queries).astype(np.float32), 2 * (points.shape[1] + 2) * np.finfo(np.float32).eps
+    floors = np.full(len(queries), -np.inf, np.float32)
+    for askers, members in buckets:
+        rough = directions[askers] @ points[members].T
+        is_contender = rough >= floors[askers, None]
+        if (crowded := np.count_nonzero(is_contender, axis=1) > k).any():
+            floors[askers[crowded]] = np.partition(rough[crowded], -k, axis=1)[:, -k] - slack
+            is_contender = rough >= floors[askers, None]
+        rows, columns = np.divmod(np.flatnonzero(is_contender), len(members))
+        yield np.stack([askers[rows], members[columns]])
+
+
+def _best(
+    queries: np.ndarray, vectors: np.ndarray, own_rows: np.ndarray, k: int, pairs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` best ``pairs``, and their exact scores."""
+    askers, rows = pairs = pairs[:, own_rows[pairs[0]] != pairs[1]]
+    scores, step = np.zeros(len(rows)), _VALUES_AT_ONCE // vectors.shape[1] + 1
+    for part in (slice(at, at + step) for at in range(0, len(rows), step)):
+        # Adding from left to right gives the same digits on any machine.
+        scores[part] += np.cumsum(vectors[rows[part]] * queries[askers[part]], axis=1)[:, -1]
+    order = np.lexsort([rows, -scores, askers])
+    best = order[arrays.ranges(0, arrays.runs(askers[order])[1]) < k]
+    return pairs[:, best], scores[best]

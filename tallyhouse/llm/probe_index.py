@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import heapq
+import math
 from functools import cache
 
 import numpy as np
 
-from tallyhouse.llm._arrays import find_sorted, ranges, runs
+from tallyhouse.llm._arrays import find_sorted, mix_pair, ranges, runs
 
 PROBES_PER_TABLE = 96
 
+_KEY_LENGTHS = (4, 6, 8, 12, 16, 24)
+# A probe takes about as long as scoring this many candidates.
+_PROBE_COST = 100
 
-class ProbeIndex:
-    """``tables`` of ``points``, each keyed by ``hashes`` Gaussian projections that are cut into slots of ``width``."""
 
-    def __init__(self, points: np.ndarray, tables: int, hashes: int, width: float):
-        random = np.random.default_rng(0)
-        self._directions = random.standard_normal((points.shape[1], tables * hashes)) / width
+class ProbeHashes:
+    """The keys of several ``tables``, each from ``hashes`` Gaussian projections that are cut into slots of ``width``."""
+
+    def __init__(self, dimensions: int, tables: int, hashes: int, width: float):
+        random, self.tables = np.random.default_rng(0), tables
+        self._directions = random.standard_normal((dimensions, tables * hashes)) / width
         self._shifts = random.random(tables * hashes)
         # A key is linear in the slots, so a perturbation just adds to it. Its remainder is the table's number.
-        self._strides = random.integers(1, 1 << 32, (tables, hashes)) * tables
-        parts = np.array_split(points, len(points) // 2048 + 1)
-        self.point_keys = np.concatenate([self._keys(self._project(part)) for part in parts])
-        order = np.argsort(self.point_keys, axis=None)
-        self._members = (order // tables).astype(np.min_scalar_type(len(points)))
-        self._starts, self._sizes = runs(self.point_keys.ravel()[order])
-        self._bucket_keys = self.point_keys.ravel()[order[self._starts]]
+        self._strides = random.integers(1, 1 << 40, (tables, hashes)) * tables
+
+    def keys(self, points: np.ndarray) -> np.ndarray:
+        """The key of each point in each table."""
+        return self._keys(self._project(points))
 
     def probe_sequences(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the keys of its own and nearby buckets in all tables, the most promising first.
@@ -44,13 +47,6 @@ class ProbeIndex:
         order = np.sort(costs.view(np.int64) >> 24 << 24 | np.arange(costs.shape[1]), axis=1) & 0xFFFFFF
         return np.take_along_axis(keys.reshape(len(queries), -1), order, axis=1)
 
-    def candidates(self, probes: np.ndarray) -> np.ndarray:
-        """The numbers of the points in the buckets with these keys, each once and ascending."""
-        buckets, exists = find_sorted(self._bucket_keys, np.sort(probes))
-        buckets, is_found = buckets[exists], np.zeros(len(self.point_keys), bool)
-        is_found[self._members.take(ranges(self._starts[buckets], self._sizes[buckets])).astype(np.intp)] = True
-        return np.flatnonzero(is_found)
-
     def _project(self, points: np.ndarray) -> np.ndarray:
         return (points @ self._directions + self._shifts).reshape(len(points), *self._strides.shape)
 
@@ -58,6 +54,57 @@ class ProbeIndex:
         return (np.floor(positions).astype(np.int64) * self._strides).sum(axis=2) + np.arange(len(self._strides))
 
 
+class ProbeIndex(ProbeHashes):
+    """The tables of some ``points`` that fit in memory."""
+
+    def __init__(self, points: np.ndarray, tables: int, hashes: int, width: float):
+        super().__init__(points.shape[1], tables, hashes, width)
+        keys = self.keys(points).ravel()
+        order = np.argsort(keys)
+        self._members = order // tables
+        self._starts, self._sizes = runs(keys[order])
+        self._bucket_keys = keys[order[self._starts]]
+
+    def candidates(self, probes: np.ndarray) -> np.ndarray:
+        """The numbers of the points in the buckets with these keys, once for each such bucket."""
+        buckets, exists = find_sorted(self._bucket_keys, probes.ravel())
+        return self._members[ranges(self._starts[buckets[exists]], self._sizes[buckets[exists]])]
+
+
+def choose_hashes(
+    queries: np.ndarray, nearest: np.ndarray, sample: np.ndarray, owners: np.ndarray, count: int, tables: int, recall: float
+) -> tuple[ProbeHashes, int]:
+    """The hash functions and the number of probes that reach ``recall`` with the least work.
+
+    ``nearest`` are the true neighbours of the ``queries`` with the numbers ``owners``, among ``count`` points of which
+    ``sample`` has some.
+    """
+    reach, choices = max(np.quantile(np.linalg.norm(nearest - queries[owners], axis=1), recall), 1e-6), []
+    for hashes in _KEY_LENGTHS:
+        width, least = reach, math.inf
+        while True:
+            index = ProbeIndex(sample, tables, hashes, width)
+            sequences = index.probe_sequences(queries)
+            probes = np.sort(_probes_needed(sequences, index.keys(nearest), owners))[math.ceil(recall * len(owners)) - 1]
+            if probes < math.inf:
+                probes = max(int(probes), tables)
+                share = len(index.candidates(sequences[:, :probes])) / len(queries) / len(sample)
+                if (cost := _PROBE_COST * probes + share * count) >= least:
+                    break
+                choices.append((least := cost, hashes, width, probes))
+            width *= 1.25
+    _, hashes, width, probes = min(choices)
+    return ProbeHashes(queries.shape[1], tables, hashes, width), probes
+
+
+def _probes_needed(sequences: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """After how many probes of its owner's sequence each point with these ``keys`` is found, if at all."""
+    probed = mix_pair(np.arange(len(sequences))[:, None], sequences).ravel()
+    order = np.argsort(probed)
+    places, is_probed = find_sorted(probed[order], mix_pair(owners[:, None], keys))
+    return np.where(is_probed, order[places] % sequences.shape[1] + 1, np.inf).min(axis=1)
+
+
 @cache
 def _perturbations(hashes: int) -> np.ndarray:
     """The sets of edges with the lowest expected cost, as columns of 0 and 1 over the edges, nearest first."""

@@ -4,10 +4,12 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import neighbours, queries
+from tallyhouse.llm._vectors import unit_rows
 from tallyhouse.llm.neighbours import nearest_neighbours, recall
 from tallyhouse.llm.probe_index import ProbeIndex
 from tests.compare import assert_same_rows
+from tests.llm import made_up
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -69,3 +71,27 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     nothing = nearest_neighbours(*[spark.createDataFrame([], VECTORS)] * 2)
     assert nothing.collect() == [] and recall(nothing, nothing) is None
+
+
+def clustered(spark, count):
+    chance = np.random.default_rng(count)
+    matrix = chance.standard_normal((count // 40, 32)).repeat(40, axis=0) + 0.1 * chance.standard_normal((count, 32))
+    return made_up.embeddings(spark, [(*row, None) for row in enumerate(unit_rows(matrix).tolist())])
+
+
+def test_clustered_vectors_travel_a_fixed_number_of_times(spark, monkeypatch):
+    shuffled, deal = [], neighbours.map_groups
+    monkeypatch.setattr(neighbours, "map_groups", lambda rows, *rest: shuffled.append(rows.count()) or deal(rows, *rest))
+    totals = []
+    for table in (clustered(spark, 4000), clustered(spark, 16_000)):
+        shuffled.clear()
+        found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, block_values=30_000)
+        totals.append(sum(shuffled))
+    assert totals[1] <= 5 * totals[0] and totals[1] < 8 * 16_000
+    assert recall(found, nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, hashing=None)) >= 0.9
+
+
+def test_the_rows_do_not_depend_on_how_the_work_is_cut(spark, large_data_spark, sample_dir):
+    table = queries.read_table(large_data_spark, sample_dir, "embeddings").repartition(5)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), block_values=3000)
+    assert sorted(found.collect()) == sorted(queries.embedding_neighbours(spark, sample_dir).collect())

@@ -3,6 +3,10 @@
 The lexer knows no one language. It recognises the ways in which most of them bind a name, reads the
 right side as a concatenation of literals and references, and follows the references to earlier
 bindings. So a secret is found where it is written, also if it reaches a sensitive name only later.
+A sensitive name passes down to the elements of its list, and to the settings nested under it.
+
+Nothing has a length limit. The time stays linear because each pattern starts only at the edge of a
+run of characters, and gives back nothing that it has read.
 """
 
 from __future__ import annotations
@@ -10,20 +14,26 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 # How surely a name with one of these words, or pairs of words, holds a secret.
 SENSITIVE_WORDS = {
     **dict.fromkeys(["password", "passwd", "passphrase", "secret", "apikey", "privatekey", "secretkey"], 1.0),
     **dict.fromkeys(["token", "pwd", "accesskey", "signingkey", "encryptionkey", "masterkey", "accountkey"], 0.9),
-    **dict.fromkeys(["credential", "credentials", "authorization", "auth", "pass"], 0.75),
+    **dict.fromkeys(["credential", "authorization", "auth", "pass"], 0.75),
+    "tokens": 0.65,
 }
 # A name that ends in one of these tells about a secret without holding it.
 DESCRIPTIVE_WORDS = frozenset(
-    "count dir enabled endpoint env expiry field file format header hint id label len length limit message method "
-    "mode name path pattern policy prefix prompt provider regex required size timeout ttl type uri url user".split()
+    "count description dir enabled endpoint env expiry field file format header hint host id label len length limit "
+    "message method mode name path pattern policy port prefix prompt provider ref regex required size timeout ttl type "
+    "uri url user username".split()
 )
+# What is left of a name's sensitivity in a setting that is nested under it.
+INHERITED_SHARE = 0.8
 
 # Functions and tables that give a setting by its name, and functions that only change the form of a value.
 LOOK_UPS = frozenset("env environ fetch get getenv getenvironmentvariable getordefault getproperty".split())
@@ -34,203 +44,329 @@ MAY_BE_SENSITIVE = (
     r"(?i)pass|pwd|secret|token|credential|auth|(api|private|access|signing|encryption|master|account)\S*key"
 )
 
-_NAME = r"[A-Za-z_][\w.-]{0,127}"
+_NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
-      \b(?:name|key)=["'](?P<attribute>{_NAME})["'][ \t]+value=
-    | \bname:[ \t]*["']?(?P<entry>{_NAME})["']?\s{{1,80}}value:
+      \b(?:name|key)=["'](?P<attribute>{_NAME})["'][ \t]++value=
+    | \bname:[ \t]*+["']?(?P<entry>{_NAME})["']?\s++value:
     | <(?P<element>{_NAME})>
-    | \b(?P<setter>(?:[sS]et|[wW]ith)[A-Z_]\w{{0,127}})\((?=[^,()\n]{{1,256}}\))
-    | \([ \t]*["'](?P<argument>{_NAME})["'][ \t]*,
-    | (?:\#define[ \t]+|\bENV[ \t]+|(?<!\S)--)(?P<directive>{_NAME})[ \t]+(?![=-])
-    | (?<![\w.])(?<!\w-)(?P<variable>{_NAME})["']?\]?(?:[ \t]*:[ \t]+[&\w.\[\]]{{1,40}}(?=[ \t]+=[^=]))?
-      [ \t]*(?P<operator>:=|=>|\+=|=(?!=)|:(?!:|//))
-    | ://[^\s:/@]{{0,128}}:(?P<login>[^\s/@]{{1,256}})@
+    | \b(?P<setter>(?:[sS]et|[wW]ith)[A-Z_]\w*+)\((?![ \t]*+["']{_NAME}["'][ \t]*+,)
+    | \([ \t]*+["'](?P<argument>{_NAME})["'][ \t]*+,
+    | (?:\#define[ \t]++|\bENV[ \t]++|(?<!\S)--)(?P<directive>{_NAME})[ \t]++(?![=-])
+    | (?<![\w.-])[\d.-]*+(?P<variable>{_NAME})["']?\]?(?:[ \t]*+:[ \t]++[&\w.\[\]]++(?=[ \t]++=[^=]))?
+      [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?!:|//))
+    | ://[^\s:/@]*+:(?P<login>[^\s/@]++)@
     """,
     re.VERBOSE | re.ASCII,
 )
 _OPERAND = re.compile(
     r"""
-    [ \t]*(?:(?:\(|\\\r?\n)\s*)?(?:
+    [ \t]*+(?:(?:\(|\\\r?\n)\s*+)?(?:
         [rbfuRBFU@]{0,2}(?:
-            "{3}(?P<long_double>[\s\S]*?)"{3} | '{3}(?P<long_single>[\s\S]*?)'{3} | `(?P<template>[^`\n]*)`
-          | "(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)" | '(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)'
+            "{3}(?P<long_double>[\s\S]*?)"{3} | '{3}(?P<long_single>[\s\S]*?)'{3} | `(?P<template>[^`\n]*+)`
+          | "(?P<double>[^"\\\n]*+(?:\\.[^"\\\n]*+)*+)" | '(?P<single>[^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'
         )
-      | (?:(?:Bearer|Basic)[ ])?(?P<bare>(?:\$\{[\w.]+(?::[^{}\n]*)?\}|[^\s"'`,;&<>()\[\]{}])+)(?P<call>[(\[])?
+      | (?:(?:Bearer|Basic)[ ])?(?P<bare>(?:\$\{[\w.]++(?::[^{}\n]*+)?\}|[^\s"'`,;&<>()\[\]{}])++)(?P<call>[(\[])?
     )
     """,
     re.VERBOSE,
 )
-_JOINER = re.compile(r"""\s{0,80}(?:\+|\|\||\.\.?(?=[ \t]*["'$]))\s*|[ \t]+(?=["'])""")
-_REFERENCE = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)|%\((\w+)\)s|\$\{([\w.]+):(?![?+])[-=]?(?P<fallback>[^{}\n]*)\}")
-_BEFORE_FALLBACK = re.compile(r"""["'][\w.:-]{1,128}["'](?:,[ \t]*(?:default=)?|[)\]][ \t]*(?:or\b|\|\||\?[?:]))""")
-_EARLIER_NAMES = re.compile(rf"[ \t]*(?:(?:const|let|local|var)[ \t]+)?((?:{_NAME},[ \t]*)+)", re.ASCII)
-_BLOCK = re.compile(r"[ \t]+[|>][+-]?\r?\n(?P<indent>[ \t]+)\S.*(?:\n(?P=indent).*)*")
+_JOINER = re.compile(r"""\s*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+|[ \t]++(?=["'])""")
+_REFERENCE = re.compile(r"\$?\{([\w.]++)\}|\$(\w+)|%\((\w++)\)s|\$\{([\w.]++):(?![?+])[-=]?(?P<fallback>[^{}\n]*+)\}")
+_BEFORE_FALLBACK = re.compile(r"""["'][\w.:-]++["'](?:,[ \t]*+(?:default=)?|[)\]][ \t]*+(?:or\b|\|\||\?[?:]))""")
+_LINE_OPENING = re.compile(r"(?P<indent>[ \t]*+)(?:(?:-|export)[ \t]++)?")
+_EARLIER_NAMES = re.compile(rf"[ \t]*+(?:(?:const|let|local|var)[ \t]++)?((?:{_NAME},[ \t]*+)++)", re.ASCII)
+_BLOCK = re.compile(r"[ \t]++[|>][+-]?\r?\n(?P<indent>[ \t]++)\S.*+(?:\n(?P=indent).*+)*+")
 _LINE_CONTENT = re.compile(r"\S[^\r\n]*")
+_NESTING = re.compile(r"[ \t]*+(?:(?P<bracket>[\[{])|\r?\n)")
+_STRING_OR_BRACKET = re.compile(r""""(?:[^"\\\n]|\\.)*+"?|'[^'\n]*+'|[\[\]{}]""")
+_FIRST_ELEMENT = re.compile(r"[ \t]*+(?P<closed>)(?P<opened>[\[({][\s\[({]*+)")
+_NEXT_ELEMENT = re.compile(r"(?P<closed>[\s\])}]*+),(?P<opened>[\s\[({]*+)")
+_DASHED_ELEMENT = re.compile(r"[ \t]*+\r?\n\s*+-[ \t]++")
 _PLACEHOLDER = re.compile(
-    r"(?i)<.*>|\[.*\]|\$?\{.*\}|\$\w+|%\w+%|(.)\1*|(?:your|example|dummy|sample|replace|insert)[\W_].*"
+    r"(?i)<.*>|\[.*\]|\$?\{.*\}|\$\w+|%\w+%|(?:your|example|dummy|sample|replace|insert)[\W_].*"
     r"|change.?(?:me|it)|redacted|placeholder|undefined|password|secret|string|required|optional|example"
 )
-_IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*\W?")
+_IDENTIFIER = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+\W?")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_CHARACTER_KINDS = [re.compile(kind) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")]
+# The two short words also end harmless ones, such as "compass".
+_ENDINGS = (f"^{word}" if word in ("auth", "pass") else word for word in sorted(SENSITIVE_WORDS, key=len, reverse=True))
+_SENSITIVE_ENDING = re.compile(f"({'|'.join(_ENDINGS)})s?$")
+_CHARACTER_KINDS = [frozenset(kind.encode()) for kind in (ascii_lowercase, ascii_uppercase, digits, punctuation)]
 
 _MIN_LENGTH = 6
-# References can double a value at each step, so what they add to it is cut off here.
-_MAX_EXPANSION = 4096
 
 
-@dataclass(eq=False)
+@dataclass(frozen=True)
+class Value:
+    """All that scoring needs of a constant. References can double it at each step, so its text is never built."""
+
+    log_length: float
+    byte_shares: Mapping[int, float]
+    is_placeholder: bool
+
+    @classmethod
+    def of(cls, literal: str) -> Value:
+        """The value of a literal that is not empty."""
+        encoded = literal.encode()
+        shares = {byte: count / len(encoded) for byte, count in Counter(encoded).items()}
+        return cls(math.log(len(literal)), shares, bool(_PLACEHOLDER.fullmatch(literal)))
+
+    def __add__(self, other: Value) -> Value:
+        shorter, longer = sorted([self.log_length, other.log_length])
+        log_length, shares = longer + math.log1p(math.exp(shorter - longer)), Counter()
+        for part in (self, other):
+            weight = math.exp(part.log_length - log_length)
+            shares.update({byte: weight * share for byte, share in part.byte_shares.items()})
+        return Value(log_length, +shares, self.is_placeholder and other.is_placeholder)
+
+    @cached_property
+    def score(self) -> float:
+        """How much it looks like a secret: not at all if short or a placeholder, more the more random it is."""
+        if self.log_length < math.log(_MIN_LENGTH - 0.5) or self.is_placeholder or len(self.byte_shares) == 1:
+            return 0.0
+        entropy = -sum(share * math.log2(share) for share in self.byte_shares.values())
+        variety = sum(not kind.isdisjoint(self.byte_shares) for kind in _CHARACTER_KINDS)
+        spaces = self.byte_shares.get(ord(" "), 0)
+        is_sentence = spaces > 1 / 12 and math.log(spaces) + self.log_length > math.log(1.5)
+        return min(1.0, 0.3 + 0.1 * entropy + 0.08 * variety) * (0.45 if is_sentence else 1)
+
+
+@dataclass(eq=False, slots=True)
 class Binding:
-    """A name, the constant ``value`` it is given, the spans of its own literals, and the bindings it refers to."""
+    """A name and its constant ``value``, the spans of its own literals, and the bindings that it refers to.
+
+    A list has a binding for each of its ``elements``. A nested setting that has its ``sensitivity`` from an outer
+    name also goes by that name.
+    """
 
     name: str
-    value: str = ""
+    sensitivity: float
+    value: Value | None = None
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list[Binding] = field(default_factory=list)
+    elements: Elements | None = None
 
     def add_literal(self, text: str, start: int, end: int) -> None:
         """Extend the value by a part of ``text``."""
         if start < end:
             self.literals.append((start, end))
-            self.value += text[start:end]
+            self._extend(Value.of(text[start:end]))
 
     def add_source(self, source: Binding) -> None:
         """Extend the value by that of an earlier binding."""
         self.sources.append(source)
-        self.value += source.value[: max(0, _MAX_EXPANSION - len(self.value))]
+        self.elements = self.elements or source.elements
+        self._extend(source.value)
+
+    def _extend(self, value: Value | None) -> None:
+        self.value = self.value + value if self.value and value else self.value or value
+
+
+@dataclass(eq=False)
+class Elements:
+    """The ``members`` of a list, and the highest sensitivity that they have been ``judged`` with."""
+
+    members: list[Binding]
+    judged: float = 0.0
 
 
 def sensitive_literals(text: str, min_score: float) -> Iterator[tuple[int, int, str, float]]:
     """Start and end of each literal that flows into a sensitive name, with the first such name and its score."""
-    reported = set()
-    for binding in bindings(text):
-        sensitivity = name_score(binding.name)
-        score = sensitivity and sensitivity * value_score(binding.value)
-        pending = [binding] if score and score >= min_score else []
-        while pending:
-            if (source := pending.pop()) not in reported:
-                reported.add(source)
-                pending += source.sources
-                yield from ((start, end, binding.name, score) for start, end in source.literals)
-
-
-def bindings(text: str) -> Iterator[Binding]:
-    """Every binding in ``text``, with earlier constants filled in."""
-    known: dict[str, Binding] = {}
-    read_up_to = 0
-    for target in _TARGET.finditer(text):
-        if target["login"]:
-            binding = Binding("url_password")
-            _read_template(text, *target.span("login"), binding, known)
-        elif target.start() >= read_up_to and (parallel := _read_parallel(text, target, known)):
-            known.update((binding.name, binding) for binding in parallel)
-            yield from parallel
-            continue
-        else:
-            binding = Binding(target["variable"] or target[target.lastgroup])
-            if target["operator"] == "+=" and binding.name in known:
-                binding.add_source(known[binding.name])
-            # Within an unquoted value, such as a=b=c, only the first name counts.
-            if target.start() >= read_up_to:
-                read_up_to = _read_value(text, target, target.end(), binding, known)[1]
-            known[binding.name] = binding
-        yield binding
-
-
-def name_score(name: str) -> float:
-    """How surely ``name``, in any style of case and separators, holds a secret."""
+    reported, spans = set(), set()
+    for binding in _Lexer(text).bindings():
+        wholes = [binding]
+        if binding.elements and binding.elements.judged < binding.sensitivity:
+            wholes, binding.elements.judged = wholes + binding.elements.members, binding.sensitivity
+        for whole in wholes:
+            score = binding.sensitivity and whole.value and binding.sensitivity * whole.value.score
+            pending = [whole] if score and score >= min_score else []
+            while pending:
+                if (source := pending.pop()) not in reported:
+                    reported.add(source)
+                    pending += source.sources
+                    yield from ((*span, binding.name, score) for span in source.literals if span not in spans)
+                    spans.update(source.literals)
+
+
+def name_score(name: str, inherited: float = 0.0) -> float:
+    """How surely ``name``, in any style of case and separators, holds a secret; at least as ``inherited``.
+
+    A sensitive word also counts in the plural, and as the ending of a fused word such as ``PGPASSWORD``.
+    """
     words = [word.lower() for word in _NAME_WORDS.findall(name)]
-    if not words or words[-1] in DESCRIPTIVE_WORDS:
-        return 0.0
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:]))])
-
-
-def value_score(value: str) -> float:
-    """How much ``value`` looks like a secret: not at all if short or a placeholder, more the more random it is."""
-    if len(value) < _MIN_LENGTH or _PLACEHOLDER.fullmatch(value):
+    if words and not DESCRIPTIVE_WORDS.isdisjoint([words[-1], words[-1].removesuffix("s")]):
         return 0.0
-    entropy = sum(count * math.log2(len(value) / count) for count in Counter(value).values()) / len(value)
-    variety = sum(bool(kind.search(value)) for kind in _CHARACTER_KINDS)
-    is_sentence = value.count(" ") >= 2 and len(value) < 12 * value.count(" ")
-    return min(1.0, 0.3 + 0.1 * entropy + 0.08 * variety) * (0.45 if is_sentence else 1)
-
-
-def _read_parallel(text: str, target: re.Match, known: dict[str, Binding]) -> list[Binding]:
-    """The bindings of a line like ``a, b = 1, 2`` whose last name is ``target``. None unless every name has a value."""
-    earlier = target["operator"] in ("=", ":=") and _EARLIER_NAMES.fullmatch(_line_before(text, target))
-    if not earlier:
-        return []
-    parallel, at = [Binding(name.strip()) for name in (earlier[1] + target["variable"]).split(",")], target.end()
-    for binding in parallel[:-1]:
-        end = _read_value(text, target, at, binding, known)[0]
-        at = end + 1 + text.startswith(", ", end)
-        if not text.startswith(",", end) or _TARGET.match(text, at) or not _OPERAND.match(text, at):
-            return []
-    _read_value(text, target, at, parallel[-1], known)
-    return parallel
-
-
-def _read_value(text: str, target: re.Match, at: int, binding: Binding, known: dict[str, Binding]) -> tuple[int, int]:
-    """Read the operands from ``at`` on into ``binding``. Returns the ends of the last, and of the last unquoted one."""
-    # Any other block may be a script or a file of settings, whose own bindings are read in their turn.
-    if name_score(binding.name) and (block := _BLOCK.match(text, at)):
-        for line in _LINE_CONTENT.finditer(text, block.end("indent"), block.end()):
-            _read_template(text, *line.span(), binding, known)
-        return block.end(), block.end()
-    end, unquoted_end = at, 0
-    while operand := _OPERAND.match(text, at):
-        bare, end = operand["bare"], operand.end()
-        if bare is None:
-            _read_template(text, *operand.span(operand.lastgroup), binding, known)
+    endings = filter(None, map(_SENSITIVE_ENDING.search, [*words, *map("".join, zip(words, words[1:]))]))
+    return max([inherited, *(SENSITIVE_WORDS[ending[1]] for ending in endings)])
+
+
+class _Lexer:
+    """One pass over a text, which knows the bindings so far, the current line, and what it is nested in."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._known: dict[str, Binding] = {}
+        # Each outer binding, with the place that it reaches to or else the indentation that ends it.
+        self._outer: list[tuple[Binding, float, int]] = []
+        self._place = self._unquoted_end = self._list_end = 0
+        self._start_line(0)
+
+    def bindings(self) -> Iterator[Binding]:
+        """Every binding, with earlier constants filled in."""
+        for target in _TARGET.finditer(self._text):
+            self._move_to(target.start())
+            if target["login"]:
+                binding = self._bind("url_password")
+                self._read_template(*target.span("login"), binding)
+                yield binding
+            else:
+                named = self._read_parallel(target) or self._read_single(target)
+                self._known.update(named)
+                yield from named.values()
+
+    def _start_line(self, start: int) -> None:
+        self._opening, self._earlier_names = (one.match(self._text, start) for one in (_LINE_OPENING, _EARLIER_NAMES))
+        self._indent = self._opening.end("indent") - start
+
+    def _move_to(self, place: int) -> None:
+        line_break, self._place = self._text.rfind("\n", self._place, place), place
+        if line_break >= 0:
+            self._start_line(line_break + 1)
+        depth = self._opening.end() - self._opening.start()
+        while self._outer and (place >= self._outer[-1][1] or depth <= self._outer[-1][2]):
+            self._outer.pop()
+
+    def _bind(self, name: str) -> Binding:
+        own = name_score(name)
+        if self._outer and not own and self._place >= self._list_end and (outer := self._outer[-1][0]).sensitivity:
+            return Binding(outer.name, name_score(name, outer.sensitivity))
+        return Binding(name, own)
+
+    def _read_single(self, target: re.Match) -> dict[str, Binding]:
+        name = target["variable"] or target[target.lastgroup]
+        binding = self._bind(name)
+        if target["operator"] == "+=" and name in self._known:
+            binding.add_source(self._known[name])
+        # Within an unquoted value, such as a=b=c, only the first name counts.
+        if target.start() < self._unquoted_end:
+            return {name: binding}
+        if target.start() >= self._list_end and (elements := list(self._read_elements(target))):
+            if len(elements) == 1:
+                binding.add_source(elements[0])
+            else:
+                binding.elements = Elements(elements)
         else:
-            unquoted_end = operand.end()
-            if operand["call"]:
-                if at := _constant_in_call(text, operand):
-                    continue
-                break
-            if all(name in known for name in bare.rstrip("+").split("+")):
-                for name in bare.rstrip("+").split("+"):
-                    binding.add_source(known[name])
-            elif not _IDENTIFIER.fullmatch(bare) or _takes_unquoted_words(text, target, operand):
-                _read_template(text, *operand.span("bare"), binding, known)
-        joiner = _JOINER.match(text, operand.end() - (bare or "").endswith("+"))
-        if not joiner or _TARGET.match(text, joiner.end()):
-            break
-        at = joiner.end()
-    return end, unquoted_end
-
-
-def _constant_in_call(text: str, call: re.Match) -> int | None:
-    """Where the value of a call goes on: at the argument of a conversion, or at the fallback of a look-up."""
-    function = re.split("[.:]", call["bare"])[-1].lower()
-    if function in LOOK_UPS and (fallback := _BEFORE_FALLBACK.match(text, call.end())):
-        return fallback.end()
-    return call.end() if function in CONVERSIONS else None
-
-
-def _line_before(text: str, target: re.Match) -> str:
-    return text[max(0, target.start() - 80) : target.start()].rpartition("\n")[2]
-
-
-def _takes_unquoted_words(text: str, target: re.Match, operand: re.Match) -> bool:
-    """Whether a plain word is a value here, as in markup or a whole line of settings, and not a variable or prose."""
-    if target["element"] or target["entry"]:
-        return True
-    before = _line_before(text, target)
-    is_whole_line = before.strip() in ("", "-", "export") and text[operand.end() : operand.end() + 1] in "\r\n"
-    return is_whole_line and not target[0].endswith(" =") and not re.search(r"[._]", operand["bare"])
-
-
-def _read_template(text: str, start: int, end: int, binding: Binding, known: dict[str, Binding]) -> None:
-    """Read a literal in which references are filled in: from known names, or else from their own fallbacks."""
-    for reference in _REFERENCE.finditer(text, start, end):
-        source = known.get(next(filter(None, reference.groups())))
-        if source or reference["fallback"]:
-            binding.add_literal(text, start, reference.start())
-            if source:
-                binding.add_source(source)
+            self._read_value(target, target.end(), binding)
+        if target["variable"] and (binding.sensitivity or self._outer):
+            share = INHERITED_SHARE if binding.name == name else 1
+            self._pass_down(Binding(binding.name, share * binding.sensitivity), target.end())
+        return {name: binding}
+
+    def _pass_down(self, outer: Binding, at: int) -> None:
+        """Let ``outer`` hold for what is nested from ``at`` on, in brackets or on indented lines."""
+        if nest := _NESTING.match(self._text, at):
+            reach = (self._closings.get(nest.start("bracket"), 0), -1) if nest["bracket"] else (math.inf, self._indent)
+            self._outer.append((outer, *reach))
+
+    def _read_parallel(self, target: re.Match) -> dict[str, Binding]:
+        """The bindings of a line like ``a, b = 1, 2`` whose last name is ``target``. None unless all have a value."""
+        earlier, text = self._earlier_names, self._text
+        if target["operator"] not in ("=", ":=") or not earlier or earlier.end() != target.start():
+            return {}
+        names, at = [name.strip() for name in (earlier[1] + target["variable"]).split(",")], target.end()
+        parallel, unquoted_end = list(map(self._bind, names)), self._unquoted_end
+        for binding in parallel[:-1]:
+            end = self._read_value(target, at, binding)
+            at, self._unquoted_end = end + 1 + text.startswith(", ", end), unquoted_end
+            if not text.startswith(",", end) or _TARGET.match(text, at) or not _OPERAND.match(text, at):
+                return {}
+        self._read_value(target, at, parallel[-1])
+        return dict(zip(names, parallel))
+
+    def _read_elements(self, target: re.Match) -> Iterator[Binding]:
+        """The values in the brackets, or on the dashed lines, after ``target``, up to the first that has a name."""
+        text, at, depth = self._text, target.end(), 0
+        separator = _DASHED_ELEMENT if _DASHED_ELEMENT.match(text, at) else _FIRST_ELEMENT
+        while gap := separator.match(text, at):
+            if separator is not _DASHED_ELEMENT:
+                closed, opened = (len("".join(gap[side].split())) for side in ("closed", "opened"))
+                if closed >= depth > 0:
+                    return
+                depth, separator = depth - closed + opened, _NEXT_ELEMENT
+            key = _TARGET.match(text, gap.end() + text.startswith(("'", '"'), gap.end()))
+            is_named = key and (key.start() == gap.end() or re.search("['\"]", key[0]))
+            element = Binding("", 0.0)
+            if is_named or (at := self._read_value(target, gap.end(), element)) == gap.end():
+                return
+            self._list_end = at
+            yield element
+
+    def _read_value(self, target: re.Match, at: int, binding: Binding) -> int:
+        """Read the operands from ``at`` on into ``binding``, and return the end of the last."""
+        text, end = self._text, at
+        # Any other block may be a script or a file of settings, whose own bindings are read in their turn.
+        if binding.sensitivity and (block := _BLOCK.match(text, at)):
+            for line in _LINE_CONTENT.finditer(text, block.end("indent"), block.end()):
+                self._read_template(*line.span(), binding)
+            self._unquoted_end = block.end()
+            return block.end()
+        while operand := _OPERAND.match(text, at):
+            bare, end = operand["bare"], operand.end()
+            if bare is None:
+                self._read_template(*operand.span(operand.lastgroup), binding)
             else:
-                binding.add_literal(text, *reference.span("fallback"))
-            start = reference.end()
-    binding.add_literal(text, start, end)
+                self._unquoted_end = end
+                if operand["call"]:
+                    if at := self._constant_in_call(operand):
+                        continue
+                    break
+                if all(name in self._known for name in bare.rstrip("+").split("+")):
+                    for name in bare.rstrip("+").split("+"):
+                        binding.add_source(self._known[name])
+                elif not _IDENTIFIER.fullmatch(bare) or self._takes_unquoted_words(target, operand):
+                    self._read_template(*operand.span("bare"), binding)
+            joiner = _JOINER.match(text, end - (bare or "").endswith("+"))
+            if not joiner or _TARGET.match(text, joiner.end()):
+                break
+            at = joiner.end()
+        return end
+
+    def _constant_in_call(self, call: re.Match) -> int | None:
+        """Where the value of a call goes on: at the argument of a conversion, or at the fallback of a look-up."""
+        function = re.split("[.:]", call["bare"])[-1].lower()
+        if function in LOOK_UPS and (fallback := _BEFORE_FALLBACK.match(self._text, call.end())):
+            return fallback.end()
+        return call.end() if function in CONVERSIONS else None
+
+    def _takes_unquoted_words(self, target: re.Match, operand: re.Match) -> bool:
+        """Whether a plain word is a value, as in markup or a whole line of settings, and not a variable or prose."""
+        if target.lastgroup in ("element", "entry"):
+            return True
+        text, end = self._text, operand.end()
+        is_whole_line = target.start() == self._opening.end() and text[end : end + 1] in "\r\n"
+        return is_whole_line and not text.endswith(" =", 0, target.end()) and not re.search("[._]", operand["bare"])
+
+    def _read_template(self, start: int, end: int, binding: Binding) -> None:
+        """Read a literal in which references are filled in: from known names, or else from their own fallbacks."""
+        for reference in _REFERENCE.finditer(self._text, start, end):
+            source = self._known.get(next(filter(None, reference.groups())))
+            if source or reference["fallback"]:
+                binding.add_literal(self._text, start, reference.start())
+                if source:
+                    binding.add_source(source)
+                else:
+                    binding.add_literal(self._text, *reference.span("fallback"))
+                start = reference.end()
+        binding.add_literal(self._text, start, end)
+
+    @cached_property
+    def _closings(self) -> dict[int, int]:
+        """Where each square or curly bracket outside a string is closed."""
+        closings, opened = {}, []
+        for token in _STRING_OR_BRACKET.finditer(self._text):
+            if token[0] in "[{":
+                opened.append(token.start())
+            elif token[0] in "]}" and opened:
+                closings[opened.pop()] = token.start()
+        return closings

@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -8,7 +9,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.assignments import MAY_BE_SENSITIVE, SENSITIVE_WORDS, sensitive_literals
-from tallyhouse.llm.secret_scan import find_secrets, mask_secrets
+from tallyhouse.llm.secret_scan import MASK, find_secrets, mask_secrets
 from tests.llm import made_up
 
 BASE = [
@@ -58,6 +59,13 @@ def base_spans(text):
         ('pwd = os.getenv("DB_1") or "Zq81xW7k"\ntoken = os.environ.get("T", "Yp70wV6j")', ["Zq81xW7k", "Yp70wV6j"]),
         ('PASS=${GIVEN:-Zq81xW7k}\npassword: "${db.given:Yp70wV6j}"', ["Zq81xW7k", "Yp70wV6j"]),
         ('pwd = \\\n    "Zq81xW7k"', ["Zq81xW7k"]),
+        ('api_keys = "Zq81xW7k"; compass = "Yp70wV6j"; max_tokens = 123456', ["Zq81xW7k"]),
+        ('all = [("Zq81xW7k", "ab"), ["Yp70wV6j"]]; f(tokens=all, "Xo69vU5i")', ["Zq81xW7k", "Yp70wV6j"]),
+        ('f(secrets=["ann:Zq81xW7k", "Yp70wV6j"], "Xo69vU5i")', ["ann:Zq81xW7k", "Yp70wV6j"]),
+        ("api_keys:\n- Zq81xW7k\n- Yp70wV6j\nhosts:\n- Xo69vU5i", ["Zq81xW7k", "Yp70wV6j"]),
+        ("secrets:\n  db:\n    value: Zq81xW7k\n    name: Yp70wV6j\nother: Xo69vU5i", ["Zq81xW7k"]),
+        ('{"password": {"hint": "}", "plain": "Zq81xW7k"}, "other": "Xo69vU5i"}', ["Zq81xW7k"]),
+        ('tokens = ["the", "tokenization", "of", "sentences"]', []),
         ('pwd = vault.get("prod-db-2024")\ntoken = read("/run/Zq81xW7k")\nPASS=${GIVEN:?Missing1}', []),
         ('a = "Zq81xW7k"\na = read()\ntoken = a', []),
         ('password_file = "/etc/Zq81xW7k"; token_url = "https://a.test/1"; tokenizer = "Zq81xW7k"', []),
@@ -74,7 +82,8 @@ def test_hostile_texts_take_linear_time():
     assert [found[:3] for found in sensitive_literals(doubling, 0.5)] == [(5, 13, "token")]
     for text in ["token=" * 50_000, 'token="' * 50_000, "a-" * 200_000, "token" + " " * 300_000, "a:" * 100_000]:
         assert len(list(sensitive_literals(text, 0.5))) <= 50_000
-    for part in [" token: |\n", "str(", "${a:", "a, pwd = 1,\n", "setToken("]:
+    openings = [" token: |\n", "str(", "${a:", "setToken(", "[", '("a", ', "pwd: {", "://a:"]
+    for part in [*openings, "a, pwd = 1,\n", "a--", "1."]:
         assert len(list(sensitive_literals("token = " + part * 50_000, 0.5))) <= 50_000
 
 
@@ -113,3 +122,66 @@ def test_masking_leaves_nothing_to_find(spark, no_docs):
     assert {row.doc_id: row.text for row in masked} == texts and not any(row.secrets for row in masked)
     assert {row.doc_id: row.n_chars for row in masked} == {1: len(texts[1]), 2: -1, 3: -1}
     assert mask_secrets(no_docs).collect() == find_secrets(no_docs).collect() == []
+
+
+FORMS = [
+    'client.setToken("{}")',
+    "https://ci:{}@git.test/x",
+    "https://" + "u" * 500 + ":{}@git.test/x",
+    "long" * 200 + '_pwd = "{}"',
+    "- name: PWD" + " " * 500 + "\n  value: {}",
+    "pwd: " + "Type." * 100 + 'str = "{}"',
+    'pwd = ""' + " " * 500 + '+ "{}"',
+    'pwd = os.getenv("' + "A" * 500 + '", "{}")',
+    "a, " * 100 + "pwd = " + "1, " * 100 + '"{}"',
+    'a = "{}"; pwd = a',
+    "<pwd>{}</pwd>",
+    "run --pwd {}",
+    "pwd: |\n  {}",
+    'PGPASSWORD="{}"',
+    'api_keys = ["short", "{}"]',
+    "password:\n  value: {}",
+]
+
+
+@pytest.mark.parametrize("length", [10, 300, 100_000])
+def test_secrets_of_any_length_are_masked_in_every_form(spark, length):
+    secret = "Zq8!" + "".join(random.Random(length).choices("ghjkXYZ789!", k=length - 4))
+    docs = made_up.documents(spark, [(number, form.format(secret)) for number, form in enumerate(FORMS)])
+    assert [row.text for row in mask_secrets(docs).orderBy("doc_id").collect()] == [one.format(MASK) for one in FORMS]
+
+
+def test_a_value_is_scored_whole():
+    noise = "".join(random.Random(0).choices("ghjkXYZ789!", k=50_000))
+    assert len(list(sensitive_literals(f'pad = "{"x" * 5000}{noise}"\npwd = pad', 0.5))) == 1
+
+
+def plain_score(value):
+    if len(value) < 6 or len(set(value)) == 1:
+        return 0
+    entropy = sum(value.count(one) / len(value) * math.log2(len(value) / value.count(one)) for one in set(value))
+    variety = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "!"))
+    return min(1, 0.3 + 0.1 * entropy + 0.08 * variety)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_generated_programs_match_a_plain_evaluator(seed):
+    chance = random.Random(seed)
+    sensitivities = {"x": 0, "y": 0, "key_file": 0, "pwd": 0.9, "myAuth": 0.75, "secrets": 1}
+    for _ in range(300):
+        text, values, expected = "", {}, {}
+        for name in chance.choices(list(sensitivities), k=8):
+            is_extension = name in values and chance.random() < 0.2
+            text, spans = text + name + (" += " if is_extension else " = "), list(values[name]) if is_extension else []
+            for operand in range(chance.randint(1, 3)):
+                text += " + " * (operand > 0)
+                if values and chance.random() < 0.5:
+                    source = chance.choice(list(values))
+                    text, spans = text + chance.choice([source, f'f"{{{source}}}"']), spans + values[source]
+                else:
+                    literal = "".join(chance.choices(chance.choice(["q", "qz", "qzQ7!"]), k=chance.randint(1, 5)))
+                    text, spans = text + repr(literal), [*spans, (len(text) + 1, len(text) + 1 + len(literal))]
+            text, values[name] = text + chance.choice(["\n", "; "]), spans
+            if (score := sensitivities[name] * plain_score("".join(text[start:end] for start, end in spans))) >= 0.5:
+                expected = dict.fromkeys(spans, (name, pytest.approx(score))) | expected
+        assert {found[:2]: found[2:] for found in sensitive_literals(text, 0.5)} == expected, text

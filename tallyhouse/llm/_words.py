@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm._arrays import GOLDEN, eight_bytes, excerpts, flat_bytes, mix, owners_of, ranges, translate
+from tallyhouse.llm._arrays import (
+    GOLDEN,
+    binary_rows,
+    eight_bytes,
+    excerpts,
+    flat_bytes,
+    mix,
+    owners_of,
+    ranges,
+    translate,
+)
+
+PIECE_BYTES = 1 << 21
 
 _LOWER_CASE = bytes(range(256)).lower()
 _FIRST_BYTES = np.uint64([(1 << 8 * count) - 1 for count in range(9)])
@@ -42,6 +55,25 @@ class Words:
         bounds = np.searchsorted(self.starts, offsets)
         self.first_of_text, self.per_text = bounds[:-1], np.diff(bounds)
 
+    @classmethod
+    def in_pieces(cls, texts: pa.Array, classes: bytes, context: int) -> Iterator[tuple[Words, slice]]:
+        """The words of ``texts``, but those of a single long text in overlapping pieces, so that memory stays flat.
+
+        Each piece comes with the words that count as its own. These have ``context`` others on both sides, as far
+        as the text has any.
+        """
+        data, start, size, skipped = flat_bytes(texts)[0], 0, PIECE_BYTES, 0
+        while len(texts) == 1 and start + size < len(data):
+            words = cls(binary_rows(data, np.array([start, start + size])), classes)
+            # The last word may be cut short.
+            end = len(words.starts) - 1 - context
+            if end <= context:
+                size *= 2
+            else:
+                yield words, slice(skipped, end)
+                start, size, skipped = start + words.starts[end - context], PIECE_BYTES, context
+        yield cls(binary_rows(data, np.array([start, len(data)])) if start else texts, classes), slice(skipped, None)
+
     @cached_property
     def owners(self) -> np.ndarray:
         """The number of each word's text."""

@@ -19,50 +19,70 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DataQualityError
 from tallyhouse.llm import _arrays as arrays
-from tallyhouse.llm._tasks import annotate, map_slices, text_of
+from tallyhouse.llm._tasks import SLICE_BYTES, annotate, map_slices, text_of
+from tallyhouse.operators.materialize import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _ORDERS = (2, 4)
 _FEATURE_BITS = 18
 _NO_FEATURE = 1 << _FEATURE_BITS
 _SPAN_BYTES = 32
 _POOLED_SHARE = 0.01
-_MAX_ITERATIONS = 200
 _TOLERANCE = 1e-3
 _LANGUAGES_COUNTED_AT_ONCE = 32
+_LANGUAGES_PER_SLICE = 64
+_PIECE_BYTES = 1 << 20
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The known ``languages``, and for each a row of ``log_likelihoods`` by hashed n-gram."""
+    """The known ``languages``, and for each the hashed n-grams seen in it, as ``features``, with their ``weights``.
+
+    A weight is the n-gram's log likelihood above that in a language without it. Only such differences matter, so
+    the model grows with the n-grams that were seen, and not with languages times n-grams.
+    """
 
     languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
+    features: tuple[np.ndarray, ...]
+    weights: tuple[np.ndarray, ...]
+
+    def rows(self) -> Iterator[np.ndarray]:
+        """The weights of one language after the other, by feature."""
+        for features, weights in zip(self.features, self.weights, strict=True):
+            row = np.zeros(_NO_FEATURE + 1, np.float32)
+            row[features] = weights
+            yield row
 
 
-def fit_languages(examples: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
-    """Count the n-grams of all ``examples``. Rows without a label or without letters teach nothing."""
+def fit_languages(
+    examples: DataFrame, text_col: str = "text", label_col: str = "lang", max_model_bytes: int = 256 << 20
+) -> LanguageModel:
+    """Count the n-grams of all ``examples``, in any number of languages.
+
+    Rows without a label or without letters teach nothing. The model is broadcast, so the fit fails rather than
+    return one of more than ``max_model_bytes``; the default allows 33 million pairs of language and n-gram.
+    """
     labelled = examples.select(F.col(label_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
-    partial_counts = map_slices(labelled, "cell int, count long", partial(_count_ngrams, languages))
-    totals = partial_counts.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    counts = np.zeros((len(languages), _NO_FEATURE), np.float32)
-    counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-
-    learned = np.flatnonzero(counts.any(axis=1))
-    shares = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
+    partial_counts = map_slices(labelled, "lang string, feature int, count long", _count_ngrams)
+    totals = materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("count").cast("float").alias("count")))
+    if 8 * totals.rows > max_model_bytes:
+        raise DataQualityError(f"A model of the values of {label_col} would take {8 * totals.rows} bytes")
+    seen = totals.frame.groupBy("lang").agg(F.collect_list(F.struct("feature", "count")).alias("seen"))
+    table = seen.select("lang", "seen.feature", "seen.count").toArrow().sort_by("lang")
+    features, counts = ([row.values.to_numpy() for row in table[name]] for name in ("feature", "count"))
+
+    shares, pooled = [own / own.sum(dtype=np.float64) for own in counts], np.full(_NO_FEATURE, 1e-12)
     # Smoothing towards the pool of all languages treats those with few examples like those with many.
-    smoothed = shares + _POOLED_SHARE * shares.sum(axis=0) / max(len(learned), 1) + 1e-12
+    for own, share in zip(features, shares):
+        pooled[own] += _POOLED_SHARE * share / len(shares)
     # Overlapping n-grams count each byte several times.
-    tempered = np.log(smoothed) / sum(_ORDERS)
-    return LanguageModel(tuple(languages[number] for number in learned), np.pad(tempered, ((0, 0), (0, 1))))
+    weights = (np.log1p(share / pooled[own]).astype(np.float32) / sum(_ORDERS) for own, share in zip(features, shares))
+    return LanguageModel(tuple(table["lang"].to_pylist()), tuple(features), tuple(weights))
 
 
 def identify_languages(
@@ -76,12 +96,13 @@ def identify_languages(
     has no letter, and any text under a model without languages, is ``und`` with score 0. Each row is
     judged on its own.
 
-    A text of any length is read whole, an empty table stays empty, and input columns with the names of
-    the added ones are replaced.
+    A text of any length is read whole, with eight bytes of memory for each language and span. An empty
+    table stays empty, and input columns with the names of the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "languages array<struct<lang: string, share: double>>, lang_pred string, score double"
-    return annotate(docs, text_of(text_col), schema, partial(_identify, shared, penalty))
+    slice_bytes = SLICE_BYTES // (len(model.languages) // _LANGUAGES_PER_SLICE + 1)
+    return annotate(docs, text_of(text_col), schema, partial(_identify, shared, penalty), slice_bytes)
 
 
 def drop_unidentified(
@@ -102,32 +123,57 @@ def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 
 
-def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each order, the feature at each byte of the texts' words in lower case; and the texts' offsets."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
+def _letters(texts: pa.Array, opens: bool = True, closes: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts' words in lower case, with single spaces between and around them; and their offsets."""
+    before, after, nothing = (pa.scalar(" " * wanted, texts.type) for wanted in (opens, closes, False))
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(before, pc.utf8_lower(texts), after, nothing))
     data = arrays.translate(data, _LETTERS_ONLY)
     is_extra_space = np.append(False, (data[1:] == 32) & (data[:-1] == 32))
     is_extra_space[offsets[:-1]] = False
-    offsets = offsets - np.searchsorted(np.flatnonzero(is_extra_space), offsets)
-    chunks = arrays.eight_bytes(data[~is_extra_space]).copy()
-    features = []
+    return data[~is_extra_space], offsets - np.searchsorted(np.flatnonzero(is_extra_space), offsets)
+
+
+def _ngrams(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """For each order, the feature at each byte of :func:`_letters`; and the texts' offsets.
+
+    A single text comes in pieces of whole spans, so that memory stays flat.
+    """
+    if len(texts) > 1:
+        data, offsets = _letters(texts)
+        yield _hash_ngrams(data, offsets), offsets
+        return
+    content, start, waiting = arrays.flat_bytes(texts)[0], 0, np.zeros(0, np.uint8)
+    while start < len(content):
+        end = min(start + _PIECE_BYTES, len(content))
+        while end < len(content) and content[end] >> 6 == 0b10:
+            end += 1
+        piece = arrays.binary_rows(content, np.array([start, end])).cast(pa.large_string())
+        data = _letters(piece, opens=start == 0, closes=end == len(content))[0]
+        data = np.append(waiting, data[int(start > 0 and waiting[-1] == data[0] == 32) :])
+        ready = len(data) if end == len(content) else max(len(data) // _SPAN_BYTES - 1, 0) * _SPAN_BYTES
+        if ready:
+            yield [hashed[:ready] for hashed in _hash_ngrams(data, np.array([0, len(data)]))], np.array([0, ready])
+        start, waiting = end, data[ready:]
+
+
+def _hash_ngrams(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    chunks, features = arrays.eight_bytes(data).copy(), []
     for order in _ORDERS:
         hashed = ((chunks & (1 << 8 * order) - 1) * arrays.GOLDEN >> 64 - _FEATURE_BITS).view(np.int64)
         overhang = np.minimum(np.diff(offsets), order - 1)
         hashed[arrays.ranges(offsets[1:] - overhang, overhang)] = _NO_FEATURE
         features.append(hashed)
-    return features, offsets
+    return features
 
 
-def _count_ngrams(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     counts: dict[str, np.ndarray] = {}
 
     def flush() -> Iterator[list]:
         while counts:
             language, found = counts.popitem()
             features = np.flatnonzero(found[:_NO_FEATURE])
-            yield [languages.index(language) * _NO_FEATURE + features, found[features]]
+            yield [pa.repeat(language, len(features)), features, found[features]]
 
     for batch in batches:
         batch = batch.filter(_has_letter(batch["text"]))
@@ -136,8 +182,9 @@ def _count_ngrams(languages: list[str], batches: Iterator[pa.RecordBatch]) -> It
                 if len(counts) == _LANGUAGES_COUNTED_AT_ONCE:
                     yield from flush()
                 counts[language] = np.zeros(_NO_FEATURE + 1, np.int64)
-            for features in _ngrams(batch["text"].filter(pc.equal(batch["lang"], language)))[0]:
-                np.add.at(counts[language], features, 1)
+            for by_order, _ in _ngrams(batch["text"].filter(pc.equal(batch["lang"], language))):
+                for features in by_order:
+                    np.add.at(counts[language], features, 1)
     yield from flush()
 
 
@@ -147,7 +194,8 @@ def _identify(shared: Broadcast, penalty: float, texts: pa.Array) -> list:
     shares, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
     readable = np.flatnonzero(_has_letter(texts).to_numpy(zero_copy_only=False))
     if len(readable) and model.languages:
-        shares[readable, :-1], scores[readable] = _best_mixtures(_Spans.of(texts.take(readable), model), penalty)
+        spans = _Spans.of(texts if len(readable) == len(texts) else texts.take(readable), model)
+        shares[readable, :-1], scores[readable] = _best_mixtures(spans, penalty)
     order = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, order, axis=1)
     present = shares > 0
@@ -166,27 +214,37 @@ class _Spans:
 
     @classmethod
     def of(cls, texts: pa.Array, model: LanguageModel) -> _Spans:
-        features, offsets = _ngrams(texts)
-        per_text = np.maximum(np.diff(offsets) // _SPAN_BYTES, 1)
-        starts = np.repeat(offsets[:-1], per_text) + _SPAN_BYTES * arrays.ranges(0, per_text)
-        logs = np.array(
-            [np.add.reduceat(sum(row.take(order) for order in features), starts) for row in model.log_likelihoods],
-            np.float64,
-        )
-        return cls(np.exp(logs - logs.max(axis=0)), np.diff(starts, append=offsets[-1]), per_text)
+        # Lower case may take more bytes than upper case. What stays unfilled takes no memory.
+        room = texts.nbytes // _SPAN_BYTES * 2 + 2 * len(texts)
+        likelihoods, lengths, filled = np.empty((len(model.languages), room)), [], 0
+        for features, offsets in _ngrams(texts):
+            per_text = np.maximum(np.diff(offsets) // _SPAN_BYTES, 1)
+            starts = np.repeat(offsets[:-1], per_text) + _SPAN_BYTES * arrays.ranges(0, per_text)
+            sums = [np.add.reduceat(sum(row.take(order) for order in features), starts) for row in model.rows()]
+            logs, filled = np.array(sums, np.float64), filled + len(starts)
+            likelihoods[:, filled - len(starts) : filled] = np.exp(logs - logs.max(axis=0))
+            lengths.append(np.diff(starts, append=offsets[-1]).astype(np.uint8))
+        return cls(likelihoods[:, :filled], np.concatenate(lengths), per_text if len(texts) > 1 else np.array([filled]))
 
     def of_texts(self, wanted: np.ndarray) -> _Spans:
+        if wanted.all():
+            return self
         spans = np.repeat(wanted, self.per_text)
         return _Spans(self.likelihoods.compress(spans, axis=1), self.lengths[spans], self.per_text[wanted])
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, arrays.offsets_of(self.per_text)[:-1], axis=-1)
 
-    def expect(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Under ``shares`` (languages by texts), each language's probability for each span, and its likelihood."""
-        joint = np.repeat(shares, self.per_text, axis=1) * self.likelihoods
-        total = joint.sum(axis=0)
-        return joint / total, total
+    def mixed(self, shares: np.ndarray) -> np.ndarray:
+        """The likelihood of each span under ``shares``, which are languages by texts."""
+        return sum(np.repeat(own, self.per_text) * row for own, row in zip(shares, self.likelihoods) if own.any())
+
+    def expected_spans(self, shares: np.ndarray) -> np.ndarray:
+        """How many spans of each text each language has, by expectation under ``shares``."""
+        expected, inverse = np.zeros_like(shares), 1 / self.mixed(shares)
+        for language in np.flatnonzero(shares.any(axis=1)):
+            expected[language] = shares[language] * self.sum_by_text(self.likelihoods[language] * inverse)
+        return expected
 
 
 def _best_mixtures(spans: _Spans, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -208,22 +266,20 @@ def _best_mixtures(spans: _Spans, penalty: float) -> tuple[np.ndarray, np.ndarra
         shares[:, improved], best[improved] = fitted[:, better], penalised[better]
 
     main = shares.argmax(axis=0)
-    in_main = spans.expect(shares)[0][np.repeat(main, spans.per_text), np.arange(len(spans.lengths))]
-    evidence = spans.sum_by_text(np.log(spans.likelihoods) * in_main)
+    in_main = spans.mixed(shares * (np.arange(count)[:, None] == main)) / spans.mixed(shares)
+    evidence = np.array([spans.sum_by_text(np.log(row) * in_main) for row in spans.likelihoods])
     odds = np.exp(evidence - evidence.max(axis=0))
     return shares.T, shares[main, texts] * odds[main, texts] / odds.sum(axis=0)
 
 
 def _maximise(spans: _Spans, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation from the weights ``start``: each text's shares and its log likelihood."""
+    """Expectation-maximisation from ``start`` until no share moves: each text's shares and its log likelihood."""
     shares = start / start.sum(axis=0)
     moving, texts = spans, np.arange(len(spans.per_text))
-    for _ in range(_MAX_ITERATIONS):
-        expected = moving.sum_by_text(moving.expect(shares[:, texts])[0])
+    while len(texts):
+        expected = moving.expected_spans(shares[:, texts])
         updated = expected / expected.sum(axis=0)
         has_moved = np.abs(updated - shares[:, texts]).max(axis=0) > _TOLERANCE
         shares[:, texts] = updated
-        if not has_moved.any():
-            break
         moving, texts = moving.of_texts(has_moved), texts[has_moved]
-    return shares, spans.sum_by_text(np.log(spans.expect(shares)[1]))
+    return shares, spans.sum_by_text(np.log(spans.mixed(shares)))

@@ -30,8 +30,6 @@ SHARD_BYTES = 6 << 20
 _FEATURES = 1 << FEATURE_BITS
 _FEATURE = np.dtype([("index", "<i4"), ("value", "<f4")])
 _SHARD = "labels array<boolean>, sizes array<int>, features binary"
-# A shard with fewer examples is passed over several times in an epoch.
-_MIN_UPDATES = 2000
 
 _WORD_KINDS = byte_classes(rb"[0-9a-z\x80-\xff]", rb"\n", rb"[!-~]")
 _SHAPES = byte_classes(rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"\n", rb"[.,]", rb"[!-~]")
@@ -39,13 +37,17 @@ _SHAPES = byte_classes(rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"\n", rb"[.,]
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of FTRL-Proximal: the learning rate ``alpha``, its damping ``beta``, and two penalties."""
+    """The settings of FTRL-Proximal: the learning rate ``alpha``, its damping ``beta``, and two penalties.
+
+    In each of the ``epochs``, every shard makes so many ``passes`` over its examples before the states are averaged.
+    """
 
     alpha: float = 0.5
     beta: float = 1.0
     l1: float = 0.01
     l2: float = 0.01
     epochs: int = 3
+    passes: int = 4
 
     def weights(self, leader: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that follow from the adjusted sum of gradients and the sum of their squares."""
@@ -101,25 +103,34 @@ def score_texts(docs: DataFrame, weights: np.ndarray, text_col: str = "text") ->
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sparse vectors of the texts, and their offsets. A value is the root of the n-gram's relative frequency."""
-    words = Words(texts, _WORD_KINDS)
-    ngrams = words.hashes, words.ngrams(2), words.ngrams(2, arrays.mix(_shapes(words)))
-    cell_type = np.min_scalar_type(len(texts) << FEATURE_BITS)
-    rows = words.owners.astype(cell_type) << FEATURE_BITS
-    # The first 64 indices are kept for two features of every text: the bias, and its length on a log scale.
-    first_cells = np.arange(len(texts), dtype=cell_type) << FEATURE_BITS
-    constants = [first_cells, first_cells + 1 + np.frexp(words.per_text)[1].astype(cell_type)]
-    hashed = [rows + np.maximum((hashes >> 64 - FEATURE_BITS).astype(cell_type), 64) for hashes in ngrams]
-    cells = np.sort(np.concatenate(constants + hashed))
-    starts, counts = arrays.runs(cells)
-    cells = cells[starts]
+    first_cells = np.arange(len(texts), dtype=np.min_scalar_type(len(texts) << FEATURE_BITS)) << FEATURE_BITS
+    cells, counts, lengths = first_cells[:0], np.zeros(0), np.zeros(len(texts), np.int64)
+    for words, own in Words.in_pieces(texts, _WORD_KINDS, context=1):
+        ngrams = words.hashes, words.ngrams(2), words.ngrams(2, arrays.mix(_shapes(words)))
+        # The first 64 indices are kept for two features of every text: the bias, and its length on a log scale.
+        indices = (np.maximum((hashes[own] >> 64 - FEATURE_BITS).astype(cells.dtype), 64) for hashes in ngrams)
+        cells, counts = _tally(cells, counts, (first_cells[words.owners[own]] + np.stack([*indices])).ravel())
+        lengths += np.bincount(words.owners[own], minlength=len(texts))
+    constants = np.column_stack([first_cells, first_cells + 1 + np.frexp(lengths)[1].astype(cells.dtype)]).ravel()
+    places = np.searchsorted(cells, constants)
+    cells, counts = np.insert(cells, places, constants), np.insert(counts, places, np.maximum(lengths, 1).repeat(2))
     offsets = np.append(np.searchsorted(cells, first_cells), len(cells))
     features = np.empty(len(cells), _FEATURE)
     features["index"] = cells & _FEATURES - 1
-    features["value"] = np.sqrt(counts / np.repeat(np.maximum(words.per_text, 1), np.diff(offsets)))
-    features["value"][offsets[:-1]] = features["value"][offsets[:-1] + 1] = 1
+    features["value"] = np.sqrt(counts / np.repeat(np.maximum(lengths, 1), np.diff(offsets)))
     return features, offsets
 
 
+def _tally(cells: np.ndarray, counts: np.ndarray, further: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add one for each of the ``further`` cells to distinct, sorted ``cells`` and their ``counts``."""
+    further = np.sort(further)
+    starts, repeats = arrays.runs(further)
+    if not len(cells):
+        return further[starts], repeats
+    cells, places = np.unique(np.append(cells, further[starts]), return_inverse=True)
+    return cells, np.bincount(places, np.append(counts, repeats))
+
+
 def _shapes(words: Words) -> np.ndarray:
     """For each word: the kinds of its first and last byte, its rough length, and whether it repeats the one before."""
     first = arrays.translate(words.original[words.starts], _SHAPES)
@@ -153,7 +164,7 @@ def _train(settings: Ftrl, start: np.ndarray, epoch: int, vectors: list[np.ndarr
     """Update the state example by example. Returns its change, weighted by the number of examples."""
     leader, squares = state = start.copy()
     shuffle = np.random.default_rng(epoch).permutation
-    for _ in range(math.ceil(_MIN_UPDATES / len(labels))):
+    for _ in range(settings.passes):
         for example in shuffle(len(labels)):
             index, values = vectors[example]["index"].astype(np.intp), vectors[example]["value"].astype(np.float64)
             own_leader, own_squares = leader[index], squares[index]

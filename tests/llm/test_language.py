@@ -1,7 +1,14 @@
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.errors import DataQualityError
+from tallyhouse.llm import language, queries
 from tallyhouse.llm.language import drop_unidentified, fit_languages, identify_languages
+from tests.compare import assert_same_rows
 from tests.llm import made_up
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "αβγδεζηθ"}
@@ -33,6 +40,47 @@ def test_mixtures_get_their_languages_and_shares(spark, model):
     assert all(len(row.languages) == 1 for row in identify_languages(docs, model, penalty=1e6).collect())
 
 
+def test_shares_and_language_set_equal_plain_em_over_all_subsets(spark, model):
+    chance = np.random.default_rng(0)
+    texts = [
+        "a " + " ".join(made_up.prose(seed, chance.choice([0, 2, 8, 90]), letters) for letters in ALPHABETS.values())
+        for seed in range(60)
+    ]
+    for row in identify_languages(made_up.documents(spark, list(enumerate(texts))), model).collect():
+        spans, fits = language._Spans.of(pa.array([row.text]), model), []
+        for subset in (list(some) for size in (1, 2, 3) for some in combinations(range(3), size)):
+            likelihoods, shares = spans.likelihoods[subset].T, np.ones(len(subset))
+            for _ in range(200):
+                shares = (likelihoods * shares / (likelihoods @ shares)[:, None]).mean(axis=0)
+            penalised = np.log(likelihoods @ shares).sum() - len(subset) * np.log(float(spans.lengths.sum()))
+            fits.append((penalised, [(model.languages[number], share) for number, share in zip(subset, shares)]))
+        assert dict(row.languages) == pytest.approx(dict(max(fits)[1]), abs=0.005)
+
+
+def test_held_out_labels_and_sources_change_no_prediction(spark, sample_dir, tmp_path):
+    changes = {"lang": F.when(queries.is_held_out(), "xx").otherwise(F.col("lang")), "source": F.lit("other")}
+    changed = queries.read_table(spark, sample_dir, "documents").withColumns(changes)
+    changed.write.parquet(f"{tmp_path}/documents.parquet")
+    results = (queries.document_languages(spark, folder).drop("languages") for folder in (sample_dir, str(tmp_path)))
+    assert_same_rows(*(result.collect() for result in results))
+
+
+def test_three_hundred_languages_are_learned(spark):
+    alphabets = {f"l{number}": [chr(0x4E00 + 4 * number + place) for place in range(4)] for number in range(300)}
+    texts = ([(name, made_up.prose(seed, 40, own)) for name, own in alphabets.items()] for seed in (1, 2))
+    taught, asked = (spark.createDataFrame(rows, ["lang", "text"]) for rows in texts)
+    assert identify_languages(asked, fit_languages(taught)).where("lang_pred = lang").count() == 300
+    with pytest.raises(DataQualityError, match="would take"):
+        fit_languages(taught, max_model_bytes=1000)
+
+
+def test_a_long_text_has_the_same_spans_in_pieces(model, monkeypatch):
+    text = made_up.prose(1, 400, "abAȺΓ語 1") + " " * 300 + "end."
+    whole = language._Spans.of(pa.array([text, text]), model).of_texts(np.array([True, False]))
+    monkeypatch.setattr(language, "_PIECE_BYTES", 70)
+    assert all(map(np.array_equal, vars(language._Spans.of(pa.array([text]), model)).values(), vars(whole).values()))
+
+
 def test_odd_rows(odd_docs, model):
     result = identify_languages(odd_docs, model)
     made_up.assert_keeps_other_columns(result, "languages", "lang_pred", "score")

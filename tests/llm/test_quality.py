@@ -1,8 +1,14 @@
+import math
 import zlib
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import quality, queries
+from tallyhouse.llm import _words, quality, queries
+from tests.compare import assert_same_rows
 from tests.llm import made_up
 
 
@@ -30,6 +36,46 @@ def test_shards_learn_together_whatever_the_partitioning(spark, monkeypatch):
     assert all((row.score >= 0.5) == row.label for row in unseen)
 
 
+def test_the_weights_equal_those_of_a_plain_loop(spark):
+    settings, table = quality.Ftrl(epochs=2, passes=3), examples(spark, range(30))
+    rows = table.orderBy(F.xxhash64("text", F.expr("label <> 0"))).collect()
+    vectors = [quality._features(pa.array([row.text]))[0].tolist() for row in rows]
+    leader, squares = defaultdict(float), defaultdict(float)
+
+    def weight(index):
+        if abs(leader[index]) <= settings.l1:
+            return 0.0
+        rate = (settings.beta + math.sqrt(squares[index])) / settings.alpha + settings.l2
+        return (math.copysign(settings.l1, leader[index]) - leader[index]) / rate
+
+    for epoch in range(settings.epochs):
+        chance = np.random.default_rng(epoch)
+        for example in np.concatenate([chance.permutation(len(rows)) for _ in range(settings.passes)]):
+            error = 1 / (1 + math.exp(-sum(weight(at) * value for at, value in vectors[example]))) - rows[example].label
+            for index, value in vectors[example]:
+                step = (math.sqrt(squares[index] + (error * value) ** 2) - math.sqrt(squares[index])) / settings.alpha
+                leader[index] += error * value - step * weight(index)
+                squares[index] += (error * value) ** 2
+    weights = quality.fit_classifier(table, settings=settings)
+    expected = {index: weight(index) for index in leader if weight(index)}
+    assert {index: weights[index] for index in np.flatnonzero(weights)} == pytest.approx(expected)
+
+
+def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
+    docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs.withColumns({"lang": F.lit("xx"), "source": F.lit("other")}).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(*(queries.quality_scores(spark, folder).collect() for folder in (sample_dir, str(tmp_path))))
+
+
+def test_a_long_text_has_the_same_features_in_pieces(monkeypatch):
+    text = pa.array([made_up.prose(1, 900, "aA.\n") + " again" * 40 + "x" * 500 + "!"])
+    whole = quality._features(text)[0].tolist()
+    monkeypatch.setattr(_words, "PIECE_BYTES", 50)
+    assert quality._features(text)[0].tolist() == whole
+
+
 def test_examples_are_bounded_and_distinct(spark):
     docs = made_up.documents(spark, [(number % 50, f"text {number % 50}") for number in range(100)] + [(None, "x")])
     labels = spark.createDataFrame([(n % 40, 1) for n in range(80)] + [(None, 1), (45, None)], "doc_id long, good int")

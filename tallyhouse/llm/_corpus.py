@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,13 @@ class Corpus:
     key: str
     id_col: str
     text_col: str
-    text_bytes: int
     keys_are_ids: bool
 
     @classmethod
     def of(cls, docs: DataFrame, id_col: str, text_col: str) -> Corpus:
-        """Measure and key ``docs``."""
+        """Key ``docs``."""
         key, ids = unused_name("key"), F.col(id_col)
-        totals = F.count("*"), F.count_distinct(ids), F.sum(F.octet_length(text_of(text_col)))
-        count, distinct, size = docs.agg(*totals).first()
+        count, distinct = docs.agg(F.count("*"), F.count_distinct(ids)).first()
         keys_are_ids = count == distinct and isinstance(docs.select(ids).schema[0].dataType, IntegralType)
         if keys_are_ids:
             rows = docs.withColumn(key, ids.cast("long"))
@@ -42,7 +41,12 @@ class Corpus:
             order = {"no_id": ids.isNull(), "id": ids, "digest": F.xxhash64(text_col), "part": F.spark_partition_id()}
             boxed = docs.select(*(value.alias(name) for name, value in order.items()), F.struct("*").alias("row"))
             rows = number_sorted(boxed, list(order), key).frame.select("row.*", key)
-        return cls(rows, key, id_col, text_col, size or 0, keys_are_ids)
+        return cls(rows, key, id_col, text_col, keys_are_ids)
+
+    @cached_property
+    def text_bytes(self) -> int:
+        """The size of all texts, which takes a pass over them."""
+        return self.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     @property
     def texts(self) -> DataFrame:

@@ -6,8 +6,8 @@
    to one *home*, named after the first of them, so a family of near copies travels about once.
 3. The sets of a home are put in a prefix tree and searched against it (:mod:`set_trie`).
 4. A home too large for one task is first linked up within overlapping blocks. Then only the pairs of
-   blocks that can still connect something are searched. No link is lost, and no group is expanded
-   into its pairs.
+   blocks that can still connect something are searched, and large homes with mostly the same sets
+   become one, so that their pairs meet once. No link is lost, and no group is expanded into its pairs.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
-from tallyhouse.llm._records import PACKED, Buckets, crowded_hashes
+from tallyhouse.llm._records import PACKED, RECORDS_PER_BUCKET, Buckets, crowded_hashes
 from tallyhouse.llm._tasks import annotate, map_slices, map_small_groups
-from tallyhouse.llm._words import Words, byte_classes
-from tallyhouse.llm.set_trie import all_links, spanning_links
+from tallyhouse.llm._words import PIECE_BYTES, Words, byte_classes
+from tallyhouse.llm.set_trie import Tile, all_links, spanning_links
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
@@ -135,11 +135,16 @@ def _group_keys(corpus: Corpus, options: Settings) -> DataFrame:
 
     unfinished = _relabel(members.where("blocks > 1").select("key", "label").distinct(), labels)
     members = checkpoint(_homes(checkpoint(prefixes.join(unfinished, "key"))))
-    return _relabel(groups, _link_up(_remaining_tiles(members, options), sets, options))
+    return _relabel(groups, _link_up(_remaining_tiles(_merge_homes(members, options), options), sets, options))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every distinct shingle of each text."""
+    if len(texts) == 1 and texts.nbytes > PIECE_BYTES:
+        hashes = np.concatenate([_whole_shingles(*piece, size) for piece in Words.in_pieces(texts, _NOT_BLANK, size)])
+        hashes.sort()
+        hashes = hashes[np.append(hashes[:-1] != hashes[1:], True)[: len(hashes)]]
+        return np.broadcast_to(0, len(hashes)), hashes
     words = Words(texts, _NOT_BLANK)
     counts = np.maximum(words.per_text - size + 1, words.per_text > 0)
     owners, hashes = arrays.owners_of(counts), words.ngrams(size)[arrays.ranges(words.first_of_text, counts)]
@@ -149,6 +154,10 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[distinct], hashes[distinct]
 
 
+def _whole_shingles(words: Words, own: slice, size: int) -> np.ndarray:
+    return words.ngrams(size)[: max(len(words.starts) - size + 1, 1)][own]
+
+
 def _ordered_sets(corpus: Corpus, options: Settings) -> DataFrame:
     spark = corpus.rows.sparkSession
     buckets = Buckets.holding(spark, corpus.text_bytes / _BYTES_PER_WORD)
@@ -171,15 +180,20 @@ def _post_shingles(
     """
     finished = []
 
-    def to_count() -> Iterator[Sequence[np.ndarray]]:
+    def in_parts() -> Iterator[tuple]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
             owners, shingles = shingle_sets(batch["text"], size)
+            for start in range(0, max(len(shingles), 1), RECORDS_PER_BUCKET):
+                part = slice(start, start + RECORDS_PER_BUCKET)
+                yield batch["key"].to_numpy(), owners[part], shingles[part], start == 0
+
+    def to_count() -> Iterator[Sequence[np.ndarray]]:
+        for keys, owners, shingles, is_first in in_parts():
             is_crowded = arrays.find_sorted(crowded.value[0], shingles)[1]
             holders = np.concatenate([keys, keys[owners[is_crowded]]])
             tokens = np.concatenate([np.full(len(keys), _SIZE_TOKEN), _token(_TOP_LEVEL, shingles[is_crowded])])
             weights = np.ones(len(holders), np.int64)
-            weights[: len(keys)] += np.bincount(owners, minlength=len(keys))
+            weights[: len(keys)] = is_first + np.bincount(owners, minlength=len(keys))
             finished.append(buckets.pack(arrays.mix(holders), holders, tokens, weights))
             shingles = shingles[~is_crowded]
             yield shingles, keys[owners[~is_crowded]], shingles.view(np.int64), np.zeros(len(shingles), np.int8)
@@ -247,12 +261,29 @@ def _homes(prefixes: DataFrame) -> DataFrame:
     return lookup(prefixes, homes, ["token"]).select("home", "key", "size", "label").distinct()
 
 
+def _merge_homes(members: DataFrame, options: Settings) -> DataFrame:
+    """Make one home of each *family* of overlapping large homes, where that leaves fewer pairs of blocks."""
+    large = materialize(members.groupBy("home").agg(options.blocks().alias("blocks")).where("blocks > 1"))
+    if large.rows < 2:
+        return members
+    in_large = lookup(members, large, ["home"])
+    firsts = in_large.groupBy("key").agg(F.min("home").alias("family"))
+    families = materialize(in_large.join(firsts, "key").groupBy("home", "blocks").agg(F.min("family").alias("family")))
+    apart = families.frame.groupBy("family").agg(F.expr("sum(bigint(blocks) * blocks) AS apart"))
+    sets = lookup(members, families, ["home"]).select("family", "key", "size").distinct()
+    cheaper = sets.groupBy("family").agg(options.blocks().alias("blocks")).join(apart, "family")
+    merged = families.frame.join(cheaper.where("bigint(blocks) * blocks < apart"), "family", "left_semi")
+    moved = lookup(members, materialize(merged), ["home"], "left").withColumn("home", F.coalesce("family", "home"))
+    return checkpoint(moved.select(members.columns).distinct())
+
+
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
     """A tile for each small home. In the first of its large homes, a set joins two neighbours in a ring of tiles."""
     small = members.where("blocks IS NULL").selectExpr("xxhash64(home) AS tile", "key", "label")
     first = members.where("blocks > 1").groupBy("key", "label").agg(F.min(F.struct("home", "blocks")).alias("first"))
     twice = first.selectExpr("key", "label", "first.*", "explode(array(0L, 1L)) AS step")
-    return small.union(twice.selectExpr("xxhash64(home, pmod(hash(key) + step, blocks))", "key", "label"))
+    tiles = small.union(twice.selectExpr("xxhash64(home, pmod(hash(key) + step, blocks))", "key", "label"))
+    return tiles.withColumn("side", F.lit(False))
 
 
 def _remaining_tiles(members: DataFrame, options: Settings) -> DataFrame:
@@ -271,7 +302,8 @@ def _remaining_tiles(members: DataFrame, options: Settings) -> DataFrame:
         "if(label = largest, loose + pmod(hash(key), joined), pmod(hash(key), loose)) AS own",
         "explode(sequence(0, if(label = largest, loose, loose + joined) - 1)) AS other",
     )
-    return placed.selectExpr("xxhash64(home, least(own, other), greatest(own, other)) AS tile", "key", "label")
+    tile = "xxhash64(home, least(own, other), greatest(own, other)) AS tile"
+    return placed.selectExpr(tile, "key", "label", "own > other AS side")
 
 
 def _link_up(tiles: DataFrame, sets: DataFrame, options: Settings) -> Measured | None:
@@ -301,12 +333,12 @@ def _search_tiles(find_links: Callable, rows: pa.Table) -> Iterator[tuple]:
     token_bytes, byte_offsets = arrays.flat_bytes(rows["tokens"])
     tokens, offsets = token_bytes.view(np.int64), byte_offsets // 8
     weights = arrays.flat_bytes(rows["weights"])[0].view(np.int32)
-    sizes, labels = rows["size"].to_pylist(), rows["label"].to_pylist()
+    sizes, labels, sides = (rows[name].to_pylist() for name in ("size", "label", "side"))
     for start, count in zip(*arrays.runs(rows["tile"].to_numpy())):
         tile, bounds = slice(start, start + count), offsets[start : start + count + 1]
         content = slice(bounds[0], bounds[-1])
         masks = _bit_masks(tokens[content], weights[content], bounds - bounds[0])
-        yield from find_links(masks, sizes[tile], labels[tile])
+        yield from find_links(Tile(masks, sizes[tile], labels[tile], sides[tile]))
 
 
 def _bit_masks(tokens: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> list[int]:

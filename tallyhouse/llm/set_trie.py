@@ -12,6 +12,12 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import groupby
 
+import numpy as np
+
+# After so many searches in vain, the sets are taken to be alike without being similar, as form letters are.
+_PATIENCE = 8
+_MIN_PROBES_AT_ONCE = 32
+
 
 @dataclass(eq=False, slots=True)
 class _Node:
@@ -64,6 +70,39 @@ class SetTrie:
                     pending.append((node, overlap))
         return found
 
+    def similar_to_each(
+        self, masks: Sequence[int], sizes: Sequence[int], threshold: Fraction
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """:meth:`similar` for many other sets in one walk: each set in the tree with the numbers of those like it.
+
+        A node gets, as arrays, the probes that its parent has not ruled out and their overlaps so far.
+        """
+        width = max(map(int.bit_length, [*masks, *self._masks])) // 64 + 1
+
+        def words(mask: int) -> np.ndarray:
+            return np.frombuffer(mask.to_bytes(8 * width, "little"), "<u8")
+
+        table, own_needs = np.column_stack(list(map(words, masks))), threshold.numerator * np.array(sizes)
+        in_lower_words = np.cumsum(np.bitwise_count(table), axis=0, dtype=np.int32) - np.bitwise_count(table)
+        per_element, per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
+        pending = [(self._top, np.arange(len(masks)), 0)]
+        while pending:
+            parent, probes, overlap_above = pending.pop()
+            needs, columns = own_needs[probes], probes if len(probes) < len(masks) else slice(None)
+            for node in parent.children:
+                used = np.flatnonzero(edge := words(node.edge))
+                shared = np.bitwise_count(table[used][:, columns] & edge[used, None])
+                overlap = overlap_above + shared.sum(axis=0, dtype=np.int64)
+                for member in node.members:
+                    if len(found := probes[per_overlap * overlap >= needs + per_element * self._sizes[member]]):
+                        yield member, found
+                if node.children:
+                    word, bit = divmod(node.later_elements.bit_length(), 64)
+                    later = in_lower_words[word, columns] + np.bitwise_count(table[word, columns] & (1 << bit) - 1)
+                    at_most = overlap + np.minimum(later, node.longest_remainder)
+                    if (hopeful := per_overlap * at_most >= needs + per_element * node.smallest_size).any():
+                        pending.append((node, probes[hopeful], overlap[hopeful]))
+
     def remove(self, number: int) -> None:
         """Take a set out, and with it the branches that led only to it."""
         node = self._ends.pop(number)
@@ -73,10 +112,19 @@ class SetTrie:
             node = node.parent
 
 
-def all_links(
-    masks: Sequence[int], sizes: Sequence[int], labels: Sequence[int], threshold: Fraction
-) -> Iterator[tuple[int, int, float]]:
+@dataclass(frozen=True)
+class Tile:
+    """Some sets with their ``labels``. If they have two ``sides``, only the pairs across those must be searched."""
+
+    masks: Sequence[int]
+    sizes: Sequence[int]
+    labels: Sequence[int]
+    sides: Sequence[bool]
+
+
+def all_links(tile: Tile, threshold: Fraction) -> Iterator[tuple[int, int, float]]:
     """The labels of every similar pair, the smaller first, and its similarity."""
+    masks, sizes, labels = tile.masks, tile.sizes, tile.labels
     trie = SetTrie(masks, sizes)
     for probe, label in enumerate(labels):
         trie.remove(probe)
@@ -85,17 +133,16 @@ def all_links(
             yield *sorted([label, labels[other]]), overlap / (sizes[probe] + sizes[other] - overlap)
 
 
-def spanning_links(
-    masks: Sequence[int], sizes: Sequence[int], labels: Sequence[int], threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Pairs of labels that connect exactly what all similar pairs connect. Sets with one label are connected already.
+def spanning_links(tile: Tile, threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """Pairs of labels that connect what the similar pairs connect. Sets with one label are connected already.
 
-    A set leaves the tree as soon as it is reached, so a group of near copies costs about one search.
+    A set leaves the tree as soon as it is reached, so a group of near copies costs about one search. Where
+    searches keep finding nothing, all that remain are made in one walk.
     """
     unreached = defaultdict(list)
-    for number, label in enumerate(labels):
+    for number, label in enumerate(tile.labels):
         unreached[label].append(number)
-    trie = SetTrie(masks, sizes)
+    trie, in_vain = SetTrie(tile.masks, tile.sizes), 0
 
     def reach(label: int) -> list[int]:
         for number in unreached[label]:
@@ -105,6 +152,30 @@ def spanning_links(
     for first in sorted(unreached):
         probes = reach(first) if first in unreached else []
         while probes and unreached:
-            for label in {labels[number] for number in trie.similar(probes.pop(), threshold)}:
+            if in_vain >= _PATIENCE and len(unreached) >= _MIN_PROBES_AT_ONCE:
+                remaining = [*probes, *(number for alike in unreached.values() for number in alike)]
+                yield from _links_in_one_walk(tile, remaining, threshold)
+                return
+            found = {tile.labels[number] for number in trie.similar(probes.pop(), threshold)}
+            in_vain += not found
+            for label in found:
                 probes += reach(label)
                 yield first, label
+
+
+def _links_in_one_walk(tile: Tile, numbers: list[int], threshold: Fraction) -> Iterator[tuple[int, int]]:
+    members = [number for number in numbers if not tile.sides[number]]
+    probes = [number for number in numbers if tile.sides[number]] if any(tile.sides) else members
+    if not members or not probes:
+        return
+
+    def sets(some: list[int]) -> tuple[list[int], list[int]]:
+        return [tile.masks[number] for number in some], [tile.sizes[number] for number in some]
+
+    similar = SetTrie(*sets(members)).similar_to_each(*sets(probes), threshold)
+    groups, probes = np.array(tile.labels), np.array(probes)
+    for member, found in similar:
+        own = groups[members[member]].item()
+        for other in set(groups[probes[found]].tolist()) - {own}:
+            groups[groups == other] = own
+            yield own, other

@@ -4,11 +4,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import _words, jaccard_join, queries
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyhouse.llm.set_trie import SetTrie
 from tests.compare import assert_same_rows
@@ -41,6 +42,9 @@ def groups_of(docs, **options):
 def test_trie_finds_exactly_the_similar_sets(sets, quarters):
     masks, sizes = [mask for mask, _ in sets], [mask.bit_count() + private for mask, private in sets]
     trie = SetTrie(masks, sizes)
+    at_once = {member: found.tolist() for member, found in trie.similar_to_each(masks, sizes, Fraction(quarters, 4))}
+    one_by_one = {probe: sorted(trie.similar(probe, Fraction(quarters, 4))) for probe in range(len(sets))}
+    assert at_once == {probe: found for probe, found in one_by_one.items() if found}
     for probe in range(len(sets)):
         overlaps = {other: (masks[probe] & masks[other]).bit_count() for other in range(probe, len(sets))}
         expected = [other for other, n in overlaps.items() if 4 * n >= quarters * (sizes[probe] + sizes[other] - n)]
@@ -63,6 +67,31 @@ def test_no_link_is_lost_when_families_exceed_a_block(large_data_spark):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_form_letters_meet_once_and_match_brute_force(spark, monkeypatch):
+    dealt, search = [], jaccard_join._search
+    monkeypatch.setattr(jaccard_join, "_search", lambda *given: dealt.append(given[0].count()) or search(*given))
+    rows = list(enumerate(made_up.form_letters(900, words=64)))
+    expected = brute_force(rows)
+    assert_same_rows(groups_of(made_up.documents(spark, rows), block_shingles=256 * 100), expected)
+    assert 100 < len({group for _, _, group in expected}) < 850
+    # Each letter meets each of the nine blocks once, and may have a small home or two besides.
+    assert dealt[-1] < (9 + 2) * 900
+
+
+def test_a_long_text_has_the_same_shingles_in_pieces(monkeypatch):
+    texts = [made_up.prose(1, 300) * 2 + " " + "x" * 500 + " y", " " * 500, "one" + " " * 500 + "two"]
+    whole = [sorted(jaccard_join.shingle_sets(pa.array([text]), 5)[1]) for text in texts]
+    for module in (jaccard_join, _words):
+        monkeypatch.setattr(module, "PIECE_BYTES", 90)
+    assert [list(jaccard_join.shingle_sets(pa.array([text]), 5)[1]) for text in texts] == whole
+
+
+def test_very_long_near_copies_link(spark):
+    words = list(map(str, range(700_000)))
+    docs = made_up.documents(spark, [(1, " ".join(words)), (2, " ".join(words[100_000:]))])
+    assert_same_rows(groups_of(docs), [(1, 699_996, 1), (2, 599_996, 1)])
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     chance = random.Random(0)
     sets = [frozenset(chance.sample("abcdefgh", 6) + [f"own{number}"] * (number % 2)) for number in range(70)]

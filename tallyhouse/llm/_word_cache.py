@@ -11,6 +11,8 @@ import pyarrow as pa
 
 from tallyhouse.llm._arrays import binary_rows, eight_bytes, flat_bytes, mix_pair, offsets_of
 
+PIECE_BYTES = 1 << 19
+
 # A slot holds a word, its length in the last byte of the key, and its ids. Words that do not fit are not remembered.
 _KEY_BYTES, _SLOT_IDS = 32, 16
 _SLOTS_PER_BUCKET = 8
@@ -29,8 +31,24 @@ class WordCache:
         self._tags, self._uses = np.zeros((2, math.ceil(capacity / _SLOTS_PER_BUCKET), _SLOTS_PER_BUCKET), np.uint32)
         self._slots = np.zeros(self._tags.size, [("key", "<u8", _KEY_BYTES // 8), ("ids", np.int32, _SLOT_IDS)])
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some texts and their offsets. ``may_cut`` marks the gaps between bytes at which a word ends."""
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, find_cuts: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts and their offsets. ``find_cuts`` marks the gaps between bytes at which a word ends.
+
+        A single long text is worked through in pieces of whole words, so that memory stays flat.
+        """
+        if len(offsets) > 2 or len(data) <= PIECE_BYTES:
+            return self._encode(data, offsets, find_cuts(data))
+        parts, size = [], PIECE_BYTES
+        while len(data):
+            may_cut = find_cuts(data[:size])
+            if end := len(data) if len(data) <= size else np.flatnonzero(may_cut).max(initial=-1) + 1:
+                parts.append(self._encode(data[:end], np.array([0, end]), may_cut[: end - 1])[0].copy())
+            data, size = data[end:], PIECE_BYTES if end else 2 * size
+        return np.concatenate(parts), np.array([0, sum(map(len, parts))])
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = may_cut
         is_bound[offsets] = True

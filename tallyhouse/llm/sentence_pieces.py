@@ -22,6 +22,7 @@ UNKNOWN_TEXT = " \u2047 "
 _CACHED_WORDS = 400_000
 # A lattice takes some hundred bytes for each byte of a new word.
 _SLICE_BYTES = 1 << 19
+_IDS_AT_ONCE = 1 << 20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", verify: bool = False) -> DataFrame:
@@ -83,15 +84,16 @@ class _Encoder:
         return WordCache(self._transducer.shortest_paths, _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(self._normalise(texts))
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        ids, offsets = self._words.encode(data, offsets, self._may_cut.take(pairs))
+        ids, offsets = self._words.encode(*flat_bytes(self._normalise(texts)), self._find_cuts)
         if self._unknown is not None:
             is_kept = (ids != self._unknown) | (np.roll(ids, 1) != self._unknown)
             is_kept[offsets[offsets < len(ids)]] = True
             ids, offsets = ids[is_kept], offsets_of(is_kept)[offsets]
         return list_rows(ids, np.diff(offsets))
 
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
+        return self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def _normalise(self, texts: pa.Array) -> pa.Array:
         is_empty = pc.equal(texts, "")
         if self._character_map:
@@ -100,10 +102,11 @@ class _Encoder:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
             is_empty = pc.equal(texts, "")
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self._adds_prefix:
-            texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return texts
+        # Each step copies the texts, so those that would change nothing are left out.
+        if pc.match_substring_regex(texts, SPACE_MARK).true_count:
+            texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        prefixed = pc.binary_replace_slice(texts, 0, 0, " ") if self._adds_prefix else texts
+        return pc.if_else(is_empty, texts, prefixed) if is_empty.true_count else prefixed
 
 
 class _Decoder:
@@ -121,13 +124,20 @@ class _Decoder:
 
     def decode(self, rows: pa.Array) -> pa.Array:
         offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
-        spoken = np.append(np.flatnonzero(~self._is_silent.take(ids)), len(ids))
-        firsts = spoken[np.searchsorted(spoken, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += self._unknown + 1
-        data, byte_offsets = flat_bytes(self._spellings.take(ids))
-        texts = binary_rows(data, byte_offsets[offsets])
+        values, content, bounds = rows.flatten(), bytearray(), np.zeros_like(offsets)
+        has_begun = np.zeros(len(rows), bool)
+        for start in range(0, len(values), _IDS_AT_ONCE):
+            ids = values[start : start + _IDS_AT_ONCE].fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
+            own = np.clip(offsets - start, 0, len(ids))
+            spoken = np.append(np.flatnonzero(~self._is_silent.take(ids)), len(ids))
+            firsts = spoken[np.searchsorted(spoken, own[:-1])]
+            ids[firsts[(firsts < own[1:]) & ~has_begun]] += self._unknown + 1
+            has_begun |= firsts < own[1:]
+            data, byte_offsets = flat_bytes(self._spellings.take(ids))
+            content += memoryview(data)
+            bounds += byte_offsets[own]
+        texts = binary_rows(np.frombuffer(content, np.uint8), bounds)
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:

@@ -147,7 +147,7 @@ class _Encoder:
         if not self._splits_into_words:
             return _encode_each(self._tokenizer, texts.to_pylist())
         data, offsets = arrays.flat_bytes(texts)
-        return self._words.encode(data, offsets, self._safe_cuts(data))
+        return self._words.encode(data, offsets, self._safe_cuts)
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """After which bytes the byte-level pattern splits for certain, whatever stands around them."""

@@ -40,9 +40,22 @@ def test_each_stage_acts_on_its_own_input(spark, sample_dir, sample_rows, tmp_pa
 
 def test_odd_rows(spark, odd_docs, sample_dir, tmp_path):
     docs = odd_docs.selectExpr("*", "if(doc_id > 4, 'xx', NULL) AS lang", "bigint(NULL) AS n_chars")
+    docs = docs.selectExpr("*", "'mine' AS n_tokens", "'mine' AS round_trip")
     results = stage_results(spark, docs, sample_dir, tmp_path)
     assert list(map(len, results)) == [9, 7, 7, 7, 7]
     assert all(row[name] == "mine" for row in results[-2] for name in made_up.CLASHING_COLUMNS)
+    assert all((row.n_tokens, row.round_trip, row.key) == (len(row.ids), True, "mine") for row in results[-1])
+
+
+def test_each_stage_reads_a_very_long_text_to_its_end(spark, sample_dir, sample_rows, tmp_path):
+    # The password is made up for the test.
+    item, long = sample_rows("benchmark")[0]["text"], [made_up.prose(seed, 2000) * 220 for seed in range(3)]
+    texts = ["1 " * 1_200_000 + "word", f"{long[0]} {item}", f"{long[1]} pwd = 'Zq8!xW7k'", long[2], f"{long[2]} more"]
+    docs = made_up.documents(spark, list(enumerate([*texts, f"{long[2]} {made_up.prose(9, 2000)}"])))
+    results = stage_results(spark, docs.selectExpr("*", "'xx' AS lang"), sample_dir, tmp_path)
+    kept = [sorted(row.doc_id for row in rows) for rows in results]
+    assert kept == [[0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 5], *[[0, 2, 3, 5]] * 3]
+    assert all(row.round_trip and row.text.endswith(f"'{MASK}'") == (row.doc_id == 2) for row in results[-1])
 
 
 def test_empty_tables(spark, sample_dir, tmp_path):

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import _word_cache, queries, sentence_pieces
 from tallyhouse.llm.character_map import CharacterMap
 from tallyhouse.llm.piece_model import PieceModel
 from tallyhouse.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -54,6 +54,15 @@ def test_sample_matches_the_library(spark, sample_dir, sample_rows, library):
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in results)
 
 
+def test_a_long_text_is_the_same_in_pieces(model, library, monkeypatch):
+    monkeypatch.setattr(_word_cache, "PIECE_BYTES", 100)
+    monkeypatch.setattr(sentence_pieces, "_IDS_AT_ONCE", 7)
+    text = "".join(tricky_texts(library, 60))
+    assert sentence_pieces._Encoder(model).encode(pa.array([text])).to_pylist() == [library.encode(text)]
+    rows = [[library.bos_id()] * 9 + library.encode(text), [], library.encode("one more")]
+    assert sentence_pieces._Decoder(model).decode(pa.array(rows)).to_pylist() == list(map(library.decode, rows))
+
+
 def test_odd_rows_match_the_library(spark, model, library):
     unbroken = made_up.prose(1, 3000, "etaoinsr").replace(" ", "")
     docs = made_up.documents(spark, [*made_up.ODD_ROWS, *enumerate([unbroken, *tricky_texts(library, 3000)])])

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import _word_cache
 from tallyhouse.llm._arrays import flat_bytes, list_rows, offsets_of
 from tallyhouse.llm._word_cache import WordCache
 
@@ -20,7 +21,7 @@ def encode_words(words):
 
 def encode(cache, texts):
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
-    ids, offsets = cache.encode(data, offsets, data[1:] == ord(" "))
+    ids, offsets = cache.encode(data, offsets, lambda some: some[1:] == ord(" "))
     return list_rows(ids, np.diff(offsets)).to_pylist()
 
 
@@ -33,6 +34,14 @@ def test_the_ids_do_not_depend_on_what_is_remembered(capacity):
         assert encode(cache, texts) == list(map(spell, texts))
 
 
+def test_a_long_text_is_encoded_in_pieces_of_whole_words(monkeypatch):
+    monkeypatch.setattr(_word_cache, "PIECE_BYTES", 20)
+    words, asked = [f" é{number}" * (1 + number % 2) + "x" * (70 * (number == 40)) for number in range(99)], []
+    cache = WordCache(lambda some: asked.append(some.to_pylist()) or encode_words(some), 10_000)
+    assert encode(cache, ["".join(words)]) == [spell("".join(words))]
+    assert {word.strip() for some in asked for word in some} == set("".join(words).split()) and len(asked) > 20
+
+
 def test_a_remembered_word_is_not_encoded_again():
     asked = []
     cache = WordCache(lambda words: asked.extend(words.to_pylist()) or encode_words(words), 10_000)

@@ -28,9 +28,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times the power of two that brings it near length 1, which prevents overflow and changes no digit."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Each row at length 1, however large or small its components are."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    scaled = rescaled(vectors)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

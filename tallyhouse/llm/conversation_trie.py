@@ -139,11 +139,14 @@ def _sum_within_tasks(digested: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
     so_far, whole = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     numbered = digested.withColumns({"depth": F.count("*").over(so_far), "turns": F.count("*").over(whole)})
-    return numbered.withColumns({name: F.sum(F.expr(own)).over(so_far.orderBy("depth")) for name, own in _SUMMANDS.items()})
+    sums = {name: F.sum(F.expr(own)).over(so_far.orderBy("depth")) for name, own in _SUMMANDS.items()}
+    return numbered.withColumns(sums)
 
 
 def _sum_across_tasks(digested: DataFrame) -> DataFrame:
-    placed = number_sorted(digested.withColumn("part", F.spark_partition_id()), ["conv_id", *_ORDER, "part"], "place").frame
+    # With its partition in the order, even a turn that is repeated very often is spread over several ranges.
+    parted = digested.withColumn("part", F.spark_partition_id())
+    placed = number_sorted(parted, ["conv_id", *_ORDER, "part"], "place").frame
     starts = materialize(placed.groupBy("conv_id").agg(F.min("place").alias("start")))
     numbered = lookup(placed, starts, ["conv_id"]).withColumn("depth", F.expr("place - start + 1"))
     sums = running_sums(numbered, "depth", {name: F.sum(F.expr(own)) for name, own in _SUMMANDS.items()}, ["conv_id"])

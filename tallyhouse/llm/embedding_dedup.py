@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm import rotation_codes
 from tallyhouse.llm._tasks import map_slices, map_small_groups, unused_name
-from tallyhouse.llm._vectors import as_matrix, has_direction, unit_rows
+from tallyhouse.llm._vectors import as_matrix, has_direction, rescaled, unit_rows
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
@@ -38,6 +38,7 @@ CORE_SAMPLE = 2048
 
 _NO_CORE = -1
 _MIN_SAMPLED_MEMBERS = 3
+_VALUES_AT_ONCE = 1 << 16
 # Far more than the rounding error of a cosine in double precision.
 _MARGIN = 1e-9
 
@@ -112,7 +113,7 @@ def near_duplicate_vectors(
 def drop_near_duplicate_vectors(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", by: str | None = None, **settings: float
 ) -> DataFrame:
-    """Keep, with their columns unchanged, the rows that have the smallest id of their :func:`near_duplicate_vectors`."""
+    """Keep, with their columns unchanged, the rows with the smallest id among their :func:`near_duplicate_vectors`."""
     named = {"id": F.col(id_col), "vector": F.col(vector_col), "label": F.col(by) if by else F.lit(0)}
     boxed = rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in named.items()))
     return near_duplicate_vectors(boxed, *named, **settings).where("id <=> component_id").select("row.*")
@@ -174,7 +175,7 @@ def _find_links(encoded: DataFrame, options: Settings) -> Measured:
     tiles = _tiles(encoded, options.block_vectors)
     place = "tile long, key long, table int, cell long, first long, second long, block long"
     undecided = map_small_groups(tiles, "tile", place, partial(_screen_tiles, options))
-    filled = undecided.join(encoded.select("key", "group", "length", "record", "vector", "cells", "core", "copies"), "key")
+    filled = undecided.join(encoded.drop("label", "first_id", "draw", "members"), "key")
     return store(map_small_groups(filled, "tile", "key long, linked long, root long", partial(_link_tiles, options)))
 
 
@@ -184,7 +185,7 @@ def _tiles(encoded: DataFrame, block_vectors: int) -> DataFrame:
     Within a cell, the blocks of the vectors outside any core come first, and then those of each core.
     """
     cell = ["group", "table", "cell"]
-    placed = encoded.selectExpr("key", "group", "length", "record", "core", "draw", "posexplode(cells) AS (table, cell)")
+    placed = encoded.selectExpr("*", "posexplode(cells) AS (table, cell)")
     in_cell = f"OVER (PARTITION BY {', '.join(f'`{name}`' for name in cell)}"
     spans = (
         placed.groupBy(*cell, "core")
@@ -198,7 +199,8 @@ def _tiles(encoded: DataFrame, block_vectors: int) -> DataFrame:
         .where(f"blocks > {skipped}")
         .selectExpr("*", "earlier + pmod(draw, own) AS block", f"explode(sequence(0, blocks - {skipped} - 1)) AS step")
         .withColumn("other", F.expr(f"if(step < earlier, step, step + {skipped})"))
-        .selectExpr("key", "length", "record", *cell, "least(block, other) AS first", "greatest(block, other) AS second", "block")
+        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+        .select("key", "length", "record", *cell, "first", "second", "block")
         .withColumn("tile", F.xxhash64(*cell, "first", "second"))
     )
 
@@ -247,10 +249,12 @@ def _link_tiles(options: Settings, rows: pa.Table) -> np.ndarray:
 
 def _cosines(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The exact cosines of some pairs of rows. Scaling by powers of two changes no digit, and prevents overflow."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    squares, step = np.vecdot(scaled, scaled), (1 << 16) // vectors.shape[1] + 1
-    products = [np.vecdot(scaled[ones[at : at + step]], scaled[others[at : at + step]]) for at in range(0, len(ones), step)]
-    return np.concatenate([[], *products]) / np.sqrt(squares[ones] * squares[others])
+    """The exact cosines of some pairs of rows."""
+    scaled, products, step = rescaled(vectors), np.zeros(len(ones)), _VALUES_AT_ONCE // vectors.shape[1] + 1
+    for part in (slice(at, at + step) for at in range(0, len(ones), step)):
+        products[part] = np.vecdot(scaled[ones[part]], scaled[others[part]])
+    squares = np.vecdot(scaled, scaled)
+    return products / np.sqrt(squares[ones] * squares[others])
 
 
 def _roots(count: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
@@ -278,7 +282,8 @@ def _summarise(encoded: DataFrame, links: Measured) -> Measured:
         members = checkpoint(trees.toDF("key", "tree").join(encoded.select("key", "first_id"), "key"))
         smallest = materialize(members.groupBy("tree").agg(F.min("first_id").alias("smallest")))
         reached = materialize(lookup(members, smallest, ["tree"]).select("key", "smallest"))
-        linked = lookup(linked, reached, ["key"], "left", hot=()).withColumn("component_id", F.least("first_id", "smallest"))
+        joined = lookup(linked, reached, ["key"], "left", hot=())
+        linked = joined.withColumn("component_id", F.least("first_id", "smallest"))
     summary = store(linked.select("label", "vector", "n_links", "component_id"))
     links.release()
     return summary

@@ -108,13 +108,15 @@ def minres(times: Product, right_sides: np.ndarray, steps: int) -> np.ndarray:
     return solution
 
 
-def _corrections(times: Product, known: np.ndarray, values: np.ndarray, residuals: np.ndarray, steps: int) -> np.ndarray:
+def _corrections(
+    times: Product, known: np.ndarray, values: np.ndarray, residuals: np.ndarray, steps: int
+) -> np.ndarray:
     """Roughly solve P (A - value) P t = -residual for each pair, where P removes all ``known`` directions."""
     return minres(lambda block: _without(times(block) - block * values, known), -_without(residuals, known), steps)
 
 
 def _rayleigh_ritz(basis: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best approximations within a nearly orthonormal ``basis``, largest first: values, vectors and their images."""
+    """The best approximations within a nearly orthonormal ``basis``, largest first: values, vectors and images."""
     # Without this step, the rounding errors of all earlier rotations would add up.
     straight = np.linalg.inv(np.linalg.cholesky(basis.T @ basis)).T
     projected = straight.T @ (basis.T @ images) @ straight

@@ -129,7 +129,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, is_query: bool) -> Da
 
 
 def _on_sphere(vectors: np.ndarray, radius: float | None) -> np.ndarray:
-    """Unit vectors with one more coordinate, which keep each query's order of inner products. Queries have no radius."""
+    """Unit vectors with one more coordinate, which keep a query's order of inner products. Queries have no radius."""
     if radius is None:
         return np.pad(unit_rows(vectors), ((0, 0), (0, 1)))
     points = vectors / radius
@@ -170,16 +170,17 @@ def _calibrate(
 def _route_slices(routers: dict[int, _Router], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for length, router in routers.items():
+            alike = batch.filter(pc.equal(batch["length"], length))
             for is_query in (False, True):
-                if rows := batch.filter(pc.and_(pc.equal(batch["length"], length), pc.equal(batch["is_query"], is_query))):
+                if rows := alike.filter(pc.equal(alike["is_query"], is_query)):
                     yield [*rows.columns, router.routes(as_matrix(rows["vector"]), is_query)]
 
 
 def _search(placed: DataFrame, k: int, block_values: int) -> DataFrame:
     """Rank, for each query, the vectors that have one of its ``keys`` in any ``shard``."""
     shard, cost = ["length", "shard"], f"greatest(length, {_MIN_VECTOR_COST}) / {block_values}"
-    blocks = {name: f"ceil(count_if({side}) * {cost})" for name, side in (("wide", "is_query"), ("high", "NOT is_query"))}
-    grids = placed.groupBy(shard).agg(*(F.expr(count).alias(name) for name, count in blocks.items()))
+    counts = f"ceil(count_if(is_query) * {cost}) AS wide", f"ceil(count_if(NOT is_query) * {cost}) AS high"
+    grids = placed.groupBy(shard).agg(*map(F.expr, counts))
     tiles = (
         lookup(placed, materialize(grids.where("wide * high > 0")), shard)
         .withColumn("own", F.expr("pmod(xxhash64(id), if(is_query, wide, high))"))
@@ -211,7 +212,8 @@ def _search_tile(k: int, tile: pa.Table) -> list:
 
 def _probed_buckets(probes: pa.ChunkedArray, keys: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each bucket, the rows of the queries that probe it, some at a time, and those of its vectors."""
-    askers, probes, keys = pc.list_parent_indices(probes).to_numpy(), *(pc.list_flatten(one).to_numpy() for one in (probes, keys))
+    askers = pc.list_parent_indices(probes).to_numpy()
+    probes, keys = (pc.list_flatten(lists).to_numpy() for lists in (probes, keys))
     by_probe, by_key = np.argsort(probes), np.argsort(keys)
     starts, sizes = arrays.runs(keys[by_key])
     firsts, ends = (np.searchsorted(probes[by_probe], keys[by_key[starts]], side) for side in ("left", "right"))

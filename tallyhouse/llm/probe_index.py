@@ -18,7 +18,7 @@ _PROBE_COST = 100
 
 
 class ProbeHashes:
-    """The keys of several ``tables``, each from ``hashes`` Gaussian projections that are cut into slots of ``width``."""
+    """The keys of several ``tables``, each from ``hashes`` Gaussian projections cut into slots of ``width``."""
 
     def __init__(self, dimensions: int, tables: int, hashes: int, width: float):
         random, self.tables = np.random.default_rng(0), tables
@@ -72,7 +72,13 @@ class ProbeIndex(ProbeHashes):
 
 
 def choose_hashes(
-    queries: np.ndarray, nearest: np.ndarray, sample: np.ndarray, owners: np.ndarray, count: int, tables: int, recall: float
+    queries: np.ndarray,
+    nearest: np.ndarray,
+    sample: np.ndarray,
+    owners: np.ndarray,
+    count: int,
+    tables: int,
+    recall: float,
 ) -> tuple[ProbeHashes, int]:
     """The hash functions and the number of probes that reach ``recall`` with the least work.
 
@@ -85,7 +91,8 @@ def choose_hashes(
         while True:
             index = ProbeIndex(sample, tables, hashes, width)
             sequences = index.probe_sequences(queries)
-            probes = np.sort(_probes_needed(sequences, index.keys(nearest), owners))[math.ceil(recall * len(owners)) - 1]
+            needed = np.sort(_probes_needed(sequences, index.keys(nearest), owners))
+            probes = needed[math.ceil(recall * len(needed)) - 1]
             if probes < math.inf:
                 probes = max(int(probes), tables)
                 share = len(index.candidates(sequences[:, :probes])) / len(queries) / len(sample)

@@ -224,7 +224,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of one label whose cosine is 0.93 or more, and mark the one of each group that stays."""
     groups = embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), by="label")
-    return groups.selectExpr("vec_id", "n_links", "bigint(component_id) AS component_id", "vec_id <=> component_id AS kept")
+    component = F.col("component_id").cast("long")
+    return groups.select("vec_id", "n_links", component, component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
 EMBEDDING_DUPLICATES_SQL = """

@@ -29,7 +29,7 @@ def record_type(dimensions: int) -> np.dtype:
 
 
 def encode(units: np.ndarray, draws: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The records of unit vectors. ``seed`` chooses the rotation, and each vector's integer in ``draws`` its rounding."""
+    """The records of unit vectors. ``seed`` chooses the rotation, and a vector's integer in ``draws`` its rounding."""
     rotated = units @ _rotation(units.shape[1], seed)
     bits, records = rotated.shape[1], np.empty(len(units), record_type(units.shape[1]))
     low, step = rotated.min(axis=1, keepdims=True), np.ptp(rotated, axis=1, keepdims=True) / _TOP_LEVEL

@@ -52,8 +52,10 @@ def test_links_near_the_threshold_match_brute_force(request, session, block_vect
     chain = [units[:1]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.94, chance))
-    crowd = turned(units[[1] * 450], chance.uniform(0.93, 1, 450) ** chance.choice([0.02, 1], 450, p=[0.8, 0.2]), chance)
-    vectors = np.vstack([units, turned(units, chance.uniform(0.92, 0.94, 500), chance), *chain, crowd, units[[1, 2] * 40]])
+    closeness = chance.uniform(0.93, 1, 450) ** chance.choice([0.02, 1], 450, p=[0.8, 0.2])
+    crowd = turned(units[[1] * 450], closeness, chance)
+    borderline = turned(units, chance.uniform(0.92, 0.94, 500), chance)
+    vectors = np.vstack([units, borderline, *chain, crowd, units[[1, 2] * 40]])
     kinds = np.where(np.arange(len(vectors)) % 100 == 50, "rare", "common")
     order = chance.permutation(len(vectors))
     vectors, kinds = vectors[order] * chance.choice([1, 1, 3e-5, 700], (len(vectors), 1)), kinds[order]
@@ -91,6 +93,7 @@ def test_odd_rows(spark):
 
 
 def test_the_smallest_id_of_each_group_stays(spark):
-    table = made_up.embeddings(spark, [(3, [1.0, 0.0], "a"), (2, [1.0, 0.0], "b"), (1, None, None), (0, [0.0, 1.0], "a")])
+    rows = [(3, [1.0, 0.0], "a"), (2, [1.0, 0.0], "b"), (1, None, None), (0, [0.0, 1.0], "a")]
+    table = made_up.embeddings(spark, rows)
     assert_same_rows(drop_near_duplicate_vectors(table).collect(), table.where("vec_id < 3").collect())
     assert drop_near_duplicate_vectors(table.limit(0)).collect() == []

@@ -81,7 +81,7 @@ def clustered(spark, count):
 
 def test_clustered_vectors_travel_a_fixed_number_of_times(spark, monkeypatch):
     shuffled, deal = [], neighbours.map_groups
-    monkeypatch.setattr(neighbours, "map_groups", lambda rows, *rest: shuffled.append(rows.count()) or deal(rows, *rest))
+    monkeypatch.setattr(neighbours, "map_groups", lambda *given: shuffled.append(given[0].count()) or deal(*given))
     totals = []
     for table in (clustered(spark, 4000), clustered(spark, 16_000)):
         shuffled.clear()

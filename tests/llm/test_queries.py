@@ -20,12 +20,14 @@ def odd_corpus_dir(tmp_path_factory):
     items = [None, "", "two", "ONE, two!", chain[0][:200], chain[0][:200], chain[-1][300:]]
     urls = [None, "", "example.org/es/", "x://EXAMPLE.org/en/12?a#b", "x://a.example.org/ES/", "x://org", "x://com/de/"]
     vectors = [*made_up.UNUSABLE_VECTORS, [1.0, 0.0], [3.0, 1.0], [3.0, 2.0], [3.0, 2.0, 0.0], *[[0.0, 1.0]] * 4]
-    turns = [(1, None, None, "é"), (1, 0, "user", None), (2, 5, "", "é"), (2, 9, "user", ""), (3, 0, "", "é"), (4, 0, "é", "")]
+    labels = [1] * (len(vectors) - 2) + [2, None]
+    turns = [(1, None, None, "é"), (1, 0, "user", None), (2, 5, "", "é"), (2, 9, "user", "")]
+    turns += [(3, 0, "", "é"), (4, 0, "é", "")]
     tables = {
         "documents": {"doc_id": range(len(texts)), "text": texts},
         "benchmark": {"item_id": range(5, 5 + len(items)), "text": items},
         "pages": {"page_id": range(len(urls)), "url": urls},
-        "embeddings": {"vec_id": range(len(vectors)), "embedding": vectors, "label": [*[1] * (len(vectors) - 2), 2, None]},
+        "embeddings": {"vec_id": range(len(vectors)), "embedding": vectors, "label": labels},
         "conversations": dict(zip(["conv_id", "turn", "role", "text"], zip(*turns))),
     }
     folder = tmp_path_factory.mktemp("corpus")

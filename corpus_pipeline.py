@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language cannot be told, among them all null texts and those without letters.
 
     The languages are learned from the documents that have a ``lang`` and are not held out. If there are
-    none, only the texts without letters go. A repeated row is judged like its copy.
+    none, only the texts without letters go. A repeated row is judged like its copy, and a very long text
+    whole, piece by piece.
     """
     return language.drop_unidentified(docs, language.fit_languages(docs.where(~queries.is_held_out())))
 
@@ -37,23 +38,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies and near copies.
 
-    Null ids rank last. Null and blank texts are like no other and stay.
+    Null ids rank last. Null and blank texts are like no other and stay. A very long text counts with all its
+    shingles.
     """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
+    """Drop every row that has ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null texts stay. A very long text is searched to its end.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and keep all rows. ``n_chars`` changes only where the text does."""
+    """Mask the credentials in every text, however long either is, and keep all rows.
+
+    ``n_chars`` changes only where the text does.
+    """
     return secret_scan.mask_secrets(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add to every row its SentencePiece ``ids``, ``n_tokens`` and ``round_trip``. Null and empty texts have no ids."""
+    """Add to every row its SentencePiece ``ids``, ``n_tokens`` and ``round_trip``, which replace any such columns.
+
+    Null and empty texts have no ids, and a very long one has all of its own.
+    """
     model = PieceModel.load(queries.tokenizer_path(queries.PIECE_MODEL))
     return sentence_pieces.encode_pieces(docs, model, verify=True).withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,7 @@ COUNTS = "complaint_counts"
 SEED = "first_complaint_versions"
 
 _GROUP = "product string, month date, resolution string"
-# One entry of the state holds the complaints whose ids agree but for so many bits.
-_ID_BITS = 14
+_STATE = "updated_at long, update_id long, place string"
 _BEFORE_ANY_UPDATE = -(2**63)
 
 
@@ -30,7 +29,7 @@ def keep_counts(complaints: DataFrame, updates: DataFrame, lake: Lake, every: st
 
     A streaming aggregation cannot take a row back out of a group. So the stream's state keeps the current
     version of each complaint, and emits a move when a newer one arrives. The stored complaints enter it
-    once, as the oldest versions. After that, a batch touches only the ranges of ids that it updates.
+    once, as the oldest versions. After that, a batch reads and writes only the complaints that it changes.
     """
     ship_library(lake.spark)
     stored, schema = _versions(as_first_versions(complaints)), StructType.fromDDL(f"{_GROUP}, complaint_count long")
@@ -38,13 +37,12 @@ def keep_counts(complaints: DataFrame, updates: DataFrame, lake: Lake, every: st
         lake.replace(SEED, stored)
     arriving = lake.spark.readStream.schema(stored.schema).parquet(lake.path(SEED)).unionByName(_versions(updates))
     # Each task passes on only its newest version of a complaint, however many it has read.
-    by_range = arriving.mapInPandas(lambda batches: map(_newest, batches), stored.schema).groupBy("id_range")
-    moves = by_range.applyInPandasWithState(
-        _move, "place string, change long", "versions binary", "append", GroupStateTimeout.NoTimeout
-    )
+    by_id = arriving.mapInPandas(lambda batches: map(_newest, batches), stored.schema).groupBy("complaint_id")
+    moves = by_id.applyInPandasWithState(_move, "old string, new string", _STATE, "append", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, number: int) -> None:
-        changes = batch.select(F.from_json("place", _GROUP).alias("place"), "change").select("place.*", "change")
+        signed = batch.selectExpr("stack(2, old, -1L, new, 1L) AS (place, change)").dropna()
+        changes = signed.select(F.from_json("place", _GROUP).alias("place"), "change").select("place.*", "change")
         both = lake.read_latest_batch(COUNTS, schema, before=number).union(changes)
         counts = both.groupBy(*schema.names[:-1]).agg(F.sum("complaint_count").alias("complaint_count"))
         lake.write_batch(COUNTS, counts.where("complaint_count > 0"), number)
@@ -57,7 +55,6 @@ def _versions(complaints: DataFrame) -> DataFrame:
     """Each row's age and its group as ``place``, all without nulls."""
     microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', updated_at)")
     return complaints.select(
-        F.shiftright("complaint_id", _ID_BITS).alias("id_range"),
         "complaint_id",
         F.coalesce(microseconds, F.lit(_BEFORE_ANY_UPDATE)).alias("updated_at"),
         F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE)).alias("update_id"),
@@ -70,11 +67,9 @@ def _newest(versions: pd.DataFrame) -> pd.DataFrame:
 
 
 def _move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one range of ids up to date, and give the ``change`` in the count of each ``place``."""
-    current = pd.read_parquet(io.BytesIO(state.get[0])) if state.exists else None
-    before = pd.Series(dtype="int64") if current is None else current["place"].value_counts()
-    for batch in batches:
-        current = _newest(pd.concat([current, batch]))
-    state.update((current.to_parquet(index=False),))
-    changes = current["place"].value_counts().sub(before, fill_value=0).astype("int64")
-    yield pd.DataFrame({"place": changes.index, "change": changes.to_numpy()})[changes.to_numpy() != 0]
+    """Bring one complaint up to date, and give its ``old`` and ``new`` place if it has a newer version."""
+    newest = max(tuple(version) for batch in batches for _, *version in batch.to_numpy().tolist())
+    if not state.exists or newest > state.get:
+        move = np.array([[state.get[-1] if state.exists else None, newest[-1]]], object)
+        state.update(newest)
+        yield pd.DataFrame(move, columns=["old", "new"])

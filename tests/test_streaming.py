@@ -95,6 +95,17 @@ def test_later_batches_do_not_read_the_stored_complaints(spark, tmp_path):
     assert_same_rows(counts.collect(), [row.values() for row in expected])
 
 
+def test_the_state_that_a_batch_writes_follows_its_updates(spark, tmp_path):
+    tables = made_up.odd_tables()
+    data_dir = made_up.write_tables(tmp_path / "in", {"complaints": tables["complaints"], "complaint_updates": []})
+    written = []
+    for part, updates in enumerate([[], tables["complaint_updates"][:10]], start=1):
+        made_up.write_file(data_dir, "complaint_updates", updates, part)
+        streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))
+        written.append(sum(path.stat().st_size for path in (tmp_path / "out").rglob("*.changelog")))
+    assert 0 < written[1] - written[0] < written[0] / 20
+
+
 def test_salts_stay_as_they_were_at_the_first_start(spark, tmp_path):
     sessions = (new_session(spark, {"spark.sql.shuffle.partitions": count}) for count in ("500", "7"))
     assert [state_partitions(Lake(session, str(tmp_path)), "alerts") for session in sessions] == [500, 500]

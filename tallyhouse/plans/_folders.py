@@ -87,7 +87,7 @@ def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_totals(for_analysis(staged_payments(spark, data_dir)))
 
 
-def volume_series(spark: SparkSession, data_dir: str, series: Callable[[DataFrame], DataFrame], *order: str) -> DataFrame:
+def volume_series(spark: SparkSession, data_dir: str, series: Callable, *order: str) -> DataFrame:
     """A ``series`` of the :func:`payment_totals` in ``order``. Over a warehouse's totals, that is a single stage."""
     summary = series(payment_totals(spark, data_dir))
     return summary.orderBy(*order) if Warehouse.exists(Lake(spark, data_dir)) else sorted_summary(summary, *order)

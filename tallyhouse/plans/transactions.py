@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis import amounts, balances, sketches, volumes
 from tallyhouse.functions.calendar import sim_day
 from tallyhouse.operators.materialize import checkpoint
-from tallyhouse.operators.ordering import sorted_summary
 from tallyhouse.plans._folders import optional_report, output_lake, payment_totals, valid_payments, volume_series
 from tallyhouse.plans._sql import VALID
 from tallyhouse.session import run_together
 
 
-def _daily_series(spark: SparkSession, data_dir: str, series: Callable[[DataFrame], DataFrame], *order: str) -> DataFrame:
+def _daily_series(spark: SparkSession, data_dir: str, series: Callable, *order: str) -> DataFrame:
     return volume_series(spark, data_dir, lambda totals: series(volumes.daily_totals(totals)), *order)
 
 

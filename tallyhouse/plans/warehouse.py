@@ -266,7 +266,8 @@ def fact_incremental_append(
 ) -> DataFrame:
     """Append new payments to a copy of the stored warehouse, reusing its keys, and return the appended facts."""
     lake, source = output_lake(spark, data_dir, out_dir), Lake(spark, payments_dir or data_dir)
-    live, payments = incremental.extendable(lake) or _copy_warehouse(data_dir, lake), staged_payments(spark, source.root)
+    payments = staged_payments(spark, source.root)
+    live = incremental.extendable(lake) or _copy_warehouse(data_dir, lake)
     if holds_ingest(source):
         extended = incremental.append_ingested(live, payments, staged_files(spark, source.root))
     else:

@@ -98,6 +98,7 @@ STORED_TYPES = _columns(id=LongType(), type_name=StringType())
 STORED_STEPS = _columns(step=IntegerType())
 
 # What a load makes of these tables, where it differs.
-FACTS = StructType([*TRACED_FACTS[:4], *_columns(log_amount=DoubleType(), balance_drain=DoubleType()), *TRACED_FACTS[4:]])
+_FEATURES = _columns(log_amount=DoubleType(), balance_drain=DoubleType())
+FACTS = StructType([*TRACED_FACTS[:4], *_FEATURES, *TRACED_FACTS[4:]])
 TYPE_DIMENSION = _columns(id=IntegerType(), type_name=StringType())
 TIME_DIMENSION = _columns(step=IntegerType(), sim_day=IntegerType(), sim_week=IntegerType(), hour_of_day=IntegerType())

@@ -37,7 +37,7 @@ _LINE_CONTENT = r"if(endswith(line, '\r'), string(left(binary(line), octet_lengt
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The ``records`` of some files, and their ``profiles``: ``file_name``, ``header``, ``data_records``, ``checksum``."""
+    """The ``records`` of files, and their ``profiles``: ``file_name``, ``header``, ``data_records``, ``checksum``."""
 
     records: DataFrame
     profiles: DataFrame
@@ -125,7 +125,8 @@ def _find_blocks(lines: DataFrame) -> Measured:
         return blocks
     doubtful = materialize(blocks.frame.where("NOT is_regular").select("file").distinct())
     followed = _summarise(lookup(described, doubtful, ["file"], "left_semi"), csv_quoting.by_following)
-    return _lay_out(followed.unionByName(lookup(blocks.frame.select(summaries.columns), doubtful, ["file"], "left_anti")))
+    sound = lookup(blocks.frame.select(summaries.columns), doubtful, ["file"], "left_anti")
+    return _lay_out(followed.unionByName(sound))
 
 
 def _summarise(lines: DataFrame, with_state: Callable) -> DataFrame:
@@ -176,7 +177,10 @@ def _lay_out(summaries: DataFrame) -> Measured:
         "counted_before": F.expr("sum(counted)").over(in_task) - F.col("counted"),
     }
     head = "if(loose = lines, int(records_before = 0), if(starts_inside OR records_before = 0, head, 0))"
-    outcomes = "readings[outside_reading].tail > 0 AS from_outside", "readings[1 - outside_reading].tail > 0 AS from_inside"
+    outcomes = (
+        "readings[outside_reading].tail > 0 AS from_outside",
+        "readings[1 - outside_reading].tail > 0 AS from_inside",
+    )
     blocks = (
         csv_quoting.chain(summaries.selectExpr("*", *outcomes), "starts_inside", in_file, F.lit(0))
         .selectExpr(*summaries.columns, "starts_inside", "(outside_reading + int(starts_inside)) % 2 AS reading")

@@ -30,9 +30,8 @@ def with_quote_counts(lines: DataFrame) -> DataFrame:
 def with_outcomes(lines: DataFrame) -> DataFrame:
     """Add whether each line ends inside quotes when it is entered ``from_outside`` them, and ``from_inside``."""
     line, has_quotes = F.col("line"), F.expr("quotes > 0")
-    return lines.withColumns(
-        {"from_outside": has_quotes & line.rlike(_OPENS_FIELD), "from_inside": ~has_quotes | line.rlike(_STAYS_IN_FIELD)}
-    )
+    from_outside, from_inside = has_quotes & line.rlike(_OPENS_FIELD), ~has_quotes | line.rlike(_STAYS_IN_FIELD)
+    return lines.withColumns({"from_outside": from_outside, "from_inside": from_inside})
 
 
 def by_counting(lines: DataFrame, name: str, reading: int | str) -> DataFrame:
@@ -55,12 +54,13 @@ def in_block() -> WindowSpec:
 
 
 def chain(pieces: DataFrame, name: str, in_order: WindowSpec, at_first: Column) -> DataFrame:
-    """Add as ``name`` whether each of consecutive lines or blocks starts inside quotes. The first does if odd ``at_first``.
+    """Add as ``name`` whether each of consecutive lines or blocks starts inside quotes.
 
-    By its ``from_outside`` and ``from_inside``, a piece keeps the state, flips it, or settles it. So it is enough
-    to count the flips since the state was last settled.
+    The first does if ``at_first`` is odd. By its ``from_outside`` and ``from_inside``, a piece keeps the state,
+    flips it, or settles it. So it is enough to count the flips since the state was last settled.
     """
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     flipped = pieces.withColumn("flips", F.expr("count_if(from_outside AND NOT from_inside)").over(earlier))
     settled = F.last(F.expr("if(from_outside = from_inside, int(from_outside) + flips, NULL)"), ignorenulls=True)
-    return flipped.withColumn(name, (F.coalesce(settled.over(earlier), at_first) + F.col("flips")) % 2 == 1).drop("flips")
+    state = F.coalesce(settled.over(earlier), at_first) + F.col("flips")
+    return flipped.withColumn(name, state % 2 == 1).drop("flips")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.ingest import deliveries, payments, register
+from tallyhouse.ingest import payments, register
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner

@@ -31,7 +31,7 @@ def restate_days(lake: Lake, files: CsvFiles, first_day: int, last_day: int, str
     live = incremental.extendable(lake) or Warehouse.open(lake)
 
     def folders_of_days(version: Version) -> list[str]:
-        return [part.folder for part in version.parts[FACTS] if part.day is not None and first_day <= part.day <= last_day]
+        return [part.folder for part in version.parts[FACTS] if part.lies_within(first_day, last_day)]
 
     with deliveries.failing_as_ingest("transactions"):
         checked_files = payments.inspect_all_files(files, incremental.register_of(live), strict)

@@ -58,8 +58,7 @@ class Draft:
     def remove_days(self, first: int, last: int) -> None:
         """Leave out the stored facts of these days and all between."""
         self._is_removed = calendar.sim_day().between(first, last)
-        parts = self.base.parts(FACTS)
-        self.version.parts[FACTS] = [part for part in parts if part.day is None or not first <= part.day <= last]
+        self.version.parts[FACTS] = [part for part in self.base.parts(FACTS) if not part.lies_within(first, last)]
 
     def write_facts(self, facts: DataFrame, about: int) -> DataFrame:
         """Write ``about`` so many facts, a folder for each day. They count only after :meth:`accept_facts`."""
@@ -123,7 +122,8 @@ class Draft:
 
     def _update_totals(self, new: Star) -> None:
         """Sum the new facts by type id first, so that only the sums are joined to the type names."""
-        by_id = volumes.hourly_totals(volumes.as_totals(new.facts.withColumnRenamed("transaction_type_id", "type_name")))
+        facts = new.facts.withColumnRenamed("transaction_type_id", "type_name")
+        by_id = volumes.hourly_totals(volumes.as_totals(facts))
         named = by_id.withColumnRenamed("type_name", "id").join(new.types, "id").select(*TOTALS.names)
         both = named.union(self.base.table(HOURLY_TOTALS).where(~self._is_removed))
         totals = self.folder.replace(HOURLY_TOTALS, volumes.hourly_totals(both))

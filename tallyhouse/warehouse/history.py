@@ -49,6 +49,10 @@ class Part:
     rows: int | None = None
     last_id: int | None = None
 
+    def lies_within(self, first_day: int, last_day: int) -> bool:
+        """Whether it holds the facts of one of these days, or of one between them."""
+        return self.day is not None and first_day <= self.day <= last_day
+
 
 @dataclass
 class Version:

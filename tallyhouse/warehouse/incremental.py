@@ -80,9 +80,8 @@ def append_payments(live: Warehouse, payments: DataFrame) -> Warehouse:
     """
     in_range = F.col("payment_id").between(*payments.agg(F.min("payment_id"), F.max("payment_id")).first())
     known = live.star.facts.where(in_range).selectExpr("payment_id", "struct(step, amount) AS stored")
-    loaded, rejected = run_together(
-        live.lake.spark, lambda: measure(known), lambda: measure(live.table(REJECTED).where(in_range).select("payment_id"))
-    )
+    refused = live.table(REJECTED).where(in_range).select("payment_id")
+    loaded, rejected = run_together(live.lake.spark, lambda: measure(known), lambda: measure(refused))
     new = payments.withColumn("reject_reason", ledger.reject_reason())
     if loaded.rows:
         new = lookup(new, loaded, ["payment_id"], "left", hot=()).where("stored IS DISTINCT FROM struct(step, amount)")
@@ -108,7 +107,8 @@ def append_ingested(live: Warehouse, payments: DataFrame, their_files: DataFrame
         return live
     sourced = payments.withColumns(register.source_of_payment()).withColumnRenamed("file_no", "staged_no")
     reason = F.when(F.col("is_changed"), "changed_file").otherwise(ledger.reject_reason())
-    new = lookup(sourced, new_files, ["staged_no"]).withColumns({"payment_id": register.payment_id(), "reject_reason": reason})
+    changes = {"payment_id": register.payment_id(), "reject_reason": reason}
+    new = lookup(sourced, new_files, ["staged_no"]).withColumns(changes)
     with drafting(live.lake, "append", live, base=live) as draft:
         draft.add(register.REGISTER, register.new_entries(new_files))
         extend(draft, new)
@@ -154,7 +154,7 @@ def extend(draft: Draft, payments: DataFrame, order: str = "payment_id") -> None
         lambda: with_new(ACCOUNTS, star.account_names(valid)),
         lambda: number_rows(valid, order, "transaction_id", after=base.last_transaction_id),
         payments.count,
-        lambda: draft.add(STEPS, star.time_dimension(valid).join(base.table(STEPS).select("step"), "step", "left_anti")),
+        lambda: draft.add(STEPS, star.time_dimension(valid).join(base.table(STEPS), "step", "left_anti")),
         lambda: draft.add(REJECTED, cast_to(payments.where("reject_reason IS NOT NULL"), schemas.REJECTED_PAYMENTS)),
     )
     facts = star.with_dimension_keys(with_features(numbered), types, accounts).select(*star.FACT_COLUMNS)

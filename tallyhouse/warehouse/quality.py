@@ -77,7 +77,7 @@ def enforce_gate(report: DataFrame) -> None:
 
 
 def usable_part(star: Star) -> Star:
-    """Of a star schema that has not been through the gate: the facts that would be valid payments, and each key once."""
+    """Of a star schema that has not passed the gate: the facts that would be valid payments, and each key once."""
     return Star(
         star.facts.dropna(subset=MANDATORY_FACT_COLUMNS).where("amount >= 0"),
         star.types.groupBy("id").agg(F.min("type_name").alias("type_name")),

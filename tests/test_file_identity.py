@@ -26,7 +26,8 @@ def land(folder, records):
 
 
 def staged_ids(spark, out_dir):
-    return {(row.file_name, row.record_no): row.payment_id for row in read_staged_payments(Lake(spark, out_dir)).collect()}
+    staged = read_staged_payments(Lake(spark, out_dir))
+    return {(row.file_name, row.record_no): row.payment_id for row in staged.collect()}
 
 
 def test_a_file_is_named_by_its_path_below_the_delivery_folder(spark, tmp_path):
@@ -82,7 +83,7 @@ def test_new_files_are_numbered_without_gathering_the_register(any_spark):
     def named(numbers):
         return numbers.select(F.format_string("%05d.csv", "id").alias("file_name"), F.lit(7).alias("checksum"), "id")
 
-    known = Register(named(any_spark.range(5000)).withColumnRenamed("id", "file_no").withColumn("delivery_no", F.lit(3)))
+    known = Register(named(any_spark.range(5000)).selectExpr("*", "3 AS delivery_no", "id AS file_no").drop("id"))
     numbered = known.number(materialize(known.match(named(any_spark.range(4998, 5600, 2))))).frame
     assert "Range" not in numbered._jdf.queryExecution().optimizedPlan().toString()
     found = sorted(numbered.select("id", "file_no", "delivery_no").collect())

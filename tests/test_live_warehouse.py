@@ -13,6 +13,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import incremental, load, retention, sql_catalog, star, views
 from tallyhouse.warehouse.draft import drafting
+from tallyhouse.warehouse.history import History
 from tallyhouse.warehouse.stored import FACTS, HOURLY_TOTALS, REJECTED, Warehouse
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, valid_payments
@@ -135,7 +136,7 @@ def test_a_backfill_replaces_only_its_days_and_only_once(lake, folder):
 
     kept = facts_of(lake)
     removed = retention.expire(lake, keep_earlier=0)[0].removed
-    assert sorted(Path(path).name for path in removed) == ["hourly_totals.parquet", *(f"sim_day={n}" for n in (1, 2, 3))]
+    assert {Path(path).name for path in removed} == {"hourly_totals.parquet", "sim_day=1", "sim_day=2", "sim_day=3"}
     assert facts_of(lake) == kept
     quality.quality_gate(lake.spark, lake.root, enforce=True)
 
@@ -148,7 +149,7 @@ def test_expiry_never_touches_the_live_a_kept_or_a_running_load(lake, monkeypatc
     before, answers = stored_files(lake), facts_of(lake)
 
     def files_of(*load_numbers):
-        folders = [row.folder for row in maintenance.list_loads(lake.spark, lake.root).collect() if row[0] in load_numbers]
+        folders = [History(lake).load(number).folder for number in load_numbers]
         return {path: changed for path, changed in before.items() if any(folder in str(path) for folder in folders)}
 
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
@@ -157,7 +158,8 @@ def test_expiry_never_touches_the_live_a_kept_or_a_running_load(lake, monkeypatc
     with pytest.raises(WarehouseError, match="expired"):
         retention.restore(lake, 1)
     report = maintenance.expire_loads(lake.spark, lake.root).collect()
-    assert [(row.state, len(row.removed)) for row in report] == [("expired", 1), ("kept", 0), ("live", 0), ("expired", 1)]
+    assert [row.state for row in report] == ["expired", "kept", "live", "expired"]
+    assert [len(row.removed) for row in report] == [1, 0, 0, 1]
     assert stored_files(lake) == files_of(2, 3)
     assert not any(expiry.removed for expiry in retention.expire(lake))
 
@@ -204,7 +206,8 @@ def test_catalog_names_follow_every_load_that_goes_live(lake, odd_dir, folder):
         assert_same_rows(reader.table(f"served.{view}").collect(), lake.spark.table(view).collect())
 
     def counts(session, namespace="served"):
-        statement = f"SELECT sum(total_count), (SELECT count(*) FROM {namespace}.{FACTS}) FROM {namespace}.v_fraud_by_type"
+        in_table = f"SELECT count(*) FROM {namespace}.{FACTS}"
+        statement = f"SELECT sum(total_count), ({in_table}) FROM {namespace}.v_fraud_by_type"
         return set(session.sql(statement).first())
 
     with stops_while_writing(FACTS):

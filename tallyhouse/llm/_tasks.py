@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm._arrays import offsets_of, runs
-from tallyhouse.session import ship_library
+from tallyhouse.session import parallelism, ship_library
 
 SLICE_BYTES = 1 << 20
 
@@ -98,7 +98,8 @@ def map_small_groups(rows: DataFrame, by: str, schema: str, kernel: Callable[[pa
         if waiting:
             yield kernel(pa.Table.from_batches(waiting))
 
-    return map_slices(rows.repartition(by).sortWithinPartitions(by), schema, apply)
+    # A fixed number of tasks, as Spark would merge them by their bytes, which say little about their work.
+    return map_slices(rows.repartition(parallelism(rows.sparkSession), by).sortWithinPartitions(by), schema, apply)
 
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, Callable[[Sequence], pa.RecordBatch]]:

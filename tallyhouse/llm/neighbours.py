@@ -32,7 +32,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import materialize, store
 from tallyhouse.session import run_together
 
-CALIBRATION_QUERIES = 128
+CALIBRATION_QUERIES = 256
 CALIBRATION_VECTORS = 2048
 
 _PAIRS_AT_ONCE = 1 << 19

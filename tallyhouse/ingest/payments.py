@@ -47,13 +47,12 @@ def stage_payments(files: CsvFiles, lake: Lake, strict: bool = False) -> deliver
 
 def inspect_all_files(files: CsvFiles, known: register.Register, strict: bool = False) -> Measured:
     """Check and number all files, whether they are ``known``, new, or corrections of known ones."""
-    return known.number(deliveries.inspect_files(known.match(files.profiles), REQUIRED_HEADER, strict))
+    return _inspect(known.match(files.profiles), known, strict)
 
 
 def inspect_new_files(files: CsvFiles, known: register.Register, strict: bool = False) -> Measured:
     """Check and number the files that are not ``known``. One that has a known name and other content is refused."""
-    new = known.match(files.profiles).where("is_new")
-    return known.number(deliveries.inspect_files(new, REQUIRED_HEADER, strict, is_changed="is_changed"))
+    return _inspect(known.match(files.profiles).where("is_new"), known, strict, is_changed="is_changed")
 
 
 def stage_batch(files: CsvFiles, checked_files: Measured, lake: Lake, batch: int) -> DataFrame:
@@ -79,3 +78,12 @@ def read_staged_payments(lake: Lake) -> DataFrame:
 def read_staged_files(lake: Lake) -> DataFrame:
     """The register entries of the files that :func:`read_staged_payments` came from."""
     return lake.read(_STAGED_FILES, FILE_REGISTER) if lake.has(_STAGED_FILES) else register.read_register(lake)
+
+
+def _inspect(matched: DataFrame, known: register.Register, strict: bool, is_changed: str = "false") -> Measured:
+    checked_files, _ = run_together(
+        matched.sparkSession,
+        lambda: deliveries.inspect_files(matched, REQUIRED_HEADER, strict, is_changed),
+        lambda: known.last_numbers,
+    )
+    return known.number(checked_files)

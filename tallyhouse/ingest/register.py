@@ -8,6 +8,7 @@ its file's number followed by ``RECORD_BITS`` for its record number, so ids rise
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ class Register:
     entries: DataFrame
     last_payment_id: int = 0
 
+    @cached_property
+    def last_numbers(self) -> tuple[int, int]:
+        """The largest ``file_no`` that is taken, and the largest ``delivery_no``."""
+        last_file, last_delivery = self.entries.selectExpr("max(file_no)", "max(delivery_no)").first()
+        return max(last_file or 0, self.last_payment_id >> RECORD_BITS), last_delivery or 0
+
     def match(self, files: DataFrame) -> DataFrame:
         """Add to each ``file_name`` and ``checksum`` its registered numbers, and whether it ``is_new``.
 
@@ -43,13 +50,12 @@ class Register:
     def number(self, matched: Measured, order: str = "file_name") -> Measured:
         """Give the new ones of ``matched`` files the next ``delivery_no``, and in ``order`` the next ``file_no``.
 
-        Of the register, only its two largest numbers are needed for that.
+        Of the register, only the :attr:`last_numbers` are needed for that.
         """
-        last_file, last_delivery = self.entries.selectExpr("max(file_no)", "max(delivery_no)").first()
-        last_file = max(last_file or 0, self.last_payment_id >> RECORD_BITS)
+        last_file, last_delivery = self.last_numbers
         if matched.rows and last_file + matched.rows >= 2 ** (63 - RECORD_BITS):
             raise IngestionError("No payment ids are left for further files")
-        new = matched.frame.where("is_new").drop("file_no").withColumn("delivery_no", F.lit((last_delivery or 0) + 1))
+        new = matched.frame.where("is_new").drop("file_no").withColumn("delivery_no", F.lit(last_delivery + 1))
         numbered = number_measured(matched.derive(new), [order], "file_no", after=last_file)
         return matched.derive(matched.frame.where("NOT is_new").unionByName(numbered.frame))
 

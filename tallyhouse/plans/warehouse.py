@@ -305,12 +305,18 @@ JOIN accounts receiver ON name_dest = receiver.name
 """
 
 
-def append_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Add the new ones of the delivered payment files to the warehouse, and list its facts with their sources."""
+def append_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, list_facts: bool = True
+) -> DataFrame:
+    """Add the new ones of the delivered payment files to the warehouse, and list its facts with their sources.
+
+    That list takes a join of the whole warehouse. Without it, the job counts the rows of each table.
+    """
     lake = output_lake(spark, data_dir, out_dir)
     with failing_as_ingest("transactions"):
         delivery = read_delivery(spark, data_dir, "payment_csv")
-    return incremental.delivered_facts(incremental.append_delivery(lake, delivery, strict))
+    extended = incremental.append_delivery(lake, delivery, strict)
+    return incremental.delivered_facts(extended) if list_facts else extended.row_counts()
 
 
 APPEND_DELIVERY_SQL = delivered_facts("1")

@@ -4,7 +4,7 @@ Spark's own multi-line CSV reader gives each file to a single task. Here files a
 into blocks like any text. A first pass sums up each block for both ways it may start, outside quotes
 or inside, and chaining the summaries tells which is true. Then all blocks are put together in parallel.
 
-Quotes are followed in the JVM (:mod:`csv_quoting`). Only the lines of multi-line records pass through Python,
+Quotes are followed in the JVM (:mod:`csv_quoting`). Only the text of multi-line records passes through Python,
 to be joined without a shuffle. Only the headers and the records that straddle two blocks are stored.
 """
 
@@ -207,10 +207,10 @@ def _inner_records(placed: DataFrame, blocks: Measured) -> DataFrame:
     if blocks.metrics["joins_lines"]:
         ship_library(placed.sparkSession)
         inner = _with_record_numbers(placed, blocks).where(is_inner)
-        first_only = (f"if(is_first, {name}, NULL) AS {name}" for name in ("file_name", "record_no"))
-        parted = inner.where("NOT (is_first AND is_final)").selectExpr(*first_only, "binary(line) AS line")
-        joined = parted.mapInArrow(_join_lines, parted.schema).withColumn("line", F.expr("string(line)"))
-        records = joined.union(inner.where("is_first AND is_final").select(joined.columns))
+        # Marked as it is, the function keeps the filter after it from being moved in front.
+        join_lines = F.arrow_udf(_join_lines, "binary").asNondeterministic()
+        joined = join_lines(F.expr("if(is_first AND is_final, NULL, binary(line))"), "is_final").cast("string")
+        records = inner.withColumn("line", F.coalesce(joined, "line")).where("is_final")
     else:
         records = placed.where(is_inner).selectExpr("*", "records_before + index + 1 AS record_no")
     return records.selectExpr("file_name", "record_no", f"{_LINE_CONTENT} AS record_text")
@@ -238,20 +238,15 @@ def _with_record_numbers(placed: DataFrame, blocks: Measured) -> DataFrame:
     return reduce(DataFrame.union, ways)
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each line that has a ``record_no`` with the lines after it that have none."""
-
-    def joined(lines: pa.RecordBatch) -> pa.RecordBatch:
-        starts = np.flatnonzero(lines["record_no"].is_valid())
-        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)), lines["line"]), b"\n")
-        return lines.drop_columns("line").take(starts).append_column("line", texts)
-
+def _join_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For each line that is the final one of its record, that record. A line given as null is a record already."""
     waiting = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["record_no"].is_valid())
-        if len(starts):
-            yield joined(pa.concat_batches([*waiting, batch[: starts[-1]]]))
-            waiting, batch = [], batch[starts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield joined(pa.concat_batches(waiting))
+    for lines, marks in batches:
+        is_final = marks.to_numpy(zero_copy_only=False)
+        ends, records = np.flatnonzero(is_final) + 1, lines[:0]
+        if len(ends):
+            offsets = np.append(0, ends + sum(map(len, waiting)))
+            records = pc.binary_join(pa.ListArray.from_arrays(offsets, pa.concat_arrays([*waiting, lines])), b"\n")
+            waiting, lines = [], lines[ends[-1] :]
+        waiting.append(lines)
+        yield records.take(pa.array(np.cumsum(is_final) - 1, mask=~is_final))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+# A longer answer from the JVM is sent in two packets, of which the second waits 40 ms for an acknowledgement.
+_READ_BYTES = 6000
+
 _own_folders: set[str] = set()
 
 
@@ -81,7 +84,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return b"".join(iter(lambda: stream.readNBytes(_READ_BYTES), b"")).decode()
     finally:
         stream.close()
 
@@ -102,5 +105,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name, the class takes one call to the JVM instead of one for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

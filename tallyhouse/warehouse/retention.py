@@ -49,7 +49,8 @@ def expire(lake: Lake, keep_earlier: int = 1, abandoned_after_hours: float = ABA
     history = History(lake)
     # In this order, a load that goes live meanwhile is seen as running or as live, and so is safe.
     loads, versions = history.loads(), history.versions()
-    available = [number for number in versions if number not in loads or loads[number].outcome != "expired"]
+    expired = {number for number, load in loads.items() if load.outcome == "expired"} - set([*versions][-1:])
+    available = [number for number in versions if number not in expired]
     states = dict.fromkeys(available[-1 - keep_earlier :], "kept") | dict.fromkeys(available[-1:], "live")
     needed = {folder for number in states for folder in versions[number].folders}
     for load in loads.values():

@@ -4,7 +4,9 @@ import csv
 import io
 import random
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import count_before
@@ -33,7 +35,11 @@ def test_only_multi_line_records_reach_python_and_no_line_is_shuffled(spark, tmp
     lines = ["x,y", *['1,"a, ""quoted"" line"', "2,plain"] * 300, '3,"three\nshort\nlines"', "4,last"]
     expected = write(tmp_path, {"a.csv": lines, "b.csv": lines[:50]})
     seen, join = spark.sparkContext.accumulator(0), csv_files._join_lines
-    monkeypatch.setattr(csv_files, "_join_lines", lambda batches: join(seen.add(len(one)) or one for one in batches))
+
+    def counting(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return join(seen.add(len(lines.drop_null())) or (lines, marks) for lines, marks in batches)
+
+    monkeypatch.setattr(csv_files, "_join_lines", counting)
     found = csv_files.read_records(spark, str(tmp_path))
     assert sorted(found.collect()) == expected and seen.value == 3
     assert not re.search(r"\bExchange", found._jdf.queryExecution().executedPlan().toString())

@@ -8,12 +8,14 @@ from tests.llm import made_up
 
 PASSAGE = made_up.prose(1, 12).encode() + b"\xff " + made_up.prose(2, 12).encode()
 TEXTS = [b"token = Zq81xW7k \xc3 x", b"\xa9 ab x\xc3", b"x://\xe8\xaa.example.org/es/\xff", PASSAGE, PASSAGE]
+JOBS_ON_TEXT = {name for name in queries.JOBS if "embedding" not in name}
 
 
 def write_tables(spark, folder, texts):
     columns = "id AS doc_id", "id AS item_id", "id AS page_id", "string(data) AS text", "string(data) AS url"
+    columns += "id AS conv_id", "0 AS turn", "string(data) AS role"
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, data binary").coalesce(1)
-    for name in ("documents", "benchmark", "pages", "labels"):
+    for name in ("documents", "benchmark", "pages", "labels", "conversations"):
         rows.selectExpr(*columns, "'xx' AS lang", "id % 2 AS quality").write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
@@ -24,7 +26,7 @@ def folders(spark, tmp_path_factory):
     return [write_tables(spark, tmp_path_factory.mktemp("corpus"), texts) for texts in (TEXTS, repaired)]
 
 
-@pytest.mark.parametrize("name", sorted(queries.JOBS.keys() - {"embedding_neighbours", "repeated_passages"}))
+@pytest.mark.parametrize("name", sorted(JOBS_ON_TEXT - {"repeated_passages"}))
 def test_broken_bytes_count_as_replacement_characters(spark, folders, name):
     broken, repaired = (sorted(queries.JOBS[name](spark, folder).collect()) for folder in folders)
     assert broken == repaired and len(broken) == len(TEXTS)

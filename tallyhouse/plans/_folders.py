@@ -44,12 +44,13 @@ def optional_report(
 
 
 def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All staged payments, valid or not: those of an ingest, else of a warehouse, else the table ``payments``."""
+    """All staged payments, valid or not: those of an ingest, else the table ``payments``, else a warehouse's."""
     lake = Lake(spark, data_dir)
     if holds_ingest(lake):
         return read_staged_payments(lake).select(*PAYMENTS.names)
-    live = Warehouse.live(lake)
-    return live.staged_payments() if live else read_table(spark, data_dir, "payments")
+    if not files.exists(spark, lake.path("payments")) and Warehouse.exists(lake):
+        return Warehouse.open(lake).staged_payments()
+    return read_table(spark, data_dir, "payments")
 
 
 def holds_ingest(lake: Lake) -> bool:

@@ -85,7 +85,7 @@ class Draft:
             drafted.table(REJECTED, newly_rejected).selectExpr("count(*)", "max(payment_id)").first,
             drafted.table(FACTS).count,
             lambda: gate and quality.enforce_gate(quality.gate_report(self._with_used_accounts(new))),
-            lambda: self._update_totals(new if self.version.is_checked else quality.usable_part(new)),
+            lambda: self._update_totals(new, drafted),
         )
         loaded = sum(day.rows for day in days)
         require_same_count("The fact load", source_rows, loaded + rejected)
@@ -120,13 +120,17 @@ class Draft:
         used = new.facts.selectExpr("explode(array(sender_account_id, receiver_account_id)) AS id").distinct()
         return replace(new, accounts=lookup(new.accounts, materialize(used), ["id"], "left_semi", hot=()))
 
-    def _update_totals(self, new: Star) -> None:
+    def _update_totals(self, new: Star, drafted: Warehouse) -> None:
         """Sum the new facts by type id first, so that only the sums are joined to the type names."""
+        earlier = self.base.table(HOURLY_TOTALS).where(~self._is_removed)
+        if not self.version.is_checked:
+            # An unchecked fact may point to a type id that has only now been given out.
+            whole = replace(new, facts=drafted.table(FACTS).union(new.facts))
+            new, earlier = quality.usable_part(whole), earlier.limit(0)
         facts = new.facts.withColumnRenamed("transaction_type_id", "type_name")
         by_id = volumes.hourly_totals(volumes.as_totals(facts))
         named = by_id.withColumnRenamed("type_name", "id").join(new.types, "id").select(*TOTALS.names)
-        both = named.union(self.base.table(HOURLY_TOTALS).where(~self._is_removed))
-        totals = self.folder.replace(HOURLY_TOTALS, volumes.hourly_totals(both))
+        totals = self.folder.replace(HOURLY_TOTALS, volumes.hourly_totals(named.union(earlier)))
         self.include(HOURLY_TOTALS, totals, self.load)
         self.version.parts[HOURLY_TOTALS] = [replace(self.version.parts[HOURLY_TOTALS][-1], rows=totals.count())]
 

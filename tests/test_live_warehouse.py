@@ -65,11 +65,14 @@ def test_both_appends_reach_every_reader_of_a_loaded_warehouse(lake, odd_dir, fo
 
 
 def test_an_extended_copy_of_unchecked_tables_can_be_analysed_and_take_deliveries(lake, odd_dir, folder):
-    usable = """SELECT count(*) FROM wh_facts SEMI JOIN wh_types ON transaction_type_id = id WHERE amount >= 0
+    warehouse.fact_incremental_append(lake.spark, odd_dir, lake.root)
+    delivery = folder("a", payment_csv=made_up.payment_file("a.csv", 100))
+    counts = dict(warehouse.append_delivery(lake.spark, delivery, lake.root, list_facts=False).collect())
+    assert counts[FACTS] == len(made_up.odd_tables()["wh_facts"]) + len(valid_payments(odd_dir)) + 100
+    type_ids = [row.id for row in Warehouse.open(lake).star.types.dropna(subset="id").collect()]
+    usable = f"""SELECT count(*) FROM wh_facts WHERE transaction_type_id IN {type_ids} AND amount >= 0
         AND COLUMNS('^(transaction_id|step|.*account_id|is_.*)$') IS NOT NULL"""
     expected = run_sql(odd_dir, usable)[0][0].as_py() + len(valid_payments(odd_dir))
-    warehouse.fact_incremental_append(lake.spark, odd_dir, lake.root)
-    warehouse.append_delivery(lake.spark, folder("a", payment_csv=made_up.payment_file("a.csv", 100)), lake.root)
     assert_all_readers_count(lake.spark, lake.root, expected + 100)
     assert_matches_sql(complaints.monthly_complaints(lake.spark, lake.root), odd_dir, complaints.MONTHLY_COMPLAINTS_SQL)
 

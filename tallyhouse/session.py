@@ -10,10 +10,12 @@ import weakref
 import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources import files
@@ -44,7 +46,9 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSess
     """A new session with the settings of ``spark``, and with ``defaults`` where that has chosen none."""
     session = spark.newSession()
     for key, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A builder may have left settings of the whole application there, which have no effect and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -66,6 +66,7 @@ def test_regular_and_damaged_files_may_share_tasks(spark, tmp_path):
 
 def test_the_session_is_left_as_it_was_found(spark, tmp_path):
     session = new_session(spark)
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
     before, expected = session.conf.getAll, write(tmp_path, {"a.csv": ["x", "1"]})
     assert sorted(csv_files.read_records(session, str(tmp_path)).collect()) == expected
     assert session.conf.getAll == before

@@ -30,6 +30,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The :func:`uri` of an existing path behind any of Hadoop's mount tables, which other libraries do not know."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Like :func:`uri`, but not percent-encoded, as Spark's readers and SQL take it."""
     file_system, location = _locate(spark, path)

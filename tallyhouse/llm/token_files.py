@@ -69,7 +69,7 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     # The number of the input partition lets even a flood of equal rows be split.
     spread = texts.withColumn("part", F.spark_partition_id()).repartitionByRange(*order, "part").drop("part")
-    kernel = partial(_write_partition, files.uri(spark, path), encoder, end_id, bits, tokens_per_file)
+    kernel = partial(_write_partition, files.resolved_uri(spark, path), encoder, end_id, bits, tokens_per_file)
     schema = f"file string, n_tokens long, n_documents long, first_doc_id {texts.schema[0].dataType.simpleString()}"
     written = map_slices(spread.sortWithinPartitions(*order), schema, kernel)
     first_token = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -86,7 +86,7 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
     id_type = manifest.schema["first_doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
     listed = manifest.select("file", "first_token").repartition(parallelism(spark))
-    return map_slices(listed, schema, partial(_read_files, files.uri(spark, path), as_bytes))
+    return map_slices(listed, schema, partial(_read_files, files.resolved_uri(spark, path), as_bytes))
 
 
 def _write_partition(

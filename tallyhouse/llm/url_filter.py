@@ -89,7 +89,7 @@ def index_rules(
 
     file_count, folder = max(1, math.ceil(entries.size / file_bytes)), fresh_dir(spark, "url-index")
     files.make_folder(spark, folder)
-    folder = files.uri(spark, folder)
+    folder = files.resolved_uri(spark, folder)
     digested = entries.frame.withColumn("digest", _digest("rule", digest_bits))
     dealt = digested.withColumn("file", F.pmod("digest", F.lit(file_count)))
     names = dict(map_groups(dealt, ["file"], "file long, name string", partial(_write_file, folder)).collect())

@@ -29,13 +29,10 @@ from tallyhouse.session import parallelism
 PACKED = "bucket int, count int, widths binary, bases binary, records binary"
 
 RECORDS_PER_BUCKET = 1 << 19
-MAX_CROWDED_HASHES = 1 << 18
 
 FAN_OUT_SETTING = "spark.tallyhouse.recordFanOut"
 FAN_OUT = 1 << 14
 
-_SAMPLED_OCCURRENCES = 16
-_ALWAYS_SAMPLED_BYTES = 1 << 20
 # Hashing fills the tasks of a relay evenly only if each gets several parts of ranges.
 _PARTS_PER_TASK = 8
 
@@ -137,33 +134,6 @@ def _unpack(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [np.concatenate(field) for field in zip(*parts)]
 
 
-def crowded_hashes(
-    texts: DataFrame, hashes_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], crowd: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes with about ``crowd`` or more occurrences in ``texts.text``, sorted, and their estimated counts.
-
-    ``hashes_of`` gives the text number and the hash of every occurrence. The estimate comes from a
-    sample, and at most ``MAX_CROWDED_HASHES`` are returned, so it may steer the balance of tasks but
-    never a result.
-    """
-    crowd = max(crowd, _SAMPLED_OCCURRENCES)
-    by_length = F.least(F.octet_length("text") / _ALWAYS_SAMPLED_BYTES, F.lit(1.0))
-    chance = F.greatest(by_length, F.lit(_SAMPLED_OCCURRENCES / crowd))
-    draw = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(1 << 30)) / (1 << 30)
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            owners, hashes = hashes_of(batch["text"])
-            yield hashes.view(np.int64), batch["weight"].to_numpy()[owners]
-
-    sample = texts.where(draw < chance).select("text", (1 / chance).alias("weight"))
-    counts = map_slices(sample, "hash long, count double", occurrences).groupBy("hash").agg(F.sum("count").alias("n"))
-    found = counts.where(F.col("n") >= crowd).orderBy(F.desc("n")).limit(MAX_CROWDED_HASHES).toArrow()
-    hashes = found["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], found["n"].to_numpy()[order]
-
-
 def _field_bytes(records: np.ndarray, widths: Sequence[int], number: int) -> np.ndarray:
     size = sum(widths)
     return np.ndarray(records.nbytes // size, f"V{widths[number]}", records, sum(widths[:number]), (size,))

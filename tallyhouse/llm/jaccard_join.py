@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
-from tallyhouse.llm._records import PACKED, RECORDS_PER_BUCKET, Buckets, crowded_hashes
+from tallyhouse.llm._crowds import find_crowds
+from tallyhouse.llm._records import PACKED, RECORDS_PER_BUCKET, Buckets
 from tallyhouse.llm._tasks import annotate, map_slices, map_small_groups
 from tallyhouse.llm._words import PIECE_BYTES, Words, byte_classes
 from tallyhouse.llm.set_trie import Tile, all_links, spanning_links
@@ -162,7 +163,7 @@ def _ordered_sets(corpus: Corpus, options: Settings) -> DataFrame:
     spark = corpus.rows.sparkSession
     buckets = Buckets.holding(spark, corpus.text_bytes / _BYTES_PER_WORD)
     shingles_of = partial(shingle_sets, size=options.shingle_words)
-    crowded = spark.sparkContext.broadcast(crowded_hashes(corpus.texts, shingles_of, options.crowd))
+    crowded = spark.sparkContext.broadcast(find_crowds(corpus.texts, shingles_of, options.crowd))
     postings = map_slices(corpus.texts, PACKED, partial(_post_shingles, options.shingle_words, crowded, buckets))
     tokens = buckets.map(postings, PACKED, partial(_count_shingles, buckets))
     schema = "key long, size long, tokens binary, weights binary, prefix array<long>"
@@ -189,7 +190,7 @@ def _post_shingles(
 
     def to_count() -> Iterator[Sequence[np.ndarray]]:
         for keys, owners, shingles, is_first in in_parts():
-            is_crowded = arrays.find_sorted(crowded.value[0], shingles)[1]
+            is_crowded = crowded.value.find(shingles)[0]
             holders = np.concatenate([keys, keys[owners[is_crowded]]])
             tokens = np.concatenate([np.full(len(keys), _SIZE_TOKEN), _token(_TOP_LEVEL, shingles[is_crowded])])
             weights = np.ones(len(holders), np.int64)

@@ -25,13 +25,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm._corpus import Corpus
-from tallyhouse.llm._records import PACKED, Buckets, crowded_hashes
+from tallyhouse.llm._crowds import MIN_CROWD, Crowds, find_crowds
+from tallyhouse.llm._records import PACKED, Buckets
 from tallyhouse.llm._tasks import annotate, bytes_of, map_groups, map_slices, unused_name
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tallyhouse.operators.materialize import store
@@ -114,10 +114,10 @@ def _judge_windows(passages: DataFrame, size: int, width: int, anchor_bytes: int
     buckets = Buckets.holding(spark, 2 * size / (width - anchor_bytes + 2))
     shards = max(parallelism(spark), math.ceil(size / SHARD_BYTES))
     find_anchors = partial(_find_anchors, width=width, anchor_bytes=anchor_bytes)
-    fingerprints, counts = crowded_hashes(passages, lambda texts: find_anchors(texts)[:2], crowd)
-    crowded = spark.sparkContext.broadcast((fingerprints, np.uint64(2 ** np.frexp(counts / max(crowd, 16))[1])))
+    crowds = spark.sparkContext.broadcast(find_crowds(passages, lambda texts: find_anchors(texts)[:2], crowd))
+    post = partial(_post, find_anchors, max(crowd, MIN_CROWD))
 
-    anchors = map_slices(passages, PACKED, lambda batches: buckets.pack_all(_post(find_anchors, crowded, batches)))
+    anchors = map_slices(passages, PACKED, lambda batches: buckets.pack_all(post(crowds.value, batches)))
     routed = buckets.map(anchors, PACKED, partial(_choose_shards, buckets, shards))
     route_schema = "key long, origin int, runs array<struct<start: int, windows: int, shard: int, crowded: boolean>>"
     routes = buckets.map(routed, route_schema, _join_runs)
@@ -167,15 +167,14 @@ def _anchors_of_block(
     return _Anchors(owners, fingerprints[firsts], starts[firsts] - offsets[owners], windows, kinds)
 
 
-def _post(find_anchors: partial, crowded: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+def _post(find_anchors: partial, crowd: int, crowds: Crowds, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """A record for each run of windows. A crowded anchor becomes several, by a salt from its place in the corpus."""
-    frequent, salts = crowded.value
     for batch in batches:
         owners, fingerprints, starts, windows, kinds = find_anchors(batch["text"])
         keys, origins = batch["key"].to_numpy()[owners], batch["origin"].to_numpy()[owners]
-        places, is_crowded = arrays.find_sorted(frequent, fingerprints)
-        salt = arrays.mix_pair(keys[is_crowded], (origins + starts)[is_crowded] >> 16) % salts[places[is_crowded]]
-        fingerprints[is_crowded] ^= salt
+        is_crowded, counts = crowds.find(fingerprints)
+        salts = (2.0 ** np.frexp(counts / crowd)[1]).astype(np.uint64)
+        fingerprints[is_crowded] ^= arrays.mix_pair(keys[is_crowded], (origins + starts)[is_crowded] >> 16) % salts
         kinds[is_crowded] = _CROWDED
         yield fingerprints, fingerprints, keys, origins, starts, windows, kinds
 

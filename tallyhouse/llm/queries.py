@@ -268,6 +268,14 @@ def whitening_report(vectors: DataFrame, components: int, dimensions: int | None
     return whitened.select(*whitened.drop("whitened").columns, coordinates).withColumns(figures)
 
 
+def integer_whitening_report(vectors: DataFrame, components: int) -> DataFrame:
+    """The :func:`whitening_report` of quantised vectors, with their number ``n`` and each one's exact ``deviation``."""
+    dimensions = whitening.common_length(vectors)
+    fitted = whitening.usable(vectors.select("vec_id", "embedding"), dimensions)
+    report = whitening_report(whitening.with_deviations(fitted, dimensions), components, dimensions)
+    return report.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every opening of a conversation, with how many share it and how much text its subtree repeats."""
     return trie_report(conversation_trie.prefix_trie(read_table(spark, data_dir, "conversations")))

@@ -135,14 +135,38 @@ def identity_error(whitened: DataFrame, components: int, vector_col: str = "whit
         return float(np.abs(covariance.times(identity) - identity).max()) if covariance.rows else 0.0
 
 
+def with_deviations(rows: DataFrame, dimensions: int, vector_col: str = "embedding") -> DataFrame:
+    """Add the number ``n`` of integer vectors, and each one's ``deviation``: its squared distance from their mean.
+
+    That distance is given times the square of ``n``, which makes it an exact integer. It is null where a long cannot
+    hold it, and for the vectors that a fit would leave out. Input columns with these two names are replaced.
+    """
+    vector = _if_usable(vector_col, dimensions)
+    by_dimension = rows.select(F.posexplode(vector)).groupBy("pos").agg(F.try_sum("col"), F.count("*"))
+    _, sums, counts = zip(*sorted(by_dimension.collect()) or [(0, 0, 0)])
+    n = F.lit(counts[0]).cast("long")
+    offsets = F.zip_with(vector, F.lit(list(sums)), lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(offsets, F.expr("0L"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+    return rows.withColumns({"n": n, "deviation": deviation})
+
+
+def usable(rows: DataFrame, dimensions: int, vector_col: str = "embedding") -> DataFrame:
+    """The rows whose vectors a fit with these ``dimensions`` takes in."""
+    return rows.where(_is_usable(vector_col, dimensions))
+
+
 def common_length(rows: DataFrame, vector_col: str = "embedding") -> int:
     """The length that most of the finite vectors have, the longer in a tie, and 0 if there are none."""
     lengths = rows.where(is_finite(F.col(vector_col))).groupBy(F.size(vector_col).alias("length")).count()
     return lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
 
 
+def _is_usable(vector_col: str, dimensions: int) -> Column:
+    return (F.size(vector_col) == dimensions) & is_finite(F.col(vector_col))
+
+
 def _if_usable(vector_col: str, dimensions: int) -> Column:
-    return F.when((F.size(vector_col) == dimensions) & is_finite(F.col(vector_col)), F.col(vector_col))
+    return F.when(_is_usable(vector_col, dimensions), F.col(vector_col))
 
 
 def _pack(stored_as: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

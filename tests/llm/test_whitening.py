@@ -77,3 +77,19 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.7]] * 7], ids=["empty", "unusable", "all equal"])
 def test_without_variance_there_is_no_component(spark, vectors):
     assert whitening_report(table_of(spark, vectors).select("vec_id", "embedding"), 8).collect() == []
+
+
+@pytest.mark.parametrize(
+    "vectors, expected",
+    [
+        ([[1, 2], [1, 2], [4, 8], None, [], [None, 1], [1, 2, 3]], [(3, 45), (3, 45), (3, 180), *[(3, None)] * 4]),
+        ([[2**60, 0], [2**60 + 1, 0]], [(2, 1), (2, 1)]),
+        ([[-(2**40), 0], [0, 0], [2**40, 0]], [(3, None), (3, 0), (3, None)]),
+        ([None], [(0, None)]),
+        ([], []),
+    ],
+    ids=["odd rows", "beyond a double", "beyond a long", "no vector", "no row"],
+)
+def test_deviations_are_exact_or_null(spark, vectors, expected):
+    rows = spark.createDataFrame([(vector, "mine") for vector in vectors], "embedding array<long>, n string")
+    assert whitening.with_deviations(rows.coalesce(1), 2).select("n", "deviation").collect() == expected

@@ -1,75 +1,69 @@
-"""Keeping complaint counts right while updates move complaints between groups."""
+"""Keeping complaint counts right while updates move complaints between groups.
 
-from __future__ import annotations
+A streaming aggregation cannot take a row back out of a group, and does not tell which value a new maximum has
+replaced. So the state holds two versions of each complaint: the ``newest`` that has arrived, and the one that is
+``counted``. Where they differ, a batch moves the complaint and appends its version to a table of counted versions.
+The stream reads that table too, so its next batch finds the two equal again.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import ship_library
+from tallyhouse.operators.materialize import materialize
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner
 from tallyhouse.warehouse.complaints import VERSION_ORDER, as_first_versions
 
 COUNTS = "complaint_counts"
-SEED = "first_complaint_versions"
+COUNTED = "counted_complaint_versions"
 
-_GROUP = "product string, month date, resolution string"
-_STATE = "updated_at long, update_id long, place string"
-_BEFORE_ANY_UPDATE = -(2**63)
+_COUNTS_SCHEMA = "product string, month date, resolution string, complaint_count long"
+_GROUP = ("product", "month", "resolution")
 
 
 def keep_counts(complaints: DataFrame, updates: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Maintain ``complaint_counts`` per product, month and resolution, and return its latest version.
 
-    A streaming aggregation cannot take a row back out of a group. So the stream's state keeps the current
-    version of each complaint, and emits a move when a newer one arrives. The stored complaints enter it
-    once, as the oldest versions. After that, a batch reads and writes only the complaints that it changes.
+    The stored complaints are read once, as the oldest versions. After that, a batch reads and writes only the
+    complaints that it has updates for. Each task passes on one row per complaint, however many versions it has read.
     """
-    ship_library(lake.spark)
-    stored, schema = _versions(as_first_versions(complaints)), StructType.fromDDL(f"{_GROUP}, complaint_count long")
-    if not lake.has(SEED):
-        lake.replace(SEED, stored)
-    arriving = lake.spark.readStream.schema(stored.schema).parquet(lake.path(SEED)).unionByName(_versions(updates))
-    # Each task passes on only its newest version of a complaint, however many it has read.
-    by_id = arriving.mapInPandas(lambda batches: map(_newest, batches), stored.schema).groupBy("complaint_id")
-    moves = by_id.applyInPandasWithState(_move, "old string, new string", _STATE, "append", GroupStateTimeout.NoTimeout)
+    stored, schema = _versions(as_first_versions(complaints)), StructType.fromDDL(_COUNTS_SCHEMA)
+    if not lake.has(COUNTED):
+        lake.replace(COUNTED, stored.groupBy("complaint_id").agg(F.max("version").alias("version")))
+    counted = lake.spark.readStream.schema(stored.schema).parquet(lake.path(COUNTED))
+    known = counted.withColumn("counted", F.col("version")).unionByName(_versions(updates), allowMissingColumns=True)
+    touched = known.groupBy("complaint_id").agg(F.max("version").alias("newest"), F.max("counted").alias("counted"))
+
+    def counts_before(number: int) -> DataFrame:
+        if number:
+            return lake.read_latest_batch(COUNTS, schema, before=number)
+        # A first batch that is replayed finds its own versions in the table already.
+        return _tally(lake.read(COUNTED, stored.schema).where("version.update_id IS NULL"), "version", 1)
 
     def apply(batch: DataFrame, number: int) -> None:
-        signed = batch.selectExpr("stack(2, old, -1L, new, 1L) AS (place, change)").dropna()
-        changes = signed.select(F.from_json("place", _GROUP).alias("place"), "change").select("place.*", "change")
-        both = lake.read_latest_batch(COUNTS, schema, before=number).union(changes)
-        counts = both.groupBy(*schema.names[:-1]).agg(F.sum("complaint_count").alias("complaint_count"))
+        moved = materialize(batch.where("newest IS DISTINCT FROM counted"))
+        changes = _tally(moved.frame, "newest", 1).union(_tally(moved.frame, "counted", -1))
+        counts = counts_before(number).union(changes).groupBy(*_GROUP).sum("complaint_count").toDF(*schema.names)
         lake.write_batch(COUNTS, counts.where("complaint_count > 0"), number)
+        if moved.rows:
+            # A replay appends the same versions again, which changes no maximum.
+            versions = moved.frame.selectExpr("complaint_id", "newest AS version")
+            (versions.coalesce(1) if moved.is_small else versions).write.parquet(lake.path(COUNTED), mode="append")
 
-    runner.run(moves.writeStream.foreachBatch(apply), lake, COUNTS, every)
+    runner.run(touched.writeStream.outputMode("update").foreachBatch(apply), lake, COUNTS, every, reads_own_output=True)
     return lake.read_latest_batch(COUNTS, schema)
 
 
 def _versions(complaints: DataFrame) -> DataFrame:
-    """Each row's age and its group as ``place``, all without nulls."""
-    microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', updated_at)")
-    return complaints.select(
-        "complaint_id",
-        F.coalesce(microseconds, F.lit(_BEFORE_ANY_UPDATE)).alias("updated_at"),
-        F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE)).alias("update_id"),
-        F.to_json(F.struct("product", F.trunc("date_received", "month").alias("month"), "resolution")).alias("place"),
-    )
-
-
-def _newest(versions: pd.DataFrame) -> pd.DataFrame:
-    return versions.sort_values(list(VERSION_ORDER)).drop_duplicates("complaint_id", keep="last")
-
-
-def _move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one complaint up to date, and give its ``old`` and ``new`` place if it has a newer version."""
-    newest = max(tuple(version) for batch in batches for _, *version in batch.to_numpy().tolist())
-    if not state.exists or newest > state.get:
-        move = np.array([[state.get[-1] if state.exists else None, newest[-1]]], object)
-        state.update(newest)
-        yield pd.DataFrame(move, columns=["old", "new"])
+    """Each row's ``version``: its age, by which versions compare, and then its group."""
+    dated = complaints.withColumn("month", F.trunc("date_received", "month"))
+    return dated.select("complaint_id", F.struct(*VERSION_ORDER, *_GROUP).alias("version"))
+
+
+def _tally(complaints: DataFrame, version: str, change: int) -> DataFrame:
+    """``change`` for the group of each complaint's ``version``, if it has one."""
+    group = (F.col(version)[name].alias(name) for name in _GROUP)
+    return complaints.dropna(subset=version).select(*group, F.lit(change).cast("long").alias("complaint_count"))

@@ -25,17 +25,26 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-def run(writer: DataStreamWriter, lake: Lake, name: str, every: str | None = None) -> None:
+def run(
+    writer: DataStreamWriter, lake: Lake, name: str, every: str | None = None, reads_own_output: bool = False
+) -> None:
     """Run a query with its checkpoint in ``lake``, carrying on from where the last run there stopped.
 
     It ends once all input that is there has been processed. With ``every``, such as ``"1 minute"``,
-    it instead keeps looking for more at that interval.
+    it instead keeps looking for more at that interval. A query that ``reads_own_output`` must list its
+    input anew for each batch, so it ends only when it finds nothing new.
     """
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    if every or reads_own_output:
+        writer = writer.trigger(processingTime=every or "0 seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     with _state_settings(lake.spark):
         query = writer.option("checkpointLocation", lake.stream_checkpoint(name)).start()
     try:
-        query.awaitTermination()
+        if reads_own_output and not every:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 

@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans import streams
 from tallyhouse.sources.lake import Lake
-from tallyhouse.streaming.complaints import SEED
+from tallyhouse.streaming.complaints import COUNTED
 from tallyhouse.streaming.runner import state_partitions
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -88,7 +90,7 @@ def test_later_batches_do_not_read_the_stored_complaints(spark, tmp_path):
     streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))
     made_up.write_file(data_dir, "complaint_updates", late, 1)
     expected = run_sql(data_dir, streams.STREAM_COMPLAINT_COUNTS_SQL).to_pylist()
-    for stored in [*tmp_path.glob("in/complaints.parquet/*"), *tmp_path.glob(f"out/{SEED}.parquet/part*")]:
+    for stored in [*tmp_path.glob("in/complaints.parquet/*"), *tmp_path.glob(f"out/{COUNTED}.parquet/part*")]:
         # Made-up damage that any scan would fail on.
         stored.write_bytes(b"unreadable")
     counts = streams.stream_complaint_counts(spark, data_dir, str(tmp_path / "out"))
@@ -106,6 +108,29 @@ def test_the_state_that_a_batch_writes_follows_its_updates(spark, tmp_path):
     assert 0 < written[1] - written[0] < written[0] / 20
 
 
+@pytest.mark.parametrize("appended", [False, True], ids=["before", "after"])
+def test_a_stop_around_the_note_of_counted_versions_moves_no_complaint_twice(spark, tmp_path, monkeypatch, appended):
+    tables, write = made_up.odd_tables(), DataFrameWriter.parquet
+    data_dir = made_up.write_tables(tmp_path / "in", {"complaints": tables["complaints"]})
+    for part, updates in enumerate(made_up.split("complaint_updates", tables["complaint_updates"], 3)):
+        made_up.write_file(data_dir, "complaint_updates", updates, part)
+    session = new_session(spark, {"spark.sql.shuffle.partitions": "2"})
+
+    def run():
+        return streams.stream_complaint_counts(session, data_dir, str(tmp_path / "out"), files_per_batch=1)
+
+    def stop_at_append(writer, path, mode=None, **options):
+        if appended or mode != "append":
+            write(writer, path, mode, **options)
+        if mode == "append":
+            raise OSError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+        patch.setattr(DataFrameWriter, "parquet", stop_at_append)
+        run()
+    assert_matches_sql(run(), data_dir, streams.STREAM_COMPLAINT_COUNTS_SQL)
+
+
 def test_salts_stay_as_they_were_at_the_first_start(spark, tmp_path):
     sessions = (new_session(spark, {"spark.sql.shuffle.partitions": count}) for count in ("500", "7"))
     assert [state_partitions(Lake(session, str(tmp_path)), "alerts") for session in sessions] == [500, 500]

@@ -33,11 +33,17 @@ IS_DATA_RECORD = "record_no <> 1 AND record_text <> ''"
 
 # A line without its carriage return. trim() would walk through every character to find it.
 _LINE_CONTENT = r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)"
+# The largest prime below 2^27. The remainders of 2^36 records add up within a long.
+_MODULUS = 134_217_689
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The ``records`` of files, and their ``profiles``: ``file_name``, ``header``, ``data_records``, ``checksum``."""
+    """The ``records`` of files, and their ``profiles``: ``file_name``, ``header``, ``data_records``, ``checksum``.
+
+    The checksum weighs each text by its place, so it also changes when records only move. It does not depend
+    on the line ends, nor on how a file is split into blocks.
+    """
 
     records: DataFrame
     profiles: DataFrame
@@ -50,12 +56,13 @@ class CsvFiles:
     @classmethod
     def of_records(cls, records: DataFrame) -> CsvFiles:
         """Files that are already a table of records."""
+        totals = "max(header) AS header", "sum(records) AS data_records", f"sum(hash_sum) % {_MODULUS} AS checksum"
         # As a grouping key first, the header is found by hashing; taking its max() at once would sort all records.
         profiles = (
             records.groupBy("file_name", F.expr("if(record_no = 1, record_text, NULL) AS header"))
-            .agg(F.expr(f"count_if({IS_DATA_RECORD}) AS records"), F.expr(_checksum("record_text")))
+            .agg(F.expr(f"count_if({IS_DATA_RECORD}) AS records"), F.expr(_hash_sum("record_text", "record_no")))
             .groupBy("file_name")
-            .agg(*map(F.expr, ["max(header) AS header", "sum(records) AS data_records", "sum(checksum) AS checksum"]))
+            .agg(*map(F.expr, totals))
         )
         return cls(records, profiles)
 
@@ -110,9 +117,9 @@ def read_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader,
     )
 
 
-def _checksum(text: str) -> str:
-    """An aggregate that adds up over parts of a file. With 26 bits per text, 2^37 of them do not overflow it."""
-    return f"sum(shiftright(crc32(binary({text})), 6)) AS checksum"
+def _hash_sum(text: str, weight: str, name: str = "hash_sum") -> str:
+    """An aggregate that adds up over parts of a file: each text's hash times its ``weight``."""
+    return f"sum(crc32(binary({text})) * ({weight} % {_MODULUS}) % {_MODULUS}) % {_MODULUS} AS {name}"
 
 
 def _find_blocks(lines: DataFrame) -> Measured:
@@ -154,7 +161,8 @@ def _summarise(lines: DataFrame, with_state: Callable) -> DataFrame:
         "count(*) AS lines",
         "int(min(odd_before) % 2) AS outside_reading",
         f"array({reading('quoted_0')}, {reading('quoted_1')}) AS readings",
-        _checksum(_LINE_CONTENT),
+        _hash_sum(_LINE_CONTENT, "position"),
+        _hash_sum(_LINE_CONTENT, "1", "plain_sum"),
     ]
     both_ways = with_state(with_state(lines, "quoted_0", 0), "quoted_1", 1)
     return both_ways.groupBy("file", "block", "path", "depth").agg(*map(F.expr, columns)).drop("path", "depth")
@@ -170,10 +178,12 @@ def _lay_out(summaries: DataFrame) -> Measured:
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_task = Window.partitionBy(task_of("first_position")).orderBy("first_position")
+    # A block's lines were weighed by their positions in its task. This moves them to their numbers in the file.
+    in_place = f"(hash_sum + plain_sum * pmod(lines_so_far - lines + 1 - first_position, {_MODULUS})) % {_MODULUS}"
     sums = {
         "records_before": F.expr("sum(ends + loose)").over(earlier),
         "filled_records": F.expr("sum(ends - blanks + if(is_last, tail - tail_blanks, 0))").over(whole),
-        "file_checksum": F.sum("checksum").over(whole),
+        "file_checksum": F.sum(F.expr(in_place)).over(whole) % _MODULUS,
         "counted_before": F.expr("sum(counted)").over(in_task) - F.col("counted"),
     }
     head = "if(loose = lines, int(records_before = 0), if(starts_inside OR records_before = 0, head, 0))"
@@ -186,6 +196,7 @@ def _lay_out(summaries: DataFrame) -> Measured:
         .selectExpr(*summaries.columns, "starts_inside", "(outside_reading + int(starts_inside)) % 2 AS reading")
         .selectExpr("*", "inline(array(readings[reading]))")
         .withColumn("is_last", F.sum("ends").over(in_file) == F.sum("ends").over(whole))
+        .withColumn("lines_so_far", F.sum("lines").over(in_file))
         .selectExpr("*", "if(is_last, tail, 0) AS loose", "if(is_regular, ends + loose, 0) AS counted")
         .withColumns({name: F.zeroifnull(total) for name, total in sums.items()})
         .withColumns({"head": F.expr(head), "tail": F.expr("tail - loose")})

@@ -12,10 +12,12 @@ from tallyhouse.ingest.payments import read_staged_payments
 from tallyhouse.ingest.register import Register
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans import ingest, streams, warehouse
-from tallyhouse.sources.csv_files import read_files
+from tallyhouse.schemas import CSV_RECORDS
+from tallyhouse.sources.csv_files import CsvFiles, read_files
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse.stored import Warehouse
 from tests import made_up
+from tests.conftest import new_session
 
 A, B = made_up.payment_file("a.csv", 100), made_up.payment_file("b.csv", 100)
 
@@ -69,6 +71,33 @@ def test_a_file_keeps_its_payment_ids_and_a_corrected_one_gets_new_ones(spark, f
     assert min(staged_ids(spark, folder("out")).values()) > max(second.values())
 
 
+def test_a_payment_id_never_passes_to_another_payment_of_a_reordered_file(spark, folder):
+    header, five, six = (text for _, _, text in [*A[:2], made_up.payment_file("a.csv", 1, amount=6.0)[1]])
+    amounts = {}
+    for day, lines in {"day1": [header, five, six], "day2": [header, six, five]}.items():
+        ingest.ingest_transactions(spark, land(folder(day), made_up.records("a.csv", lines)), folder("out"))
+        for row in read_staged_payments(Lake(spark, folder("out"))).collect():
+            assert amounts.setdefault(row.payment_id, row.amount) == row.amount
+    assert len(amounts) == 4
+
+
+def test_a_checksum_follows_the_order_of_records_and_not_how_they_are_read(spark, tmp_path):
+    lines = ["x", *map(str, range(300))]
+    contents = {"lf": lines, "crlf": lines, "swapped": ["x", "1", "0", *lines[3:]], "shifted": ["x", "", *lines[1:]]}
+    for name, own in contents.items():
+        (tmp_path / name).write_bytes(("\r\n" if name == "crlf" else "\n").join(own).encode())
+    records = [(name, at, line) for name, own in contents.items() for at, line in enumerate(own, 1)]
+
+    def checksums(files):
+        return dict(files.profiles.select("file_name", "checksum").collect())
+
+    expected = checksums(CsvFiles.of_records(spark.createDataFrame(records, CSV_RECORDS)))
+    assert expected["lf"] == expected["crlf"] and len(set(expected.values())) == 3
+    for block_bytes in ("300", "1m"):
+        session = new_session(spark, {"spark.sql.files.maxPartitionBytes": block_bytes})
+        assert checksums(read_files(session, str(tmp_path))) == expected
+
+
 def test_a_stream_stages_a_file_that_lands_twice_once(spark, folder):
     landed = folder("landed", payment_csv=A)
     streams.stream_ingest_transactions(spark, landed, folder("out"))

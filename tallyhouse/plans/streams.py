@@ -138,7 +138,10 @@ WHERE type IN ('TRANSFER', 'CASH_OUT') AND amount > 100000
 def stream_complaint_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0, every: str | None = None
 ) -> DataFrame:
-    """Keep complaint counts per product, month and resolution right while updates arrive."""
+    """Keep complaint counts per product, month and resolution right while updates arrive.
+
+    Files that land while it runs are taken in too: it returns once it finds no new one.
+    """
     stored = all_complaints(spark, data_dir)
     updates = stream_table(spark, data_dir, "complaint_updates", files_per_batch)
     return complaints.keep_counts(stored, updates, output_lake(spark, data_dir, out_dir), every)

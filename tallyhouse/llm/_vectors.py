@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Far more than the rounding error of a cosine in double precision.
+COSINE_MARGIN = 1e-9
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector has components, and none that is null or not finite. Never null."""

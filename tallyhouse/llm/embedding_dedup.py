@@ -8,8 +8,8 @@
 4. The vectors of the remaining pairs are fetched, and their cosines computed exactly. A tile returns how many
    links each vector has and a forest that spans them, never the pairs.
 
-Vectors within half the threshold's angle of one centre all link with each other. Where a sample shows such a
-*core* to fill a block, its links are counted and its blocks never meet, so a crowd of near copies costs no square.
+The members of a *core* (:mod:`vector_cores`) all link with each other. Where one fills a block, its links are counted
+and its blocks never meet, so a crowd of near copies costs no square.
 """
 
 from __future__ import annotations
@@ -29,18 +29,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import _arrays as arrays
 from tallyhouse.llm import rotation_codes
 from tallyhouse.llm._tasks import map_slices, map_small_groups, unused_name
-from tallyhouse.llm._vectors import as_matrix, has_direction, rescaled, unit_rows
+from tallyhouse.llm._vectors import COSINE_MARGIN, as_matrix, has_direction, rescaled, unit_rows
+from tallyhouse.llm.vector_cores import NO_CORE, find_cores
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, checkpoint, materialize, store
 
-CORE_SAMPLE = 2048
-
-_NO_CORE = -1
-_MIN_SAMPLED_MEMBERS = 3
 _VALUES_AT_ONCE = 1 << 16
-# Far more than the rounding error of a cosine in double precision.
-_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -66,7 +61,7 @@ class Settings:
 
     def layout(self, vectors: int) -> tuple[int, int]:
         """The tables, and the hyperplanes in each, with which a group of so many vectors is copied least often."""
-        same_side = min(1 - math.acos(self.threshold) / math.pi, 1 - _MARGIN)
+        same_side = min(1 - math.acos(self.threshold) / math.pi, 1 - COSINE_MARGIN)
         blocks = math.ceil(vectors / self.block_vectors)
         hashed = [
             (math.ceil(math.log(self.miss - self.code_risk) / math.log1p(-(same_side**planes))), planes)
@@ -124,29 +119,13 @@ def _encode(vectors: Measured, options: Settings) -> Measured:
     by_group = vectors.frame.groupBy("label", "length")
     groups = materialize(by_group.agg(F.min("key").alias("group"), F.count("*").alias("members")))
     grouped = lookup(vectors.frame, groups, ["label", "length"])
-    centres = grouped.sparkSession.sparkContext.broadcast(_find_centres(grouped, vectors.rows, options))
+    cores = find_cores(grouped, vectors.rows, options.threshold, options.block_vectors, options.seed)
+    kernel = partial(_encode_slices, options, grouped.sparkSession.sparkContext.broadcast(cores))
     schema = f"{grouped.schema.toDDL()}, record binary, cells array<long>, core int"
-    return store(map_slices(grouped, schema, partial(_encode_slices, options, centres)))
-
-
-def _find_centres(grouped: DataFrame, vectors: int, options: Settings) -> dict[int, list[tuple[int, np.ndarray]]]:
-    """By group, the number and the centre of each core. They come from a sample, so they only steer the work."""
-    chance = min(1, CORE_SAMPLE / max(vectors, 1))
-    sample = grouped.where(F.pmod("draw", F.lit(1 << 52)) < chance * (1 << 52)).select("group", "vector").toArrow()
-    least, centres = max(_MIN_SAMPLED_MEMBERS, options.block_vectors * chance), {}
-    sample = sample.sort_by("group")
-    for start, count in zip(*arrays.runs(sample["group"].to_numpy())):
-        units = unit_rows(as_matrix(sample["vector"][start : start + count]))
-        near = units @ units.T >= options.threshold
-        while (members := near[densest := near.sum(axis=1).argmax()].copy()).sum() >= least:
-            (centre,) = unit_rows(units[members].sum(axis=0, keepdims=True))
-            centres.setdefault(sample["group"][start].as_py(), []).append((start + densest, centre))
-            near[members], near[:, members] = False, False
-    return centres
-
-
-def _encode_slices(options: Settings, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    half_angle = math.sqrt((1 + options.threshold) / 2) + _MARGIN
+    return store(map_slices(grouped, schema, kernel))
+
+
+def _encode_slices(options: Settings, cores: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         batch = batch.sort_by([("length", "ascending"), ("members", "ascending")])
         blocks = -(-batch["members"].to_numpy() // options.block_vectors)
@@ -157,12 +136,9 @@ def _encode_slices(options: Settings, centres: Broadcast, batches: Iterator[pa.R
             tables, planes = options.layout(alike["members"][0].as_py())
             sides = units @ _hyperplanes(units.shape[1], tables * planes, options.seed) > 0
             cells = sides.reshape(count, tables, planes) @ (1 << np.arange(planes))
-            cores = np.full(count, _NO_CORE)
-            for group in centres.value.keys() & set(groups.tolist()):
-                for core, centre in centres.value[group]:
-                    cores[(cores == _NO_CORE) & (groups == group) & (units @ centre >= half_angle)] = core
             packed = arrays.binary_rows(records.view(np.uint8), np.arange(count + 1) * records.itemsize)
-            yield [*alike.columns, packed, arrays.list_rows(cells.ravel(), np.full(count, tables)), cores]
+            listed = arrays.list_rows(cells.ravel(), np.full(count, tables))
+            yield [*alike.columns, packed, listed, cores.value.of(units, groups)]
 
 
 @lru_cache(maxsize=16)
@@ -193,7 +169,7 @@ def _tiles(encoded: DataFrame, block_vectors: int) -> DataFrame:
         .selectExpr("*", f"sum(own) {in_cell} ORDER BY core) - own AS earlier", f"sum(own) {in_cell}) AS blocks")
     )
     sized = lookup(placed, materialize(spans.where("blocks > 1")), [*cell, "core"], "left")
-    skipped = f"if(core = {_NO_CORE}, 0, own)"
+    skipped = f"if(core = {NO_CORE}, 0, own)"
     return (
         sized.fillna({"own": 1, "earlier": 0, "blocks": 1})
         .where(f"blocks > {skipped}")
@@ -234,7 +210,7 @@ def _link_tiles(options: Settings, rows: pa.Table) -> np.ndarray:
     found = [np.zeros((3, 0), np.int64)]
     for tile, ones, others in _open_pairs(options, rows):
         keys, cores, copies = (tile[name].to_numpy() for name in ("key", "core", "copies"))
-        is_mine = (cores[ones] != cores[others]) | (cores[ones] == _NO_CORE)
+        is_mine = (cores[ones] != cores[others]) | (cores[ones] == NO_CORE)
         ones, others = ones[is_mine], others[is_mine]
         # A pair belongs to the first table in which it shares a cell.
         for cells in pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1).T[: tile["table"][0].as_py()]:
@@ -249,7 +225,6 @@ def _link_tiles(options: Settings, rows: pa.Table) -> np.ndarray:
 
 def _cosines(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The exact cosines of some pairs of rows. Scaling by powers of two changes no digit, and prevents overflow."""
-    """The exact cosines of some pairs of rows."""
     scaled, products, step = rescaled(vectors), np.zeros(len(ones)), _VALUES_AT_ONCE // vectors.shape[1] + 1
     for part in (slice(at, at + step) for at in range(0, len(ones), step)):
         products[part] = np.vecdot(scaled[ones[part]], scaled[others[part]])
@@ -271,7 +246,7 @@ def _roots(count: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
 
 def _summarise(encoded: DataFrame, links: Measured) -> Measured:
     """``label``, ``vector``, ``n_links`` and ``component_id`` of the distinct vectors that have any link."""
-    in_core = encoded.where(F.col("core") != _NO_CORE)
+    in_core = encoded.where(F.col("core") != NO_CORE)
     cores = materialize(in_core.groupBy("core").agg(F.sum("copies").alias("weight"), F.min("key").alias("root")))
     found = links.frame.union(lookup(in_core, cores, ["core"]).selectExpr("key", "weight - copies", "root"))
     of_copies = encoded.where("copies > 1").selectExpr("key", "copies - 1", "key")

@@ -37,7 +37,7 @@ _SUMMANDS = {
     "prefix_length": "length",
 }
 _NODE_COLUMNS = (
-    *("node", "parent", "depth", "length", "conv_id", "parent_conv_id"),
+    *("node", "parent", "depth", "content", "length", "conv_id", "parent_conv_id"),
     *("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens"),
 )
 _IDS_PER_RUN_BITS = 14
@@ -47,10 +47,11 @@ _IDS_PER_RUN_BITS = 14
 class Trie:
     """The ``nodes`` of a trie, and the ``ends``: each ``conv_id`` with the ``node`` at which it ends.
 
-    A node has its digest ``node``, that of its ``parent``, its ``depth``, and the ``length`` of its last text in
-    code points. ``conv_id`` is its smallest member and ``parent_conv_id`` its parent's. It has ``n_convs`` members,
-    of which ``n_ends`` end there, and ``n_children``. Its subtree, itself included, has ``n_leaves`` childless
-    nodes, and ``saved_tokens`` code points that need not be processed again if every node is processed once.
+    A node has its digest ``node``, that of its ``parent``, and its ``depth``. Its last turn has the hash ``content``
+    and a text with a ``length`` in code points. ``conv_id`` is its smallest member and ``parent_conv_id`` its
+    parent's. It has ``n_convs`` members, of which ``n_ends`` end there, and ``n_children``. Its subtree, itself
+    included, has ``n_leaves`` childless nodes, and ``saved_tokens`` code points that need not be processed again if
+    every node is processed once.
     """
 
     nodes: DataFrame
@@ -94,6 +95,32 @@ def prefix_trie(
     return Trie(nodes, screened.where("is_last").select("conv_id", "node"))
 
 
+def with_last_turns(
+    trie: Trie, turns: DataFrame, id_col: str = "conv_id", role_col: str = "role", text_col: str = "text"
+) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, from the ``turns`` that the trie was built of.
+
+    This stores every opening once: a conversation is the path from the root, which has null for both, to the node
+    at which it ends. A null role or text comes back empty.
+    """
+    role, text = text_of(role_col), text_of(text_col)
+    said = turns.select(F.col(id_col), F.xxhash64(role, text), role, text).toDF("conv_id", "content", "role", "text")
+    return lookup(trie.nodes, materialize(said.distinct()), ["conv_id", "content"], "left")
+
+
+def drop_contained_conversations(turns: DataFrame, id_col: str = "conv_id", **settings: str | int) -> DataFrame:
+    """Keep, with their columns unchanged, the turns of the fewest conversations that still reach every node.
+
+    A conversation goes if another starts with all its turns and either has more, or has a smaller id. Turns compare
+    as in :func:`prefix_trie`, which takes the ``settings``. Rows without an id stay, and an empty table stays empty.
+    """
+    trie = prefix_trie(turns, id_col=id_col, **settings)
+    shared_ends = trie.nodes.where("n_convs > 1 AND n_ends > 0").selectExpr("node", "conv_id AS owner", "n_children")
+    contained = lookup(trie.ends, materialize(shared_ends), ["node"]).where("n_children > 0 OR conv_id <> owner")
+    boxed = turns.select(F.struct("*").alias("row"), F.col(id_col).alias("conv_id"))
+    return lookup(boxed, materialize(contained.select("conv_id")), ["conv_id"], "left_anti").select("row.*")
+
+
 def with_end_digests(trie: Trie) -> DataFrame:
     """The nodes with ``ends_sha256``: the hash of the integer ids that end there, ascending and joined by commas.
 
@@ -129,7 +156,7 @@ def _steps(digested: DataFrame, listed: DataFrame, long_conversation: int) -> Da
         return f"unhex(md5(concat_ws(',', {sums['first_sum']}, {sums['second_sum']})))"
 
     return steps.selectExpr(
-        *("conv_id", "depth", "length", "prefix_length", "depth = turns AS is_last"),
+        *("conv_id", "depth", "content", "length", "prefix_length", "depth = turns AS is_last"),
         f"{digest({name: name for name in _SUMMANDS})} AS node",
         f"if(depth > 0, {digest({name: f'{name} - {own}' for name, own in _SUMMANDS.items()})}, NULL) AS parent",
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import conversation_trie
-from tallyhouse.llm.conversation_trie import prefix_trie
+from tallyhouse.llm.conversation_trie import drop_contained_conversations, prefix_trie, with_last_turns
 from tallyhouse.llm.count_min import CountMin
 from tallyhouse.llm.queries import trie_report
 from tests.compare import assert_same_rows
@@ -66,6 +66,42 @@ def test_the_trie_matches_brute_force(request, session, settings):
     assert depths == {conv_id: len(turns) for conv_id, turns in conversations.items()}
 
 
+def overlapping_conversations():
+    chance, sayings = random.Random(1), [("user", "hi"), ("bot", "hi"), ("user", "é🙂"), (None, None)]
+    conversations = {number - 50: chance.choices(sayings, k=chance.randint(1, 5)) for number in range(150)}
+    return conversations | {200: [("user", "x" * 300_000)] * 2, 201: [("user", "x" * 300_000)] * 2}
+
+
+def test_the_nodes_with_their_turns_give_back_every_conversation(spark):
+    conversations = overlapping_conversations()
+    turns = table_of(spark, conversations)
+    trie = prefix_trie(turns)
+    stored = with_last_turns(trie, turns).collect()
+    nodes = {bytes(row.node): row for row in stored}
+
+    def path_to(node):
+        row = nodes[bytes(node)]
+        return [*path_to(row.parent), (row.role or None, row.text or None)] if row.depth else []
+
+    assert {end.conv_id: path_to(end.node) for end in trie.ends.collect()} == conversations
+    assert len(stored) == len(nodes) and [row.depth for row in stored if row.text is None] == [0]
+
+
+def test_contained_conversations_are_dropped(large_data_spark):
+    conversations, without_id = overlapping_conversations(), {None: [("user", "hi")]}
+
+    def is_contained(conv_id, turns):
+        others = ((other, theirs) for other, theirs in conversations.items() if theirs[: len(turns)] == turns)
+        return any(len(theirs) > len(turns) or other < conv_id for other, theirs in others)
+
+    expected = {conv_id: turns for conv_id, turns in conversations.items() if not is_contained(conv_id, turns)}
+    table = table_of(large_data_spark, conversations | without_id)
+    kept = drop_contained_conversations(table)
+    assert kept.columns == table.columns
+    assert Counter(kept.collect()) == Counter(table_of(large_data_spark, expected | without_id).collect())
+    assert drop_contained_conversations(table_of(large_data_spark, {})).isEmpty()
+
+
 def test_only_possibly_shared_prefixes_are_grouped(spark, monkeypatch):
     grouped, group = [], conversation_trie._shared_nodes
     monkeypatch.setattr(conversation_trie, "_shared_nodes", lambda steps: grouped.append(steps.count()) or group(steps))

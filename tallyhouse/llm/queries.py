@@ -31,6 +31,7 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.piece_model import PieceModel
 from tallyhouse.session import fresh_dir
+from tallyhouse.sources import files
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -247,9 +248,20 @@ FROM reached GROUP BY vec_id
 """
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
-    """Give every embedding's whitened coordinate along each of the first principal components."""
-    return whitening_report(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components)
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, components: int = 8, model_file: str | None = None
+) -> DataFrame:
+    """Give every embedding's whitened coordinate along each of the first principal components.
+
+    The first run with a ``model_file`` saves its fit there, and later runs whiten their embeddings with that.
+    Their ``identity_error`` then shows how far their covariance has drifted from the fitted one.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    if not model_file:
+        return whitening_report(vectors, components)
+    if not files.exists(spark, model_file):
+        whitening.fit_whitening(vectors, components).save(spark, model_file)
+    return _coordinates(vectors, whitening.Whitening.load(spark, model_file))
 
 
 def whitening_report(vectors: DataFrame, components: int, dimensions: int | None = None) -> DataFrame:
@@ -257,7 +269,10 @@ def whitening_report(vectors: DataFrame, components: int, dimensions: int | None
 
     Each has the ``whitened`` coordinate, the share of variance ``explained``, and the result's ``identity_error``.
     """
-    model = whitening.fit_whitening(vectors, components, dimensions=dimensions)
+    return _coordinates(vectors, whitening.fit_whitening(vectors, components, dimensions=dimensions))
+
+
+def _coordinates(vectors: DataFrame, model: whitening.Whitening) -> DataFrame:
     whitened = whitening.whiten(vectors, model).drop("embedding")
     figures = {
         "component": F.col("component") + 1,

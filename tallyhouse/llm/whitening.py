@@ -7,13 +7,14 @@ each task centres its vectors, multiplies twice, and returns a sum the size of t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -23,6 +24,7 @@ from tallyhouse.llm._tasks import annotate, map_groups, map_slices
 from tallyhouse.llm._vectors import as_matrix, is_finite
 from tallyhouse.llm.jacobi_davidson import Search, largest_eigenpairs, tolerance
 from tallyhouse.operators.materialize import store
+from tallyhouse.sources import files
 
 # No task, nor the application, adds up more partial sums than this.
 FAN_IN = 64
@@ -45,6 +47,20 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write all digits to a new JSON file. Vectors can only be compared if the same model has whitened them."""
+        files.write_text(spark, path, json.dumps(vars(self), default=np.ndarray.tolist), overwrite=False)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that :meth:`save` has written."""
+        if (text := files.read_text(spark, path)) is None:
+            raise FileNotFoundError(path)
+        saved = json.loads(text)
+        mean, variances = np.array(saved["mean"]), np.array(saved["variances"])
+        components = np.reshape(saved["components"], (len(mean), len(variances)))
+        return cls(saved["rows"], mean, saved["total_variance"], variances, components)
+
 
 class Covariance:
     """The covariance, with their number as divisor, of the finite vectors of some length in a column."""

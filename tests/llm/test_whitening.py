@@ -3,7 +3,7 @@ import pytest
 
 from tallyhouse.llm import whitening
 from tallyhouse.llm.jacobi_davidson import Search, largest_eigenpairs, minres, tolerance
-from tallyhouse.llm.queries import whitening_report
+from tallyhouse.llm.queries import whitened_embeddings, whitening_report
 from tests.llm import made_up
 
 SPECTRA = {
@@ -63,6 +63,31 @@ def test_whitening_far_from_the_origin_matches_a_dense_solution(spark, monkeypat
     assert whitening.identity_error(whitened, 4) < 1e-12
 
 
+def test_later_embeddings_are_whitened_with_the_saved_model(spark, tmp_path):
+    vectors, reports = np.random.default_rng(4).standard_normal((60, 3)) * [1, 2, 3], {}
+    for scale in (1, 2):
+        scaled = vectors.mean(axis=0) + scale * (vectors - vectors.mean(axis=0))
+        table_of(spark, scaled.tolist()).select("vec_id", "embedding").write.parquet(
+            f"{tmp_path}/{scale}/embeddings.parquet"
+        )
+        report = whitened_embeddings(spark, f"{tmp_path}/{scale}", 2, f"{tmp_path}/model.json")
+        reports[scale] = report.orderBy("vec_id", "component").toPandas()
+    assert len(reports[1]) == 120 and np.allclose(reports[2].whitened, 2 * reports[1].whitened)
+    assert np.allclose(reports[1].identity_error, 0) and np.allclose(reports[2].identity_error, 3)
+
+
+@pytest.mark.parametrize(("dimensions", "components"), [(5, 2), (5, 0), (0, 0)])
+def test_a_saved_model_keeps_every_digit_and_is_never_replaced(spark, tmp_path, dimensions, components):
+    draw, path = np.random.default_rng(5).random, str(tmp_path / "model.json")
+    model = whitening.Whitening(7, draw(dimensions) * 1e300, 0.1, draw(components), draw((dimensions, components)))
+    with pytest.raises(FileNotFoundError):
+        whitening.Whitening.load(spark, path)
+    model.save(spark, path)
+    assert all(map(np.array_equal, vars(whitening.Whitening.load(spark, path)).values(), vars(model).values()))
+    with pytest.raises(Exception, match="already exists"):
+        model.save(spark, path)
+
+
 def test_odd_rows(spark):
     on_a_line = [[0.0, 0.0], [0.0, 0.0], [6.0, -8.0], [6.0, -8.0]]
     others = [vector for vector in made_up.UNUSABLE_VECTORS if vector != [0, 0]] + [[1.0] * 5000]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.ingest import deliveries
+from tallyhouse.ingest.register import Register
+from tallyhouse.operators.materialize import Measured
 from tallyhouse.schemas import COMPLAINTS, KEPT_PRODUCTS
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
@@ -34,9 +36,18 @@ def stage_complaints(
     Also replaces their quarantine and their file report. ``strict`` fails on a refused file.
     """
     checked_files = deliveries.inspect_files(files.summaries, REQUIRED_HEADER, strict)
+    return deliveries.write_ingest(lake, "complaints", checked_files, parse_complaints(files, checked_files, products))
+
+
+def inspect_new_files(files: CsvFiles, known: Register, strict: bool = False) -> Measured:
+    """Check and number the files that are not ``known`` with this name and content."""
+    return known.number(deliveries.inspect_files(known.match(files.profiles).where("is_new"), REQUIRED_HEADER, strict))
+
+
+def parse_complaints(files: CsvFiles, checked_files: Measured, products: Sequence[str] = KEPT_PRODUCTS) -> DataFrame:
+    """The records of ``checked_files`` that are about ``products``, and those that cannot be read."""
     parsed = deliveries.parse_records(files.records, checked_files, STAGED_VALUES).drop("extra_fields")
-    wanted = parsed.where(F.col("Product").isin(*products) | F.isnotnull("reject_reason"))
-    return deliveries.write_ingest(lake, "complaints", checked_files, wanted)
+    return parsed.where(F.col("Product").isin(*products) | F.isnotnull("reject_reason"))
 
 
 def read_staged_complaints(lake: Lake) -> DataFrame:

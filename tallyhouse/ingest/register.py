@@ -3,6 +3,8 @@
 A file is known by its name below the delivery folder and by a checksum, so it is the same file wherever it
 lands. It gets the next number when it is first seen, in name order within its delivery. A payment's id is
 its file's number followed by ``RECORD_BITS`` for its record number, so ids rise in order of arrival.
+
+A warehouse keeps a second register of its complaint files, only so as not to parse one twice.
 """
 
 from __future__ import annotations

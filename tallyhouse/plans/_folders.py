@@ -95,12 +95,12 @@ def volume_series(spark: SparkSession, data_dir: str, series: Callable, *order:
 
 
 def all_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed complaints of every product that the folder has."""
+    """The typed complaints of every product that the folder has. Those of a warehouse come before any others."""
     lake = Lake(spark, data_dir)
+    if Warehouse.exists(lake) and "complaints" in (warehouse := Warehouse.open(lake)).version.schemas:
+        return warehouse.table("complaints")
     if lake.is_batched(MERGED):
         return read_merged(lake).select(*COMPLAINTS.names)
-    if Warehouse.exists(lake) and (warehouse := Warehouse.open(lake)).parts("complaints"):
-        return warehouse.table("complaints")
     if lake.has("ingested_complaints") and not lake.has("complaints"):
         return conform(read_staged_complaints(lake))[0]
     return read_table(spark, data_dir, "complaints")

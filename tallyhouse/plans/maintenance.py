@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.ingest.deliveries import failing_as_ingest
 from tallyhouse.plans._folders import output_lake
-from tallyhouse.sources.inputs import read_delivery
+from tallyhouse.sources.inputs import read_delivery, read_table
 from tallyhouse.sources.lake import Lake
-from tallyhouse.warehouse import backfill, load, retention, sql_catalog
+from tallyhouse.warehouse import backfill, live_complaints, load, retention, sql_catalog
 from tallyhouse.warehouse.history import History
 from tallyhouse.warehouse.stored import Warehouse
 
@@ -51,6 +51,20 @@ def restate_days(
     return backfill.restate_days(lake, delivery, first_day, last_day, strict).row_counts()
 
 
+def append_complaints(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
+    """Add the new complaints of the delivered files to the warehouse in the output folder, and count its rows."""
+    lake = output_lake(spark, data_dir, out_dir)
+    with failing_as_ingest("complaints"):
+        delivery = read_delivery(spark, data_dir, "complaint_csv")
+    return live_complaints.append_delivery(lake, delivery, strict).row_counts()
+
+
+def update_complaints(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply the delivered complaint updates to the warehouse in the output folder, and count its rows."""
+    lake = output_lake(spark, data_dir, out_dir)
+    return live_complaints.apply_updates(lake, read_table(spark, data_dir, "complaint_updates")).row_counts()
+
+
 def restore_load(spark: SparkSession, data_dir: str, load_no: int) -> DataFrame:
     """Make the warehouse again what an earlier load left, and count its rows."""
     return retention.restore(Lake(spark, data_dir), load_no).row_counts()
@@ -85,5 +99,15 @@ def register_catalog(spark: SparkSession, data_dir: str, namespace: str) -> Data
 
 COMMANDS = {
     command.__name__: command
-    for command in (sql, list_loads, restate_days, restore_load, compact_warehouse, expire_loads, register_catalog)
+    for command in (
+        sql,
+        list_loads,
+        restate_days,
+        append_complaints,
+        update_complaints,
+        restore_load,
+        compact_warehouse,
+        expire_loads,
+        register_catalog,
+    )
 }

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import ingest, maintenance, warehouse
 from tallyhouse.plans._folders import output_lake, staged_files, staged_payments
-from tallyhouse.plans._sql import IS_VALID, KEPT_COMPLAINTS, NUMBERED_FACTS, STAGED_PAYMENTS
+from tallyhouse.plans._sql import (
+    CURRENT_COMPLAINTS,
+    IS_KEPT_PRODUCT,
+    IS_VALID,
+    KEPT_COMPLAINTS,
+    NUMBERED_FACTS,
+    STAGED_PAYMENTS,
+)
 from tallyhouse.session import run_together
-from tallyhouse.warehouse import load, sql_catalog, star, views
-from tallyhouse.warehouse.stored import FACTS, Warehouse
+from tallyhouse.sources.lake import Lake
+from tallyhouse.warehouse import live_complaints, load, sql_catalog, star, views
+from tallyhouse.warehouse.stored import COMPLAINTS, FACTS, Warehouse
 
 # The column whose sum shows that a table or view has the right content.
 _CONTROL_COLUMNS = {
@@ -52,6 +60,39 @@ FROM (FROM untouched UNION ALL BY NAME FROM replacements)
 """
 
 
+def _loaded_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
+    lake = output_lake(spark, data_dir, out_dir)
+    if not Warehouse.live(lake):
+        warehouse.load_warehouse(spark, data_dir, lake.root)
+    return lake
+
+
+def append_live_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the staged tables, unless that is done, then add the delivered complaint files and list all complaints."""
+    lake = _loaded_lake(spark, data_dir, out_dir)
+    maintenance.append_complaints(spark, data_dir, lake.root)
+    return Warehouse.open(lake).table(COMPLAINTS)
+
+
+APPEND_LIVE_COMPLAINTS_SQL = f"""
+WITH {KEPT_COMPLAINTS}, delivered AS ({warehouse.LOAD_COMPLAINTS_SQL})
+FROM kept UNION ALL FROM delivered ANTI JOIN kept USING (complaint_id)
+"""
+
+
+def update_live_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the staged tables, unless that is done, then apply the complaint updates and list all complaints."""
+    lake = _loaded_lake(spark, data_dir, out_dir)
+    maintenance.update_complaints(spark, data_dir, lake.root)
+    return live_complaints.with_versions(Warehouse.open(lake))
+
+
+UPDATE_LIVE_COMPLAINTS_SQL = f"""
+WITH {CURRENT_COMPLAINTS}
+SELECT * EXCLUDE (update_id), update_id FROM current_complaints WHERE {IS_KEPT_PRODUCT}
+"""
+
+
 def catalog_live_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import OutputError
 from tallyhouse.functions import ledger
 from tallyhouse.ingest.complaints import stage_complaints
 from tallyhouse.ingest.deliveries import failing_as_ingest
@@ -324,8 +325,11 @@ APPEND_DELIVERY_SQL = delivered_facts("1")
 
 def complaints_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later versions of complaints into a copy of the stored table; the newest version always wins."""
+    lake = output_lake(spark, data_dir, out_dir)
+    if Warehouse.exists(lake):
+        raise OutputError(f"The warehouse in {lake.root} would not show a copy beside it; use update_complaints")
     stored, updates = all_complaints(spark, data_dir), read_table(spark, data_dir, "complaint_updates")
-    return complaints.upsert(stored, updates, output_lake(spark, data_dir, out_dir)).drop("update_id")
+    return complaints.upsert(stored, updates, lake).drop("update_id")
 
 
 COMPLAINTS_UPSERT_SQL = f"""

@@ -66,6 +66,7 @@ COMPLAINTS = _columns(
 )
 
 COMPLAINT_UPDATES = StructType([*_columns(update_id=LongType(), updated_at=TimestampNTZType()), *COMPLAINTS])
+COMPLAINT_VERSIONS = _columns(complaint_id=LongType(), updated_at=TimestampNTZType(), update_id=LongType())
 
 OBSERVATIONS = _columns(series_id=StringType(), obs_date=DateType(), obs_value=DoubleType())
 

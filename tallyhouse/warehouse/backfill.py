@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import incremental
-from tallyhouse.warehouse.draft import drafting
+from tallyhouse.warehouse.draft import drafting, unchanged
 from tallyhouse.warehouse.history import Version
 from tallyhouse.warehouse.stored import FACTS, Warehouse
 
@@ -39,7 +39,7 @@ def restate_days(lake: Lake, files: CsvFiles, first_day: int, last_day: int, str
     restatement = f"days {first_day} to {last_day} from {fingerprint}"
     if live.version.restatements.get(restatement) == folders_of_days(live.version):
         logger.info("Days %d to %d are already restated from these files", first_day, last_day)
-        return live
+        return unchanged(live)
 
     with drafting(lake, "backfill", live, base=live) as draft:
         draft.remove_days(first_day, last_day)

@@ -32,11 +32,11 @@ def about_kept_products(complaints: DataFrame, products: Sequence[str] = KEPT_PR
     return complaints.where(F.col("product").isin(*products))
 
 
-def conform(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform(staged: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split staged complaints into typed rows with a unique id, and rejected records with a ``reject_reason``.
 
     Records that agree in every value count once. An id with differing records is rejected
-    altogether, since nothing says which of them is right.
+    altogether, since nothing says which of them is right. So is one that is ``stored`` with other values.
     """
     text = with_warehouse_names(staged).withColumnsRenamed({"complaint_id": "id_text", "date_received": "date_text"})
     typed = text.withColumns(
@@ -52,7 +52,8 @@ def conform(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     readable = typed.where("reject_reason IS NULL")
     versions = checkpoint(readable.select(*COMPLAINTS.names).distinct())
-    conflicts = materialize(versions.groupBy("complaint_id").count().where("count > 1").drop("count"))
+    compared = versions if stored is None else versions.unionByName(_split(stored, versions)[0]).distinct()
+    conflicts = materialize(compared.groupBy("complaint_id").count().where("count > 1").drop("count"))
     conflicting = lookup(readable, conflicts, ["complaint_id"], "left_semi")
     rejected = typed.where("reject_reason IS NOT NULL").unionByName(
         conflicting.withColumn("reject_reason", F.lit("conflicting_id"))

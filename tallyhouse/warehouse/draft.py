@@ -151,3 +151,9 @@ def drafting(
     warehouse = Warehouse(lake, draft.version)
     warehouse.publish_views()
     sql_catalog.refresh(warehouse)
+
+
+def unchanged(live: Warehouse) -> Warehouse:
+    """End a load that finds its work done. The run that did it may have stopped just after going live."""
+    sql_catalog.catch_up(live)
+    return live

@@ -41,13 +41,17 @@ class Load:
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files. Facts have one for each ``day``, of which the ``rows`` and ``last_id`` are known."""
+    """A folder of Parquet files. Facts have one for each ``day``, of which the ``rows`` and ``last_id`` are known.
+
+    Complaints that were changed after their whole load have one for each ``month``: yyyyMM, or 0 without a date.
+    """
 
     folder: str
     load_no: int
     day: int | None = None
     rows: int | None = None
     last_id: int | None = None
+    month: int | None = None
 
     def lies_within(self, first_day: int, last_day: int) -> bool:
         """Whether it holds the facts of one of these days, or of one between them."""

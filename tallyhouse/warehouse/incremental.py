@@ -26,7 +26,7 @@ from tallyhouse.sources import files as file_system
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.warehouse import star
-from tallyhouse.warehouse.draft import Draft, drafting
+from tallyhouse.warehouse.draft import Draft, drafting, unchanged
 from tallyhouse.warehouse.history import History, Load, Version
 from tallyhouse.warehouse.stored import ACCOUNTS, COMPLAINTS, EMPTY_TABLES, REJECTED, STEPS, TYPES, Warehouse
 from tallyhouse.warehouse.transform import with_features
@@ -64,7 +64,7 @@ def append_delivery(lake: Lake, files: CsvFiles, strict: bool = False) -> Wareho
     with deliveries.failing_as_ingest("transactions"):
         checked_files = inspect_new_files(files, register_of(live or Warehouse(lake, Version(0))), strict)
     if live and not checked_files.rows:
-        return live
+        return unchanged(live)
     with drafting(lake, "delivery", live, base=live) as draft:
         stage(draft, files, checked_files)
         History(lake).update(draft.load.load_no, staged=draft.load.load_no)
@@ -89,7 +89,7 @@ def append_payments(live: Warehouse, payments: DataFrame) -> Warehouse:
     if rejected.rows:
         new = lookup(new, rejected, ["payment_id"], "left_anti", hot=())
     if new.isEmpty():
-        return live
+        return unchanged(live)
     with drafting(live.lake, "append", live, base=live) as draft:
         extend(draft, new.drop("stored"))
     return Warehouse(live.lake, draft.version)
@@ -104,7 +104,7 @@ def append_ingested(live: Warehouse, payments: DataFrame, their_files: DataFrame
     offered = their_files.selectExpr("file_name", "checksum", "file_no AS staged_no")
     new_files = known.number(materialize(known.match(offered).where("is_new")), order="staged_no")
     if not new_files.rows:
-        return live
+        return unchanged(live)
     sourced = payments.withColumns(register.source_of_payment()).withColumnRenamed("file_no", "staged_no")
     reason = F.when(F.col("is_changed"), "changed_file").otherwise(ledger.reject_reason())
     changes = {"payment_id": register.payment_id(), "reject_reason": reason}

@@ -61,8 +61,7 @@ def expire(lake: Lake, keep_earlier: int = 1, abandoned_after_hours: float = ABA
         elif load.load_no not in states and load.outcome != "expired":
             history.update(load.load_no, outcome="expired")
     if live := Warehouse.live(lake):
-        # A load may have stopped between going live and switching the catalog.
-        sql_catalog.refresh(live)
+        sql_catalog.catch_up(live)
     above_needed = {str(parent) for folder in needed for parent in PurePosixPath(folder).parents}
     return [_free(lake, load, states.get(load.load_no, "expired"), needed, above_needed) for load in loads.values()]
 

@@ -1,7 +1,8 @@
 """The live warehouse under fixed names in Spark's catalog, for SQL clients that know nothing of this library.
 
 The tables are external ones over the stored files, with a partition for each folder of the live version. So they
-have a further column ``load_no``, and the facts also ``sim_day``. The views are plain SQL on those tables.
+have a further column ``load_no``, the facts also ``sim_day``, and the complaints ``folder_no``. The views are plain SQL
+on those tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.errors import OutputError
 from tallyhouse.sources import files
 from tallyhouse.warehouse import views
+from tallyhouse.warehouse.history import Part
 from tallyhouse.warehouse.stored import ACCOUNTS, COMPLAINTS, FACTS, STEPS, TYPES, Warehouse
 
 TABLES = (FACTS, TYPES, ACCOUNTS, STEPS, COMPLAINTS)
@@ -20,6 +22,8 @@ SCRIPT = "catalog.sql"
 
 _OWNER = "tallyhouse.warehouse"
 _NOTE = "namespaces"
+_SWITCHED_NOTE = "catalog"
+_PARTITION_KEYS = {FACTS: ["load_no", "sim_day"], COMPLAINTS: ["load_no", "folder_no"]}
 
 
 def register(warehouse: Warehouse, namespace: str) -> None:
@@ -47,6 +51,13 @@ def refresh(warehouse: Warehouse) -> None:
     files.write_text(warehouse.lake.spark, f"{warehouse.lake.root}/{SCRIPT}", script)
     for namespace in namespaces(warehouse):
         _define(warehouse, namespace)
+    warehouse.lake.write_note(_SWITCHED_NOTE, {"load_no": warehouse.version.load_no})
+
+
+def catch_up(live: Warehouse) -> None:
+    """:func:`refresh` if the live load stopped before it had done so. Otherwise no reader is disturbed."""
+    if live.lake.read_note(_SWITCHED_NOTE).get("load_no", 0) < live.version.load_no:
+        refresh(live)
 
 
 def statements(warehouse: Warehouse, prefix: str = "") -> list[str]:
@@ -58,7 +69,7 @@ def statements(warehouse: Warehouse, prefix: str = "") -> list[str]:
     owned = f"TBLPROPERTIES ('{_OWNER}' = {_quoted(root)})"
     prepare, switch = [], []
     for table in TABLES:
-        name, keys = f"{prefix}{table}", ["load_no", "sim_day"] if table == FACTS else ["load_no"]
+        name, keys = f"{prefix}{table}", _PARTITION_KEYS.get(table, ["load_no"])
         columns = [f"`{column.name}` {column.dataType.simpleString()}" for column in warehouse.schema(table)]
         columns += [f"{key} int" for key in keys]
         prepare += [
@@ -67,8 +78,7 @@ def statements(warehouse: Warehouse, prefix: str = "") -> list[str]:
             f"LOCATION {_quoted(f'{root}/catalog/{table}')} {owned}",
         ]
         if parts := warehouse.parts(table):
-            values = ((part.load_no, "NULL" if part.day is None else part.day) for part in parts)
-            specs = (", ".join(f"{key} = {value}" for key, value in zip(keys, own)) for own in values)
+            specs = (_partition_spec(part, keys) for part in parts)
             places = (_quoted(f"{root}/{part.folder}") for part in parts)
             added = "".join(f"\nPARTITION ({spec}) LOCATION {place}" for spec, place in zip(specs, places))
             prepare.append(f"ALTER TABLE {name}__next ADD{added}")
@@ -80,6 +90,12 @@ def statements(warehouse: Warehouse, prefix: str = "") -> list[str]:
     return [*prepare, *switch, *defined]
 
 
+def _partition_spec(part: Part, keys: list[str]) -> str:
+    day = "NULL" if part.day is None else part.day
+    values = {"load_no": part.load_no, "sim_day": day, "folder_no": part.month or 0}
+    return ", ".join(f"{key} = {values[key]}" for key in keys)
+
+
 def _define(warehouse: Warehouse, namespace: str) -> None:
     spark, prefix = warehouse.lake.spark, f"`{namespace}`."
     root = files.qualified(spark, warehouse.lake.root)

@@ -23,6 +23,8 @@ TYPES = "dim_transaction_type"
 ACCOUNTS = "dim_account"
 STEPS = "dim_time"
 COMPLAINTS = "complaints"
+COMPLAINT_VERSIONS = "complaint_versions"
+COMPLAINT_REGISTER = "complaint_file_register"
 HOURLY_TOTALS = "hourly_totals"
 
 # The columns of the tables, for as long as no load has written them.
@@ -33,6 +35,8 @@ EMPTY_TABLES = {
     STEPS: schemas.TIME_DIMENSION,
     REJECTED: schemas.REJECTED_PAYMENTS,
     COMPLAINTS: schemas.COMPLAINTS,
+    COMPLAINT_VERSIONS: schemas.COMPLAINT_VERSIONS,
+    COMPLAINT_REGISTER: schemas.FILE_REGISTER,
     HOURLY_TOTALS: schemas.TOTALS,
     REGISTER: schemas.FILE_REGISTER,
 }

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.detection import rules
 from tallyhouse.plans._folders import all_complaints, output_lake, stored_table
-from tallyhouse.plans._sql import CURRENT_COMPLAINTS, STAGED_PAYMENTS, VALID
+from tallyhouse.plans._sql import CURRENT_COMPLAINTS, STAGED_PAYMENTS, VALID, delivered_facts
 from tallyhouse.sources.inputs import stream_table
 from tallyhouse.streaming import complaints, deliveries, payments, runner
+from tallyhouse.warehouse import views
 
 
 def stream_ingest_transactions(
@@ -34,6 +35,22 @@ GROUP BY f.file_name, first_missing, data_records
 """
 
 
+def stream_into_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0, every: str | None = None
+) -> DataFrame:
+    """Append each payment file once to the live warehouse as it lands, and serve its ``v_monthly_volume``."""
+    landed = stream_table(spark, data_dir, "payment_csv", files_per_batch)
+    warehouse = deliveries.append_payment_files(landed, output_lake(spark, data_dir, out_dir), every)
+    return views.monthly_volume(warehouse.hourly_totals())
+
+
+STREAM_INTO_WAREHOUSE_SQL = f"""
+SELECT (floor(((step::BIGINT - 1) // 24) / 30) + 1)::INT AS sim_month, type_name AS transaction_type,
+       count(*) AS transaction_count, sum(amount) AS total_amount
+FROM ({delivered_facts("1")}) GROUP BY ALL
+"""
+
+
 def stream_load_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0, every: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Staging payment files as they land."""
+"""Staging payment files as they land, or taking them straight into a warehouse."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from tallyhouse.ingest import payments, register
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import runner
+from tallyhouse.warehouse import incremental
+from tallyhouse.warehouse.history import Version
+from tallyhouse.warehouse.stored import Warehouse
 
 AUDIT_SCHEMA = "file_name string, accepted boolean, rows_staged bigint, rows_rejected bigint, total_amount double"
 
@@ -22,7 +25,7 @@ def stage_payment_files(landed: DataFrame, lake: Lake, every: str | None = None)
     """
 
     def stage(batch: DataFrame, number: int) -> None:
-        files = CsvFiles.of_records(batch) if "record_no" in batch.columns else CsvFiles.of_lines(batch)
+        files = _as_files(batch)
         checked_files = payments.inspect_new_files(files, register.Register(register.read_register(lake, number)))
         staged = payments.stage_batch(files, checked_files, lake, number)
         lake.write_batch("payment_file_audit", _audit(checked_files.frame, staged), number)
@@ -31,6 +34,25 @@ def stage_payment_files(landed: DataFrame, lake: Lake, every: str | None = None)
     return lake.read_all_batches("payment_file_audit", StructType.fromDDL(AUDIT_SCHEMA))
 
 
+def append_payment_files(landed: DataFrame, lake: Lake, every: str | None = None) -> Warehouse:
+    """Append each batch of ``landed`` files to the warehouse in ``lake`` as one checked load, and return it.
+
+    The files enter the warehouse's register when their facts go live. So a replayed batch adds nothing, and neither
+    does a file that a batch job has appended. A batch that fails its checks stops the stream, unseen by any reader.
+    """
+
+    def append(batch: DataFrame, _: int) -> None:
+        incremental.append_delivery(lake, _as_files(batch))
+
+    incremental.extendable(lake)
+    runner.run(landed.writeStream.foreachBatch(append), lake, "append_payment_files", every)
+    return Warehouse.live(lake) or Warehouse(lake, Version(0))
+
+
+def _as_files(batch: DataFrame) -> CsvFiles:
+    return CsvFiles.of_records(batch) if "record_no" in batch.columns else CsvFiles.of_lines(batch)
+
+
 def _audit(checked_files: DataFrame, staged: DataFrame) -> DataFrame:
     totals = staged.groupBy("file_name").agg(F.count("*").alias("staged"), F.sum("amount").alias("total_amount"))
     return checked_files.join(totals, "file_name", "left").selectExpr(

@@ -34,10 +34,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", min_score: float = 0.5
     least ``min_score`` has the sensitive ``name`` and the ``score``: as an ``assign`` finding if that has
     the same span, else as one of kind ``literal``. A null text is empty. Each row is scanned on its own.
 
+    ``match_start`` is where the whole match begins: for ``assign`` at the keyword before the secret, else at ``start``.
+
     A text of any length is read whole, an empty table stays empty, and input columns with the names of
     the added ones are replaced.
     """
-    schema = "secrets array<struct<kind: string, start: int, end: int, name: string, score: double>>"
+    schema = "secrets array<struct<kind: string, start: int, end: int, name: string, score: double, match_start: int>>"
     return annotate(docs, text_of(text_col), schema, lambda texts: [_scan(texts, min_score)])
 
 
@@ -59,11 +61,14 @@ def _scan(texts: pa.Array, min_score: float) -> list[list[tuple]]:
     found = [{} for _ in range(len(texts))]
     for kind, (pattern, group, min_length) in BASE_KINDS.items():
         for row, text in _matching(texts, pattern):
-            spans = (match.span(group) for match in re.finditer(pattern, text, re.ASCII))
-            found[row].update({(kind, start, end): (None, None) for start, end in spans if end - start >= min_length})
+            matches = (match for match in re.finditer(pattern, text, re.ASCII) if len(match[group]) >= min_length)
+            found[row].update({(kind, *match.span(group)): (None, None, match.start()) for match in matches})
     for row, text in _matching(texts, rf"{MAY_BE_SENSITIVE}|://[^\s:/@]*:[^\s/@]+@"):
         for start, end, name, score in sensitive_literals(text, min_score):
-            found[row]["assign" if ("assign", start, end) in found[row] else LITERAL, start, end] = name, score
+            if assigned := found[row].get(("assign", start, end)):
+                found[row]["assign", start, end] = name, score, assigned[-1]
+            else:
+                found[row][LITERAL, start, end] = name, score, start
     # The sort is stable, and the kinds were added in their order.
     return [sorted((span + reason for span, reason in spans.items()), key=lambda one: one[1]) for spans in found]
 
@@ -78,7 +83,7 @@ def _mask(min_score: float, texts: pa.Array) -> list:
     for row, secrets in enumerate(_scan(texts, min_score)):
         if secrets:
             text, kept, at = texts[row].as_py(), [], 0
-            for _, start, end, _, _ in secrets:
+            for _, start, end, *_ in secrets:
                 if start > at or not kept:
                     kept.append(text[at:start])
                 at = max(at, end)

@@ -19,9 +19,9 @@ BASE = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, whole=False):
     found = [
-        (match.start(group), place, match.end(group), kind)
+        (match.start(0 if whole else group), place, match.end(group), kind)
         for place, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -92,7 +92,7 @@ def test_no_sensitive_word_is_set_aside():
 
 
 def test_sample_matches_the_base_patterns(spark, sample_dir, sample_rows):
-    expected = {row["doc_id"]: base_spans(row["text"]) for row in sample_rows("documents")}
+    expected = {row["doc_id"]: base_spans(row["text"], whole=True) for row in sample_rows("documents")}
     results = queries.secret_spans(spark, sample_dir).collect()
     assert len(results) == len(expected) and any(expected.values())
     for row in results:
@@ -102,6 +102,16 @@ def test_sample_matches_the_base_patterns(spark, sample_dir, sample_rows):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    text = f'🙂 {"0" * 24}api_key = "{"0a" * 12}" AKIA{"Z" * 16} token=short'
+    made_up.documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found, empty = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    listed = "hex:2:27,assign:26:61,hex:37:61,access:63:83"
+    assert found[:5] == (1, 1, 1, 2, hashlib.sha256(listed.encode()).hexdigest())
+    assert [span for span in found.spans.split(",") if not span.startswith("literal")] == listed.split(",")
+    assert empty[:] == (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_odd_rows(spark):
     chance = random.Random(0)
     bits = ["token", "PassWd", "ſecret", "api_key", "=", ":", " ", '"', "AKIA", "ABCDEFG1", "0123456789ab", "🙂", "\n"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.reshape import each_integer
+from tallyhouse.operators.blocks import BLOCK, is_in_blocks
 from tallyhouse.operators.materialize import Measured
 from tallyhouse.session import parallelism
 
@@ -29,8 +30,11 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null matches null.
     To save the search for the hot keys of ``rows``, pass as ``hot`` the result of an earlier
-    :func:`hot_keys` call, or ``()`` if its keys are unique.
+    :func:`hot_keys` call, or ``()`` if its keys are unique. A table that was sent to the :mod:`blocks` of
+    ``rows`` is joined within each of them.
     """
+    if is_in_blocks(table.frame):
+        return _equi_join(rows, table.frame.hint("shuffle_hash"), [BLOCK, *on], how, null_safe)
     if table.is_small:
         return _equi_join(rows, F.broadcast(table.frame), on, how, null_safe)
     hot = hot_keys(rows, on) if hot is None else hot
@@ -54,7 +58,8 @@ def lookup_each(
     """
     joined, find_hot = rows, find_hot or partial(hot_keys, rows)
     for table, on in tables:
-        joined = lookup(joined, table, on, how, null_safe, hot=() if table.is_small else find_hot(on))
+        stays = table.is_small or is_in_blocks(table.frame)
+        joined = lookup(joined, table, on, how, null_safe, hot=() if stays else find_hot(on))
     return joined
 
 

@@ -16,6 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.blocks import BLOCK, deal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize
 from tallyhouse.operators.sketching import in_merge_groups, merged_quantiles
@@ -27,6 +28,8 @@ MAX_RANGES = 60_000
 # Small tables get fewer, since every range is a constant of the plan.
 MIN_RANGES = 128
 MIN_ROWS_PER_RANGE = 10_000
+# A task sorts so many wide rows in memory, beside what it looks up for them.
+ROWS_PER_BLOCK = 500_000
 
 # monotonically_increasing_id() keeps the position within the partition in its low 33 bits.
 _POSITION_BITS = 33
@@ -52,15 +55,34 @@ def task_of(position: str) -> Column:
     return F.shiftright(position, _POSITION_BITS)
 
 
-def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
+def cut_into_blocks(rows: DataFrame, order: str) -> tuple[DataFrame, int]:
+    """Name each row's block without moving it, and count the :mod:`blocks`. They follow a unique numeric column."""
+    count, boundaries = _boundaries(rows, [order])
+    for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_RANGE))
+    cuts = boundaries[order]
+    blocks = min(max(count // ROWS_PER_BLOCK, for_all_cores, 1), len(cuts) + 1)
+    starts = {cuts[block * (len(cuts) + 1) // blocks - 1] for block in range(1, blocks)}
+    if not starts:
+        return rows.withColumn(BLOCK, F.lit(0)), 1
+    bucketed = _with_buckets(rows, order, [-math.inf, *sorted(starts), math.inf], BLOCK)
+    return bucketed.withColumn(BLOCK, F.coalesce(BLOCK, F.lit(0))), len(starts) + 1
+
+
+def number_rows(rows: DataFrame, order: str, name: str, after: int = 0, blocks: int | None = None) -> DataFrame:
     """Add ``name``, running from ``after + 1`` without gaps in the order of a unique numeric column.
 
-    The rows are shuffled once and never stored, which suits the largest tables.
+    The rows are shuffled once and never stored, which suits the largest tables. If :func:`cut_into_blocks` has cut
+    them into so many ``blocks`` by the same column, that shuffle deals them to these.
     """
-    ranged = _with_ranges(rows, {order: "_range"})
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    # Every range has an offset. As a left join, it drops out of any plan that does not use the number.
-    numbered = ranged.withColumn("_position", position).join(_row_offsets(ranged), "_range", "left")
+    if blocks:
+        part, counted = BLOCK, _row_offsets(rows.select(F.col(BLOCK).alias("_range")))
+        ranged, offsets = deal(rows, blocks), deal(counted.withColumnRenamed("_range", BLOCK), blocks)
+    else:
+        part, ranged = "_range", _with_ranges(rows, {order: "_range"})
+        offsets = _row_offsets(ranged)
+    position = F.when(F.isnotnull(order), F.row_number().over(Window.partitionBy(part).orderBy(order)))
+    # Every part has an offset. As a left join, it drops out of any plan that does not use the number.
+    numbered = ranged.withColumn("_position", position).join(offsets, part, "left")
     return numbered.select((F.col("_rows_before") + F.col("_position") + after).alias(name), *rows.columns)
 
 
@@ -151,25 +173,38 @@ def _with_ranges(rows: DataFrame, range_columns: Mapping[str, str]) -> DataFrame
     The boundaries come from one pass with a quantile sketch and are then constants of the plan, so a
     retried task assigns the same ranges. Any very frequent value is among the boundaries.
     """
-    ranges = min(parallelism(rows.sparkSession) * RANGES_PER_TASK, MAX_RANGES)
+    count, boundaries = _boundaries(rows, list(range_columns))
+    stride = math.ceil(_most_ranges(rows) / max(MIN_RANGES, count // MIN_ROWS_PER_RANGE))
+    for column, range_column in range_columns.items():
+        rows = _with_buckets(rows, column, _splits(boundaries[column][stride - 1 :: stride]), range_column)
+    return rows
+
+
+def _most_ranges(rows: DataFrame) -> int:
+    return min(parallelism(rows.sparkSession) * RANGES_PER_TASK, MAX_RANGES)
+
+
+def _boundaries(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, list[float]]]:
+    """The number of rows, and the values that cut each column into the most ranges."""
+    ranges = _most_ranges(rows)
     precision = max(ranges, 1024)
     cuts = [index / ranges for index in range(1, ranges)]
     sketches = in_merge_groups(rows).agg(
         F.count("*").alias("_rows"),
-        *(F.kll_sketch_agg_double(F.col(column).cast("double"), precision).alias(column) for column in range_columns),
+        *(F.kll_sketch_agg_double(F.col(column).cast("double"), precision).alias(column) for column in columns),
     )
     boundaries = sketches.agg(
         F.zeroifnull(F.sum("_rows")).alias("_rows"),
-        *(F.when(F.count("*") > 0, merged_quantiles(name, precision, cuts)).alias(name) for name in range_columns),
+        *(F.when(F.count("*") > 0, merged_quantiles(name, precision, cuts)).alias(name) for name in columns),
     ).first()
-    stride = math.ceil(ranges / max(MIN_RANGES, boundaries["_rows"] // MIN_ROWS_PER_RANGE))
-    for column, range_column in range_columns.items():
-        splits = _splits((boundaries[column] or [])[stride - 1 :: stride])
-        bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
-        # Adding zero turns -0.0 into 0.0; the bucket search would tell them apart.
-        bucketed = bucketizer.transform(rows.withColumn("_value", F.col(column).cast("double") + 0.0))
-        rows = bucketed.withColumn(range_column, F.col("_bucket").cast("int")).drop("_value", "_bucket")
-    return rows
+    return boundaries["_rows"], {column: boundaries[column] or [] for column in columns}
+
+
+def _with_buckets(rows: DataFrame, column: str, splits: list[float], name: str) -> DataFrame:
+    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
+    # Adding zero turns -0.0 into 0.0; the bucket search would tell them apart.
+    bucketed = bucketizer.transform(rows.withColumn("_value", F.col(column).cast("double") + 0.0))
+    return bucketed.withColumn(name, F.col("_bucket").cast("int")).drop("_value", "_bucket")
 
 
 def _splits(boundaries: Iterable[float]) -> list[float]:

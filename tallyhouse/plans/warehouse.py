@@ -8,7 +8,9 @@ from tallyhouse.errors import OutputError
 from tallyhouse.functions import ledger
 from tallyhouse.ingest.complaints import stage_complaints
 from tallyhouse.ingest.deliveries import failing_as_ingest
+from tallyhouse.operators.blocks import send_to_blocks
 from tallyhouse.operators.constraints import require_same_count
+from tallyhouse.operators.ordering import cut_into_blocks
 from tallyhouse.plans._folders import (
     all_complaints,
     file_register,
@@ -87,12 +89,13 @@ FROM (SELECT name_orig AS name FROM valid UNION SELECT name_dest FROM valid)
 
 def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact table on its own, and fail unless it has a row for each valid payment."""
-    valid = _valid_staged_payments(spark, data_dir)
+    payments, blocks = cut_into_blocks(staged_payments(spark, data_dir), "payment_id")
+    valid = payments.where(ledger.is_valid())
     transformed, types, accounts, valid_rows = run_together(
         spark,
-        lambda: transform(staged_payments(spark, data_dir)),
+        lambda: transform(payments, blocks),
         lambda: star.type_dimension(valid),
-        lambda: star.account_dimension(valid),
+        lambda: send_to_blocks(star.account_dimension(valid), blocks),
         valid.count,
     )
     in_time_order = load.build_facts(transformed, types, accounts).sortWithinPartitions("step")

@@ -60,11 +60,14 @@ class Draft:
         self._is_removed = calendar.sim_day().between(first, last)
         self.version.parts[FACTS] = [part for part in self.base.parts(FACTS) if not part.lies_within(first, last)]
 
-    def write_facts(self, facts: DataFrame, about: int) -> DataFrame:
-        """Write ``about`` so many facts, a folder for each day. They count only after :meth:`accept_facts`."""
+    def write_facts(self, facts: DataFrame, about: int, tasks: int | None = None) -> DataFrame:
+        """Write ``about`` so many facts, a folder for each day. They count only after :meth:`accept_facts`.
+
+        ``tasks`` is the number that they are spread over, if that is known.
+        """
         facts = self._conformed(FACTS, facts)
         dated = facts.withColumn("sim_day", calendar.sim_day())
-        if about < _MIN_FACTS_PER_TASK * parallelism(self.lake.spark):
+        if about < _MIN_FACTS_PER_TASK * (tasks or parallelism(self.lake.spark)):
             dated = dated.hint("rebalance", "sim_day")
         self.version.schemas.setdefault(FACTS, facts.schema.jsonValue())
         return self.folder.replace(FACTS, dated.sortWithinPartitions("sim_day", "step"), "sim_day").drop("sim_day")

@@ -12,8 +12,10 @@ from tallyhouse.errors import EmptyLoad, WarehouseError
 from tallyhouse.functions import ledger
 from tallyhouse.functions.reshape import cast_to, stack
 from tallyhouse.ingest.register import REGISTER
+from tallyhouse.operators.blocks import BLOCK, USED_IN, deal, send_to_blocks, used_in
 from tallyhouse.operators.joins import counted_hot_keys
 from tallyhouse.operators.materialize import Measured, store
+from tallyhouse.operators.ordering import cut_into_blocks
 from tallyhouse.schemas import REJECTED_PAYMENTS
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
@@ -39,20 +41,17 @@ def load(
     names, so the tables are only ever rebuilt together. After a stop, just call this again.
     """
     live = Warehouse.live(lake)
-    tally, transformed = run_together(
-        lake.spark,
-        lambda: _tally(payments),
-        lambda: payments if "transaction_id" in payments.columns else transform(payments),
-    )
+    payments, blocks = cut_into_blocks(payments, "payment_id")
+    tally = _tally(payments)
     if not tally.metrics["valid_rows"]:
         _refuse_empty(lake, allow_empty)
-    tables = _build_tables(payments, transformed, tally) | _optional_tables(complaints, file_register)
+    tables = _build_tables(payments, blocks, tally) | _optional_tables(complaints, file_register)
     if live and not reload:
         for name, rows in tables.items():
             if name in live.version.schemas and live.schema(name).simpleString() != rows.schema.simpleString():
                 raise WarehouseError(f"The stored table {name} has other columns; reload to recreate it")
     with drafting(lake, "full", live) as draft:
-        _write(draft, tables, tally.metrics["source_rows"])
+        _write(draft, tables, tally.metrics["source_rows"], tasks=blocks)
     tally.release()
     return Warehouse(lake, draft.version)
 
@@ -117,41 +116,39 @@ def _optional_tables(complaints: DataFrame | None, file_register: DataFrame | No
 def _tally(payments: DataFrame) -> Measured:
     """All that the dimensions, the hot keys and the reconciliation need, from one scan.
 
-    A row with a ``step`` counts the payments of the type ``name`` in that step. A row without one counts
-    the account ``name`` in both roles. Invalid payments are counted under no name.
+    A row with a ``step`` counts the payments of the type ``name`` in that step. A row without one has the blocks
+    that use the account ``name`` in either role. Invalid payments are counted under no name.
     """
     roles = ["name_orig", "name_dest", "type"]
-    valid = payments.select(*(F.when(ledger.is_valid(), F.col(name)).alias(name) for name in (*roles, "step")))
-    uses = [
-        (F.col(role), F.when(F.lit(role == "type"), F.col("step")), *(role == counted for counted in roles))
-        for role in roles
-    ]
-    by_name = valid.select(stack(["name", "step", *roles], uses)).groupBy("name", "step")
+    valid = payments.select(BLOCK, *(F.when(ledger.is_valid(), F.col(name)).alias(name) for name in (*roles, "step")))
+    uses = [(F.col(role), F.when(F.lit(role == "type"), F.col("step")), role == "type") for role in roles]
+    by_name = valid.select(BLOCK, stack(["name", "step", "type"], uses)).groupBy("name", "step")
     return store(
-        by_name.agg(*(F.count_if(role).alias(role) for role in roles)),
+        by_name.agg(F.count_if("type").alias("type"), used_in()),
         source_rows=F.expr("coalesce(sum(type), 0)"),
         valid_rows=F.expr("sum(if(name IS NULL, 0, type))"),
     )
 
 
-def _build_tables(payments: DataFrame, transformed: DataFrame, tally: Measured) -> dict[str, DataFrame]:
+def _build_tables(payments: DataFrame, blocks: int, tally: Measured) -> dict[str, DataFrame]:
     """The fact table, its dimensions and the rejected payments, by name and not yet written."""
     by_step, by_account = tally.frame.where("step IS NOT NULL"), tally.frame.where("step IS NULL AND name IS NOT NULL")
 
     def find_hot(on: Sequence[str]) -> list[int]:
-        counts = by_step.groupBy("name").agg(F.sum("type").alias("type")) if on[0] == "type" else by_account
+        counts = by_step.groupBy("name").agg(F.sum("type").alias("type"))
         return counted_hot_keys(counts, ["name"], on[0], tally.metrics["source_rows"])
 
     types, accounts = run_together(
         payments.sparkSession,
         lambda: star.type_dimension(by_step.selectExpr("name AS type")),
-        lambda: star.number_accounts(by_account.select("name")),
+        lambda: star.number_accounts(by_account.select("name", USED_IN)),
     )
+    transformed = deal(payments, blocks) if "transaction_id" in payments.columns else transform(payments, blocks)
     return {
-        FACTS: build_facts(transformed, types, accounts, find_hot),
+        FACTS: build_facts(transformed, types, send_to_blocks(accounts, blocks), find_hot),
         REJECTED: invalid_payments(payments),
         TYPES: types.frame,
-        ACCOUNTS: accounts.frame,
+        ACCOUNTS: accounts.frame.drop(USED_IN),
         STEPS: star.time_dimension(by_step),
     }
 
@@ -164,7 +161,9 @@ def _refuse_empty(lake: Lake, allow_empty: bool | None) -> None:
         raise EmptyLoad(f"The load has no facts, so the warehouse in {lake.root} stays as it is")
 
 
-def _write(draft: Draft, tables: Mapping[str, DataFrame], source_rows: int, gate: bool = True) -> None:
+def _write(
+    draft: Draft, tables: Mapping[str, DataFrame], source_rows: int, gate: bool = True, tasks: int | None = None
+) -> None:
     others = (partial(draft.add, name, rows) for name, rows in tables.items() if name != FACTS)
-    facts, *_ = run_together(draft.lake.spark, lambda: draft.write_facts(tables[FACTS], source_rows), *others)
+    facts, *_ = run_together(draft.lake.spark, lambda: draft.write_facts(tables[FACTS], source_rows, tasks), *others)
     draft.accept_facts(facts, source_rows, gate)

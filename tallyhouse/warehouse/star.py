@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar
+from tallyhouse.operators.blocks import BLOCK, is_in_blocks, used_in
 from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.operators.materialize import Measured, measure
 from tallyhouse.operators.ordering import number_sorted
@@ -60,8 +61,11 @@ def type_names(payments: DataFrame) -> DataFrame:
 
 
 def account_names(payments: DataFrame) -> DataFrame:
-    """The distinct senders and receivers, as ``name``."""
-    return payments.select(F.explode(F.array("name_orig", "name_dest")).alias("name")).distinct()
+    """The distinct senders and receivers, as ``name``; of payments in blocks, with those that each is used in."""
+    name = F.explode(F.array("name_orig", "name_dest")).alias("name")
+    if is_in_blocks(payments):
+        return payments.select(name, BLOCK).groupBy("name").agg(used_in())
+    return payments.select(name).distinct()
 
 
 def type_dimension(payments: DataFrame) -> Measured:
@@ -85,9 +89,9 @@ def with_dimension_keys(
 ) -> DataFrame:
     """Replace type, sender and receiver by their ids, and name the balances after those roles."""
     dimensions = [
-        (types.renamed(id="transaction_type_id", type_name="type"), ["type"]),
         (accounts.renamed(id="sender_account_id", name="name_orig"), ["name_orig"]),
         (accounts.renamed(id="receiver_account_id", name="name_dest"), ["name_dest"]),
+        (types.renamed(id="transaction_type_id", type_name="type"), ["type"]),
     ]
     keyed = lookup_each(payments, dimensions, find_hot=find_hot)
     return keyed.drop("type", "name_orig", "name_dest").withColumnsRenamed(BALANCE_NAMES)

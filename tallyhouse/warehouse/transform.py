@@ -19,9 +19,12 @@ def with_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def transform(payments: DataFrame) -> DataFrame:
-    """Add the features and a ``transaction_id`` that runs from 1 without gaps in ``payment_id`` order."""
-    return with_features(number_rows(payments, "payment_id", "transaction_id"))
+def transform(payments: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Add the features and a ``transaction_id`` that runs from 1 without gaps in ``payment_id`` order.
+
+    Payments that were cut into so many ``blocks`` by that id are dealt to them.
+    """
+    return with_features(number_rows(payments, "payment_id", "transaction_id", blocks=blocks))
 
 
 def for_analysis(payments: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ A vector travels to one shard for each hash table, and a query only to the shard
 A crowded shard is split by its vectors and by its queries. Candidates are ranked by their exact score, and
 Spark merges the shards' best.
 
+A larger table has more shards, and the best of each would outgrow it. So a query first makes a fixed, small number of
+probes. The worst score that these leave in its result is a *floor*, and the whole search returns nothing below it.
+
 The hash functions and the number of probes depend on the data. They are chosen once, from the true neighbours
 of ``CALIBRATION_QUERIES`` queries and the buckets of ``CALIBRATION_VECTORS`` vectors, both picked by a hash of
 their ids. So the result depends neither on the cluster nor on the partitions.
@@ -34,6 +37,7 @@ from tallyhouse.session import run_together
 
 CALIBRATION_QUERIES = 256
 CALIBRATION_VECTORS = 2048
+FLOOR_PROBES_PER_TABLE = 3
 
 _PAIRS_AT_ONCE = 1 << 19
 _VALUES_AT_ONCE = 1 << 16
@@ -58,14 +62,24 @@ class _Router:
     probes: int
     shards_per_table: int
 
-    def routes(self, vectors: np.ndarray, is_query: bool) -> pa.Array:
-        """For each vector, its shards with the keys of its buckets there."""
-        points = _on_sphere(vectors, None if is_query else self.radius)
-        keys = self.hashes.probe_sequences(points)[:, : self.probes] if is_query else self.hashes.keys(points)
+    @property
+    def floor_probes(self) -> int:
+        """How many of its first probes give a query its floor."""
+        return min(self.probes, FLOOR_PROBES_PER_TABLE * self.hashes.tables)
+
+    def routes(self, vectors: np.ndarray, is_query: bool) -> list[pa.Array]:
+        """For each vector, its shards with the keys of its buckets there; for a query, also those for its floor."""
+        if not is_query:
+            routes = self._by_shard(self.hashes.keys(_on_sphere(vectors, self.radius)))
+            return [routes, pa.nulls(len(routes), routes.type)]
+        keys = self.hashes.probe_sequences(_on_sphere(vectors, None))
+        return [self._by_shard(keys[:, :probes]) for probes in (self.probes, self.floor_probes)]
+
+    def _by_shard(self, keys: np.ndarray) -> pa.Array:
         shards = keys % self.hashes.tables + self.hashes.tables * (arrays.mix(keys) % self.shards_per_table).astype(int)
         order = np.argsort(shards, axis=1)
         keys, shards = (np.take_along_axis(values, order, axis=1).ravel() for values in (keys, shards))
-        owners = np.repeat(np.arange(len(vectors)), order.shape[1])
+        owners = np.repeat(np.arange(len(order)), order.shape[1])
         starts, sizes = arrays.runs(owners, shards)
         routes = pa.StructArray.from_arrays([shards[starts], arrays.list_rows(keys, sizes)], ["shard", "keys"])
         return arrays.list_rows(routes, np.bincount(owners[starts]))
@@ -105,9 +119,12 @@ def nearest_neighbours(
     if not hashing:
         return search_all(asked)
     routers, both = _calibrate(stored, asked, search_all, hashing, block_values), stored.union(asked)
-    schema = f"{both.schema.toDDL()}, routes array<struct<shard: long, keys: array<long>>>"
+    routes = "array<struct<shard: long, keys: array<long>>>"
+    schema = f"{both.schema.toDDL()}, routes {routes}, floor_routes {routes}"
     routed = store(map_slices(both, schema, partial(_route_slices, routers)))
-    found = store(_search(routed.frame.selectExpr(*both.columns, "inline(routes)"), k, block_values)).frame
+    needs_floors = any(router.probes > router.floor_probes for router in routers.values())
+    bounded = _with_floors(routed.frame, both.columns, k, block_values) if needs_floors else routed.frame
+    found = store(_search(bounded.selectExpr(*both.columns, "inline(routes)"), k, block_values)).frame
     routed.release()
     answered = found.where(F.col("rank") == k).select("query_id")
     starved = materialize(asked.join(answered.toDF("id"), "id", "left_anti"))
@@ -125,7 +142,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, is_query: bool) -> Da
     named = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     usable = named.where(F.isnotnull("id") & has_direction(F.col("vector")))
     once = usable.groupBy("id").agg(F.min("vector").alias("vector"))
-    return once.selectExpr("*", "size(vector) AS length", f"{is_query} AS is_query")
+    return once.selectExpr("*", "size(vector) AS length", f"{is_query} AS is_query", "double('-inf') AS floor")
 
 
 def _on_sphere(vectors: np.ndarray, radius: float | None) -> np.ndarray:
@@ -173,11 +190,19 @@ def _route_slices(routers: dict[int, _Router], batches: Iterator[pa.RecordBatch]
             alike = batch.filter(pc.equal(batch["length"], length))
             for is_query in (False, True):
                 if rows := alike.filter(pc.equal(alike["is_query"], is_query)):
-                    yield [*rows.columns, router.routes(as_matrix(rows["vector"]), is_query)]
+                    yield [*rows.columns, *router.routes(as_matrix(rows["vector"]), is_query)]
+
+
+def _with_floors(routed: DataFrame, columns: list[str], k: int, block_values: int) -> DataFrame:
+    """Raise each query's ``floor`` to the ``k``-th score of its first probes, which further ones can only improve."""
+    first = _search(routed.selectExpr(*columns, "inline(coalesce(floor_routes, routes))"), k, block_values)
+    floors = materialize(first.where(F.col("rank") == k).selectExpr("query_id AS id", "score"))
+    asked = lookup(routed.where("is_query"), floors, ["id"], "left", hot=())
+    return routed.where("NOT is_query").unionByName(asked.withColumn("floor", F.nvl("score", "floor")).drop("score"))
 
 
 def _search(placed: DataFrame, k: int, block_values: int) -> DataFrame:
-    """Rank, for each query, the vectors that have one of its ``keys`` in any ``shard``."""
+    """Rank, for each query, the vectors that have one of its ``keys`` in any ``shard`` and reach its ``floor``."""
     shard, cost = ["length", "shard"], f"greatest(length, {_MIN_VECTOR_COST}) / {block_values}"
     counts = f"ceil(count_if(is_query) * {cost}) AS wide", f"ceil(count_if(NOT is_query) * {cost}) AS high"
     grids = placed.groupBy(shard).agg(*map(F.expr, counts))
@@ -207,6 +232,8 @@ def _search_tile(k: int, tile: pa.Table) -> list:
         if (count := count + pairs.shape[1]) > _PAIRS_AT_ONCE:
             waiting, count = [best(np.hstack(waiting))[0]], 0
     pairs, scores = best(np.hstack(waiting))
+    is_beaten = scores < asked["floor"].to_numpy()[pairs[0]]
+    pairs, scores = pairs[:, ~is_beaten], scores[~is_beaten]
     return [*(side["id"].combine_chunks().take(rows) for side, rows in zip((asked, stored), pairs)), scores]
 
 

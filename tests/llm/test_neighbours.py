@@ -95,3 +95,21 @@ def test_the_rows_do_not_depend_on_how_the_work_is_cut(spark, large_data_spark,
     table = queries.read_table(large_data_spark, sample_dir, "embeddings").repartition(5)
     found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), block_values=3000)
     assert sorted(found.collect()) == sorted(queries.embedding_neighbours(spark, sample_dir).collect())
+
+
+def test_many_shards_return_few_rows_for_each_query_and_lose_none(spark, monkeypatch):
+    returned, deal = [], neighbours.map_groups
+
+    def counting(*given):
+        returned.append((rows := deal(*given)).count())
+        return rows
+
+    matrix = unit_rows(np.random.default_rng(2).standard_normal((20_000, 24)))
+    table = made_up.embeddings(spark, [(*row, None) for row in enumerate(matrix.tolist())])
+    asked = table.where("vec_id % 200 = 0")
+    with monkeypatch.context() as patched:
+        patched.setattr(neighbours, "map_groups", counting)
+        found = nearest_neighbours(table, asked, 10, block_values=100_000).collect()
+    assert len(found) == 1000 and returned[-1] < 4 * len(found)
+    monkeypatch.setattr(neighbours, "FLOOR_PROBES_PER_TABLE", 1000)
+    assert sorted(found) == sorted(nearest_neighbours(table, asked, 10).collect())

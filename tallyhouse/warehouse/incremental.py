@@ -18,9 +18,10 @@ from tallyhouse.functions import ledger
 from tallyhouse.functions.reshape import cast_to
 from tallyhouse.ingest import deliveries, register
 from tallyhouse.ingest.payments import inspect_new_files, parse_payments
+from tallyhouse.operators.blocks import send_to_blocks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.materialize import Measured, materialize, measure
-from tallyhouse.operators.ordering import number_rows, number_sorted
+from tallyhouse.operators.ordering import cut_into_blocks, number_rows, number_sorted
 from tallyhouse.session import run_together
 from tallyhouse.sources import files as file_system
 from tallyhouse.sources.csv_files import CsvFiles
@@ -143,22 +144,27 @@ def extend(draft: Draft, payments: DataFrame, order: str = "payment_id") -> None
     """
     if "reject_reason" not in payments.columns:
         payments = payments.withColumn("reject_reason", ledger.reject_reason())
-    base, valid = draft.base, payments.where("reject_reason IS NULL")
+    base, (valid, blocks) = draft.base, cut_into_blocks(payments.where("reject_reason IS NULL"), order)
 
     def with_new(table: str, names: DataFrame) -> Measured:
         return _extend_dimension(base.table(table), names, partial(draft.add, table))[1]
 
+    def accounts_by_block() -> Measured:
+        used = materialize(star.account_names(valid)).frame
+        ids = with_new(ACCOUNTS, used.select("name"))
+        return send_to_blocks(ids.derive(lookup(used, ids, ["name"], hot=())), blocks)
+
     types, accounts, numbered, source_rows, _, _ = run_together(
         draft.lake.spark,
         lambda: with_new(TYPES, star.type_names(valid)),
-        lambda: with_new(ACCOUNTS, star.account_names(valid)),
-        lambda: number_rows(valid, order, "transaction_id", after=base.last_transaction_id),
+        accounts_by_block,
+        lambda: number_rows(valid, order, "transaction_id", after=base.last_transaction_id, blocks=blocks),
         payments.count,
         lambda: draft.add(STEPS, star.time_dimension(valid).join(base.table(STEPS), "step", "left_anti")),
         lambda: draft.add(REJECTED, cast_to(payments.where("reject_reason IS NOT NULL"), schemas.REJECTED_PAYMENTS)),
     )
     facts = star.with_dimension_keys(with_features(numbered), types, accounts).select(*star.FACT_COLUMNS)
-    draft.accept_facts(draft.write_facts(facts, source_rows), source_rows)
+    draft.accept_facts(draft.write_facts(facts, source_rows, blocks), source_rows)
     draft.version.is_extended = True
 
 

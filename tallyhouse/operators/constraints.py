@@ -108,7 +108,10 @@ def _count_repeats(tables: Tables, rules: Sequence[Unique]) -> DataFrame:
 
 
 def _count_orphans(tables: Tables, rules: Sequence[ForeignKey]) -> DataFrame:
-    """Tally the uses of every key beside the parents' rows, each parent read once however many rules point to it."""
+    """Tally the uses of every key beside the parents' rows, which rules with the same parent share.
+
+    Where a parent has every integer of some span, the keys within it are known without being shuffled.
+    """
     parents = list(dict.fromkeys((rule.parent, rule.parent_column) for rule in rules))
     uses = [(parents.index((rule.parent, rule.parent_column)), F.col(rule.column), n) for n, rule in enumerate(rules)]
     entries = [tables[rules[0].table].select(stack(["parent", "key", "rule"], uses))]
@@ -118,11 +121,28 @@ def _count_orphans(tables: Tables, rules: Sequence[ForeignKey]) -> DataFrame:
         F.count_if((F.col("rule") == number) & (F.isnotnull("key") | F.lit(rule.include_nulls)))
         for number, rule in enumerate(rules)
     )
-    tallied = reduce(DataFrame.union, entries).groupBy("parent", "key")
+    doubtful = reduce(DataFrame.union, entries)
+    if isinstance(doubtful.schema["key"].dataType, IntegralType):
+        for parent, first, last in _gapless_spans(reduce(DataFrame.union, entries[1:]).toDF(*doubtful.columns)):
+            is_known = (F.col("parent") == parent) & F.col("key").between(first, last)
+            doubtful = doubtful.where(F.isnull("key") | ~is_known)
+    tallied = doubtful.groupBy("parent", "key")
     orphans = tallied.agg(F.array(*counted).alias("uses"), F.expr("min(rule) < 0 AS is_known")).where("NOT is_known")
     return orphans.agg(F.array(*(F.zeroifnull(F.sum(orphans.uses[number])) for number in range(len(rules)))))
 
 
+def _gapless_spans(keys: DataFrame) -> list[tuple[int, int, int]]:
+    """Each ``parent`` whose integers ``key`` leave no gap, with the first and the last. Repeats count once."""
+    key = F.col("key").cast("long")
+    words = keys.groupBy("parent", F.shiftright(key, 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) AS keys"),
+        F.min(key).alias("first"),
+        F.max(key).alias("last"),
+    )
+    spans = words.groupBy("parent").agg(F.min("first"), F.max("last"), F.sum("keys")).collect()
+    return [(parent, first, last) for parent, first, last, count in spans if last - first + 1 == count]
+
+
 def with_broken_rules(tables: Tables, table: str, rules: Mapping[str, Rule], name: str) -> DataFrame:
     """Add to ``table`` the comma-separated names of the ``rules`` each row breaks, empty if it breaks none.
 

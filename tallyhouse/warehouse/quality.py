@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analysis import macro
 from tallyhouse.errors import DataQualityError, GateFailure
-from tallyhouse.functions import calendar
+from tallyhouse.functions import bits, calendar
+from tallyhouse.functions.reshape import stack
 from tallyhouse.operators.constraints import (
     ForeignKey,
     NotNegative,
@@ -136,15 +137,31 @@ def enforce_reconciliation(report: DataFrame) -> None:
 
 
 def control_totals(star: Star) -> DataFrame:
-    """Weekly totals per type, read through all dimensions. Two loads of the same payments must agree on them."""
+    """Weekly totals per type, read through all dimensions. Two loads of the same payments must agree on them.
+
+    The distinct ids are counted as :mod:`bits`, and the counts and amounts travel with their words.
+    """
+    by, no_id = ["sim_week", "type_name"], [F.lit(None)] * 3
+    entries = [
+        ("id", F.lit(None), bits.word_of("transaction_id"), bits.bit_of("transaction_id"), F.col("amount")),
+        ("sender", F.col("sender_name"), *no_id),
+        ("receiver", F.col("receiver_name"), *no_id),
+    ]
+    facts = join_dimensions(star).withColumn("sim_week", calendar.sim_week())
     return (
-        join_dimensions(star)
-        .groupBy(calendar.sim_week().alias("sim_week"), "type_name")
+        facts.select(*by, stack(["kind", "name", "word", "bit", "amount"], entries))
+        .groupBy(*by, "kind", "name", "word")
+        .agg(
+            F.expr("count_if(kind = 'id') AS facts"),
+            bits.count_distinct("bit").alias("ids"),
+            F.sum("amount").alias("amount"),
+        )
+        .groupBy(*by)
         .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_distinct("transaction_id").alias("distinct_ids"),
-            F.count_distinct("sender_name").alias("senders"),
-            F.count_distinct("receiver_name").alias("receivers"),
+            F.sum("facts").alias("transaction_count"),
+            F.sum("ids").alias("distinct_ids"),
+            F.expr("count(name) FILTER (WHERE kind = 'sender') AS senders"),
+            F.expr("count(name) FILTER (WHERE kind = 'receiver') AS receivers"),
             F.sum("amount").alias("total_amount"),
         )
     )

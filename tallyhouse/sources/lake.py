@@ -34,6 +34,9 @@ CSV_OPTIONS = {
 # Whatever the session says, a write leaves its completion marker and replaces all partitions.
 _PARQUET_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
+# Unless the session chooses one. Spark's own default, Snappy, barely shrinks amounts and ids.
+_DEFAULT_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -219,4 +222,5 @@ class Lake:
 
 
 def _write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by, compression=codec)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar
-from tallyhouse.operators.blocks import BLOCK, is_in_blocks, used_in
-from tallyhouse.operators.joins import lookup, lookup_each
+from tallyhouse.operators.blocks import BLOCK, deal, is_in_blocks, send_to_blocks, used_in
+from tallyhouse.operators.joins import hot_keys, lookup, lookup_each
 from tallyhouse.operators.materialize import Measured, measure
-from tallyhouse.operators.ordering import number_sorted
+from tallyhouse.operators.ordering import cut_into_blocks, number_sorted
 from tallyhouse.schemas import FACTS
 from tallyhouse.session import run_together
 
@@ -103,13 +103,15 @@ def join_dimensions(star: Star) -> DataFrame:
         star.facts.sparkSession,
         *(partial(measure, dimension) for dimension in (star.steps.select("step"), star.types, star.accounts)),
     )
+    facts, accounts = (star.facts, accounts) if accounts.is_small else _meet_in_blocks(star.facts, accounts)
     dimensions = [
         (accounts.renamed(id="sender_account_id", name="sender_name"), ["sender_account_id"]),
         (accounts.renamed(id="receiver_account_id", name="receiver_name"), ["receiver_account_id"]),
         (types.renamed(id="transaction_type_id"), ["transaction_type_id"]),
         (steps, ["step"]),
     ]
-    return lookup_each(star.facts, dimensions).withColumn("sim_day", calendar.sim_day())
+    joined = lookup_each(facts, dimensions, find_hot=partial(hot_keys, star.facts))
+    return joined.drop(BLOCK).withColumn("sim_day", calendar.sim_day())
 
 
 def facts_for_analysis(star: Star, with_names: bool = False) -> DataFrame:
@@ -125,3 +127,17 @@ def facts_for_analysis(star: Star, with_names: bool = False) -> DataFrame:
         sender, receiver = "sender_account_id", "receiver_account_id"
     names = {sender: "name_orig", receiver: "name_dest"}
     return facts.withColumnsRenamed(names | {stored: staged for staged, stored in BALANCE_NAMES.items()})
+
+
+def _meet_in_blocks(facts: DataFrame, accounts: Measured) -> tuple[DataFrame, Measured]:
+    """Deal the facts to :mod:`blocks` and send their accounts there, so that one shuffle of them serves both roles.
+
+    An id that a damaged table repeats very often would overload a block. Both tables are then left to salted joins.
+    """
+    searches = partial(hot_keys, facts, ["transaction_id"]), partial(hot_keys, accounts.frame, ["id"])
+    if any(run_together(facts.sparkSession, *searches)):
+        return facts, accounts
+    facts, blocks = cut_into_blocks(facts, "transaction_id")
+    ids = F.explode(F.array("sender_account_id", "receiver_account_id")).alias("id")
+    used = facts.select(ids, BLOCK).groupBy("id").agg(used_in())
+    return deal(facts, blocks), send_to_blocks(accounts.derive(lookup(used, accounts, ["id"], hot=())), blocks)

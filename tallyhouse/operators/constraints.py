@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.errors import RowCountMismatch
+from tallyhouse.functions import bits
 from tallyhouse.functions.reshape import stack
 from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.materialize import Measured, materialize
@@ -104,7 +105,13 @@ def _count_rows(tables: Tables, rules: Sequence[NotNull | NotNegative]) -> DataF
 
 
 def _count_repeats(tables: Tables, rules: Sequence[Unique]) -> DataFrame:
-    return rules[0].broken_keys(tables).agg(F.array(F.count("*")))
+    """Integer keys are shuffled one by one only if some word of their :mod:`bits` has more rows than keys."""
+    keys, repeated = _keys(tables, rules[0]), rules[0].broken_keys(tables)
+    if isinstance(keys.schema["key"].dataType, IntegralType):
+        surplus = F.count("*") - bits.count_distinct(bits.bit_of("key"))
+        if not keys.groupBy(bits.word_of("key")).agg(surplus.alias("surplus")).where("surplus > 0").count():
+            repeated = repeated.limit(0)
+    return repeated.agg(F.array(F.count("*")))
 
 
 def _count_orphans(tables: Tables, rules: Sequence[ForeignKey]) -> DataFrame:
@@ -134,8 +141,8 @@ def _count_orphans(tables: Tables, rules: Sequence[ForeignKey]) -> DataFrame:
 def _gapless_spans(keys: DataFrame) -> list[tuple[int, int, int]]:
     """Each ``parent`` whose integers ``key`` leave no gap, with the first and the last. Repeats count once."""
     key = F.col("key").cast("long")
-    words = keys.groupBy("parent", F.shiftright(key, 6)).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) AS keys"),
+    words = keys.groupBy("parent", bits.word_of("key")).agg(
+        bits.count_distinct(bits.bit_of("key")).alias("keys"),
         F.min(key).alias("first"),
         F.max(key).alias("last"),
     )

@@ -10,18 +10,22 @@ from tallyhouse.functions import calendar
 
 ANOMALY_TOLERANCE = 0.1
 
-_TYPED_FACTS = "{prefix}fact_transactions JOIN {prefix}dim_transaction_type ON transaction_type_id = id"
+# A catalog may not know that the types are few, and would shuffle every fact to its type. So only sums are joined.
+_TYPED_TOTALS = """(
+            SELECT transaction_type_id, sim_day, count(*) AS facts, count_if(is_fraud) AS frauds, sum(amount) AS amount
+            FROM {prefix}fact_transactions GROUP BY 1, 2
+        ) totals JOIN {prefix}dim_transaction_type ON transaction_type_id = id"""
 
 # The same views as SQL on the tables in a catalog, where each name takes a prefix.
 DEFINITIONS = {
     "v_monthly_volume": f"""
         SELECT int(floor((sim_day - 1) / {calendar.DAYS_PER_MONTH}) + 1) AS sim_month, type_name AS transaction_type,
-               count(*) AS transaction_count, sum(amount) AS total_amount
-        FROM {_TYPED_FACTS} GROUP BY 1, 2""",
+               sum(facts) AS transaction_count, sum(amount) AS total_amount
+        FROM {_TYPED_TOTALS} GROUP BY 1, 2""",
     "v_fraud_by_type": f"""
-        SELECT type_name AS transaction_type, count_if(is_fraud) AS fraud_count, count(*) AS total_count,
-               count_if(is_fraud) / count(*) AS fraud_rate
-        FROM {_TYPED_FACTS} GROUP BY 1""",
+        SELECT type_name AS transaction_type, sum(frauds) AS fraud_count, sum(facts) AS total_count,
+               sum(frauds) / sum(facts) AS fraud_rate
+        FROM {_TYPED_TOTALS} GROUP BY 1""",
     "v_monthly_complaints": """
         SELECT product, year(date_received) AS year, month(date_received) AS month, count(*) AS complaint_count
         FROM {prefix}complaints GROUP BY 1, 2, 3""",

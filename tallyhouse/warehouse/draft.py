@@ -117,8 +117,9 @@ class Draft:
         return facts.withColumn("day", calendar.sim_day()).groupBy("day").agg(*map(F.expr, columns)).collect()
 
     def _with_used_accounts(self, new: Star) -> Star:
-        """Spare a small addition the shuffle of all stored accounts."""
-        if not self.base.parts(ACCOUNTS):
+        """Spare a small addition the shuffle of all stored accounts, which the gate needs if their ids have gaps."""
+        fills_span = "count(id) - 1 = try_subtract(max(id), min(id))"
+        if not self.base.parts(ACCOUNTS) or new.accounts.selectExpr(fills_span).first()[0]:
             return new
         used = new.facts.selectExpr("explode(array(sender_account_id, receiver_account_id)) AS id").distinct()
         return replace(new, accounts=lookup(new.accounts, materialize(used), ["id"], "left_semi", hot=()))

@@ -1,8 +1,10 @@
 """Appends with too many accounts for a broadcast."""
 
-from tallyhouse.warehouse import incremental, load
+from unittest import mock
+
+from tallyhouse.warehouse import incremental, load, quality
 from tests import test_large_loads
-from tests.shuffles import shuffles_while_writing
+from tests.shuffles import shuffles, shuffles_while_writing
 from tests.test_large_loads import ROWS, assert_holds_first_payments, payments
 
 lake = test_large_loads.lake
@@ -14,3 +16,11 @@ def test_an_append_shuffles_each_payment_once(lake):
         extended = incremental.append_payments(live, payments(lake.spark, ROWS))
     assert [records for columns, records in found if "amount" in columns] == [ROWS]
     assert_holds_first_payments(extended, 2 * ROWS)
+
+
+def test_the_gate_of_an_append_shuffles_no_account_ids(lake):
+    live = load.load(lake, payments(lake.spark, 0))
+    with mock.patch.object(quality, "enforce_gate", wraps=quality.enforce_gate) as gate:
+        extended = incremental.append_payments(live, payments(lake.spark, ROWS))
+    assert sum(records for columns, records in shuffles(*gate.call_args.args) if "parent" in columns) == 0
+    assert_holds_first_payments(extended, 2 * ROWS)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptyLoad, WarehouseError
 from tallyhouse.functions import ledger
-from tallyhouse.functions.reshape import cast_to, stack
+from tallyhouse.functions.reshape import cast_to
 from tallyhouse.ingest.register import REGISTER
-from tallyhouse.operators.blocks import BLOCK, USED_IN, deal, send_to_blocks, used_in
+from tallyhouse.operators.blocks import USED_IN, deal, send_to_blocks
 from tallyhouse.operators.joins import counted_hot_keys
 from tallyhouse.operators.materialize import Measured, store
 from tallyhouse.operators.ordering import cut_into_blocks
@@ -114,34 +114,30 @@ def _optional_tables(complaints: DataFrame | None, file_register: DataFrame | No
 
 
 def _tally(payments: DataFrame) -> Measured:
-    """All that the dimensions, the hot keys and the reconciliation need, from one scan.
+    """The ``count`` of payments per type and step, for the small dimensions, the hot keys and the reconciliation.
 
-    A row with a ``step`` counts the payments of the type ``name`` in that step. A row without one has the blocks
-    that use the account ``name`` in either role. Invalid payments are counted under no name.
+    Invalid payments are counted under no type and no step.
     """
-    roles = ["name_orig", "name_dest", "type"]
-    valid = payments.select(BLOCK, *(F.when(ledger.is_valid(), F.col(name)).alias(name) for name in (*roles, "step")))
-    uses = [(F.col(role), F.when(F.lit(role == "type"), F.col("step")), role == "type") for role in roles]
-    by_name = valid.select(BLOCK, stack(["name", "step", "type"], uses)).groupBy("name", "step")
+    valid = payments.select(*(F.when(ledger.is_valid(), F.col(name)).alias(name) for name in ("type", "step")))
     return store(
-        by_name.agg(F.count_if("type").alias("type"), used_in()),
-        source_rows=F.expr("coalesce(sum(type), 0)"),
-        valid_rows=F.expr("sum(if(name IS NULL, 0, type))"),
+        valid.groupBy("type", "step").count(),
+        source_rows=F.expr("coalesce(sum(count), 0)"),
+        valid_rows=F.expr("sum(if(type IS NULL, 0, count))"),
     )
 
 
 def _build_tables(payments: DataFrame, blocks: int, tally: Measured) -> dict[str, DataFrame]:
     """The fact table, its dimensions and the rejected payments, by name and not yet written."""
-    by_step, by_account = tally.frame.where("step IS NOT NULL"), tally.frame.where("step IS NULL AND name IS NOT NULL")
+    by_step = tally.frame.where("step IS NOT NULL")
 
     def find_hot(on: Sequence[str]) -> list[int]:
-        counts = by_step.groupBy("name").agg(F.sum("type").alias("type"))
-        return counted_hot_keys(counts, ["name"], on[0], tally.metrics["source_rows"])
+        counts = by_step.groupBy(*on).agg(F.sum("count").alias("count"))
+        return counted_hot_keys(counts, on, "count", tally.metrics["source_rows"])
 
     types, accounts = run_together(
         payments.sparkSession,
-        lambda: star.type_dimension(by_step.selectExpr("name AS type")),
-        lambda: star.number_accounts(by_account.select("name", USED_IN)),
+        lambda: star.type_dimension(by_step),
+        lambda: star.account_dimension(payments.where(ledger.is_valid())),
     )
     transformed = deal(payments, blocks) if "transaction_id" in payments.columns else transform(payments, blocks)
     return {

@@ -7,30 +7,49 @@ it once, so no key overloads a task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import bits
+from tallyhouse.functions.reshape import each_integer
 from tallyhouse.operators.materialize import Measured
 
 BLOCK = "_block"
 USED_IN = "_used_in"
 
+# With more blocks, a bit for each would take more room than a list of the few that a key is used in.
+MAX_BLOCKS_AS_BITS = 512
+
 
 def deal(rows: DataFrame, blocks: int) -> DataFrame:
     """Give each of so many ``blocks`` a task of its own."""
     return rows.repartitionById(blocks, F.col(BLOCK))
 
 
-def used_in() -> Column:
-    """Aggregate of the blocks that a group has rows in."""
-    return F.collect_set(BLOCK).alias(USED_IN)
+def used_in(blocks: int) -> Column:
+    """Aggregate of which of so many ``blocks`` a group has rows in, for :func:`send_to_blocks`.
+
+    As :mod:`bits`, they take a task one entry for each key. To collect them as a set, it sorts all the rows it reads.
+    """
+    if blocks > MAX_BLOCKS_AS_BITS:
+        return F.collect_set(BLOCK).alias(USED_IN)
+    word, bit = bits.word_of(BLOCK), bits.bit_of(BLOCK)
+    words = (F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(math.ceil(blocks / 64)))
+    return F.array(*words).alias(USED_IN)
 
 
 def send_to_blocks(table: Measured, blocks: int) -> Measured:
     """Copy each row to the blocks that it is :func:`used_in`, where a ``lookup`` from dealt rows finds it."""
-    return replace(table, frame=deal(table.frame.withColumn(BLOCK, F.explode(USED_IN)).drop(USED_IN), blocks))
+    if blocks > MAX_BLOCKS_AS_BITS:
+        copies = table.frame.withColumn(BLOCK, F.explode(USED_IN))
+    else:
+        words = table.frame.select("*", F.posexplode(USED_IN).alias("_word", "_bits")).where("_bits <> 0")
+        used = words.withColumn("_bit", each_integer(0, 63)).where("bit_get(_bits, _bit) = 1")
+        copies = used.withColumn(BLOCK, F.expr("64 * _word + _bit")).drop("_word", "_bits", "_bit")
+    return replace(table, frame=deal(copies.drop(USED_IN), blocks))
 
 
 def is_in_blocks(rows: DataFrame) -> bool:

@@ -95,7 +95,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark,
         lambda: transform(payments, blocks),
         lambda: star.type_dimension(valid),
-        lambda: send_to_blocks(star.account_dimension(valid), blocks),
+        lambda: send_to_blocks(star.account_dimension(valid, blocks), blocks),
         valid.count,
     )
     in_time_order = load.build_facts(transformed, types, accounts).sortWithinPartitions("step")
@@ -151,7 +151,7 @@ def load_warehouse(
 ) -> DataFrame:
     """Rebuild the whole warehouse from staged payments and complaints, and count the rows of each table."""
     lake = output_lake(spark, data_dir, out_dir)
-    payments, kept = staged_payments(spark, data_dir), kept_complaints(spark, data_dir).distinct()
+    payments, kept = staged_payments(spark, data_dir), complaints.without_copies(kept_complaints(spark, data_dir))
     return load.load(lake, payments, kept, reload, allow_empty or None, staged_files(spark, data_dir)).row_counts()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from tallyhouse.functions.parsing import convert
 from tallyhouse.ingest.complaints import with_warehouse_names
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.materialize import checkpoint, materialize
+from tallyhouse.operators.materialize import Measured, checkpoint, materialize
 from tallyhouse.schemas import COMPLAINTS, KEPT_PRODUCTS
 from tallyhouse.sources.lake import Lake
 
@@ -32,6 +33,15 @@ def about_kept_products(complaints: DataFrame, products: Sequence[str] = KEPT_PR
     return complaints.where(F.col("product").isin(*products))
 
 
+def without_copies(complaints: DataFrame) -> DataFrame:
+    """The distinct rows. Unless very many ids repeat, only the ids and the rows that share one are shuffled."""
+    repeated = _repeated_ids(complaints)
+    if not repeated.is_small:
+        return complaints.distinct()
+    by_id = partial(lookup, complaints, repeated, ["complaint_id"], null_safe=True)
+    return by_id("left_anti").unionByName(by_id("left_semi").distinct())
+
+
 def conform(staged: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split staged complaints into typed rows with a unique id, and rejected records with a ``reject_reason``.
 
@@ -53,7 +63,7 @@ def conform(staged: DataFrame, stored: DataFrame | None = None) -> tuple[DataFra
     readable = typed.where("reject_reason IS NULL")
     versions = checkpoint(readable.select(*COMPLAINTS.names).distinct())
     compared = versions if stored is None else versions.unionByName(_split(stored, versions)[0]).distinct()
-    conflicts = materialize(compared.groupBy("complaint_id").count().where("count > 1").drop("count"))
+    conflicts = _repeated_ids(compared)
     conflicting = lookup(readable, conflicts, ["complaint_id"], "left_semi")
     rejected = typed.where("reject_reason IS NOT NULL").unionByName(
         conflicting.withColumn("reject_reason", F.lit("conflicting_id"))
@@ -109,6 +119,10 @@ def read_merged(lake: Lake) -> DataFrame:
     return unchanged.unionByName(newest.select("newest.*"))
 
 
+def _repeated_ids(complaints: DataFrame) -> Measured:
+    return materialize(complaints.groupBy("complaint_id").count().where("count > 1").drop("count"))
+
+
 def _split(current: DataFrame, updates: DataFrame) -> list[DataFrame]:
     """The rows of ``current`` that have updates, and the others."""
     updated_ids = materialize(updates.select("complaint_id").distinct())

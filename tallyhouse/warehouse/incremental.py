@@ -150,7 +150,7 @@ def extend(draft: Draft, payments: DataFrame, order: str = "payment_id") -> None
         return _extend_dimension(base.table(table), names, partial(draft.add, table))[1]
 
     def accounts_by_block() -> Measured:
-        used = materialize(star.account_names(valid)).frame
+        used = materialize(star.account_names(valid, blocks)).frame
         ids = with_new(ACCOUNTS, used.select("name"))
         return send_to_blocks(ids.derive(lookup(used, ids, ["name"], hot=())), blocks)
 

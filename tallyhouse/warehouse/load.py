@@ -42,7 +42,7 @@ def load(
     """
     live = Warehouse.live(lake)
     payments, blocks = cut_into_blocks(payments, "payment_id")
-    tally = _tally(payments)
+    tally = _tally(payments, blocks)
     if not tally.metrics["valid_rows"]:
         _refuse_empty(lake, allow_empty)
     tables = _build_tables(payments, blocks, tally) | _optional_tables(complaints, file_register)
@@ -113,7 +113,7 @@ def _optional_tables(complaints: DataFrame | None, file_register: DataFrame | No
     return {name: rows for name, rows in {COMPLAINTS: complaints, REGISTER: file_register}.items() if rows is not None}
 
 
-def _tally(payments: DataFrame) -> Measured:
+def _tally(payments: DataFrame, blocks: int) -> Measured:
     """All that the dimensions, the hot keys and the reconciliation need, from one scan.
 
     A row with a ``step`` counts the payments of the type ``name`` in that step. A row without one has the blocks
@@ -124,7 +124,7 @@ def _tally(payments: DataFrame) -> Measured:
     uses = [(F.col(role), F.when(F.lit(role == "type"), F.col("step")), role == "type") for role in roles]
     by_name = valid.select(BLOCK, stack(["name", "step", "type"], uses)).groupBy("name", "step")
     return store(
-        by_name.agg(F.count_if("type").alias("type"), used_in()),
+        by_name.agg(F.count_if("type").alias("type"), used_in(blocks)),
         source_rows=F.expr("coalesce(sum(type), 0)"),
         valid_rows=F.expr("sum(if(name IS NULL, 0, type))"),
     )

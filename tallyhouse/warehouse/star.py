@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar
-from tallyhouse.operators.blocks import BLOCK, deal, is_in_blocks, send_to_blocks, used_in
+from tallyhouse.operators.blocks import BLOCK, deal, send_to_blocks, used_in
 from tallyhouse.operators.joins import hot_keys, lookup, lookup_each
 from tallyhouse.operators.materialize import Measured, measure
 from tallyhouse.operators.ordering import cut_into_blocks, number_sorted
@@ -60,11 +60,11 @@ def type_names(payments: DataFrame) -> DataFrame:
     return payments.select(F.col("type").alias("type_name")).distinct()
 
 
-def account_names(payments: DataFrame) -> DataFrame:
-    """The distinct senders and receivers, as ``name``; of payments in blocks, with those that each is used in."""
+def account_names(payments: DataFrame, blocks: int | None = None) -> DataFrame:
+    """The distinct senders and receivers, as ``name``; of payments in so many ``blocks``, with those that use each."""
     name = F.explode(F.array("name_orig", "name_dest")).alias("name")
-    if is_in_blocks(payments):
-        return payments.select(name, BLOCK).groupBy("name").agg(used_in())
+    if blocks:
+        return payments.select(name, BLOCK).groupBy("name").agg(used_in(blocks))
     return payments.select(name).distinct()
 
 
@@ -74,9 +74,9 @@ def type_dimension(payments: DataFrame) -> Measured:
     return numbered.derive(numbered.frame.withColumn("id", F.col("id").cast("int")))
 
 
-def account_dimension(payments: DataFrame) -> Measured:
+def account_dimension(payments: DataFrame, blocks: int | None = None) -> Measured:
     """Every account once, with an ``id`` from 1 in name order. It can be larger than the fact table."""
-    return number_accounts(account_names(payments))
+    return number_accounts(account_names(payments, blocks))
 
 
 def number_accounts(names: DataFrame) -> Measured:
@@ -139,5 +139,5 @@ def _meet_in_blocks(facts: DataFrame, accounts: Measured) -> tuple[DataFrame, Me
         return facts, accounts
     facts, blocks = cut_into_blocks(facts, "transaction_id")
     ids = F.explode(F.array("sender_account_id", "receiver_account_id")).alias("id")
-    used = facts.select(ids, BLOCK).groupBy("id").agg(used_in())
+    used = facts.select(ids, BLOCK).groupBy("id").agg(used_in(blocks))
     return deal(facts, blocks), send_to_blocks(accounts.derive(lookup(used, accounts, ["id"], hot=())), blocks)

@@ -1,11 +1,35 @@
 """What a warehouse stores when it gains a complaint export."""
 
+from collections import Counter
+
 from tallyhouse.plans import service
+from tallyhouse.schemas import COMPLAINTS
+from tallyhouse.warehouse.complaints import without_copies
+from tests import made_up
 from tests.compare import assert_matches_sql
+from tests.shuffles import shuffles_while_writing
 from tests.test_compression import codecs
+from tests.test_live_complaints import complaint
 
 
 def test_the_load_and_the_appended_complaints_are_stored_with_zstandard(spark, odd_dir, folder):
     complaints = service.append_live_complaints(spark, odd_dir, folder("warehouse"))
     assert_matches_sql(complaints, odd_dir, service.APPEND_LIVE_COMPLAINTS_SQL)
     assert codecs(folder("warehouse")) == {"ZSTD"}
+
+
+def test_only_complaints_that_share_an_id_are_shuffled_whole(spark, folder):
+    # These complaints are made up for the test.
+    staged = [complaint(number) for number in (*range(500), 7, 7, 499)]
+    data_dir = folder("input", payments=[made_up.payment(1)], complaints=staged, complaint_csv=[])
+    with shuffles_while_writing("complaints") as found:
+        stored = service.append_live_complaints(spark, data_dir, folder("warehouse"))
+    assert sum(records for columns, records in found if "company" in columns) == 2
+    assert sorted(stored.collect()) == staged[:500]
+
+
+def test_only_exact_copies_of_a_complaint_are_dropped(any_spark):
+    # These complaints are made up for the test.
+    rows = [complaint(number) for number in (1, 2, 2, 3, None, None)]
+    rows += [complaint(number, month=None, resolution="Closed") for number in (3, 3, None)]
+    assert Counter(without_copies(made_up.frame(any_spark, rows, COMPLAINTS)).collect()) == Counter(set(rows))
